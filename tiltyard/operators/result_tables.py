@@ -1,0 +1,46 @@
+"""The five result tables that describe a set of matches."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tiltyard.operators import matches as m
+from tiltyard.operators import stats
+from tiltyard.sinks import headers
+
+
+@dataclass(frozen=True)
+class ResultTables:
+    """The result tables of every group of matches, such as every tournament, in the columns ``by``."""
+
+    by: Sequence[str]
+    match_results: DataFrame
+    player_stats: DataFrame
+    hero_stats: DataFrame
+    hero_matchups: DataFrame
+    player_details: DataFrame
+
+    @classmethod
+    def of(cls, matches: DataFrame, by: Sequence[str], keep=lambda name, frame: frame) -> "ResultTables":
+        """Derive the tables. ``keep`` may store the two aggregates that several outputs are made from."""
+        matchups = keep("hero_matchups", stats.hero_matchups(matches, by))
+        return cls(
+            by=by,
+            match_results=m.match_results(matches),
+            player_stats=keep("player_stats", stats.player_stats(matches, by)),
+            hero_stats=stats.pooled(matchups, [*by, "hero"]),
+            hero_matchups=matchups,
+            player_details=m.player_details(matches),
+        )
+
+    def files(self) -> Iterator[tuple[str, DataFrame]]:
+        """Each table under its file name and with its headers."""
+        for name, table, layout in (
+            ("1_match_results", self.match_results, headers.MATCH_RESULTS),
+            ("2_player_stats", self.player_stats, headers.PLAYER_STATS),
+            ("3_hero_stats", self.hero_stats, headers.HERO_STATS),
+            ("4_hero_matchups", self.hero_matchups, headers.HERO_MATCHUPS),
+            ("5_player_details", self.player_details, headers.PLAYER_DETAILS),
+        ):
+            yield name, headers.with_headers(table, layout, *self.by)
