@@ -20,8 +20,8 @@ PER_SHEET = ["sheet_id"]
 # RFC 4180: a field may open with a quoted part, in which commas, line breaks and doubled quotes are text.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_HEADER = rf"\A﻿?+(?:\r?\n)*+({_RECORD})"
-_RECORDS = rf"(?:\A﻿)?+({_RECORD})(?:\r?\n|\z)"
+_HEADER = rf"\A\ufeff?+(?:\r?\n)*+({_RECORD})"
+_RECORDS = rf"(?:\A\ufeff)?+({_RECORD})(?:\r?\n|\z)"
 _NUMBERS = {"wins": parse_count, "losses": parse_count, "total_matches": parse_count, "win_rate": parse_percent}
 
 
