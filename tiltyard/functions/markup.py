@@ -5,8 +5,9 @@ built and attributes are read only on demand, which is several times faster than
 """
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 from html import unescape
 from urllib.parse import urljoin
 
@@ -32,7 +33,8 @@ _ENDS_IN_BARE_VALUE = re.compile(r"""=\s*[^\s"']*>\Z""")
 
 
 def _read_attributes(tag: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(values)) for name, *values in _ATTRIBUTE.findall(tag)[1:]}
+    found = _ATTRIBUTE.findall(tag)[1:]
+    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
 
 
 def resolve_link(base_url: str, href: str | None) -> str | None:
@@ -50,54 +52,41 @@ class Page:
         pieces = ["", None, *_MARKUP.split(html or "")]
         self.url = url
         self._tags = pieces[0::3]
-        self._names = [name and name.lower() for name in pieces[1::3]]
         self._texts = pieces[2::3]
-        self._ends = self._find_ends()
-        self._attributes = cache(_read_attributes)
+        self._ends = [len(self._tags)] * len(self._tags)
+        self._by_name: dict[str, list[int]] = defaultdict(list)
+        self._by_class: dict[tuple[str, str], list[int]] = {}
+        self._attributes: dict[str, dict[str, str]] = {}
+        self._pair_tags([name and name.lower() for name in pieces[1::3]])
 
-    def _find_ends(self) -> list[int]:
-        ends = [len(self._tags)] * len(self._tags)
-        open_nodes, open_names = [], []
-        for node, (name, tag) in enumerate(zip(self._names, self._tags)):
-            if name is None:
-                continue
-            if name[0] == "/":
-                if (closed := name[1:]) in open_names:
-                    ends[open_nodes.pop()] = node
-                    while open_names.pop() != closed:
-                        ends[open_nodes.pop()] = node
-            elif name in VOID_ELEMENTS or (tag[-2] == "/" and not _ENDS_IN_BARE_VALUE.search(tag)):
-                ends[node] = node
-            else:
-                open_nodes.append(node)
-                open_names.append(name)
-        return ends
-
-    def find_all(self, within: int, name: str, css_class: str | None = None) -> Iterator[int]:
+    def find_all(self, within: int | None, name: str, css_class: str | None = None) -> list[int]:
         """The matching elements at any depth inside ``within``, in document order."""
-        for node, found in enumerate(self._names[within + 1 : self._ends[within]], within + 1):
-            if found == name and (css_class is None or self.has_class(node, css_class)):
-                yield node
+        if within is None:
+            return []
+        nodes = self._matching(name, css_class) if css_class else self._by_name[name]
+        return nodes[bisect_right(nodes, within) : bisect_left(nodes, self._ends[within])]
 
     def find(self, within: int | None, name: str, css_class: str | None = None) -> int | None:
         """The first matching element. Like the methods below, it passes a missing element on as None."""
-        return None if within is None else next(self.find_all(within, name, css_class), None)
+        nodes = self.find_all(within, name, css_class)
+        return nodes[0] if nodes else None
 
     def enclosing(self, node: int | None, name: str, css_class: str | None = None) -> int | None:
         """The nearest matching element around ``node``."""
-        for outer in reversed(range(node or ROOT)):
-            if self._names[outer] == name and self._ends[outer] > node:
-                if css_class is None or self.has_class(outer, css_class):
-                    return outer
-        return None
+        candidates = [] if node is None else self.find_all(ROOT, name, css_class)
+        return max((outer for outer in candidates if outer < node < self._ends[outer]), default=None)
 
     def attribute(self, node: int | None, name: str) -> str | None:
         """The value of an attribute, entities decoded."""
-        return None if node is None else self._attributes(self._tags[node]).get(name)
+        if node is None:
+            return None
+        if (tag := self._tags[node]) not in self._attributes:
+            self._attributes[tag] = _read_attributes(tag)
+        return self._attributes[tag].get(name)
 
     def has_class(self, node: int, css_class: str) -> bool:
         """Whether the class is one whole token of the element's class attribute."""
-        return css_class in self._attributes(self._tags[node]).get("class", "").split()
+        return css_class in (self.attribute(node, "class") or "").split()
 
     def text(self, node: int | None) -> str | None:
         """All inner text, trimmed at its two ends."""
@@ -114,3 +103,28 @@ class Page:
 
     def _pieces(self, node: int) -> Iterator[str]:
         return map(unescape, self._texts[node : self._ends[node]])
+
+    def _matching(self, name: str, css_class: str) -> list[int]:
+        if (name, css_class) not in self._by_class:
+            nodes, tags = self._by_name[name], self._tags
+            distinct_tags = {tags[node]: node for node in nodes}
+            wanted = {tag for tag, node in distinct_tags.items() if self.has_class(node, css_class)}
+            self._by_class[name, css_class] = [node for node in nodes if tags[node] in wanted]
+        return self._by_class[name, css_class]
+
+    def _pair_tags(self, names: list[str | None]) -> None:
+        ends, by_name, open_nodes, open_names = self._ends, self._by_name, [], []
+        for node, (name, tag) in enumerate(zip(names, self._tags)):
+            if name is None:
+                continue
+            if name[0] != "/":
+                by_name[name].append(node)
+                if name in VOID_ELEMENTS or (tag[-2] == "/" and not _ENDS_IN_BARE_VALUE.search(tag)):
+                    ends[node] = node
+                else:
+                    open_nodes.append(node)
+                    open_names.append(name)
+            elif (closed := name[1:]) in open_names:
+                ends[open_nodes.pop()] = node
+                while open_names.pop() != closed:
+                    ends[open_nodes.pop()] = node

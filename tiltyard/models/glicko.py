@@ -7,7 +7,7 @@ once: its matches are joined to the ratings on both sides and summed per player.
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltyard.functions.dates import utc_month
@@ -15,64 +15,53 @@ from tiltyard.sinks.scratch import materialize
 
 INITIAL_RATING = 1500.0
 INITIAL_DEVIATION = 350.0
-VARIANCE_PER_IDLE_MONTH = 900.0
+VARIANCE_PER_MONTH = 900.0
 Q = math.log(10) / 400
 
+# Everyone's values after a month's games; those who did not play keep theirs, with a count of 0.
+# The statement does not name the month, so Spark compiles it once for all months.
+_RATE_MONTH = f"""
+    WITH started AS (
+        SELECT games.month, winner, loser,
+               coalesce(won.rating, {INITIAL_RATING}D) AS winner_rating,
+               coalesce(lost.rating, {INITIAL_RATING}D) AS loser_rating,
+               least(won.variance + {VARIANCE_PER_MONTH}D * months_between(games.month, won.month),
+                     {INITIAL_DEVIATION**2}D) AS winner_variance,
+               least(lost.variance + {VARIANCE_PER_MONTH}D * months_between(games.month, lost.month),
+                     {INITIAL_DEVIATION**2}D) AS loser_variance
+        FROM {{games}} AS games
+        LEFT JOIN {{ratings}} AS won ON won.player = winner
+        LEFT JOIN {{ratings}} AS lost ON lost.player = loser),
+    sides AS (
+        SELECT month, stack(2,
+                   winner, 1, winner_rating, winner_variance, loser_rating, loser_variance,
+                   loser, 0, loser_rating, loser_variance, winner_rating, winner_variance
+               ) AS (player, score, rating, variance, opponent_rating, opponent_variance)
+        FROM started),
+    weighed AS (SELECT *, 1 / sqrt(1 + {3 * (Q / math.pi) ** 2}D * opponent_variance) AS g FROM sides),
+    foreseen AS (SELECT *, 1 / (1 + exp({Q}D * g * (opponent_rating - rating))) AS expected FROM weighed),
+    summed AS (
+        SELECT player, max(month) AS month, count(g) AS match_count,
+               coalesce(max(rating) FILTER (WHERE g IS NOT NULL), max(rating)) AS rating,
+               coalesce(1 / (1 / max(variance) FILTER (WHERE g IS NOT NULL)
+                             + {Q * Q}D * sum(g * g * expected * (1 - expected))), max(variance)) AS variance,
+               coalesce(sum(g * (score - expected)), 0) AS surprise
+        FROM (SELECT player, month, rating, variance, g, score, expected FROM foreseen
+              UNION ALL
+              SELECT player, month, rating, variance, NULL, NULL, NULL FROM {{ratings}})
+        GROUP BY player)
+    SELECT player, month, match_count, rating + {Q}D * variance * surprise AS rating, variance FROM summed"""
+
 
 def rating_history(rated: DataFrame) -> DataFrame:
     """``match_count``, ``rating`` and ``deviation`` of every player after each month in which they played."""
     dated = rated.where("played_at IS NOT NULL").select("winner", "loser", utc_month(F.col("played_at")).alias("month"))
     games = materialize(dated.hint("rebalance", "month"), partition_by="month")
-    months = games.select("month").distinct().orderBy("month").collect()
 
-    ratings = games.selectExpr("winner AS player", "month", "0L AS match_count", "0D AS rating", "0D AS deviation").limit(0)
+    ratings = games.selectExpr("winner AS player", "month", "0L AS match_count", "0D AS rating", "0D AS variance").limit(0)
     history = [ratings]
-    period = _RatingPeriod()
-    for (month,) in months:
-        ratings = materialize(period.update(ratings, games.where(F.col("month") == month)))
-        history.append(ratings.where("match_count > 0"))
-    return reduce(DataFrame.unionByName, history)
-
-
-class _RatingPeriod:
-    """One month's update. Its expressions are built once and hold no month, so Spark compiles them once."""
-
-    def __init__(self):
-        self._starts = {f"{seat}_start": _starting_values(F.col(f"{seat}_last")) for seat in ("winner", "loser")}
-        self._evidence = F.inline(F.array(_evidence("winner", "loser", 1.0), _evidence("loser", "winner", 0.0)))
-        precision = 1 / F.max("start_deviation") ** 2 + Q * Q * F.sum("information")
-        self._updated = [
-            F.max("month").alias("month"),
-            F.count("surprise").alias("match_count"),
-            F.coalesce(F.max("start_rating") + Q / precision * F.sum("surprise"), F.max("rating")).alias("rating"),
-            F.coalesce(F.sqrt(1 / precision), F.max("deviation")).alias("deviation"),
-        ]
-
-    def update(self, ratings: DataFrame, games: DataFrame) -> DataFrame:
-        """Everyone's values after the games; those who did not play keep theirs, with a count of 0."""
-        last = ratings.selectExpr("player", "struct(month, rating, deviation)")
-        for seat in ("winner", "loser"):
-            games = games.join(last.toDF(seat, f"{seat}_last"), seat, "left")
-        evidence = games.withColumns(self._starts).select("month", self._evidence)
-        return evidence.unionByName(ratings, allowMissingColumns=True).groupBy("player").agg(*self._updated)
-
-
-def _starting_values(last: Column) -> Column:
-    idle_months = F.months_between(F.col("month"), last["month"])
-    grown = F.sqrt(last["deviation"] ** 2 + VARIANCE_PER_IDLE_MONTH * idle_months)
-    rating = F.coalesce(last["rating"], F.lit(INITIAL_RATING))
-    return F.struct(rating.alias("rating"), F.least(grown, F.lit(INITIAL_DEVIATION)).alias("deviation"))
-
-
-def _evidence(seat: str, other_seat: str, score: float) -> Column:
-    """What one game tells about the player in one seat."""
-    own, other = F.col(f"{seat}_start"), F.col(f"{other_seat}_start")
-    weight = 1 / F.sqrt(1 + 3 * (Q * other["deviation"] / math.pi) ** 2)
-    expected = 1 / (1 + F.exp(-Q * weight * (own["rating"] - other["rating"])))
-    return F.struct(
-        F.col(seat).alias("player"),
-        own["rating"].alias("start_rating"),
-        own["deviation"].alias("start_deviation"),
-        (weight * weight * expected * (1 - expected)).alias("information"),
-        (weight * (score - expected)).alias("surprise"),
-    )
+    for (month,) in sorted(games.select("month").distinct().collect()):
+        ratings = materialize(games.sparkSession.sql(_RATE_MONTH, games=games.where(f"month = DATE '{month}'"), ratings=ratings))
+        history.append(ratings)
+    played = reduce(DataFrame.union, history).where("match_count > 0")
+    return played.selectExpr("player", "month", "match_count", "rating", "sqrt(variance) AS deviation")

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tiltyard.models.components import connected_components
 from tiltyard.operators.matches import BYE
 from tiltyard.operators.skew import HotKeys
+from tiltyard.operators.stats import add_results
 from tiltyard.sinks.scratch import materialize, materialize_and_measure
 
 DAMPING = 0.85
-STEPS_PER_SWEEP = 10
+STEPS_PER_SWEEP = 13
 RELATIVE_ERROR = 0.004
 
 
@@ -31,25 +32,30 @@ def win_graph_rank(rated: DataFrame) -> DataFrame:
     players = materialize(
         defeats.selectExpr("stack(2, winner, count, 0L, loser, 0L, count) AS (player, wins, losses)")
         .groupBy("player")
-        .agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+        .agg(*add_results())
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    passed_on = defeats.withColumnRenamed("loser", "player").join(players, "player")
-    # An empty link to itself keeps a player without wins in the table.
-    links = materialize(
-        passed_on.selectExpr("player", "winner", "count / losses AS share").union(players.selectExpr("player", "player", "0D"))
+    passed_on = (
+        defeats.join(players.selectExpr("player AS loser", "id", "losses"), "loser")
+        .join(players.selectExpr("player AS winner", "id AS winner_id"), "winner")
+        .selectExpr("id", "winner_id", "count / losses AS share")
     )
-    frequent_losers = HotKeys.of(links, ["player"])
+    # An empty link to itself keeps a player without wins in the table.
+    links = materialize(passed_on.union(players.selectExpr("id", "id", "0D")))
+    frequent_losers = HotKeys.of(links, ["id"])
+    receiver = F.col("winner_id").alias("id")
     received = (1 - DAMPING + DAMPING * F.sum(F.col("share") * F.col("score"))).alias("score")
 
     # A sweep shrinks the error at least by this factor, so its change tells how much error is left.
     shrinkage = DAMPING**STEPS_PER_SWEEP
-    ranked = players.selectExpr("player", "wins", "1D AS score")
+    ranked = players.selectExpr("id", "player", "wins", "1D AS score")
     while True:
         scores = ranked
         for _ in range(STEPS_PER_SWEEP):
-            scores = frequent_losers.join(links, scores).groupBy(F.col("winner").alias("player")).agg(received)
+            # The links are shuffled once per sweep, and each step's scores arrive partitioned like them.
+            scores = frequent_losers.join(links, scores.hint("shuffle_hash")).groupBy(receiver).agg(received)
         ranked, sweep = materialize_and_measure(
-            scores.join(ranked.selectExpr("player", "wins", "score AS before"), "player"),
+            scores.join(ranked.selectExpr("id", "player", "wins", "score AS before"), "id"),
             change=F.expr("coalesce(max(abs(before / score - 1)), 0)"),
             total=F.expr("coalesce(sum(score), 1)"),
         )

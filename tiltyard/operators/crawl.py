@@ -4,14 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiltyard.functions import urls
-from tiltyard.functions.dates import period_number
 from tiltyard.operators import pages, rounds
 from tiltyard.operators.matches import DECKS, MATCH_FIELDS
-from tiltyard.operators.skew import with_history
+from tiltyard.operators.skew import HotKeys, with_history
 from tiltyard.sinks.scratch import materialize
 
-SECONDS_PER_HOUR = 3_600
-
 
 def round_urls(tournaments: DataFrame, last_round: Column) -> DataFrame:
     """The ``url`` of every round up to the one that ends the run of empty rounds after ``last_round``."""
@@ -42,13 +39,15 @@ def result_changes(round_pages: DataFrame, site: str) -> DataFrame:
     the later page of one comparison and the earlier page of the next.
     """
     fetches = rounds.only_rounds(round_pages).where(pages.succeeded())
+    digests = materialize(fetches.select("url", "fetched_at", "fetch_id", F.md5("html").alias("digest")))
     chain = with_history(
-        materialize(fetches.select("url", "fetched_at", "fetch_id", F.md5("html").alias("digest"))),
-        key=["url"],
-        period=period_number(F.col("fetched_at"), SECONDS_PER_HOUR),
-        order=["fetched_at", "fetch_id"],
-        totals={},
+        digests,
+        HotKeys.of(digests, ["url"]),
+        instant="fetched_at",
+        ties=["fetch_id"],
         previous={"earlier_id": "fetch_id", "earlier_digest": "digest"},
+        totals={},
+        strictly_earlier=False,
     )
     compared = (
         chain.where("earlier_id IS NOT NULL AND NOT digest <=> earlier_digest")

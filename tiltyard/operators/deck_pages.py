@@ -1,7 +1,5 @@
 """Deck pages: the cards of each section with their quantities and images."""
 
-from itertools import islice
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +87,6 @@ def _read_sections(page: Page) -> list[tuple]:
     unread, sections = dict(SECTIONS), {HERO_SECTION: []}
     for heading in page.find_all(ROOT, "th"):
         if (section := unread.pop(page.sole_text(heading), None)) and (table := page.enclosing(heading, "table")):
-            rows = islice(page.find_all(table, "tr"), 1, None)
+            rows = page.find_all(table, "tr")[1:]
             sections[section] = [line(row, link) for row in rows if (link := page.find(row, "a"))]
     return list(sections.items())

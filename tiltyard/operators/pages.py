@@ -59,7 +59,9 @@ def unsettled(wanted: DataFrame, pages: DataFrame) -> DataFrame:
 
 def with_html(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     """Add the ``html`` of the chosen fetches from their page table."""
-    return spread(pages.where(succeeded()).select("fetch_id", "html"), "fetch_id").join(fetches, "fetch_id")
+    bodies = spread(pages.where(succeeded()).select("fetch_id", "html"), "fetch_id")
+    # HTML compresses so well that Spark would take it for the small side. The hint streams it, unsorted.
+    return bodies.join(fetches.hint("shuffle_hash"), "fetch_id")
 
 
 def parse(pages: DataFrame, read: Callable[[Page], object], result_type: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Round pages: the matches on them, the rows that yield none, and where reading a tournament stops."""
 
 from enum import StrEnum
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -160,10 +159,9 @@ def _read_seats(page: Page) -> list[list[tuple]]:
 
     def seat(player: int) -> tuple:
         hero = page.find(player, "div", HERO_CLASS)
-        hrefs = (page.attribute(link, "href") for link in (page.find_all(hero, "a") if hero else ()))
-        href = next((href for href in hrefs if href is not None), None)
+        hrefs = [href for link in page.find_all(hero, "a") if (href := page.attribute(link, "href")) is not None]
         name = page.compact_text(page.find(player, "span"))
-        return name, page.compact_text(hero), href, page.has_class(player, WINNER_CLASS)
+        return name, page.compact_text(hero), hrefs[0] if hrefs else None, page.has_class(player, WINNER_CLASS)
 
     rows = page.find_all(ROOT, "div", ROW_CLASS)
-    return [[seat(player) for player in islice(page.find_all(row, "div", PLAYER_CLASS), 2)] for row in rows]
+    return [[seat(player) for player in page.find_all(row, "div", PLAYER_CLASS)[:2]] for row in rows]

@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltyard.functions.dates import SECONDS_PER_DAY, period_number
 from tiltyard.operators import matches as m
-from tiltyard.operators.skew import with_history
-from tiltyard.operators.stats import count_results
-from tiltyard.sinks.scratch import materialize
+from tiltyard.operators.skew import HotKeys, with_history
 
 
 def head_to_head(log: DataFrame) -> DataFrame:
@@ -28,27 +25,21 @@ def entrant_histories(log: DataFrame) -> DataFrame:
     """Each entrant's latest hero and record strictly before their first dated match in a tournament.
 
     This is an as-of join. Rather than pair each entry with all earlier matches, it keeps running totals
-    over the distinct instants at which a player played, and joins each entry to its own instant.
+    over each player's sides and takes those of the side with which the player entered.
     """
-    dated = m.once_each(log.where("played_at IS NOT NULL"), "tournament_id", "played_at", *m.NAMES, *m.HEROES)
-    played = m.sides(materialize(dated)).where(F.col("player") != m.BYE)
 
-    instants = played.groupBy("player", "played_at").agg(
-        *count_results(), F.max_by("hero", F.struct("match_id", "side")).alias("last_hero")
-    )
+    def played(matches: DataFrame) -> DataFrame:
+        return m.sides(matches.where("played_at IS NOT NULL")).where(F.col("player") != m.BYE)
+
     histories = with_history(
-        materialize(instants),
-        key=["player"],
-        period=period_number(F.col("played_at"), 7 * SECONDS_PER_DAY),
-        order=["played_at"],
-        totals={"prior_wins": "wins", "prior_losses": "losses"},
-        previous={"previous_hero": "last_hero"},
-    )
-    entries = played.groupBy("tournament_id", "player").agg(
-        F.min("played_at").alias("played_at"), F.min_by("hero", F.struct("played_at", "match_id", "side")).alias("hero")
-    )
-    return (
-        entries.join(histories, ["player", "played_at"])
-        .withColumnRenamed("played_at", "entered_at")
-        .select("tournament_id", "player", "entered_at", "hero", "previous_hero", "prior_wins", "prior_losses")
+        played(m.once_each(log, "tournament_id", "played_at", *m.NAMES, *m.HEROES)),
+        HotKeys.of(played(log), ["player"]),
+        instant="played_at",
+        ties=["match_id", "side"],
+        previous={"previous_hero": "hero"},
+        totals={"prior_wins": "win", "prior_losses": "loss"},
+        strictly_earlier=True,
     )
+    known = F.struct(F.col("played_at").alias("entered_at"), "hero", "previous_hero", "prior_wins", "prior_losses")
+    entry = F.min_by(known, F.struct("played_at", "match_id", "side")).alias("entry")
+    return histories.groupBy("tournament_id", "player").agg(entry).select("tournament_id", "player", "entry.*")

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiltyard.functions.dates import SECONDS_PER_HOUR, period_number
 from tiltyard.sinks.scratch import materialize
 
 ROWS_PER_SHARD = 50_000
-MAX_HOT_KEYS = 1_000
+MAX_HOT_KEYS = 10_000
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -33,7 +34,7 @@ class HotKeys:
     """The most frequent keys of a table, each with the number of shards that its rows are salted into.
 
     For joins whose skew Spark cannot see or split: those that multiply rows, and those that feed an
-    aggregate. At most ``MAX_HOT_KEYS`` keys are listed, so every other key holds under a thousandth of
+    aggregate. At most ``MAX_HOT_KEYS`` keys are listed, so every other key holds under 0.01% of
     the rows. The list only shapes the work; the join's result never depends on it.
     """
 
@@ -48,13 +49,20 @@ class HotKeys:
         useful = 4 * _shuffle_partitions(rows)
         return cls(key, {hashed: min(math.ceil(count / rows_per_shard), useful) for hashed, count in hottest})
 
+    def is_hot(self) -> Column:
+        """Whether a row's key is on the list."""
+        return F.expr(f"{self._hash} IN ({', '.join(f'{hashed}L' for hashed in self.shards)})")
+
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(self.key)})"
+
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join that salts the hot keys of ``rows`` and repeats those of ``other``."""
         if not self.shards:
             return rows.join(other, list(self.key), how)
-        hashed = F.xxhash64(*self.key)
-        listed = F.create_map(*[F.lit(number) for pair in self.shards.items() for number in pair])
-        shards = F.when(hashed.isin(*self.shards), listed[hashed]).otherwise(1)
+        listed = ", ".join(f"{hashed}L, {count}" for hashed, count in self.shards.items())
+        shards = F.when(self.is_hot(), F.expr(f"map({listed})[{self._hash}]")).otherwise(1)
         # The salt comes from the row's content, so a retried task sends each row where it went before.
         salted = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), shards))
         repeated = other.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
@@ -65,35 +73,47 @@ class HotKeys:
 
 def with_history(
     rows: DataFrame,
-    key: Sequence[str],
-    period: Column,
-    order: Sequence[str],
-    totals: Mapping[str, str],
+    hot: HotKeys,
+    instant: str,
+    ties: Sequence[str],
     previous: Mapping[str, str],
+    totals: Mapping[str, str],
+    strictly_earlier: bool,
 ) -> DataFrame:
-    """Add to each row what came before it among the rows of its key.
+    """Add to each row what came before it among the rows with the same ``hot.key``.
+
+    Rows are ordered by the timestamp ``instant`` and then by ``ties``; with ``strictly_earlier``, rows of
+    the same instant do not count for each other. ``previous`` maps new columns to columns taken from the
+    last earlier row, and ``totals`` maps new columns to columns summed over all earlier rows.
 
-    ``totals`` maps new columns to columns summed over all earlier rows, and ``previous`` maps new columns
-    to columns taken from the row just before. ``order`` must be unique within a key, and ``period`` must
-    rise with it. No window spans a key's rows: one spans a period of the key, and a second one carries a
-    single summary row per period forward. The rows are read twice.
+    The window of a hot key spans a single hour, and a second window carries one summary per hour forward.
     """
-    rows = rows.withColumn("_period", period)
+    hour = F.when(hot.is_hot(), period_number(F.col(instant), SECONDS_PER_HOUR)) if hot.shards else F.lit(0)
+    rows, block = rows.withColumn("_hour", hour), [*hot.key, "_hour"]
     earlier = (Window.unboundedPreceding, -1)
-    in_period = Window.partitionBy(*key, "_period").orderBy(*order).rowsBetween(*earlier)
-    over_periods = Window.partitionBy(*key).orderBy("_period").rowsBetween(*earlier)
+    if strictly_earlier:
+        in_block = Window.partitionBy(block).orderBy(F.unix_micros(instant)).rangeBetween(*earlier)
+    else:
+        in_block = Window.partitionBy(block).orderBy(instant, *ties).rowsBetween(*earlier)
 
     measures = {name: (F.sum, F.col(source)) for name, source in totals.items()}
-    measures |= {name: (F.max, F.struct(*order, F.col(source).alias("value"))) for name, source in previous.items()}
-    carried = (
-        rows.groupBy(*key, "_period")
-        .agg(*[merge(value).alias(name) for name, (merge, value) in measures.items()])
-        .withColumns({name: merge(name).over(over_periods) for name, (merge, _) in measures.items()})
-    )
-    local = {name: merge(value).over(in_period) for name, (merge, value) in measures.items()}
-    history = {name: F.coalesce(name, F.lit(0)) + F.coalesce(local[name], F.lit(0)) for name in totals}
-    history |= {name: F.coalesce(local[name], name)["value"] for name in previous}
-    return rows.join(carried, [*key, "_period"]).withColumns(history).drop("_period")
+    for name, source in previous.items():
+        measures[name] = (F.max, F.struct(instant, *ties, F.col(source).alias("value")))
+    parts = {name: [merge(value).over(in_block)] for name, (merge, value) in measures.items()}
+    if hot.shards:
+        over_hours = Window.partitionBy(*hot.key).orderBy("_hour").rowsBetween(*earlier)
+        carried = (
+            rows.where(hot.is_hot())
+            .groupBy(block)
+            .agg(*[merge(value).alias(name) for name, (merge, value) in measures.items()])
+            .withColumns({name: merge(name).over(over_hours) for name, (merge, _) in measures.items()})
+        )
+        rows = rows.join(carried, block, "left")
+        parts = {name: [*local, F.col(name)] for name, local in parts.items()}
+
+    history = {name: sum(F.coalesce(part, F.lit(0)) for part in parts[name]) for name in totals}
+    history |= {name: F.coalesce(*parts[name])["value"] for name in previous}
+    return rows.withColumns(history).drop("_hour")
 
 
 def _shuffle_partitions(frame: DataFrame) -> int:
