@@ -6,6 +6,25 @@ from pyspark.sql import SparkSession
 
 from tests.support import awkward_rows, tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    # A zone far from UTC with daylight saving time shows up any result that depends on the session's zone.
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+}
+
+# On tables this small nearly all time goes into preparing queries, which these settings shorten.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:+IgnoreUnrecognizedVMOptions",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -13,6 +32,7 @@ def pytest_addoption(parser):
         default="sf0.001,awkward",
         help="table sets to check the queries on: folders in TEST_DATA_DIR, or 'awkward' and 'empty', which are built",
     )
+    parser.addoption("--stock-settings", action="store_true", help="leave out the settings that suit only tiny tables")
 
 
 def pytest_generate_tests(metafunc):
@@ -21,20 +41,9 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.shuffle.partitions": "4",
-        # A zone far from UTC with daylight saving time shows up any result that depends on the session's zone.
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
+def spark(tmp_path_factory, pytestconfig):
+    tuning = {} if pytestconfig.getoption("stock_settings") else QUICK_START
+    settings = SETTINGS | tuning | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
     session = SparkSession.builder.master("local[4,2]").appName("tiltyard tests").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session

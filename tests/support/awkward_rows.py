@@ -21,7 +21,9 @@ def all_tables() -> dict[str, list[dict]]:
         "event_pages": event_pages(),
         "link_lists": [{"list_id": number, "body": body} for number, body in enumerate(link_bodies())],
         "hero_sheets": [{"sheet_id": number, "body": body} for number, body in enumerate(sheet_bodies("Opponent"))],
-        "matchup_sheets": [{"sheet_id": number, "body": body} for number, body in enumerate(sheet_bodies("Opponent Hero"))],
+        "matchup_sheets": [
+            {"sheet_id": number, "body": body} for number, body in enumerate(sheet_bodies("Opponent Hero"))
+        ],
     }
 
 
@@ -35,7 +37,11 @@ def match_log() -> list[dict]:
         played_at = START + timedelta(hours=random.choice(hours))
         row = match(match_id, p1, p2, random.choice([p1, p1, p1, p2, p2, None, "Nobody"]), random.choices(HEROES, k=2))
         row |= {"tournament_id": tournament_id, "tournament": TITLES[tournament_id], "row_idx": match_id}
-        row |= {"round_num": random.choice([0, 1, 2, 5, 22]), "p1_deck": random.choice(decks), "p2_deck": random.choice(decks)}
+        row |= {
+            "round_num": random.choice([0, 1, 2, 5, 22]),
+            "p1_deck": random.choice(decks),
+            "p2_deck": random.choice(decks),
+        }
         rows.append(row | {"played_at": None if match_id % 17 == 0 else played_at, "scraped_at": played_at})
     rows.append(match(500, "Drawer", "Other Drawer", None, ("Only Draws", "Only Draws"), tournament_id=9, round_num=-1))
     rows.append(match(501, "Lucky", "None", "Lucky", ("Only Byes", "")))
@@ -47,9 +53,15 @@ def match_log() -> list[dict]:
 
 def rescrapes(log: list[dict]) -> list[dict]:
     random = Random(2)
-    delays = [timedelta(hours=hours) for hours in (-1, 0, 1, 1, 167.5, 168, 168.5)] + [timedelta(hours=168, microseconds=1)]
+    delays = [timedelta(hours=hours) for hours in (-1, 0, 1, 1, 167.5, 168, 168.5)] + [
+        timedelta(hours=168, microseconds=1)
+    ]
     rows = [
-        row | {"winner": random.choice([row["p1_name"], row["p2_name"], None]), "scraped_at": row["scraped_at"] + random.choice(delays)}
+        row
+        | {
+            "winner": random.choice([row["p1_name"], row["p2_name"], None]),
+            "scraped_at": row["scraped_at"] + random.choice(delays),
+        }
         for row in random.choices(log, k=150)
     ]
     rows += [match(600), match(600, winner="Bob"), match(502, "Isle A", "Isle B", None, ("Unbeaten", "Winless"))]
@@ -58,7 +70,10 @@ def rescrapes(log: list[dict]) -> list[dict]:
 
 def deck_lists() -> list[dict]:
     random = Random(3)
-    rows = [deck(f"deck/{number}", random.sample(range(number % 3 * 4, number % 3 * 4 + 8), random.randint(5, 7))) for number in range(34)]
+    rows = [
+        deck(f"deck/{number}", random.sample(range(number % 3 * 4, number % 3 * 4 + 8), random.randint(5, 7)))
+        for number in range(34)
+    ]
     odd_entries = [
         {"section": "Pitch 0", "card": "1", "quantity": "03"},
         {"section": "Pitch 2", "card": "1", "quantity": "two"},
@@ -86,7 +101,9 @@ def round_pages() -> list[dict]:
 
     def page(rows=4) -> str:
         def seat(won: bool) -> str:
-            return seat_html(random.choice(NAMES), random.choice(HEROES), won, random.choice([None, *(f"/d/{n}/" for n in range(9))]))
+            return seat_html(
+                random.choice(NAMES), random.choice(HEROES), won, random.choice([None, *(f"/d/{n}/" for n in range(9))])
+            )
 
         return "".join(row_html(seat(random.random() < 0.5), seat(random.random() < 0.7)) for _ in range(rows))
 
@@ -104,8 +121,15 @@ def round_pages() -> list[dict]:
         + f"{ann}</DIV>"
         + row_html(ann, bob).removesuffix("ch</div></div></div>")
     )
-    layouts = {"gappy-cup": [1, 2, 4, 8], "5th-coupe-d'été": [1, 4, 7, 10, 13, 16, 19, 20, 21], "late-start": [3, 4], "GAPPY-CUP": [1]}
-    pages = [(f"{results_link(slug)}{number}/", page(), 200, 0) for slug, numbers in layouts.items() for number in numbers]
+    layouts = {
+        "gappy-cup": [1, 2, 4, 8],
+        "5th-coupe-d'été": [1, 4, 7, 10, 13, 16, 19, 20, 21],
+        "late-start": [3, 4],
+        "GAPPY-CUP": [1],
+    }
+    pages = [
+        (f"{results_link(slug)}{number}/", page(), 200, 0) for slug, numbers in layouts.items() for number in numbers
+    ]
     polled, same = results_link("live") + "1/", page()
     pages += [(polled, html, status, minute) for html, status, minute in [
         (same, 200, 0), (same, 200, 5), (page(6), 200, 500), (page(2), 200, 70), (None, 200, 80), (page(3), 200, 500),
@@ -123,7 +147,10 @@ def round_pages() -> list[dict]:
         (results_link("blank") + "1/", None, 200, 0),
         (results_link("down") + "1/", page(), 500, 0),
         ("http://elsewhere.example/mirror/results/1/", page(), 200, 0),
-        *[(results_link("live") + tail, page(), 200, 0) for tail in ("", "0/", "05/", "5", "5/?print=1", "5/\n", "final/")],
+        *[
+            (results_link("live") + tail, page(), 200, 0)
+            for tail in ("", "0/", "05/", "5", "5/?print=1", "5/\n", "final/")
+        ],
     ]
     return [fetch(number, *values) for number, values in enumerate(pages)]
 
@@ -134,7 +161,7 @@ def link_bodies() -> list[str | None]:
     return [
         None,
         "",
-        f"{gappy}\r\n\r\n  {live} \r\n{gappy}\r\n{results_link('GAPPY-CUP')}",
+        f"{gappy}\r\n\r\n \u2003{live}\u00a0\r\n{gappy}\r\n{results_link('GAPPY-CUP')}",
         "\n".join(map(results_link, others)),
         f"{live[:-1]}\n# to do\n{live}1/\n{live.upper()}\nhttp://elsewhere.example/mirror/results/\n",
         f"{live}\n{live}",
@@ -144,14 +171,24 @@ def link_bodies() -> list[str | None]:
 
 def deck_pages() -> list[dict]:
     def table(heading: str, *lines: str) -> str:
-        return f"<table><tr><th>{heading}</th></tr>" + "".join(f"<tr><td>{line}</td></tr>" for line in lines) + "</table>"
+        return (
+            f"<table><tr><th>{heading}</th></tr>" + "".join(f"<tr><td>{line}</td></tr>" for line in lines) + "</table>"
+        )
 
     axe = '3 x <a href="n/axe.png">Axe &amp; Ox <span><img src="l/axe.png"></span></a>'
     cowl = "<b>2</b>&nbsp;&times; <a href='n/cowl.png'>Cowl</a>"
     pages = [
-        (0, table("Pitch 2", axe, "no link", axe) + table("Hero / Weapon / Equipment", cowl) + table("Pitch 2", cowl), 200),
+        (
+            0,
+            table("Pitch 2", axe, "no link", axe) + table("Hero / Weapon / Equipment", cowl) + table("Pitch 2", cowl),
+            200,
+        ),
         (1, table("Pitch 1", cowl), 200),
-        (1, table("Format", axe) + table("<b>Pitch 0</b>", axe, cowl) + table("PITCH 1", axe) + table(" Pitch 3", axe), 200),
+        (
+            1,
+            table("Format", axe) + table("<b>Pitch 0</b>", axe, cowl) + table("PITCH 1", axe) + table(" Pitch 3", axe),
+            200,
+        ),
         (1, "<p>busy</p>", 429),
         (2, table("Pitch 1", axe, "1 x <a>No address</a>"), 200),
         (3, table("Pitch 1", '1 x <a href="n.png">No image<span></span></a>'), 200),
@@ -171,12 +208,23 @@ def event_pages() -> list[dict]:
     def section(heading: str, *cards: str) -> str:
         return f'<div class="block-pageLinkBlockWithURL">{heading}{"".join(cards)}</div>'
 
-    def tournament(href: str | None, game_format="Classic Constructed", name='<h5 class="p-0"> Main <i>event</i></h5>') -> str:
+    def tournament(
+        href: str | None, game_format="Classic Constructed", name='<h5 class="p-0"> Main <i>event</i></h5>'
+    ) -> str:
         return card(href, f'{name}<p>Hall 1</p><p class="m-0">{game_format}</p>')
 
     pairings = "<h5>Pairings, Results, and Standings</h5>"
-    dates = ["Jun 30, 2025", "Jul 1, 2025", "May 30-Jun 1, 2025", "March 7, 2025", "Feb 30, 2024", " mar 7 - 9 ,x, 2023 "]
-    events = [card(f"/e/{number}/", f"<h5> Event &amp; {number}</h5><p>{text}</p>") for number, text in enumerate(dates)]
+    dates = [
+        "Jun 30, 2025",
+        "Jul 1, 2025",
+        "May 30-Jun 1, 2025",
+        "March 7, 2025",
+        "Feb 30, 2024",
+        " mar 7 - 9 ,x, 2023 ",
+    ]
+    events = [
+        card(f"/e/{number}/", f"<h5> Event &amp; {number}</h5><p>{text}</p>") for number, text in enumerate(dates)
+    ]
     calendar = (
         section("<h2> <b>JUNE</b> 2025 </h2>", *events, card(None, "<h5>No link</h5>"), card("e/0/"), events[0])
         + section("<h2>News</h2>", events[0])
@@ -196,16 +244,28 @@ def event_pages() -> list[dict]:
         ("/en/organised-play/", "calendar", calendar, 200),
         ("/quiet/", "calendar", None, 200),
         ("/e/0/", "calendar", calendar, 200),
-        ("/e/0/", "event", card("/travel/", "<h5>Travel</h5>") + card("../../r/0/", pairings) + card("/r/9/", pairings), 200),
+        (
+            "/e/0/",
+            "event",
+            card("/travel/", "<h5>Travel</h5>") + card("../../r/0/", pairings) + card("/r/9/", pairings),
+            200,
+        ),
         ("/e/1/", "event", card(f"{SITE}/r/0/", "<h5><em>Live Pairings, Results, and Standings!</em></h5>"), 200),
         ("/e/2/", "event", card("missing/?a=1&amp;b=2", pairings), 200),
         ("/e/3/", "event", pairings + card("/r/0/", pairings), 200),
-        ("/e/4/", "event", card("/r/0/", "<h5>Pairings, <b>Results</b>, and Standings</h5>") + card(None, pairings), 200),
+        (
+            "/e/4/",
+            "event",
+            card("/r/0/", "<h5>Pairings, <b>Results</b>, and Standings</h5>") + card(None, pairings),
+            200,
+        ),
         ("/e/5/", "event", card("/r/1/", pairings), 200),
         ("/r/0/", "resources", tournaments, 200),
         ("/r/1/", "resources", tournaments, 500),
     ]
-    return [fetch(number, SITE + path, html, status, kind=kind) for number, (path, kind, html, status) in enumerate(pages)]
+    return [
+        fetch(number, SITE + path, html, status, kind=kind) for number, (path, kind, html, status) in enumerate(pages)
+    ]
 
 
 def sheet_bodies(opponent_header: str) -> list[str | None]:
@@ -217,20 +277,25 @@ def sheet_bodies(opponent_header: str) -> list[str | None]:
 
     def records(count: int) -> list[str]:
         return [
-            ",".join([*random.choices(heroes, k=2), *random.choices(counts[:5] * 3 + counts, k=3), random.choice(rates)])
+            ",".join(
+                [*random.choices(heroes, k=2), *random.choices(counts[:5] * 3 + counts, k=3), random.choice(rates)]
+            )
             for _ in range(count)
         ]
 
-    return [
-        None,
-        "",
-        "\ufeff",
-        header,
-        "Hero,Wins,Losses\nAsh,1,2",
-        header.lower() + "\nAsh,Ash,1,1,2,50",
-        "\n".join([header, *records(90)]) + "\n",
-        "\ufeff\r\n" + "\r\n\r\n".join([header.replace(" (%)", ""), *records(12), "Ash", " ", '""', ",,,,,,,,"]),
-        f'\ufeff"Win Rate",Win Rate (%),Notes,Total Matches,Losses,Wins,{opponent_header},"Hero",Hero\n1,70,"a,\n\nb",10,3,7,B,A,Z',
-        f"{header}\nAsh,Birch,4,4,10,50\nBirch,Ash,4,4,10,50",
-        "Hero,Wins,Losses,Total Matches,Win Rate (%)\nAsh,1,3,4,25.0\n,0,7,7,0.0\nBirch,,,,",
-    ]
+    return (
+        [
+            None,
+            "",
+            "\ufeff",
+            header,
+            "Hero,Wins,Losses\nAsh,1,2",
+            header.lower() + "\nAsh,Ash,1,1,2,50",
+            "\n".join([header, *records(90)]) + "\n",
+            "\ufeff\r\n" + "\r\n\r\n".join([header.replace(" (%)", ""), *records(12), "Ash", " ", '""', ",,,,,,,,"]),
+            f'\ufeff"Win Rate",Win Rate (%),Notes,Total Matches,Losses,Wins,{opponent_header},"Hero",Hero\n'
+        '1,70,"a,\n\nb",10,3,7,B,A,Z',
+            f"{header}\nAsh,Birch,4,4,10,50\nBirch,Ash,4,4,10,50",
+            "Hero,Wins,Losses,Total Matches,Win Rate (%)\nAsh,1,3,4,25.0\n,0,7,7,0.0\nBirch,,,,",
+        ]
+    )

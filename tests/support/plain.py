@@ -28,10 +28,16 @@ def sides(matches) -> list[dict]:
     for match in matches:
         won_by = next((seat for seat in (1, 2) if match["winner"] == match[f"p{seat}_name"]), None)
         for seat, other in ((1, 2), (2, 1)):
-            own = {"player": match[f"p{seat}_name"], "hero": match[f"p{seat}_hero"], "decklist_url": match[f"p{seat}_deck"]}
+            own = {
+                "player": match[f"p{seat}_name"],
+                "hero": match[f"p{seat}_hero"],
+                "decklist_url": match[f"p{seat}_deck"],
+            }
             faced = {"opponent": match[f"p{other}_name"], "opponent_hero": match[f"p{other}_hero"]}
             result = "Win" if match["winner"] == own["player"] else "Loss"
-            found.append(match | own | faced | {"side": seat, "win": won_by == seat, "loss": won_by == other, "result": result})
+            found.append(
+                match | own | faced | {"side": seat, "win": won_by == seat, "loss": won_by == other, "result": result}
+            )
     return found
 
 
@@ -83,7 +89,9 @@ def result_rows(fetch: dict, link_text: str = "View decklist") -> list[dict]:
     for number, element in enumerate(dom.parse(fetch["html"]).all("div", f"{CSS}row--results"), 1):
         row = round_address(fetch["url"]) | {"fetch_id": fetch["fetch_id"], "row_idx": number}
         seats = element.all("div", f"{CSS}player")[:2]
-        names, heroes = [seat.first("span") for seat in seats], [seat.first("div", f"{CSS}player-hero-and-deck") for seat in seats]
+        names, heroes = (
+            [seat.first("span") for seat in seats], [seat.first("div", f"{CSS}player-hero-and-deck") for seat in seats]
+        )
         faults = {"too_few_players": len(seats) < 2, "no_name": None in names, "no_hero": None in heroes}
         row["reason"] = next((reason for reason, applies in faults.items() if applies), None)
         if row["reason"] is None:
@@ -182,13 +190,21 @@ def deck_cards(data_dir: str) -> dict[str, list[dict] | None]:
                 if preview := link.first("span"):
                     images[1] = (preview.first("img") or dom.Element()).attributes.get("src")
                 card = {"card": link.compact_text, "quantity": row.compact_text.partition("x")[0].strip()}
-                cards.append({"decklist_url": url, "section": section, "pos": pos} | card | dict(zip(("normal_img", "large_img"), images)))
+                cards.append(
+                    {"decklist_url": url, "section": section, "pos": pos}
+                    | card
+                    | dict(zip(("normal_img", "large_img"), images))
+                )
         decks[url] = None if any(None in card.values() for card in cards) else cards
     return decks
 
 
 def pages_of_kind(data_dir: str, kind: str) -> dict[str, dom.Element]:
-    return {url: dom.parse(fetch["html"]) for url, fetch in current_pages(data_dir, "event_pages").items() if fetch["kind"] == kind}
+    return {
+        url: dom.parse(fetch["html"])
+        for url, fetch in current_pages(data_dir, "event_pages").items()
+        if fetch["kind"] == kind
+    }
 
 
 def card_href(card: dom.Element | None) -> str | None:
@@ -217,20 +233,26 @@ def event_date(dates: str) -> date | None:
 def calendar_events(data_dir: str) -> list[dict]:
     events = []
     for calendar, sections in group(month_sections(data_dir), "calendar_url"):
-        cards = [(section["month"], card) for section in sections for card in section["cards"] if card_href(card) is not None]
+        cards = [
+            (section["month"], card) for section in sections for card in section["cards"] if card_href(card) is not None
+        ]
         for number, (month, card) in enumerate(cards, 1):
             name, dates = (card.first("a", "item-link").first(tag) for tag in ("h5", "p"))
             event = calendar | {"event_no": number, "month": month, "event_url": urljoin(f"{SITE}/", card_href(card))}
             event |= {"name": name.text if name else "Unknown Event", "dates": dates.text if dates else "No dates"}
             day = event_date(event["dates"])
-            events.append(event | {"event_date": day, "status": "past" if day and day < date(2025, 7, 1) else "upcoming"})
+            events.append(
+                event | {"event_date": day, "status": "past" if day and day < date(2025, 7, 1) else "upcoming"}
+            )
     return events
 
 
 def resources_links(data_dir: str) -> dict[str, str]:
     links = {}
     for url, page in pages_of_kind(data_dir, "event").items():
-        headings = [h5 for h5 in page.all("h5") if len(h5.pieces) == 1 and "Pairings, Results, and Standings" in h5.text]
+        headings = [
+            h5 for h5 in page.all("h5") if len(h5.pieces) == 1 and "Pairings, Results, and Standings" in h5.text
+        ]
         if headings and (href := card_href(headings[0].above("div", "listblock-item"))) is not None:
             links[url] = urljoin(url, href)
     return links
@@ -254,7 +276,11 @@ def followed_events(data_dir: str) -> list[dict]:
     """The calendar events that have a resources link, each with the ``cards`` behind it."""
     links = resources_links(data_dir)
     cards = {key["resources_url"]: members for key, members in group(tournament_cards(data_dir), "resources_url")}
-    linked = [event | {"resources_url": links[event["event_url"]]} for event in calendar_events(data_dir) if event["event_url"] in links]
+    linked = [
+        event | {"resources_url": links[event["event_url"]]}
+        for event in calendar_events(data_dir)
+        if event["event_url"] in links
+    ]
     return [event | {"cards": cards.get(event["resources_url"], [])} for event in linked]
 
 
@@ -278,7 +304,12 @@ def sheet_records(data_dir: str, table: str) -> dict[int, list[dict] | None]:
             rate = values[rate_header].replace("%", "").strip(" ")
             row = {"sheet_id": sheet["sheet_id"], "record_no": number, "opponent": values["Opponent"] or None}
             row |= {column: values[name] or None for column, name in names.items()}
-            row |= {column: int(values[name]) if re.fullmatch(" *[0-9]{1,18} *", values[name]) else None for column, name in counts.items()}
-            rows.append(row | {"win_rate": float(rate) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", rate) else None})
+            row |= {
+                column: int(values[name]) if re.fullmatch(" *[0-9]{1,18} *", values[name]) else None
+                for column, name in counts.items()
+            }
+            rows.append(
+                row | {"win_rate": float(rate) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", rate) else None}
+            )
         sheets[sheet["sheet_id"]] = rows if {*names.values(), *counts.values(), rate_header} <= set(header) else None
     return sheets

@@ -75,7 +75,9 @@ def seat_html(name, hero, won=False, deck_path=None) -> str:
     """One player of a result row; None leaves the element for the name or the hero out."""
     link = f' <a href="{deck_path}">View decklist</a>' if deck_path else ""
     name_part = "" if name is None else f"<span>{escape(name)}</span>"
-    hero_part = "" if hero is None else f'<div class="tournament-coverage__player-hero-and-deck">{escape(hero)}{link}</div>'
+    hero_part = (
+        "" if hero is None else f'<div class="tournament-coverage__player-hero-and-deck">{escape(hero)}{link}</div>'
+    )
     marker = " tournament-coverage__player--winner" if won else ""
     return f'<div class="tournament-coverage__player{marker}">{name_part}{hero_part}</div>'
 

@@ -26,7 +26,10 @@ def test_player_estimates_are_close(spark, data_dir, tmp_path):
             for period in ("all", f"{day.year}-Q{(day.month + 2) // 3}" if day else "undated"):
                 players[side["hero"], period].add(side["player"])
 
-    estimates = {(hero, period): count for hero, period, count in heroes.approx_unique_players(spark, data_dir, tmp_path).collect()}
+    estimates = {
+        (hero, period): count
+        for hero, period, count in heroes.approx_unique_players(spark, data_dir, tmp_path).collect()
+    }
 
     assert estimates.keys() == players.keys()
     errors = [(abs(estimates[key] - len(names)), len(names)) for key, names in players.items()]
@@ -54,7 +57,9 @@ def test_match_results_survive_the_csv(spark, awkward, tmp_path):
     returned = as_csv_text(rows_of(results.match_results(spark, awkward, tmp_path).drop("match_id")))
     players = [f"Player {seat} {field}" for seat in (1, 2) for field in ("Name", "Hero", "Decklist")]
     headers = ["Tournament", "Round", *players, "Winner", "Winning Hero"]
-    assert_same_rows(read_csv_folder(tmp_path / "match_results"), [dict(zip(headers, row.values())) for row in returned])
+    assert_same_rows(
+        read_csv_folder(tmp_path / "match_results"), [dict(zip(headers, row.values())) for row in returned]
+    )
 
 
 def test_one_players_history_is_read_from_one_folder(spark, awkward, tmp_path):
@@ -83,7 +88,9 @@ def test_matrix_refuses_a_minimum_out_of_range(spark, awkward, min_matches):
 
 def test_byes_can_be_excluded(spark, awkward):
     played = [row for row in read_rows(awkward, "match_log") if "None" not in (row["p1_name"], row["p2_name"])]
-    assert_same_rows(heroes.hero_stats(spark, awkward, exclude_byes=True).drop("rank"), plain.decided_records(played, "hero"))
+    assert_same_rows(
+        heroes.hero_stats(spark, awkward, exclude_byes=True).drop("rank"), plain.decided_records(played, "hero")
+    )
 
 
 def test_catalogue_is_exported(spark, awkward, tmp_path):
@@ -92,7 +99,9 @@ def test_catalogue_is_exported(spark, awkward, tmp_path):
 
 
 def test_decklist_choices_default_to_all(spark, awkward):
-    published = run_sql(awkward, f"SELECT player, hero, tournament FROM ({sql.DECKLIST_CATALOGUE}) WHERE decklist_url <> ''")
+    published = run_sql(
+        awkward, f"SELECT player, hero, tournament FROM ({sql.DECKLIST_CATALOGUE}) WHERE decklist_url <> ''"
+    )
     assert_same_rows(decks.browse_decklists(spark, awkward), published)
     in_cup = [row for row in published if row["tournament"] == "Cup"]
     assert_same_rows(decks.browse_decklists(spark, awkward, tournaments=["Cup"]), in_cup)

@@ -26,9 +26,15 @@ def test_every_job_says_what_it_does():
 
 
 def test_a_job_runs_where_the_workers_cannot_import_the_package(awkward, tmp_path):
-    program = f"import sys; sys.path.append({str(Path(cli.__file__).parents[1])!r}); import tiltyard.cli; tiltyard.cli.main()"
+    program = (
+        f"import sys; sys.path.append({str(Path(cli.__file__).parents[1])!r}); import tiltyard.cli; tiltyard.cli.main()"
+    )
     options = ["--output-dir", "links", "--as-of", "1999-01-01", "--result", "result", "--result-format", "csv"]
-    subprocess.run([sys.executable, "-c", program, "calendar_links_job", awkward, *options], cwd=tmp_path, check=True, timeout=600)
+    subprocess.run(
+        [sys.executable, "-c", program, "calendar_links_job", awkward, *options], cwd=tmp_path, check=True, timeout=600
+    )
 
     assert read_lines(tmp_path / "links/tournament_links_past") == []
-    assert len(read_lines(tmp_path / "links/tournament_links_upcoming")) == len(read_csv_folder(tmp_path / "result")) > 0
+    assert (
+        len(read_lines(tmp_path / "links/tournament_links_upcoming")) == len(read_csv_folder(tmp_path / "result")) > 0
+    )

@@ -18,10 +18,21 @@ MATCH = f"round {plain.MATCH_FIELDS} winning_hero"
 
 def headed(rows, columns: str, rate_header: str = "Win Rate (%)") -> list[dict]:
     """The named columns under the headers that the files should have."""
-    special = {"win_rate": rate_header, "tournament_url": "Tournament URL", "decklist_url": "Decklist URL", "list_id": "List"}
+    special = {
+        "win_rate": rate_header,
+        "tournament_url": "Tournament URL",
+        "decklist_url": "Decklist URL",
+        "list_id": "List",
+    }
     for seat in (1, 2):
-        special |= {f"p{seat}_{column}": f"Player {seat} {word}" for column, word in (("name", "Name"), ("hero", "Hero"), ("deck", "Decklist"))}
-    return [{special.get(name, name.replace("_", " ").title()): value for name, value in row.items()} for row in pick(rows, columns)]
+        special |= {
+            f"p{seat}_{column}": f"Player {seat} {word}"
+            for column, word in (("name", "Name"), ("hero", "Hero"), ("deck", "Decklist"))
+        }
+    return [
+        {special.get(name, name.replace("_", " ").title()): value for name, value in row.items()}
+        for row in pick(rows, columns)
+    ]
 
 
 def assert_csv(folder, expected) -> None:
@@ -34,9 +45,12 @@ def result_tables(matches) -> dict[str, list[dict]]:
         "2_player_stats": headed(plain.player_records(matches, f"{TOURNAMENT} player"), f"{PLAYER} {TOURNAMENT}"),
         "3_hero_stats": headed(plain.decided_records(matches, f"{TOURNAMENT} hero"), f"hero {RECORD} {TOURNAMENT}"),
         "4_hero_matchups": headed(
-            plain.decided_records(matches, f"{TOURNAMENT} hero opponent_hero"), f"hero opponent_hero {RECORD} {TOURNAMENT}"
+            plain.decided_records(matches, f"{TOURNAMENT} hero opponent_hero"),
+            f"hero opponent_hero {RECORD} {TOURNAMENT}",
+        ),
+        "5_player_details": headed(
+            plain.sides(matches), f"player hero round opponent opponent_hero result {TOURNAMENT}"
         ),
-        "5_player_details": headed(plain.sides(matches), f"player hero round opponent opponent_hero result {TOURNAMENT}"),
     }
 
 
@@ -57,19 +71,28 @@ def test_tournament_results_job(spark, data_dir, tmp_path):
     for name, expected in result_tables(matches).items():
         assert_csv(tmp_path / name, expected)
     entries = [side | {"player_name": side["player"]} for side in plain.sides(matches)]
-    assert_csv(tmp_path / "decklists", [key for key, _ in plain.group(entries, f"player_name hero decklist_url {TOURNAMENT}")])
+    assert_csv(
+        tmp_path / "decklists", [key for key, _ in plain.group(entries, f"player_name hero decklist_url {TOURNAMENT}")]
+    )
     refused = [line for line in plain.verdicts(data_dir) if line["verdict"] != "ok"]
     assert_csv(tmp_path / "quarantine/refused_links", pick(refused, "list_id line_no url verdict"))
     sizes = Counter(match["tournament_url"] for match in matches)
-    coverage = {row["tournament_url"]: int(row["match_count"]) for row in read_csv_folder(tmp_path / "reports/coverage")}
+    coverage = {
+        row["tournament_url"]: int(row["match_count"]) for row in read_csv_folder(tmp_path / "reports/coverage")
+    }
     assert coverage == {url: sizes[url] for url in plain.valid_urls(data_dir)}
 
 
 def test_player_files_job(spark, data_dir, tmp_path):
     matches = plain.matches_until_stop(data_dir, plain.valid_urls(data_dir), 1, link_text="")
-    sides = [side | {"file_key": file_key(side["player"]), "player_hero": side["hero"]} for side in plain.sides(matches)]
+    sides = [
+        side | {"file_key": file_key(side["player"]), "player_hero": side["hero"]} for side in plain.sides(matches)
+    ]
     history = "tournament_url round file_key player player_hero opponent opponent_hero result"
-    matchups = [row | {"file_key": file_key(row["hero"])} for row in plain.decided_records(matches, "tournament_url hero opponent_hero")]
+    matchups = [
+        row | {"file_key": file_key(row["hero"])}
+        for row in plain.decided_records(matches, "tournament_url hero opponent_hero")
+    ]
 
     assert_same_rows(reports.player_files_job(spark, data_dir, tmp_path), pick(sides, f"{history} row_idx side"))
 
@@ -95,8 +118,12 @@ def test_tournament_report_job(spark, data_dir, tmp_path):
         | {
             "match_count": len(matches),
             "hero_order": [row["hero"] for row in plain.best_first(plain.decided_records(matches, "hero"), "hero")],
-            "top_players": [row["player"] for row in plain.best_first(plain.player_records(matches, "player"), "player")][:20],
-            "matrix_cells": sum(row["total_matches"] >= 5 for row in plain.decided_records(matches, "hero opponent_hero")),
+            "top_players": [
+                row["player"] for row in plain.best_first(plain.player_records(matches, "player"), "player")
+            ][:20],
+            "matrix_cells": sum(
+                row["total_matches"] >= 5 for row in plain.decided_records(matches, "hero opponent_hero")
+            ),
         }
         for key, matches in plain.group(everything, TOURNAMENT)
     ]
@@ -111,7 +138,11 @@ def test_tournament_report_job(spark, data_dir, tmp_path):
     assert filled_cells(read_csv_folder(tmp_path / "matchup_matrix"), 3) == sum(row["matrix_cells"] for row in expected)
     unloaded = [line | {"tournament_url": line["url"]} for line in plain.lines(data_dir) if not loaded[line["url"]]]
     assert_csv(tmp_path / "reports/unloaded_lines", pick(unloaded, "list_id line_no tournament_url"))
-    dropped = {row["fetch_id"] for row in plain.all_rows(data_dir) if plain.is_malformed(row) and row["tournament_url"] in loaded}
+    dropped = {
+        row["fetch_id"]
+        for row in plain.all_rows(data_dir)
+        if plain.is_malformed(row) and row["tournament_url"] in loaded
+    }
     assert {int(row["fetch_id"]) for row in read_csv_folder(tmp_path / "reports/dropped_rounds")} == dropped
 
 
@@ -125,7 +156,11 @@ def test_tournament_comparison_job(spark, data_dir, tmp_path):
         for hero in {row["hero"] for row in records}:
             for title in {row["tournament"] for row in records}:
                 rows = cells.get((hero, title), [dict.fromkeys(metrics, 0)])
-                expected.append(key | {"hero": hero, "tournament": title} | {name: fmean(row[name] for row in rows) for name in metrics})
+                expected.append(
+                    key
+                    | {"hero": hero, "tournament": title}
+                    | {name: fmean(row[name] for row in rows) for name in metrics}
+                )
         combined += records
         compared.add(key["list_id"])
 
@@ -140,7 +175,9 @@ def test_tournament_comparison_job(spark, data_dir, tmp_path):
 def test_tournament_aggregate_job(spark, data_dir, tmp_path):
     pooled, expected, best = plain.listed_matches(data_dir), [], []
     for _, matches in plain.group(pooled, "list_id"):
-        heroes, players = plain.decided_records(matches, "list_id hero"), plain.player_records(matches, "list_id player")
+        heroes, players = (
+            plain.decided_records(matches, "list_id hero"), plain.player_records(matches, "list_id player")
+        )
         totals = {"match_count": len(matches), "unique_players": len(players), "unique_heroes": len(heroes)}
         expected += [hero | totals for hero in heroes]
         best += [row | {"place": place} for place, row in enumerate(plain.best_first(players, "player")[:20], 1)]
@@ -153,15 +190,22 @@ def test_tournament_aggregate_job(spark, data_dir, tmp_path):
     assert_csv(tmp_path / "hero_matchups", headed(matchups, f"hero opponent_hero {RECORD} list_id"))
     assert_csv(tmp_path / "player_stats", headed(plain.player_records(pooled, "list_id player"), f"{PLAYER} list_id"))
     assert_csv(tmp_path / "top_players", headed(best, f"place {PLAYER} list_id"))
-    assert filled_cells(read_csv_folder(tmp_path / "matchup_matrix"), 2) == sum(row["total_matches"] >= 5 for row in matchups)
+    assert filled_cells(read_csv_folder(tmp_path / "matchup_matrix"), 2) == sum(
+        row["total_matches"] >= 5 for row in matchups
+    )
     empty = {int(row["list_id"]) for row in read_csv_folder(tmp_path / "reports/empty_lists")}
-    assert empty == {row["list_id"] for row in read_rows(data_dir, "link_lists")} - {match["list_id"] for match in pooled}
+    assert empty == {row["list_id"] for row in read_rows(data_dir, "link_lists")} - {
+        match["list_id"] for match in pooled
+    }
 
 
 def test_decklist_lookup_job(spark, data_dir, tmp_path):
     decks = plain.deck_cards(data_dir)
     entries = [side for side in plain.sides(plain.listed_matches(data_dir)) if side["decklist_url"]]
-    catalogue = [key | {"tournament": seen[-1]["tournament"]} for key, seen in plain.group(entries, "list_id player hero decklist_url")]
+    catalogue = [
+        key | {"tournament": seen[-1]["tournament"]}
+        for key, seen in plain.group(entries, "list_id player hero decklist_url")
+    ]
     expected = [
         first | {"cards": [card["card"] for card in decks.get(first["decklist_url"]) or []]}
         for _, (first, *_) in plain.group(catalogue, "list_id player")
@@ -172,7 +216,10 @@ def test_decklist_lookup_job(spark, data_dir, tmp_path):
     assert_csv(tmp_path / "catalogue", headed(catalogue, "player hero decklist_url tournament list_id"))
     chosen = {row["decklist_url"] for row in expected}
     unreadable = {url for url in chosen if decks.get(url) is None}
-    assert sorted(row["decklist_url"] for row in read_csv_folder(tmp_path / "reports/unreadable_decks")) == sorted(unreadable)
+    assert (
+        sorted(row["decklist_url"] for row in read_csv_folder(tmp_path / "reports/unreadable_decks"))
+        == sorted(unreadable)
+    )
     assert sorted(pq.read_table(tmp_path / "decks")["decklist_url"].to_pylist()) == sorted(chosen - unreadable)
 
 

@@ -30,7 +30,13 @@ def fetcher_for(answers: dict) -> HttpFetcher:
 
 
 def test_only_passing_failures_are_tried_again(spark):
-    answers = {f"{SITE}/été/": "<p>été</p>", f"{SITE}/busy/": 429, f"{SITE}/down/": 503, f"{SITE}/slow/": None, f"{SITE}/gone/": 404}
+    answers = {
+        f"{SITE}/été/": "<p>été</p>",
+        f"{SITE}/busy/": 429,
+        f"{SITE}/down/": 503,
+        f"{SITE}/slow/": None,
+        f"{SITE}/gone/": 404,
+    }
     attempts = fetcher_for(answers)(spark.createDataFrame([(url,) for url in answers], "url string")).collect()
     assert sorted((row.url.removeprefix(SITE), row.status, row.html) for row in attempts) == [
         *[("/busy/", 429, None)] * 2,
@@ -44,8 +50,16 @@ def test_only_passing_failures_are_tried_again(spark):
 def test_a_stopped_crawl_resumes_without_asking_twice(spark, awkward, tmp_path):
     cup = results_link("cup")
     answers = {url: fetch["html"] for url, fetch in plain.current_pages(awkward, "event_pages").items()}
-    answers |= {f"{cup}{n}/": row_html(seat_html("Ann", "Ash", True, f"/d/{n}/"), seat_html("Bob", "Birch", False, ".evil.example/")) for n in (1, 3, 7)}
-    data_dir, output = write_tables(tmp_path, link_lists=[{"list_id": 1, "body": f"{cup}\n{cup[:-1]}\nnonsense"}]), str(tmp_path / "pages")
+    answers |= {
+        f"{cup}{n}/": row_html(
+            seat_html("Ann", "Ash", True, f"/d/{n}/"), seat_html("Bob", "Birch", False, ".evil.example/")
+        )
+        for n in (1, 3, 7)
+    }
+    data_dir, output = (
+        write_tables(tmp_path, link_lists=[{"list_id": 1, "body": f"{cup}\n{cup[:-1]}\nnonsense"}]),
+        str(tmp_path / "pages"),
+    )
     waves = [fetcher_for(answers | {f"{cup}3/": 503})]
 
     with pytest.raises(IndexError):

@@ -14,14 +14,27 @@ from tiltyard.functions.markup import ROOT, Page, resolve_link
 # Made-up pieces of markup, well-formed or not, from which random pages are put together.
 FRAGMENTS = [
     *["<div>", '<div class="a b">', "<DIV title='x > y' CLASS=a>", "<div class='ab'/>", "</div>", "</DIV >"],
-    *["<span>", "</span>", "<a href=/x/>", '<a href="?a=1&amp;b" href="last">', "<a href>", "</a>", "<br>", "<img src=i />"],
+    *[
+        "<span>",
+        "</span>",
+        "<a href=/x/>",
+        '<a href="?a=1&amp;b" href="last">',
+        "<a href>",
+        "</a>",
+        "<br>",
+        "<img src=i />",
+    ],
     *["<!-- <div> -->", "<script>'<div>'</script>", "<style>p > a {}</style>", "<!DOCTYPE html>", "</p>"],
     *[" one ", "&nbsp;two&amp;", "1 < 2", "\n", "é&#x1F600;"],
 ]
 
 
 def apply(spark, expression, values) -> dict:
-    return dict(spark.createDataFrame([(value,) for value in values], "value string").select("value", expression(F.col("value"))).collect())
+    return dict(
+        spark.createDataFrame([(value,) for value in values], "value string")
+        .select("value", expression(F.col("value")))
+        .collect()
+    )
 
 
 def test_win_rate_rounds_like_python(spark):
@@ -37,7 +50,18 @@ def test_strip_removes_all_unicode_white_space(spark):
 
 
 def test_title_case_follows_cased_letters(spark):
-    values = ["5th coupe d'été", "2V2 SIDE event", "straße ßeta", "ǆungla", "ΟΔΟΣ οδος", "日本open", "e\u0301tude", "İSTANBUL ıi", "a  b", ""]
+    values = [
+        "5th coupe d'été",
+        "2V2 SIDE event",
+        "straße ßeta",
+        "ǆungla",
+        "ΟΔΟΣ οδος",
+        "日本open",
+        "e\u0301tude",
+        "İSTANBUL ıi",
+        "a  b",
+        "",
+    ]
     assert apply(spark, text.title_case, values) == {value: value.title() for value in values}
 
 
@@ -54,7 +78,19 @@ def test_event_date(spark):
         "Oct 31-Nov 2, 2025": date(2025, 10, 2),
         "Feb 29, Hall 3, 2024": date(2024, 2, 29),
     }
-    unreadable = ["June 5, 2025", "No dates", "Feb 29, 2025", "Oct 24–26, 2025", "Oct 24-, 2025", "Oct 5 2025", "Oct 5, 0", "Oct 5, 20255", "Oct 0, 2025", "", None]
+    unreadable = [
+        "June 5, 2025",
+        "No dates",
+        "Feb 29, 2025",
+        "Oct 24–26, 2025",
+        "Oct 24-, 2025",
+        "Oct 5 2025",
+        "Oct 5, 0",
+        "Oct 5, 20255",
+        "Oct 0, 2025",
+        "",
+        None,
+    ]
     assert apply(spark, dates.event_date, [*expected, *unreadable]) == expected | dict.fromkeys(unreadable)
 
 
@@ -79,7 +115,12 @@ def test_page_agrees_with_the_standard_parser(html):
     page, tree = Page("", html), dom.parse(html)
     for selector in (("div",), ("div", "a"), ("span",), ("a",)):
         found = [
-            (page.text(node), page.compact_text(node), page.attribute(node, "href"), page.text(page.enclosing(node, "div")))
+            (
+                page.text(node),
+                page.compact_text(node),
+                page.attribute(node, "href"),
+                page.text(page.enclosing(node, "div")),
+            )
             for node in page.find_all(ROOT, *selector)
         ]
         assert found == [

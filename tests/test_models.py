@@ -3,7 +3,6 @@
 import math
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
-from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -49,7 +48,9 @@ def overlapping_pairs(decks: dict[str, frozenset]):
     urls, vectors = list(decks), as_vectors(list(decks.values()))
     for at, url in enumerate(urls):
         shared = vectors[at + 1 :] @ vectors[at]
-        yield from ((url, urls[at + 1 + other], int(shared[other])) for other in np.flatnonzero(2 * shared >= len(decks[url])))
+        yield from (
+            (url, urls[at + 1 + other], int(shared[other])) for other in np.flatnonzero(2 * shared >= len(decks[url]))
+        )
 
 
 def similar_pairs(decks: dict[str, frozenset]) -> set[tuple]:
@@ -105,7 +106,9 @@ def check_player_strength(spark, data_dir):
     wins = rated_wins(data_dir)
     weights = least_loss_weights([((side["player"],), (side["opponent"],)) for side in wins])
     found = player_ratings.player_strength(spark, data_dir).collect()
-    assert {row.player: row.match_count for row in found} == Counter(side[role] for side in wins for role in ("player", "opponent"))
+    assert {row.player: row.match_count for row in found} == Counter(
+        side[role] for side in wins for role in ("player", "opponent")
+    )
     assert all(row.strength == pytest.approx(math.exp(weights[row.player]), rel=0.01) for row in found)
 
 
@@ -114,18 +117,28 @@ def test_player_strength(spark, data_dir):
 
 
 def test_player_strength_with_an_unbeaten_hub_and_an_endless_duel(spark, tmp_path):
-    pairs = [("Hub", f"P{number}") for number in range(600)] + [("A", "B"), ("B", "A")] * 1500 + [("A", f"P{number}") for number in range(9)]
-    check_player_strength(spark, write_tables(tmp_path, match_log=[match(at, *pair, pair[0]) for at, pair in enumerate(pairs)]))
+    pairs = (
+        [("Hub", f"P{number}") for number in range(600)]
+        + [("A", "B"), ("B", "A")] * 1500
+        + [("A", f"P{number}") for number in range(9)]
+    )
+    check_player_strength(
+        spark, write_tables(tmp_path, match_log=[match(at, *pair, pair[0]) for at, pair in enumerate(pairs)])
+    )
 
 
 def test_skill_adjusted_hero_strength(spark, data_dir):
     wins = [side for side in rated_wins(data_dir) if side["hero"] and side["opponent_hero"]]
-    contests = [((side["player"], ("hero", side["hero"])), (side["opponent"], ("hero", side["opponent_hero"]))) for side in wins]
+    contests = [
+        ((side["player"], ("hero", side["hero"])), (side["opponent"], ("hero", side["opponent_hero"]))) for side in wins
+    ]
     weights = {name[1]: weight for name, weight in least_loss_weights(contests).items() if isinstance(name, tuple)}
 
     found = hero_ratings.skill_adjusted_hero_strength(spark, data_dir).collect()
 
-    assert {row.hero: row.sides for row in found} == Counter(side[role] for side in wins for role in ("hero", "opponent_hero"))
+    assert {row.hero: row.sides for row in found} == Counter(
+        side[role] for side in wins for role in ("hero", "opponent_hero")
+    )
     for row in found:
         assert row.odds_factor == pytest.approx(math.exp(weights[row.hero] - np.mean(list(weights.values()))), rel=0.02)
 
@@ -197,10 +210,14 @@ def test_metagame_equilibrium(spark, data_dir):
 
     mix = hero_ratings.metagame_equilibrium(spark, data_dir).collect()
 
-    assert {row.hero: row.sides for row in mix} == {hero: count for hero, count in sides.items() if 100 * count >= sum(sides.values())}
+    assert {row.hero: row.sides for row in mix} == {
+        hero: count for hero, count in sides.items() if 100 * count >= sum(sides.values())
+    }
     assert sum(row.share for row in mix) == pytest.approx(1 if mix else 0, abs=1e-9)
     for row in mix:
-        assert row.edge == pytest.approx(sum(other.share * edges.get((row.hero, other.hero), 0) for other in mix), abs=1e-9)
+        assert row.edge == pytest.approx(
+            sum(other.share * edges.get((row.hero, other.hero), 0) for other in mix), abs=1e-9
+        )
         assert row.share >= 0 and row.edge <= 0.002
 
 
@@ -222,7 +239,9 @@ def test_outcome_model_learns_from_the_past_alone(spark, tmp_path):
     upsets = [match(number, "Ann", "Bob", "Bob", played_at=HOLDOUT) for number in range(100, 300)]
     strangers = match(99, "New", "Newer", "New", ("Elm", "Fir"), played_at=HOLDOUT)
     data_dir = write_tables(tmp_path, match_log=[*past, *upsets, strangers])
-    chances = {row.match_id: row.p1_win_probability for row in player_ratings.match_outcome_model(spark, data_dir).collect()}
+    chances = {
+        row.match_id: row.p1_win_probability for row in player_ratings.match_outcome_model(spark, data_dir).collect()
+    }
     assert chances.pop(99) == 0.5 and min(chances.values()) > 0.8
 
 
@@ -237,13 +256,20 @@ def check_recommendations(spark, data_dir, output_dir) -> tuple[int, int, int]:
 
     advice = defaultdict(list)
     for player, place, hero in sorted(player_ratings.hero_recommendations(spark, data_dir, output_dir).collect()):
-        assert place == len(advice[player]) + 1 and player in used and hero in players.keys() - used[player] - set(advice[player])
+        assert (
+            place == len(advice[player]) + 1
+            and player in used
+            and hero in players.keys() - used[player] - set(advice[player])
+        )
         advice[player].append(hero)
 
     assert all(len(advice[player]) == min(3, len(players) - len(heroes)) for player, heroes in used.items())
     new = {player: later[player] - heroes for player, heroes in used.items() if later[player] - heroes}
     hits = sum(bool(heroes & set(advice[player])) for player, heroes in new.items())
-    baseline = sum(bool(heroes & set([hero for hero in by_popularity if hero not in used[player]][:3])) for player, heroes in new.items())
+    baseline = sum(
+        bool(heroes & set([hero for hero in by_popularity if hero not in used[player]][:3]))
+        for player, heroes in new.items()
+    )
     reported = Counter({row["method"]: int(row["hits"]) for row in read_csv_folder(output_dir / "reports/hit_rates")})
     assert reported == Counter(affinity=hits, popularity=baseline)
     return len(new), hits, baseline
@@ -272,10 +298,20 @@ def test_frequent_card_sets(spark, data_dir):
     needed, level, expected = max(5, len(decks) / 50), {(): set(decks)}, []
     frequent = [card for card in holders if len(holders[card]) >= needed]
     for _ in range(4):
-        grown = (((*cards, card), urls & holders[card]) for cards, urls in level.items() for card in frequent if (card,) > cards[-1:])
+        grown = (
+            ((*cards, card), urls & holders[card])
+            for cards, urls in level.items()
+            for card in frequent
+            if (card,) > cards[-1:]
+        )
         level = {cards: urls for cards, urls in grown if len(urls) >= needed}
-        expected += [{"cards": list(cards), "decks": len(urls), "support": len(urls) / len(decks)} for cards, urls in level.items()]
-    assert_same_rows(deck_patterns.frequent_card_sets(spark, data_dir), [row for row in expected if len(row["cards"]) > 1])
+        expected += [
+            {"cards": list(cards), "decks": len(urls), "support": len(urls) / len(decks)}
+            for cards, urls in level.items()
+        ]
+    assert_same_rows(
+        deck_patterns.frequent_card_sets(spark, data_dir), [row for row in expected if len(row["cards"]) > 1]
+    )
 
 
 def check_similar_pairs(found: list, decks: dict[str, frozenset]) -> None:
@@ -291,7 +327,9 @@ def test_similar_decks(spark, data_dir):
 
 def test_similar_decks_in_crowded_buckets_and_among_many_copies(spark, tmp_path):
     random = Random(2)
-    variants = [deck(f"variant/{n}", [*range(18), *random.sample(range(100, 118), random.randint(4, 7))]) for n in range(120)]
+    variants = [
+        deck(f"variant/{n}", [*range(18), *random.sample(range(100, 118), random.randint(4, 7))]) for n in range(120)
+    ]
     copies = [variants[n % 2] | {"decklist_url": f"copy/{n}"} for n in range(60)]
     data_dir = write_tables(tmp_path, deck_lists=variants + copies)
     found = deck_similarity.similar_pairs(main_decks(read_table(spark, data_dir, "deck_lists")), 0.8, crowded=3)
@@ -301,7 +339,9 @@ def test_similar_decks_in_crowded_buckets_and_among_many_copies(spark, tmp_path)
 def test_deck_families(spark, data_dir):
     decks = card_sets(data_dir)
     links = [(a, b) for a, b, shared in overlapping_pairs(decks) if max(len(decks[a]), len(decks[b])) <= shared + 1]
-    assert sorted(map(tuple, deck_patterns.deck_families(spark, data_dir).collect())) == sorted(flood_fill(decks, links))
+    assert (
+        sorted(map(tuple, deck_patterns.deck_families(spark, data_dir).collect())) == sorted(flood_fill(decks, links))
+    )
 
 
 def test_deck_archetypes(spark, data_dir, tmp_path):
@@ -309,7 +349,10 @@ def test_deck_archetypes(spark, data_dir, tmp_path):
     played = {(side["hero"], side["decklist_url"]) for side in plain.sides(read_rows(data_dir, "match_log"))}
     expected = [(hero, url, len(decks[url])) for hero, url in played if hero and url in decks]
 
-    found = [row | {"cards": decks[row["decklist_url"]]} for row in rows_of(deck_patterns.deck_archetypes(spark, data_dir, tmp_path))]
+    found = [
+        row | {"cards": decks[row["decklist_url"]]}
+        for row in rows_of(deck_patterns.deck_archetypes(spark, data_dir, tmp_path))
+    ]
 
     def spread(key: str) -> float:
         clusters = [as_vectors([row["cards"] for row in rows]) for _, rows in plain.group(found, key)]
@@ -320,7 +363,9 @@ def test_deck_archetypes(spark, data_dir, tmp_path):
     assert len(plain.group(found, "hero cards")) == len(plain.group(found, "hero cards archetype"))
     assert spread("hero archetype") <= 0.85 * spread("hero")
     described = read_json_folder(tmp_path / "archetypes")
-    assert {(row["hero"], row["archetype"]): row["decks"] for row in described} == Counter((row["hero"], row["archetype"]) for row in found)
+    assert {(row["hero"], row["archetype"]): row["decks"] for row in described} == Counter(
+        (row["hero"], row["archetype"]) for row in found
+    )
     assert all(row["typical_cards"] for row in described)
 
 
@@ -336,11 +381,15 @@ def check_hero_from_deck(spark, data_dir, output_dir) -> tuple[int, float]:
 
     found = deck_patterns.hero_from_deck(spark, data_dir, output_dir).collect()
 
-    assert sorted(row[:2] for row in found) == [(url, len(cards)) for url, cards in decks.items() if training and url not in training]
+    assert sorted(row[:2] for row in found) == [
+        (url, len(cards)) for url, cards in decks.items() if training and url not in training
+    ]
     assert {row.predicted_hero for row in found} <= set(training.values())
     verdicts = [ever[url] == {hero} for url, _, hero in found if len(ever[url]) == 1]
     accuracy = sum(verdicts) / max(len(verdicts), 1)
-    assert float(read_csv_folder(output_dir / "reports/holdout_accuracy")[0]["accuracy"] or 0) == pytest.approx(accuracy)
+    assert (
+        float(read_csv_folder(output_dir / "reports/holdout_accuracy")[0]["accuracy"] or 0) == pytest.approx(accuracy)
+    )
     return len(training), accuracy
 
 
@@ -352,6 +401,13 @@ def test_hero_from_deck(spark, data_dir, tmp_path):
 @pytest.mark.parametrize("heroes", [1, 4])
 def test_heroes_with_cards_of_their_own_are_recognised(spark, tmp_path, heroes):
     random = Random(3)
-    decks = [deck(f"d{n}", ["staple", *random.sample(range(n % heroes * 8, n % heroes * 8 + 10), 6)]) for n in range(80)]
-    log = [match(n, heroes=(f"H{n % heroes}", ""), p1_deck=f"d{n}", played_at=START + timedelta(days=n)) for n in range(80)]
-    assert check_hero_from_deck(spark, write_tables(tmp_path, match_log=log, deck_lists=decks), tmp_path / "out") == (58, 1.0)
+    decks = [
+        deck(f"d{n}", ["staple", *random.sample(range(n % heroes * 8, n % heroes * 8 + 10), 6)]) for n in range(80)
+    ]
+    log = [
+        match(n, heroes=(f"H{n % heroes}", ""), p1_deck=f"d{n}", played_at=START + timedelta(days=n)) for n in range(80)
+    ]
+    assert (
+        check_hero_from_deck(spark, write_tables(tmp_path, match_log=log, deck_lists=decks), tmp_path / "out")
+        == (58, 1.0)
+    )

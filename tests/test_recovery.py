@@ -52,7 +52,9 @@ def test_an_output_folder_refuses_other_input_and_other_settings(spark, tmp_path
 
 
 def test_keyed_table_equals_a_dictionary_through_replays_and_compactions(spark, tmp_path):
-    table, expected, random = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(PAIRS), compact_after=3), {}, Random(1)
+    table, expected, random = (
+        KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(PAIRS), compact_after=3), {}, Random(1)
+    )
     assert table.read().isEmpty()
     for version in range(5):
         changes = {key: random.choice([f"v{version}", None]) for key in random.sample(range(9), 4)}
@@ -71,14 +73,18 @@ def test_keyed_table_stays_readable_when_an_upsert_fails(spark, tmp_path):
     rows = spark.range(4).selectExpr("CAST(id AS INT) AS key", "'old' AS value")
     table.upsert(0, rows)
     with pytest.raises(Exception, match="lost"):
-        table.upsert(1, rows.withColumn("value", F.when(F.col("key") == 3, F.raise_error(F.lit("lost"))).otherwise("new")))
+        table.upsert(
+            1, rows.withColumn("value", F.when(F.col("key") == 3, F.raise_error(F.lit("lost"))).otherwise("new"))
+        )
     assert table.next_version() == 1
     assert_same_rows(table.read(), rows_of(rows))
 
 
 def test_rescrapes_can_be_merged_in_any_order_and_twice(spark, awkward, tmp_path):
     log, rescrapes = read_rows(awkward, "match_log"), read_rows(awkward, "match_rescrapes")
-    corrections.match_upsert(spark, write_tables(tmp_path / "late", match_log=log, match_rescrapes=rescrapes[70:]), tmp_path / "output")
+    corrections.match_upsert(
+        spark, write_tables(tmp_path / "late", match_log=log, match_rescrapes=rescrapes[70:]), tmp_path / "output"
+    )
     assert_same_rows(corrections.match_upsert(spark, awkward, tmp_path / "output"), run_sql(awkward, sql.MATCH_UPSERT))
 
 
@@ -98,7 +104,9 @@ def test_counters_catch_up_after_a_stop_between_ledger_and_counters(spark, awkwa
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
-    texts = list(enumerate([" padded ", 'a "quoted", word', "back\\slash\\", "two\nlines", "#hash", "None", "ゾルヴァ😀", None]))
+    texts = list(
+        enumerate([" padded ", 'a "quoted", word', "back\\slash\\", "two\nlines", "#hash", "None", "ゾルヴァ😀", None])
+    )
     write_csv(spark.createDataFrame(texts, PAIRS).select("value", "key"), str(tmp_path / "csv"))
     assert sorted((int(key), value) for value, key in read_csv(spark, str(tmp_path / "csv")).collect()) == texts
 

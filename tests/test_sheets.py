@@ -49,26 +49,38 @@ def ranked(records: list[dict], score: str) -> list[dict]:
 
 @pytest.mark.parametrize(
     ("table", "query", "columns"),
-    [("hero_sheets", hero_sheets.hero_sheet_rows, HERO_ROW), ("matchup_sheets", matchup_sheets.matchup_sheet_rows, MATCHUP_ROW)],
+    [
+        ("hero_sheets", hero_sheets.hero_sheet_rows, HERO_ROW),
+        ("matchup_sheets", matchup_sheets.matchup_sheet_rows, MATCHUP_ROW),
+    ],
     ids=["heroes", "matchups"],
 )
 def test_sheet_rows(spark, data_dir, tmp_path, table, query, columns):
     assert_same_rows(query(spark, data_dir, tmp_path), pick(all_records(data_dir, table), columns))
     refused = pq.read_table(tmp_path / "quarantine/refused_sheets").to_pylist()
     sheets = plain.sheet_records(data_dir, table)
-    assert sorted(row["sheet_id"] for row in refused) == sorted(key for key, records in sheets.items() if records is None)
+    assert sorted(row["sheet_id"] for row in refused) == sorted(
+        key for key, records in sheets.items() if records is None
+    )
     assert all(row["reason"].startswith("no body" if row["body"] is None else "lacks ") for row in refused)
 
 
 def test_hero_top_bottom(spark, data_dir):
     def order(record: dict) -> tuple:
-        return descending(record["win_rate"]), descending(record["total_matches"]), record["hero"] is None, record["hero"] or ""
+        return (
+            descending(record["win_rate"]),
+            descending(record["total_matches"]),
+            record["hero"] is None,
+            record["hero"] or "",
+        )
 
     expected = []
     for records in accepted(data_dir, "hero_sheets"):
         placed = [record | {"place": place} for place, record in enumerate(sorted(records, key=order), 1)]
         expected += [row | {"band": "top"} for row in placed[:10]] + [row | {"band": "bottom"} for row in placed[-10:]]
-    assert_same_rows(hero_sheets.hero_top_bottom(spark, data_dir), pick(expected, "sheet_id band place hero win_rate total_matches"))
+    assert_same_rows(
+        hero_sheets.hero_top_bottom(spark, data_dir), pick(expected, "sheet_id band place hero win_rate total_matches")
+    )
 
 
 def test_win_rate_histogram(spark, data_dir):
@@ -76,7 +88,9 @@ def test_win_rate_histogram(spark, data_dir):
     for key, rates in rates_by_sheet(data_dir):
         lo, hi = (min(rates), max(rates)) if len(set(rates)) > 1 else (rates[0] - 0.5, rates[0] + 0.5)
         counts, edges = Counter(min(int((rate - lo) / (hi - lo) * 20), 19) for rate in rates), np.linspace(lo, hi, 21)
-        expected += [key | {"bin": n, "bin_start": edges[n], "bin_end": edges[n + 1], "hero_count": counts[n]} for n in range(20)]
+        expected += [
+            key | {"bin": n, "bin_start": edges[n], "bin_end": edges[n + 1], "hero_count": counts[n]} for n in range(20)
+        ]
     assert_same_rows(hero_sheets.win_rate_histogram(spark, data_dir), expected)
 
 
@@ -95,7 +109,9 @@ def test_performance_bubbles(spark, data_dir):
     for records in accepted(data_dir, "hero_sheets"):
         wins = [record["wins"] for record in complete(records, "wins")]
         for record in complete(records, "hero wins total_matches win_rate"):
-            expected.append(record | {"bubble_size": 20 + 180 * (record["wins"] - min(wins)) / (max(wins) - min(wins) or 1)})
+            expected.append(
+                record | {"bubble_size": 20 + 180 * (record["wins"] - min(wins)) / (max(wins) - min(wins) or 1)}
+            )
     columns = "sheet_id record_no hero total_matches win_rate wins bubble_size"
     assert_same_rows(hero_sheets.performance_bubbles(spark, data_dir), pick(expected, columns))
 
@@ -112,15 +128,41 @@ def test_meta_analysis_job(spark, data_dir, tmp_path):
 
     in_order = sorted(expected, key=lambda row: (row["sheet_id"], row["rank"], row["record_no"]))
     written = sorted(read_csv_folder(tmp_path / "hero_analysis_results"), key=lambda row: int(row["Sheet"]))
-    assert [(row["Hero"], row["Win Rate (%)"]) for row in written] == [(row["hero"], row["win_rate"]) for row in as_csv_text(in_order)]
+    assert [(row["Hero"], row["Win Rate (%)"]) for row in written] == [
+        (row["hero"], row["win_rate"]) for row in as_csv_text(in_order)
+    ]
     with_opponents = {cell["sheet_id"] for cell in mean_rates(expected, "opponent")}
     assert {int(row["sheet_id"]) for row in read_csv_folder(tmp_path / "opponent_matrix")} == with_opponents
     for name in ("top_and_bottom", "win_rate_histogram", "win_rate_density", "performance_bubbles"):
         assert bool(read_csv_folder(tmp_path / name)) == bool(expected)
 
 
+def test_matchup_sheet_audit(spark, data_dir):
+    expected = []
+    for records in accepted(data_dir, "matchup_sheets"):
+        named = [record | {"pair": (record["hero"] or "", record["opponent_hero"] or "")} for record in records]
+        counted = [record | {"decided": record["wins"] + record["losses"]} for record in complete(named, "wins losses")]
+        balance = Counter()
+        for record in counted:
+            balance[record["pair"]] += record["wins"]
+            balance[record["pair"][::-1]] -= record["losses"]
+        unknown = {frozenset(record["pair"]) for record in named if None in (record["wins"], record["losses"])}
+        rated = [record for record in complete(counted, "win_rate") if record["decided"]]
+        faults = {
+            "incomplete": len(records) - len(complete(counted, "total_matches win_rate")),
+            "wrong_totals": sum(record["total_matches"] not in (None, record["decided"]) for record in counted),
+            "wrong_rates": sum(abs(row["win_rate"] - row["wins"] / row["decided"] * 100) > 0.01 for row in rated),
+            "repeated": len(records) - len({record["pair"] for record in named}),
+            "unbalanced_pairs": len({frozenset(pair) for pair, surplus in balance.items() if surplus} - unknown),
+        }
+        expected.append({"sheet_id": records[0]["sheet_id"], "records": len(records)} | faults)
+    assert_same_rows(matchup_sheets.matchup_sheet_audit(spark, data_dir), expected)
+
+
 def test_sheet_matchup_matrix(spark, data_dir, tmp_path):
-    cells = mean_rates([row for row in all_records(data_dir, "matchup_sheets") if (row["total_matches"] or 0) >= 10], "opponent_hero")
+    cells = mean_rates(
+        [row for row in all_records(data_dir, "matchup_sheets") if (row["total_matches"] or 0) >= 10], "opponent_hero"
+    )
 
     returned = matchup_sheets.sheet_matchup_matrix(spark, data_dir, tmp_path)
 
@@ -135,7 +177,9 @@ def test_sheet_matchup_matrix(spark, data_dir, tmp_path):
 
 def test_merge_matchup_sheets(spark, data_dir):
     expected = []
-    for key, records in plain.group(complete(all_records(data_dir, "matchup_sheets"), "hero opponent_hero wins losses"), "hero opponent_hero"):
+    for key, records in plain.group(
+        complete(all_records(data_dir, "matchup_sheets"), "hero opponent_hero wins losses"), "hero opponent_hero"
+    ):
         wins, losses = (sum(record[name] for record in records) for name in ("wins", "losses"))
         if total := wins + losses:
             counts = {"sheets": len({record["sheet_id"] for record in records}), "wins": wins, "losses": losses}
@@ -157,7 +201,9 @@ def test_matchup_analysis_job(spark, data_dir, tmp_path):
         lopsided = [record for record in complete(records, "win_rate") if not 40 < record["win_rate"] < 60]
         expected += ranked([record | {"deviation": abs(record["win_rate"] - 50)} for record in lopsided], "deviation")
 
-    assert_same_rows(matchup_sheets.matchup_analysis_job(spark, data_dir, tmp_path), pick(expected, f"{MATCHUP_ROW} deviation rank"))
+    assert_same_rows(
+        matchup_sheets.matchup_analysis_job(spark, data_dir, tmp_path), pick(expected, f"{MATCHUP_ROW} deviation rank")
+    )
 
     in_order = sorted(expected, key=lambda row: (row["sheet_id"], row["rank"], row["record_no"]))
     written = sorted(read_csv_folder(tmp_path / "polarized_matchups"), key=lambda row: int(row["Sheet"]))

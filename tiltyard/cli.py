@@ -68,8 +68,14 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.annotation in _OPTION_KINDS:
                 is_required = parameter.default is inspect.Parameter.empty
-                need = {"required": True} if is_required else {"default": parameter.default, "help": "default: %(default)s"}
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **need, **_OPTION_KINDS[parameter.annotation])
+                need = (
+                    {"required": True}
+                    if is_required
+                    else {"default": parameter.default, "help": "default: %(default)s"}
+                )
+                command.add_argument(
+                    f"--{parameter.name.replace('_', '-')}", **need, **_OPTION_KINDS[parameter.annotation]
+                )
     return parser
 
 

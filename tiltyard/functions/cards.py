@@ -11,14 +11,24 @@ def named_entries(entries: Column) -> Column:
     return F.filter(entries, lambda entry: entry["card"] != "")
 
 
+def main_entries(entries: Column) -> Column:
+    """The entries of the main deck, without hero and equipment."""
+    return F.filter(entries, lambda entry: entry["section"].startswith(MAIN_SECTION_PREFIX))
+
+
 def all_cards(entries: Column) -> Column:
     """The distinct card names of all sections, sorted."""
     return F.sort_array(F.array_distinct(named_entries(entries)["card"]))
 
 
 def main_cards(entries: Column) -> Column:
-    """The distinct card names of the main deck, without hero and equipment, sorted."""
-    return all_cards(F.filter(entries, lambda entry: entry["section"].startswith(MAIN_SECTION_PREFIX)))
+    """The distinct card names of the main deck, sorted."""
+    return all_cards(main_entries(entries))
+
+
+def build_id(cards: Column) -> Column:
+    """Sixteen bytes that are the same exactly for the decks with the same sorted card names."""
+    return F.unhex(F.md5(F.to_json(cards)))
 
 
 def copies(quantity: Column) -> Column:

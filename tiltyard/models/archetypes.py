@@ -9,8 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiltyard.functions.cards import build_id
 from tiltyard.operators.ranking import names_by_place, top
-from tiltyard.operators.skew import lookup
+from tiltyard.operators.skew import join_bulky, lookup
 from tiltyard.sinks.scratch import materialize, materialize_and_measure
 
 ARCHETYPES = 3
@@ -23,22 +24,23 @@ TYPICAL_CARDS = 10
 
 def cluster(decks: DataFrame) -> DataFrame:
     """Add ``archetype`` to rows of ``hero``, ``decklist_url`` and sorted ``cards``. Equal builds share one."""
-    decks = materialize(decks)
-    builds = materialize(
-        decks.groupBy("hero", "cards").agg(F.count("*").alias("copies")).withColumn("build", F.monotonically_increasing_id())
+    decks = materialize(decks.withColumn("digest", build_id(F.col("cards"))))
+    distinct = decks.groupBy("hero", "digest", "cards").agg(F.count("*").alias("copies"))
+    builds = materialize(distinct.withColumn("build", F.monotonically_increasing_id()))
+    drawn = top(builds, SEED_BUILDS, [F.col("digest")], by=["hero"])
+    members = drawn.groupBy("hero").applyInPandas(
+        _seed, "hero string, cards array<string>, copies bigint, archetype int"
     )
-    drawn = top(builds, SEED_BUILDS, [F.xxhash64("cards")], by=["hero"])
-    members = drawn.groupBy("hero").applyInPandas(_seed, "hero string, cards array<string>, copies bigint, archetype int")
 
-    spread = float("inf")
+    scatter = float("inf")
     while True:
         nearest, measured = materialize_and_measure(
-            _nearest_centres(builds, members), spread=F.expr("coalesce(sum(copies * distance), 0)")
+            _nearest_centres(builds, members), scatter=F.expr("coalesce(sum(copies * distance), 0)")
         )
-        members = builds.join(nearest.select("build", "archetype"), "build")
-        if measured["spread"] >= spread * (1 - MIN_IMPROVEMENT):
-            return decks.join(members, ["hero", "cards"]).select(*decks.columns, "archetype")
-        spread = measured["spread"]
+        members = join_bulky(nearest.select("build", "archetype"), builds, "build")
+        if measured["scatter"] >= scatter * (1 - MIN_IMPROVEMENT):
+            return join_bulky(members.select("hero", "digest", "archetype"), decks, ["hero", "digest"]).drop("digest")
+        scatter = measured["scatter"]
 
 
 def describe(clustered: DataFrame) -> DataFrame:
@@ -47,8 +49,12 @@ def describe(clustered: DataFrame) -> DataFrame:
     counts = clustered.select(*key, F.posexplode("cards").alias("at", "card")).groupBy(*key, "card").agg(
         F.count("*").alias("holding"), F.count_if(F.col("at") == 0).alias("begun")
     )
-    hero_share = F.sum("holding").over(Window.partitionBy("hero", "card")) / F.sum("begun").over(Window.partitionBy("hero"))
-    shares = counts.repartition("hero").withColumns({"decks": F.sum("begun").over(Window.partitionBy(*key)), "hero_share": hero_share})
+    hero_share = (
+        F.sum("holding").over(Window.partitionBy("hero", "card")) / F.sum("begun").over(Window.partitionBy("hero"))
+    )
+    shares = counts.repartition("hero").withColumns(
+        {"decks": F.sum("begun").over(Window.partitionBy(*key)), "hero_share": hero_share}
+    )
     lift = F.col("holding") / F.col("decks") - F.col("hero_share")
     typical = top(shares, TYPICAL_CARDS, [lift.desc(), F.desc("holding"), F.asc("card")], by=key)
     return names_by_place(typical, "card", [*key, "decks"], "typical_cards")
@@ -87,7 +93,12 @@ def _nearest_centres(builds: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy("build", "copies")
         .agg(F.expr(f"array({', '.join(options)}) AS options"), F.count("*").alias("size"))
         .withColumn("best", F.expr("array_min(filter(options, option -> option.distance IS NOT NULL))"))
-        .selectExpr("build", "copies", "coalesce(best.archetype, 0) AS archetype", "greatest(coalesce(best.distance, 2 * size), 0) AS distance")
+        .selectExpr(
+            "build",
+            "copies",
+            "coalesce(best.archetype, 0) AS archetype",
+            "greatest(coalesce(best.distance, 2 * size), 0) AS distance",
+        )
     )
 
 

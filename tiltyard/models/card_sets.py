@@ -30,7 +30,9 @@ def frequent_sets(decks: DataFrame, min_support: float, min_decks: int, max_size
     entries = decks.select("decklist_url", F.explode("cards").alias("card"))
     singles = materialize(keep_frequent(entries.groupBy("card").agg(F.count("*").alias("decks"))))
     names = singles.select(F.col("set_id").alias("card_id"), "card")
-    baskets = entries.join(names, "card").groupBy("decklist_url").agg(F.sort_array(F.collect_list("card_id")).alias("rest"))
+    baskets = (
+        entries.join(names, "card").groupBy("decklist_url").agg(F.sort_array(F.collect_list("card_id")).alias("rest"))
+    )
     baskets = spread(materialize(baskets.groupBy("rest").agg(F.count("*").alias("copies"))), "rest")
 
     # A row of ``held`` is a frequent set within a basket, with the basket's cards after the set's last one.

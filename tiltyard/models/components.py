@@ -48,7 +48,9 @@ def _gather_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _merge_locally(edges: DataFrame) -> DataFrame:
     pieces = edges.select("a", "b").mapInArrow(_name_pieces, "node string, piece string")
     by_name = Window.partitionBy("node").orderBy("piece")
-    return pieces.withColumns({"component": F.first("piece").over(by_name), "is_first": F.row_number().over(by_name) == 1})
+    return pieces.withColumns(
+        {"component": F.first("piece").over(by_name), "is_first": F.row_number().over(by_name) == 1}
+    )
 
 
 def _name_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

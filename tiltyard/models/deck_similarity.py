@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiltyard.functions.cards import build_id
 from tiltyard.models.components import connected_components
-from tiltyard.operators.skew import HotKeys, lookup
+from tiltyard.operators.skew import HotKeys, join_bulky, lookup
 from tiltyard.sinks.scratch import materialize, materialize_and_measure
 
 # The chance that a pair right at the threshold agrees in one MinHash band, and that it agrees in none.
@@ -31,8 +32,12 @@ def families(decks: DataFrame) -> DataFrame:
         return F.aggregate("cards", F.lit(0).cast("bigint"), lambda total, card: total.bitwiseXOR(digest(card, half)))
 
     # A signature is the 128-bit XOR of its cards' hashes, so dropping a card is one more XOR.
-    droppable = F.array_append(F.when(F.size("cards") > 1, F.col("cards")).otherwise(F.array()), F.lit(None).cast("string"))
-    wholes = materialize(decks.select("decklist_url", whole(0).alias("low"), whole(1).alias("high"), droppable.alias("cards")))
+    droppable = F.array_append(
+        F.when(F.size("cards") > 1, F.col("cards")).otherwise(F.array()), F.lit(None).cast("string")
+    )
+    wholes = materialize(
+        decks.select("decklist_url", whole(0).alias("low"), whole(1).alias("high"), droppable.alias("cards"))
+    )
     dropped = F.col("dropped")
     remainders = [
         F.when(dropped.isNull(), F.col(name)).otherwise(F.col(name).bitwiseXOR(digest(dropped, half))).alias(name)
@@ -56,7 +61,7 @@ def similar_pairs(decks: DataFrame, threshold: float, crowded: int = CROWDED) ->
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie strictly between 0 and 1, not {threshold}")
-    members = materialize(decks.withColumn("build", F.unhex(F.md5(F.to_json("cards")))))
+    members = materialize(decks.withColumn("build", build_id(F.col("cards"))))
     hashes = F.transform("cards", lambda card: F.xxhash64(card))
     builds = materialize(
         members.groupBy("build", "cards")
@@ -65,13 +70,13 @@ def similar_pairs(decks: DataFrame, threshold: float, crowded: int = CROWDED) ->
     )
 
     cards = builds.select("build", "cards")
+    halves = join_bulky(_candidates(builds, threshold, crowded), cards, "build")
     checked = (
-        _candidates(builds, threshold, crowded)
-        .join(cards, "build")
-        .join(cards.toDF("other", "other_cards"), "other")
-        .selectExpr("build", "other", "size(array_intersect(cards, other_cards)) AS shared_cards", "size(cards) + size(other_cards) AS sizes")
-        .selectExpr("build", "other", "shared_cards", "shared_cards / (sizes - shared_cards) AS similarity")
+        halves.join(cards.toDF("other", "other_cards").hint("merge"), "other")
+        .withColumn("shared_cards", F.size(F.array_intersect("cards", "other_cards")))
+        .withColumn("similarity", F.expr("shared_cards / (size(cards) + size(other_cards) - shared_cards)"))
         .where(F.col("similarity") >= threshold)
+        .drop("cards", "other_cards")
     )
     equal = builds.where("copies > 1").selectExpr("build", "build AS other", "size AS shared_cards", "1D AS similarity")
     return _as_deck_pairs(checked.unionByName(equal), members.select("build", "decklist_url"), crowded)
@@ -138,6 +143,13 @@ def _as_deck_pairs(pairs: DataFrame, members: DataFrame, crowded: int) -> DataFr
     halves = much_copied.join(members, pairs).selectExpr(
         "other AS build", "decklist_url AS first_url", "shared_cards", "similarity"
     )
-    return much_copied.join(halves, members).where("similarity < 1 OR first_url < decklist_url").selectExpr(
-        "least(first_url, decklist_url) AS deck_a", "greatest(first_url, decklist_url) AS deck_b", "shared_cards", "similarity"
+    return (
+        much_copied.join(halves, members)
+        .where("similarity < 1 OR first_url < decklist_url")
+        .selectExpr(
+            "least(first_url, decklist_url) AS deck_a",
+            "greatest(first_url, decklist_url) AS deck_b",
+            "shared_cards",
+            "similarity",
+        )
     )

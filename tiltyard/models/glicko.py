@@ -58,10 +58,14 @@ def rating_history(rated: DataFrame) -> DataFrame:
     dated = rated.where("played_at IS NOT NULL").select("winner", "loser", utc_month(F.col("played_at")).alias("month"))
     games = materialize(dated.hint("rebalance", "month"), partition_by="month")
 
-    ratings = games.selectExpr("winner AS player", "month", "0L AS match_count", "0D AS rating", "0D AS variance").limit(0)
+    ratings = games.selectExpr(
+        "winner AS player", "month", "0L AS match_count", "0D AS rating", "0D AS variance"
+    ).limit(0)
     history = [ratings]
     for (month,) in sorted(games.select("month").distinct().collect()):
-        ratings = materialize(games.sparkSession.sql(_RATE_MONTH, games=games.where(f"month = DATE '{month}'"), ratings=ratings))
+        ratings = materialize(
+            games.sparkSession.sql(_RATE_MONTH, games=games.where(f"month = DATE '{month}'"), ratings=ratings)
+        )
         history.append(ratings)
     played = reduce(DataFrame.union, history).where("match_count > 0")
     return played.selectExpr("player", "month", "match_count", "rating", "sqrt(variance) AS deviation")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tiltyard.operators.matrices import fill_grid
 from tiltyard.operators.ranking import top
-from tiltyard.operators.skew import lookup
+from tiltyard.operators.skew import fan_out, lookup
 from tiltyard.sinks.scratch import materialize_and_measure
 
 # Each hero is given this many imagined players of average taste, which steadies the heroes that few play.
@@ -26,12 +26,16 @@ def recommend(choices: DataFrame, count: int) -> DataFrame:
     players, measured = materialize_and_measure(
         choices.groupBy("player").agg(F.sort_array(F.collect_list("hero")).alias("heroes")), count=F.count("*")
     )
-    repertoires = players.groupBy("heroes").count().withColumn("used", F.explode("heroes"))
-    together = repertoires.withColumn("hero", F.explode("heroes")).groupBy("used", "hero").agg(F.sum("count").alias("both"))
+    repertoires = fan_out(players.groupBy("heroes").count(), "heroes").withColumn("used", F.explode("heroes"))
+    together = (
+        repertoires.withColumn("hero", F.explode("heroes")).groupBy("used", "hero").agg(F.sum("count").alias("both"))
+    )
     grid = fill_grid(together, "used", "hero").fillna(0, ["both"])
     popularity = grid.where("used = hero").select("hero", F.col("both").alias("players"))
     affinity = (F.col("both") + PRIOR_PLAYERS * F.col("players") / measured["count"]) / (F.col("users") + PRIOR_PLAYERS)
-    model = grid.join(popularity, "hero").join(popularity.toDF("used", "users"), "used").withColumn("affinity", affinity)
+    model = (
+        grid.join(popularity, "hero").join(popularity.toDF("used", "users"), "used").withColumn("affinity", affinity)
+    )
 
     scores = (
         lookup(repertoires, model, "used")
@@ -47,6 +51,10 @@ def recommend(choices: DataFrame, count: int) -> DataFrame:
 def hit_rates(advice: DataFrame, choices: DataFrame, later_choices: DataFrame) -> DataFrame:
     """Per method, how many of the known players who later took up a new hero took up an advised one."""
     taken_up = later_choices.join(choices, ["player", "hero"], "left_anti").join(choices, "player", "left_semi")
-    trials = taken_up.withColumn("method", F.explode(F.lit([MODEL, BASELINE]))).join(advice, ["method", "player", "hero"], "left")
+    trials = taken_up.withColumn("method", F.explode(F.lit([MODEL, BASELINE]))).join(
+        advice, ["method", "player", "hero"], "left"
+    )
     players = trials.groupBy("method", "player").agg((F.count("place") > 0).cast("int").alias("hit"))
-    return players.groupBy("method").agg(F.count("*").alias("players"), F.sum("hit").alias("hits"), F.avg("hit").alias("hit_rate"))
+    return players.groupBy("method").agg(
+        F.count("*").alias("players"), F.sum("hit").alias("hits"), F.avg("hit").alias("hit_rate")
+    )

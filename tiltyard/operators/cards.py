@@ -8,10 +8,11 @@ through its first card, and a window over the hero's few hundred cards hands the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiltyard.functions.cards import all_cards, copies, main_cards, named_entries
+from tiltyard.functions.cards import all_cards, copies, main_cards, main_entries, named_entries
 from tiltyard.functions.evaluation import once
 from tiltyard.operators import matches as m
 from tiltyard.operators.decklists import published
+from tiltyard.operators.skew import join_bulky, spread
 
 
 def whole_decks(deck_lists: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def hero_decks(log: DataFrame) -> DataFrame:
 
 def card_usage(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
     """In how many of a hero's decks each card is, and in how many copies altogether."""
-    decks = hero_decks(log).join(_with_cards(deck_lists, named_entries(F.col("cards"))), "decklist_url")
+    decks = join_bulky(hero_decks(log), _with_cards(deck_lists, named_entries(F.col("cards"))), "decklist_url")
     entries = decks.withColumn("names", F.col("cards.card")).select("hero", "names", F.posexplode("cards"))
     is_first_mention = F.array_position("names", F.col("col.card")) == F.col("pos") + 1
     cards = entries.groupBy("hero", F.col("col.card").alias("card")).agg(
@@ -44,7 +45,20 @@ def card_usage(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
         F.sum(copies(F.col("col.quantity"))).alias("copies"),
         F.count_if(F.col("pos") == 0).alias("decks_begun"),
     )
-    return cards.select("hero", "card", "decks", (F.col("decks") / _hero_total("decks_begun")).alias("deck_share"), "copies")
+    return cards.select(
+        "hero", "card", "decks", (F.col("decks") / _hero_total("decks_begun")).alias("deck_share"), "copies"
+    )
+
+
+def pitch_profile(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
+    """The mean number of copies that a hero's main decks hold in each section, and that section's share."""
+    main = _with_cards(deck_lists, named_entries(main_entries(F.col("cards"))))
+    entries = join_bulky(hero_decks(log), main, "decklist_url").select("hero", F.posexplode("cards"))
+    sections = entries.groupBy("hero", "col.section").agg(
+        F.sum(copies(F.col("col.quantity"))).alias("copies"), F.count_if(F.col("pos") == 0).alias("decks_begun")
+    )
+    mean_copies, share = F.col("copies") / _hero_total("decks_begun"), F.try_divide("copies", _hero_total("copies"))
+    return sections.select("hero", "section", mean_copies.alias("mean_copies"), share.alias("share"))
 
 
 def card_win_rates(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
@@ -52,7 +66,7 @@ def card_win_rates(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
     with_deck = m.decided(log).where("p1_deck != '' OR p2_deck != ''")
     played = deck_sides(m.once_each(with_deck, *m.MATCH_FIELDS)).where(F.col("opponent") != m.BYE)
     records = played.groupBy("hero", "decklist_url").agg(F.count("*").alias("matches"), F.sum("win").alias("wins"))
-    entries = records.join(whole_decks(deck_lists), "decklist_url").select(
+    entries = join_bulky(records, whole_decks(deck_lists), "decklist_url").select(
         "hero", "matches", "wins", F.posexplode("cards").alias("pos", "card")
     )
     cards = entries.groupBy("hero", "card").agg(
@@ -71,7 +85,8 @@ def card_win_rates(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
 
 
 def _with_cards(deck_lists: DataFrame, cards: Column) -> DataFrame:
-    return deck_lists.select("decklist_url", once(cards).alias("cards")).where(F.size("cards") > 0)
+    decks = spread(deck_lists, "decklist_url").select("decklist_url", once(cards).alias("cards"))
+    return decks.where(F.size("cards") > 0)
 
 
 def _hero_total(column: str) -> Column:

@@ -36,7 +36,9 @@ def parse_decks(deck_pages: DataFrame, wanted: DataFrame | None = None) -> DataF
         F.exists(lines, lambda line: line["has_preview"] & line["src"].isNull()), "no_large_image"
     )
     sections = F.transform_values("parsed", lambda _, section: F.transform(section, _card))
-    return parsed.select(F.col("url").alias("decklist_url"), "fetch_id", reason.alias("reason"), sections.alias("sections"))
+    return parsed.select(
+        F.col("url").alias("decklist_url"), "fetch_id", reason.alias("reason"), sections.alias("sections")
+    )
 
 
 def accepted(decks: DataFrame) -> DataFrame:
@@ -62,9 +64,18 @@ def card_rows(decks: DataFrame) -> DataFrame:
     return cards.select("decklist_url", "section", (F.col("pos") + 1).alias("pos"), "col.*")
 
 
-def card_names(sections: Column) -> Column:
-    """A deck's card names as one array, by section and then in the page's order."""
-    return F.flatten(F.transform(F.sort_array(F.map_keys(sections)), lambda name: sections[name]["card"]))
+def entries(sections: Column) -> Column:
+    """A deck as one array of (section, card, quantity), by section and then in the page's order."""
+
+    def of_section(name: Column) -> Column:
+        return F.transform(
+            sections[name],
+            lambda card: F.struct(
+                name.alias("section"), card["card"].alias("card"), card["quantity"].alias("quantity")
+            ),
+        )
+
+    return F.flatten(F.transform(F.sort_array(F.map_keys(sections)), of_section))
 
 
 def _card(line: Column) -> Column:

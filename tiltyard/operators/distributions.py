@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltyard.operators.ranking import with_place
+from tiltyard.operators.skew import fan_out
 
 HISTOGRAM_BINS = 20
 DENSITY_POINTS = 200
@@ -72,5 +73,5 @@ def bubbles(heroes: DataFrame, by: Sequence[str]) -> DataFrame:
 def _distinct_rates(rates: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's distinct rates with their ``count`` and the group's range: few rows even for a large group."""
     group = Window.partitionBy(*by)
-    counts = rates.where("win_rate IS NOT NULL").groupBy(*by, "win_rate").count()
+    counts = fan_out(rates.where("win_rate IS NOT NULL").groupBy(*by, "win_rate").count(), *by)
     return counts.withColumns({"lo": F.min("win_rate").over(group), "hi": F.max("win_rate").over(group)})

@@ -84,7 +84,9 @@ def resources_links(event_pages: DataFrame) -> DataFrame:
 
 def resources_pages(event_pages: DataFrame, game_format: str) -> DataFrame:
     """One row per resources page, with its linked ``cards`` of the format; ``card_no`` counts all its cards."""
-    parsed = _parse(event_pages, "resources", _read_cards, "array<struct<card_no: int, name: string, format: string, url: string>>")
+    parsed = _parse(
+        event_pages, "resources", _read_cards, "array<struct<card_no: int, name: string, format: string, url: string>>"
+    )
     wanted = F.filter("parsed", lambda card: card["url"].isNotNull() & card["format"].contains(game_format))
     cards = F.transform(wanted, lambda card: card.withField("results_url", results_url(card["url"])))
     return parsed.select(F.col("url").alias("resources_url"), cards.alias("cards"))
@@ -117,8 +119,14 @@ def tournament_links(followed: DataFrame, as_of: date) -> DataFrame:
 def status_counts(followed: DataFrame, as_of: date) -> DataFrame:
     """The numbers of past and upcoming events that have a resources page, and of the links they yield."""
     links = F.size("tournaments")
-    return with_status(catalogue(followed), as_of).groupBy("status").agg(
-        F.count("*").alias("event_count"), F.count_if(links == 0).alias("without_links"), F.sum(links).alias("link_count")
+    return (
+        with_status(catalogue(followed), as_of)
+        .groupBy("status")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(links == 0).alias("without_links"),
+            F.sum(links).alias("link_count"),
+        )
     )
 
 

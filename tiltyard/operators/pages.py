@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tiltyard.functions.markup import Page
-from tiltyard.operators.skew import spread
+from tiltyard.operators.skew import join_bulky, spread
 
 OK = 200
 NOT_FOUND = 404
@@ -59,9 +59,7 @@ def unsettled(wanted: DataFrame, pages: DataFrame) -> DataFrame:
 
 def with_html(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     """Add the ``html`` of the chosen fetches from their page table."""
-    bodies = spread(pages.where(succeeded()).select("fetch_id", "html"), "fetch_id")
-    # HTML compresses so well that Spark would take it for the small side. The hint streams it, unsorted.
-    return bodies.join(fetches.hint("shuffle_hash"), "fetch_id")
+    return join_bulky(fetches, spread(pages.where(succeeded()).select("fetch_id", "html"), "fetch_id"), "fetch_id")
 
 
 def parse(pages: DataFrame, read: Callable[[Page], object], result_type: str) -> DataFrame:

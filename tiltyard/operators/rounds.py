@@ -83,7 +83,11 @@ def unfold(parsed_rounds: DataFrame) -> DataFrame:
     """One row per result row, with ``winning_hero`` and whether its round has a malformed row."""
     has_malformed = F.exists("rows", lambda row: row["reason"].isin(*MALFORMED_REASONS)).eqNullSafe(True)
     flagged = parsed_rounds.withColumn("round_is_malformed", has_malformed)
-    return flagged.select("*", F.inline("rows")).drop("rows", "url", "fetched_at").withColumn("winning_hero", winning_hero())
+    return (
+        flagged.select("*", F.inline("rows"))
+        .drop("rows", "url", "fetched_at")
+        .withColumn("winning_hero", winning_hero())
+    )
 
 
 def result_rows(
@@ -151,7 +155,9 @@ def coverage(tournaments: DataFrame, counts: DataFrame, empty_rounds: int = DEFA
         F.max(F.when(reached, F.col("round_num"))).alias("last_round"),
         F.sum(F.when(~reached, F.col("match_count"))).alias("missed_matches"),
     )
-    return tournaments.join(totals, "tournament_url", "left").fillna(0, ["rounds_found", "match_count", "missed_matches"])
+    return tournaments.join(totals, "tournament_url", "left").fillna(
+        0, ["rounds_found", "match_count", "missed_matches"]
+    )
 
 
 def _read_seats(page: Page) -> list[list[tuple]]:

@@ -1,6 +1,6 @@
 """What the archive tells about an opponent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltyard.operators import matches as m
@@ -43,3 +43,10 @@ def entrant_histories(log: DataFrame) -> DataFrame:
     known = F.struct(F.col("played_at").alias("entered_at"), "hero", "previous_hero", "prior_wins", "prior_losses")
     entry = F.min_by(known, F.struct("played_at", "match_id", "side")).alias("entry")
     return histories.groupBy("tournament_id", "player").agg(entry).select("tournament_id", "player", "entry.*")
+
+
+def hero_switches(histories: DataFrame) -> DataFrame:
+    """How many entrants went from one known hero to another, and their ``share`` of all who had the first."""
+    known = histories.where((F.col("previous_hero") != m.UNKNOWN_HERO) & (F.col("hero") != m.UNKNOWN_HERO))
+    flows = known.groupBy("previous_hero", "hero").agg(F.count("*").alias("entries"))
+    return flows.withColumn("share", F.col("entries") / F.sum("entries").over(Window.partitionBy("previous_hero")))

@@ -16,6 +16,7 @@ from tiltyard.operators.stats import MATCHUP, add_results, with_rate
 from tiltyard.sinks.headers import OLDER_WIN_RATE, Layout
 
 PER_SHEET = ["sheet_id"]
+RATE_PRECISION = 0.01
 
 # RFC 4180: a field may open with a quoted part, in which commas, line breaks and doubled quotes are text.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -32,11 +33,17 @@ def records(sheets: DataFrame, required: Layout, optional: Layout | None = None)
     """
     layout = required | (optional or {})
     accepted = _with_header(spread(sheets, "sheet_id")).where(F.size(_missing(required)) == 0)
-    located = accepted.select("sheet_id", "body", *[_position(name, header).alias(name) for name, header in layout.items()])
+    located = accepted.select(
+        "sheet_id", "body", *[_position(name, header).alias(name) for name, header in layout.items()]
+    )
     lines = F.array_remove(F.regexp_extract_all("body", F.lit(_RECORDS), 1), "")
-    numbered = located.select("sheet_id", *layout, F.posexplode(lines).alias("record_no", "line")).where("record_no > 0")
+    numbered = located.select("sheet_id", *layout, F.posexplode(lines).alias("record_no", "line")).where(
+        "record_no > 0"
+    )
     split = numbered.withColumn("fields", once(_fields(F.col("line"))))
-    texts = split.select("sheet_id", "record_no", *[_unquote(F.get("fields", F.col(name) - 1)).alias(name) for name in layout])
+    texts = split.select(
+        "sheet_id", "record_no", *[_unquote(F.get("fields", F.col(name) - 1)).alias(name) for name in layout]
+    )
     return texts.withColumns({name: _NUMBERS.get(name, _null_if_empty)(F.col(name)) for name in layout})
 
 
@@ -55,6 +62,32 @@ def merge_matchups(matchups: DataFrame) -> DataFrame:
     return with_rate(merged).where("total_matches > 0")
 
 
+def audit_matchups(matchups: DataFrame) -> DataFrame:
+    """Count the ways in which each matchup sheet contradicts itself."""
+    wins, losses, decided = F.col("wins"), F.col("losses"), F.col("wins") + F.col("losses")
+    is_forward, is_backward = F.col("hero") <= F.col("opponent_hero"), F.col("hero") >= F.col("opponent_hero")
+    counts = {
+        "records": F.lit(True),
+        "incomplete": F.expr(" OR ".join(f"{name} IS NULL" for name in _NUMBERS)),
+        "wrong_totals": F.col("total_matches") != decided,
+        "wrong_rates": F.abs(F.col("win_rate") - 100 * F.try_divide(wins, decided)) > RATE_PRECISION,
+    }
+    # Seen from both ends, the wins of a pair's first hero must be the losses of its second, and the reverse.
+    balances = [
+        F.sum(F.when(is_forward, own).otherwise(0) - F.when(is_backward, other).otherwise(0)) != 0
+        for own, other in ((wins, losses), (losses, wins))
+    ]
+    directions = F.max(is_forward.cast("int")) + F.max((~is_forward).cast("int"))
+    pairs = matchups.fillna("", list(MATCHUP)).groupBy(*PER_SHEET, F.least(*MATCHUP), F.greatest(*MATCHUP)).agg(
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+        (F.count("*") - directions).alias("repeated"),
+        ((F.count(decided) == F.count("*")) & (balances[0] | balances[1])).cast("int").alias("unbalanced_pairs"),
+    )
+    return pairs.groupBy(PER_SHEET).agg(
+        *[F.sum(name).alias(name) for name in [*counts, "repeated", "unbalanced_pairs"]]
+    )
+
+
 def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Arrange the rows so that each sheet is written in one piece and in the given order."""
     return rows.repartition(*PER_SHEET).sortWithinPartitions(*PER_SHEET, *order)
@@ -74,7 +107,9 @@ def _position(name: str, header: str) -> Column:
 
 
 def _missing(required: Layout) -> Column:
-    return F.array_compact(F.array(*[F.when(_position(name, header) == 0, header) for name, header in required.items()]))
+    return F.array_compact(
+        F.array(*[F.when(_position(name, header) == 0, header) for name, header in required.items()])
+    )
 
 
 def _fields(record: Column) -> Column:

@@ -20,13 +20,26 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows that are about to multiply. Spark would merge partitions that are small before they do."""
+    return rows.repartition(_shuffle_partitions(rows), *key)
+
+
+def join_bulky(rows: DataFrame, bulky: DataFrame, on: str | list[str]) -> DataFrame:
+    """Join narrow rows to a table of pages or card lists, which is streamed past them without a sort.
+
+    Such a table compresses so well that Spark, judging by its files, would take it for small and broadcast it.
+    """
+    return rows.hint("shuffle_hash").join(bulky, on)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows with hot keys to a table that was aggregated to one row per key.
 
     Spark splits a skewed join only when both sides are shuffled for it, and an aggregate on the join key
     is not. Storing the table first lets Spark broadcast it if it proves small, and split hot keys if not.
     """
-    return rows.join(materialize(table), on if isinstance(on, str) else list(on), how)
+    return rows.join(materialize(table), on, how)
 
 
 @dataclass(frozen=True)
@@ -57,18 +70,16 @@ class HotKeys:
     def _hash(self) -> str:
         return f"xxhash64({', '.join(self.key)})"
 
-    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join that salts the hot keys of ``rows`` and repeats those of ``other``."""
+    def join(self, rows: DataFrame, other: DataFrame) -> DataFrame:
+        """An inner join that salts the hot keys of ``rows`` and repeats those of ``other``."""
         if not self.shards:
-            return rows.join(other, list(self.key), how)
+            return rows.join(other, list(self.key))
         listed = ", ".join(f"{hashed}L, {count}" for hashed, count in self.shards.items())
         shards = F.when(self.is_hot(), F.expr(f"map({listed})[{self._hash}]")).otherwise(1)
         # The salt comes from the row's content, so a retried task sends each row where it went before.
         salted = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), shards))
         repeated = other.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        # An explicit number of partitions keeps Spark from merging shards that are small before the join.
-        salted = salted.repartition(_shuffle_partitions(rows), *self.key, "_shard")
-        return salted.join(repeated, [*self.key, "_shard"], how).drop("_shard")
+        return fan_out(salted, *self.key, "_shard").join(repeated, [*self.key, "_shard"]).drop("_shard")
 
 
 def with_history(

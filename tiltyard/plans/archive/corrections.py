@@ -21,7 +21,9 @@ def match_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return matches.read()
 
 
-def incremental_matchups(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def incremental_matchups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Build matchup counters from the log, then keep them current as the rescrapes arrive in batches."""
     counters = corrections.MatchupCounters(spark, output_dir or scratch_path(spark, "incremental_matchups"))
     counters.start(read_table(spark, data_dir, "match_log"))

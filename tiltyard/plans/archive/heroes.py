@@ -34,7 +34,9 @@ def matchup_matrix(
     """
     with JobRun(spark, "matchup_matrix", data_dir, output_dir, min_matches=min_matches) as run:
         grid = run.store("matchup_grid", matrices.matchup_grid(stats.hero_matchups(run.read("match_log")), min_matches))
-        run.export("matchup_matrix", matrices.wide(grid, ["hero"], "opponent_hero", "win_rate").sortWithinPartitions("hero"))
+        run.export(
+            "matchup_matrix", matrices.wide(grid, ["hero"], "opponent_hero", "win_rate").sortWithinPartitions("hero")
+        )
     return grid
 
 

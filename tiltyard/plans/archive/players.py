@@ -30,3 +30,8 @@ def player_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 def opponent_scouting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was known about each entrant before a tournament: their latest hero and their record so far."""
     return scouting.entrant_histories(read_table(spark, data_dir, "match_log"))
+
+
+def hero_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hero players bring to a tournament after playing another: how loyal they are and where they go."""
+    return scouting.hero_switches(opponent_scouting(spark, data_dir))

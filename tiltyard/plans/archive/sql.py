@@ -179,6 +179,10 @@ OPPONENT_SCOUTING = f"""
     FROM entries LEFT JOIN dated ON dated.player = entries.player AND played_at < entered_at
     GROUP BY ALL"""
 
+HERO_SWITCHES = f"""
+    SELECT previous_hero, hero, count(*) AS entries, count(*) / sum(count(*)) OVER (PARTITION BY previous_hero) AS share
+    FROM ({OPPONENT_SCOUTING}) WHERE previous_hero <> '' AND hero <> '' GROUP BY previous_hero, hero"""
+
 _CATALOGUE = f"""(
     SELECT player, hero, decklist_url, last(tournament ORDER BY match_id, side) AS tournament,
            min([match_id, side]) AS first_seen
@@ -203,11 +207,11 @@ FIRST_DECKLIST = f"""
     WHERE decklist_url <> ''
     QUALIFY row_number() OVER (PARTITION BY player ORDER BY first_seen) = 1"""
 
-_DECK_CARDS = """(
-    SELECT decklist_url, entry.card AS card,
-           coalesce(sum(TRY_CAST(regexp_extract(entry.quantity, '^[0-9]{1,3}$') AS INT)), 0) AS copies
-    FROM (SELECT decklist_url, unnest(cards) AS entry FROM deck_lists)
-    WHERE entry.card <> '' GROUP BY 1, 2)"""
+_ENTRIES = "(SELECT decklist_url, unnest(cards) AS entry FROM deck_lists)"
+_COPIES = "coalesce(TRY_CAST(regexp_extract(entry.quantity, '^[0-9]{1,3}$') AS INT), 0)"
+_DECK_CARDS = f"""(
+    SELECT decklist_url, entry.card AS card, sum({_COPIES}) AS copies
+    FROM {_ENTRIES} WHERE entry.card <> '' GROUP BY 1, 2)"""
 
 CARD_USAGE_BY_HERO = f"""
     WITH held AS (SELECT * FROM (SELECT DISTINCT hero, decklist_url FROM {SIDES} WHERE hero <> '')
@@ -216,6 +220,15 @@ CARD_USAGE_BY_HERO = f"""
     SELECT hero, card, count(*) AS decks, count(*) / all_decks AS deck_share, sum(copies)::BIGINT AS copies
     FROM held JOIN totals USING (hero) GROUP BY hero, card, all_decks"""
 
+HERO_PITCH_PROFILE = f"""
+    WITH held AS (
+        SELECT hero, decklist_url, entry.section AS section, {_COPIES} AS copies
+        FROM (SELECT DISTINCT hero, decklist_url FROM {SIDES} WHERE hero <> '') JOIN {_ENTRIES} USING (decklist_url)
+        WHERE entry.card <> '' AND starts_with(entry.section, 'Pitch')),
+    totals AS (SELECT hero, count(DISTINCT decklist_url) AS decks, sum(copies) AS all_copies FROM held GROUP BY hero)
+    SELECT hero, section, sum(copies) / decks AS mean_copies, sum(copies) / nullif(all_copies, 0) AS share
+    FROM held JOIN totals USING (hero) GROUP BY hero, section, decks, all_copies"""
+
 CARD_WIN_RATES = f"""
     WITH deck_cards AS {_DECK_CARDS},
     kept AS (SELECT hero, decklist_url, win FROM {SIDES_ONCE}

@@ -112,7 +112,11 @@ def _discover_links(run: JobRun, as_of: date, site: str, game_format: str) -> Da
     followed = run.store("steps/events", events.follow_events(run.read("event_pages"), site, game_format))
     links = events.tournament_links(followed, as_of)
     for status in ("past", "upcoming"):
-        run.export(f"tournament_links_{status}", links.where(F.col("status") == status).select("results_url"), write_lines)
-    run.export("reports/events_without_resources", followed.where("resources_url IS NULL").drop("resources_url", "cards"))
+        run.export(
+            f"tournament_links_{status}", links.where(F.col("status") == status).select("results_url"), write_lines
+        )
+    run.export(
+        "reports/events_without_resources", followed.where("resources_url IS NULL").drop("resources_url", "cards")
+    )
     run.export("reports/event_counts", events.status_counts(followed, as_of))
     return links

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltyard.functions.urls import DEFAULT_SITE
-from tiltyard.operators import deck_pages, pages, rounds
+from tiltyard.operators import archiving, deck_pages, pages, rounds
 from tiltyard.plans.run import JobRun
 from tiltyard.sinks.formats import write_parquet
 
@@ -57,3 +57,19 @@ def extract_deck_cards(spark: SparkSession, data_dir: str, output_dir: str | Non
         run.export("decks", deck_pages.accepted(decks), write_parquet)
         run.export("quarantine/rejected_decks", deck_pages.rejected(decks))
     return deck_pages.card_rows(decks)
+
+
+def archive_crawl(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, site: str = DEFAULT_SITE
+) -> DataFrame:
+    """Turn the crawled pages into the tables ``match_log`` and ``deck_lists``, and return the first.
+
+    The output folder can then be the ``data_dir`` of the archive's queries and models.
+    """
+    with JobRun(spark, "archive_crawl", data_dir, output_dir, site=site) as run:
+        decks = deck_pages.parse_decks(run.read("deck_pages"))
+        run.export("deck_lists.parquet", archiving.as_deck_lists(decks), write_parquet)
+        round_pages = run.read("round_pages")
+        fetches = rounds.with_address(rounds.only_rounds(round_pages).where(pages.succeeded()))
+        matches = rounds.matches(rounds.result_rows(round_pages, site))
+        return run.store("match_log.parquet", archiving.as_match_log(matches, fetches))

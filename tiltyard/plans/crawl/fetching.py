@@ -1,6 +1,5 @@
 """Fill the page tables from the site."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -38,7 +37,9 @@ def fetch_site_pages(
     _fetch_rounds(tables, tournaments)
     matches = rounds.matches(rounds.result_rows(tables.read("round_pages"), site))
     tables.fetch("deck_pages", crawl.deck_urls(matches))
-    _fetch_events(tables, spark.createDataFrame([(site + CALENDAR_PATH,)], "url string") if calendars is None else calendars)
+    _fetch_events(
+        tables, spark.createDataFrame([(site + CALENDAR_PATH,)], "url string") if calendars is None else calendars
+    )
 
     summaries = [
         pages.fetch_summary(tables.read(name)).select(F.lit(name).alias("page_table"), "url", "fetches", "failures")

@@ -32,10 +32,14 @@ def tournament_comparison_job(
         comparable = F.col("loaded_tournaments") >= MIN_COMPARED_TOURNAMENTS
         run.export("reports/short_lists", sizes.where(~comparable))
 
-        lines = run.store("steps/compared_lines", listed.loaded_lines.join(sizes.where(comparable), PER_LIST, "left_semi"))
+        lines = run.store(
+            "steps/compared_lines", listed.loaded_lines.join(sizes.where(comparable), PER_LIST, "left_semi")
+        )
         heroes = stats.hero_stats(listed.matches, PER_TOURNAMENT)
         combined = run.store("steps/hero_stats", _popular_tournaments(lines).join(lines, heroes))
-        run.export("combined_hero_stats", headers.with_headers(combined, headers.HERO_STATS, *PER_LIST, *PER_TOURNAMENT))
+        run.export(
+            "combined_hero_stats", headers.with_headers(combined, headers.HERO_STATS, *PER_LIST, *PER_TOURNAMENT)
+        )
 
         grid = run.store("comparison", matrices.hero_tournament_grid(combined, PER_LIST))
         for metric in matrices.COMPARISON_METRICS:
@@ -101,7 +105,9 @@ def decklist_lookup_job(
     with JobRun(spark, "decklist_lookup", data_dir, output_dir, site=site) as run:
         listed = load_as_listed(run, site)
         listings = run.store("steps/listings", listed.listings)
-        seats = decklists.published(m.sides(listed.matches)).withColumn("position", F.struct("round_num", "row_idx", "side"))
+        seats = decklists.published(m.sides(listed.matches)).withColumn(
+            "position", F.struct("round_num", "row_idx", "side")
+        )
         # Of a tournament that is listed repeatedly, only the first and last line can hold a first or last entry.
         entries = (
             _popular_tournaments(listings)
@@ -117,8 +123,9 @@ def decklist_lookup_job(
         run.export("decks", deck_pages.accepted(decks), write_parquet)
         run.export("reports/unreadable_decks", deck_pages.unreadable(decks, chosen))
 
-    cards = deck_pages.accepted(decks).select("decklist_url", deck_pages.card_names(F.col("sections")).alias("cards"))
-    return chosen.join(cards, "decklist_url", "left").select(*chosen.columns, F.coalesce("cards", F.array()).alias("cards"))
+    cards = deck_pages.accepted(decks).withColumn("cards", deck_pages.entries(F.col("sections"))["card"])
+    looked_up = chosen.join(cards.hint("merge"), "decklist_url", "left")
+    return looked_up.select(*chosen.columns, F.coalesce("cards", F.array()).alias("cards"))
 
 
 def _popular_tournaments(listings: DataFrame) -> HotKeys:

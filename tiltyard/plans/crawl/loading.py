@@ -25,7 +25,9 @@ def load_until_stop(
 
     Returns the matches and each tournament's coverage, which is also reported. Malformed rows are quarantined.
     """
-    rows = run.store("steps/result_rows", rounds.result_rows(run.read("round_pages"), site, tournaments, keep_link_text))
+    rows = run.store(
+        "steps/result_rows", rounds.result_rows(run.read("round_pages"), site, tournaments, keep_link_text)
+    )
     run.export("quarantine/malformed_rows", rounds.malformed(rows))
     found = rounds.matches(rows)
     counts = rounds.round_counts(found)
@@ -77,7 +79,9 @@ def load_as_listed(run: JobRun, site: str) -> ListedMatches:
     run.export("reports/dropped_rounds", rounds.dropped_rounds(rows))
     matches = rounds.matches(rows, rounds.OnMalformed.SKIP_ROUND)
 
-    sizes = run.store("steps/tournament_sizes", matches.groupBy("tournament_url").agg(F.count("*").alias("match_count")))
+    sizes = run.store(
+        "steps/tournament_sizes", matches.groupBy("tournament_url").agg(F.count("*").alias("match_count"))
+    )
     lines = lines.withColumnRenamed("url", "tournament_url").join(sizes, "tournament_url", "left")
     lines = lines.select("list_id", "line_no", "tournament_url", "match_count").fillna(0, ["match_count"])
     run.export("reports/unloaded_lines", lines.where("match_count = 0").drop("match_count"))

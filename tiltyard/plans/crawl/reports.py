@@ -36,7 +36,9 @@ def tournament_results_job(
         tables = ResultTables.of(matches, PER_TOURNAMENT)
         for name, table in tables.files():
             run.export(name, table)
-        decklists = sides(matches).selectExpr("player AS player_name", "hero", "decklist_url", "tournament", "tournament_url")
+        decklists = sides(matches).selectExpr(
+            "player AS player_name", "hero", "decklist_url", "tournament", "tournament_url"
+        )
         run.export("decklists", decklists.distinct())
     return tables.hero_stats
 
@@ -53,7 +55,9 @@ def player_files_job(
     with JobRun(spark, "player_files", data_dir, output_dir, site=site) as run:
         matches, _ = load_until_stop(run, valid_tournaments(run, site), site, empty_rounds=1, keep_link_text=True)
         tables = ResultTables.of(matches, ["tournament_url"])
-        histories = tables.player_details.withColumns({"file_key": file_key(F.col("player")), "player_hero": F.col("hero")})
+        histories = tables.player_details.withColumns(
+            {"file_key": file_key(F.col("player")), "player_hero": F.col("hero")}
+        )
         matchups = tables.hero_matchups.withColumn("file_key", file_key(F.col("hero")))
 
         def older(table: DataFrame, layout: headers.Layout) -> DataFrame:
@@ -65,7 +69,16 @@ def player_files_job(
         run.export("hero_matchups", older(matchups, headers.HERO_MATCHUPS | FILE_KEY), PERSONAL_FILES.write)
         run.export("player_details", older(histories, headers.PLAYER_FILE | FILE_KEY), PERSONAL_FILES.write)
     return histories.select(
-        "tournament_url", "round", "row_idx", "side", "file_key", "player", "player_hero", "opponent", "opponent_hero", "result"
+        "tournament_url",
+        "round",
+        "row_idx",
+        "side",
+        "file_key",
+        "player",
+        "player_hero",
+        "opponent",
+        "opponent_hero",
+        "result",
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiltyard.functions.dates import DEFAULT_HOLDOUT_START, utc_midnight
 from tiltyard.models import archetypes, card_sets, deck_similarity, hero_recognition
 from tiltyard.operators import cards
+from tiltyard.operators.skew import join_bulky
 from tiltyard.plans.run import JobRun
 from tiltyard.sinks.formats import write_json
 from tiltyard.sources.tables import read_table
@@ -37,7 +38,8 @@ def deck_archetypes(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``archetypes`` with the size and the most typical cards of each.
     """
     with JobRun(spark, "deck_archetypes", data_dir, output_dir) as run:
-        decks = cards.hero_decks(run.read("match_log")).join(cards.whole_decks(run.read("deck_lists")), "decklist_url")
+        played = cards.hero_decks(run.read("match_log"))
+        decks = join_bulky(played, cards.whole_decks(run.read("deck_lists")), "decklist_url")
         clustered = run.store("decks", archetypes.cluster(decks))
         run.export("archetypes", archetypes.describe(clustered), write_json)
     return clustered.select("hero", "decklist_url", F.size("cards").alias("card_count"), "archetype")
@@ -55,6 +57,10 @@ def hero_from_deck(
         labels = hero_recognition.sole_heroes(log.where(F.col("played_at") < utc_midnight(holdout_start)))
         decks = run.store("steps/decks", cards.main_decks(run.read("deck_lists")).join(labels, "decklist_url", "left"))
         predicted = hero_recognition.predict_heroes(decks.where("hero IS NOT NULL"), decks.where("hero IS NULL"))
-        predictions = run.store("predictions", predicted.selectExpr("decklist_url", "size(cards) AS card_count", "predicted_hero"))
-        run.export("reports/holdout_accuracy", hero_recognition.accuracy(predictions, hero_recognition.sole_heroes(log)))
+        predictions = run.store(
+            "predictions", predicted.selectExpr("decklist_url", "size(cards) AS card_count", "predicted_hero")
+        )
+        run.export(
+            "reports/holdout_accuracy", hero_recognition.accuracy(predictions, hero_recognition.sole_heroes(log))
+        )
     return predictions

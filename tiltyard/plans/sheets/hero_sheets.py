@@ -55,7 +55,9 @@ def meta_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     with JobRun(spark, "meta_analysis", data_dir, output_dir) as run:
         best_rate_first = Window.partitionBy(*PER_SHEET).orderBy(F.desc_nulls_last("win_rate"))
-        ranked = run.store("steps/records", _load(run).withColumn("rank", F.rank().over(best_rate_first).cast("bigint")))
+        ranked = run.store(
+            "steps/records", _load(run).withColumn("rank", F.rank().over(best_rate_first).cast("bigint"))
+        )
         results = headers.with_headers(sheets.in_order(ranked, ["rank", "record_no"]), headers.HERO_STATS, *PER_SHEET)
         run.export("hero_analysis_results", results)
         run.export("top_and_bottom", _top_and_bottom(ranked, distributions.BAND_SIZE))

@@ -8,6 +8,7 @@ from tiltyard.operators.sheets import PER_SHEET
 from tiltyard.plans.run import JobRun
 from tiltyard.sinks import headers
 from tiltyard.sinks.formats import write_parquet
+from tiltyard.sources.tables import read_table
 
 DEFAULT_MIN_MATCHES = 10
 
@@ -18,6 +19,11 @@ def matchup_sheet_rows(spark: SparkSession, data_dir: str, output_dir: str | Non
         return _load(run)
 
 
+def matchup_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each matchup sheet before trusting it: gaps, wrong totals and rates, repeats and one-sided pairs."""
+    return sheets.audit_matchups(sheets.records(read_table(spark, data_dir, "matchup_sheets"), headers.HERO_MATCHUPS))
+
+
 def sheet_matchup_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_matches: int = DEFAULT_MIN_MATCHES
 ) -> DataFrame:
@@ -54,7 +60,9 @@ def matchup_analysis_job(
     with JobRun(spark, "matchup_analysis", data_dir, output_dir, threshold=threshold, min_matches=min_matches) as run:
         records = run.store("steps/records", _load(run))
         most_lopsided_first = Window.partitionBy(*PER_SHEET).orderBy(F.desc("deviation"))
-        lopsided = ranking.polarized(records, threshold).withColumn("rank", F.rank().over(most_lopsided_first).cast("bigint"))
+        lopsided = ranking.polarized(records, threshold).withColumn(
+            "rank", F.rank().over(most_lopsided_first).cast("bigint")
+        )
         layout = headers.underscored(headers.HERO_MATCHUPS) | {"deviation": "Deviation"}
         ordered = sheets.in_order(lopsided, ["rank", "record_no"])
         run.export("polarized_matchups", headers.with_headers(ordered, layout, *PER_SHEET))

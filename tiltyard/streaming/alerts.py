@@ -44,7 +44,9 @@ def contradictions(logged: DataFrame, rescrapes: DataFrame) -> DataFrame:
         deadline.alias("deadline"),
         F.explode(F.sequence(period, period_number(deadline, JOIN_PERIOD_SECONDS))).alias("period"),
     )
-    again = rescrapes.select("rescrape_id", "match_id", F.col("winner").alias("new_winner"), scraped_at, period.alias("period"))
+    again = rescrapes.select(
+        "rescrape_id", "match_id", F.col("winner").alias("new_winner"), scraped_at, period.alias("period")
+    )
     return (
         again.join(first, ["match_id", "period"])
         .where("scraped_at > logged_at AND scraped_at <= deadline AND NOT old_winner <=> new_winner")

@@ -19,7 +19,9 @@ from tiltyard.sources.tables import read_table
 from tiltyard.streaming.run import FILES_PER_BATCH, StreamRun
 
 _RESULT_ROW = ", ".join(["row_idx: int", "reason: string", *(f"{name}: string" for name in MATCH_FIELDS)])
-_ROUNDS = f"tournament_url string, round_num int, fetched_at timestamp, fetch_id bigint, rows array<struct<{_RESULT_ROW}>>"
+_ROUNDS = (
+    f"tournament_url string, round_num int, fetched_at timestamp, fetch_id bigint, rows array<struct<{_RESULT_ROW}>>"
+)
 _CATALOGUE = "player string, hero string, decklist_url string, last_match_id bigint, tournament string, card_lines int"
 
 
@@ -96,7 +98,9 @@ def stream_decklist_catalogue(
 
         def upsert(entries: DataFrame, batch_id: int) -> None:
             arrived = materialize(latest(entries, decklists.ENTRY, ["last_match_id"]), spark)
-            catalogue.upsert(batch_id, decklists.with_card_lines(catalogue.newer(arrived, ["last_match_id"]), deck_lists))
+            catalogue.upsert(
+                batch_id, decklists.with_card_lines(catalogue.newer(arrived, ["last_match_id"]), deck_lists)
+            )
 
         published = decklists.published(sides(run.read("match_log")))
         entries = published.select(*decklists.ENTRY, F.col("match_id").alias("last_match_id"), "tournament")

@@ -20,6 +20,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -27,7 +28,13 @@ class StreamRun:
     """Starts a job's streaming queries. As a context manager it waits for them, and stops all if one fails."""
 
     def __init__(
-        self, spark: SparkSession, job: str, data_dir: str, output_dir: str | None, files_per_batch: int, every: str | None
+        self,
+        spark: SparkSession,
+        job: str,
+        data_dir: str,
+        output_dir: str | None,
+        files_per_batch: int,
+        every: str | None,
     ):
         self.folder = str(output_dir or scratch_path(spark, job)).rstrip("/")
         self._spark = spark
