@@ -1,7 +1,9 @@
 """Stored tables and job outputs stay right when a run is stopped and repeated."""
 
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tiltyard.plans.run import JobRun, OutputFolderInUse
 from tiltyard.sinks.filesystem import publish
 from tiltyard.sinks.formats import read_csv, write_csv
 from tiltyard.sinks.keyed_table import KeyedTable
-from tiltyard.sinks.scratch import materialize, shared_folder
+from tiltyard.sinks.scratch import discard, materialize, shared_folder
 
 PAIRS = "key int, value string"
 
@@ -115,6 +117,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_own_intermediate_tables_can_be_discarded(spark):
+    table = materialize(spark.range(3))
+    folder = Path(urlparse(table.inputFiles()[0]).path).parent
+    with pytest.raises(ValueError, match="returned by materialize"):
+        discard(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    discard(table)
+    assert not folder.exists() and folder.parent.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,6 +5,7 @@ Every query and job is a sub-command, and its parameters are the sub-command's o
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -83,6 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job in the session that ``spark-submit`` configured, or in a local one."""
     options = vars(build_parser().parse_args(arguments))
     name, result_path, result_format = (options.pop(key) for key in ("job", "result", "result_format"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tiltyard {name}").getOrCreate()
     result = jobs()[name](spark, **options)
     if result_path:

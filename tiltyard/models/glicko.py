@@ -1,71 +1,73 @@
 """Ratings by the Glicko system (Glickman, 1999), with calendar months as rating periods.
 
 A month depends on the one before, so the months run in turn. Within a month all players are updated at
-once: its matches are joined to the ratings on both sides and summed per player.
+once: its matches are joined to the ratings on both sides and summed per player. Every rating is stored
+with the month in which its player plays next, so a month touches none of the players who sit it out.
 """
 
 import math
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltyard.functions.dates import utc_month
-from tiltyard.sinks.scratch import materialize
+from tiltyard.sinks.filesystem import make_folder
+from tiltyard.sinks.scratch import materialize, scratch_path
 
 INITIAL_RATING = 1500.0
 INITIAL_DEVIATION = 350.0
 VARIANCE_PER_MONTH = 900.0
 Q = math.log(10) / 400
 
-# Everyone's values after a month's games; those who did not play keep theirs, with a count of 0.
-# The statement does not name the month, so Spark compiles it once for all months.
+_RATINGS = "player string, month date, next_month date, match_count bigint, rating double, variance double"
+
+# least() skips nulls, so a player without an earlier rating starts with the initial deviation.
 _RATE_MONTH = f"""
     WITH started AS (
-        SELECT games.month, winner, loser,
+        SELECT winner, loser,
                coalesce(won.rating, {INITIAL_RATING}D) AS winner_rating,
                coalesce(lost.rating, {INITIAL_RATING}D) AS loser_rating,
-               least(won.variance + {VARIANCE_PER_MONTH}D * months_between(games.month, won.month),
+               least(won.variance + {VARIANCE_PER_MONTH}D * months_between(won.next_month, won.month),
                      {INITIAL_DEVIATION**2}D) AS winner_variance,
-               least(lost.variance + {VARIANCE_PER_MONTH}D * months_between(games.month, lost.month),
+               least(lost.variance + {VARIANCE_PER_MONTH}D * months_between(lost.next_month, lost.month),
                      {INITIAL_DEVIATION**2}D) AS loser_variance
-        FROM {{games}} AS games
+        FROM {{games}}
         LEFT JOIN {{ratings}} AS won ON won.player = winner
         LEFT JOIN {{ratings}} AS lost ON lost.player = loser),
     sides AS (
-        SELECT month, stack(2,
-                   winner, 1, winner_rating, winner_variance, loser_rating, loser_variance,
-                   loser, 0, loser_rating, loser_variance, winner_rating, winner_variance
+        SELECT stack(2,
+                     winner, 1, winner_rating, winner_variance, loser_rating, loser_variance,
+                     loser, 0, loser_rating, loser_variance, winner_rating, winner_variance
                ) AS (player, score, rating, variance, opponent_rating, opponent_variance)
         FROM started),
     weighed AS (SELECT *, 1 / sqrt(1 + {3 * (Q / math.pi) ** 2}D * opponent_variance) AS g FROM sides),
     foreseen AS (SELECT *, 1 / (1 + exp({Q}D * g * (opponent_rating - rating))) AS expected FROM weighed),
     summed AS (
-        SELECT player, max(month) AS month, count(g) AS match_count,
-               coalesce(max(rating) FILTER (WHERE g IS NOT NULL), max(rating)) AS rating,
-               coalesce(1 / (1 / max(variance) FILTER (WHERE g IS NOT NULL)
-                             + {Q * Q}D * sum(g * g * expected * (1 - expected))), max(variance)) AS variance,
-               coalesce(sum(g * (score - expected)), 0) AS surprise
-        FROM (SELECT player, month, rating, variance, g, score, expected FROM foreseen
-              UNION ALL
-              SELECT player, month, rating, variance, NULL, NULL, NULL FROM {{ratings}})
-        GROUP BY player)
-    SELECT player, month, match_count, rating + {Q}D * variance * surprise AS rating, variance FROM summed"""
+        SELECT player, count(*) AS match_count, max(rating) AS rating, sum(g * (score - expected)) AS surprise,
+               1 / (1 / max(variance) + {Q * Q}D * sum(g * g * expected * (1 - expected))) AS variance
+        FROM foreseen GROUP BY player)
+    SELECT player, month, next_month, match_count, rating + {Q}D * variance * surprise AS rating, variance
+    FROM summed JOIN {{players}} USING (player)
+    SORT BY next_month"""
 
 
 def rating_history(rated: DataFrame) -> DataFrame:
     """``match_count``, ``rating`` and ``deviation`` of every player after each month in which they played."""
+    spark = rated.sparkSession
     dated = rated.where("played_at IS NOT NULL").select("winner", "loser", utc_month(F.col("played_at")).alias("month"))
     games = materialize(dated.hint("rebalance", "month"), partition_by="month")
+    active = games.select(F.explode(F.array("winner", "loser")).alias("player"), "month").distinct()
+    active = active.withColumn("next_month", F.lead("month").over(Window.partitionBy("player").orderBy("month")))
+    players = materialize(active.hint("rebalance", "month"), partition_by="month")
 
-    ratings = games.selectExpr(
-        "winner AS player", "month", "0L AS match_count", "0D AS rating", "0D AS variance"
-    ).limit(0)
-    history = [ratings]
-    for (month,) in sorted(games.select("month").distinct().collect()):
-        ratings = materialize(
-            games.sparkSession.sql(_RATE_MONTH, games=games.where(f"month = DATE '{month}'"), ratings=ratings)
-        )
-        history.append(ratings)
-    played = reduce(DataFrame.union, history).where("match_count > 0")
-    return played.selectExpr("player", "month", "match_count", "rating", "sqrt(variance) AS deviation")
+    folder = scratch_path(spark, "ratings")
+    make_folder(spark, folder)
+    for (month,) in sorted(players.select("month").distinct().collect()):
+        spark.sql(
+            _RATE_MONTH,
+            games=games.where(f"month = DATE '{month}'"),
+            players=players.where(f"month = DATE '{month}'"),
+            ratings=spark.read.schema(_RATINGS).parquet(folder).where(f"next_month = DATE '{month}'"),
+        ).write.parquet(folder, mode="append")
+    history = spark.read.schema(_RATINGS).parquet(folder)
+    return history.selectExpr("player", "month", "match_count", "rating", "sqrt(variance) AS deviation")

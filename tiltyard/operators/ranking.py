@@ -33,16 +33,20 @@ def top_players(players: DataFrame, by: Sequence[str] = (), count: int = TOP_PLA
     return top(players, count, best_first("player"), by)
 
 
-def with_rank(frame: DataFrame, score: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank``: 1 plus the number of the group's rows with a greater, non-null score.
+def with_rank(frame: DataFrame, score: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add ``rank``: 1 plus the number of the group's rows with a greater score, which must not be null.
 
-    Only the distinct scores are sorted, and there are few of them however many rows there are: a win
-    rate of two decimals has at most 10,001 values. The frame is read twice.
+    Only a group's distinct scores are sorted, never its rows. The frame is read twice.
     """
-    better = Window.partitionBy(*by).orderBy(*map(F.desc, score)).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum("count").over(better), F.lit(0)) + 1
-    ranks = frame.groupBy(*by, *score).count().select(*by, *score, rank.alias("rank"))
-    return frame.join(ranks, [*by, *score], "left").select(*frame.columns, "rank")
+    return frame.join(_ranks(frame, score, by), [*by, *score], "left").select(*frame.columns, "rank")
+
+
+def with_rate_rank(frame: DataFrame, rate: str = "win_rate") -> DataFrame:
+    """Add the overall ``rank`` by a win rate of two decimals, or by a figure derived from one.
+
+    Such a rate has at most 10,001 values however many rows there are, so the ranks can be broadcast.
+    """
+    return frame.join(F.broadcast(_ranks(frame, [rate], by=())), rate, "left").select(*frame.columns, "rank")
 
 
 def names_by_place(ranked: DataFrame, name: str, by: Sequence[str], alias: str) -> DataFrame:
@@ -60,3 +64,9 @@ def is_polarized(threshold: float = DEFAULT_POLARITY) -> Column:
 def polarized(matchups: DataFrame, threshold: float = DEFAULT_POLARITY) -> DataFrame:
     """The lopsided matchups with their ``deviation`` from an even one."""
     return matchups.where(is_polarized(threshold)).withColumn("deviation", F.abs(F.col("win_rate") - 50))
+
+
+def _ranks(frame: DataFrame, score: Sequence[str], by: Sequence[str]) -> DataFrame:
+    better = Window.partitionBy(*by).orderBy(*map(F.desc, score)).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum("count").over(better), F.lit(0)) + 1
+    return frame.groupBy(*by, *score).count().select(*by, *score, rank.alias("rank"))

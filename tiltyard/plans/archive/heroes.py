@@ -16,7 +16,7 @@ PERCENTILES = (10, 25, 50, 75, 90)
 def hero_stats(spark: SparkSession, data_dir: str, exclude_byes: bool = False) -> DataFrame:
     """All heroes ranked by win rate, with their play counts. Byes count as matches unless excluded."""
     log = read_table(spark, data_dir, "match_log")
-    return ranking.with_rank(stats.hero_stats(without_byes(log) if exclude_byes else log), ["win_rate"])
+    return ranking.with_rate_rank(stats.hero_stats(without_byes(log) if exclude_byes else log))
 
 
 def hero_matchups(spark: SparkSession, data_dir: str, exclude_byes: bool = False) -> DataFrame:
@@ -43,7 +43,7 @@ def matchup_matrix(
 def polarized_matchups(spark: SparkSession, data_dir: str, threshold: float = ranking.DEFAULT_POLARITY) -> DataFrame:
     """The lopsided matchups, ranked by their distance from an even one."""
     lopsided = ranking.polarized(hero_matchups(spark, data_dir), threshold)
-    return ranking.with_rank(lopsided.drop("wins", "losses"), ["deviation"])
+    return ranking.with_rate_rank(lopsided.drop("wins", "losses"), "deviation")
 
 
 def hero_win_rate_intervals(spark: SparkSession, data_dir: str, z: float = 1.96) -> DataFrame:

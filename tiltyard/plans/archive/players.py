@@ -13,7 +13,7 @@ def player_stats(spark: SparkSession, data_dir: str, exclude_byes: bool = False)
     log = read_table(spark, data_dir, "match_log")
     players = stats.player_stats(without_byes(log) if exclude_byes else log)
     records = players.select("player", "wins", "losses", "win_rate", "heroes", "heroes_used")
-    return ranking.with_rank(materialize(records), ["win_rate"])
+    return ranking.with_rate_rank(materialize(records))
 
 
 def top_players(spark: SparkSession, data_dir: str, count: int = ranking.TOP_PLAYERS) -> DataFrame:

@@ -10,8 +10,8 @@ from tiltyard.functions.text import file_key
 from tiltyard.functions.urls import DEFAULT_SITE
 from tiltyard.operators import matrices, ranking, rounds
 from tiltyard.operators.matches import sides
-from tiltyard.operators.result_tables import ResultTables
 from tiltyard.plans.crawl.loading import PER_TOURNAMENT, load_as_listed, load_until_stop, valid_tournaments
+from tiltyard.plans.crawl.result_tables import ResultTables
 from tiltyard.plans.run import JobRun
 from tiltyard.sinks import headers
 from tiltyard.sinks.formats import KeyedFiles, write_json
@@ -33,7 +33,7 @@ def tournament_results_job(
     """
     with JobRun(spark, "tournament_results", data_dir, output_dir, site=site, empty_rounds=empty_rounds) as run:
         matches, _ = load_until_stop(run, valid_tournaments(run, site), site, empty_rounds)
-        tables = ResultTables.of(matches, PER_TOURNAMENT)
+        tables = ResultTables.of(run, matches, PER_TOURNAMENT)
         for name, table in tables.files():
             run.export(name, table)
         decklists = sides(matches).selectExpr(
@@ -54,7 +54,7 @@ def player_files_job(
     """
     with JobRun(spark, "player_files", data_dir, output_dir, site=site) as run:
         matches, _ = load_until_stop(run, valid_tournaments(run, site), site, empty_rounds=1, keep_link_text=True)
-        tables = ResultTables.of(matches, ["tournament_url"])
+        tables = ResultTables.of(run, matches, ["tournament_url"])
         histories = tables.player_details.withColumns(
             {"file_key": file_key(F.col("player")), "player_hero": F.col("hero")}
         )
@@ -107,12 +107,12 @@ def tournament_report_job(
     settings = {"site": site, "as_of": as_of, "min_matches": min_matches}
     with JobRun(spark, "tournament_report", data_dir, output_dir, **settings) as run:
         matches = load_as_listed(run, site).matches
-        tables = ResultTables.of(matches, PER_TOURNAMENT, keep=lambda name, table: run.store(f"steps/{name}", table))
+        tables = ResultTables.of(run, matches, PER_TOURNAMENT)
         for name, table in tables.files():
             run.export(f"tournament_data_{as_of:%Y%m%d}/{name}", table, write_json)
 
         heroes = ranking.with_place(tables.hero_stats, ranking.best_first("hero"), PER_TOURNAMENT)
-        players = ranking.top_players(tables.player_stats, PER_TOURNAMENT)
+        players = run.store("steps/top_players", ranking.top_players(tables.player_stats, PER_TOURNAMENT))
         run.export("hero_ranking", headers.with_headers(heroes, headers.placed(headers.HERO_STATS), *PER_TOURNAMENT))
         run.export("top_players", headers.with_headers(players, headers.placed(headers.PLAYER_STATS), *PER_TOURNAMENT))
         run.export("matchup_matrix", matrices.matchup_table(tables.hero_matchups, PER_TOURNAMENT, min_matches))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tiltyard.operators import matches as m
 from tiltyard.operators import stats
+from tiltyard.plans.run import JobRun
 from tiltyard.sinks import headers
 
 
@@ -22,13 +23,13 @@ class ResultTables:
     player_details: DataFrame
 
     @classmethod
-    def of(cls, matches: DataFrame, by: Sequence[str], keep=lambda name, frame: frame) -> "ResultTables":
-        """Derive the tables. ``keep`` may store the two aggregates that several outputs are made from."""
-        matchups = keep("hero_matchups", stats.hero_matchups(matches, by))
+    def of(cls, run: JobRun, matches: DataFrame, by: Sequence[str]) -> "ResultTables":
+        """Derive the tables. The matchups are stored, and the hero statistics are summed from them."""
+        matchups = run.store("steps/hero_matchups", stats.hero_matchups(matches, by))
         return cls(
             by=by,
             match_results=m.match_results(matches),
-            player_stats=keep("player_stats", stats.player_stats(matches, by)),
+            player_stats=stats.player_stats(matches, by),
             hero_stats=stats.pooled(matchups, [*by, "hero"]),
             hero_matchups=matchups,
             player_details=m.player_details(matches),

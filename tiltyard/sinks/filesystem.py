@@ -1,31 +1,35 @@
-"""Folder operations on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Folder operations on any file system that Spark can reach."""
 
+import logging
 from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
 
-def _locate(spark: SparkSession, path: str):
+
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for the path, and the path in Hadoop's terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create an empty folder and its parents."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.mkdirs(location)
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones that Spark does not read either."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     names = (status.getPath().getName() for status in filesystem.listStatus(location))
@@ -34,7 +38,7 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """File count, size and time of last change: enough to notice that a table is no longer the same."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     content = filesystem.getContentSummary(location)
     changed_at = filesystem.getFileStatus(location).getModificationTime()
     return f"{content.getFileCount()} {content.getLength()} {changed_at}"
@@ -46,10 +50,12 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     The folder is filled under a hidden name and then renamed, so whatever a stopped run leaves behind is
     seen neither by readers nor by the next run.
     """
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     if filesystem.exists(location):
+        log.info("kept %s from an earlier run", path)
         return
     staging = f"{location.getParent().toString()}/_staging-{uuid4().hex}"
     write(staging)
-    if not filesystem.rename(_locate(spark, staging)[1], location):
+    if not filesystem.rename(locate(spark, staging)[1], location):
         raise OSError(f"could not rename {staging} to {path}")
+    log.info("wrote %s", path)

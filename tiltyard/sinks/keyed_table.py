@@ -49,7 +49,7 @@ class KeyedTable:
 
         def scan(folders: list[str]) -> DataFrame:
             rows = self._scan(folders)
-            return rows if keys is None else rows.join(keys.select(self._key), self._key, "left_semi")
+            return rows if keys is None else rows.join(keys.select(self._key).distinct(), self._key, "left_semi")
 
         folders = self._live_folders()
         rows = scan(folders[:1])

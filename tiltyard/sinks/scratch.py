@@ -2,11 +2,16 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tiltyard.sinks.filesystem import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session without one falls back to a temporary folder."""
@@ -33,7 +38,9 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None, partition_b
     spark = spark or frame.sparkSession
     path = scratch_path(spark, "table")
     frame.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _own_folders[table] = path
+    return table
 
 
 def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -41,3 +48,11 @@ def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataF
     observation = Observation()
     table = materialize(frame.observe(observation, *[column.alias(name) for name, column in measures.items()]))
     return table, observation.get
+
+
+def discard(table: DataFrame) -> None:
+    """Free the folder that ``materialize`` made for this very table, once nothing will read it again."""
+    if table not in _own_folders:
+        raise ValueError("only a table returned by materialize can be discarded")
+    filesystem, location = locate(table.sparkSession, _own_folders.pop(table))
+    filesystem.delete(location, True)
