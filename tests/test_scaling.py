@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.tables import START
 from tiltyard.cli import jobs
-from tiltyard.operators import matrices, rounds, skew
+from tiltyard.operators import matrices, ranking, rounds, skew
 from tiltyard.plans.archive import heroes, players, sql, tournaments
 from tiltyard.sinks.scratch import materialize_and_measure
 from tiltyard.sources.tables import read_table
@@ -115,6 +115,12 @@ def test_standings_need_no_broadcast(spark, awkward, settings):
     assert_same_rows(tournaments.tournament_standings(spark, awkward), run_sql(awkward, sql.TOURNAMENT_STANDINGS))
 
 
+def test_serial_numbers_run_on_across_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = ranking.with_serial_number(spark.range(100).selectExpr("id * 37 % 100 AS key"), ["key"], "number")
+    assert dict(numbered.collect()) == {key: key + 1 for key in range(100)}
+
+
 def test_a_matrix_with_too_many_columns_stays_whole(spark):
     cells = spark.createDataFrame([(f"r{n % 3}", f"c{n}", n) for n in range(7)], "row string, column string, value int")
     grid = matrices.fill_grid(cells, "row", "column", strip_width=2).collect()

@@ -6,7 +6,7 @@ decks of a popular hero are never gathered in one place. Only the first centres
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltyard.functions.cards import build_id
@@ -15,11 +15,16 @@ from tiltyard.operators.skew import join_bulky, lookup
 from tiltyard.sinks.scratch import materialize, materialize_and_measure
 
 ARCHETYPES = 3
+TYPICAL_CARDS = 10
+# Lloyd's steps end when one lowers the sum of squared distances by less than this share.
+MIN_IMPROVEMENT = 0.01
+
+# The first centres: how many of a hero's builds are drawn, and how many k-means runs of how many steps they get.
 SEED_BUILDS = 200
 SEED_RESTARTS = 8
 SEED_STEPS = 8
-MIN_IMPROVEMENT = 0.01
-TYPICAL_CARDS = 10
+
+_MEMBERS = "hero string, cards array<string>, copies bigint, archetype int"
 
 
 def cluster(decks: DataFrame) -> DataFrame:
@@ -28,9 +33,7 @@ def cluster(decks: DataFrame) -> DataFrame:
     distinct = decks.groupBy("hero", "digest", "cards").agg(F.count("*").alias("copies"))
     builds = materialize(distinct.withColumn("build", F.monotonically_increasing_id()))
     drawn = top(builds, SEED_BUILDS, [F.col("digest")], by=["hero"])
-    members = drawn.groupBy("hero").applyInPandas(
-        _seed, "hero string, cards array<string>, copies bigint, archetype int"
-    )
+    members = drawn.groupBy("hero").applyInPandas(_seed, _MEMBERS)
 
     scatter = float("inf")
     while True:
@@ -46,14 +49,14 @@ def cluster(decks: DataFrame) -> DataFrame:
 def describe(clustered: DataFrame) -> DataFrame:
     """Each archetype's number of ``decks`` and its ``typical_cards``: those most above the hero's own share."""
     key = ["hero", "archetype"]
-    counts = clustered.select(*key, F.posexplode("cards").alias("at", "card")).groupBy(*key, "card").agg(
-        F.count("*").alias("holding"), F.count_if(F.col("at") == 0).alias("begun")
-    )
-    hero_share = (
-        F.sum("holding").over(Window.partitionBy("hero", "card")) / F.sum("begun").over(Window.partitionBy("hero"))
+    entries = clustered.select(*key, F.posexplode("cards").alias("position", "card"))
+    counts = entries.groupBy(*key, "card").agg(
+        F.count("*").alias("holding"), F.count_if(F.col("position") == 0).alias("decks_begun")
     )
-    shares = counts.repartition("hero").withColumns(
-        {"decks": F.sum("begun").over(Window.partitionBy(*key)), "hero_share": hero_share}
+    shares = counts.selectExpr(
+        "*",
+        "sum(decks_begun) OVER (PARTITION BY hero, archetype) AS decks",
+        "sum(holding) OVER (PARTITION BY hero, card) / sum(decks_begun) OVER (PARTITION BY hero) AS hero_share",
     )
     lift = F.col("holding") / F.col("decks") - F.col("hero_share")
     typical = top(shares, TYPICAL_CARDS, [lift.desc(), F.desc("holding"), F.asc("card")], by=key)
@@ -67,11 +70,11 @@ def _nearest_centres(builds: DataFrame, members: DataFrame) -> DataFrame:
     """
     numbers = range(ARCHETYPES)
     counts = (
-        members.select("hero", "archetype", "copies", F.posexplode("cards").alias("at", "card"))
+        members.select("hero", "archetype", "copies", F.posexplode("cards").alias("position", "card"))
         .groupBy("hero", "card")
         .agg(
             *[F.expr(f"sum(IF(archetype = {k}, copies, 0)) AS holding_{k}") for k in numbers],
-            *[F.expr(f"sum(IF(archetype = {k} AND at = 0, copies, NULL)) AS decks_{k}") for k in numbers],
+            *[F.expr(f"sum(IF(archetype = {k} AND position = 0, copies, NULL)) AS decks_{k}") for k in numbers],
         )
     )
     centres = counts.selectExpr(

@@ -2,6 +2,8 @@
 
 Spark's FP-growth cannot stop at a size, and one widely copied deck would make it list all the millions
 of subsets of that deck. So sets are grown here one card at a time, and only from sets that are frequent.
+How many sets are frequent depends on the support and not on the number of decks. While they are few Spark
+broadcasts them, and each size costs one scan of the decks and a shuffle of partial counts.
 """
 
 import math
@@ -16,39 +18,51 @@ from tiltyard.sinks.scratch import materialize, materialize_and_measure
 
 
 def frequent_sets(decks: DataFrame, min_support: float, min_decks: int, max_size: int) -> DataFrame:
-    """The sorted ``cards``, number of ``decks`` and ``support`` of every frequent set of two or more cards.
-
-    The tables of frequent sets depend on the support and not on the number of decks. While they are
-    small Spark broadcasts them, and each size costs one scan and a shuffle of partial counts.
-    """
+    """The sorted ``cards``, number of ``decks`` and ``support`` of every frequent set of two or more cards."""
+    if max_size < 2:
+        raise ValueError(f"max_size must be at least 2, not {max_size}")
     decks, measured = materialize_and_measure(decks, count=F.count("*"))
-    needed = max(min_decks, math.ceil(measured["count"] * Fraction(str(min_support))))
-
-    def keep_frequent(counts: DataFrame) -> DataFrame:
-        return counts.where(F.col("decks") >= needed).withColumn("set_id", F.monotonically_increasing_id())
+    is_frequent = F.col("decks") >= max(min_decks, math.ceil(measured["count"] * Fraction(str(min_support))))
 
     entries = decks.select("decklist_url", F.explode("cards").alias("card"))
-    singles = materialize(keep_frequent(entries.groupBy("card").agg(F.count("*").alias("decks"))))
-    names = singles.select(F.col("set_id").alias("card_id"), "card")
-    baskets = (
-        entries.join(names, "card").groupBy("decklist_url").agg(F.sort_array(F.collect_list("card_id")).alias("rest"))
-    )
-    baskets = spread(materialize(baskets.groupBy("rest").agg(F.count("*").alias("copies"))), "rest")
-
-    # A row of ``held`` is a frequent set within a basket, with the basket's cards after the set's last one.
-    held = baskets.selectExpr("*", "posexplode(rest) AS (at, card_id)").withColumn("set_id", F.col("card_id"))
-    levels = [singles.select("set_id", F.array("card").alias("cards"))]
+    frequent_cards = entries.groupBy("card").agg(F.count("*").alias("decks")).where(is_frequent)
+    card_ids = materialize(frequent_cards.select("card", F.monotonically_increasing_id().alias("card_id")))
+
+    # A row of ``held`` is a frequent set within a basket; the set's last card is ``card_id``, at ``position``.
+    sets = {1: card_ids.selectExpr("card_id AS set_id", "array(card) AS cards")}
+    held = _each_card(_baskets(entries, card_ids)).withColumn("set_id", F.col("card_id"))
     for size in range(2, max_size + 1):
-        grown = held.selectExpr(
-            "copies", "set_id AS parent", "card_id AS last_card", "slice(rest, at + 2, size(rest)) AS rest"
-        ).selectExpr("*", "posexplode(rest) AS (at, card_id)")
-        if size > 2:
-            pairs = levels[1].selectExpr("parent AS last_card", "card_id")
-            grown = grown.join(pairs, ["last_card", "card_id"], "left_semi")
-        sets = keep_frequent(grown.groupBy("parent", "card_id").agg(F.sum("copies").alias("decks")))
-        named = sets.join(levels[-1].selectExpr("set_id AS parent", "cards"), "parent").join(names, "card_id")
-        levels.append(materialize(named.withColumn("cards", F.sort_array(F.array_append("cards", F.col("card"))))))
-        held = grown.join(levels[-1].select("parent", "card_id", "set_id"), ["parent", "card_id"])
-
-    found = reduce(DataFrame.unionByName, levels[1:])
+        grown = _grow(held, pairs=sets.get(2))
+        counts = grown.groupBy("parent", "card_id").agg(F.sum("copies").alias("decks")).where(is_frequent)
+        sets[size] = materialize(_spell_out(counts, sets[size - 1], card_ids))
+        held = grown.join(sets[size].select("parent", "card_id", "set_id"), ["parent", "card_id"])
+
+    found = reduce(DataFrame.unionByName, [sets[size] for size in range(2, max_size + 1)])
     return found.select("cards", "decks", (F.col("decks") / measured["count"]).alias("support"))
+
+
+def _baskets(entries: DataFrame, card_ids: DataFrame) -> DataFrame:
+    """The decks as sorted ids of their frequent cards. Those that come out alike are ``copies`` of one basket."""
+    basket = F.sort_array(F.collect_list("card_id")).alias("basket")
+    decks = entries.join(card_ids, "card").groupBy("decklist_url").agg(basket)
+    return spread(materialize(decks.groupBy("basket").agg(F.count("*").alias("copies"))), "basket")
+
+
+def _each_card(baskets: DataFrame) -> DataFrame:
+    return baskets.selectExpr("*", "posexplode(basket) AS (position, card_id)")
+
+
+def _grow(held: DataFrame, pairs: DataFrame | None) -> DataFrame:
+    """Extend each held set, the ``parent``, by each later card of its basket that often goes with its last one."""
+    remaining = "slice(basket, position + 2, size(basket)) AS basket"
+    grown = _each_card(held.selectExpr("copies", "set_id AS parent", "card_id AS last_card", remaining))
+    if pairs is None:
+        return grown
+    return grown.join(pairs.selectExpr("parent AS last_card", "card_id"), ["last_card", "card_id"], "left_semi")
+
+
+def _spell_out(counts: DataFrame, parents: DataFrame, card_ids: DataFrame) -> DataFrame:
+    """Give each counted set its ``set_id`` and the names of its ``cards``."""
+    named = counts.join(parents.selectExpr("set_id AS parent", "cards"), "parent").join(card_ids, "card_id")
+    cards = F.sort_array(F.array_append("cards", F.col("card")))
+    return named.withColumns({"cards": cards, "set_id": F.monotonically_increasing_id()})

@@ -1,4 +1,4 @@
-"""Copies, near copies and lineages among decks, each a ``decklist_url`` with sorted distinct ``cards``."""
+"""Copies and near copies among decks, each a ``decklist_url`` with sorted distinct ``cards``."""
 
 import math
 
@@ -8,50 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiltyard.functions.cards import build_id
-from tiltyard.models.components import connected_components
-from tiltyard.operators.skew import HotKeys, join_bulky, lookup
+from tiltyard.operators.skew import HotKeys, fan_out, join_bulky, lookup
 from tiltyard.sinks.scratch import materialize, materialize_and_measure
 
 # The chance that a pair right at the threshold agrees in one MinHash band, and that it agrees in none.
 BAND_AGREEMENT = 0.1
 MISS_RATE = 0.005
+# A bucket with more builds, or a build with more copies, is split among tasks.
 CROWDED = 300
 
 
-def families(decks: DataFrame) -> DataFrame:
-    """Each deck's ``family``, all decks linked to it by changes of a single card, and the family's size.
-
-    Two decks are linked exactly when dropping at most one card from each leaves the same cards. So every
-    deck signs each such remainder, and is tied only to the first deck with the same signature.
-    """
-
-    def digest(card: Column, half: int) -> Column:
-        return F.xxhash64(F.lit(half), card)
-
-    def whole(half: int) -> Column:
-        return F.aggregate("cards", F.lit(0).cast("bigint"), lambda total, card: total.bitwiseXOR(digest(card, half)))
-
-    # A signature is the 128-bit XOR of its cards' hashes, so dropping a card is one more XOR.
-    droppable = F.array_append(
-        F.when(F.size("cards") > 1, F.col("cards")).otherwise(F.array()), F.lit(None).cast("string")
-    )
-    wholes = materialize(
-        decks.select("decklist_url", whole(0).alias("low"), whole(1).alias("high"), droppable.alias("cards"))
-    )
-    dropped = F.col("dropped")
-    remainders = [
-        F.when(dropped.isNull(), F.col(name)).otherwise(F.col(name).bitwiseXOR(digest(dropped, half))).alias(name)
-        for half, name in enumerate(("low", "high"))
-    ]
-    signed = wholes.withColumn("dropped", F.explode("cards")).select(F.col("decklist_url").alias("a"), *remainders)
-
-    repeated = signed.groupBy("low", "high").count().where("count > 1").drop("count")
-    shared = materialize(lookup(signed, repeated, ["low", "high"]))
-    ties = lookup(shared, shared.groupBy("low", "high").agg(F.min("a").alias("b")), ["low", "high"]).select("a", "b")
-    edges = ties.union(wholes.select("decklist_url", "decklist_url")).distinct().hint("rebalance", "b")
-    return connected_components(edges).toDF("decklist_url", "family", "family_size")
-
-
 def similar_pairs(decks: DataFrame, threshold: float, crowded: int = CROWDED) -> DataFrame:
     """The pairs of decks whose Jaccard ``similarity`` reaches the threshold, with their ``shared_cards``.
 
@@ -62,27 +28,16 @@ def similar_pairs(decks: DataFrame, threshold: float, crowded: int = CROWDED) ->
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie strictly between 0 and 1, not {threshold}")
     members = materialize(decks.withColumn("build", build_id(F.col("cards"))))
-    hashes = F.transform("cards", lambda card: F.xxhash64(card))
-    builds = materialize(
-        members.groupBy("build", "cards")
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"buckets": _band_buckets(hashes, threshold), "size": F.size("cards"), "sketch": _parity_sketch()})
-    )
+    builds = fan_out(members.groupBy("build", "cards").agg(F.count("*").alias("copies")), "build")
+    summaries = {"buckets": _band_buckets(threshold), "size": F.size("cards"), "sketch": _parity_sketch()}
+    builds = materialize(builds.withColumns(summaries))
 
-    cards = builds.select("build", "cards")
-    halves = join_bulky(_candidates(builds, threshold, crowded), cards, "build")
-    checked = (
-        halves.join(cards.toDF("other", "other_cards").hint("merge"), "other")
-        .withColumn("shared_cards", F.size(F.array_intersect("cards", "other_cards")))
-        .withColumn("similarity", F.expr("shared_cards / (size(cards) + size(other_cards) - shared_cards)"))
-        .where(F.col("similarity") >= threshold)
-        .drop("cards", "other_cards")
-    )
+    checked = _with_similarity(_candidates(builds, threshold, crowded), builds).where(F.col("similarity") >= threshold)
     equal = builds.where("copies > 1").selectExpr("build", "build AS other", "size AS shared_cards", "1D AS similarity")
     return _as_deck_pairs(checked.unionByName(equal), members.select("build", "decklist_url"), crowded)
 
 
-def _band_buckets(card_hashes: Column, threshold: float) -> Column:
+def _band_buckets(threshold: float) -> Column:
     """One bucket per MinHash band, with as many bands as the wanted miss rate needs."""
     per_band = max(1, round(math.log(BAND_AGREEMENT) / math.log(threshold)))
     bands = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**per_band))
@@ -97,7 +52,7 @@ def _band_buckets(card_hashes: Column, threshold: float) -> Column:
             keys[band] += np.minimum.reduceat(values * multiplier, starts)
         return pa.ListArray.from_arrays(np.arange(len(hashes) + 1) * bands, keys.T.ravel().view(np.int64))
 
-    return buckets(card_hashes)
+    return buckets(F.transform("cards", lambda card: F.xxhash64(card)))
 
 
 def _parity_sketch() -> Column:
@@ -137,6 +92,18 @@ def _split_crowds(entries: DataFrame, builds: DataFrame, threshold: float, crowd
     return entries.where(F.col("count") <= crowded).unionByName(split)
 
 
+def _with_similarity(pairs: DataFrame, builds: DataFrame) -> DataFrame:
+    """Add the exact ``shared_cards`` and ``similarity`` to pairs of builds."""
+    cards = builds.select("build", "cards")
+    return (
+        join_bulky(pairs, cards, "build")
+        .join(cards.toDF("other", "other_cards").hint("merge"), "other")
+        .withColumn("shared_cards", F.size(F.array_intersect("cards", "other_cards")))
+        .withColumn("similarity", F.expr("shared_cards / (size(cards) + size(other_cards) - shared_cards)"))
+        .drop("cards", "other_cards")
+    )
+
+
 def _as_deck_pairs(pairs: DataFrame, members: DataFrame, crowded: int) -> DataFrame:
     """Turn pairs of builds into pairs of their decks, sharing a much-copied build among tasks."""
     much_copied = HotKeys.of(members, ["build"], crowded)

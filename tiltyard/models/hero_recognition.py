@@ -32,9 +32,8 @@ def predict_heroes(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     ]
     heroes, cards, classifier = Pipeline(stages=stages).fit(labelled).stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted_hero", labels=heroes.labels)
-    return naming.transform(classifier.transform(cards.transform(unlabelled))).select(
-        *unlabelled.columns, "predicted_hero"
-    )
+    classified = classifier.transform(cards.transform(unlabelled))
+    return naming.transform(classified).select(*unlabelled.columns, "predicted_hero")
 
 
 def accuracy(predictions: DataFrame, known: DataFrame) -> DataFrame:

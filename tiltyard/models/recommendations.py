@@ -27,18 +27,8 @@ def recommend(choices: DataFrame, count: int) -> DataFrame:
         choices.groupBy("player").agg(F.sort_array(F.collect_list("hero")).alias("heroes")), count=F.count("*")
     )
     repertoires = fan_out(players.groupBy("heroes").count(), "heroes").withColumn("used", F.explode("heroes"))
-    together = (
-        repertoires.withColumn("hero", F.explode("heroes")).groupBy("used", "hero").agg(F.sum("count").alias("both"))
-    )
-    grid = fill_grid(together, "used", "hero").fillna(0, ["both"])
-    popularity = grid.where("used = hero").select("hero", F.col("both").alias("players"))
-    affinity = (F.col("both") + PRIOR_PLAYERS * F.col("players") / measured["count"]) / (F.col("users") + PRIOR_PLAYERS)
-    model = (
-        grid.join(popularity, "hero").join(popularity.toDF("used", "users"), "used").withColumn("affinity", affinity)
-    )
-
     scores = (
-        lookup(repertoires, model, "used")
+        lookup(repertoires, _affinities(repertoires, measured["count"]), "used")
         .where(~F.array_contains("heroes", F.col("hero")))
         .groupBy("heroes", "hero")
         .agg(F.round(F.sum("affinity"), 9).alias(MODEL), F.max("players").cast("double").alias(BASELINE))
@@ -51,10 +41,20 @@ def recommend(choices: DataFrame, count: int) -> DataFrame:
 def hit_rates(advice: DataFrame, choices: DataFrame, later_choices: DataFrame) -> DataFrame:
     """Per method, how many of the known players who later took up a new hero took up an advised one."""
     taken_up = later_choices.join(choices, ["player", "hero"], "left_anti").join(choices, "player", "left_semi")
-    trials = taken_up.withColumn("method", F.explode(F.lit([MODEL, BASELINE]))).join(
-        advice, ["method", "player", "hero"], "left"
-    )
+    per_method = taken_up.withColumn("method", F.explode(F.lit([MODEL, BASELINE])))
+    trials = per_method.join(advice, ["method", "player", "hero"], "left")
     players = trials.groupBy("method", "player").agg((F.count("place") > 0).cast("int").alias("hit"))
     return players.groupBy("method").agg(
         F.count("*").alias("players"), F.sum("hit").alias("hits"), F.avg("hit").alias("hit_rate")
     )
+
+
+def _affinities(repertoires: DataFrame, player_count: int) -> DataFrame:
+    """For each ``used`` hero and each ``hero``: the latter's ``players`` and its smoothed share of the former's."""
+    shared_players = F.sum("count").alias("both")
+    together = repertoires.withColumn("hero", F.explode("heroes")).groupBy("used", "hero").agg(shared_players)
+    grid = fill_grid(together, "used", "hero").fillna(0, ["both"])
+    popularity = grid.where("used = hero").select("hero", F.col("both").alias("players"))
+    counts = grid.join(popularity, "hero").join(popularity.toDF("used", "users"), "used")
+    prior = PRIOR_PLAYERS * F.col("players") / player_count
+    return counts.withColumn("affinity", (F.col("both") + prior) / (F.col("users") + PRIOR_PLAYERS))

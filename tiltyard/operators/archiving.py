@@ -5,24 +5,26 @@ from pyspark.sql import functions as F
 
 from tiltyard.operators import deck_pages, links
 from tiltyard.operators.matches import MATCH_FIELDS
+from tiltyard.operators.ranking import with_serial_number
 from tiltyard.operators.rounds import ROUND
-from tiltyard.operators.skew import lookup
-from tiltyard.sinks.scratch import materialize
+
+# A match_id packs tournament, round and row. No page that fits into a table has more rows than these bits hold.
+ROUND_BITS = 5
+ROW_BITS = 26
 
 
 def as_match_log(matches: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Number the matches by tournament, round and row; a tournament takes the number of its first match.
+    """Give the matches ids that rise with tournament, round and row, and their tournaments ids and titles.
 
     ``fetches`` are the successful fetches of rounds. Pages do not say when a round was played, so the
     first of them stands in for ``played_at``, and the last is ``scraped_at``.
     """
-    in_order = materialize(matches).orderBy(*ROUND, "row_idx")
-    numbered = materialize(in_order.withColumn("match_id", F.monotonically_increasing_id()))
-    tournaments = links.with_title(numbered.groupBy("tournament_url").agg(F.min("match_id").alias("tournament_id")))
-    times = fetches.groupBy(*ROUND).agg(F.min("fetched_at").alias("played_at"), F.max("fetched_at").alias("scraped_at"))
-    return lookup(numbered, times.join(tournaments, "tournament_url"), list(ROUND)).select(
-        "match_id", "tournament_id", "tournament", "round_num", "row_idx", *MATCH_FIELDS, "played_at", "scraped_at"
-    )
+    seen = [F.min("fetched_at").alias("played_at"), F.max("fetched_at").alias("scraped_at")]
+    tournaments = with_serial_number(fetches.select("tournament_url").distinct(), ["tournament_url"], "tournament_id")
+    rounds = fetches.groupBy(*ROUND).agg(*seen).join(links.with_title(tournaments), "tournament_url")
+    match_id = F.shiftleft(F.shiftleft("tournament_id", ROUND_BITS) + F.col("round_num"), ROW_BITS) + F.col("row_idx")
+    place = [match_id.alias("match_id"), "tournament_id", "tournament", "round_num", "row_idx"]
+    return matches.join(rounds, list(ROUND)).select(*place, *MATCH_FIELDS, "played_at", "scraped_at")
 
 
 def as_deck_lists(decks: DataFrame) -> DataFrame:

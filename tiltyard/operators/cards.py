@@ -45,9 +45,8 @@ def card_usage(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
         F.sum(copies(F.col("col.quantity"))).alias("copies"),
         F.count_if(F.col("pos") == 0).alias("decks_begun"),
     )
-    return cards.select(
-        "hero", "card", "decks", (F.col("decks") / _hero_total("decks_begun")).alias("deck_share"), "copies"
-    )
+    deck_share = F.col("decks") / _hero_total("decks_begun")
+    return cards.select("hero", "card", "decks", deck_share.alias("deck_share"), "copies")
 
 
 def pitch_profile(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
@@ -66,9 +65,8 @@ def card_win_rates(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
     with_deck = m.decided(log).where("p1_deck != '' OR p2_deck != ''")
     played = deck_sides(m.once_each(with_deck, *m.MATCH_FIELDS)).where(F.col("opponent") != m.BYE)
     records = played.groupBy("hero", "decklist_url").agg(F.count("*").alias("matches"), F.sum("win").alias("wins"))
-    entries = join_bulky(records, whole_decks(deck_lists), "decklist_url").select(
-        "hero", "matches", "wins", F.posexplode("cards").alias("pos", "card")
-    )
+    decks = join_bulky(records, whole_decks(deck_lists), "decklist_url")
+    entries = decks.select("hero", "matches", "wins", F.posexplode("cards").alias("pos", "card"))
     cards = entries.groupBy("hero", "card").agg(
         F.sum("matches").alias("matches_with"),
         F.sum("wins").alias("wins_with"),

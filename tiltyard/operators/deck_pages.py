@@ -32,9 +32,9 @@ def parse_decks(deck_pages: DataFrame, wanted: DataFrame | None = None) -> DataF
     parsed = pages.parse(pages.with_html(fetches, deck_pages), _read_sections, _LINES)
 
     lines = F.flatten(F.map_values("parsed"))
-    reason = F.when(F.exists(lines, lambda line: line["href"].isNull()), "no_image").when(
-        F.exists(lines, lambda line: line["has_preview"] & line["src"].isNull()), "no_large_image"
-    )
+    lacks_image = F.exists(lines, lambda line: line["href"].isNull())
+    lacks_large_image = F.exists(lines, lambda line: line["has_preview"] & line["src"].isNull())
+    reason = F.when(lacks_image, "no_image").when(lacks_large_image, "no_large_image")
     sections = F.transform_values("parsed", lambda _, section: F.transform(section, _card))
     return parsed.select(
         F.col("url").alias("decklist_url"), "fetch_id", reason.alias("reason"), sections.alias("sections")

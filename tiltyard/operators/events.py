@@ -26,6 +26,9 @@ NO_DATES = "No dates"
 
 EVENT = ("calendar_url", "event_no")
 
+_SECTIONS = "array<struct<month: string, cards: array<struct<name: string, event_url: string, dates: string>>>>"
+_TOURNAMENT_CARDS = "array<struct<card_no: int, name: string, format: string, url: string>>"
+
 
 def month_sections(event_pages: DataFrame, site: str) -> DataFrame:
     """One row per calendar, with the ``sections`` whose heading names a month and the cards in each."""
@@ -41,8 +44,7 @@ def month_sections(event_pages: DataFrame, site: str) -> DataFrame:
             for section in page.find_all(ROOT, "div", SECTION_CLASS)
         ]
 
-    cards = "array<struct<name: string, event_url: string, dates: string>>"
-    calendars = _parse(event_pages, "calendar", read_sections, f"array<struct<month: string, cards: {cards}>>")
+    calendars = _parse(event_pages, "calendar", read_sections, _SECTIONS)
     sections = F.filter("parsed", lambda section: names_a_month(section["month"]))
     return calendars.select(F.col("url").alias("calendar_url"), sections.alias("sections"))
 
@@ -84,9 +86,7 @@ def resources_links(event_pages: DataFrame) -> DataFrame:
 
 def resources_pages(event_pages: DataFrame, game_format: str) -> DataFrame:
     """One row per resources page, with its linked ``cards`` of the format; ``card_no`` counts all its cards."""
-    parsed = _parse(
-        event_pages, "resources", _read_cards, "array<struct<card_no: int, name: string, format: string, url: string>>"
-    )
+    parsed = _parse(event_pages, "resources", _read_cards, _TOURNAMENT_CARDS)
     wanted = F.filter("parsed", lambda card: card["url"].isNotNull() & card["format"].contains(game_format))
     cards = F.transform(wanted, lambda card: card.withField("results_url", results_url(card["url"])))
     return parsed.select(F.col("url").alias("resources_url"), cards.alias("cards"))
@@ -98,9 +98,8 @@ def follow_events(event_pages: DataFrame, site: str, game_format: str) -> DataFr
     Both joins meet at most one row per page, so a page that is missing costs only its own links.
     """
     events = calendar_events(month_sections(event_pages, site))
-    followed = events.join(resources_links(event_pages), "event_url", "left").join(
-        resources_pages(event_pages, game_format), "resources_url", "left"
-    )
+    linked = events.join(resources_links(event_pages), "event_url", "left")
+    followed = linked.join(resources_pages(event_pages, game_format), "resources_url", "left")
     return followed.select(*events.columns, "resources_url", F.coalesce("cards", F.array()).alias("cards"))
 
 

@@ -19,9 +19,8 @@ def check_form(listed: DataFrame, site: str) -> DataFrame:
     """Repair a missing final slash, and give a ``verdict`` on the lines that are no results link."""
     url = F.col("url")
     repaired = F.when(url.endswith(urls.RESULTS_SUFFIX.rstrip("/")), F.concat(url, F.lit("/"))).otherwise(url)
-    verdict = F.when(~url.startswith(site + urls.COVERAGE_PATH), "bad_prefix").when(
-        ~url.endswith(urls.RESULTS_SUFFIX), "bad_suffix"
-    )
+    has_prefix, has_suffix = url.startswith(site + urls.COVERAGE_PATH), url.endswith(urls.RESULTS_SUFFIX)
+    verdict = F.when(~has_prefix, "bad_prefix").when(~has_suffix, "bad_suffix")
     return listed.withColumn("url", repaired).withColumn("verdict", verdict)
 
 
@@ -31,9 +30,8 @@ def validate(link_lists: DataFrame, round_pages: DataFrame, site: str) -> DataFr
     A well-formed link is ``ok`` if its first round was ever fetched successfully, else ``unreachable``.
     """
     first_rounds = round_pages.where(succeeded() & F.col("url").endswith(f"{urls.RESULTS_SUFFIX}1/"))
-    reachable = first_rounds.select("url").distinct().select(
-        urls.round_address(F.col("url"))["tournament_url"].alias("url"), F.lit("ok").alias("reached")
-    )
+    tournament_url = urls.round_address(F.col("url"))["tournament_url"]
+    reachable = first_rounds.select("url").distinct().select(tournament_url.alias("url"), F.lit("ok").alias("reached"))
     checked = check_form(lines(link_lists), site).join(reachable, "url", "left")
     verdict = F.coalesce("verdict", "reached", F.lit("unreachable"))
     title = F.when(verdict == "ok", urls.tournament_title(F.col("url")))

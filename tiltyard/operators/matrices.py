@@ -45,9 +45,8 @@ def fill_grid(
     labels = cells.groupBy(*by, strip).agg(F.collect_set(column).alias("labels"))
     if strips == 1 and not by:
         labels = F.broadcast(labels)
-    rows = fan_out(cells.select(*by, row).distinct(), *by, row).selectExpr(
-        "*", f"explode(sequence(0, {strips - 1})) AS strip"
-    )
+    rows = fan_out(cells.select(*by, row).distinct(), *by, row)
+    rows = rows.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
     grid = rows.join(labels, [*by, "strip"]).select(*by, row, F.explode("labels").alias(column))
     return grid.join(cells, [*by, row, column], "left")
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tiltyard.functions.markup import Page
-from tiltyard.operators.skew import join_bulky, spread
+from tiltyard.operators.skew import cores, join_bulky, leaves_cores_idle
 
 OK = 200
 NOT_FOUND = 404
@@ -47,9 +47,8 @@ def fetch_summary(pages: DataFrame) -> DataFrame:
 
 def unsettled(wanted: DataFrame, pages: DataFrame) -> DataFrame:
     """The distinct wanted URLs that no fetch has settled, with the number of ``attempts`` so far."""
-    mentions = wanted.select("url", F.lit(True).alias("wanted"), F.lit(None).cast("int").alias("status")).unionByName(
-        pages.select("url", F.lit(False).alias("wanted"), "status")
-    )
+    fetches = pages.select("url", F.lit(False).alias("wanted"), "status")
+    mentions = fetches.unionByName(wanted.select("url", F.lit(True).alias("wanted")), allowMissingColumns=True)
     states = mentions.groupBy("url").agg(
         (F.bool_or("wanted") & (F.count_if(is_settled()) == 0)).alias("open"),
         F.count_if(~F.col("wanted")).alias("attempts"),
@@ -59,7 +58,11 @@ def unsettled(wanted: DataFrame, pages: DataFrame) -> DataFrame:
 
 def with_html(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     """Add the ``html`` of the chosen fetches from their page table."""
-    return join_bulky(fetches, spread(pages.where(succeeded()).select("fetch_id", "html"), "fetch_id"), "fetch_id")
+    bodies = pages.where(succeeded()).select("fetch_id", "html")
+    if leaves_cores_idle(bodies):
+        # Few bytes of HTML are much parsing: keep one task per core, where Spark would merge them into one.
+        return join_bulky(fetches, bodies.repartition(cores(pages), "fetch_id"), "fetch_id").coalesce(cores(pages))
+    return join_bulky(fetches, bodies, "fetch_id")
 
 
 def parse(pages: DataFrame, read: Callable[[Page], object], result_type: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiltyard.sinks.scratch import materialize
+
 DEFAULT_POLARITY = 60.0
 TOP_PLAYERS = 20
 
@@ -49,6 +51,18 @@ def with_rate_rank(frame: DataFrame, rate: str = "win_rate") -> DataFrame:
     return frame.join(F.broadcast(_ranks(frame, [rate], by=())), rate, "left").select(*frame.columns, "rank")
 
 
+def with_serial_number(frame: DataFrame, key: Sequence[str], alias: str) -> DataFrame:
+    """Number rows with distinct keys from 1, in the order of the keys.
+
+    The keys are cut into ranges that are numbered apart, and only the ranges' sizes meet in one task.
+    """
+    ranged = materialize(frame.repartitionByRange(*key).withColumn("_range", F.spark_partition_id()))
+    sizes = ranged.groupBy("_range").count()
+    offsets = sizes.selectExpr("_range", "sum(count) OVER (ORDER BY _range) - count AS _offset")
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(*key))
+    return ranged.join(offsets, "_range").select(*frame.columns, number.alias(alias))
+
+
 def names_by_place(ranked: DataFrame, name: str, by: Sequence[str], alias: str) -> DataFrame:
     """One row per group of a short ranking, with its names as an array in order of ``place``."""
     return ranked.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("place", name)))[name].alias(alias))

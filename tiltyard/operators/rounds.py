@@ -155,9 +155,8 @@ def coverage(tournaments: DataFrame, counts: DataFrame, empty_rounds: int = DEFA
         F.max(F.when(reached, F.col("round_num"))).alias("last_round"),
         F.sum(F.when(~reached, F.col("match_count"))).alias("missed_matches"),
     )
-    return tournaments.join(totals, "tournament_url", "left").fillna(
-        0, ["rounds_found", "match_count", "missed_matches"]
-    )
+    covered = tournaments.join(totals, "tournament_url", "left")
+    return covered.fillna(0, ["rounds_found", "match_count", "missed_matches"])
 
 
 def _read_seats(page: Page) -> list[list[tuple]]:

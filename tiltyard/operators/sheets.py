@@ -33,17 +33,14 @@ def records(sheets: DataFrame, required: Layout, optional: Layout | None = None)
     """
     layout = required | (optional or {})
     accepted = _with_header(spread(sheets, "sheet_id")).where(F.size(_missing(required)) == 0)
-    located = accepted.select(
-        "sheet_id", "body", *[_position(name, header).alias(name) for name, header in layout.items()]
-    )
+    located = accepted.withColumns({name: _position(name, header) for name, header in layout.items()})
+
     lines = F.array_remove(F.regexp_extract_all("body", F.lit(_RECORDS), 1), "")
-    numbered = located.select("sheet_id", *layout, F.posexplode(lines).alias("record_no", "line")).where(
-        "record_no > 0"
-    )
-    split = numbered.withColumn("fields", once(_fields(F.col("line"))))
-    texts = split.select(
-        "sheet_id", "record_no", *[_unquote(F.get("fields", F.col(name) - 1)).alias(name) for name in layout]
-    )
+    numbered = located.select("sheet_id", *layout, F.posexplode(lines).alias("record_no", "line"))
+    split = numbered.where("record_no > 0").withColumn("fields", once(_fields(F.col("line"))))
+
+    picked = [_unquote(F.get("fields", F.col(name) - 1)).alias(name) for name in layout]
+    texts = split.select("sheet_id", "record_no", *picked)
     return texts.withColumns({name: _NUMBERS.get(name, _null_if_empty)(F.col(name)) for name in layout})
 
 
@@ -78,14 +75,14 @@ def audit_matchups(matchups: DataFrame) -> DataFrame:
         for own, other in ((wins, losses), (losses, wins))
     ]
     directions = F.max(is_forward.cast("int")) + F.max((~is_forward).cast("int"))
-    pairs = matchups.fillna("", list(MATCHUP)).groupBy(*PER_SHEET, F.least(*MATCHUP), F.greatest(*MATCHUP)).agg(
+    named = matchups.fillna("", list(MATCHUP))
+    pairs = named.groupBy(*PER_SHEET, F.least(*MATCHUP), F.greatest(*MATCHUP)).agg(
         *[F.count_if(condition).alias(name) for name, condition in counts.items()],
         (F.count("*") - directions).alias("repeated"),
         ((F.count(decided) == F.count("*")) & (balances[0] | balances[1])).cast("int").alias("unbalanced_pairs"),
     )
-    return pairs.groupBy(PER_SHEET).agg(
-        *[F.sum(name).alias(name) for name in [*counts, "repeated", "unbalanced_pairs"]]
-    )
+    totals = [F.sum(name).alias(name) for name in [*counts, "repeated", "unbalanced_pairs"]]
+    return pairs.groupBy(PER_SHEET).agg(*totals)
 
 
 def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -107,9 +104,8 @@ def _position(name: str, header: str) -> Column:
 
 
 def _missing(required: Layout) -> Column:
-    return F.array_compact(
-        F.array(*[F.when(_position(name, header) == 0, header) for name, header in required.items()])
-    )
+    lacking = [F.when(_position(name, header) == 0, header) for name, header in required.items()]
+    return F.array_compact(F.array(*lacking))
 
 
 def _fields(record: Column) -> Column:

@@ -14,10 +14,19 @@ ROWS_PER_SHARD = 50_000
 MAX_HOT_KEYS = 10_000
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a table is read by so few tasks that half the cores or more would have nothing to do."""
+    return 2 * scan.rdd.getNumPartitions() <= cores(scan)
+
+
+def cores(frame: DataFrame) -> int:
+    """How many tasks the frame's session runs at once."""
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a part of a table whose few files hide much work; a large table stays as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores(scan), key) if leaves_cores_idle(scan) else scan
 
 
 def fan_out(rows: DataFrame, *key: str) -> DataFrame:
@@ -128,4 +137,4 @@ def with_history(
 
 
 def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions", None) or cores(frame))

@@ -105,9 +105,8 @@ def decklist_lookup_job(
     with JobRun(spark, "decklist_lookup", data_dir, output_dir, site=site) as run:
         listed = load_as_listed(run, site)
         listings = run.store("steps/listings", listed.listings)
-        seats = decklists.published(m.sides(listed.matches)).withColumn(
-            "position", F.struct("round_num", "row_idx", "side")
-        )
+        position = F.struct("round_num", "row_idx", "side")
+        seats = decklists.published(m.sides(listed.matches)).withColumn("position", position)
         # Of a tournament that is listed repeatedly, only the first and last line can hold a first or last entry.
         entries = (
             _popular_tournaments(listings)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltyard.functions.dates import DEFAULT_HOLDOUT_START, utc_midnight
-from tiltyard.models import archetypes, card_sets, deck_similarity, hero_recognition
+from tiltyard.models import archetypes, card_sets, deck_lineage, deck_similarity, hero_recognition
 from tiltyard.operators import cards
 from tiltyard.operators.skew import join_bulky
 from tiltyard.plans.run import JobRun
@@ -29,7 +29,7 @@ def similar_decks(spark: SparkSession, data_dir: str, threshold: float = 0.8) ->
 
 def deck_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineages of decklists that are joined by changes of a single main card."""
-    return deck_similarity.families(cards.main_decks(read_table(spark, data_dir, "deck_lists")))
+    return deck_lineage.families(cards.main_decks(read_table(spark, data_dir, "deck_lists")))
 
 
 def deck_archetypes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

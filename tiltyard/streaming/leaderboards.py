@@ -85,7 +85,7 @@ def stream_player_form(
 
 
 def advance_form(stored: DataFrame, new_sides: DataFrame) -> DataFrame:
-    """Merge new sides into the stored rows of their players. No task sees more than ten of another's results."""
+    """Merge new sides into the stored rows of their players. Each task passes on only a player's last ten."""
     results = new_sides.selectExpr("player", "played_at", "match_id", "hero", "IF(win = 1, 'W', 'L') AS result")
     known = results.unionByName(stored.select("player", F.inline("recent")))
     recent = (
