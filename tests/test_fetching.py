@@ -1,6 +1,7 @@
 """The crawl, against a made-up site that answers without any network."""
 
 import io
+from datetime import date
 from email.message import Message
 from urllib.error import HTTPError
 from urllib.parse import unquote
@@ -10,7 +11,7 @@ import pytest
 
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import SITE, results_link, row_html, seat_html, write_tables
+from tests.support.tables import SITE, fetch, results_link, row_html, seat_html, write_file, write_tables
 from tiltyard.plans.crawl import calendars, fetching
 from tiltyard.sources.site import HttpFetcher
 
@@ -49,7 +50,7 @@ def test_only_passing_failures_are_tried_again(spark):
 
 def test_a_stopped_crawl_resumes_without_asking_twice(spark, awkward, tmp_path):
     cup = results_link("cup")
-    answers = {url: fetch["html"] for url, fetch in plain.current_pages(awkward, "event_pages").items()}
+    answers = {url: page["html"] for url, page in plain.current_pages(awkward, "event_pages").items()}
     answers |= {
         f"{cup}{n}/": row_html(
             seat_html("Ann", "Ash", True, f"/d/{n}/"), seat_html("Bob", "Birch", False, ".evil.example/")
@@ -69,3 +70,17 @@ def test_a_stopped_crawl_resumes_without_asking_twice(spark, awkward, tmp_path):
     fetches = {row["url"]: row["fetches"] for row in summary if row["page_table"] != "event_pages"}
     assert fetches == {f"{cup}{n}/": 3 if n == 3 else 1 for n in range(1, 7)} | {f"{SITE}/d/1/": 1, f"{SITE}/d/3/": 1}
     assert_same_rows(calendars.tournament_cards(spark, output), plain.tournament_cards(awkward))
+
+
+def test_stale_pages_are_fetched_again_in_batches(spark, tmp_path):
+    cup, a_year = results_link("cup"), 365 * 24 * 60
+    stored = [fetch(1, f"{cup}1/", ""), fetch(2, f"{cup}2/", None, 404), fetch(3, f"{cup}3/", "", minute=a_year)]
+    write_file(tmp_path / "round_pages.parquet/batch-000000/part.parquet", "round_pages", stored)
+    write_file(tmp_path / "link_lists.parquet", "link_lists", [{"list_id": 1, "body": cup}])
+    options = {"stale_before": date(2025, 1, 1), "pages_per_batch": 1, "fetcher": fetcher_for({})}
+
+    summary = fetching.fetch_site_pages(spark, str(tmp_path), str(tmp_path), **options)
+
+    fetches = summary.where("page_table = 'round_pages'").select("url", "fetches")
+    assert dict(fetches.collect()) == {f"{cup}1/": 2, f"{cup}2/": 2, f"{cup}3/": 1}
+    assert len(list((tmp_path / "round_pages.parquet").iterdir())) == 3

@@ -2,12 +2,13 @@
 
 import sys
 from datetime import date
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import dom
+from tests.support import dom, plain
 from tiltyard.functions import dates, rates, text, urls
 from tiltyard.functions.markup import ROOT, Page, resolve_link
 
@@ -38,7 +39,8 @@ def apply(spark, expression, values) -> dict:
 
 
 def test_win_rate_rounds_like_python(spark):
-    pairs = spark.range(401).selectExpr("id AS total", "explode(sequence(0, id)) AS wins")
+    totals = spark.range(401).union(spark.range(800, 20_001, 3_200))
+    pairs = totals.selectExpr("id AS total", "explode(sequence(0, id)) AS wins")
     found = pairs.select("wins", "total", rates.win_rate(F.col("wins"), F.col("total"))).collect()
     assert all(rate == (round(wins / total * 100, 2) if total else 0) for wins, total, rate in found)
 
@@ -94,6 +96,20 @@ def test_event_date(spark):
     assert apply(spark, dates.event_date, [*expected, *unreadable]) == expected | dict.fromkeys(unreadable)
 
 
+def test_event_date_on_random_text(spark):
+    random = Random(1)
+    slots = [
+        ["", " ", "\u00a0"],
+        ["Feb", "MAY", "sep", "Sept", "Feb-", "7"],
+        [" ", " ", "\n", "", " 30-", " 7 - ", " 7–", " 30-Jun "],
+        ["1", "09", "29", "31", "0", "100", "9th", ""],
+        [", ", ",", " , Hall,\t", " "],
+        ["2024", "2025 ", "02023", "1999\n", "2024.", ""],
+    ]
+    values = {"".join(map(random.choice, slots)) for _ in range(5_000)}
+    assert apply(spark, dates.event_date, values) == {value: plain.event_date(value) for value in values}
+
+
 def test_results_url(spark):
     expected = {
         "https://host/coverage/cup/": "https://host/en/coverage/cup/results/",

@@ -65,6 +65,7 @@ def test_keyed_table_equals_a_dictionary_through_replays_and_compactions(spark,
         expected |= changes
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
         assert dict(table.changes(version).collect()) == changes
+    assert dict(KeyedTable.open(spark, str(tmp_path), ["key"]).read().collect()) == expected
     wanted = spark.createDataFrame([(key, None) for key in (1, 1, 2, 99)], PAIRS)
     assert dict(table.read(wanted).collect()) == {key: expected[key] for key in expected.keys() & {1, 2}}
     assert [folder.name[-3:] for folder in sorted(tmp_path.iterdir())] == ["hot", "ges", "ges", "hot", "ges"]

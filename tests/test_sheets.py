@@ -1,6 +1,7 @@
 """The queries and jobs over CSV sheets against brute-force versions."""
 
 from collections import Counter
+from random import Random
 from statistics import fmean, stdev
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from tests.support import plain
 from tests.support.compare import as_csv_text, assert_same_rows, pick, read_csv_folder, rows_of
+from tests.support.tables import write_tables
 from tiltyard.plans.importing import import_files
 from tiltyard.plans.sheets import hero_sheets, matchup_sheets
 
@@ -65,6 +67,23 @@ def test_sheet_rows(spark, data_dir, tmp_path, table, query, columns):
     assert all(row["reason"].startswith("no body" if row["body"] is None else "lacks ") for row in refused)
 
 
+def test_random_and_very_long_sheets_read_as_with_the_csv_module(spark, tmp_path):
+    random = Random(1)
+
+    def field(length: int) -> str:
+        text = "".join(random.choices(['"', ",", "\n", "\r\n", " ", "\\", "%", ".", "7", "7", "😀"], k=length))
+        needs_quotes = any(mark in text for mark in '",\n')
+        return '"' + text.replace('"', '""') + '"' if needs_quotes or random.random() < 0.2 else text
+
+    def body(records: int, longest: int) -> str:
+        lines = [[field(random.randint(0, longest)) for _ in range(random.randint(0, 7))] for _ in range(records)]
+        return random.choice(["\n", "\r\n"]).join(["Hero,Wins,Losses,Total Matches,Win Rate", *map(",".join, lines)])
+
+    bodies = [body(5, 3) for _ in range(300)] + [body(5_000, 3), body(3, 100_000)]
+    data_dir = write_tables(tmp_path, hero_sheets=[{"sheet_id": at, "body": text} for at, text in enumerate(bodies)])
+    assert_same_rows(hero_sheets.hero_sheet_rows(spark, data_dir), pick(all_records(data_dir, "hero_sheets"), HERO_ROW))
+
+
 def test_hero_top_bottom(spark, data_dir):
     def order(record: dict) -> tuple:
         return (

@@ -38,6 +38,7 @@ _OPTION_KINDS = {
     float: {"type": float},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     OnMalformed: {"type": OnMalformed, "choices": list(OnMalformed)},
     Choice: {"nargs": "+"},
 }

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def win_rate(wins: Column, total: Column) -> Column:
     """Percentage of wins, rounded half-even to two decimals; 0 without a decided match."""
-    return F.when(total > 0, F.bround(wins / total * 100, 2)).otherwise(0.0)
+    # format_number rounds the double's exact value. bround rounds its printed form, and sees a tie in 1/4000.
+    return F.when(total > 0, F.format_number(wins / total * 100, 2).cast("double")).otherwise(0.0)
 
 
 def wilson_interval(wins: Column, total: Column, z: float) -> tuple[Column, Column]:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltyard.operators.skew import fan_out
+from tiltyard.operators.skew import fan_out, lookup
 from tiltyard.operators.stats import MATCHUP
 from tiltyard.sinks.scratch import materialize_and_measure
 
@@ -43,11 +43,11 @@ def fill_grid(
     strips = max(1, math.ceil(measured["labels"] / strip_width))
     strip = F.pmod(F.hash(column), strips).alias("strip")
     labels = cells.groupBy(*by, strip).agg(F.collect_set(column).alias("labels"))
-    if strips == 1 and not by:
-        labels = F.broadcast(labels)
     rows = fan_out(cells.select(*by, row).distinct(), *by, row)
     rows = rows.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
-    grid = rows.join(labels, [*by, "strip"]).select(*by, row, F.explode("labels").alias(column))
+    is_one_strip = strips == 1 and not by
+    labelled = rows.join(F.broadcast(labels), "strip") if is_one_strip else lookup(rows, labels, [*by, "strip"])
+    grid = labelled.select(*by, row, F.explode("labels").alias(column))
     return grid.join(cells, [*by, row, column], "left")
 
 

@@ -19,7 +19,7 @@ ONCE = "(SELECT DISTINCT * FROM match_log)"
 SIDES = sides_of("match_log")
 SIDES_ONCE = sides_of(ONCE)
 COUNTS = "sum(win)::BIGINT AS wins, sum(loss)::BIGINT AS losses"
-_RATE = "coalesce(round_even(sum(win)::DOUBLE / nullif(sum(win + loss), 0) * 100, 2), 0) AS win_rate"
+_RATE = "coalesce(printf('%.2f', sum(win)::DOUBLE / nullif(sum(win + loss), 0) * 100)::DOUBLE, 0) AS win_rate"
 
 
 def _records(key: str, sides: str = SIDES) -> str:

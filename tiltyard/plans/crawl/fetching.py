@@ -1,11 +1,14 @@
 """Fill the page tables from the site."""
 
+import math
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiltyard.functions.dates import utc_midnight
 from tiltyard.functions.urls import CALENDAR_PATH, DEFAULT_SITE
 from tiltyard.operators import crawl, events, links, pages, rounds
 from tiltyard.sinks.filesystem import entries, make_folder, publish
@@ -13,8 +16,9 @@ from tiltyard.sinks.scratch import materialize_and_measure
 from tiltyard.sources.site import Fetcher, HttpFetcher
 from tiltyard.sources.tables import read_table, table_path
 
-# A fetch_id is its wave's number followed by this many bits that tell the wave's fetches apart.
-WAVE_SHIFT = 44
+PAGES_PER_BATCH = 10_000
+# A fetch_id is its batch's number followed by this many bits that tell the batch's fetches apart.
+BATCH_SHIFT = 44
 
 
 def fetch_site_pages(
@@ -22,24 +26,27 @@ def fetch_site_pages(
     data_dir: str,
     output_dir: str,
     site: str = DEFAULT_SITE,
+    stale_before: date | None = None,
+    pages_per_batch: int = PAGES_PER_BATCH,
     fetcher: Fetcher | None = None,
     calendars: DataFrame | None = None,
 ) -> DataFrame:
     """Fetch the listed tournaments' rounds, their decks and the calendars into page tables in ``output_dir``.
 
-    Pages are fetched in waves, each following the links that the one before found, and every wave is
-    stored before the next starts. A later run asks only for what is wanted and not yet settled, so it
-    resumes after a stop, retries failures and picks up new links. ``calendars`` holds the ``url`` of every
-    calendar; the default is the site's main one. Returns the fetches and failures of every stored URL.
+    Pages are fetched in waves, each following the links that the one before found, and are stored batch by
+    batch. A later run asks only for what is wanted and not yet settled, so it resumes after a stop, retries
+    failures and picks up new links; pages last fetched before ``stale_before`` are asked for again.
+    ``calendars`` holds the ``url`` of every calendar; the default is the site's main one. Returns the
+    fetches and failures of every stored URL.
     """
-    tables = _PageTables(spark, output_dir, site, fetcher or HttpFetcher())
+    tables = _PageTables(spark, output_dir, site, fetcher or HttpFetcher(), stale_before, pages_per_batch)
     tournaments = links.well_formed_tournaments(read_table(spark, data_dir, "link_lists"), site)
     _fetch_rounds(tables, tournaments)
     matches = rounds.matches(rounds.result_rows(tables.read("round_pages"), site))
     tables.fetch("deck_pages", crawl.deck_urls(matches))
-    _fetch_events(
-        tables, spark.createDataFrame([(site + CALENDAR_PATH,)], "url string") if calendars is None else calendars
-    )
+    if calendars is None:
+        calendars = spark.createDataFrame([(site + CALENDAR_PATH,)], "url string")
+    _fetch_events(tables, calendars)
 
     summaries = [
         pages.fetch_summary(tables.read(name)).select(F.lit(name).alias("page_table"), "url", "fetches", "failures")
@@ -50,12 +57,14 @@ def fetch_site_pages(
 
 @dataclass(frozen=True)
 class _PageTables:
-    """The page tables of one crawl. Each wave of fetches is a sub-folder of its table."""
+    """The page tables of one crawl. Each batch of fetches is a sub-folder of its table."""
 
     spark: SparkSession
     folder: str
     site: str
     fetcher: Fetcher
+    stale_before: date | None
+    pages_per_batch: int
 
     def read(self, table: str) -> DataFrame:
         """All stored fetches."""
@@ -64,20 +73,27 @@ class _PageTables:
 
     def next_id(self, table: str) -> int:
         """A ``fetch_id`` above those of all stored fetches, and the least of all coming ones."""
-        return len(entries(self.spark, table_path(self.folder, table))) << WAVE_SHIFT
+        return len(entries(self.spark, table_path(self.folder, table))) << BATCH_SHIFT
 
     def fetch(self, table: str, wanted: DataFrame, kind: str | None = None) -> DataFrame | None:
         """Fetch and store the wanted pages of the site that are not settled. Returns the wave, if there is one."""
-        stored, first_id = self.read(table), self.next_id(table)
+        fresh = self.read(table)
+        if self.stale_before:
+            fresh = fresh.where(F.col("fetched_at") >= utc_midnight(self.stale_before))
         on_site = wanted.where(F.col("url").startswith(f"{self.site}/"))
-        pending, measured = materialize_and_measure(pages.unsettled(on_site, stored).select("url"), count=F.count("*"))
-        if not measured["count"]:
-            return None
+        pending, measured = materialize_and_measure(pages.unsettled(on_site, fresh).select("url"), count=F.count("*"))
+        batches = math.ceil(measured["count"] / self.pages_per_batch)
+        batch = F.pmod(F.xxhash64("url"), batches)
+        paths = [self._fetch_batch(table, pending.where(batch == number), kind) for number in range(batches)]
+        return self.spark.read.schema(fresh.schema).parquet(*paths) if paths else None
+
+    def _fetch_batch(self, table: str, urls: DataFrame, kind: str | None) -> str:
+        first_id = self.next_id(table)
         labels = {"fetch_id": F.monotonically_increasing_id() + first_id, "kind": F.lit(kind)}
-        wave = self.fetcher(pending).withColumns(labels).select(stored.columns)
-        path = f"{table_path(self.folder, table)}/wave-{first_id >> WAVE_SHIFT:06d}"
-        publish(self.spark, path, wave.write.parquet)
-        return self.spark.read.schema(stored.schema).parquet(path)
+        fetches = self.fetcher(urls).withColumns(labels).select(self.read(table).columns)
+        path = f"{table_path(self.folder, table)}/batch-{first_id >> BATCH_SHIFT:06d}"
+        publish(self.spark, path, fetches.write.parquet)
+        return path
 
 
 def _fetch_rounds(tables: _PageTables, tournaments: DataFrame) -> None:

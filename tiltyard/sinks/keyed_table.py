@@ -36,6 +36,13 @@ class KeyedTable:
         self._schema = schema
         self._compact_after = compact_after
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, key: Sequence[str]) -> "KeyedTable":
+        """A table that a job has written, with the columns found in its files."""
+        if not (folders := entries(spark, path)):
+            raise FileNotFoundError(f"{path} holds no version of a keyed table")
+        return cls(spark, path, key, spark.read.parquet(f"{path}/{folders[-1]}").drop(_VERSION).schema)
+
     def versions(self) -> list[int]:
         """The numbers of the versions written so far, in order."""
         return list(self._folders())
