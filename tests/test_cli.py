@@ -9,11 +9,13 @@ import pytest
 
 from tests.support.compare import read_csv_folder, read_lines
 from tiltyard import cli
+from tiltyard.sources.tables import read_table
 
 
 def test_parameters_become_typed_options():
     parse = cli.build_parser().parse_args
     assert parse(["event_dates", "tables", "--as-of", "2024-02-29"]).as_of == date(2024, 2, 29)
+    assert parse(["event_dates", "tables"]).as_of == date.today()
     assert parse(["hero_stats", "tables", "--exclude-byes"]).exclude_byes is True
     assert parse(["browse_decklists", "tables", "--heroes", "A, b", "C"]).heroes == ["A, b", "C"]
     with pytest.raises(SystemExit):
@@ -25,6 +27,12 @@ def test_every_job_says_what_it_does():
     assert all(name in overview and job.__doc__ for name, job in cli.jobs().items())
 
 
+def test_a_text_file_of_links_is_imported_without_its_byte_order_mark(spark, tmp_path):
+    (tmp_path / "links.txt").write_text("first\nsecond", encoding="utf-8-sig")
+    cli.main(["import_files", str(tmp_path), "--table", "link_lists", "--pattern", str(tmp_path / "*.txt")])
+    assert [row.body for row in read_table(spark, str(tmp_path), "link_lists").collect()] == ["first\nsecond"]
+
+
 def test_a_job_runs_where_the_workers_cannot_import_the_package(awkward, tmp_path):
     program = (
         f"import sys; sys.path.append({str(Path(cli.__file__).parents[1])!r}); import tiltyard.cli; tiltyard.cli.main()"

@@ -42,6 +42,16 @@ _OPTION_KINDS = {
     OnMalformed: {"type": OnMalformed, "choices": list(OnMalformed)},
     Choice: {"nargs": "+"},
 }
+_OPTION_HELP = {
+    "output_dir": "folder for the job's files; give the same one again to resume",
+    "site": "scheme and host of the coverage site",
+    "as_of": "the day that counts as today",
+    "empty_rounds": "stop reading a tournament after so many empty rounds in a row",
+    "on_malformed": "what a result row without a name or a hero costs",
+    "min_matches": "leave out what rests on fewer matches",
+    "holdout_start": "learn from the matches before this day and test on the rest",
+    "every": "keep polling at this interval, such as '1 minute'",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -69,18 +79,23 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result-format", choices=RESULT_WRITERS, default="parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.annotation in _OPTION_KINDS:
-                is_required = parameter.default is inspect.Parameter.empty
-                need = (
-                    {"required": True}
-                    if is_required
-                    else {"default": parameter.default, "help": "default: %(default)s"}
-                )
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}", **need, **_OPTION_KINDS[parameter.annotation]
-                )
+                _add_option(command, parameter)
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    default = date.today() if parameter.name == "as_of" else parameter.default
+    is_required = default is inspect.Parameter.empty
+    shown_default = "" if is_required or default is None else " (default: %(default)s)"
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        required=is_required,
+        default=default,
+        help=_OPTION_HELP.get(parameter.name, "") + shown_default,
+        **_OPTION_KINDS[parameter.annotation],
+    )
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job in the session that ``spark-submit`` configured, or in a local one."""
     options = vars(build_parser().parse_args(arguments))

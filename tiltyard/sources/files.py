@@ -12,5 +12,8 @@ def read_files(spark: SparkSession, pattern: str, table: str) -> DataFrame:
     if table not in FILE_TABLES:
         raise ValueError(f"table must be one of {', '.join(FILE_TABLES)}, not {table}")
     path = F.col("_metadata.file_path")
+    without_byte_order_mark = F.regexp_replace("value", r"\A\ufeff", "")
     files = spark.read.text(pattern, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.xxhash64(path).alias(FILE_TABLES[table]), F.col("value").alias("body"), path.alias("path"))
+    return files.select(
+        F.xxhash64(path).alias(FILE_TABLES[table]), without_byte_order_mark.alias("body"), path.alias("path")
+    )
