@@ -23,19 +23,20 @@ def recommend(choices: DataFrame, count: int) -> DataFrame:
     The model adds up, over the player's heroes, the share of that hero's players who also play the
     candidate. Players with the same heroes get the same advice, so each repertoire is scored only once.
     """
-    players, measured = materialize_and_measure(
-        choices.groupBy("player").agg(F.sort_array(F.collect_list("hero")).alias("heroes")), count=F.count("*")
-    )
-    repertoires = fan_out(players.groupBy("heroes").count(), "heroes").withColumn("used", F.explode("heroes"))
+    players = choices.groupBy("player").agg(F.sort_array(F.collect_list("hero")).alias("heroes"))
+    players = players.withColumn("repertoire", F.to_json("heroes"))
+    players, measured = materialize_and_measure(players, count=F.count("*"))
+    repertoires = fan_out(players.groupBy("repertoire", "heroes").count(), "repertoire")
+    uses = repertoires.withColumn("used", F.explode("heroes"))
     scores = (
-        lookup(repertoires, _affinities(repertoires, measured["count"]), "used")
+        lookup(uses, _affinities(uses, measured["count"]), "used")
         .where(~F.array_contains("heroes", F.col("hero")))
-        .groupBy("heroes", "hero")
+        .groupBy("repertoire", "hero")
         .agg(F.round(F.sum("affinity"), 9).alias(MODEL), F.max("players").cast("double").alias(BASELINE))
-        .unpivot(["heroes", "hero"], [MODEL, BASELINE], "method", "score")
+        .unpivot(["repertoire", "hero"], [MODEL, BASELINE], "method", "score")
     )
-    advice = top(scores, count, [F.desc("score"), F.asc("hero")], by=["heroes", "method"])
-    return lookup(players, advice, "heroes").select("method", "player", "place", "hero")
+    advice = top(scores, count, [F.desc("score"), F.asc("hero")], by=["repertoire", "method"])
+    return lookup(players, advice, "repertoire").select("method", "player", "place", "hero")
 
 
 def hit_rates(advice: DataFrame, choices: DataFrame, later_choices: DataFrame) -> DataFrame:
@@ -49,10 +50,10 @@ def hit_rates(advice: DataFrame, choices: DataFrame, later_choices: DataFrame) -
     )
 
 
-def _affinities(repertoires: DataFrame, player_count: int) -> DataFrame:
+def _affinities(uses: DataFrame, player_count: int) -> DataFrame:
     """For each ``used`` hero and each ``hero``: the latter's ``players`` and its smoothed share of the former's."""
     shared_players = F.sum("count").alias("both")
-    together = repertoires.withColumn("hero", F.explode("heroes")).groupBy("used", "hero").agg(shared_players)
+    together = uses.withColumn("hero", F.explode("heroes")).groupBy("used", "hero").agg(shared_players)
     grid = fill_grid(together, "used", "hero").fillna(0, ["both"])
     popularity = grid.where("used = hero").select("hero", F.col("both").alias("players"))
     counts = grid.join(popularity, "hero").join(popularity.toDF("used", "users"), "used")

@@ -57,7 +57,7 @@ def density(rates: DataFrame, by: Sequence[str], points: int = DENSITY_POINTS) -
     x = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)
     distance = (x - rate) / F.col("bandwidth")
     height = count / n * F.exp(-0.5 * distance * distance) / (F.col("bandwidth") * math.sqrt(math.tau))
-    curve = kernels.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    curve = fan_out(kernels, *by).withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     return curve.groupBy(*by, "point").agg(F.max(x).alias("x"), F.sum(height).alias("density"))
 
 
@@ -73,5 +73,5 @@ def bubbles(heroes: DataFrame, by: Sequence[str]) -> DataFrame:
 def _distinct_rates(rates: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's distinct rates with their ``count`` and the group's range: few rows even for a large group."""
     group = Window.partitionBy(*by)
-    counts = fan_out(rates.where("win_rate IS NOT NULL").groupBy(*by, "win_rate").count(), *by)
+    counts = rates.where("win_rate IS NOT NULL").groupBy(*by, "win_rate").count()
     return counts.withColumns({"lo": F.min("win_rate").over(group), "hi": F.max("win_rate").over(group)})

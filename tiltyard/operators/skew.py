@@ -31,7 +31,8 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 def fan_out(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows that are about to multiply. Spark would merge partitions that are small before they do."""
-    return rows.repartition(_shuffle_partitions(rows), *key)
+    # By the key's hash, because Spark drops a repartitioning by the very key that was just aggregated on.
+    return rows.repartition(_shuffle_partitions(rows), F.xxhash64(*key))
 
 
 def join_bulky(rows: DataFrame, bulky: DataFrame, on: str | list[str]) -> DataFrame:
@@ -56,7 +57,7 @@ class HotKeys:
     """The most frequent keys of a table, each with the number of shards that its rows are salted into.
 
     For joins whose skew Spark cannot see or split: those that multiply rows, and those that feed an
-    aggregate. At most ``MAX_HOT_KEYS`` keys are listed, so every other key holds under 0.01% of
+    aggregate. At most ``MAX_HOT_KEYS`` keys are listed, so any other key is small or holds under 0.01% of
     the rows. The list only shapes the work; the join's result never depends on it.
     """
 
@@ -88,7 +89,9 @@ class HotKeys:
         # The salt comes from the row's content, so a retried task sends each row where it went before.
         salted = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), shards))
         repeated = other.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        return fan_out(salted, *self.key, "_shard").join(repeated, [*self.key, "_shard"]).drop("_shard")
+        # A stated number of partitions keeps Spark from merging shards that are small before the join.
+        shard = [*self.key, "_shard"]
+        return salted.repartition(_shuffle_partitions(rows), *shard).join(repeated, shard).drop("_shard")
 
 
 def with_history(
