@@ -63,7 +63,7 @@ def test_match_results_survive_the_csv(spark, awkward, tmp_path):
 
 
 def test_one_players_history_is_read_from_one_folder(spark, awkward, tmp_path):
-    details = rows_of(results.player_details(spark, awkward, tmp_path))
+    details = rows_of(results.player_details(spark, awkward, tmp_path, folders=5))
     for player in ("Ann", "", "x" * 320, "never seen"):
         history = results.read_player_history(spark, str(tmp_path), player)
         assert_same_rows(history, [row for row in details if row["player"] == player])

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiltyard.operators import matches as m
 from tiltyard.plans.run import JobRun
 from tiltyard.sinks import headers
-from tiltyard.sinks.formats import KeyedFiles
+from tiltyard.sinks.formats import DEFAULT_FOLDERS, KeyedFiles
 
 HISTORY_FILES = KeyedFiles(("player",), "parquet")
 
@@ -18,16 +18,18 @@ def match_results(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return results.select("match_id", "tournament", "round", *m.MATCH_FIELDS, "winning_hero")
 
 
-def player_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def player_details(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: int = DEFAULT_FOLDERS
+) -> DataFrame:
     """Every player's match history: each logged match seen from both sides.
 
-    Writes ``player_details``, from which ``read_player_history`` fetches one player's rows.
+    Writes ``player_details`` into so many ``folders``, of which ``read_player_history`` reads only one.
     """
-    with JobRun(spark, "player_details", data_dir, output_dir) as run:
+    with JobRun(spark, "player_details", data_dir, output_dir, folders=folders) as run:
         details = m.player_details(run.read("match_log")).select(
             "match_id", "side", "tournament", "round", "player", "hero", "opponent", "opponent_hero", "result"
         )
-        run.export("player_details", details, HISTORY_FILES.write)
+        run.export("player_details", details, HISTORY_FILES.writer(folders))
     return details
 
 

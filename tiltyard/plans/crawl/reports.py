@@ -14,7 +14,7 @@ from tiltyard.plans.crawl.loading import PER_TOURNAMENT, load_as_listed, load_un
 from tiltyard.plans.crawl.result_tables import ResultTables
 from tiltyard.plans.run import JobRun
 from tiltyard.sinks import headers
-from tiltyard.sinks.formats import KeyedFiles, write_json
+from tiltyard.sinks.formats import DEFAULT_FOLDERS, KeyedFiles, write_json
 
 FILE_KEY = {"file_key": "File Key"}
 PERSONAL_FILES = KeyedFiles((headers.SCOPES["tournament_url"], FILE_KEY["file_key"]), "csv")
@@ -44,7 +44,11 @@ def tournament_results_job(
 
 
 def player_files_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, site: str = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    site: str = DEFAULT_SITE,
+    folders: int = DEFAULT_FOLDERS,
 ) -> DataFrame:
     """From links and round pages to a match history per player and a matchup file per hero.
 
@@ -52,7 +56,7 @@ def player_files_job(
     text of a deck link stays in the hero's name. ``read_player_file`` and ``read_hero_file`` fetch one file.
     Returns the rows of all player files.
     """
-    with JobRun(spark, "player_files", data_dir, output_dir, site=site) as run:
+    with JobRun(spark, "player_files", data_dir, output_dir, site=site, folders=folders) as run:
         matches, _ = load_until_stop(run, valid_tournaments(run, site), site, empty_rounds=1, keep_link_text=True)
         tables = ResultTables.of(run, matches, ["tournament_url"])
         histories = tables.player_details.withColumns(
@@ -66,8 +70,8 @@ def player_files_job(
         run.export("match_results", older(tables.match_results, headers.MATCH_RESULTS))
         run.export("player_stats", older(tables.player_stats, headers.PLAYER_STATS))
         run.export("hero_stats", older(tables.hero_stats, headers.HERO_STATS))
-        run.export("hero_matchups", older(matchups, headers.HERO_MATCHUPS | FILE_KEY), PERSONAL_FILES.write)
-        run.export("player_details", older(histories, headers.PLAYER_FILE | FILE_KEY), PERSONAL_FILES.write)
+        run.export("hero_matchups", older(matchups, headers.HERO_MATCHUPS | FILE_KEY), PERSONAL_FILES.writer(folders))
+        run.export("player_details", older(histories, headers.PLAYER_FILE | FILE_KEY), PERSONAL_FILES.writer(folders))
     return histories.select(
         "tournament_url",
         "round",

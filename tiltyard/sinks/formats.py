@@ -1,6 +1,6 @@
 """File formats of the exports. A writer is a function of ``(frame, path)``; every task writes its own part."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ Writer = Callable[[DataFrame, str], None]
 
 # RFC 4180 with a header record; padding inside names is kept.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DEFAULT_FOLDERS = 16
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -44,34 +45,42 @@ class KeyedFiles:
     """A layout from which the rows of one key can be fetched without reading the whole export.
 
     A folder per player would mean billions of tiny files, and names that no file system accepts. Instead
-    a key's hash picks one of a fixed number of folders, and the files in a folder are sorted by key.
-    Spark spreads a crowded folder over several tasks and files.
+    a key's hash picks one of a chosen number of folders, and the files in a folder are sorted by key.
+    Spark spreads a crowded folder over several tasks and files. Folders are named like ``folder_of_16=3``,
+    which tells readers how many there are.
     """
 
     key: tuple[str, ...]
     file_format: str
-    folders: int = 16
 
-    def write(self, frame: DataFrame, path: str) -> None:
-        """Write the rows into the folders of their keys."""
-        placed = frame.withColumn("folder", self._folder(*map(F.col, self.key)))
-        ordered = placed.hint("rebalance", "folder").sortWithinPartitions("folder", *self.key)
-        ordered.write.partitionBy("folder").save(path, self.file_format, **self._options)
-        if not entries(frame.sparkSession, path):
-            # Without rows Spark writes no file, and a reader would find no columns.
-            frame.limit(0).write.save(f"{path}/folder=0", self.file_format, **self._options)
+    def writer(self, folders: int = DEFAULT_FOLDERS) -> Writer:
+        """A writer that puts the rows into the folders of their keys. Choose about one folder per gigabyte."""
+        column = f"folder_of_{folders}"
+
+        def write(frame: DataFrame, path: str) -> None:
+            placed = frame.withColumn(column, _folder(map(F.col, self.key), folders))
+            ordered = placed.hint("rebalance", column).sortWithinPartitions(column, *self.key)
+            ordered.write.partitionBy(column).save(path, self.file_format, **self._options)
+            if not entries(frame.sparkSession, path):
+                # Without rows Spark writes no file, and a reader would find no columns.
+                frame.limit(0).write.save(f"{path}/{column}=0", self.file_format, **self._options)
+
+        return write
 
     def fetch(self, spark: SparkSession, path: str, *values: str) -> DataFrame:
         """The rows of one key. CSV reads empty text as null, so both answer to the empty key."""
         rows = spark.read.load(path, self.file_format, **self._options)
-        rows = rows.where(F.col("folder") == self._folder(*map(F.lit, values))).drop("folder")
+        column = rows.columns[-1]
+        folders = int(column.removeprefix("folder_of_"))
+        rows = rows.where(F.col(column) == _folder(map(F.lit, values), folders)).drop(column)
         for name, value in zip(self.key, values, strict=True):
             rows = rows.where(F.col(name) == value if value else F.coalesce(name, F.lit("")) == "")
         return rows
 
-    def _folder(self, *key: Column) -> Column:
-        return F.pmod(F.xxhash64(*key), self.folders).cast("int")
-
     @property
     def _options(self) -> dict:
         return CSV_OPTIONS | {"multiLine": True} if self.file_format == "csv" else {}
+
+
+def _folder(key: Iterable[Column], folders: int) -> Column:
+    return F.pmod(F.xxhash64(*key), folders).cast("int")
