@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_same_rows, read_csv_folder, rows_of, run_sql
 from tests.support.tables import match, read_rows, write_tables
-from tiltyard.plans.archive import corrections, results, sql
+from tiltyard.plans.archive import corrections, heroes, results, sql
 from tiltyard.plans.crawl import reports
 from tiltyard.plans.run import JobRun, OutputFolderInUse
 from tiltyard.sinks.filesystem import publish
@@ -53,6 +53,19 @@ def test_an_output_folder_refuses_other_input_and_other_settings(spark, tmp_path
     assert len(read_csv_folder(output / "match_results")) == 1
 
 
+def test_a_run_that_wrote_nothing_does_not_claim_the_folder(spark, awkward, tmp_path):
+    with pytest.raises(ValueError, match="min_matches"):
+        heroes.matchup_matrix(spark, awkward, tmp_path, min_matches=0)
+    assert not heroes.matchup_matrix(spark, awkward, tmp_path, min_matches=1).isEmpty()
+
+
+def test_a_rerun_does_not_repeat_a_stored_computation(spark, awkward, tmp_path):
+    models = [spark.range(3)]
+    for _ in range(2):
+        with JobRun(spark, "training", awkward, tmp_path) as run:
+            assert run.store_result("model", models.pop).count() == 3
+
+
 def test_keyed_table_equals_a_dictionary_through_replays_and_compactions(spark, tmp_path):
     table, expected, random = (
         KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(PAIRS), compact_after=3), {}, Random(1)

@@ -33,10 +33,10 @@ def matchup_matrix(
     Writes the CSV ``matchup_matrix`` with a row per hero and a column per opposing hero.
     """
     with JobRun(spark, "matchup_matrix", data_dir, output_dir, min_matches=min_matches) as run:
-        grid = run.store("matchup_grid", matrices.matchup_grid(stats.hero_matchups(run.read("match_log")), min_matches))
-        run.export(
-            "matchup_matrix", matrices.wide(grid, ["hero"], "opponent_hero", "win_rate").sortWithinPartitions("hero")
-        )
+        matchups = stats.hero_matchups(run.read("match_log"))
+        grid = run.store_result("matchup_grid", matrices.matchup_grid, matchups, min_matches)
+        table = matrices.wide(grid, ["hero"], "opponent_hero", "win_rate")
+        run.export("matchup_matrix", table.sortWithinPartitions("hero"))
     return grid
 
 

@@ -32,16 +32,14 @@ def tournament_comparison_job(
         comparable = F.col("loaded_tournaments") >= MIN_COMPARED_TOURNAMENTS
         run.export("reports/short_lists", sizes.where(~comparable))
 
-        lines = run.store(
-            "steps/compared_lines", listed.loaded_lines.join(sizes.where(comparable), PER_LIST, "left_semi")
-        )
+        lines = listed.loaded_lines.join(sizes.where(comparable), PER_LIST, "left_semi")
+        lines = run.store("steps/compared_lines", lines)
         heroes = stats.hero_stats(listed.matches, PER_TOURNAMENT)
         combined = run.store("steps/hero_stats", _popular_tournaments(lines).join(lines, heroes))
-        run.export(
-            "combined_hero_stats", headers.with_headers(combined, headers.HERO_STATS, *PER_LIST, *PER_TOURNAMENT)
-        )
+        tagged = headers.with_headers(combined, headers.HERO_STATS, *PER_LIST, *PER_TOURNAMENT)
+        run.export("combined_hero_stats", tagged)
 
-        grid = run.store("comparison", matrices.hero_tournament_grid(combined, PER_LIST))
+        grid = run.store_result("comparison", matrices.hero_tournament_grid, combined, PER_LIST)
         for metric in matrices.COMPARISON_METRICS:
             run.export(f"{metric}_matrix", matrices.wide(grid, [*PER_LIST, "tournament"], "hero", metric))
     return grid

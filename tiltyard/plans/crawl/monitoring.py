@@ -36,9 +36,8 @@ def crawl_frontier(
     """
     with JobRun(spark, "crawl_frontier", data_dir, output_dir, site=site) as run:
         tournaments = links.well_formed_tournaments(run.read("link_lists"), site)
-        frontier = run.store(
-            "frontier", crawl.frontier(tournaments, run.read("round_pages"), run.read("deck_pages"), site)
-        )
+        page_tables = run.read("round_pages"), run.read("deck_pages")
+        frontier = run.store_result("frontier", crawl.frontier, tournaments, *page_tables, site)
         run.export("frontier_urls", frontier.select("url"), write_lines)
     return frontier
 

@@ -59,9 +59,8 @@ def player_files_job(
     with JobRun(spark, "player_files", data_dir, output_dir, site=site, folders=folders) as run:
         matches, _ = load_until_stop(run, valid_tournaments(run, site), site, empty_rounds=1, keep_link_text=True)
         tables = ResultTables.of(run, matches, ["tournament_url"])
-        histories = tables.player_details.withColumns(
-            {"file_key": file_key(F.col("player")), "player_hero": F.col("hero")}
-        )
+        keyed = {"file_key": file_key(F.col("player")), "player_hero": F.col("hero")}
+        histories = tables.player_details.withColumns(keyed)
         matchups = tables.hero_matchups.withColumn("file_key", file_key(F.col("hero")))
 
         def older(table: DataFrame, layout: headers.Layout) -> DataFrame:
@@ -72,18 +71,8 @@ def player_files_job(
         run.export("hero_stats", older(tables.hero_stats, headers.HERO_STATS))
         run.export("hero_matchups", older(matchups, headers.HERO_MATCHUPS | FILE_KEY), PERSONAL_FILES.writer(folders))
         run.export("player_details", older(histories, headers.PLAYER_FILE | FILE_KEY), PERSONAL_FILES.writer(folders))
-    return histories.select(
-        "tournament_url",
-        "round",
-        "row_idx",
-        "side",
-        "file_key",
-        "player",
-        "player_hero",
-        "opponent",
-        "opponent_hero",
-        "result",
-    )
+    seat = ["tournament_url", "round", "row_idx", "side"]
+    return histories.select(*seat, "file_key", "player", "player_hero", "opponent", "opponent_hero", "result")
 
 
 def read_player_file(spark: SparkSession, output_dir: str, tournament_url: str, key: str) -> DataFrame:
@@ -120,15 +109,18 @@ def tournament_report_job(
         run.export("hero_ranking", headers.with_headers(heroes, headers.placed(headers.HERO_STATS), *PER_TOURNAMENT))
         run.export("top_players", headers.with_headers(players, headers.placed(headers.PLAYER_STATS), *PER_TOURNAMENT))
         run.export("matchup_matrix", matrices.matchup_table(tables.hero_matchups, PER_TOURNAMENT, min_matches))
+    return _report_summary(matches, heroes, players, matrices.frequent_matchups(tables.hero_matchups, min_matches))
+
 
+def _report_summary(matches: DataFrame, heroes: DataFrame, players: DataFrame, cells: DataFrame) -> DataFrame:
+    """One row per tournament, also if all its matches are undecided and it has no heroes to rank."""
     key = list(PER_TOURNAMENT)
-    cells = matrices.frequent_matchups(tables.hero_matchups, min_matches).groupBy(key).count()
     summary = (
         matches.groupBy(key)
         .agg(F.count("*").alias("match_count"))
         .join(ranking.names_by_place(heroes, "hero", key, "hero_order"), key, "left")
         .join(ranking.names_by_place(players, "player", key, "top_players"), key, "left")
-        .join(cells, key, "left")
+        .join(cells.groupBy(key).count(), key, "left")
     )
     return summary.selectExpr(
         *key,

@@ -40,7 +40,7 @@ def deck_archetypes(spark: SparkSession, data_dir: str, output_dir: str | None =
     with JobRun(spark, "deck_archetypes", data_dir, output_dir) as run:
         played = cards.hero_decks(run.read("match_log"))
         decks = join_bulky(played, cards.whole_decks(run.read("deck_lists")), "decklist_url")
-        clustered = run.store("decks", archetypes.cluster(decks))
+        clustered = run.store_result("decks", archetypes.cluster, decks)
         run.export("archetypes", archetypes.describe(clustered), write_json)
     return clustered.select("hero", "decklist_url", F.size("cards").alias("card_count"), "archetype")
 
@@ -56,11 +56,8 @@ def hero_from_deck(
         log = run.read("match_log")
         labels = hero_recognition.sole_heroes(log.where(F.col("played_at") < utc_midnight(holdout_start)))
         decks = run.store("steps/decks", cards.main_decks(run.read("deck_lists")).join(labels, "decklist_url", "left"))
-        predicted = hero_recognition.predict_heroes(decks.where("hero IS NOT NULL"), decks.where("hero IS NULL"))
-        predictions = run.store(
-            "predictions", predicted.selectExpr("decklist_url", "size(cards) AS card_count", "predicted_hero")
-        )
-        run.export(
-            "reports/holdout_accuracy", hero_recognition.accuracy(predictions, hero_recognition.sole_heroes(log))
-        )
-    return predictions
+        training, others = decks.where("hero IS NOT NULL"), decks.where("hero IS NULL").drop("hero")
+        predictions = run.store_result("predictions", hero_recognition.predict_heroes, training, others)
+        known = hero_recognition.sole_heroes(log)
+        run.export("reports/holdout_accuracy", hero_recognition.accuracy(predictions, known))
+    return predictions.select("decklist_url", F.size("cards").alias("card_count"), "predicted_hero")

@@ -41,7 +41,7 @@ def match_outcome_model(
     """
     with JobRun(spark, "match_outcome_model", data_dir, output_dir, holdout_start=holdout_start) as run:
         log, is_training = run.read("match_log"), F.col("played_at") < utc_midnight(holdout_start)
-        model = run.store("model", strength.train_outcome_model(m.rated(log.where(is_training), *m.HEROES)))
+        model = run.store_result("model", strength.train_outcome_model, m.rated(log.where(is_training), *m.HEROES))
         scored = strength.predict_outcomes(m.rated(log.where(~is_training), *m.HEROES), model)
         predictions = run.store(
             "predictions", scored.selectExpr("match_id", "winner = p1_name AS p1_won", "p1_win_probability")

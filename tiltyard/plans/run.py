@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,7 @@ class JobRun:
         self._folder = str(output_dir or scratch_path(spark, job)).rstrip("/")
         self._pool = ThreadPoolExecutor(CONCURRENT_WRITES)
         self._writes: list[Future] = []
+        self._has_earlier_outputs = bool(entries(spark, self._folder))
         self._remember("settings", json.dumps([job, settings], default=str, sort_keys=True))
 
     def __enter__(self) -> "JobRun":
@@ -56,6 +58,12 @@ class JobRun:
         publish(self._spark, path, frame.write.parquet)
         return self._spark.read.schema(frame.schema).parquet(path)
 
+    def store_result(self, name: str, compute: Callable[..., DataFrame], *arguments) -> DataFrame:
+        """Like ``store``, for a step that works as soon as it is called, such as training. A rerun skips the call."""
+        path = f"{self._folder}/{name}"
+        publish(self._spark, path, lambda staging: compute(*arguments).write.parquet(staging))
+        return self._spark.read.parquet(path)
+
     def export(self, name: str, frame: DataFrame, writer: Writer = write_csv) -> None:
         """Write an output that no later step reads, side by side with the job's other work."""
         task = inheritable_thread_target(self._spark)(publish)
@@ -65,6 +73,9 @@ class JobRun:
     def _remember(self, subject: str, description: str) -> None:
         folder = f"{self._folder}/_run/{subject}"
         digest = hashlib.sha256(description.encode()).hexdigest()
-        if entries(self._spark, folder) not in ([], [digest]):
+        records = entries(self._spark, folder)
+        if records and records[-1].endswith(digest):
+            return
+        if records and self._has_earlier_outputs:
             raise OutputFolderInUse(f"{self._folder} was written from other {subject}; choose a new output folder")
-        make_folder(self._spark, f"{folder}/{digest}")
+        make_folder(self._spark, f"{folder}/{len(records):04d}-{digest}")
