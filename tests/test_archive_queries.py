@@ -6,9 +6,9 @@ import pytest
 
 from tests.support import plain
 from tests.support.compare import as_csv_text, assert_same_rows, read_csv_folder, rows_of, run_sql
-from tests.support.tables import read_rows
+from tests.support.tables import match, read_rows, write_tables
 from tiltyard.cli import jobs
-from tiltyard.plans.archive import decks, heroes, results, sql
+from tiltyard.plans.archive import decks, heroes, players, results, sql
 
 STATED_IN_SQL = [name for name in jobs() if hasattr(sql, name.upper())]
 
@@ -53,6 +53,19 @@ def test_win_rate_quantiles_are_within_one_point_of_rank(spark, data_dir):
         assert 100 * sum(other <= rate for other in rates[hero]) >= (percentile - 1) * players
 
 
+def test_name_variants_point_to_the_most_played_spelling(spark, tmp_path):
+    groups = [["Zoë Ash", "zoe ash", "Zoe\u0308  Ash", "ZOE-ASH"], ["O'Neil", "ONeil"]]
+    unrelated = ["Zoe Ashe", "None", "none", "", "😀", "?", "P1", "P2"]
+    names = [*groups[0], *groups[1], *unrelated, "Zoë Ash"]
+    data_dir = write_tables(tmp_path, match_log=[match(number, name, "None") for number, name in enumerate(names)])
+    expected = [
+        {"player": name, "sides": names.count(name), "usual_name": group[0], "variants": len(group)}
+        for group in groups
+        for name in group
+    ]
+    assert_same_rows(players.player_name_variants(spark, data_dir), expected)
+
+
 def test_match_results_survive_the_csv(spark, awkward, tmp_path):
     returned = as_csv_text(rows_of(results.match_results(spark, awkward, tmp_path).drop("match_id")))
     players = [f"Player {seat} {field}" for seat in (1, 2) for field in ("Name", "Hero", "Decklist")]

@@ -98,7 +98,14 @@ def test_history_is_the_same_for_hot_and_ordinary_keys(spark, strictly_earlier):
 
 
 @pytest.mark.parametrize(
-    "name", ["opponent_scouting", "result_change_history", "tournament_aggregate_job", "player_win_graph_rank"]
+    "name",
+    [
+        "opponent_scouting",
+        "result_change_history",
+        "tournament_aggregate_job",
+        "player_win_graph_rank",
+        "player_name_variants",
+    ],
 )
 def test_results_do_not_change_when_keys_count_as_hot_and_nothing_is_broadcast(
     spark, awkward, settings, monkeypatch, name

@@ -25,6 +25,11 @@ def file_key(name: Column) -> Column:
     return F.regexp_replace(name, r"[^\p{L}\p{N}]", "_")
 
 
+def loose_spelling(name: Column) -> Column:
+    """The name's letters and numbers, as text that compares without regard to case and accents."""
+    return F.collate(F.regexp_replace(name, r"[^\p{L}\p{N}]", ""), "UNICODE_CI_AI")
+
+
 def parse_count(text: Column) -> Column:
     """One to eighteen digits, perhaps padded with spaces, as a number; anything else is null."""
     return F.when(text.rlike(r"\A *+[0-9]{1,18} *+\z"), F.trim(text).cast("bigint"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltyard.functions.cards import all_cards, copies, main_cards, main_entries, named_entries
+from tiltyard.functions.dates import utc_month
 from tiltyard.functions.evaluation import once
 from tiltyard.operators import matches as m
 from tiltyard.operators.decklists import published
@@ -49,6 +50,18 @@ def card_usage(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
     return cards.select("hero", "card", "decks", deck_share.alias("deck_share"), "copies")
 
 
+def card_trend(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
+    """For each month, how many of the decks that a hero played hold each card, and their share."""
+    dated = deck_sides(log.where("played_at IS NOT NULL"))
+    played = dated.select(utc_month(F.col("played_at")).alias("month"), "hero", "decklist_url").distinct()
+    decks = join_bulky(played, whole_decks(deck_lists), "decklist_url")
+    entries = decks.select("month", "hero", F.posexplode("cards").alias("pos", "card"))
+    cards = entries.groupBy("month", "hero", "card").agg(
+        F.count("*").alias("decks"), F.count_if(F.col("pos") == 0).alias("decks_begun")
+    )
+    return cards.withColumn("deck_share", F.col("decks") / _hero_total("decks_begun", "month")).drop("decks_begun")
+
+
 def pitch_profile(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
     """The mean number of copies that a hero's main decks hold in each section, and that section's share."""
     main = _with_cards(deck_lists, named_entries(main_entries(F.col("cards"))))
@@ -87,5 +100,5 @@ def _with_cards(deck_lists: DataFrame, cards: Column) -> DataFrame:
     return decks.where(F.size("cards") > 0)
 
 
-def _hero_total(column: str) -> Column:
-    return F.sum(column).over(Window.partitionBy("hero"))
+def _hero_total(column: str, *within: str) -> Column:
+    return F.sum(column).over(Window.partitionBy("hero", *within))

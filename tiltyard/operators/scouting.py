@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiltyard.functions.text import loose_spelling
 from tiltyard.operators import matches as m
-from tiltyard.operators.skew import HotKeys, with_history
+from tiltyard.operators.skew import HotKeys, lookup, with_history
 
 
 def head_to_head(log: DataFrame) -> DataFrame:
@@ -50,3 +51,13 @@ def hero_switches(histories: DataFrame) -> DataFrame:
     known = histories.where((F.col("previous_hero") != m.UNKNOWN_HERO) & (F.col("hero") != m.UNKNOWN_HERO))
     flows = known.groupBy("previous_hero", "hero").agg(F.count("*").alias("entries"))
     return flows.withColumn("share", F.col("entries") / F.sum("entries").over(Window.partitionBy("previous_hero")))
+
+
+def name_variants(log: DataFrame) -> DataFrame:
+    """The names that are spelled almost like another, with their ``sides`` and the group's ``usual_name``."""
+    names = m.sides(log).where(F.col("player") != m.BYE).groupBy("player").agg(F.count("*").alias("sides"))
+    spelled = names.withColumn("spelling", loose_spelling(F.col("player"))).where(F.length("spelling") > 0)
+    groups = spelled.groupBy("spelling").agg(
+        F.min_by("player", F.struct(-F.col("sides"), "player")).alias("usual_name"), F.count("*").alias("variants")
+    )
+    return lookup(spelled, groups.where("variants > 1"), "spelling").drop("spelling")

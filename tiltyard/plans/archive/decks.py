@@ -53,6 +53,11 @@ def card_usage_by_hero(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.card_usage(read_table(spark, data_dir, "match_log"), read_table(spark, data_dir, "deck_lists"))
 
 
+def card_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow from month to month which cards each hero's decks take up and drop."""
+    return cards.card_trend(read_table(spark, data_dir, "match_log"), read_table(spark, data_dir, "deck_lists"))
+
+
 def hero_pitch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each hero's main decks divide their cards among the resource values."""
     return cards.pitch_profile(read_table(spark, data_dir, "match_log"), read_table(spark, data_dir, "deck_lists"))

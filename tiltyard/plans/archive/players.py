@@ -35,3 +35,8 @@ def opponent_scouting(spark: SparkSession, data_dir: str) -> DataFrame:
 def hero_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hero players bring to a tournament after playing another: how loyal they are and where they go."""
     return scouting.hero_switches(opponent_scouting(spark, data_dir))
+
+
+def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that differ only in case, accents, spacing or punctuation, and so may split one player's record."""
+    return scouting.name_variants(read_table(spark, data_dir, "match_log"))

@@ -19,6 +19,7 @@ ONCE = "(SELECT DISTINCT * FROM match_log)"
 SIDES = sides_of("match_log")
 SIDES_ONCE = sides_of(ONCE)
 COUNTS = "sum(win)::BIGINT AS wins, sum(loss)::BIGINT AS losses"
+_MONTH = "date_trunc('month', make_timestamp(epoch_us(played_at)))::DATE AS month"
 _RATE = "coalesce(printf('%.2f', sum(win)::DOUBLE / nullif(sum(win + loss), 0) * 100)::DOUBLE, 0) AS win_rate"
 
 
@@ -114,8 +115,7 @@ HERO_WIN_RATE_INTERVALS = f"""
 
 HERO_MONTHLY_TREND = f"""
     WITH months AS (
-        SELECT date_trunc('month', make_timestamp(epoch_us(played_at)))::DATE AS month, hero,
-               count(*) AS appearances, {COUNTS}
+        SELECT {_MONTH}, hero, count(*) AS appearances, {COUNTS}
         FROM {SIDES} WHERE played_at IS NOT NULL AND hero <> '' GROUP BY 1, 2),
     shares AS (SELECT *, appearances / sum(appearances) OVER (PARTITION BY month) AS share FROM months)
     SELECT this.*, coalesce(earlier.share, 0) AS previous_share
@@ -220,6 +220,14 @@ CARD_USAGE_BY_HERO = f"""
     SELECT hero, card, count(*) AS decks, count(*) / all_decks AS deck_share, sum(copies)::BIGINT AS copies
     FROM held JOIN totals USING (hero) GROUP BY hero, card, all_decks"""
 
+CARD_MONTHLY_TREND = f"""
+    WITH played AS (SELECT DISTINCT {_MONTH}, hero, decklist_url FROM {SIDES}
+                    WHERE hero <> '' AND played_at IS NOT NULL),
+    held AS (SELECT * FROM played JOIN {_DECK_CARDS} USING (decklist_url)),
+    totals AS (SELECT month, hero, count(DISTINCT decklist_url) AS all_decks FROM held GROUP BY month, hero)
+    SELECT month, hero, card, count(*) AS decks, count(*) / all_decks AS deck_share
+    FROM held JOIN totals USING (month, hero) GROUP BY month, hero, card, all_decks"""
+
 HERO_PITCH_PROFILE = f"""
     WITH held AS (
         SELECT hero, decklist_url, entry.section AS section, {_COPIES} AS copies
