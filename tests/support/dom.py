@@ -63,6 +63,8 @@ class _Builder(HTMLParser):
     def handle_comment(self, data):
         self.current.children.append(None)
 
+    handle_decl = handle_comment
+
     def handle_data(self, data):
         children = self.current.children
         if self.current.name not in ("script", "style"):

@@ -4,7 +4,7 @@ import sys
 from datetime import date
 from random import Random
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -126,6 +126,7 @@ def test_a_link_that_is_no_url_resolves_to_nothing():
 
 
 @settings(max_examples=500, deadline=None, database=None)
+@example("<div> one <!DOCTYPE html> one ")
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_page_agrees_with_the_standard_parser(html):
     page, tree = Page("", html), dom.parse(html)
