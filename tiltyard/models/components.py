@@ -1,11 +1,12 @@
 """Connected components of a graph of any size and shape.
 
-Each pass lets every task merge the edges it holds and name each piece after its least node. A node that
+Each pass lets every task merge the edges it is dealt and name each piece after its least node. A node that
 turns up in several pieces ties their names together, and those ties are the next pass's much smaller
 graph. Long chains shrink by a constant factor per pass, and a hub costs one row per task.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,54 +15,76 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltyard.operators.skew import lookup
-from tiltyard.sinks.scratch import materialize, materialize_and_measure
+from tiltyard.sinks.scratch import discard, materialize, materialize_and_measure
 
+EDGES_IN_MEMORY = 1 << 20
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node``, ``component`` and ``size`` for the text columns ``a`` and ``b``.
+
+def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
+    """``node``, ``component`` and ``size`` for the columns ``a`` and ``b``, which hold texts or numbers.
 
     A component is named after its least node. A node without neighbours needs an edge to itself.
+    A task holds ``edges_in_memory`` edges and one Arrow batch at most.
     """
-    passes = []
+    passes, ties = [], edges.select("a", "b")
     while True:
-        pieces, measured = materialize_and_measure(_merge_locally(edges), ties=F.count_if(F.expr("piece != component")))
-        passes.append(pieces.where("is_first").select("node", "component"))
+        merged = _merge_locally(_gather_neighbours(ties.distinct(), seed=len(passes)), edges_in_memory)
+        pieces, measured = materialize_and_measure(merged, ties=F.count_if(F.expr("piece != component")))
+        passes.append(pieces)
         if not measured["ties"]:
             break
-        ties = pieces.where("piece != component").selectExpr("piece AS a", "component AS b").distinct()
-        edges = _gather_neighbours(ties, seed=len(passes))
+        ties = pieces.where("piece != component").selectExpr("piece AS a", "component AS b")
 
-    labels = passes.pop()
+    stored = passes.pop()
+    labels = stored.where("is_first").select("node", "component")
     for earlier in reversed(passes):
-        renamed = earlier.join(labels.toDF("component", "merged"), "component", "left")
+        renamed = earlier.where("is_first").join(labels.toDF("component", "merged"), "component", "left")
         labels = materialize(renamed.select("node", F.coalesce("merged", "component").alias("component")))
+        discard(stored, earlier)
+        stored = labels
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
     return lookup(labels, sizes, "component").select("node", "component", "size")
 
 
+def join_pieces(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given the least node of each node's piece, the same after adding the edges between ``a`` and ``b``."""
+    while not np.array_equal(left := least[a], right := least[b]):
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(shortcut := least[least], least):
+            least = shortcut
+    return least
+
+
 def _gather_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Send each edge to one of its ends, picked afresh in every pass; Spark splits the share of a hub."""
     home = F.least(F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
     return edges.withColumn("home", home).hint("rebalance", "home").drop("home")
 
 
-def _merge_locally(edges: DataFrame) -> DataFrame:
-    pieces = edges.select("a", "b").mapInArrow(_name_pieces, "node string, piece string")
+def _merge_locally(edges: DataFrame, edges_in_memory: int) -> DataFrame:
+    kind = edges.schema["a"].dataType.simpleString()
+    pieces = edges.mapInArrow(partial(_name_pieces, edges_in_memory), f"a {kind}, b {kind}").toDF("node", "piece")
     by_name = Window.partitionBy("node").orderBy("piece")
     return pieces.withColumns(
         {"component": F.first("piece").over(by_name), "is_first": F.row_number().over(by_name) == 1}
     )
 
 
-def _name_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (held := list(batches)):
-        return
-    ends = pa.chunked_array([batch[end] for end in ("a", "b") for batch in held])
+def _name_pieces(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold the edges into one per node whenever they reach the limit, and let them go if that frees too little."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= limit:
+            held = [_stars(held)]
+            if 2 * len(held[0]) > limit:
+                yield held.pop()
+    if held:
+        yield _stars(held)
+
+
+def _stars(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.chunked_array([batch[end] for end in ("a", "b") for batch in edges])
     nodes = ends.unique().sort()
-    a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-    least = np.arange(len(nodes))
-    while not np.array_equal(least[a], least[b]):
-        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
-        while not np.array_equal(shortcut := least[least], least):
-            least = shortcut
-    yield pa.record_batch({"node": nodes, "piece": nodes.take(least)})
+    least = join_pieces(np.arange(len(nodes)), *np.split(pc.index_in(ends, nodes).to_numpy(), 2))
+    return pa.record_batch({"a": nodes, "b": nodes.take(least)})

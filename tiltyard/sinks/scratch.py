@@ -50,9 +50,10 @@ def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataF
     return table, observation.get
 
 
-def discard(table: DataFrame) -> None:
-    """Free the folder that ``materialize`` made for this very table, once nothing will read it again."""
-    if table not in _own_folders:
-        raise ValueError("only a table returned by materialize can be discarded")
-    filesystem, location = locate(table.sparkSession, _own_folders.pop(table))
-    filesystem.delete(location, True)
+def discard(*tables: DataFrame) -> None:
+    """Free the folders that ``materialize`` made for these very tables, once nothing will read them again."""
+    for table in tables:
+        if table not in _own_folders:
+            raise ValueError("only a table returned by materialize can be discarded")
+        filesystem, location = locate(table.sparkSession, _own_folders.pop(table))
+        filesystem.delete(location, True)
