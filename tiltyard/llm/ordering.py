@@ -1,5 +1,6 @@
 """Positions in the whole corpus, from two passes of prefix sums and without a global window."""
 
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -17,5 +18,9 @@ def partition_start(stored: DataFrame, size: str) -> Column:
     """The total ``size`` of all rows whose ``partition`` number is lower. One sum per partition is collected."""
     totals = dict(stored.groupBy("partition").sum(size).collect())
     starts = accumulate((totals.get(partition, 0) for partition in range(max(totals, default=0))), initial=0)
-    # As one string the list reaches the JVM in a single call, and Spark folds it into a constant.
-    return F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>")[F.col("partition")]
+    return constant_array(starts)[F.col("partition")]
+
+
+def constant_array(numbers: Iterable[int]) -> Column:
+    """One or more integers as a constant. As one string they reach the JVM in a single call."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")

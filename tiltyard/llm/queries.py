@@ -1,14 +1,18 @@
 """Each operator applied to a whole input table, with digests in place of bulky output."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltyard.llm.corpus import read_input
+from tiltyard.llm.decontamination import flag_contaminated
 from tiltyard.llm.packing import pack
+from tiltyard.llm.secret_scan import find_secrets
+from tiltyard.llm.simhash import near_duplicate_groups
 from tiltyard.llm.suffix_dedup import remove_repeats
 from tiltyard.llm.token_counts import count_tokens
 from tiltyard.llm.token_store import read_tokens, write_tokens
 from tiltyard.llm.tokenizer import tokenizer_path
+from tiltyard.llm.toxicity import judge_toxicity
 from tiltyard.operators.skew import spread
 from tiltyard.sinks.scratch import scratch_path
 
@@ -17,6 +21,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 1024
 PACKED_END_ID = 2
 STORED_END_ID = 1
+FOLDS = 5
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -25,6 +30,13 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the least id among the near copies that it is linked to."""
+    return near_duplicate_groups(_documents(spark, data_dir)).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     documents = read_input(spark, data_dir, "documents")
@@ -45,6 +57,46 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, of how many items, and the largest share of one."""
+    flagged = flag_contaminated(_documents(spark, data_dir), read_input(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", F.size("item_ids").cast("long").alias("n_items"), "item_share")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned without the held-out fifth, and the verdict for its language."""
+    return judge_toxicity(_documents(spark, data_dir), training_labels(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learned from. A fifth, chosen by a checksum of the id, is kept for evaluation."""
+    return read_input(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the counts and a digest of the secrets of known form, and all spans as ``kind:start:end``."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    return find_secrets(read_input(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != "random")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def stored_tokens(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -57,3 +109,7 @@ def stored_tokens(
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "documents"), "doc_id")
+
+
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
