@@ -25,7 +25,7 @@ def families(decks: DataFrame) -> DataFrame:
     shared = materialize(lookup(signed, signed.groupBy(_HALVES).count().where("count > 1"), _HALVES))
     first_signers = shared.groupBy(_HALVES).agg(F.min("decklist_url").alias("first_url"))
     ties = lookup(shared, first_signers, _HALVES).selectExpr("decklist_url AS a", "first_url AS b")
-    edges = ties.union(decks.select("decklist_url", "decklist_url")).distinct().hint("rebalance", "b")
+    edges = ties.union(decks.select("decklist_url", "decklist_url"))
     return connected_components(edges).toDF("decklist_url", "family", "family_size")
 
 

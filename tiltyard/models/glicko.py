@@ -1,8 +1,8 @@
 """Ratings by the Glicko system (Glickman, 1999), with calendar months as rating periods.
 
 A month depends on the one before, so the months run in turn. Within a month all players are updated at
-once: its matches are joined to the ratings on both sides and summed per player. Every rating is stored
-with the month in which its player plays next, so a month touches none of the players who sit it out.
+once: its matches are joined to the ratings on both sides and summed per player. Every rating is filed
+under the month in which its player plays next, so a month touches none of the players who sit it out.
 """
 
 import math
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tiltyard.functions.dates import utc_month
 from tiltyard.sinks.filesystem import make_folder
-from tiltyard.sinks.scratch import materialize, scratch_path
+from tiltyard.sinks.scratch import discard, materialize, scratch_path
 
 INITIAL_RATING = 1500.0
 INITIAL_DEVIATION = 350.0
@@ -47,8 +47,7 @@ _RATE_MONTH = f"""
                1 / (1 / max(variance) + {Q * Q}D * sum(g * g * expected * (1 - expected))) AS variance
         FROM foreseen GROUP BY player)
     SELECT player, month, next_month, match_count, rating + {Q}D * variance * surprise AS rating, variance
-    FROM summed JOIN {{players}} USING (player)
-    SORT BY next_month"""
+    FROM summed JOIN {{players}} USING (player)"""
 
 
 def rating_history(rated: DataFrame) -> DataFrame:
@@ -63,11 +62,13 @@ def rating_history(rated: DataFrame) -> DataFrame:
     folder = scratch_path(spark, "ratings")
     make_folder(spark, folder)
     for (month,) in sorted(players.select("month").distinct().collect()):
+        make_folder(spark, due := f"{folder}/due={month}")
         spark.sql(
             _RATE_MONTH,
             games=games.where(f"month = DATE '{month}'"),
             players=players.where(f"month = DATE '{month}'"),
-            ratings=spark.read.schema(_RATINGS).parquet(folder).where(f"next_month = DATE '{month}'"),
-        ).write.parquet(folder, mode="append")
-    history = spark.read.schema(_RATINGS).parquet(folder)
+            ratings=spark.read.schema(_RATINGS).parquet(due),
+        ).withColumn("due", F.col("next_month")).write.parquet(folder, mode="append", partitionBy="due")
+    discard(games, players)
+    history = spark.read.schema(_RATINGS).parquet(folder, recursiveFileLookup=True)
     return history.selectExpr("player", "month", "match_count", "rating", "sqrt(variance) AS deviation")

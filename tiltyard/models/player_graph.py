@@ -7,7 +7,7 @@ from tiltyard.models.components import connected_components
 from tiltyard.operators.matches import BYE
 from tiltyard.operators.skew import HotKeys
 from tiltyard.operators.stats import add_results
-from tiltyard.sinks.scratch import materialize, materialize_and_measure
+from tiltyard.sinks.scratch import discard, materialize, materialize_and_measure
 
 DAMPING = 0.85
 STEPS_PER_SWEEP = 13
@@ -33,7 +33,7 @@ def win_graph_rank(rated: DataFrame) -> DataFrame:
         defeats.selectExpr("stack(2, winner, count, 0L, loser, 0L, count) AS (player, wins, losses)")
         .groupBy("player")
         .agg(*add_results())
-        .withColumn("id", F.monotonically_increasing_id())
+        .withColumns({"id": F.monotonically_increasing_id(), "score": F.lit(1.0)})
     )
     passed_on = (
         defeats.join(players.selectExpr("player AS loser", "id", "losses"), "loser")
@@ -48,9 +48,9 @@ def win_graph_rank(rated: DataFrame) -> DataFrame:
 
     # A sweep shrinks the error at least by this factor, so its change tells how much error is left.
     shrinkage = DAMPING**STEPS_PER_SWEEP
-    ranked = players.selectExpr("id", "player", "wins", "1D AS score")
+    ranked = players
     while True:
-        scores = ranked
+        scores = before = ranked
         for _ in range(STEPS_PER_SWEEP):
             # The links are shuffled once per sweep, and each step's scores arrive partitioned like them.
             scores = frequent_losers.join(links, scores.hint("shuffle_hash")).groupBy(receiver).agg(received)
@@ -59,5 +59,7 @@ def win_graph_rank(rated: DataFrame) -> DataFrame:
             change=F.expr("coalesce(max(abs(before / score - 1)), 0)"),
             total=F.expr("coalesce(sum(score), 1)"),
         )
+        discard(before)
         if sweep["change"] * shrinkage / (1 - shrinkage) <= RELATIVE_ERROR:
+            discard(defeats, links)
             return ranked.select("player", "wins", (F.col("score") / sweep["total"]).alias("score"))

@@ -11,6 +11,7 @@ from tiltyard.operators import cards
 from tiltyard.operators.skew import join_bulky
 from tiltyard.plans.run import JobRun
 from tiltyard.sinks.formats import write_json
+from tiltyard.sinks.scratch import materialize_result
 from tiltyard.sources.tables import read_table
 
 
@@ -24,12 +25,13 @@ def frequent_card_sets(
 
 def similar_decks(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """The pairs of decklists whose main cards are copies or near copies of each other."""
-    return deck_similarity.similar_pairs(cards.main_decks(read_table(spark, data_dir, "deck_lists")), threshold)
+    decks = cards.main_decks(read_table(spark, data_dir, "deck_lists"))
+    return materialize_result(spark, deck_similarity.similar_pairs, decks, threshold)
 
 
 def deck_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineages of decklists that are joined by changes of a single main card."""
-    return deck_lineage.families(cards.main_decks(read_table(spark, data_dir, "deck_lists")))
+    return materialize_result(spark, deck_lineage.families, cards.main_decks(read_table(spark, data_dir, "deck_lists")))
 
 
 def deck_archetypes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

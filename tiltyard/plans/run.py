@@ -8,9 +8,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tiltyard.sinks.filesystem import entries, fingerprint, make_folder, publish
+from tiltyard.sinks.filesystem import entries, fingerprint, make_folder, publish, stored_bytes
 from tiltyard.sinks.formats import Writer, write_csv
-from tiltyard.sinks.scratch import scratch_path
+from tiltyard.sinks.scratch import scratch_path, temporary_tables
 from tiltyard.sources.tables import read_table, table_path
 
 CONCURRENT_WRITES = 6
@@ -52,6 +52,10 @@ class JobRun:
         self._remember(table, fingerprint(self._spark, table_path(self._data_dir, table)))
         return frame
 
+    def input_bytes(self, table: str) -> int:
+        """The stored size of one of the input tables."""
+        return stored_bytes(self._spark, table_path(self._data_dir, table))
+
     def store(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table now and return the stored rows, for later steps to build on."""
         path = f"{self._folder}/{name}"
@@ -60,8 +64,13 @@ class JobRun:
 
     def store_result(self, name: str, compute: Callable[..., DataFrame], *arguments) -> DataFrame:
         """Like ``store``, for a step that works as soon as it is called, such as training. A rerun skips the call."""
+
+        def write(staging: str) -> None:
+            with temporary_tables(self._spark):
+                compute(*arguments).write.parquet(staging)
+
         path = f"{self._folder}/{name}"
-        publish(self._spark, path, lambda staging: compute(*arguments).write.parquet(staging))
+        publish(self._spark, path, write)
         return self._spark.read.parquet(path)
 
     def export(self, name: str, frame: DataFrame, writer: Writer = write_csv) -> None:

@@ -1,6 +1,9 @@
 """Intermediate tables in the folder that all executors share."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -11,6 +14,7 @@ from tiltyard.sinks.filesystem import locate
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_folders_of_step: ContextVar[list[str]] = ContextVar("folders_of_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +44,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None, partition_b
     frame.write.parquet(path, partitionBy=partition_by)
     table = spark.read.schema(frame.schema).parquet(path)
     _own_folders[table] = path
+    _folders_of_step.get([]).append(path)
     return table
 
 
@@ -50,10 +55,35 @@ def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataF
     return table, observation.get
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that this thread materializes inside the block, when the block ends."""
+    outer_step = _folders_of_step.set(folders := [])
+    try:
+        yield
+    finally:
+        _folders_of_step.reset(outer_step)
+        for folder in folders:
+            _delete(spark, folder)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize what a function returns, and free all the tables that it materialized on the way."""
+    with temporary_tables(spark):
+        result = materialize(compute(*arguments))
+        own_folder = _folders_of_step.get().pop()
+    _folders_of_step.get([]).append(own_folder)
+    return result
+
+
 def discard(*tables: DataFrame) -> None:
     """Free the folders that ``materialize`` made for these very tables, once nothing will read them again."""
     for table in tables:
         if table not in _own_folders:
             raise ValueError("only a table returned by materialize can be discarded")
-        filesystem, location = locate(table.sparkSession, _own_folders.pop(table))
-        filesystem.delete(location, True)
+        _delete(table.sparkSession, _own_folders.pop(table))
+
+
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    filesystem, location = locate(spark, own_folder)
+    filesystem.delete(location, True)
