@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import re
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
@@ -51,6 +52,19 @@ def read_csv_folder(folder: Path) -> list[dict]:
     return records
 
 
+def assert_matrix(folder: Path, cells: list[dict], rows: str, column: str, value: str) -> None:
+    """The wide CSV holds exactly these cells, each in the line of its row labels and under its own hero's header."""
+    written = [
+        labels | {column: re.sub(r"^\(no hero\)$| \(\d+\)$", "", header), value: float(text)}
+        for line in read_csv_folder(folder)
+        for labels in pick([line], rows)
+        for header, text in line.items()
+        if text and header not in labels
+    ]
+    labelled = zip(as_csv_text(pick(cells, f"{rows} {column}")), pick(cells, value))
+    assert_same_rows(written, [labels | figure for labels, figure in labelled])
+
+
 def read_json_folder(folder: Path) -> list[dict]:
     return [json.loads(line) for line in read_lines(folder, "json")]
 

@@ -192,11 +192,13 @@ def test_player_communities(spark, data_dir):
     assert sorted(map(tuple, player_ratings.player_communities(spark, data_dir).collect())) == sorted(expected)
 
 
-def test_components_of_long_chains_and_a_hub_spread_over_many_tasks(spark, settings):
+@pytest.mark.parametrize("edges_in_memory", [60, 1_000_000])
+def test_components_of_long_chains_and_a_hub_spread_over_many_tasks(spark, settings, edges_in_memory):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"})
     links = [(f"chain{n:04}", f"chain{n + 1:04}") for n in range(600) if n != 400]
     links += [("z-hub", f"leaf{n}") for n in range(300)] + [("alone", "alone"), ("😀", "Ａ")]
-    found = connected_components(spark.createDataFrame(links, "a string, b string").repartition(8))
+    found = connected_components(spark.createDataFrame(links, "a string, b string"), edges_in_memory)
     assert sorted(map(tuple, found.collect())) == sorted(flood_fill({node for link in links for node in link}, links))
 
 
@@ -221,7 +223,8 @@ def test_metagame_equilibrium(spark, data_dir):
         assert row.share >= 0 and row.edge <= 0.002
 
 
-def test_outcome_model_scores_every_held_out_match(spark, data_dir, tmp_path):
+def check_outcome_model(spark, data_dir, tmp_path) -> float:
+    """Check that every held-out match is scored and reported; return the log loss."""
     dated = [side for side in rated_wins(data_dir) if side["played_at"]]
     held_out = {side["match_id"]: side["side"] == 1 for side in dated if side["played_at"] >= HOLDOUT}
 
@@ -231,7 +234,15 @@ def test_outcome_model_scores_every_held_out_match(spark, data_dir, tmp_path):
     assert all(0 < row.p1_win_probability < 1 for row in found)
     loss = sum(-math.log(chance if won else 1 - chance) / len(found) for _, won, chance in found)
     assert float(read_csv_folder(tmp_path / "reports/holdout_loss")[0]["log_loss"] or 0) == pytest.approx(loss)
-    assert loss <= 0.675 or len(found) < 1_000 or len(dated) - len(found) < 10_000
+    return loss
+
+
+def test_outcome_model_scores_every_held_out_match(spark, data_dir, tmp_path):
+    check_outcome_model(spark, data_dir, tmp_path)
+
+
+def test_outcome_model_predicts_the_large_archive(spark, supplied_tables, tmp_path):
+    assert 0 < check_outcome_model(spark, str(supplied_tables / "sf0.1"), tmp_path) <= 0.675
 
 
 def test_outcome_model_learns_from_the_past_alone(spark, tmp_path):
@@ -276,8 +287,12 @@ def check_recommendations(spark, data_dir, output_dir) -> tuple[int, int, int]:
 
 
 def test_hero_recommendations(spark, data_dir, tmp_path):
-    checked, hits, baseline = check_recommendations(spark, data_dir, tmp_path)
-    assert hits > baseline or checked < 1_000
+    check_recommendations(spark, data_dir, tmp_path)
+
+
+def test_recommendations_beat_popularity_on_the_large_archive(spark, supplied_tables, tmp_path):
+    _, hits, baseline = check_recommendations(spark, str(supplied_tables / "sf0.1"), tmp_path)
+    assert hits > baseline
 
 
 def test_recommendations_find_tastes_that_popularity_misses(spark, tmp_path):
@@ -344,7 +359,7 @@ def test_deck_families(spark, data_dir):
     )
 
 
-def test_deck_archetypes(spark, data_dir, tmp_path):
+def check_deck_archetypes(spark, data_dir, tmp_path):
     decks = card_sets(data_dir, section_prefix="")
     played = {(side["hero"], side["decklist_url"]) for side in plain.sides(read_rows(data_dir, "match_log"))}
     expected = [(hero, url, len(decks[url])) for hero, url in played if hero and url in decks]
@@ -369,6 +384,14 @@ def test_deck_archetypes(spark, data_dir, tmp_path):
     assert all(row["typical_cards"] for row in described)
 
 
+def test_deck_archetypes(spark, data_dir, tmp_path):
+    check_deck_archetypes(spark, data_dir, tmp_path)
+
+
+def test_deck_archetypes_of_the_large_archive(spark, supplied_tables, tmp_path):
+    check_deck_archetypes(spark, str(supplied_tables / "sf0.1"), tmp_path)
+
+
 def check_hero_from_deck(spark, data_dir, output_dir) -> tuple[int, float]:
     """Check the predictions and their report; return the number of training decks and the accuracy."""
     decks, early, ever = card_sets(data_dir), defaultdict(set), defaultdict(set)
@@ -394,8 +417,12 @@ def check_hero_from_deck(spark, data_dir, output_dir) -> tuple[int, float]:
 
 
 def test_hero_from_deck(spark, data_dir, tmp_path):
-    training_decks, accuracy = check_hero_from_deck(spark, data_dir, tmp_path)
-    assert accuracy >= 0.85 or training_decks < 1_000
+    check_hero_from_deck(spark, data_dir, tmp_path)
+
+
+def test_heroes_are_recognised_in_the_large_archive(spark, supplied_tables, tmp_path):
+    _, accuracy = check_hero_from_deck(spark, str(supplied_tables / "sf0.1"), tmp_path)
+    assert accuracy >= 0.85
 
 
 @pytest.mark.parametrize("heroes", [1, 4])

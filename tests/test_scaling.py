@@ -11,11 +11,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_matrix, assert_same_rows, rows_of, run_sql
 from tests.support.tables import START
 from tiltyard.cli import jobs
 from tiltyard.operators import matrices, ranking, rounds, skew
 from tiltyard.plans.archive import heroes, players, sql, tournaments
+from tiltyard.sinks.formats import write_csv
 from tiltyard.sinks.scratch import materialize_and_measure
 from tiltyard.sources.tables import read_table
 
@@ -45,7 +46,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of(tournaments.top_players_by_tournament(spark, awkward)))
 
 
-def test_html_is_read_and_parsed_once_and_never_broadcast(spark, awkward):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_html_is_read_and_parsed_once_and_never_broadcast(spark, awkward, monkeypatch, is_small):
+    monkeypatch.setattr("tiltyard.operators.pages.leaves_cores_idle", lambda _: is_small)
     plan = plan_of(rounds.matches(rounds.result_rows(read_table(spark, awkward, "round_pages"), "")))
     assert plan.count("MapInArrow") == len(re.findall(r"FileScan parquet \[[^\]]*html", plan)) == 1
     assert "Broadcast" not in plan
@@ -128,13 +131,18 @@ def test_serial_numbers_run_on_across_tasks(spark, settings):
     assert dict(numbered.collect()) == {key: key + 1 for key in range(100)}
 
 
-def test_a_matrix_with_too_many_columns_stays_whole(spark):
+def test_a_grid_of_several_strips_is_whole(spark):
     cells = spark.createDataFrame([(f"r{n % 3}", f"c{n}", n) for n in range(7)], "row string, column string, value int")
     grid = matrices.fill_grid(cells, "row", "column", strip_width=2).collect()
     assert sorted(map(tuple, grid)) == [
         (f"r{r}", f"c{n}", n if n % 3 == r else None) for r, n in product(range(3), range(7))
     ]
-    assert_same_rows(matrices.wide(cells, ["row"], "column", "value", max_columns=6), rows_of(cells))
+
+
+def test_a_matrix_of_over_a_thousand_heroes_is_still_wide(spark, tmp_path):
+    cells = spark.range(1_001).selectExpr("'r' || id % 3 AS hero", "'c' || id AS opponent_hero", "id / 4 AS win_rate")
+    write_csv(matrices.wide(cells, ["hero"], "opponent_hero", "win_rate"), str(tmp_path / "matrix"))
+    assert_matrix(tmp_path / "matrix", rows_of(cells), "hero", "opponent_hero", "win_rate")
 
 
 def test_a_retried_task_is_stored_and_measured_once(spark, tmp_path):

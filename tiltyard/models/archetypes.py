@@ -1,30 +1,24 @@
 """The few ways in which each hero's decks are built: k-means over cards, for all heroes at once.
 
 A centre is a table of card counts, and Lloyd's steps are joins and aggregations over all decks, so the
-decks of a popular hero are never gathered in one place. Only the first centres come from a bounded draw.
+decks of a popular hero are never gathered in one place. The first centres are drawn from all of them too.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltyard.functions.cards import build_id
 from tiltyard.operators.ranking import names_by_place, top
 from tiltyard.operators.skew import join_bulky, lookup
-from tiltyard.sinks.scratch import materialize, materialize_and_measure
+from tiltyard.sinks.scratch import discard, materialize, materialize_and_measure
 
 ARCHETYPES = 3
 TYPICAL_CARDS = 10
 # Lloyd's steps end when one lowers the sum of squared distances by less than this share.
-MIN_IMPROVEMENT = 0.01
+MIN_IMPROVEMENT = 0.005
 
-# The first centres: how many of a hero's builds are drawn, and how many k-means runs of how many steps they get.
-SEED_BUILDS = 200
-SEED_RESTARTS = 8
-SEED_STEPS = 8
-
-_MEMBERS = "hero string, cards array<string>, copies bigint, archetype int"
+# A build's chance of being a first centre grows with this power of the number of cards in which it differs.
+SEED_POWER = 3
 
 
 def cluster(decks: DataFrame) -> DataFrame:
@@ -32,14 +26,13 @@ def cluster(decks: DataFrame) -> DataFrame:
     decks = materialize(decks.withColumn("digest", build_id(F.col("cards"))))
     distinct = decks.groupBy("hero", "digest", "cards").agg(F.count("*").alias("copies"))
     builds = materialize(distinct.withColumn("build", F.monotonically_increasing_id()))
-    drawn = top(builds, SEED_BUILDS, [F.col("digest")], by=["hero"])
-    members = drawn.groupBy("hero").applyInPandas(_seed, _MEMBERS)
-
-    scatter = float("inf")
+    members, scatter, superseded = _first_centres(builds), float("inf"), []
     while True:
         nearest, measured = materialize_and_measure(
             _nearest_centres(builds, members), scatter=F.expr("coalesce(sum(copies * distance), 0)")
         )
+        discard(*superseded)
+        superseded = [nearest]
         members = join_bulky(nearest.select("build", "archetype"), builds, "build")
         if measured["scatter"] >= scatter * (1 - MIN_IMPROVEMENT):
             return join_bulky(members.select("hero", "digest", "archetype"), decks, ["hero", "digest"]).drop("digest")
@@ -105,25 +98,21 @@ def _nearest_centres(builds: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _seed(drawn: pd.DataFrame) -> pd.DataFrame:
-    """Label one hero's drawn builds by the best of several small k-means runs."""
-    drawn = drawn.sort_values("place", ignore_index=True)
-    entries = drawn["cards"].explode()
-    card_numbers, cards = pd.factorize(entries)
-    points = np.zeros((len(drawn), len(cards)))
-    points[entries.index, card_numbers] = 1
-    overlaps, copies = points @ points.T, drawn["copies"].to_numpy()
-    random = np.random.default_rng(0)
+def _first_centres(builds: DataFrame) -> DataFrame:
+    """Up to three builds per hero, each drawn from all its builds by their copies and their distance from those before.
 
-    def run() -> tuple[float, np.ndarray]:
-        shares = np.eye(len(drawn))[random.permutation(len(drawn))[:ARCHETYPES]]
-        for _ in range(SEED_STEPS):
-            products = shares @ overlaps
-            distances = (products * shares).sum(axis=1, keepdims=True) - 2 * products
-            labels = distances.argmin(axis=0)
-            weights = (labels == np.unique(labels)[:, None]) * copies
-            shares = weights / weights.sum(axis=1, keepdims=True)
-        return distances.min(axis=0) @ copies, labels
-
-    _, best = min((run() for _ in range(SEED_RESTARTS)), key=lambda result: result[0])
-    return drawn[["hero", "cards", "copies"]].assign(archetype=best.astype("int32"))
+    This is k-means++. A draw is a race of exponential clocks, which every task runs for its own builds first.
+    """
+    centres = None
+    for archetype in range(ARCHETYPES):
+        weighted = builds.withColumn("weight", F.col("copies"))
+        if centres is not None:
+            distances = "transform(drawn, other -> size(cards) + size(other) - 2 * size(array_intersect(cards, other)))"
+            weighted = lookup(builds, centres.groupBy("hero").agg(F.collect_list("cards").alias("drawn")), "hero")
+            weighted = weighted.withColumn("weight", F.expr(f"copies * pow(array_min({distances}), {SEED_POWER})"))
+        chance = F.shiftrightunsigned(F.xxhash64("digest", F.lit(archetype)), 11) / 2.0**53
+        clock = F.struct(-F.log1p(-chance) / F.col("weight"), "digest")
+        winners = weighted.where("weight > 0").groupBy("hero").agg(F.min_by("cards", clock).alias("cards"))
+        drawn = materialize(winners.withColumns({"copies": F.lit(1), "archetype": F.lit(archetype)}))
+        centres = drawn if centres is None else centres.union(drawn)
+    return centres

@@ -14,7 +14,7 @@ from tiltyard.sinks.scratch import materialize_and_measure
 DEFAULT_MIN_MATCHES = 5
 MIN_MATCHES_RANGE = range(1, 21)
 COMPARISON_METRICS = ("win_rate", "total_matches", "wins")
-MAX_COLUMNS = 1_000
+STRIP_WIDTH = 1_000
 UNKNOWN_HERO_HEADER = "(no hero)"
 
 
@@ -32,7 +32,7 @@ def mean_rate_cells(records: DataFrame, opponent: str, by: Sequence[str]) -> Dat
 
 
 def fill_grid(
-    cells: DataFrame, row: str, column: str, by: Sequence[str] = (), strip_width: int = MAX_COLUMNS
+    cells: DataFrame, row: str, column: str, by: Sequence[str] = (), strip_width: int = STRIP_WIDTH
 ) -> DataFrame:
     """Complete each group's matrix with null cells, over the rows and columns that occur in it.
 
@@ -67,15 +67,12 @@ def hero_tournament_grid(hero_stats: DataFrame, by: Sequence[str] = ()) -> DataF
     return grid.select(*by, "hero", "tournament", *COMPARISON_METRICS)
 
 
-def wide(cells: DataFrame, rows: Sequence[str], column: str, value: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """One column per hero in ``column``, with unfilled cells null.
+def wide(cells: DataFrame, rows: Sequence[str], column: str, value: str) -> DataFrame:
+    """One column per hero in ``column``, however many there are, with unfilled cells null.
 
-    With more than ``max_columns`` heroes no spreadsheet would show the result, and the complete long form
-    is returned instead.
+    Only the heroes' names are collected, as they become the header.
     """
-    heroes = sorted(row[column] for row in cells.select(column).distinct().limit(max_columns + 1).collect())
-    if len(heroes) > max_columns:
-        return cells.select(*rows, column, value)
+    heroes = sorted(row[column] for row in cells.select(column).distinct().collect())
     # Spark's pivot mistakes heroes that differ only in case for one column, so the cells go through a map.
     lines = cells.groupBy(*rows).agg(F.map_from_entries(F.collect_list(F.struct(column, value))).alias("cells"))
     return lines.select(*rows, *[lines["cells"][hero] for hero in heroes]).toDF(*_distinct_headers([*rows, *heroes]))
