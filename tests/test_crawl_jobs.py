@@ -6,7 +6,15 @@ from statistics import fmean
 import pyarrow.parquet as pq
 
 from tests.support import plain
-from tests.support.compare import as_csv_text, assert_same_rows, pick, read_csv_folder, read_json_folder, read_lines
+from tests.support.compare import (
+    as_csv_text,
+    assert_matrix,
+    assert_same_rows,
+    pick,
+    read_csv_folder,
+    read_json_folder,
+    read_lines,
+)
 from tests.support.tables import read_rows
 from tiltyard.plans.crawl import calendars, lists, reports
 
@@ -58,8 +66,9 @@ def file_key(name: str) -> str:
     return "".join(letter if letter.isalpha() or letter.isnumeric() else "_" for letter in name)
 
 
-def filled_cells(lines: list[dict], labels: int) -> int:
-    return sum(value != "" for line in lines for value in list(line.values())[labels:])
+def assert_matchup_matrix(folder, matchups, scope: str) -> None:
+    shown = [row for row in matchups if row["total_matches"] >= 5]
+    assert_matrix(folder / "matchup_matrix", shown, f"{scope} hero", "opponent_hero", "win_rate")
 
 
 def test_tournament_results_job(spark, data_dir, tmp_path):
@@ -135,7 +144,7 @@ def test_tournament_report_job(spark, data_dir, tmp_path):
     for name, column, header in (("hero_ranking", "hero_order", "Hero"), ("top_players", "top_players", "Player")):
         written = {(row["Tournament URL"], int(row["Place"]), row[header]) for row in read_csv_folder(tmp_path / name)}
         assert written == {(row["tournament_url"], *placed) for row in expected for placed in enumerate(row[column], 1)}
-    assert filled_cells(read_csv_folder(tmp_path / "matchup_matrix"), 3) == sum(row["matrix_cells"] for row in expected)
+    assert_matchup_matrix(tmp_path, plain.decided_records(everything, f"{TOURNAMENT} hero opponent_hero"), TOURNAMENT)
     unloaded = [line | {"tournament_url": line["url"]} for line in plain.lines(data_dir) if not loaded[line["url"]]]
     assert_csv(tmp_path / "reports/unloaded_lines", pick(unloaded, "list_id line_no tournament_url"))
     dropped = {
@@ -167,7 +176,8 @@ def test_tournament_comparison_job(spark, data_dir, tmp_path):
     assert_same_rows(lists.tournament_comparison_job(spark, data_dir, tmp_path), expected)
 
     assert_csv(tmp_path / "combined_hero_stats", headed(combined, f"hero {RECORD} list_id {TOURNAMENT}"))
-    assert all(filled_cells(read_csv_folder(tmp_path / f"{name}_matrix"), 2) == len(expected) for name in metrics)
+    for name in metrics:
+        assert_matrix(tmp_path / f"{name}_matrix", expected, "list_id tournament", "hero", name)
     short = {int(row["list_id"]) for row in read_csv_folder(tmp_path / "reports/short_lists")}
     assert short == {row["list_id"] for row in read_rows(data_dir, "link_lists")} - compared
 
@@ -190,9 +200,7 @@ def test_tournament_aggregate_job(spark, data_dir, tmp_path):
     assert_csv(tmp_path / "hero_matchups", headed(matchups, f"hero opponent_hero {RECORD} list_id"))
     assert_csv(tmp_path / "player_stats", headed(plain.player_records(pooled, "list_id player"), f"{PLAYER} list_id"))
     assert_csv(tmp_path / "top_players", headed(best, f"place {PLAYER} list_id"))
-    assert filled_cells(read_csv_folder(tmp_path / "matchup_matrix"), 2) == sum(
-        row["total_matches"] >= 5 for row in matchups
-    )
+    assert_matchup_matrix(tmp_path, matchups, "list_id")
     empty = {int(row["list_id"]) for row in read_csv_folder(tmp_path / "reports/empty_lists")}
     assert empty == {row["list_id"] for row in read_rows(data_dir, "link_lists")} - {
         match["list_id"] for match in pooled

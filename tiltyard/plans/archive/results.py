@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiltyard.operators import matches as m
 from tiltyard.plans.run import JobRun
 from tiltyard.sinks import headers
-from tiltyard.sinks.formats import DEFAULT_FOLDERS, KeyedFiles
+from tiltyard.sinks.formats import KeyedFiles, folders_for
 
 HISTORY_FILES = KeyedFiles(("player",), "parquet")
 
@@ -19,16 +19,18 @@ def match_results(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def player_details(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: int = DEFAULT_FOLDERS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: int | None = None
 ) -> DataFrame:
     """Every player's match history: each logged match seen from both sides.
 
     Writes ``player_details`` into so many ``folders``, of which ``read_player_history`` reads only one.
+    By default their number follows the size of the log.
     """
     with JobRun(spark, "player_details", data_dir, output_dir, folders=folders) as run:
         details = m.player_details(run.read("match_log")).select(
             "match_id", "side", "tournament", "round", "player", "hero", "opponent", "opponent_hero", "result"
         )
+        folders = folders or folders_for(run.input_bytes("match_log"))
         run.export("player_details", details, HISTORY_FILES.writer(folders))
     return details
 

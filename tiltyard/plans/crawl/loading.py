@@ -30,10 +30,10 @@ def load_until_stop(
     )
     run.export("quarantine/malformed_rows", rounds.malformed(rows))
     found = rounds.matches(rows)
-    counts = rounds.round_counts(found)
+    counts = run.store("steps/round_counts", rounds.round_counts(found))
     coverage = rounds.coverage(tournaments, counts, empty_rounds)
     run.export("reports/coverage", coverage)
-    return run.store("steps/matches", rounds.until_stop(found, counts, empty_rounds)), coverage
+    return rounds.until_stop(found, counts, empty_rounds), coverage
 
 
 @dataclass(frozen=True)

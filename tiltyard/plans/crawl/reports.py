@@ -11,10 +11,10 @@ from tiltyard.functions.urls import DEFAULT_SITE
 from tiltyard.operators import matrices, ranking, rounds
 from tiltyard.operators.matches import sides
 from tiltyard.plans.crawl.loading import PER_TOURNAMENT, load_as_listed, load_until_stop, valid_tournaments
-from tiltyard.plans.crawl.result_tables import ResultTables
+from tiltyard.plans.crawl.result_tables import ResultTables, export_results
 from tiltyard.plans.run import JobRun
 from tiltyard.sinks import headers
-from tiltyard.sinks.formats import DEFAULT_FOLDERS, KeyedFiles, write_json
+from tiltyard.sinks.formats import KeyedFiles, folders_for, write_json
 
 FILE_KEY = {"file_key": "File Key"}
 PERSONAL_FILES = KeyedFiles((headers.SCOPES["tournament_url"], FILE_KEY["file_key"]), "csv")
@@ -33,14 +33,7 @@ def tournament_results_job(
     """
     with JobRun(spark, "tournament_results", data_dir, output_dir, site=site, empty_rounds=empty_rounds) as run:
         matches, _ = load_until_stop(run, valid_tournaments(run, site), site, empty_rounds)
-        tables = ResultTables.of(run, matches, PER_TOURNAMENT)
-        for name, table in tables.files():
-            run.export(name, table)
-        decklists = sides(matches).selectExpr(
-            "player AS player_name", "hero", "decklist_url", "tournament", "tournament_url"
-        )
-        run.export("decklists", decklists.distinct())
-    return tables.hero_stats
+        return export_results(run, matches).hero_stats
 
 
 def player_files_job(
@@ -48,7 +41,7 @@ def player_files_job(
     data_dir: str,
     output_dir: str | None = None,
     site: str = DEFAULT_SITE,
-    folders: int = DEFAULT_FOLDERS,
+    folders: int | None = None,
 ) -> DataFrame:
     """From links and round pages to a match history per player and a matchup file per hero.
 
@@ -59,6 +52,7 @@ def player_files_job(
     with JobRun(spark, "player_files", data_dir, output_dir, site=site, folders=folders) as run:
         matches, _ = load_until_stop(run, valid_tournaments(run, site), site, empty_rounds=1, keep_link_text=True)
         tables = ResultTables.of(run, matches, ["tournament_url"])
+        folders = folders or folders_for(run.input_bytes("round_pages"))
         keyed = {"file_key": file_key(F.col("player")), "player_hero": F.col("hero")}
         histories = tables.player_details.withColumns(keyed)
         matchups = tables.hero_matchups.withColumn("file_key", file_key(F.col("hero")))

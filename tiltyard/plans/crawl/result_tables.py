@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tiltyard.operators import matches as m
 from tiltyard.operators import stats
+from tiltyard.plans.crawl.loading import PER_TOURNAMENT
 from tiltyard.plans.run import JobRun
 from tiltyard.sinks import headers
 
@@ -45,3 +46,13 @@ class ResultTables:
             ("5_player_details", self.player_details, headers.PLAYER_DETAILS),
         ):
             yield name, headers.with_headers(table, layout, *self.by)
+
+
+def export_results(run: JobRun, matches: DataFrame) -> ResultTables:
+    """Write the five tables and the distinct decklist entries of every tournament as CSV."""
+    entries = m.sides(matches).selectExpr("player AS player_name", "hero", "decklist_url", "tournament", "tournament_url")
+    run.export("decklists", entries.distinct())
+    tables = ResultTables.of(run, matches, PER_TOURNAMENT)
+    for name, table in tables.files():
+        run.export(name, table)
+    return tables

@@ -11,8 +11,15 @@ from tiltyard.sinks.filesystem import entries
 Writer = Callable[[DataFrame, str], None]
 
 # RFC 4180 with a header record; padding inside names is kept.
-CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-DEFAULT_FOLDERS = 16
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+FEWEST_FOLDERS = 8
+INPUT_BYTES_PER_FOLDER = 256 << 20
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -20,7 +27,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read what ``write_csv`` wrote, all columns as text."""
     return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
 
@@ -40,6 +47,11 @@ def write_parquet(frame: DataFrame, path: str) -> None:
     frame.write.parquet(path)
 
 
+def folders_for(input_bytes: int) -> int:
+    """How many folders suit ``KeyedFiles`` that are made from so much input."""
+    return max(FEWEST_FOLDERS, input_bytes // INPUT_BYTES_PER_FOLDER)
+
+
 @dataclass(frozen=True)
 class KeyedFiles:
     """A layout from which the rows of one key can be fetched without reading the whole export.
@@ -53,8 +65,8 @@ class KeyedFiles:
     key: tuple[str, ...]
     file_format: str
 
-    def writer(self, folders: int = DEFAULT_FOLDERS) -> Writer:
-        """A writer that puts the rows into the folders of their keys. Choose about one folder per gigabyte."""
+    def writer(self, folders: int) -> Writer:
+        """A writer that puts the rows into the folders of their keys."""
         column = f"folder_of_{folders}"
 
         def write(frame: DataFrame, path: str) -> None:
