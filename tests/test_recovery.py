@@ -1,5 +1,6 @@
 """Stored tables and job outputs stay right when a run is stopped and repeated."""
 
+import re
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -9,15 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support.compare import assert_same_rows, read_csv_folder, rows_of, run_sql
+from tests.support.compare import assert_same_rows, read_csv_folder, read_lines, rows_of, run_sql
 from tests.support.tables import match, read_rows, write_tables
 from tiltyard.plans.archive import corrections, heroes, results, sql
 from tiltyard.plans.crawl import reports
 from tiltyard.plans.run import JobRun, OutputFolderInUse
 from tiltyard.sinks.filesystem import publish
 from tiltyard.sinks.formats import read_csv, write_csv
-from tiltyard.sinks.keyed_table import KeyedTable
-from tiltyard.sinks.scratch import discard, materialize, shared_folder
+from tiltyard.sinks.keyed_table import BUCKET_BYTES, KeyedTable
+from tiltyard.sinks.scratch import discard, materialize, materialize_result, shared_folder
 
 PAIRS = "key int, value string"
 
@@ -81,7 +82,37 @@ def test_keyed_table_equals_a_dictionary_through_replays_and_compactions(spark,
     assert dict(KeyedTable.open(spark, str(tmp_path), ["key"]).read().collect()) == expected
     wanted = spark.createDataFrame([(key, None) for key in (1, 1, 2, 99)], PAIRS)
     assert dict(table.read(wanted).collect()) == {key: expected[key] for key in expected.keys() & {1, 2}}
-    assert [folder.name[-3:] for folder in sorted(tmp_path.iterdir())] == ["hot", "ges", "ges", "hot", "ges"]
+    assert [folder.parent.name for folder in tmp_path.glob("*/*-snapshot")] == ["0000000003-update-1"]
+
+
+def test_a_batch_reads_and_compacts_only_its_own_buckets(spark, tmp_path):
+    def buckets(paths) -> set[str]:
+        return {re.search(r"part=(\d+)", str(path))[1] for path in paths}
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(PAIRS), 7 * BUCKET_BYTES, compact_after=2)
+    expected = dict.fromkeys(range(200), "first")
+    table.upsert(0, spark.createDataFrame(expected.items(), PAIRS))
+    for version in range(1, 4):
+        batch = spark.createDataFrame([(5, f"v{version}")], PAIRS)
+        table.upsert(version, table.newer(batch, ["value"]))
+    table.upsert(4, batch.limit(0))
+
+    assert len(buckets(table.read().inputFiles())) == 8
+    assert buckets(table.read(batch).inputFiles()) == buckets(tmp_path.glob("*/*-snapshot"))
+    assert len(buckets(table.read(batch).inputFiles())) == 1
+    assert sorted(map(tuple, table.read().collect())) == sorted((expected | {5: "v3"}).items())
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tiltyard.sinks.keyed_table.BUCKET_BYTES", 4_000)
+    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(PAIRS))
+    for version, count in enumerate((600, 10, 3)):
+        table.upsert(version, spark.range(count).selectExpr("int(id) AS key", f"{version} || sha1(string(id)) AS value"))
+
+    assert [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())] == ["restart", "restart", "update"]
+    assert len(list(tmp_path.glob("*1-restart-*/*-snapshot"))) > 4
+    assert [value[0] for _, value in sorted(table.read().collect())] == ["2"] * 3 + ["1"] * 7 + ["0"] * 590
+    assert table.changes(1).count() == 10
 
 
 def test_keyed_table_stays_readable_when_an_upsert_fails(spark, tmp_path):
@@ -104,6 +135,17 @@ def test_rescrapes_can_be_merged_in_any_order_and_twice(spark, awkward, tmp_path
     assert_same_rows(corrections.match_upsert(spark, awkward, tmp_path / "output"), run_sql(awkward, sql.MATCH_UPSERT))
 
 
+@pytest.mark.parametrize("job", [corrections.match_upsert, corrections.incremental_matchups])
+def test_a_longer_log_is_merged_into_the_same_folder_also_after_a_stop(spark, awkward, tmp_path, monkeypatch, job):
+    log, rescrapes = read_rows(awkward, "match_log"), read_rows(awkward, "match_rescrapes")
+    job(spark, write_tables(tmp_path, match_log=log[::2], match_rescrapes=rescrapes[:1]), tmp_path / "output")
+    data_dir, upserts = write_tables(tmp_path, match_log=log, match_rescrapes=rescrapes), [KeyedTable.upsert]
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(KeyedTable, "upsert", lambda *arguments: upserts.pop()(*arguments))
+        job(spark, data_dir, tmp_path / "output")
+    assert_same_rows(job(spark, data_dir, tmp_path / "output"), run_sql(awkward, getattr(sql, job.__name__.upper())))
+
+
 def test_counters_catch_up_after_a_stop_between_ledger_and_counters(spark, awkward, tmp_path, monkeypatch):
     replace = KeyedTable.replace
 
@@ -127,6 +169,24 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert sorted((int(key), value) for value, key in read_csv(spark, str(tmp_path / "csv")).collect()) == texts
 
 
+def test_an_empty_hero_is_an_empty_field(spark, tmp_path):
+    write_csv(spark.createDataFrame([("", 7)], "hero string, losses int").coalesce(1), str(tmp_path / "csv"))
+    assert read_lines(tmp_path / "csv", "csv") == ["hero,losses", ",7"]
+
+
+def test_a_step_frees_its_intermediate_tables_and_keeps_all_others(spark):
+    earlier, files = materialize(spark.range(3)), []
+
+    def double(rows):
+        files.extend((stored := materialize(rows)).inputFiles())
+        return stored.selectExpr("2 * id AS id")
+
+    result = materialize_result(spark, lambda: double(materialize_result(spark, double, earlier)))
+
+    assert sorted(row.id for row in result.collect()) == [0, 4, 8] and earlier.count() == 3
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 

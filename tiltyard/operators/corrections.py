@@ -22,9 +22,9 @@ def first_versions(log: DataFrame) -> DataFrame:
     return log.withColumn("rescrape_id", F.lit(None).cast("bigint"))
 
 
-def merge_rescrapes(matches: KeyedTable, rescrapes: DataFrame) -> None:
-    """Update corrected matches and insert missed ones. Stale and repeated rescrapes change nothing."""
-    matches.upsert(matches.next_version(), matches.newer(rescrapes, VERSION_ORDER))
+def merge_versions(matches: KeyedTable, versions: DataFrame) -> None:
+    """Update corrected matches and insert new ones. Stale and repeated versions change nothing."""
+    matches.upsert(matches.next_version(), matches.newer(versions, VERSION_ORDER))
 
 
 def in_batches(rescrapes: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -43,24 +43,20 @@ class MatchupCounters:
     two steps the next call completes the second one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._ledger = KeyedTable(spark, f"{path}/counted_results", ["match_id"], StructType.fromDDL(_RESULTS))
+    def __init__(self, spark: SparkSession, path: str, expected_bytes: int = 0):
+        results = StructType.fromDDL(_RESULTS)
+        self._ledger = KeyedTable(spark, f"{path}/counted_results", ["match_id"], results, expected_bytes)
         self._counters = KeyedTable(spark, f"{path}/matchup_counters", MATCHUP, StructType.fromDDL(_COUNTERS))
 
-    def start(self, log: DataFrame) -> None:
-        """Count the log, unless that has been done."""
-        results = _results(first_versions(log)).distinct()
-        self._ledger.upsert(0, results.withColumn("superseded", F.lit(None).cast(_RESULT)))
-        self._catch_up()
-
-    def apply(self, rescrapes: DataFrame) -> None:
-        """Count a batch of rescrapes and take back the results they supersede."""
-        newer = self._ledger.newer(_results(rescrapes), VERSION_ORDER)
+    def apply(self, versions: DataFrame) -> None:
+        """Count a batch of logged or rescraped matches and take back the results they supersede."""
+        newer = self._ledger.newer(_results(versions), VERSION_ORDER)
         self._ledger.upsert(self._ledger.next_version(), newer.withColumn("superseded", F.col("stored.result")))
         self._catch_up()
 
     def read(self) -> DataFrame:
         """The current counters with their win rates."""
+        self._catch_up()
         return with_rate(self._counters.read())
 
     def _catch_up(self) -> None:

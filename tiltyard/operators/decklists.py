@@ -1,14 +1,14 @@
 """The catalogue of decklists: who played which list with which hero, and where."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltyard.operators.matches import sides
 
 ENTRY = ("player", "hero", "decklist_url")
-Choice = Collection[str] | Column | None
+Choice = Sequence[str] | None
 
 
 def published(entries: DataFrame) -> DataFrame:
@@ -34,12 +34,14 @@ def first_per_player(decklists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return decklists.groupBy(*by, "player").agg(first.alias("first")).select(*by, "player", "first.*")
 
 
-def choose(decklists: DataFrame, tournaments: Choice = None, heroes: Choice = None) -> DataFrame:
-    """Keep the chosen tournaments and heroes. A choice is a list of names or a condition; None keeps all."""
+def choose(
+    decklists: DataFrame, tournaments: Choice = None, heroes: Choice = None, season: str | None = None
+) -> DataFrame:
+    """Keep the chosen tournament titles and heroes, and the titles that end in ``season``. None keeps all."""
     for column, choice in (("tournament", tournaments), ("hero", heroes)):
         if choice is not None:
-            decklists = decklists.where(choice if isinstance(choice, Column) else F.col(column).isin(list(choice)))
-    return decklists
+            decklists = decklists.where(F.col(column).isin(list(choice)))
+    return decklists.where(F.col("tournament").endswith(season)) if season else decklists
 
 
 def facets(decklists: DataFrame) -> DataFrame:
@@ -48,7 +50,11 @@ def facets(decklists: DataFrame) -> DataFrame:
     return choices.groupBy("facet", "choice").agg(F.count("*").alias("decklists"))
 
 
-def with_card_lines(decklists: DataFrame, deck_lists: DataFrame) -> DataFrame:
-    """Add ``card_lines``, the length of the stored deck; null if it is not stored or was unreadable."""
-    lengths = deck_lists.select("decklist_url", F.array_size("cards.section").alias("card_lines"))
+def deck_lengths(deck_lists: DataFrame) -> DataFrame:
+    """The number of ``card_lines`` of every stored deck; null if it was unreadable."""
+    return deck_lists.select("decklist_url", F.array_size("cards.section").alias("card_lines"))
+
+
+def with_card_lines(decklists: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Add ``card_lines`` from ``deck_lengths``; null if the deck is not stored."""
     return decklists.join(lengths, "decklist_url", "left").select(*decklists.columns, "card_lines")

@@ -1,14 +1,18 @@
 """A Parquet table with one row per key that takes upserts."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tiltyard.sinks.filesystem import entries, publish
+from tiltyard.sinks.filesystem import entries, publish, stored_bytes
 
 COMPACT_AFTER = 16
+BUCKET_BYTES = 64 << 20
 _VERSION = "_version"
 
 
@@ -19,29 +23,42 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
 
 
 class KeyedTable:
-    """Numbered versions in folders of their own: a snapshot of all rows, then only the rows that changed.
+    """Numbered versions that hold the rows they changed, in hash buckets that are sorted by key.
 
-    An upsert writes as much as changed, not the whole table. A version appears whole or not at all and is
-    never written twice, so the table stays readable through a stop and a replayed batch changes nothing.
-    Every ``compact_after`` versions the changes are folded into a new snapshot, after which the earlier
-    folders are no longer read.
+    A version appears whole or not at all and is never written twice, so the table stays readable through a stop
+    and a replayed batch changes nothing. A batch reads and writes only the buckets of its keys. Once a bucket has
+    ``compact_after`` folders, a version also folds them into a snapshot of that bucket, a few buckets at a time.
+
+    The folder ``0000000007-update-8/part=3-changes`` holds version 7's rows in bucket 3 of 8. The first version sets
+    the number of buckets from ``expected_bytes``. Only a table that outgrows them fourfold is dealt out anew, by a
+    version named ``restart``, before which nothing is read any more.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType, compact_after: int = COMPACT_AFTER
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: StructType,
+        expected_bytes: int = 0,
+        compact_after: int = COMPACT_AFTER,
     ):
         self._spark = spark
         self._path = path
         self._key = list(key)
         self._schema = schema
+        self._expected_bytes = expected_bytes
         self._compact_after = compact_after
+        # A version never changes, so each is listed and measured once.
+        self._parts = cache(partial(entries, spark))
+        self._bytes = cache(partial(stored_bytes, spark))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, key: Sequence[str]) -> "KeyedTable":
         """A table that a job has written, with the columns found in its files."""
         if not (folders := entries(spark, path)):
             raise FileNotFoundError(f"{path} holds no version of a keyed table")
-        return cls(spark, path, key, spark.read.parquet(f"{path}/{folders[-1]}").drop(_VERSION).schema)
+        return cls(spark, path, key, spark.read.parquet(f"{path}/{folders[-1]}").drop(_VERSION, "part").schema)
 
     def versions(self) -> list[int]:
         """The numbers of the versions written so far, in order."""
@@ -52,22 +69,19 @@ class KeyedTable:
         return max(self.versions(), default=-1) + 1
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key occurs in ``keys``. A snapshot is filtered, never regrouped."""
-
-        def scan(folders: list[str]) -> DataFrame:
-            rows = self._scan(folders)
-            return rows if keys is None else rows.join(keys.select(self._key).distinct(), self._key, "left_semi")
-
-        folders = self._live_folders()
-        rows = scan(folders[:1])
-        if changes := folders[1:]:
-            untouched = rows.join(self._scan(changes), self._key, "left_anti")
-            rows = untouched.unionByName(latest(scan(changes), self._key, [_VERSION]))
-        return rows.select(self._schema.names)
+        """The current rows, or those whose key occurs in ``keys``, for which only their buckets are opened."""
+        buckets, live = self._live_parts()
+        if keys is not None:
+            keys = keys.select(*(F.col(name).cast(self._schema[name].dataType) for name in self._key))
+            if buckets > 1:
+                touched = {bucket for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()}
+                live = {bucket: parts for bucket, parts in live.items() if bucket in touched}
+        return self._current(live.values(), keys).select(self._schema.names)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
-        return self._scan([self._folders()[version]]).where(F.col(_VERSION) == version).drop(_VERSION)
+        folder = self._folders()[version]
+        return self._scan([f"{folder}/{part}" for part in self._parts(folder) if part.endswith("changes")]).drop(_VERSION)
 
     def newer(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """The last row of each key if it is new or sorts after the stored row, which is added as ``stored``."""
@@ -78,33 +92,70 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert the rows, which must differ in their keys, in place of stored rows with the same keys."""
-        changed = self._stamped(rows, version)
-        live = len(self._live_folders())
-        if 0 < live < self._compact_after:
-            self._write(version, "changes", changed)
-        elif live == 0:
-            self._write(version, "snapshot", changed)
+        buckets, live = self._live_parts()
+        size = sum(self._bytes(parts[0]) for parts in live.values())
+        if not buckets or size > 4 * buckets * BUCKET_BYTES:
+            self._write(version, "restart", self._buckets_for(size), rows, live.values())
         else:
-            both = self._stamped(self.read(), version - 1).unionByName(changed)
-            self._write(version, "snapshot", latest(both, self._key, [_VERSION]))
+            due = sorted((parts for parts in live.values() if len(parts) >= self._compact_after), key=len, reverse=True)
+            self._write(version, "update", buckets, rows, due[: math.ceil(buckets / self._compact_after)])
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._write(version, "snapshot", self._stamped(rows, version))
+        self._write(version, "restart", self._buckets_for(0), rows, folded=[])
+
+    def _write(self, version: int, kind: str, buckets: int, rows: DataFrame, folded: Collection[list[str]]) -> None:
+        def placed(frame: DataFrame, suffix: str) -> DataFrame:
+            return frame.withColumn("part", F.concat(self._bucket(buckets).cast("string"), F.lit(suffix)))
+
+        def write(staging: str) -> None:
+            parts = placed(rows.select(*self._schema.names, F.lit(version).cast("bigint").alias(_VERSION)), "-changes")
+            if folded:
+                parts = parts.unionByName(placed(self._current(folded), "-snapshot"))
+            gathered = parts.hint("rebalance", "part") if buckets > 1 else parts
+            gathered.sortWithinPartitions("part", *self._key).write.parquet(staging, partitionBy="part")
+            if not entries(self._spark, staging):
+                # Without rows Spark writes no file, and a reader would find no columns.
+                self._scan([]).write.parquet(f"{staging}/part=0-empty")
 
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.select(*self._schema.names, F.lit(version).cast("bigint").alias(_VERSION))
-
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         if version not in self.versions():
-            publish(self._spark, f"{self._path}/{version:010d}-{kind}", rows.write.parquet)
+            publish(self._spark, f"{self._path}/{version:010d}-{kind}-{buckets}", write)
+
+    def _current(self, buckets: Collection[list[str]], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of some buckets. Each one's oldest folder, which is its largest, is filtered and never regrouped."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys.distinct(), self._key, "left_semi")
+
+        rows = wanted(self._scan([parts[0] for parts in buckets]))
+        if later := [part for parts in buckets for part in parts[1:]]:
+            changes = wanted(self._scan(later))
+            rows = rows.join(changes, self._key, "left_anti").unionByName(latest(changes, self._key, [_VERSION]))
+        return rows
+
+    def _live_parts(self) -> tuple[int, dict[int, list[str]]]:
+        """The number of buckets, and each bucket's folders from its last snapshot on."""
+        buckets, live, complete = 0, defaultdict(list), set()
+        for folder in reversed(self._folders().values()):
+            _, kind, count = folder.rsplit("-", 2)
+            for part in self._parts(folder):
+                bucket, content = part.removeprefix("part=").split("-")
+                if bucket not in complete and content != "empty":
+                    live[int(bucket)].insert(0, f"{folder}/{part}")
+                if content == "snapshot":
+                    complete.add(bucket)
+            if (buckets := int(count)) == len(complete) or kind == "restart":
+                break
+        return buckets, live
+
+    def _buckets_for(self, size: int) -> int:
+        return max(size, self._expected_bytes) // BUCKET_BYTES + 1
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._key), buckets)
 
     def _folders(self) -> dict[int, str]:
         return {int(name.partition("-")[0]): f"{self._path}/{name}" for name in entries(self._spark, self._path)}
 
-    def _live_folders(self) -> list[str]:
-        folders = list(self._folders().values())
-        return folders[max((at for at, folder in enumerate(folders) if folder.endswith("snapshot")), default=0) :]
-
     def _scan(self, folders: list[str]) -> DataFrame:
         return self._spark.read.schema(StructType([*self._schema, StructField(_VERSION, LongType())])).parquet(*folders)

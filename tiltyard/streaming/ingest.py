@@ -66,7 +66,7 @@ def stream_page_ingest(
     Only fetches that beat the stored one are parsed, and their malformed rows are quarantined.
     """
     with StreamRun(spark, "stream_page_ingest", data_dir, output_dir, files_per_batch, every) as run:
-        stored = run.table("rounds", rounds.ROUND, StructType.fromDDL(_ROUNDS))
+        stored = run.table("rounds", rounds.ROUND, StructType.fromDDL(_ROUNDS), grows_with="round_pages")
 
         def ingest(fetched: DataFrame, batch_id: int) -> None:
             arrived = materialize(rounds.with_address(pages.current_fetches(fetched)), spark)
@@ -92,15 +92,16 @@ def stream_decklist_catalogue(
 
     An entry's tournament is that of its greatest ``match_id``, in whatever order the matches arrive.
     """
-    deck_lists = read_table(spark, data_dir, "deck_lists")
+    deck_lengths = decklists.deck_lengths(read_table(spark, data_dir, "deck_lists"))
     with StreamRun(spark, "stream_decklist_catalogue", data_dir, output_dir, files_per_batch, every) as run:
-        catalogue = run.table("catalogue", decklists.ENTRY, StructType.fromDDL(_CATALOGUE))
+        catalogue = run.table("catalogue", decklists.ENTRY, StructType.fromDDL(_CATALOGUE), grows_with="match_log")
+        lengths = run.table("deck_lengths", ["decklist_url"], deck_lengths.schema, grows_with="deck_lists")
+        lengths.replace(lengths.next_version(), deck_lengths)
 
         def upsert(entries: DataFrame, batch_id: int) -> None:
             arrived = materialize(latest(entries, decklists.ENTRY, ["last_match_id"]), spark)
-            catalogue.upsert(
-                batch_id, decklists.with_card_lines(catalogue.newer(arrived, ["last_match_id"]), deck_lists)
-            )
+            newer = catalogue.newer(arrived, ["last_match_id"])
+            catalogue.upsert(batch_id, decklists.with_card_lines(newer, lengths.read(arrived)))
 
         published = decklists.published(sides(run.read("match_log")))
         entries = published.select(*decklists.ENTRY, F.col("match_id").alias("last_match_id"), "tournament")

@@ -67,7 +67,7 @@ def stream_player_form(
 ) -> DataFrame:
     """Every player's last ten results and latest hero, kept in the table ``form`` over an unordered stream."""
     with StreamRun(spark, "stream_player_form", data_dir, output_dir, files_per_batch, every) as run:
-        form = run.table("form", ["player"], StructType.fromDDL(_FORM))
+        form = run.table("form", ["player"], StructType.fromDDL(_FORM), grows_with="match_log")
 
         def update(matches: DataFrame, batch_id: int) -> None:
             arrived = m.sides(materialize(matches, spark))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tiltyard.sinks.filesystem import stored_bytes
 from tiltyard.sinks.keyed_table import KeyedTable
-from tiltyard.sinks.scratch import scratch_path
-from tiltyard.sources.tables import stream_table
+from tiltyard.sinks.scratch import scratch_path, temporary_tables
+from tiltyard.sources.tables import stream_table, table_path
 
 FILES_PER_BATCH = 1_000
 SECONDS_BETWEEN_CHECKS = 5
@@ -59,9 +60,10 @@ class StreamRun:
         """One of the input tables as a stream."""
         return stream_table(self._spark, self._data_dir, table, self._files_per_batch)
 
-    def table(self, name: str, key: Sequence[str], schema: StructType) -> KeyedTable:
-        """A keyed table in the output folder."""
-        return KeyedTable(self._spark, f"{self.folder}/{name}", key, schema)
+    def table(self, name: str, key: Sequence[str], schema: StructType, grows_with: str | None = None) -> KeyedTable:
+        """A keyed table in the output folder, which starts with as many buckets as suit the named input table."""
+        size = stored_bytes(self._spark, table_path(self._data_dir, grows_with)) if grows_with else 0
+        return KeyedTable(self._spark, f"{self.folder}/{name}", key, schema, size)
 
     def append(self, name: str, stream: DataFrame) -> Callable[[], DataFrame]:
         """Append the stream to a Parquet table exactly once. Returns a function that reads the table."""
@@ -71,7 +73,12 @@ class StreamRun:
 
     def for_each_batch(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass the new and updated rows of each batch, and its number, to ``handle``. A batch may come twice."""
-        self._start(name, stream.writeStream.outputMode("update").foreachBatch(handle))
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with temporary_tables(self._spark):
+                handle(batch, batch_id)
+
+        self._start(name, stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy))
 
     def keep_current(self, name: str, aggregate: DataFrame, key: Sequence[str]) -> KeyedTable:
         """Upsert the groups that each batch changes in a streaming aggregate into a keyed table."""
