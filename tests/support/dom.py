@@ -4,6 +4,7 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 VOID = {"br", "hr", "img", "input", "link", "meta", "wbr"}
+COMMENT = object()
 
 
 @dataclass(eq=False)
@@ -39,6 +40,15 @@ class Element:
     def text(self) -> str:
         return "".join(self.pieces).strip()
 
+    @property
+    def sole_text(self) -> str:
+        match [child for child in self.children if child is not None]:
+            case [str(text)]:
+                return text
+            case [Element() as inner]:
+                return inner.sole_text
+        return ""
+
     @property
     def compact_text(self) -> str:
         return "".join(piece.strip() for piece in self.pieces)
@@ -61,7 +71,7 @@ class _Builder(HTMLParser):
             self.current = closed.parent
 
     def handle_comment(self, data):
-        self.current.children.append(None)
+        self.current.children.append(COMMENT)
 
     handle_decl = handle_comment
 

@@ -183,7 +183,10 @@ def deck_cards(data_dir: str) -> dict[str, list[dict] | None]:
     for url, fetch in current_pages(data_dir, "deck_pages").items():
         cells, cards = dom.parse(fetch["html"]).all("th"), []
         for section, heading in headings.items():
-            table = next((cell.above("table") for cell in cells if cell.pieces == [heading]), None) or dom.Element()
+            table = next((cell.above("table") for cell in cells if cell.sole_text == heading), dom.Element())
+            if table is None:
+                cards.append({"section": None})
+                continue
             for pos, row in enumerate([row for row in table.all("tr")[1:] if row.first("a")], 1):
                 link = row.first("a")
                 images = [link.attributes.get("href")] * 2
@@ -250,9 +253,7 @@ def calendar_events(data_dir: str) -> list[dict]:
 def resources_links(data_dir: str) -> dict[str, str]:
     links = {}
     for url, page in pages_of_kind(data_dir, "event").items():
-        headings = [
-            h5 for h5 in page.all("h5") if len(h5.pieces) == 1 and "Pairings, Results, and Standings" in h5.text
-        ]
+        headings = [h5 for h5 in page.all("h5") if "Pairings, Results, and Standings" in h5.sole_text]
         if headings and (href := card_href(headings[0].above("div", "listblock-item"))) is not None:
             links[url] = urljoin(url, href)
     return links

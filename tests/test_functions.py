@@ -1,9 +1,11 @@
 """Column expressions against their plain Python meaning, and the HTML helper against the standard parser."""
 
 import sys
+import time
 from datetime import date
 from random import Random
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -125,6 +127,49 @@ def test_a_link_that_is_no_url_resolves_to_nothing():
     assert resolve_link("https://host/", "http://[broken") is None
 
 
+@pytest.mark.parametrize(
+    "href, expected",
+    [
+        ("a//b/?", "http://h/b/c/a//b/?"),
+        ("g#", "http://h/b/c/g#"),
+        ("", "http://h/b/c/d?q"),
+        ("?y", "http://h/b/c/d?y"),
+        ("#s", "http://h/b/c/d?q#s"),
+        ("//g", "http://g"),
+        ("..", "http://h/b/"),
+        ("../../../g", "http://h/g"),
+        ("/./g//../i", "http://h/g/i"),
+        ("g?y/../x", "http://h/b/c/g?y/../x"),
+        ("ftp://o/x/../y", "ftp://o/y"),
+        ("mailto:a@b", "mailto:a@b"),
+    ],
+)
+def test_links_resolve_as_the_standard_defines(href, expected):
+    assert resolve_link("http://h/b/c/d?q", href) == expected
+
+
+@pytest.mark.parametrize(
+    "content, expected",
+    [
+        ("Pitch 1", "Pitch 1"),
+        ("<b><i>Pitch 1</i></b>", "Pitch 1"),
+        ("<img>Pitch 1", ""),
+        ("<b>Pitch 1<br></b>", ""),
+        ("<b></b>Pitch 1", ""),
+        ("<!-- new -->Pitch 1", ""),
+    ],
+)
+def test_a_heading_with_a_second_child_has_no_sole_text(content, expected):
+    page = Page("", f"<th>{content}</th>after")
+    assert page.sole_text(page.find(ROOT, "th")) == expected
+
+
+def test_stray_end_tags_cost_no_more_than_other_tags():
+    started = time.process_time()
+    page = Page("", "<b>" * 40_000 + "</i>" * 40_000)
+    assert time.process_time() - started < 1 and len(page.find_all(ROOT, "b")) == 40_000
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @example("<div> one <!DOCTYPE html> one ")
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
@@ -144,6 +189,8 @@ def test_page_agrees_with_the_standard_parser(html):
             (node.text, node.compact_text, node.attributes.get("href"), node.above("div") and node.above("div").text)
             for node in tree.all(*selector)
         ]
+        sole_texts = [page.sole_text(node) for node in page.find_all(ROOT, *selector)]
+        assert sole_texts == [node.sole_text for node in tree.all(*selector)]
 
 
 def test_markup_that_is_cut_off_is_no_text():

@@ -9,7 +9,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
-from urllib.parse import urljoin
+from itertools import islice
 
 ROOT = 0
 
@@ -30,6 +30,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _ENDS_IN_BARE_VALUE = re.compile(r"""=\s*[^\s"']*>\Z""")
+# A URL's scheme, host, path, query and fragment, each with its delimiter; and the white space that browsers ignore.
+_URL_PARTS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
+_URL_PADDING = re.compile(r"\A[\0- ]+|[\t\n\r]")
 
 
 def _read_attributes(tag: str) -> dict[str, str]:
@@ -38,11 +41,35 @@ def _read_attributes(tag: str) -> dict[str, str]:
 
 
 def resolve_link(base_url: str, href: str | None) -> str | None:
-    """The absolute form of a link; None if the link is missing or is no URL."""
-    try:
-        return None if href is None else urljoin(base_url, href)
-    except ValueError:
+    """The absolute form of a link by RFC 3986, section 5.2; None if the link is missing or is no URL.
+
+    Unlike ``urljoin`` this keeps empty path segments, an empty query and an empty fragment.
+    """
+    if href is None:
+        return None
+    scheme, host, path, query, fragment = _URL_PARTS.fullmatch(_URL_PADDING.sub("", href)).groups("")
+    base_scheme, base_host, base_path, base_query, _ = _URL_PARTS.fullmatch(base_url).groups("")
+    if ("[" in host) != ("]" in host):
         return None
+    if not (scheme or host):
+        if not path:
+            return base_scheme + base_host + base_path + (query or base_query) + fragment
+        if not path.startswith("/"):
+            path = (base_path[: base_path.rfind("/") + 1] or "/" * bool(base_host)) + path
+        host = base_host
+    return (scheme or base_scheme) + host + _without_dot_segments(path) + query + fragment
+
+
+def _without_dot_segments(path: str) -> str:
+    segments, kept = path.removeprefix("/").split("/"), []
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment != ".":
+            kept.append(segment)
+    if segments[-1] in (".", ".."):
+        kept.append("")
+    return "/" * path.startswith("/") + "/".join(kept)
 
 
 class Page:
@@ -52,12 +79,13 @@ class Page:
         pieces = ["", None, *_MARKUP.split(html or "")]
         self.url = url
         self._tags = pieces[0::3]
+        self._names = [name and name.lower() for name in pieces[1::3]]
         self._texts = pieces[2::3]
         self._ends = [len(self._tags)] * len(self._tags)
         self._by_name: dict[str, list[int]] = defaultdict(list)
         self._by_class: dict[tuple[str, str], list[int]] = {}
         self._attributes: dict[str, dict[str, str]] = {}
-        self._pair_tags([name and name.lower() for name in pieces[1::3]])
+        self._pair_tags()
 
     def find_all(self, within: int | None, name: str, css_class: str | None = None) -> list[int]:
         """The matching elements at any depth inside ``within``, in document order."""
@@ -97,9 +125,23 @@ class Page:
         return None if node is None else "".join(map(str.strip, self._pieces(node)))
 
     def sole_text(self, node: int) -> str:
-        """The untrimmed content if it is one piece of text, else the empty text."""
-        pieces = [piece for piece in self._pieces(node) if piece]
-        return pieces[0] if len(pieces) == 1 else ""
+        """The untrimmed content if it is one piece of text, perhaps wrapped in elements that hold nothing else."""
+        while len(children := list(islice(self._children(node), 2))) == 1 and children[0] is not None:
+            if isinstance(node := children[0], str):
+                return unescape(node)
+        return ""
+
+    def _children(self, node: int) -> Iterator[str | int | None]:
+        """The texts and elements directly inside an element, and None for each comment, script or declaration."""
+        position = node
+        while position < self._ends[node]:
+            name = self._names[position]
+            if position > node and not (name and name[0] == "/"):
+                yield name and position
+                position = self._ends[position] if name else position
+            if position < self._ends[node] and self._texts[position]:
+                yield self._texts[position]
+            position += 1
 
     def _pieces(self, node: int) -> Iterator[str]:
         return map(unescape, self._texts[node : self._ends[node]])
@@ -112,8 +154,8 @@ class Page:
             self._by_class[name, css_class] = [node for node in nodes if tags[node] in wanted]
         return self._by_class[name, css_class]
 
-    def _pair_tags(self, names: list[str | None]) -> None:
-        ends, by_name, open_nodes, open_names = self._ends, self._by_name, [], []
+    def _pair_tags(self) -> None:
+        names, ends, by_name, open_nodes, open_counts = self._names, self._ends, self._by_name, [], defaultdict(int)
         for node, (name, tag) in enumerate(zip(names, self._tags)):
             if name is None:
                 continue
@@ -123,8 +165,8 @@ class Page:
                     ends[node] = node
                 else:
                     open_nodes.append(node)
-                    open_names.append(name)
-            elif (closed := name[1:]) in open_names:
-                ends[open_nodes.pop()] = node
-                while open_names.pop() != closed:
-                    ends[open_nodes.pop()] = node
+                    open_counts[name] += 1
+            elif still_open := open_counts[closed := name[1:]]:
+                while open_counts[closed] == still_open:
+                    ends[inner := open_nodes.pop()] = node
+                    open_counts[names[inner]] -= 1

@@ -23,8 +23,8 @@ _LINES = "map<string, array<struct<line: string, card: string, href: string, has
 def parse_decks(deck_pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """One row per current deck page: ``sections`` maps each section to its cards.
 
-    A deck with a missing image address gets a ``reason`` and counts as rejected as a whole. ``wanted``
-    narrows the pages to its ``decklist_url`` values before anything is parsed.
+    A deck with a missing image address, or a heading outside any table, gets a ``reason`` and counts as rejected
+    as a whole. ``wanted`` narrows the pages to its ``decklist_url`` values before anything is parsed.
     """
     fetches = pages.current_fetches(deck_pages)
     if wanted is not None:
@@ -34,7 +34,7 @@ def parse_decks(deck_pages: DataFrame, wanted: DataFrame | None = None) -> DataF
     lines = F.flatten(F.map_values("parsed"))
     lacks_image = F.exists(lines, lambda line: line["href"].isNull())
     lacks_large_image = F.exists(lines, lambda line: line["has_preview"] & line["src"].isNull())
-    reason = F.when(lacks_image, "no_image").when(lacks_large_image, "no_large_image")
+    reason = F.when(lines.isNull(), "no_table").when(lacks_image, "no_image").when(lacks_large_image, "no_large_image")
     sections = F.transform_values("parsed", lambda _, section: F.transform(section, _card))
     return parsed.select(
         F.col("url").alias("decklist_url"), "fetch_id", reason.alias("reason"), sections.alias("sections")
@@ -88,7 +88,7 @@ def _card(line: Column) -> Column:
 
 
 def _read_sections(page: Page) -> list[tuple]:
-    """The linked lines below the first heading of each section. The hero's section is always there."""
+    """The linked lines below the first heading of each section, or None if no table is around it."""
 
     def line(row: int, link: int) -> tuple:
         preview = page.find(link, "span")
@@ -97,7 +97,7 @@ def _read_sections(page: Page) -> list[tuple]:
 
     unread, sections = dict(SECTIONS), {HERO_SECTION: []}
     for heading in page.find_all(ROOT, "th"):
-        if (section := unread.pop(page.sole_text(heading), None)) and (table := page.enclosing(heading, "table")):
-            rows = page.find_all(table, "tr")[1:]
-            sections[section] = [line(row, link) for row in rows if (link := page.find(row, "a"))]
+        if section := unread.pop(page.sole_text(heading), None):
+            rows = page.find_all(table := page.enclosing(heading, "table"), "tr")[1:]
+            sections[section] = table and [line(row, link) for row in rows if (link := page.find(row, "a"))]
     return list(sections.items())
