@@ -7,12 +7,14 @@ from statistics import fmean, stdev
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plain
-from tests.support.compare import as_csv_text, assert_same_rows, pick, read_csv_folder, rows_of
+from tests.support.compare import as_csv_text, assert_matrix, assert_same_rows, pick, read_csv_folder, rows_of
 from tests.support.tables import write_tables
 from tiltyard.plans.importing import import_files
 from tiltyard.plans.sheets import hero_sheets, matchup_sheets
+from tiltyard.sinks.formats import read_csv
 
 HERO_ROW = "sheet_id record_no hero wins losses total_matches win_rate"
 MATCHUP_ROW = f"{HERO_ROW} opponent_hero"
@@ -150,10 +152,16 @@ def test_meta_analysis_job(spark, data_dir, tmp_path):
     assert [(row["Hero"], row["Win Rate (%)"]) for row in written] == [
         (row["hero"], row["win_rate"]) for row in as_csv_text(in_order)
     ]
-    with_opponents = {cell["sheet_id"] for cell in mean_rates(expected, "opponent")}
-    assert {int(row["sheet_id"]) for row in read_csv_folder(tmp_path / "opponent_matrix")} == with_opponents
-    for name in ("top_and_bottom", "win_rate_histogram", "win_rate_density", "performance_bubbles"):
-        assert bool(read_csv_folder(tmp_path / name)) == bool(expected)
+    assert_matrix(tmp_path / "opponent_matrix", mean_rates(expected, "opponent"), "sheet_id hero", "opponent", "win_rate")
+    for name, query in (
+        ("top_and_bottom", hero_sheets.hero_top_bottom),
+        ("win_rate_histogram", hero_sheets.win_rate_histogram),
+        ("win_rate_density", hero_sheets.win_rate_density),
+        ("performance_bubbles", hero_sheets.performance_bubbles),
+    ):
+        result = query(spark, data_dir)
+        typed = [F.col(column).cast(kind) for column, kind in result.dtypes]
+        assert_same_rows(read_csv(spark, str(tmp_path / name)).select(typed), rows_of(result))
 
 
 def test_matchup_sheet_audit(spark, data_dir):
@@ -186,12 +194,21 @@ def test_sheet_matchup_matrix(spark, data_dir, tmp_path):
     returned = matchup_sheets.sheet_matchup_matrix(spark, data_dir, tmp_path)
 
     assert_same_rows(returned, [cell | {"label": round(cell["win_rate"])} for cell in cells])
-    filled = [
-        {"sheet_id": int(sheet_id), "hero": hero, "win_rate": float(rate)}
-        for sheet_id, hero, *rates in map(dict.values, read_csv_folder(tmp_path / "matchup_matrix"))
-        for rate in filter(None, rates)
+    assert_matrix(tmp_path / "matchup_matrix", cells, "sheet_id hero", "opponent_hero", "win_rate")
+
+
+def test_a_sheet_with_huge_counts_is_reported_and_stops_nothing(spark, tmp_path):
+    header, huge = "Hero,Opponent Hero,Wins,Losses,Total Matches,Win Rate (%)\n", "9" * 18
+    bodies = [header + f"Ash,Birch,{huge},0,{huge},100\n" * 10, header + "Elm,Elm,1,1,2,50\n"]
+    data_dir = write_tables(tmp_path, matchup_sheets=[{"sheet_id": n, "body": body} for n, body in enumerate(bodies)])
+
+    audit = matchup_sheets.matchup_sheet_audit(spark, data_dir).select("sheet_id", "repeated", "unbalanced_pairs")
+
+    assert sorted(map(tuple, audit.collect())) == [(0, 9, 1), (1, 0, 0)]
+    assert sorted(map(tuple, matchup_sheets.merge_matchup_sheets(spark, data_dir).collect())) == [
+        ("Ash", "Birch", 1, None, 0, None, 100.0),
+        ("Elm", "Elm", 1, 1, 1, 2, 50.0),
     ]
-    assert_same_rows(filled, pick(cells, "sheet_id hero win_rate"))
 
 
 def test_merge_matchup_sheets(spark, data_dir):
@@ -229,4 +246,6 @@ def test_matchup_analysis_job(spark, data_dir, tmp_path):
     assert [(row["Opponent_Hero"], row["Win_Rate_(%)"], row["Deviation"]) for row in written] == [
         (row["opponent_hero"], row["win_rate"], row["deviation"]) for row in as_csv_text(in_order)
     ]
-    assert (tmp_path / "matchup_matrix/_SUCCESS").exists()
+    shown = [row for row in all_records(data_dir, "matchup_sheets") if (row["total_matches"] or 0) >= 10]
+    cells = mean_rates(shown, "opponent_hero")
+    assert_matrix(tmp_path / "matchup_matrix", cells, "sheet_id hero", "opponent_hero", "win_rate")

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiltyard.functions.evaluation import once
+from tiltyard.functions.rates import win_rate
 from tiltyard.functions.text import parse_count, parse_percent
 from tiltyard.operators.skew import spread
-from tiltyard.operators.stats import MATCHUP, add_results, with_rate
+from tiltyard.operators.stats import MATCHUP, add_results
 from tiltyard.sinks.headers import OLDER_WIN_RATE, Layout
 
 PER_SHEET = ["sheet_id"]
@@ -23,6 +24,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _HEADER = rf"\A\ufeff?+(?:\r?\n)*+({_RECORD})"
 _RECORDS = rf"(?:\A\ufeff)?+({_RECORD})(?:\r?\n|\z)"
+_WIDE_COUNT = "decimal(38, 0)"
 _NUMBERS = {"wins": parse_count, "losses": parse_count, "total_matches": parse_count, "win_rate": parse_percent}
 
 
@@ -52,11 +54,18 @@ def refused(sheets: DataFrame, required: Layout) -> DataFrame:
 
 
 def merge_matchups(matchups: DataFrame) -> DataFrame:
-    """Pool the complete matchup records of all sheets from their wins and losses alone."""
-    complete = matchups.dropna(subset=[*MATCHUP, "wins", "losses"])
+    """Pool the complete matchup records of all sheets from their wins and losses alone.
+
+    A sum too large for a count is null, so that one absurd sheet does not stop the job.
+    """
+    widened = {name: F.col(name).cast(_WIDE_COUNT) for name in ("wins", "losses")}
+    complete = matchups.dropna(subset=[*MATCHUP, "wins", "losses"]).withColumns(widened)
     per_sheet = complete.groupBy(*PER_SHEET, *MATCHUP).agg(*add_results())
     merged = per_sheet.groupBy(*MATCHUP).agg(F.count("*").alias("sheets"), *add_results())
-    return with_rate(merged).where("total_matches > 0")
+    wins, total = F.col("wins"), F.col("wins") + F.col("losses")
+    counts = {"wins": wins, "losses": F.col("losses"), "total_matches": total}
+    rate = {"win_rate": win_rate(wins.cast("double"), total.cast("double"))}
+    return merged.where(total > 0).withColumns({name: count.try_cast("bigint") for name, count in counts.items()} | rate)
 
 
 def audit_matchups(matchups: DataFrame) -> DataFrame:
@@ -71,7 +80,7 @@ def audit_matchups(matchups: DataFrame) -> DataFrame:
     }
     # Seen from both ends, the wins of a pair's first hero must be the losses of its second, and the reverse.
     balances = [
-        F.sum(F.when(is_forward, own).otherwise(0) - F.when(is_backward, other).otherwise(0)) != 0
+        F.sum((F.when(is_forward, own).otherwise(0) - F.when(is_backward, other).otherwise(0)).cast(_WIDE_COUNT)) != 0
         for own, other in ((wins, losses), (losses, wins))
     ]
     directions = F.max(is_forward.cast("int")) + F.max((~is_forward).cast("int"))
