@@ -6,9 +6,9 @@ import pytest
 
 from tests.support import plain
 from tests.support.compare import as_csv_text, assert_same_rows, read_csv_folder, rows_of, run_sql
-from tests.support.tables import match, read_rows, write_tables
+from tests.support.tables import deck, match, read_rows, write_tables
 from tiltyard.cli import jobs
-from tiltyard.plans.archive import decks, heroes, players, results, sql
+from tiltyard.plans.archive import decks, heroes, players, results, sql, tournaments
 
 STATED_IN_SQL = [name for name in jobs() if hasattr(sql, name.upper())]
 
@@ -54,9 +54,10 @@ def test_win_rate_quantiles_are_within_one_point_of_rank(spark, data_dir):
 
 
 def test_name_variants_point_to_the_most_played_spelling(spark, tmp_path):
-    groups = [["Zoë Ash", "zoe ash", "Zoe\u0308  Ash", "ZOE-ASH"], ["O'Neil", "ONeil"]]
-    unrelated = ["Zoe Ashe", "None", "none", "", "😀", "?", "P1", "P2"]
-    names = [*groups[0], *groups[1], *unrelated, "Zoë Ash"]
+    groups = [["Zoë Ash", "zoe ash", "Zoe\u0308  Ash", "ZOE-ASH"], ["O'Neil", "ONeil"], ["ガイ", "カ\u3099 イ"]]
+    unrelated = ["Zoe Ashe", "None", "none", "", "😀", "?", "P1", "P2", "カイ"]
+    unrelated += ["राम", "रमा", "रीमा", "रोमा", "มานี", "มานู", "ม้านี"]
+    names = [*groups[0], *groups[1], *groups[2], *unrelated, "Zoë Ash", "ガイ"]
     data_dir = write_tables(tmp_path, match_log=[match(number, name, "None") for number, name in enumerate(names)])
     expected = [
         {"player": name, "sides": names.count(name), "usual_name": group[0], "variants": len(group)}
@@ -115,7 +116,48 @@ def test_decklist_choices_default_to_all(spark, awkward):
     published = run_sql(
         awkward, f"SELECT player, hero, tournament FROM ({sql.DECKLIST_CATALOGUE}) WHERE decklist_url <> ''"
     )
-    assert_same_rows(decks.browse_decklists(spark, awkward), published)
+    assert_same_rows(decks.decklist_filter(spark, awkward), published)
     in_cup = [row for row in published if row["tournament"] == "Cup"]
-    assert_same_rows(decks.browse_decklists(spark, awkward, tournaments=["Cup"]), in_cup)
-    assert decks.browse_decklists(spark, awkward, heroes=[]).isEmpty()
+    assert_same_rows(decks.decklist_filter(spark, awkward, tournaments=["Cup"]), in_cup)
+    assert decks.decklist_filter(spark, awkward, heroes=[]).isEmpty()
+
+
+def test_a_bracket_ends_where_the_winners_are_not_the_next_players(spark, tmp_path):
+    def tournament(number: int, *played: str) -> list[dict]:
+        pairs = [(round_num, pair) for round_num, pairs in enumerate(played, 1) for pair in pairs.split()]
+        return [
+            match(100 * number + at, pair[0], pair[1], pair[2:] or None, tournament_id=number, round_num=round_num)
+            for at, (round_num, pair) in enumerate(pairs)
+        ]
+
+    log = [
+        *tournament(1, "ABA CDC EFE GHG", "ACC EGE", "CE"),
+        *tournament(2, "ABA CDC EFE GHH", "ACC EGE", "CEE"),
+        *tournament(3, "AB CDC", "ACA"),
+        *tournament(4, "ABA CDC", "", "ACA"),
+        *tournament(5, "ABA ACA", "AAA"),
+        *tournament(6, "ABA"),
+    ]
+    data_dir = write_tables(tmp_path, match_log=log * 2)
+    found = tournaments.knockout_brackets(spark, data_dir)
+
+    assert sorted(map(tuple, found.select("match_id", "stage", "winner", "next_match_id").collect())) == [
+        *[(100, 8, "A", 104), (101, 8, "C", 104), (102, 8, "E", 105), (103, 8, "G", 105)],
+        *[(104, 4, "C", 106), (105, 4, "E", 106), (106, 2, None, None)],
+        *[(204, 4, "C", 206), (205, 4, "E", 206), (206, 2, "E", None)],
+        *[(500, 4, "A", 502), (501, 4, "A", 502), (502, 2, "A", None)],
+    ]
+    assert_same_rows(found, run_sql(data_dir, sql.KNOCKOUT_BRACKETS))
+
+
+def test_a_scouted_deck_is_picked_after_the_choice_and_can_be_fetched(spark, tmp_path):
+    log = [match(1, p1_deck="old"), match(2, p1_deck="new", p2_deck="lost", tournament="Cup 2031")]
+    data_dir = write_tables(tmp_path, match_log=log, deck_lists=[deck("old", "x"), deck("new", "yy")])
+    decks.deck_scouting_job(spark, data_dir, tmp_path / "out", season="2031")
+
+    def fetched(player: str) -> list[tuple]:
+        lines = decks.read_scouted_deck(spark, str(tmp_path / "out"), player)
+        return sorted(map(tuple, lines.select("decklist_url", "pos", "card", "card_share").collect()))
+
+    assert fetched("Ann") == [("new", 1, "y", 1.0), ("new", 2, "y", 1.0)]
+    assert fetched("Bob") == [("lost", 0, None, None)]

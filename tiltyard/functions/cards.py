@@ -26,6 +26,16 @@ def main_cards(entries: Column) -> Column:
     return all_cards(main_entries(entries))
 
 
+def copies_by_card(entries: Column) -> Column:
+    """A map from each card name to the sum of its entries' copies."""
+
+    def total(card: Column) -> Column:
+        own = F.filter(entries, lambda entry: entry["card"] == card)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda count, entry: count + copies(entry["quantity"]))
+
+    return F.map_from_entries(F.transform(all_cards(entries), lambda card: F.struct(card, total(card))))
+
+
 def build_id(cards: Column) -> Column:
     """Sixteen bytes that are the same exactly for the decks with the same sorted card names."""
     return F.unhex(F.md5(F.to_json(cards)))

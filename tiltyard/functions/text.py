@@ -26,8 +26,14 @@ def file_key(name: Column) -> Column:
 
 
 def loose_spelling(name: Column) -> Column:
-    """The name's letters and numbers, as text that compares without regard to case and accents."""
-    return F.collate(F.regexp_replace(name, r"[^\p{L}\p{N}]", ""), "UNICODE_CI_AI")
+    """The name's letters, marks and numbers, as text that compares without regard to case and accents."""
+    return F.collate(F.regexp_replace(name, r"[^\p{L}\p{M}\p{N}]", ""), "UNICODE_CI_AI")
+
+
+def outside_accented_scripts(name: Column) -> Column:
+    """The name's letters with their marks, in the scripts whose marks are vowels, tones or voicing and no accents."""
+    letters = r"[\p{L}&&[^\p{IsLatin}\p{IsGreek}\p{IsCyrillic}]]\p{M}*+"
+    return F.collate(F.array_join(F.regexp_extract_all(name, F.lit(letters), 0), ""), "UNICODE_CI")
 
 
 def parse_count(text: Column) -> Column:

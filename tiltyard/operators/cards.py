@@ -8,12 +8,13 @@ through its first card, and a window over the hero's few hundred cards hands the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiltyard.functions.cards import all_cards, copies, main_cards, main_entries, named_entries
+from tiltyard.functions.cards import all_cards, copies, copies_by_card, main_cards, main_entries, named_entries
 from tiltyard.functions.dates import utc_month
 from tiltyard.functions.evaluation import once
 from tiltyard.operators import matches as m
 from tiltyard.operators.decklists import published
-from tiltyard.operators.skew import join_bulky, spread
+from tiltyard.operators.skew import HotKeys, join_bulky, lookup, spread, with_history
+from tiltyard.sinks.scratch import materialize
 
 
 def whole_decks(deck_lists: DataFrame) -> DataFrame:
@@ -95,6 +96,54 @@ def card_win_rates(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
     return cards.withColumns(rates).drop("matches", "wins")
 
 
+def scouted_cards(picks: DataFrame, deck_lists: DataFrame) -> DataFrame:
+    """A row per pick and line of its deck, with the ``card_share`` of the hero's picks that hold the card.
+
+    ``pos`` counts the lines from 1. A pick whose deck is missing or empty has one row at 0 and counts for no share.
+    """
+    lists = deck_lists.where(F.size("cards") > 0)
+    popular = join_bulky(picks.groupBy("hero", "decklist_url").count(), lists, "decklist_url")
+    held = popular.select("hero", "count", F.posexplode_outer(all_cards(F.col("cards"))).alias("pos", "card"))
+    holders = held.groupBy("hero", "card").agg(
+        F.sum("count").alias("picks"), F.expr("sum(count) FILTER (WHERE coalesce(pos, 0) = 0)").alias("picks_begun")
+    )
+    shares = holders.select("hero", "card", (F.col("picks") / _hero_total("picks_begun")).alias("card_share"))
+    lines = (
+        picks.join(lists.hint("merge"), "decklist_url", "left")
+        .select(*picks.columns, F.posexplode_outer("cards"))
+        .selectExpr(*picks.columns, "coalesce(pos + 1, 0) AS pos", "col.*")
+    )
+    return lookup(lines, shares, ["hero", "card"], "left").select(*lines.columns, "card_share")
+
+
+def revisions(log: DataFrame, deck_lists: DataFrame) -> DataFrame:
+    """A row per card whose copies differ between a player's deck and their previous one for the same hero."""
+    readable = deck_lists.where(F.exists("cards.card", lambda card: card != "")).select("decklist_url")
+    dated = deck_sides(log.where("played_at IS NOT NULL")).where(F.col("player") != m.BYE)
+    seat = ["player", "hero", "match_id", "side", "played_at"]
+    played = materialize(dated.select(*seat, "decklist_url").distinct().join(readable, "decklist_url", "left_semi"))
+    history = with_history(
+        played,
+        HotKeys.of(played, ["player", "hero"]),
+        instant="played_at",
+        ties=["match_id", "side"],
+        previous={"old_deck": "decklist_url"},
+        totals={},
+        strictly_earlier=False,
+    )
+    changes = history.withColumnRenamed("decklist_url", "new_deck").where("old_deck != new_deck")
+    for age in ("old", "new"):
+        contents = deck_lists.select(F.col("decklist_url").alias(f"{age}_deck"), F.col("cards").alias(age))
+        changes = changes.join(contents.hint("merge"), f"{age}_deck")
+    compared = F.map_zip_with(
+        copies_by_card(F.col("old")),
+        copies_by_card(F.col("new")),
+        lambda _, old, new: F.struct(old.alias("old_copies"), new.alias("new_copies")),
+    )
+    by_card = changes.select(*seat, "old_deck", "new_deck", F.explode(compared).alias("card", "copies"))
+    return by_card.select("*", "copies.*").drop("copies").where("NOT old_copies <=> new_copies")
+
+
 def _with_cards(deck_lists: DataFrame, cards: Column) -> DataFrame:
     decks = spread(deck_lists, "decklist_url").select("decklist_url", once(cards).alias("cards"))
     return decks.where(F.size("cards") > 0)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiltyard.functions.text import loose_spelling
+from tiltyard.functions.text import loose_spelling, outside_accented_scripts
 from tiltyard.operators import matches as m
 from tiltyard.operators.skew import HotKeys, lookup, with_history
+from tiltyard.operators.stats import MATCHUP
+from tiltyard.sinks.scratch import materialize
 
 
 def head_to_head(log: DataFrame) -> DataFrame:
@@ -53,11 +55,24 @@ def hero_switches(histories: DataFrame) -> DataFrame:
     return flows.withColumn("share", F.col("entries") / F.sum("entries").over(Window.partitionBy("previous_hero")))
 
 
+def matchup_gaps(log: DataFrame) -> DataFrame:
+    """Each player's wins against each hero, beside the wins that all other players have in the same pairings."""
+    contested = m.rated(m.without_mirrors(m.with_known_heroes(log)), *m.HEROES)
+    record = [F.count("*").alias("sides"), F.sum("win").alias("wins")]
+    own = materialize(m.sides(contested).groupBy("player", *MATCHUP).agg(*record))
+    field = own.groupBy(*MATCHUP).agg(F.sum("sides").alias("all_sides"), F.sum("wins").alias("all_wins"))
+    expected = F.expr("sides * coalesce(try_divide(all_wins - wins, all_sides - sides), 0.5D)")
+    return lookup(own, field, list(MATCHUP)).groupBy("player", "opponent_hero").agg(
+        F.sum("sides").alias("match_count"), F.sum("wins").alias("wins"), F.sum(expected).alias("expected_wins")
+    )
+
+
 def name_variants(log: DataFrame) -> DataFrame:
     """The names that are spelled almost like another, with their ``sides`` and the group's ``usual_name``."""
     names = m.sides(log).where(F.col("player") != m.BYE).groupBy("player").agg(F.count("*").alias("sides"))
-    spelled = names.withColumn("spelling", loose_spelling(F.col("player"))).where(F.length("spelling") > 0)
-    groups = spelled.groupBy("spelling").agg(
+    keys = {"spelling": loose_spelling(F.col("player")), "other_scripts": outside_accented_scripts(F.col("player"))}
+    spelled = names.withColumns(keys).where(F.col("player").rlike(r"[\p{L}\p{N}]"))
+    groups = spelled.groupBy(*keys).agg(
         F.min_by("player", F.struct(-F.col("sides"), "player")).alias("usual_name"), F.count("*").alias("variants")
     )
-    return lookup(spelled, groups.where("variants > 1"), "spelling").drop("spelling")
+    return lookup(spelled, groups.where("variants > 1"), list(keys)).drop(*keys)

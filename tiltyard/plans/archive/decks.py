@@ -1,15 +1,14 @@
 """The archive's decklists and the cards in them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tiltyard.operators import cards, decklists
+from tiltyard.operators.decklists import Choice
 from tiltyard.plans.run import JobRun
+from tiltyard.sinks.formats import KeyedFiles, folders_for
 from tiltyard.sources.tables import read_table
 
-# The standing selection behind ``decklist_filter``: a season, as the end of a title, and its heroes to watch.
-WATCHED_SEASON = "2024"
-WATCHED_HEROES = ("Vorven, Amber Ferrier", "Unit 7/B", "Hrólvúr Ísgrymm")
+SCOUTING_FILES = KeyedFiles(("player",), "parquet")
 
 
 def decklist_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,28 +23,56 @@ def decklist_catalogue(spark: SparkSession, data_dir: str, output_dir: str | Non
     return catalogue
 
 
-def browse_decklists(
-    spark: SparkSession, data_dir: str, tournaments: decklists.Choice = None, heroes: decklists.Choice = None
+def decklist_filter(
+    spark: SparkSession, data_dir: str, tournaments: Choice = None, heroes: Choice = None, season: str | None = None
 ) -> DataFrame:
     """List the published decklists of chosen heroes in chosen tournaments; each choice defaults to all."""
-    chosen = decklists.choose(_published_catalogue(spark, data_dir), tournaments, heroes)
+    chosen = decklists.choose(_published(read_table(spark, data_dir, "match_log")), tournaments, heroes, season)
     return chosen.select("player", "hero", "tournament")
 
 
-def decklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the published decklists of the watched heroes in the watched season."""
-    return browse_decklists(spark, data_dir, F.col("tournament").endswith(WATCHED_SEASON), WATCHED_HEROES)
-
-
 def decklist_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tournaments, heroes and players by which published decklists can be browsed."""
-    return decklists.facets(_published_catalogue(spark, data_dir))
+    return decklists.facets(_published(read_table(spark, data_dir, "match_log")))
+
+
+def first_decklist(
+    spark: SparkSession, data_dir: str, tournaments: Choice = None, heroes: Choice = None, season: str | None = None
+) -> DataFrame:
+    """Each player's first published decklist among the chosen ones, with the length of the stored deck."""
+    chosen = decklists.choose(_published(read_table(spark, data_dir, "match_log")), tournaments, heroes, season)
+    lengths = decklists.deck_lengths(read_table(spark, data_dir, "deck_lists"))
+    return decklists.with_card_lines(decklists.first_per_player(chosen), lengths)
+
+
+def deck_scouting_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tournaments: Choice = None,
+    heroes: Choice = None,
+    season: str | None = None,
+) -> DataFrame:
+    """Each player's first deck among the chosen ones, card by card, with how usual each card is for the hero.
+
+    Each choice defaults to all. Writes ``scouted_decks``, from which ``read_scouted_deck`` fetches one player's.
+    """
+    choices = {"tournaments": tournaments, "heroes": heroes, "season": season}
+    with JobRun(spark, "deck_scouting", data_dir, output_dir, **choices) as run:
+        picks = decklists.first_per_player(decklists.choose(_published(run.read("match_log")), **choices))
+        lines = run.store_result("steps/cards", cards.scouted_cards, run.store("picks", picks), run.read("deck_lists"))
+        run.export("scouted_decks", lines, SCOUTING_FILES.writer(folders_for(run.input_bytes("deck_lists"))))
+    return lines
+
+
+def read_scouted_deck(spark: SparkSession, output_dir: str, player: str) -> DataFrame:
+    """One player's cards from the output of ``deck_scouting_job``."""
+    return SCOUTING_FILES.fetch(spark, f"{output_dir}/scouted_decks", player)
 
 
-def first_decklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's first published decklist, with the length of the stored deck."""
-    first = decklists.first_per_player(_published_catalogue(spark, data_dir))
-    return decklists.with_card_lines(first, read_table(spark, data_dir, "deck_lists"))
+def deck_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that players add, cut or play in other numbers when they bring a new deck for the same hero."""
+    return cards.revisions(read_table(spark, data_dir, "match_log"), read_table(spark, data_dir, "deck_lists"))
 
 
 def card_usage_by_hero(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +95,5 @@ def card_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.card_win_rates(read_table(spark, data_dir, "match_log"), read_table(spark, data_dir, "deck_lists"))
 
 
-def _published_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = decklists.archive_entries(read_table(spark, data_dir, "match_log"))
-    return decklists.catalogue(decklists.published(entries))
+def _published(log: DataFrame) -> DataFrame:
+    return decklists.catalogue(decklists.published(decklists.archive_entries(log)))

@@ -32,6 +32,11 @@ def opponent_scouting(spark: SparkSession, data_dir: str) -> DataFrame:
     return scouting.entrant_histories(read_table(spark, data_dir, "match_log"))
 
 
+def player_matchup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which opposing heroes each player should practise against: their wins beside what others achieve there."""
+    return scouting.matchup_gaps(read_table(spark, data_dir, "match_log"))
+
+
 def hero_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hero players bring to a tournament after playing another: how loyal they are and where they go."""
     return scouting.hero_switches(opponent_scouting(spark, data_dir))

@@ -190,10 +190,23 @@ _CATALOGUE = f"""(
 
 DECKLIST_CATALOGUE = f"SELECT * EXCLUDE (first_seen) FROM {_CATALOGUE}"
 
-DECKLIST_FILTER = f"""
-    SELECT player, hero, tournament FROM {_CATALOGUE}
-    WHERE decklist_url <> '' AND ends_with(tournament, '2024')
-      AND hero IN ('Vorven, Amber Ferrier', 'Unit 7/B', 'Hrólvúr Ísgrymm')"""
+# The two queries that take choices keep all rows as written. Replace this mark by a condition to choose.
+ALL_CHOSEN = "/* chosen */ TRUE"
+
+DECKLIST_FILTER = f"SELECT player, hero, tournament FROM {_CATALOGUE} WHERE decklist_url <> '' AND {ALL_CHOSEN}"
+
+DECK_SCOUTING_JOB = f"""
+    WITH picks AS (
+        SELECT * FROM {_CATALOGUE} LEFT JOIN deck_lists USING (decklist_url)
+        WHERE decklist_url <> '' AND {ALL_CHOSEN}
+        QUALIFY row_number() OVER (PARTITION BY player ORDER BY first_seen) = 1),
+    lines AS (
+        SELECT player, hero, decklist_url, tournament, pos::INT AS pos,
+               cards[pos].section AS section, cards[pos].card AS card, cards[pos].quantity AS quantity
+        FROM (SELECT *, unnest(CASE WHEN len(cards) > 0 THEN range(1, len(cards) + 1) ELSE [0] END) AS pos FROM picks))
+    SELECT *, CASE WHEN card <> '' THEN count(DISTINCT player) OVER (PARTITION BY hero, card)
+                                        / count(*) FILTER (pos = 1) OVER (PARTITION BY hero) END AS card_share
+    FROM lines"""
 
 DECKLIST_OPTIONS = f"""
     SELECT facet, choice, count(*) AS decklists
@@ -249,6 +262,53 @@ CARD_WIN_RATES = f"""
     FROM kept JOIN deck_cards USING (decklist_url) JOIN totals USING (hero)
     GROUP BY hero, card, all_matches, all_wins"""
 
+DECK_REVISIONS = f"""
+    WITH deck_cards AS {_DECK_CARDS},
+    revised AS (
+        SELECT player, hero, match_id, side, played_at,
+               lag(decklist_url) OVER (PARTITION BY player, hero ORDER BY played_at, match_id, side) AS old_deck,
+               decklist_url AS new_deck
+        FROM {SIDES_ONCE}
+        WHERE played_at IS NOT NULL AND player <> 'None' AND hero <> ''
+          AND decklist_url IN (SELECT decklist_url FROM deck_cards)
+        QUALIFY old_deck <> new_deck)
+    SELECT player, hero, match_id, side, played_at, old_deck, new_deck, card,
+           (max(copies) FILTER (decklist_url = old_deck))::BIGINT AS old_copies,
+           (max(copies) FILTER (decklist_url = new_deck))::BIGINT AS new_copies
+    FROM (SELECT *, unnest([old_deck, new_deck]) AS decklist_url FROM revised) JOIN deck_cards USING (decklist_url)
+    GROUP BY ALL HAVING old_copies IS DISTINCT FROM new_copies"""
+
+PLAYER_MATCHUP_GAPS = f"""
+    WITH judged AS (
+        SELECT *, coalesce((sum(win) OVER field - sum(win) OVER own)
+                           / nullif(count(*) OVER field - count(*) OVER own, 0), 0.5) AS expectation
+        FROM {SIDES_ONCE}
+        WHERE outcome > 0 AND player <> opponent AND 'None' NOT IN (player, opponent)
+          AND hero <> opponent_hero AND '' NOT IN (hero, opponent_hero)
+        WINDOW field AS (PARTITION BY hero, opponent_hero), own AS (PARTITION BY hero, opponent_hero, player))
+    SELECT player, opponent_hero, count(*) AS match_count, sum(win)::BIGINT AS wins, sum(expectation) AS expected_wins
+    FROM judged GROUP BY 1, 2"""
+
+KNOCKOUT_BRACKETS = f"""
+    WITH RECURSIVE seats AS {SIDES_ONCE},
+    rounds AS (
+        SELECT tournament_id, round_num, count(*) AS stage, list_sort(list(player)) AS names,
+               list_sort(list(player) FILTER (win = 1)) AS winners, bool_and(outcome > 0) AS decided
+        FROM seats GROUP BY 1, 2),
+    chain AS (
+        (SELECT * FROM rounds QUALIFY stage = 2 AND round_num = max(round_num) OVER (PARTITION BY tournament_id))
+        UNION ALL
+        SELECT rounds.* FROM rounds JOIN chain
+        ON rounds.tournament_id = chain.tournament_id AND rounds.round_num::BIGINT + 1 = chain.round_num
+        WHERE rounds.decided AND rounds.winners = chain.names)
+    SELECT tournament_id, match_id, round_num, stage, CASE WHEN win = 1 THEN player END AS winner,
+           CASE WHEN win = 1 THEN hero END AS winning_hero, CASE WHEN win = 1 THEN decklist_url END AS winning_deck,
+           (SELECT min(match_id) FROM seats AS later
+            WHERE later.tournament_id = seats.tournament_id AND later.round_num = seats.round_num::BIGINT + 1
+              AND later.player = seats.player) AS next_match_id
+    FROM seats JOIN chain USING (tournament_id, round_num)
+    WHERE side = greatest(outcome, 1) AND tournament_id IN (SELECT tournament_id FROM chain WHERE stage = 4)"""
+
 MATCH_UPSERT = """
     SELECT * FROM (SELECT * FROM match_log UNION ALL BY NAME SELECT * FROM match_rescrapes)
     QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY scraped_at DESC, rescrape_id DESC NULLS LAST) = 1"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiltyard.operators import matrices, metagame, ranking, stats, tournaments
+from tiltyard.operators import brackets, matrices, metagame, ranking, stats, tournaments
 from tiltyard.sources.tables import read_table
 
 PER_TOURNAMENT = ["tournament_id"]
@@ -57,6 +57,11 @@ def hero_top_cut_conversion(spark: SparkSession, data_dir: str, cut: int = 8) ->
     return tournaments.top_cut_conversion(entries, cut)
 
 
+def knockout_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tournament's knockout bracket, recovered from its results: who won it, with which hero and deck."""
+    return brackets.bracket_matches(read_table(spark, data_dir, "match_log"))
+
+
 def match_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each tournament for the faults that distort win rates."""
     return tournaments.audit(read_table(spark, data_dir, "match_log"))
