@@ -2,7 +2,7 @@
 
 import subprocess
 import sys
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -17,7 +17,9 @@ def test_parameters_become_typed_options():
     assert parse(["event_dates", "tables", "--as-of", "2024-02-29"]).as_of == date(2024, 2, 29)
     assert parse(["event_dates", "tables"]).as_of == date.today()
     assert parse(["hero_stats", "tables", "--exclude-byes"]).exclude_byes is True
-    assert parse(["browse_decklists", "tables", "--heroes", "A, b", "C"]).heroes == ["A, b", "C"]
+    assert parse(["decklist_filter", "tables", "--heroes", "A, b", "C"]).heroes == ["A, b", "C"]
+    refresh = parse(["tournament_refresh_job", "tables", "--tournaments", "a", "--since", "2025-03-01T09:30", "--fetch"])
+    assert (refresh.tournaments, refresh.since, refresh.fetch) == (["a"], datetime(2025, 3, 1, 9, 30), True)
     with pytest.raises(SystemExit):
         parse(["fetch_site_pages", "tables"])
 

@@ -7,7 +7,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,14 @@ from tiltyard.operators.decklists import Choice
 from tiltyard.operators.rounds import OnMalformed
 from tiltyard.plans import importing
 from tiltyard.plans.archive import corrections, decks, heroes, players, results, tournaments
-from tiltyard.plans.crawl import calendars, extraction, fetching, lists, monitoring, reports
+from tiltyard.plans.crawl import calendars, extraction, fetching, lists, monitoring, refreshing, reports
 from tiltyard.plans.models import deck_patterns, hero_ratings, player_ratings
 from tiltyard.plans.sheets import hero_sheets, matchup_sheets
 from tiltyard.sinks.formats import write_csv, write_json, write_parquet
 from tiltyard.streaming import alerts, ingest, leaderboards
 
 JOB_MODULES = (
-    *(importing, fetching, monitoring, extraction, reports, lists, calendars),
+    *(importing, fetching, monitoring, extraction, reports, refreshing, lists, calendars),
     *(hero_sheets, matchup_sheets),
     *(results, heroes, players, tournaments, decks, corrections),
     *(player_ratings, hero_ratings, deck_patterns),
@@ -38,7 +39,7 @@ _OPTION_KINDS = {
     float: {"type": float},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
-    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    datetime | None: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD[THH:MM]"},
     OnMalformed: {"type": OnMalformed, "choices": list(OnMalformed)},
     Choice: {"nargs": "+"},
 }
@@ -50,15 +51,22 @@ _OPTION_HELP = {
     "on_malformed": "what a result row without a name or a hero costs",
     "min_matches": "leave out what rests on fewer matches",
     "holdout_start": "learn from the matches before this day and test on the rest",
+    "tournaments": "only these tournaments: titles for the archive, results links for the crawl",
+    "heroes": "only these heroes",
+    "season": "only tournaments whose title ends in this text",
+    "since": "when the refresh began, in UTC unless a zone is given; give it again to resume",
+    "stale_before": "fetch again what was last fetched before this moment",
+    "fetch": "first fetch the due rounds from the site",
+    "ids_dir": "folder of the tournament ids; use the same one for every crawl",
     "every": "keep polling at this interval, such as '1 minute'",
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``(spark, data_dir, ...)`` by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -67,11 +75,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
-    parser = argparse.ArgumentParser(prog="tiltyard", description="Tournament analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="tiltyard", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("data_dir", help="folder that holds the input tables")
@@ -96,14 +104,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job in the session that ``spark-submit`` configured, or in a local one."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, result_path, result_format = (options.pop(key) for key in ("job", "result", "result_format"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tiltyard {name}").getOrCreate()
-    result = jobs()[name](spark, **options)
+    result = jobs(modules)[name](spark, **options)
     if result_path:
         RESULT_WRITERS[result_format](result, result_path)
     else:

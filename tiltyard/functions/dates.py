@@ -1,6 +1,6 @@
 """Calendar expressions. Periods are in UTC whatever the session's time zone."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,13 @@ def utc_midnight(day: date) -> Column:
     return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
 
 
+def utc_instant(moment: date | datetime) -> Column:
+    """A moment as a timestamp. One without a zone is in UTC, and a day stands for its start."""
+    if not isinstance(moment, datetime):
+        return utc_midnight(moment)
+    return F.lit(moment.replace(tzinfo=moment.tzinfo or UTC).isoformat()).cast("timestamp")
+
+
 def period_number(instant: Column, seconds: int) -> Column:
     """How many whole periods of the given length lie between 1970 and the instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

@@ -3,28 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiltyard.functions.dates import SECONDS_PER_DAY
 from tiltyard.operators import deck_pages, links
 from tiltyard.operators.matches import MATCH_FIELDS
 from tiltyard.operators.ranking import with_serial_number
-from tiltyard.operators.rounds import ROUND
+from tiltyard.operators.skew import lookup
 
 # A match_id packs tournament, round and row. No page that fits into a table has more rows than these bits hold.
 ROUND_BITS = 5
 ROW_BITS = 26
 
 
-def as_match_log(matches: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Give the matches ids that rise with tournament, round and row, and their tournaments ids and titles.
+def number_new_tournaments(tournaments: DataFrame, known: DataFrame) -> DataFrame:
+    """A ``tournament_id`` above all known ones for each ``tournament_url`` that has none yet."""
+    new = tournaments.select("tournament_url").distinct().join(known, "tournament_url", "left_anti")
+    last_id = known.agg(F.max("tournament_id")).first()[0] or 0
+    return with_serial_number(new, ["tournament_url"], "number").select(
+        "tournament_url", (F.col("number") + last_id).alias("tournament_id")
+    )
 
-    ``fetches`` are the successful fetches of rounds. Pages do not say when a round was played, so the
-    first of them stands in for ``played_at``, and the last is ``scraped_at``.
+
+def as_match_log(matches: DataFrame, ids: DataFrame, dates: DataFrame) -> DataFrame:
+    """Give the matches ids that rise with tournament, round and row, and their tournaments ids, titles and dates.
+
+    Round pages do not say when they were played, so ``played_at`` is the start of the event's day in UTC, and null
+    for a tournament that no calendar dates.
     """
-    seen = [F.min("fetched_at").alias("played_at"), F.max("fetched_at").alias("scraped_at")]
-    tournaments = with_serial_number(fetches.select("tournament_url").distinct(), ["tournament_url"], "tournament_id")
-    rounds = fetches.groupBy(*ROUND).agg(*seen).join(links.with_title(tournaments), "tournament_url")
+    tournaments = links.with_title(ids).join(dates, "tournament_url", "left")
+    played_at = F.timestamp_seconds(F.unix_date("event_date").cast("bigint") * SECONDS_PER_DAY).alias("played_at")
     match_id = F.shiftleft(F.shiftleft("tournament_id", ROUND_BITS) + F.col("round_num"), ROW_BITS) + F.col("row_idx")
     place = [match_id.alias("match_id"), "tournament_id", "tournament", "round_num", "row_idx"]
-    return matches.join(rounds, list(ROUND)).select(*place, *MATCH_FIELDS, "played_at", "scraped_at")
+    return lookup(matches, tournaments, "tournament_url").select(*place, *MATCH_FIELDS, played_at, "scraped_at")
 
 
 def as_deck_lists(decks: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from tiltyard.sinks.scratch import materialize
 
 
 def round_urls(tournaments: DataFrame, last_round: Column) -> DataFrame:
-    """The ``url`` of every round up to the one that ends the run of empty rounds after ``last_round``."""
+    """Every round, with its ``url``, up to the one that ends the run of empty rounds after ``last_round``."""
     stop = F.least(F.coalesce(last_round, F.lit(0)) + rounds.DEFAULT_EMPTY_ROUNDS, F.lit(urls.LAST_ROUND))
-    numbered = tournaments.select("tournament_url", F.explode(F.sequence(F.lit(1), stop)).alias("number"))
-    return numbered.select(urls.round_url(F.col("tournament_url"), F.col("number")).alias("url"))
+    numbered = tournaments.select("tournament_url", F.explode(F.sequence(F.lit(1), stop)).alias("round_num"))
+    return numbered.withColumn("url", urls.round_url(*map(F.col, rounds.ROUND)))
 
 
 def deck_urls(matches: DataFrame) -> DataFrame:
@@ -32,6 +32,50 @@ def frontier(tournaments: DataFrame, round_pages: DataFrame, deck_pages: DataFra
     return open_rounds.selectExpr("'round' AS kind", "*").unionByName(open_decks.selectExpr("'deck' AS kind", "*"))
 
 
+def rounds_then_and_now(tournaments: DataFrame, round_pages: DataFrame, since: Column, site: str) -> DataFrame:
+    """The parsed pages that were current before ``since`` (``is_old``) or are now (``is_new``), each parsed once.
+
+    Each has its ``match_count`` and a ``digest`` of its matches, which is null if there are none.
+    """
+    fetches = rounds.only_rounds(round_pages).where(pages.succeeded())
+    order = F.struct("fetched_at", "fetch_id")
+    latest = fetches.groupBy("url").agg(
+        F.max(F.when(F.col("fetched_at") < since, order))["fetch_id"].alias("old"), F.max(order)["fetch_id"].alias("new")
+    )
+    wanted = (
+        rounds.with_address(latest)
+        .join(tournaments, "tournament_url")
+        .withColumn("fetch_id", F.explode(F.array_distinct(F.array_compact(F.array("old", "new")))))
+        .withColumns({"is_old": F.expr("fetch_id <=> old"), "is_new": F.expr("fetch_id = new")})
+    )
+    parsed = rounds.parse_rounds(pages.with_html(wanted.drop("old", "new"), round_pages), site)
+    found = F.filter("rows", lambda row: row["reason"].isNull())
+    digest = F.when(F.size(found) > 0, F.sha2(F.to_json(found), 256))
+    return parsed.withColumns({"match_count": F.size(found).cast("bigint"), "digest": digest})
+
+
+def reached_rounds(parsed: DataFrame) -> DataFrame:
+    """Of one parsed page per round, the count and digest of those with matches that are read before the stop."""
+    filled = parsed.where("match_count > 0").select(*rounds.ROUND, "match_count", "digest")
+    return rounds.with_longest_gap(filled).where(rounds.is_reached())
+
+
+def round_states(tournaments: DataFrame, versions: DataFrame, round_pages: DataFrame, since: Column) -> DataFrame:
+    """Every wanted round: its matches then and now, whether they ``changed``, and whether a fetch is still ``due``."""
+    wanted = round_urls(rounds.coverage(tournaments, reached_rounds(versions.where("is_new"))), F.col("last_round"))
+    state = F.struct("match_count", "digest")
+    compared = versions.groupBy("url").agg(*(F.max(F.when(F.col(f"is_{age}"), state)).alias(age) for age in ("old", "new")))
+    answered = round_pages.where(pages.is_settled() & (F.col("fetched_at") >= since)).groupBy("url").count()
+    return wanted.join(compared, "url", "left").join(answered, "url", "left").selectExpr(
+        *rounds.ROUND,
+        "url",
+        "coalesce(old.match_count, 0) AS old_match_count",
+        "coalesce(new.match_count, 0) AS match_count",
+        "NOT old.digest <=> new.digest AS changed",
+        "count IS NULL AS due",
+    )
+
+
 def result_changes(round_pages: DataFrame, site: str) -> DataFrame:
     """The matches that were added, removed or changed between successive successful fetches of a round.
 

@@ -115,6 +115,13 @@ def tournament_links(followed: DataFrame, as_of: date) -> DataFrame:
     return links.select(*EVENT, "card_no", "status", "results_url")
 
 
+def tournament_dates(event_pages: DataFrame, site: str) -> DataFrame:
+    """The earliest ``event_date`` under which the calendars lead to each ``tournament_url``, of any format."""
+    followed = follow_events(event_pages, site, game_format="")
+    links = followed.select(event_date(F.col("dates")).alias("day"), F.explode("cards.results_url").alias("tournament_url"))
+    return links.groupBy("tournament_url").agg(F.min("day").alias("event_date"))
+
+
 def status_counts(followed: DataFrame, as_of: date) -> DataFrame:
     """The numbers of past and upcoming events that have a resources page, and of the links they yield."""
     links = F.size("tournaments")

@@ -129,7 +129,11 @@ def dropped_rounds(rows: DataFrame) -> DataFrame:
 
 def round_counts(found: DataFrame) -> DataFrame:
     """The rounds with matches: their ``match_count`` and the ``longest_gap`` of empty rounds before them."""
-    counts = found.groupBy(*ROUND).agg(F.count("*").alias("match_count"))
+    return with_longest_gap(found.groupBy(*ROUND).agg(F.count("*").alias("match_count")))
+
+
+def with_longest_gap(counts: DataFrame) -> DataFrame:
+    """Add ``longest_gap`` to a table with one row per round that has matches."""
     # A tournament has at most LAST_ROUND rows here, however many matches it has.
     upward = Window.partitionBy("tournament_url").orderBy("round_num")
     gaps = counts.withColumn("gap", F.col("round_num") - F.lag("round_num", 1, 0).over(upward) - 1)

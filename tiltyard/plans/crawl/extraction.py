@@ -1,11 +1,14 @@
 """Turn the crawled round and deck pages into rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiltyard.functions.urls import DEFAULT_SITE
-from tiltyard.operators import archiving, deck_pages, pages, rounds
+from tiltyard.operators import archiving, deck_pages, events, pages, rounds
 from tiltyard.plans.run import JobRun
+from tiltyard.sinks.filesystem import entries, make_folder, publish
 from tiltyard.sinks.formats import write_parquet
+from tiltyard.sinks.scratch import scratch_path, temporary_tables
 
 
 def current_round_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,16 +63,38 @@ def extract_deck_cards(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def archive_crawl(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, site: str = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ids_dir: str | None = None,
+    site: str = DEFAULT_SITE,
 ) -> DataFrame:
     """Turn the crawled pages into the tables ``match_log`` and ``deck_lists``, and return the first.
 
-    The output folder can then be the ``data_dir`` of the archive's queries and models.
+    The output folder can then be the ``data_dir`` of the archive's queries and models. Matches are dated by the
+    calendars, and malformed rows are quarantined. Tournament ids come from a table in ``ids_dir`` that is only added
+    to, by default the output's ``tournament_ids``. Name the same one for every crawl, and a match keeps its id.
     """
-    with JobRun(spark, "archive_crawl", data_dir, output_dir, site=site) as run:
+    output_dir = output_dir or scratch_path(spark, "archive_crawl")
+    with JobRun(spark, "archive_crawl", data_dir, output_dir, site=site, ids_dir=ids_dir) as run:
         decks = deck_pages.parse_decks(run.read("deck_pages"))
         run.export("deck_lists.parquet", archiving.as_deck_lists(decks), write_parquet)
-        round_pages = run.read("round_pages")
-        fetches = rounds.with_address(rounds.only_rounds(round_pages).where(pages.succeeded()))
-        matches = rounds.matches(rounds.result_rows(round_pages, site))
-        return run.store("match_log.parquet", archiving.as_match_log(matches, fetches))
+        current = rounds.current_rounds(run.read("round_pages")).withColumn("scraped_at", F.col("fetched_at"))
+        rows = run.store("steps/result_rows", rounds.unfold(rounds.parse_rounds(current, site)))
+        run.export("quarantine/malformed_rows", rounds.malformed(rows))
+        ids = _register_tournaments(rows, ids_dir or f"{output_dir}/tournament_ids")
+        dates = events.tournament_dates(run.read("event_pages"), site)
+        return run.store_result("match_log.parquet", archiving.as_match_log, rounds.matches(rows), ids, dates)
+
+
+def _register_tournaments(tournaments: DataFrame, folder: str) -> DataFrame:
+    spark = tournaments.sparkSession
+
+    def known() -> DataFrame:
+        return spark.read.schema("tournament_url string, tournament_id bigint").parquet(folder, recursiveFileLookup=True)
+
+    make_folder(spark, folder)
+    with temporary_tables(spark):
+        added = archiving.number_new_tournaments(tournaments, known())
+        publish(spark, f"{folder}/added-{len(entries(spark, folder)):06d}", added.write.parquet)
+    return known()

@@ -1,20 +1,21 @@
 """Fill the page tables from the site."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltyard.functions.dates import utc_midnight
+from tiltyard.functions.dates import utc_instant
 from tiltyard.functions.urls import CALENDAR_PATH, DEFAULT_SITE
 from tiltyard.operators import crawl, events, links, pages, rounds
 from tiltyard.sinks.filesystem import entries, make_folder, publish
-from tiltyard.sinks.scratch import materialize_and_measure
+from tiltyard.sinks.scratch import materialize, materialize_and_measure, temporary_tables
 from tiltyard.sources.site import Fetcher, HttpFetcher
-from tiltyard.sources.tables import read_table, table_path
+from tiltyard.sources.tables import SCHEMAS, read_table, table_path
 
 PAGES_PER_BATCH = 10_000
 # A fetch_id is its batch's number followed by this many bits that tell the batch's fetches apart.
@@ -26,7 +27,8 @@ def fetch_site_pages(
     data_dir: str,
     output_dir: str,
     site: str = DEFAULT_SITE,
-    stale_before: date | None = None,
+    stale_before: datetime | None = None,
+    tournaments: Sequence[str] | None = None,
     pages_per_batch: int = PAGES_PER_BATCH,
     fetcher: Fetcher | None = None,
     calendars: DataFrame | None = None,
@@ -36,17 +38,17 @@ def fetch_site_pages(
     Pages are fetched in waves, each following the links that the one before found, and are stored batch by
     batch. A later run asks only for what is wanted and not yet settled, so it resumes after a stop, retries
     failures and picks up new links; pages last fetched before ``stale_before`` are asked for again.
-    ``calendars`` holds the ``url`` of every calendar; the default is the site's main one. Returns the
-    fetches and failures of every stored URL.
+    ``calendars`` holds the ``url`` of every calendar; the default is the site's main one. Given the results links
+    of some ``tournaments``, only their rounds and decks are fetched. Returns the fetches and failures of every
+    stored URL.
     """
-    tables = _PageTables(spark, output_dir, site, fetcher or HttpFetcher(), stale_before, pages_per_batch)
-    tournaments = links.well_formed_tournaments(read_table(spark, data_dir, "link_lists"), site)
-    _fetch_rounds(tables, tournaments)
-    matches = rounds.matches(rounds.result_rows(tables.read("round_pages"), site))
+    tables = PageTables(spark, output_dir, site, fetcher or HttpFetcher(), stale_before, pages_per_batch)
+    chosen = tables.fetch_rounds(chosen_lists(spark, data_dir, tournaments))
+    matches = rounds.matches(rounds.result_rows(tables.read("round_pages"), site, chosen))
     tables.fetch("deck_pages", crawl.deck_urls(matches))
-    if calendars is None:
-        calendars = spark.createDataFrame([(site + CALENDAR_PATH,)], "url string")
-    _fetch_events(tables, calendars)
+    if tournaments is None:
+        main_calendar = spark.createDataFrame([(site + CALENDAR_PATH,)], "url string")
+        _fetch_events(tables, main_calendar if calendars is None else calendars)
 
     summaries = [
         pages.fetch_summary(tables.read(name)).select(F.lit(name).alias("page_table"), "url", "fetches", "failures")
@@ -55,16 +57,24 @@ def fetch_site_pages(
     return reduce(DataFrame.unionByName, summaries)
 
 
+def chosen_lists(spark: SparkSession, folder: str, tournaments: Sequence[str] | None) -> DataFrame:
+    """The given results links as a single link list, or without any the folder's table of link lists."""
+    if tournaments is None:
+        return read_table(spark, folder, "link_lists")
+    links_given = [tournaments] if isinstance(tournaments, str) else tournaments
+    return spark.createDataFrame([(0, "\n".join(links_given))], SCHEMAS["link_lists"])
+
+
 @dataclass(frozen=True)
-class _PageTables:
+class PageTables:
     """The page tables of one crawl. Each batch of fetches is a sub-folder of its table."""
 
     spark: SparkSession
     folder: str
     site: str
     fetcher: Fetcher
-    stale_before: date | None
-    pages_per_batch: int
+    stale_before: datetime | None
+    pages_per_batch: int = PAGES_PER_BATCH
 
     def read(self, table: str) -> DataFrame:
         """All stored fetches."""
@@ -76,40 +86,41 @@ class _PageTables:
         return len(entries(self.spark, table_path(self.folder, table))) << BATCH_SHIFT
 
     def fetch(self, table: str, wanted: DataFrame, kind: str | None = None) -> DataFrame | None:
-        """Fetch and store the wanted pages of the site that are not settled. Returns the wave, if there is one."""
-        fresh = self.read(table)
+        """Fetch and store the wanted pages of the site that are not settled. Returns the wave, if there is one.
+
+        The pending URLs are filed by batch once, so a batch reads only its own.
+        """
+        fresh, first_batch, paths = self.read(table), self.next_id(table) >> BATCH_SHIFT, []
         if self.stale_before:
-            fresh = fresh.where(F.col("fetched_at") >= utc_midnight(self.stale_before))
-        on_site = wanted.where(F.col("url").startswith(f"{self.site}/"))
-        pending, measured = materialize_and_measure(pages.unsettled(on_site, fresh).select("url"), count=F.count("*"))
-        batches = math.ceil(measured["count"] / self.pages_per_batch)
-        batch = F.pmod(F.xxhash64("url"), batches)
-        paths = [self._fetch_batch(table, pending.where(batch == number), kind) for number in range(batches)]
+            fresh = fresh.where(F.col("fetched_at") >= utc_instant(self.stale_before))
+        unsettled = pages.unsettled(wanted.where(F.col("url").startswith(f"{self.site}/")), fresh).select("url")
+        with temporary_tables(self.spark):
+            pending, measured = materialize_and_measure(unsettled, count=F.count("*"))
+            batches = math.ceil(measured["count"] / self.pages_per_batch)
+            pending = pending.withColumn("batch", first_batch + F.pmod(F.xxhash64("url"), batches))
+            if batches > 1:
+                pending = materialize(pending.hint("rebalance", "batch"), partition_by="batch")
+            for batch in range(first_batch, first_batch + batches):
+                labels = {"fetch_id": F.monotonically_increasing_id() + (batch << BATCH_SHIFT), "kind": F.lit(kind)}
+                fetches = self.fetcher(pending.where(F.col("batch") == batch).select("url")).withColumns(labels)
+                paths.append(f"{table_path(self.folder, table)}/batch-{batch:06d}")
+                publish(self.spark, paths[-1], fetches.select(fresh.columns).write.parquet)
         return self.spark.read.schema(fresh.schema).parquet(*paths) if paths else None
 
-    def _fetch_batch(self, table: str, urls: DataFrame, kind: str | None) -> str:
-        first_id = self.next_id(table)
-        labels = {"fetch_id": F.monotonically_increasing_id() + first_id, "kind": F.lit(kind)}
-        fetches = self.fetcher(urls).withColumns(labels).select(self.read(table).columns)
-        path = f"{table_path(self.folder, table)}/batch-{first_id >> BATCH_SHIFT:06d}"
-        publish(self.spark, path, fetches.write.parquet)
-        return path
-
-
-def _fetch_rounds(tables: _PageTables, tournaments: DataFrame) -> None:
-    """Fetch the first rounds, and then the next few after each round that turns out to have matches."""
-    first_id = tables.next_id("round_pages")
-    first_rounds = crawl.round_urls(tournaments, F.lit(0))
-    wave = tables.read("round_pages")
-    while wave is not None:
-        found = rounds.matches(rounds.result_rows(wave, tables.site))
-        furthest = found.groupBy("tournament_url").agg(F.max("round_num").alias("last_round"))
-        wanted = first_rounds.union(crawl.round_urls(furthest, F.col("last_round")))
-        tried = tables.read("round_pages").where(F.col("fetch_id") >= first_id)
-        wave = tables.fetch("round_pages", wanted.join(tried, "url", "left_anti"))
-
-
-def _fetch_events(tables: _PageTables, calendars: DataFrame) -> None:
+    def fetch_rounds(self, link_lists: DataFrame) -> DataFrame:
+        """Fetch the first rounds, then the next few after each round with matches. Returns the listed tournaments."""
+        tournaments, first_id = links.well_formed_tournaments(link_lists, self.site), self.next_id("round_pages")
+        wave = self.read("round_pages")
+        while wave is not None:
+            found = rounds.matches(rounds.result_rows(wave, self.site, tournaments))
+            furthest = found.groupBy("tournament_url").agg(F.max("round_num").alias("last_round"))
+            wanted = crawl.round_urls(tournaments, F.lit(0)).union(crawl.round_urls(furthest, F.col("last_round")))
+            tried = self.read("round_pages").where(F.col("fetch_id") >= first_id)
+            wave = self.fetch("round_pages", wanted.join(tried, "url", "left_anti"))
+        return tournaments
+
+
+def _fetch_events(tables: PageTables, calendars: DataFrame) -> None:
     tables.fetch("event_pages", calendars, "calendar")
     listed = events.calendar_events(events.month_sections(tables.read("event_pages"), tables.site))
     tables.fetch("event_pages", listed.selectExpr("event_url AS url"), "event")
