@@ -17,7 +17,7 @@ from tiltyard.llm.secret_scan import redact_secrets
 from tiltyard.llm.simhash import drop_near_duplicates
 from tiltyard.llm.tokenizer import tokenizer_path
 from tiltyard.llm.toxicity import drop_toxic
-from tiltyard.sinks.scratch import discard, materialize
+from tiltyard.sinks.scratch import discard, materialize_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +56,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in the folder, which also holds ``labels`` and ``benchmark``."""
-    docs, superseded = read_input(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        discard(*superseded)
-        superseded = [docs]
+    docs = read_input(spark, sf_dir, "documents")
+    for number, (_, stage) in enumerate(STAGES):
+        earlier, docs = docs, materialize_result(spark, stage, spark, docs, sf_dir)
+        if number:
+            discard(earlier)
     return docs
