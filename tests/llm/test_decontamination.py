@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.samples import bag, documents, odd_rows, prose, supplied
 from tiltyard.llm import queries
-from tiltyard.llm.decontamination import OverlapRule, benchmark_overlaps, drop_contaminated, flag_contaminated
+from tiltyard.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
 from tiltyard.llm.words import WordHasher
 
 ITEM = prose("item", 30)
@@ -48,9 +48,9 @@ def test_seeds_find_all_that_every_alignment_finds(spark, block_bytes):
         for item_id, item in items
         if (matched := plain_overlap(text, item))
     ]
-    found = benchmark_overlaps(documents(spark, rows), benchmark(spark, items), block_bytes=block_bytes)
+    found = find_overlaps(documents(spark, rows), benchmark(spark, items), block_bytes=block_bytes)
     assert len(expected) > 20
-    assert bag(found.drop("text_hash").collect()) == bag(expected)
+    assert bag(found.selectExpr("doc_id", "inline(overlaps)").collect()) == bag(expected)
 
 
 def test_planted_passages_go_and_odd_rows_stay(spark):
@@ -65,9 +65,9 @@ def test_planted_passages_go_and_odd_rows_stay(spark):
     frame = documents(spark, leaks + clean)
     items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, short), (3, None), (4, ""), (5, "one")])
 
-    flags = flag_contaminated(frame, items).collect()
-    assert bag((row.doc_id, row.contaminated) for row in flags) == bag((row[0], row in leaks) for row in leaks + clean)
-    assert [(row.item_ids, row.item_share) for row in flags if row.doc_id == 101] == [([1], 1.0)]
+    found = find_overlaps(frame, items).collect()
+    assert bag((row.doc_id, len(row.overlaps)) for row in found) == bag((row[0], row in leaks) for row in leaks + clean)
+    assert [row.overlaps for row in found if row.doc_id == 101] == [[(1, 30, 30)]]
     kept = drop_contaminated(frame, items)
     assert kept.columns == frame.columns
     assert bag(kept.select("doc_id", "text").collect()) == bag(clean)
@@ -86,7 +86,7 @@ def test_query_finds_the_documents_that_quote_an_item(spark, small_tables):
 
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1
-    assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, ITEM)])).collect() == []
+    assert find_overlaps(documents(spark, []), benchmark(spark, [(1, ITEM)])).collect() == []
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

@@ -1,6 +1,6 @@
 """Arrow columns as flat NumPy buffers, for work inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,12 @@ def slices(
             yield batch[run]
 
 
+def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Apply a function to a bounded amount of text at a time, and put its results together."""
+    runs = bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    return pa.concat_arrays([function(texts[run]) for run in runs])
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets of their starts followed by the total."""
     wide = values.cast(pa.large_binary())

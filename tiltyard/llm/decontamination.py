@@ -8,24 +8,22 @@ are checked to hit every overlap that the rule accepts, so the seeds lose nothin
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltyard.llm.arrays import bounded_runs, slices, unfold
-from tiltyard.llm.corpus import document_id, text_hash, whole_text, without
+from tiltyard.llm.arrays import bounded_runs, in_slices, unfold
+from tiltyard.llm.corpus import document_id, whole_row, whole_text
 from tiltyard.llm.words import WordHasher, Words
-from tiltyard.sinks.scratch import materialize, materialize_and_measure
+from tiltyard.sinks.scratch import discard, materialize, materialize_and_measure
 
 BLOCK_BYTES = 16 << 20
 _HITS_PER_STEP = 1 << 15
-_OVERLAPS = "doc_id long, text_hash long, item_id long, matched_words long, item_words long"
 
 
 @dataclass(frozen=True)
@@ -50,53 +48,53 @@ class OverlapRule:
                 raise ValueError(f"these masks miss some overlaps with {self.substitutions} substitutions")
 
 
-def benchmark_overlaps(
+def find_overlaps(
     documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """A row for each row of ``documents`` and each item (``item_id``, ``text``) that overlaps it.
+    """For every row its ``doc_id`` and its ``overlaps`` with the benchmark's items (``item_id``, ``text``).
 
-    It holds ``doc_id``, ``text_hash``, ``item_id``, and the ``matched_words`` among the ``item_words``. Null and
-    empty texts overlap nothing, repeated items count once, null ids are kept, and other columns are ignored.
+    An overlap names the ``item_id`` and the ``matched_words`` among the ``item_words``. Null and empty texts overlap
+    nothing, and long ones are searched in full. Repeated items count once, repeated rows and null ids each keep their
+    row, other columns are ignored, and no documents give no rows.
 
-    The benchmark is measured and broadcast in blocks of about ``block_bytes``. Each block costs one scan of the
+    The benchmark is measured and broadcast in blocks of about ``block_bytes``. Each block costs one pass over the
     documents, which are never shuffled.
     """
+    return _with_overlaps(documents.select(document_id(), whole_text()), benchmark, rule, block_bytes).drop("text")
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows in which ``find_overlaps`` finds nothing, with all their columns. An empty benchmark keeps them all."""
+    searched = _with_overlaps(documents.select(whole_row(), whole_text()), benchmark, rule, block_bytes)
+    return searched.where(F.size("overlaps") == 0).select("row.*")
+
+
+def _with_overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_bytes: int) -> DataFrame:
     items, measured = materialize_and_measure(
         benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct(),
         size=F.sum(F.octet_length("text") + 8),
     )
     blocks = math.ceil((measured["size"] or 1) / block_bytes)
-    texts, found = documents.select(document_id(), text_hash(), whole_text()), []
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        shared = documents.sparkSession.sparkContext.broadcast(chosen)
-        found.append(materialize(texts.mapInArrow(partial(_search, shared, rule), _OVERLAPS)))
-        shared.destroy()
-    return reduce(DataFrame.union, found)
-
-
-def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """For every row ``doc_id``, ``contaminated``, the ``item_ids`` it overlaps and the largest ``item_share`` found."""
-    per_document = (
-        benchmark_overlaps(documents, benchmark, rule)
-        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
-        .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.max(F.col("matched_words") / F.col("item_words")).alias("item_share"),
-        )
-    )
-    keys = documents.select(F.struct(document_id(), text_hash()).alias("key"))
-    return keys.join(materialize(per_document), "key", "left").select(
-        "key.doc_id",
-        F.isnotnull("item_share").alias("contaminated"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.coalesce("item_share", F.lit(0.0)).alias("item_share"),
-    )
+        found = _overlaps(F.col("text"), rows.sparkSession.sparkContext.broadcast(chosen.sort_by("item_id")), rule)
+        if block:
+            rows, found = materialize(rows), F.concat("overlaps", found)
+        rows = rows.withColumn("overlaps", found)
+    discard(items)
+    return rows
+
 
+def _overlaps(text: Column, items: Broadcast, rule: OverlapRule) -> Column:
+    @F.arrow_udf("array<struct<item_id: long, matched_words: long, item_words: long>>")
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        finder = _OverlapFinder(items.value, rule)
+        for texts in batches:
+            yield in_slices(finder.overlaps, texts)
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The rows that overlap no item, unchanged. An empty benchmark keeps them all."""
-    return without(documents, benchmark_overlaps(documents, benchmark, rule))
+    return search(text)
 
 
 class _SeedTable:
@@ -130,21 +128,26 @@ class _SeedTable:
         return seeds
 
 
-def _search(shared: Broadcast, rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hash_words = WordHasher()
-    item_ids, items = shared.value["item_id"].combine_chunks(), hash_words(shared.value["text"].combine_chunks())
-    tables = [_SeedTable(items, mask) for mask in rule.masks]
-    for batch in slices(batches):
-        words, matched = hash_words(batch["text"]), np.zeros(0, np.int64)
-        for table in tables:
+class _OverlapFinder:
+    """One block of the benchmark with a seed table per mask."""
+
+    def __init__(self, items: pa.Table, rule: OverlapRule):
+        self._rule, self._hash_words = rule, WordHasher()
+        self._item_ids = items["item_id"].combine_chunks()
+        self._items = self._hash_words(items["text"].combine_chunks())
+        self._tables = [_SeedTable(self._items, mask) for mask in rule.masks]
+
+    def overlaps(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's list of overlaps."""
+        items, words, matched = self._items, self._hash_words(texts), np.zeros(0, np.int64)
+        for table in self._tables:
             for at, item_at in table.hits(words):
-                matched = np.union1d(matched, _verify(words, at, items, item_at, rule))
-        if len(matched):
-            rows, positions = np.divmod(matched, len(items.hashes))
-            (rows, found), counts = np.unique([rows, _owners(items, positions)], axis=1, return_counts=True)
-            keys = batch.select(["doc_id", "text_hash"]).take(rows)
-            columns = [*keys.columns, item_ids.take(found), counts, items.offsets[found + 1] - items.offsets[found]]
-            yield pa.record_batch(columns, ["doc_id", "text_hash", "item_id", "matched_words", "item_words"])
+                matched = np.union1d(matched, _verify(words, at, items, item_at, self._rule))
+        rows, positions = np.divmod(matched, len(items.hashes))
+        (rows, found), counts = np.unique([rows, _owners(items, positions)], axis=1, return_counts=True)
+        columns = [self._item_ids.take(found), counts, items.offsets[found + 1] - items.offsets[found]]
+        overlaps = pa.StructArray.from_arrays(columns, ["item_id", "matched_words", "item_words"])
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), overlaps)
 
 
 def _verify(words: Words, at: np.ndarray, items: Words, item_at: np.ndarray, rule: OverlapRule) -> np.ndarray:

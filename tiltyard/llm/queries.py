@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltyard.llm.corpus import read_input
-from tiltyard.llm.decontamination import flag_contaminated
+from tiltyard.llm.decontamination import find_overlaps
 from tiltyard.llm.packing import pack
 from tiltyard.llm.secret_scan import find_secrets
 from tiltyard.llm.simhash import near_duplicate_groups
@@ -59,8 +59,13 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, of how many items, and the largest share of one."""
-    flagged = flag_contaminated(_documents(spark, data_dir), read_input(spark, data_dir, "benchmark"))
-    return flagged.select("doc_id", "contaminated", F.size("item_ids").cast("long").alias("n_items"), "item_share")
+    shares = F.transform("overlaps", lambda overlap: overlap["matched_words"] / overlap["item_words"])
+    return find_overlaps(_documents(spark, data_dir), read_input(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        (F.size("overlaps") > 0).alias("contaminated"),
+        F.size("overlaps").cast("long").alias("n_items"),
+        F.coalesce(F.array_max(shares), F.lit(0.0)).alias("item_share"),
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +92,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     return find_secrets(read_input(spark, data_dir, "documents")).select(
         "doc_id",
