@@ -14,8 +14,8 @@ from tiltyard.llm.arrays import offsets_of, scramble
 from tiltyard.llm.words import Words
 
 WIDTHS = (1, 2, 3)
-FILTERS_PER_WIDTH = 4
-DIMENSIONS = 4
+DIMENSIONS = 8
+FILTERS_PER_WIDTH = DIMENSIONS
 PREFIX_BYTES = (4, 5, 6, 7)
 MAX_EMBEDDINGS = 1 << 14
 NOISE_TOLERANCE = 0.5
@@ -26,16 +26,17 @@ _WINDOWS_PER_STEP = 1 << 14
 _TRAINING_STEPS = 600
 _BATCH_TEXTS_BY_CLASS = (12, 4)
 _LEARNING_RATE = 0.02
-_EMBEDDING_RATE = 1.0
+_EMBEDDING_RATE = 0.3
 _EMBEDDING_DECAY = 0.001
 _PRIOR_TEXTS = 8
-_MIN_EVIDENCE = 18
+_MIN_EVIDENCE = 7
+_FULL_EVIDENCE = 30
 
 
 def word_features(words: Words) -> np.ndarray:
-    """A column of hashes per word: that of the word, then those of its prefixes."""
+    """A column of hashes per word: that of the word, then those of its prefixes. Only a word's own is odd."""
     prefixes = [(words.first_bytes << np.uint64(64 - 8 * size)) | np.uint64(size) for size in PREFIX_BYTES]
-    return np.stack([words.hashes, *map(scramble, prefixes)])
+    return np.stack([words.hashes | np.uint64(1), *(scramble(prefix) << np.uint64(1) for prefix in prefixes)])
 
 
 class HashedVocabulary:
@@ -127,7 +128,9 @@ def train(texts: Sequence[Words], labels: Sequence[int]) -> TextCnn:
         model.bias[:] = 4 if labels.any() else -4
         return model
 
-    model = _untrained(*_telling_features(texts, labels), random)
+    hashes, ratios, trust = _telling_features(texts, labels)
+    model = _untrained(hashes, ratios * trust, random)
+    embedding_rates = _EMBEDDING_RATE * np.append(0, trust)[:, None] ** 2
     rows = [model.vocabulary.rows(word_features(text)) for text in texts]
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     squares = {}
@@ -136,7 +139,7 @@ def train(texts: Sequence[Words], labels: Sequence[int]) -> TextCnn:
         gradients = model.gradients([rows[at] for at in batch], labels[batch])
         pace = 1 - step / _TRAINING_STEPS
         # Plain descent keeps small errors from teaching rare words; the few other weights take RMSProp steps.
-        model.embeddings -= pace * (_EMBEDDING_RATE * gradients.pop("embeddings") + _EMBEDDING_DECAY * model.embeddings)
+        model.embeddings -= pace * (embedding_rates * gradients.pop("embeddings") + _EMBEDDING_DECAY * model.embeddings)
         for name, gradient in gradients.items():
             squares[name] = 0.99 * squares.get(name, gradient**2) + 0.01 * gradient**2
             getattr(model, name)[...] -= pace * _LEARNING_RATE * gradient / (np.sqrt(squares[name]) + 1e-6)
@@ -159,10 +162,10 @@ def _near_copy_key(text: Words) -> int:
     return int(scramble(scramble(scramble(hashes[:-2]) + hashes[1:-1]) + hashes[2:]).min())
 
 
-def _telling_features(texts: Sequence[Words], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes that a G-test ties to a class, with their smoothed log-count ratios.
+def _telling_features(texts: Sequence[Words], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes that a G-test ties to a class, their smoothed log-count ratios, and how far to trust each, up to 1.
 
-    Given embeddings for all rare words, the network would learn the sample by heart from them.
+    If all rare words could learn at full pace, the network would learn the sample by heart from them.
     """
     present = [np.unique(word_features(text)) for text in texts]
     hashes, totals = np.unique(np.concatenate(present), return_counts=True)
@@ -174,20 +177,22 @@ def _telling_features(texts: Sequence[Words], labels: np.ndarray) -> tuple[np.nd
     best = np.argsort(-evidence, kind="stable")[:MAX_EMBEDDINGS]
     best = best[evidence[best] >= _MIN_EVIDENCE]
     for_positive, for_negative = (count[best] / expected + _PRIOR_TEXTS for count, expected in classes)
-    return hashes[best], np.log(for_positive / for_negative)
+    return hashes[best], np.log(for_positive / for_negative), np.minimum(evidence[best] / _FULL_EVIDENCE, 1)
 
 
 def _untrained(hashes: np.ndarray, ratios: np.ndarray, random: np.random.Generator) -> TextCnn:
-    """Small random weights, except that one dimension starts as the log-count ratio and a filter per width reads it.
+    """Small random weights, with the log-count ratios planted where some filters read them.
 
     Max pooling passes gradients to one window only, so from a wholly random start it rarely finds the right words.
+    The first dimension holds every ratio. Whole words also put theirs in one of the others, each with a filter of its
+    own, so that several telling words outweigh a single stray one.
     """
-    shapes = _filter_shapes()
+    shapes, words = _filter_shapes(), np.flatnonzero(hashes % 2)
     embeddings = random.normal(0, 0.01, (len(hashes) + 1, DIMENSIONS))
     embeddings[0], embeddings[1:, 0] = 0, ratios / (1 + len(PREFIX_BYTES))
-    filters = random.normal(0, 0.1, shapes.shape)
-    filters[::FILTERS_PER_WIDTH, 0] = 1
-    weights = random.normal(0, 0.1, len(filters))
-    weights[::FILTERS_PER_WIDTH] = 1
+    embeddings[words + 1, 1 + np.arange(len(words)) % (DIMENSIONS - 1)] = ratios[words] / 2
+    filters, weights = random.normal(0, 0.03, shapes.shape), random.normal(0, 0.1, len(shapes))
+    filters[::FILTERS_PER_WIDTH, 0] = weights[::FILTERS_PER_WIDTH] = 1
+    filters[np.diag_indices(DIMENSIONS)] = weights[:DIMENSIONS] = 1
     parameters = (embeddings, filters * shapes, np.zeros(len(filters)), weights, np.full(1, -4))
     return TextCnn(HashedVocabulary(hashes), *(values.astype(np.float32) for values in parameters))
