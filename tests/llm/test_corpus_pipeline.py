@@ -51,3 +51,10 @@ def test_stages_hand_on_the_columns_and_rows_they_have_no_quarrel_with(spark, tm
         assert result.dtypes == docs.dtypes
         assert bag(result.collect()) == bag(docs.collect())
     assert packing(spark, docs, folder).count() == len(rows)
+
+
+@pytest.mark.parametrize("name", ["toxicity", "benchmark_decontamination", "secret_scans"])
+def test_a_stage_that_judges_each_document_alone_reads_it_once_and_shuffles_nothing(spark, small_tables, name):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet")
+    plan = dict(corpus_pipeline.STAGES)[name](spark, docs, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange hashpartitioning" not in plan

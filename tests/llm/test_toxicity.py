@@ -90,7 +90,8 @@ def test_each_language_gets_the_threshold_that_separates_its_classes(spark):
 
 def test_held_out_accuracy(spark, supplied_tables):
     folder = str(supplied_tables / "sf0.1")
-    truth, result = dict(supplied(folder, "labels", "doc_id", "toxic")), queries.toxicity_scores(spark, folder).collect()
+    truth = dict(supplied(folder, "labels", "doc_id", "toxic"))
+    result = queries.toxicity_scores(spark, folder).collect()
     outcomes = bag((truth[row.doc_id], row.predicted) for row in result if row.held_out and row.doc_id in truth)
 
     assert len(result) == len(supplied(folder, "documents", "doc_id"))

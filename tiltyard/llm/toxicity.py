@@ -5,14 +5,13 @@ its text alone. The thresholds are calibrated on all labelled documents.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltyard.llm.arrays import slices
-from tiltyard.llm.corpus import document_id, text_hash, whole_text, without
+from tiltyard.llm.arrays import in_slices
+from tiltyard.llm.corpus import document_id, text_hash, whole_row, whole_text
 from tiltyard.llm.text_cnn import TextCnn, train
 from tiltyard.llm.words import WordHasher
 from tiltyard.operators.skew import lookup
@@ -28,23 +27,31 @@ _THRESHOLD_STEPS = 100
 def judge_toxicity(
     documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, sample_bytes: int = SAMPLE_BYTES
 ) -> DataFrame:
-    """For every row ``doc_id``, ``text_hash``, ``lang``, ``score``, its language's ``threshold`` and ``rejected``.
+    """For every row ``doc_id``, ``lang``, ``score``, its language's ``threshold`` and ``rejected``.
 
     ``labels`` holds the ``doc_id`` and ``toxic`` (0 or 1) that may be learned from. Null labels and labels without a
     document are ignored, and a document with conflicting labels counts as toxic. Without any toxic example nothing is
     rejected. Null and empty texts are scored as texts without words, and long ones in full. A null language is one of
     its own. Repeated rows and null ids each keep their row, other columns are ignored, and no documents give no rows.
     """
-    known = labels.where(F.isnotnull("toxic")).groupBy(document_id()).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    scores = materialize(score_documents(documents, fit_classifier(documents, known, sample_documents, sample_bytes)))
-    thresholds = calibrate(scores.join(known, "doc_id")).select(F.struct("lang").alias("language"), "threshold")
-    judged = lookup(scores.withColumn("language", F.struct("lang")), thresholds, "language", "left").drop("language")
-    return judged.fillna({"threshold": DEFAULT_THRESHOLD}).withColumn("rejected", F.expr("score >= threshold"))
+    known = _one_label_each(labels)
+    score = toxicity_score(whole_text(), fit_classifier(documents, known, sample_documents, sample_bytes))
+    scores = materialize(documents.select(document_id(), _language(), score))
+    return _with_verdicts(scores, calibrate(scores.join(known, "doc_id")))
 
 
-def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows that ``judge_toxicity`` does not reject, unchanged. Rows of the same id and text go together."""
-    return without(documents, materialize(judge_toxicity(documents, labels).where("rejected")))
+def drop_toxic(
+    documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, sample_bytes: int = SAMPLE_BYTES
+) -> DataFrame:
+    """The rows that ``judge_toxicity`` does not reject, with all their columns.
+
+    The texts are scored for the calibration and once more where they lie, instead of being shuffled to their scores.
+    """
+    known = _one_label_each(labels)
+    score = toxicity_score(whole_text(), fit_classifier(documents, known, sample_documents, sample_bytes))
+    thresholds = calibrate(materialize(documents.select(document_id(), _language(), score)).join(known, "doc_id"))
+    judged = _with_verdicts(documents.select(whole_row(), _language(), score), thresholds)
+    return judged.where("NOT rejected").select("row.*")
 
 
 def fit_classifier(documents: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int) -> TextCnn:
@@ -53,9 +60,8 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, sample_documents: in
     Texts are taken in the order of their hashes, except those that would each fill over a tenth of their class's share.
     """
     sizes = documents.select(document_id(), text_hash(), F.octet_length(whole_text()).alias("size"))
-    labelled = materialize(
-        sizes.join(labels, "doc_id").groupBy("text_hash").agg(F.max("toxic").alias("toxic"), F.max("size").alias("size"))
-    )
+    by_text = sizes.join(labels, "doc_id").groupBy("text_hash")
+    labelled = materialize(by_text.agg(F.max("toxic").alias("toxic"), F.max("size").alias("size")))
     chosen = {}
     for is_toxic in (False, True):
         candidates = labelled.where(((F.col("toxic") > 0) == is_toxic) & (F.col("size") <= sample_bytes // 20))
@@ -72,10 +78,17 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, sample_documents: in
     return train(texts, [chosen[key] for key in examples["text_hash"].to_pylist()])
 
 
-def score_documents(documents: DataFrame, model: TextCnn) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``lang`` and a ``score`` from 0 to 1 that depends on the text alone."""
-    texts = documents.select(document_id(), text_hash(), F.col("lang").cast("string"), whole_text())
-    return texts.mapInArrow(partial(_score, model), "doc_id long, text_hash long, lang string, score double")
+def toxicity_score(text: Column, model: TextCnn) -> Column:
+    """The ``score`` of a text that is not null, from 0 to 1."""
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hash_words = WordHasher()
+        for texts in batches:
+            yield in_slices(lambda some: pa.array(model.scores(hash_words(some))), texts)
+
+    # Spark would otherwise copy the call into the filters that it derives, and score each text several times.
+    return score.asNondeterministic()(text).alias("score")
 
 
 def calibrate(examples: DataFrame, min_examples: int = MIN_CALIBRATION_EXAMPLES) -> DataFrame:
@@ -102,7 +115,17 @@ def calibrate(examples: DataFrame, min_examples: int = MIN_CALIBRATION_EXAMPLES)
     return outcomes.groupBy("lang").agg(F.min_by("threshold", F.struct(-f1, distance, "threshold")).alias("threshold"))
 
 
-def _score(model: TextCnn, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hash_words = WordHasher()
-    for batch in slices(batches, 1 << 18):
-        yield batch.drop_columns(["text"]).append_column("score", pa.array(model.scores(hash_words(batch["text"]))))
+def _one_label_each(labels: DataFrame) -> DataFrame:
+    toxic = F.col("toxic").cast("int")
+    return labels.where(toxic.isNotNull()).groupBy(document_id()).agg(F.max(toxic).alias("toxic"))
+
+
+def _language() -> Column:
+    return F.col("lang").cast("string").alias("lang")
+
+
+def _with_verdicts(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add ``threshold`` and ``rejected``. Inside a struct, a null language joins like any other."""
+    keyed = thresholds.select(F.struct("lang").alias("language"), "threshold")
+    judged = lookup(scored.withColumn("language", F.struct("lang")), keyed, "language", "left").drop("language")
+    return judged.fillna({"threshold": DEFAULT_THRESHOLD}).withColumn("rejected", F.expr("score >= threshold"))
