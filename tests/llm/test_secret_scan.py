@@ -13,6 +13,8 @@ from tests.llm.samples import bag, documents, odd_rows, prose, supplied
 from tiltyard.llm import queries, randomness
 from tiltyard.llm.secret_scan import find_secrets, pass_mark, redact_secrets, secret_spans
 
+NAMES = ["AbstractSingletonProxyFactory2", "docs/api/v2/getting-started", "ABCDEFGHIJKLMNOP0123", "4000123412341234"]
+
 
 def random_key(seed, encoding, length):
     return "".join(random.Random(seed).choices(randomness.ALPHABETS[encoding], k=length))
@@ -24,7 +26,8 @@ def plain_base_spans(text):
         ("access", "(AKIA[A-Z0-9]+)", 20),
         ("hex", "([0-9a-f]+)", 24),
     )
-    found = [(kind, *one.span()) for kind, form, least in forms for one in re.finditer(form, text) if len(one[1]) >= least]
+    matches = ((kind, match, least) for kind, form, least in forms for match in re.finditer(form, text))
+    found = [(kind, *match.span()) for kind, match, least in matches if len(match[1]) >= least]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -39,10 +42,13 @@ def test_random_keys_get_about_uniform_p_values(encoding, length):
 def test_each_test_sees_its_own_kind_of_order():
     assert randomness.uniformity([0, 15, 15, 0] * 12, 16) < 1e-6 < 0.5 < randomness.uniformity(list(range(16)) * 3, 16)
     assert randomness.runs([3, 12] * 24, 16) < 1e-6 < 0.5 < randomness.runs([0, 15, 15, 0] * 12, 16)
-    assert randomness.serial_correlation(list(range(48))) < 1e-6 < 0.5 < randomness.serial_correlation([0, 9, 9, 0] * 12)
-    assert [randomness.infer_encoding(text) for text in ("c0ffee", "MZXW6", "aZ9", "a+Z")] == [
-        *("hex", "base32", "base62", "base64")
-    ]
+    assert randomness.serial_correlation(list(range(48))) < 1e-6
+    assert randomness.serial_correlation([0, 9, 9, 0] * 12) > 0.5
+
+
+def test_the_narrowest_encoding_is_inferred():
+    expected = {"c0ffee": "hex", "MZXW6": "base32", "aZ9": "base62", "a+Z": "base64"}
+    assert {text: randomness.infer_encoding(text) for text in expected} == expected
 
 
 def test_the_pass_mark_rises_with_the_decoys_that_pass():
@@ -67,8 +73,7 @@ def test_known_forms(text, expected):
 
 def test_bare_keys_are_found_and_identifiers_are_not(spark):
     keys = {seed: random_key(seed, ("base62", "base64", "base32")[seed % 3], 32) for seed in range(90)}
-    names = ["AbstractSingletonProxyFactory2", "docs/api/v2/getting-started", "ABCDEFGHIJKLMNOP0123", "4000123412341234"]
-    planted = keys | {100 + number: names[number % len(names)] for number in range(60)}
+    planted = keys | {100 + number: NAMES[number % len(NAMES)] for number in range(60)}
     texts = {doc_id: f"{prose(doc_id, 150)} é {string} end" for doc_id, string in planted.items()}
     found = {
         row.doc_id: texts[row.doc_id][span.start : span.end]

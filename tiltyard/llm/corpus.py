@@ -29,14 +29,3 @@ def text_hash() -> Column:
 def whole_row() -> Column:
     """All of a document's columns as the struct ``row``, where no name can clash with an operator's own."""
     return F.struct("*").alias("row")
-
-
-def keyed_rows(documents: DataFrame) -> DataFrame:
-    """Each document as the struct ``row``, safe from clashing names, beside the ``key`` that finds it again."""
-    return documents.select(F.struct(document_id(), text_hash()).alias("key"), F.struct("*").alias("row"))
-
-
-def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` and ``text_hash`` are not listed in ``unwanted``."""
-    keys = unwanted.select(F.struct("doc_id", "text_hash").alias("key"))
-    return keyed_rows(documents).join(keys, "key", "left_anti").select("row.*")

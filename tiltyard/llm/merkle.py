@@ -10,21 +10,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltyard.llm.corpus import document_id
+from tiltyard.llm.corpus import document_id, whole_row
 
 _HASH_CHARS = 64
 _ENDS_SECTION_BELOW = "2"
 
 
 def merkle_tree(text: Column) -> Column:
-    """A text's ``root`` and ``sections``: each a ``hash``, the number of its ``first`` paragraph and its ``paragraphs``.
+    """A text's ``root`` and ``sections``: each a ``hash``, its ``paragraphs`` and the number of the ``first``.
 
     A null text counts as empty, which is one empty paragraph. The work is linear in the length of the text.
     """
     paragraphs = F.split(F.coalesce(text.cast("string"), F.lit("")), "\n")
-    leaves = F.transform(paragraphs, lambda one: F.struct(_hash("P", one).alias("hash"), F.length(one).alias("n_chars")))
     return _once(
-        _once(leaves, _sections),
+        _once(F.transform(paragraphs, _leaf), _sections),
         lambda sections: F.struct(_parent("R", sections).alias("root"), sections.alias("sections")),
     )
 
@@ -52,7 +51,7 @@ def compare_texts(documents: DataFrame, others: Sequence[str]) -> DataFrame:
     Every row is judged alone and null texts count as empty. Columns of those names are replaced, and all others kept.
     """
     trees = F.array(*(merkle_tree(F.col(name)) for name in ("text", *others)))
-    grown = documents.select(F.struct("*").alias("row"), trees.alias("trees"))
+    grown = documents.select(whole_row(), trees.alias("trees"))
     own = grown["trees"][0]
     added = {"fingerprint": own["root"]}
     for number, name in enumerate(others, 1):
@@ -104,6 +103,10 @@ def _hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(level), content), 256)
 
 
+def _leaf(paragraph: Column) -> Column:
+    return F.struct(_hash("P", paragraph).alias("hash"), F.length(paragraph).alias("n_chars"))
+
+
 def _parent(level: str, children: Column) -> Column:
     return _hash(level, F.array_join(children["hash"], ""))
 

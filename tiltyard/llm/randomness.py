@@ -45,7 +45,7 @@ def battery(string: str, encoding: str) -> float:
 
 
 def uniformity(symbols: Sequence[int], size: int) -> float:
-    """The chi-squared test that all symbols are equally likely. In a short string, neighbouring symbols share a cell."""
+    """The chi-squared test that all symbols are equally likely. In a short string, neighbours share a cell."""
     cells = max(min(len(symbols) // _EXPECTED_PER_CELL, size), 2)
     seen, widths = (Counter(symbol * cells // size for symbol in some) for some in (symbols, range(size)))
     expected = {cell: len(symbols) * width / size for cell, width in widths.items()}

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltyard.llm.corpus import document_id
+from tiltyard.llm.corpus import document_id, whole_row
 from tiltyard.llm.randomness import ALPHABETS, battery, infer_encoding
 
 FALSE_DISCOVERY_RATE = 0.05
@@ -89,10 +89,11 @@ def redact_secrets(
         changed = {row: _redact(text, spans) for row, text in _suspects(texts) if (spans := secret_spans(text, marks))}
         return pa.array(map(changed.get, range(len(texts))), pa.string())
 
-    scanned = documents.select(F.struct("*").alias("row"), redact(_text()).alias("redacted"))
+    scanned = documents.select(whole_row(), redact(_text()).alias("redacted"))
     renewed = {"text": F.col("redacted"), length_column: F.length("redacted")}
-    columns = ((name, F.col("row")[name]) for name in documents.columns)
-    return scanned.select(*((F.coalesce(renewed[name], old) if name in renewed else old).alias(name) for name, old in columns))
+    columns = {name: F.col("row")[name] for name in documents.columns}
+    columns |= {name: F.coalesce(new, columns[name]) for name, new in renewed.items() if name in columns}
+    return scanned.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def pass_marks(documents: DataFrame, false_discovery_rate: float) -> dict[Stratum, float]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tiltyard.llm.arrays import bounded_runs, slices, unfold
-from tiltyard.llm.corpus import document_id, keyed_rows, text_hash, whole_text
+from tiltyard.llm.corpus import document_id, text_hash, whole_row, whole_text
 from tiltyard.models.components import connected_components, join_pieces
 from tiltyard.operators.skew import lookup
 from tiltyard.sinks.scratch import materialize, materialize_and_measure
@@ -28,6 +28,7 @@ MAX_DISTANCE = 3
 BUCKET_SIZE = 1024
 _SEED = 42
 _BITS = 64
+_BUCKET = ["mask", "block"]
 _MEMBERS_PER_STEP = 1 << 14
 
 
@@ -77,8 +78,9 @@ def drop_near_duplicates(
     """Exactly one row of each group, with all its columns: that of the least ``doc_id``, once even if repeated."""
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("key"))
+    rows = documents.select(F.struct(document_id(), text_hash()).alias("key"), whole_row())
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return keyed_rows(documents).withColumn("copy", copy).where("copy = 1").join(firsts, "key", "semi").select("row.*")
+    return rows.withColumn("copy", copy).where("copy = 1").join(firsts, "key", "semi").select("row.*")
 
 
 def close_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE) -> DataFrame:
@@ -87,22 +89,24 @@ def close_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bucket_si
     bucket_size = max(bucket_size, 2**max_distance)
     unsplit, masks, small = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
     while masks:
-        finer = F.from_json(
-            F.lit(json.dumps({mask: _finer_masks(mask, max_distance + 1) for mask in masks})), "map<string, array<long>>"
-        )
-        blocks = unsplit.select("fingerprint", F.explode(finer[F.col("mask").cast("string")]).alias("mask"))
-        blocks = blocks.withColumn("block", F.expr("fingerprint & mask"))
-        sizes = blocks.groupBy("mask", "block").count()
+        blocks = _split(unsplit, masks, max_distance + 1)
+        # After the first split, two orders of splitting can lead to the same bits.
+        blocks = materialize(blocks.distinct()) if small else blocks
+        sizes = blocks.groupBy(_BUCKET).count()
         crowded, found = materialize_and_measure(sizes.where(F.col("count") > bucket_size), masks=F.collect_set("mask"))
-        if masks := found["masks"]:
-            # Two orders of splitting can lead to the same bits.
-            unsplit = materialize(blocks.join(crowded, ["mask", "block"], "semi").distinct())
-            blocks = blocks.join(crowded, ["mask", "block"], "anti")
-        small.append(blocks)
-    buckets = reduce(DataFrame.unionByName, small).groupBy("mask", "block").agg(F.collect_set("fingerprint").alias("all"))
+        unsplit, masks = blocks.join(crowded, _BUCKET, "semi"), found["masks"]
+        small.append(blocks.join(crowded, _BUCKET, "anti") if masks else blocks)
+    buckets = reduce(DataFrame.unionByName, small).groupBy(_BUCKET).agg(F.collect_set("fingerprint").alias("all"))
     return buckets.where(F.size("all") > 1).select("all").mapInArrow(partial(_verify, max_distance), "a long, b long")
 
 
+def _split(rows: DataFrame, masks: list[int], blocks: int) -> DataFrame:
+    """For each ``fingerprint`` and each finer ``mask`` than its own, the ``block`` of its bits under that mask."""
+    table = json.dumps({mask: _finer_masks(mask, blocks) for mask in masks})
+    finer = F.from_json(F.lit(table), "map<string, array<long>>")[F.col("mask").cast("string")]
+    return rows.select("fingerprint", F.explode(finer).alias("mask")).withColumn("block", F.expr("fingerprint & mask"))
+
+
 def _finer_masks(mask: int, blocks: int) -> list[int]:
     """The mask together with each of so many disjoint blocks of its unset bits, as signed numbers."""
     free = [-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in range(_BITS) if not mask >> bit & 1]

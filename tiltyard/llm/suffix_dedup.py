@@ -41,8 +41,8 @@ def remove_repeats(
     """Cut out every byte covered by a string of ``min_bytes`` that also starts elsewhere, in any document.
 
     Returns for every row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (UTF-8 offsets, end exclusive) and the
-    remaining bytes as ``kept``. A cut may fall inside a character, so ``kept`` is binary. All occurrences go, overlapping
-    ones included, and no match crosses documents.
+    remaining bytes as ``kept``. A cut may fall inside a character, so ``kept`` is binary. All occurrences go,
+    overlapping ones included, and no match crosses documents.
 
     Null, empty and short texts stay as they are. Repeated rows repeat each other, null ids are treated like any other,
     and further columns are ignored. A bucket holds the suffixes of about ``bucket_bytes`` of text and needs some twenty
@@ -81,10 +81,13 @@ def remove_repeats(
 
 def _segments(texts: DataFrame, window: int, first: Column, step: int, size: int) -> DataFrame:
     """Excerpts of ``size`` bytes every ``step`` bytes from ``first`` on, as long as a whole window is left."""
+
+    def excerpt(start: Column) -> Column:
+        return F.struct(start.alias("start"), F.substring("text", start + 1, size).alias("text"))
+
     last = F.length("text") - window
     starts = F.when(first <= last, F.sequence(first.cast("long"), last.cast("long"), F.lit(step).cast("long")))
-    excerpts = F.transform(starts, lambda at: F.struct(at.alias("start"), F.substring("text", at + 1, size).alias("text")))
-    return texts.select("doc_id", "text_hash", F.inline(excerpts))
+    return texts.select("doc_id", "text_hash", F.inline(F.transform(starts, excerpt)))
 
 
 def _splitters(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndarray:
@@ -105,7 +108,8 @@ def _sample_keys(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         data, offsets = flat_bytes(excerpts["text"])
         places, positions = find_stretches(excerpts, window)
         inset = positions - offsets[np.searchsorted(offsets, positions, "right") - 1]
-        keys = sort_keys(data, places, positions, window)[(inset <= window // 2) & ((inset > 0) | (places["start"] == 0))]
+        is_drawn = (inset <= window // 2) & ((inset > 0) | (places["start"] == 0))
+        keys = sort_keys(data, places, positions, window)[is_drawn]
         yield pa.record_batch({"key": pa.array(keys.tolist(), pa.binary())})
 
 

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tiltyard.llm.arrays import cut_bytes, eight_bytes, flat_bytes, offsets_of, scramble, unfold

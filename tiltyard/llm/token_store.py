@@ -90,7 +90,8 @@ def _write_shards(
             if writer is None:
                 name = f"{partition:07d}-{position + start:012d}-{uuid4().hex}.zst"
                 stream = filesystem.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20)
-                writer, full_at = ShardWriter(stream, tokenizer.id_type(end_id), _LEVEL), position + start + shard_tokens
+                writer = ShardWriter(stream, tokenizer.id_type(end_id), _LEVEL)
+                full_at = position + start + shard_tokens
             shards.append(name)
             frames.append(len(writer))
             writer.append(doc_id, ids[start:end])
