@@ -17,6 +17,7 @@ from tiltyard.llm.secret_scan import redact_secrets
 from tiltyard.llm.simhash import drop_near_duplicates
 from tiltyard.llm.tokenizer import tokenizer_path
 from tiltyard.llm.toxicity import drop_toxic
+from tiltyard.operators.skew import spread
 from tiltyard.sinks.scratch import discard, materialize_result
 
 
@@ -56,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in the folder, which also holds ``labels`` and ``benchmark``."""
-    docs = read_input(spark, sf_dir, "documents")
+    docs = spread(read_input(spark, sf_dir, "documents"), "doc_id")
     for number, (_, stage) in enumerate(STAGES):
         earlier, docs = docs, materialize_result(spark, stage, spark, docs, sf_dir)
         if number:
