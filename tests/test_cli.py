@@ -18,7 +18,7 @@ def test_parameters_become_typed_options():
     assert parse(["event_dates", "tables"]).as_of == date.today()
     assert parse(["hero_stats", "tables", "--exclude-byes"]).exclude_byes is True
     assert parse(["decklist_filter", "tables", "--heroes", "A, b", "C"]).heroes == ["A, b", "C"]
-    refresh = parse(["tournament_refresh_job", "tables", "--tournaments", "a", "--since", "2025-03-01T09:30", "--fetch"])
+    refresh = parse("tournament_refresh_job tables --tournaments a --since 2025-03-01T09:30 --fetch".split())
     assert (refresh.tournaments, refresh.since, refresh.fetch) == (["a"], datetime(2025, 3, 1, 9, 30), True)
     with pytest.raises(SystemExit):
         parse(["fetch_site_pages", "tables"])

@@ -107,7 +107,8 @@ def test_a_table_that_outgrows_its_buckets_gets_more(spark, tmp_path, monkeypatc
     monkeypatch.setattr("tiltyard.sinks.keyed_table.BUCKET_BYTES", 4_000)
     table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(PAIRS))
     for version, count in enumerate((600, 10, 3)):
-        table.upsert(version, spark.range(count).selectExpr("int(id) AS key", f"{version} || sha1(string(id)) AS value"))
+        rows = spark.range(count).selectExpr("int(id) AS key", f"{version} || sha1(string(id)) AS value")
+        table.upsert(version, rows)
 
     assert [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())] == ["restart", "restart", "update"]
     assert len(list(tmp_path.glob("*1-restart-*/*-snapshot"))) > 4

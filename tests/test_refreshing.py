@@ -36,8 +36,8 @@ def test_refresh_equals_brute_force(spark, data_dir, tmp_path):
             pick(plain.matches_on(plain.current_rows(folder).get(url, [])), f"row_idx {plain.MATCH_FIELDS}")
             for folder in (earlier, data_dir)
         )
-        state = {"old_match_count": len(old), "match_count": len(new), "changed": old != new, "due": url not in answered}
-        expected.append(plain.round_address(url) | state)
+        state = {"old_match_count": len(old), "match_count": len(new), "changed": old != new}
+        expected.append(plain.round_address(url) | state | {"due": url not in answered})
 
     returned = tournament_refresh_job(spark, data_dir, tmp_path / "out", since=since)
 
@@ -73,8 +73,8 @@ def test_only_changed_tournaments_are_renewed_also_after_a_stop(spark, tmp_path,
 
 def test_one_link_becomes_tables_and_a_round_that_was_missing_is_fetched_again(spark, tmp_path):
     def refresh(answers: dict) -> list:
-        options = {"tournaments": [CUP[:-1]], "since": datetime.now(UTC), "fetch": True, "fetcher": fetcher_for(answers)}
-        states = tournament_refresh_job(spark, str(tmp_path), tmp_path / "out", **options)
+        options = {"tournaments": [CUP[:-1]], "fetch": True, "fetcher": fetcher_for(answers)}
+        states = tournament_refresh_job(spark, str(tmp_path), tmp_path / "out", since=datetime.now(UTC), **options)
         return sorted(row[1:] for row in states.collect())
 
     refresh({f"{CUP}1/": won_by("Ann")})

@@ -152,7 +152,8 @@ def test_meta_analysis_job(spark, data_dir, tmp_path):
     assert [(row["Hero"], row["Win Rate (%)"]) for row in written] == [
         (row["hero"], row["win_rate"]) for row in as_csv_text(in_order)
     ]
-    assert_matrix(tmp_path / "opponent_matrix", mean_rates(expected, "opponent"), "sheet_id hero", "opponent", "win_rate")
+    cells = mean_rates(expected, "opponent")
+    assert_matrix(tmp_path / "opponent_matrix", cells, "sheet_id hero", "opponent", "win_rate")
     for name, query in (
         ("top_and_bottom", hero_sheets.hero_top_bottom),
         ("win_rate_histogram", hero_sheets.win_rate_histogram),

@@ -12,6 +12,7 @@ from tiltyard.operators.skew import lookup
 # A match_id packs tournament, round and row. No page that fits into a table has more rows than these bits hold.
 ROUND_BITS = 5
 ROW_BITS = 26
+TOURNAMENT_IDS = "tournament_url string, tournament_id bigint"
 
 
 def number_new_tournaments(tournaments: DataFrame, known: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def rounds_then_and_now(tournaments: DataFrame, round_pages: DataFrame, since: C
     fetches = rounds.only_rounds(round_pages).where(pages.succeeded())
     order = F.struct("fetched_at", "fetch_id")
     latest = fetches.groupBy("url").agg(
-        F.max(F.when(F.col("fetched_at") < since, order))["fetch_id"].alias("old"), F.max(order)["fetch_id"].alias("new")
+        F.max(F.when(F.col("fetched_at") < since, order))["fetch_id"].alias("old"),
+        F.max(order)["fetch_id"].alias("new"),
     )
     wanted = (
         rounds.with_address(latest)
@@ -64,7 +65,8 @@ def round_states(tournaments: DataFrame, versions: DataFrame, round_pages: DataF
     """Every wanted round: its matches then and now, whether they ``changed``, and whether a fetch is still ``due``."""
     wanted = round_urls(rounds.coverage(tournaments, reached_rounds(versions.where("is_new"))), F.col("last_round"))
     state = F.struct("match_count", "digest")
-    compared = versions.groupBy("url").agg(*(F.max(F.when(F.col(f"is_{age}"), state)).alias(age) for age in ("old", "new")))
+    by_age = [F.max(F.when(F.col(f"is_{age}"), state)).alias(age) for age in ("old", "new")]
+    compared = versions.groupBy("url").agg(*by_age)
     answered = round_pages.where(pages.is_settled() & (F.col("fetched_at") >= since)).groupBy("url").count()
     return wanted.join(compared, "url", "left").join(answered, "url", "left").selectExpr(
         *rounds.ROUND,

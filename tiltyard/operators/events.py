@@ -117,8 +117,8 @@ def tournament_links(followed: DataFrame, as_of: date) -> DataFrame:
 
 def tournament_dates(event_pages: DataFrame, site: str) -> DataFrame:
     """The earliest ``event_date`` under which the calendars lead to each ``tournament_url``, of any format."""
-    followed = follow_events(event_pages, site, game_format="")
-    links = followed.select(event_date(F.col("dates")).alias("day"), F.explode("cards.results_url").alias("tournament_url"))
+    dated = follow_events(event_pages, site, game_format="").withColumn("day", event_date(F.col("dates")))
+    links = dated.select("day", F.explode("cards.results_url").alias("tournament_url"))
     return links.groupBy("tournament_url").agg(F.min("day").alias("event_date"))
 
 

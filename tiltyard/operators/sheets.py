@@ -65,7 +65,8 @@ def merge_matchups(matchups: DataFrame) -> DataFrame:
     wins, total = F.col("wins"), F.col("wins") + F.col("losses")
     counts = {"wins": wins, "losses": F.col("losses"), "total_matches": total}
     rate = {"win_rate": win_rate(wins.cast("double"), total.cast("double"))}
-    return merged.where(total > 0).withColumns({name: count.try_cast("bigint") for name, count in counts.items()} | rate)
+    narrowed = {name: count.try_cast("bigint") for name, count in counts.items()}
+    return merged.where(total > 0).withColumns(narrowed | rate)
 
 
 def audit_matchups(matchups: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def _register_tournaments(tournaments: DataFrame, folder: str) -> DataFrame:
     spark = tournaments.sparkSession
 
     def known() -> DataFrame:
-        return spark.read.schema("tournament_url string, tournament_id bigint").parquet(folder, recursiveFileLookup=True)
+        return spark.read.schema(archiving.TOURNAMENT_IDS).parquet(folder, recursiveFileLookup=True)
 
     make_folder(spark, folder)
     with temporary_tables(spark):

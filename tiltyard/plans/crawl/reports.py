@@ -9,7 +9,6 @@ from tiltyard.functions.dates import DEFAULT_AS_OF
 from tiltyard.functions.text import file_key
 from tiltyard.functions.urls import DEFAULT_SITE
 from tiltyard.operators import matrices, ranking, rounds
-from tiltyard.operators.matches import sides
 from tiltyard.plans.crawl.loading import PER_TOURNAMENT, load_as_listed, load_until_stop, valid_tournaments
 from tiltyard.plans.crawl.result_tables import ResultTables, export_results
 from tiltyard.plans.run import JobRun

@@ -50,8 +50,8 @@ class ResultTables:
 
 def export_results(run: JobRun, matches: DataFrame) -> ResultTables:
     """Write the five tables and the distinct decklist entries of every tournament as CSV."""
-    entries = m.sides(matches).selectExpr("player AS player_name", "hero", "decklist_url", "tournament", "tournament_url")
-    run.export("decklists", entries.distinct())
+    entry = ["player AS player_name", "hero", "decklist_url", "tournament", "tournament_url"]
+    run.export("decklists", m.sides(matches).selectExpr(*entry).distinct())
     tables = ResultTables.of(run, matches, PER_TOURNAMENT)
     for name, table in tables.files():
         run.export(name, table)

@@ -81,7 +81,8 @@ class KeyedTable:
     def changes(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
         folder = self._folders()[version]
-        return self._scan([f"{folder}/{part}" for part in self._parts(folder) if part.endswith("changes")]).drop(_VERSION)
+        changed = [f"{folder}/{part}" for part in self._parts(folder) if part.endswith("changes")]
+        return self._scan(changed).drop(_VERSION)
 
     def newer(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """The last row of each key if it is new or sorts after the stored row, which is added as ``stored``."""
