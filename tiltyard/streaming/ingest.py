@@ -1,7 +1,5 @@
 """Keep stored tables of matches and decklists complete as pages and matches arrive."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +27,17 @@ def first_deliveries(matches: DataFrame) -> DataFrame:
     """A stream of matches without redeliveries, however late they come.
 
     Spark sends every copy to the task that holds the match's state. Copies that were read together are
-    dropped before that, so a match that is redelivered endlessly does not swamp the task.
+    dropped before that, so a match that is redelivered endlessly does not swamp the task. A stream has no
+    built-in step for this, so the ids, and only they, pass through Python.
     """
 
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["match_id"].to_numpy(), return_index=True)[1])
+    @F.arrow_udf("boolean")
+    def is_first_copy(ids: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(ids), bool)
+        is_first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(is_first)
 
-    return matches.mapInArrow(drop_local_copies, matches.schema).dropDuplicates(["match_id"])
+    return matches.where(is_first_copy.asNondeterministic()("match_id")).dropDuplicates(["match_id"])
 
 
 def stream_match_dedup(
