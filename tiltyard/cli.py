@@ -110,7 +110,7 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
     name, result_path, result_format = (options.pop(key) for key in ("job", "result", "result_format"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tiltyard {name}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tiltyard {name}").config("spark.ui.enabled", "false").getOrCreate()
     result = jobs(modules)[name](spark, **options)
     if result_path:
         RESULT_WRITERS[result_format](result, result_path)
