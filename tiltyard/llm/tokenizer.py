@@ -3,6 +3,7 @@
 import json
 import os
 from array import array
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -12,9 +13,10 @@ from tokenizers import Tokenizer
 
 from tiltyard.llm.arrays import cut_bytes, flat_bytes
 
-MEMO_WORDS = 750_000
+# A full memo takes about 250 MB in each Python worker.
+MEMO_WORDS = 1_300_000
 MEMO_WORD_BYTES = 48
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 128
 
 # The split pattern and the normalizers of the public word-level vocabularies, as their files state them.
 _WORD_SPLIT = {
@@ -49,7 +51,9 @@ class SharedTokenizer:
         self.special_strings = [token["content"] for token in definition["added_tokens"]]
         self.largest_id = max(Tokenizer.from_str(source).get_vocab().values())
         self.is_byte_level = _has_plain_specials(definition) and _is_byte_level(definition)
-        self._splits_at_words = self.is_byte_level or _has_plain_specials(definition) and _is_word_level(definition)
+        is_word_level = _has_plain_specials(definition) and _is_word_level(definition)
+        self._splits_at_words = self.is_byte_level or is_word_level
+        self._word_end = definition["model"].get("end_of_word_suffix") if is_word_level else None
         # A worker keeps its copy of a broadcast from task to task, and with it what it has loaded and encoded.
         self._worker_state = spark.sparkContext.broadcast({"source": source})
 
@@ -74,22 +78,48 @@ class SharedTokenizer:
 
     def _encode_words(self, words: np.ndarray) -> list[bytes]:
         state = self._worker_state.value
-        if "memo" not in state:
-            state.update(tokenizer=self.load(), memo={})
-        tokenizer, memo = state["tokenizer"], state["memo"]
-        encoded = list(map(memo.get, words))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            if len(memo) >= MEMO_WORDS:
-                memo.clear()
-            some = missing[first : first + _WORDS_PER_CALL]
-            results = tokenizer.encode_batch_fast([words[index].decode() for index in some], add_special_tokens=False)
-            for index, result in zip(some, results):
-                encoded[index] = array("I", result.ids).tobytes()
-                if len(words[index]) <= MEMO_WORD_BYTES:
-                    memo[words[index]] = encoded[index]
+        if "encoder" not in state:
+            state["encoder"] = _WordEncoder(self.load(), self._word_end)
+        return state["encoder"].encode(words)
+
+
+class _WordEncoder:
+    """The library's ids of single words as 32-bit integers, remembered for a bounded number of words."""
+
+    def __init__(self, tokenizer: Tokenizer, word_end: str | None):
+        self._tokenizer, self._memo, self._ends_word = tokenizer, {}, None
+        if word_end:
+            vocabulary = tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for piece, number in vocabulary.items() if piece.endswith(word_end)]] = True
+
+    def encode(self, words: np.ndarray) -> list[bytes]:
+        encoded = list(map(self._memo.get, words))
+        missing = {index: words[index].decode() for index, ids in enumerate(encoded) if ids is None}
+        plain = {index for index, word in missing.items() if word.lstrip(" ").isalpha()}
+        for indices, encode in ((plain, self._in_one_text), (missing.keys() - plain, self._one_by_one)):
+            for some in batched(indices, _WORDS_PER_CALL):
+                if len(self._memo) >= MEMO_WORDS:
+                    self._memo.clear()
+                for index, ids in zip(some, encode([missing[index] for index in some])):
+                    encoded[index] = ids
+                    if len(word := words[index]) <= MEMO_WORD_BYTES:
+                        self._memo[word] = ids
         return encoded
 
+    def _one_by_one(self, texts: list[str]) -> list[bytes]:
+        results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", result.ids).tobytes() for result in results]
+
+    def _in_one_text(self, words: list[str]) -> list[bytes]:
+        """One text costs the library less than many. Its ids can be dealt back if each word has just one word end."""
+        if self._ends_word is not None:
+            [ids] = self._one_by_one([" ".join(words)])
+            stops = (4 * np.flatnonzero(self._ends_word[np.frombuffer(ids, np.uint32)]) + 4).tolist()
+            if len(stops) == len(words):
+                return [ids[start:stop] for start, stop in zip([0, *stops], stops)]
+        return self._one_by_one(words)
+
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Positions that no pre-token spans: a space before a visible character, and a stop or comma after a letter."""
