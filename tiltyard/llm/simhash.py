@@ -77,10 +77,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that of the least ``doc_id``, once even if repeated."""
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("key"))
-    rows = documents.select(F.struct(document_id(), text_hash()).alias("key"), whole_row())
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.withColumn("copy", copy).where("copy = 1").join(firsts, "key", "semi").select("row.*")
+    # On plain columns without nulls, the window and an inner join share one shuffle of the text.
+    key = {"lacks_id": F.isnull("doc_id"), "doc_id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.col("text_hash")}
+    firsts = groups.where("is_first").withColumns(key).select(*key).distinct()
+    rows = documents.select(document_id(), text_hash(), whole_row()).withColumns(key)
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy("text_hash"))
+    return rows.withColumn("copy", copy).where("copy = 1").join(firsts, list(key)).select("row.*")
 
 
 def close_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE) -> DataFrame:
