@@ -162,17 +162,23 @@ def _near_copy_key(text: Words) -> int:
     return int(scramble(scramble(scramble(hashes[:-2]) + hashes[1:-1]) + hashes[2:]).min())
 
 
+def _texts_per_feature(texts: Sequence[Words]) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.concatenate([np.unique(word_features(text)) for text in texts]), return_counts=True)
+
+
 def _telling_features(texts: Sequence[Words], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes that a G-test ties to a class, their smoothed log-count ratios, and how far to trust each, up to 1.
 
     If all rare words could learn at full pace, the network would learn the sample by heart from them.
     """
-    present = [np.unique(word_features(text)) for text in texts]
-    hashes, totals = np.unique(np.concatenate(present), return_counts=True)
-    in_positives = np.sort(np.concatenate([features for features, label in zip(present, labels) if label]))
-    share = (len(in_positives) + 1) / (totals.sum() + 2)
-    positives = np.searchsorted(in_positives, hashes, "right") - np.searchsorted(in_positives, hashes)
-    classes = ((positives, share), (totals - positives, 1 - share))
+    seen = [_texts_per_feature([text for text, label in zip(texts, labels) if label == side]) for side in (1, 0)]
+    hashes = np.union1d(*(features[counts > 1] for features, counts in seen))
+    all_counts, classes = sum(counts.sum() + 1 for _, counts in seen), []
+    for features, counts in seen:
+        up_to = offsets_of(counts)
+        own = up_to[np.searchsorted(features, hashes, "right")] - up_to[np.searchsorted(features, hashes)]
+        classes.append((own, (counts.sum() + 1) / all_counts))
+    totals = sum(count for count, _ in classes)
     evidence = sum(2 * count * np.log(np.maximum(count, 1) / (expected * totals)) for count, expected in classes)
     best = np.argsort(-evidence, kind="stable")[:MAX_EMBEDDINGS]
     best = best[evidence[best] >= _MIN_EVIDENCE]
