@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import bag, documents, odd_rows, prose, supplied
 from tiltyard.llm import queries, text_cnn
-from tiltyard.llm.toxicity import calibrate, drop_toxic, fit_classifier, judge_toxicity
+from tiltyard.llm.toxicity import calibrate, drop_toxic, judge_toxicity, training_sample
 from tiltyard.llm.words import WordHasher
 
 INSULTS = ("zorblax", "zorblaxes", "qwixby", "vexjaw")
@@ -72,13 +72,12 @@ def test_toxic_rows_go_and_odd_rows_stay(spark):
 
 
 @pytest.mark.parametrize("most_documents, most_bytes", [(20, 1 << 20), (1_000, 10_000)])
-def test_the_sample_keeps_its_bounds(spark, monkeypatch, most_documents, most_bytes):
-    monkeypatch.setattr("tiltyard.llm.toxicity.train", lambda texts, toxic: toxic)
+def test_the_sample_keeps_its_bounds(spark, most_documents, most_bytes):
     rows = list(examples(200))
     frame, known = documents(spark, [row[:2] for row in rows]), labels(spark, [row[::2] for row in rows])
-    toxic = fit_classifier(frame, known, most_documents, most_bytes)
-    assert set(toxic) == {0, 1}
-    assert len(toxic) <= min(most_documents, most_bytes / min(len(text) for _, text, _ in rows))
+    sample = training_sample(frame.union(frame), known, most_documents, most_bytes).collect()
+    assert {row.toxic for row in sample} == {0, 1}
+    assert len(sample) <= most_documents and sum(len(row.text) for row in sample) <= most_bytes
 
 
 def test_each_language_gets_the_threshold_that_separates_its_classes(spark):

@@ -5,6 +5,7 @@ inflections share what was learned. Filters over one, two and three words are ma
 lets a short passage decide however long the text is, and a logistic layer gives the score.
 """
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -46,6 +47,7 @@ class HashedVocabulary:
     """
 
     def __init__(self, hashes: np.ndarray):
+        self.hashes = hashes
         self._owners = np.append(np.uint64(0), hashes)
         self._rows = np.zeros(1 << _SLOT_BITS, np.uint16)
         slots, firsts = np.unique(self._slots(hashes), return_index=True)
@@ -71,6 +73,18 @@ class TextCnn:
     weights: np.ndarray
     bias: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """The network as the content of a NumPy archive."""
+        parameters = (self.embeddings, self.filters, self.filter_biases, self.weights, self.bias)
+        np.savez(archive := io.BytesIO(), self.vocabulary.hashes, *parameters)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> "TextCnn":
+        """The inverse of ``to_bytes``."""
+        hashes, *parameters = np.load(io.BytesIO(archive)).values()
+        return cls(HashedVocabulary(hashes), *parameters)
+
     def scores(self, words: Words) -> np.ndarray:
         """The probability of the positive class for each text."""
         rows, texts = _lay_out(self.vocabulary.rows(word_features(words)), words.offsets)

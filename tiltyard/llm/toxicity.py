@@ -5,6 +5,7 @@ its text alone. The thresholds are calibrated on all labelled documents.
 """
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,7 +36,8 @@ def judge_toxicity(
     its own. Repeated rows and null ids each keep their row, other columns are ignored, and no documents give no rows.
     """
     known = _one_label_each(labels)
-    score = toxicity_score(whole_text(), fit_classifier(documents, known, sample_documents, sample_bytes))
+    sample = training_sample(documents, known, sample_documents, sample_bytes)
+    score = toxicity_score(whole_text(), fit_classifier(sample))
     scores = materialize(documents.select(document_id(), _language(), score))
     return _with_verdicts(scores, calibrate(scores.join(known, "doc_id")))
 
@@ -48,14 +50,15 @@ def drop_toxic(
     The texts are scored for the calibration and once more where they lie, instead of being shuffled to their scores.
     """
     known = _one_label_each(labels)
-    score = toxicity_score(whole_text(), fit_classifier(documents, known, sample_documents, sample_bytes))
+    sample = training_sample(documents, known, sample_documents, sample_bytes)
+    score = toxicity_score(whole_text(), fit_classifier(sample))
     thresholds = calibrate(materialize(documents.select(document_id(), _language(), score)).join(known, "doc_id"))
     judged = _with_verdicts(documents.select(whole_row(), _language(), score), thresholds)
     return judged.where("NOT rejected").select("row.*")
 
 
-def fit_classifier(documents: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int) -> TextCnn:
-    """Train on at most ``sample_documents`` distinct whole texts of ``sample_bytes`` together, half for each class.
+def training_sample(documents: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int) -> DataFrame:
+    """At most ``sample_documents`` distinct whole texts of ``sample_bytes`` together, half for each class.
 
     Texts are taken in the order of their hashes, except those that would each fill over a tenth of their class's share.
     """
@@ -71,11 +74,22 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, sample_documents: in
                 chosen[row.text_hash] = int(is_toxic)
     discard(labelled)
 
-    wanted = documents.sparkSession.createDataFrame(pa.table({"text_hash": pa.array(list(chosen), pa.int64())}))
-    sample = documents.select(text_hash(), whole_text()).join(F.broadcast(wanted), "text_hash", "semi").distinct()
-    examples, hash_words = sample.toArrow().sort_by("text_hash"), WordHasher()
-    texts = [hash_words(pa.array([text])) for text in examples["text"]]
-    return train(texts, [chosen[key] for key in examples["text_hash"].to_pylist()])
+    wanted = pa.table({"text_hash": pa.array(chosen.keys(), pa.int64()), "toxic": pa.array(chosen.values(), pa.int8())})
+    texts = documents.select(text_hash(), whole_text())
+    return texts.join(F.broadcast(documents.sparkSession.createDataFrame(wanted)), "text_hash").distinct()
+
+
+def fit_classifier(sample: DataFrame) -> TextCnn:
+    """Train on a bounded ``training_sample`` in one task. Only the finished network is collected."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hash_words = WordHasher()
+        rows = sorted((row for batch in batches for row in batch.to_pylist()), key=itemgetter("text_hash"))
+        model = train([hash_words(pa.array([row.pop("text")])) for row in rows], [row["toxic"] for row in rows])
+        yield pa.record_batch({"model": [model.to_bytes()]})
+
+    fitted = sample.repartition(1).mapInArrow(fit, "model binary").collect()
+    return TextCnn.from_bytes(fitted[0].model) if fitted else train([], [])
 
 
 def toxicity_score(text: Column, model: TextCnn) -> Column:
