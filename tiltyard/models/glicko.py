@@ -2,7 +2,7 @@
 
 A month depends on the one before, so the months run in turn. Within a month all players are updated at
 once: its matches are joined to the ratings on both sides and summed per player. Every rating is filed
-under the month in which its player plays next, so a month touches none of the players who sit it out.
+under the quarter in which its player plays next, so a month opens only that quarter's files.
 """
 
 import math
@@ -62,13 +62,13 @@ def rating_history(rated: DataFrame) -> DataFrame:
     folder = scratch_path(spark, "ratings")
     make_folder(spark, folder)
     for (month,) in sorted(players.select("month").distinct().collect()):
-        make_folder(spark, due := f"{folder}/due={month}")
+        make_folder(spark, due := f"{folder}/due={month.replace(month=month.month - (month.month - 1) % 3)}")
         spark.sql(
             _RATE_MONTH,
             games=games.where(f"month = DATE '{month}'"),
             players=players.where(f"month = DATE '{month}'"),
-            ratings=spark.read.schema(_RATINGS).parquet(due),
-        ).withColumn("due", F.col("next_month")).write.parquet(folder, mode="append", partitionBy="due")
+            ratings=spark.read.schema(_RATINGS).parquet(due).where(f"next_month = DATE '{month}'"),
+        ).withColumn("due", F.trunc("next_month", "quarter")).write.parquet(folder, mode="append", partitionBy="due")
     discard(games, players)
     history = spark.read.schema(_RATINGS).parquet(folder, recursiveFileLookup=True)
     return history.selectExpr("player", "month", "match_count", "rating", "sqrt(variance) AS deviation")
