@@ -2,6 +2,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -34,6 +35,14 @@ def test_counts_equal_the_library_wherever_the_join_is_split(spark, byte_tokeniz
     assert bag(counted.collect()) == bag(expected_counts(odd_rows(), byte_tokenizer))
 
 
+def test_copies_of_one_row_are_not_gathered_in_one_task(spark, byte_tokenizer, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    counted = count_tokens(documents(spark, [(None, "one and the same")] * 400), byte_tokenizer, common=0)
+    tasks = counted.groupBy(F.spark_partition_id().alias("task"), "n_tokens").count().collect()
+    assert {row.n_tokens for row in tasks} == {4}
+    assert sum(row["count"] for row in tasks) == 400 and max(row["count"] for row in tasks) < 200
+
+
 def test_query_marks_documents_beyond_the_context(spark, small_tables, byte_tokenizer):
     result = queries.token_counts(spark, small_tables)
     expected = expected_counts(supplied(small_tables, "documents", "doc_id", "text"), byte_tokenizer)

@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tiltyard.llm.arrays import cut_bytes, flat_bytes, offsets_of, slices
-from tiltyard.llm.corpus import document_id, text_hash, whole_text
+from tiltyard.llm.corpus import document_id, whole_text
 from tiltyard.llm.tokenizer import SharedTokenizer
 from tiltyard.llm.words import CharacterClasses
 from tiltyard.sinks.scratch import materialize
@@ -32,7 +33,7 @@ _BLOCK_BYTES = 20 << 20
 _LETTER, _NUMBER, _SYMBOL, _SPACE = 1, 2, 3, 4
 # What makes a pre-token of its own after an apostrophe, in the byte-level split pattern.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-_TERMS = "doc_id long, text_hash long, n_bytes long, pre_token binary, uses long"
+_TERMS = pa.schema({"row": "int64", "doc_id": "int64", "n_bytes": "int64", "pre_token": "binary", "uses": "int64"})
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, common: int = COMMON_PRE_TOKENS) -> DataFrame:
@@ -46,7 +47,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, common: int = COMMON
     tokenizer = SharedTokenizer(spark, tokenizer_file)
     if not tokenizer.is_byte_level:
         raise ValueError(f"{tokenizer_file} is no byte-level tokenizer with the standard split pattern")
-    texts = documents.select(document_id(), text_hash(), whole_text())
+    # The numbers keep repeated rows apart. One task stores all terms of a row, so a retry may number it anew.
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), document_id(), whole_text())
     vocabulary = materialize(
         texts.select("text")
         .mapInArrow(partial(_count_uses, tokenizer.special_strings), "pre_token binary, uses long")
@@ -55,17 +57,16 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, common: int = COMMON
         .mapInArrow(partial(_count_pieces, tokenizer), "pre_token binary, commonness long, pieces int")
     )
     known = spark.sparkContext.broadcast(_most_common(vocabulary, common))
-    terms = materialize(texts.mapInArrow(partial(_frequencies, tokenizer.special_strings, known), _TERMS))
-
-    settled = terms.where("pre_token IS NULL").selectExpr("doc_id", "text_hash", "n_bytes", "uses AS tokens")
-    rare = terms.join(vocabulary, "pre_token").selectExpr("doc_id", "text_hash", "n_bytes", "uses * pieces AS tokens")
-    totals = (
-        settled.unionByName(rare)
-        .groupBy("doc_id", "text_hash")
-        .agg(F.max("n_bytes").alias("n_bytes"), F.count("n_bytes").alias("copies"), F.sum("tokens").alias("tokens"))
-    )
-    return totals.selectExpr(
-        "doc_id", "n_bytes", "explode(array_repeat(tokens div copies, int(copies))) AS n_tokens"
+    frequencies = partial(_frequencies, tokenizer.special_strings, known)
+    terms = materialize(texts.mapInArrow(frequencies, from_arrow_schema(_TERMS)))
+
+    settled = terms.where("pre_token IS NULL").selectExpr("row", "doc_id", "n_bytes", "uses AS tokens")
+    rare = terms.join(vocabulary, "pre_token").selectExpr("row", "uses * pieces AS tokens")
+    return (
+        settled.unionByName(rare, allowMissingColumns=True)
+        .groupBy("row")
+        .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("tokens").alias("n_tokens"))
+        .drop("row")
     )
 
 
@@ -161,15 +162,16 @@ def _frequencies(
         for part, lists in parts:
             own, places = places[: len(lists.values)], places[len(lists.values) :]
             counts, offsets = pieces[own.fill_null(-1).to_numpy()], lists.offsets.to_numpy()
-            keys, n_bytes = part.select(["doc_id", "text_hash"]), pc.binary_length(part["text"])
-            yield _terms(keys, n_bytes, pa.nulls(len(part)), pa.array(np.diff(offsets_of(counts)[offsets])))
+            n_bytes, settled = pc.binary_length(part["text"]), pa.array(np.diff(offsets_of(counts)[offsets]))
+            yield _terms(row=part["row"], doc_id=part["doc_id"], n_bytes=n_bytes, uses=settled)
 
-            unknown = np.flatnonzero(counts == 0)
+            unknown = np.flatnonzero(own.is_null())
             rare = pa.table({"row": np.searchsorted(offsets, unknown, "right") - 1, "text": lists.values.take(unknown)})
             for uses in rare.group_by(["row", "text"], use_threads=False).aggregate([([], "count_all")]).to_batches():
-                yield _terms(keys.take(uses["row"]), pa.nulls(len(uses)), uses["text"], uses["count_all"])
+                yield _terms(row=part["row"].take(uses["row"]), pre_token=uses["text"], uses=uses["count_all"])
 
 
-def _terms(keys: pa.RecordBatch, n_bytes: pa.Array, pre_tokens: pa.Array, uses: pa.Array) -> pa.RecordBatch:
-    columns = [*keys.columns, n_bytes.cast(pa.int64()), pre_tokens.cast(pa.binary()), uses]
-    return pa.record_batch(columns, ["doc_id", "text_hash", "n_bytes", "pre_token", "uses"])
+def _terms(**given: pa.Array) -> pa.RecordBatch:
+    """Rows of the stored terms, null in the columns that are not given."""
+    absent = pa.nulls(len(given["row"]))
+    return pa.record_batch([given.get(field.name, absent).cast(field.type) for field in _TERMS], schema=_TERMS)
