@@ -9,9 +9,9 @@ from tiltyard.llm.merkle import compare_texts, fingerprints, locate_edits
 PARAGRAPHS = [prose(number, 10) for number in range(60)]
 
 
-def plain_clauses(paragraph):
-    is_mark = [character in ".,;:!?。、，；：！？،؛؟।" for character in paragraph]
-    starts = [at for at in range(len(paragraph)) if at == 0 or (is_mark[at - 1] and not is_mark[at])]
+def plain_sentences(paragraph):
+    is_stop = [character in ".!?。" for character in paragraph]
+    starts = [at for at in range(len(paragraph)) if at == 0 or (is_stop[at - 1] and not is_stop[at])]
     return [paragraph[start:end] for start, end in zip(starts, [*starts[1:], None])]
 
 
@@ -23,12 +23,10 @@ def plain_tree(text):
 
     weights, sections = {}, [""]
     for paragraph in (text or "").split("\n"):
-        clauses = plain_clauses(paragraph)
-        leaves = [sha256("C" + clause) for clause in clauses]
-        node = sha256("P" + "".join(leaves))
-        weights |= dict(zip(leaves, map(len, clauses))) | {node: 1}
-        sections[-1] += node
-        if not paragraph or node[0] in "01":
+        leaf = sha256("P" + paragraph)
+        weights |= {("sentence", sentence): len(sentence) for sentence in plain_sentences(paragraph)} | {leaf: 1}
+        sections[-1] += leaf
+        if not paragraph or leaf[0] in "01":
             sections.append("")
     inner = [sha256("S" + section) for section in sections if section]
     root = sha256("R" + "".join(inner))
@@ -42,7 +40,6 @@ def plain_likeness(one, other):
 
 def test_roots_equal_a_plain_tree_and_need_no_python(spark):
     rows = [*odd_rows(), (99, "\n".join(map(str, range(100_000)))), (98, "\n\n")]
-    rows += [(97, "?! a, b... c。d\r"), (96, ", ".join(map(str, range(100_000)))), (95, "a😀" * 200_000)]
     trees = fingerprints(documents(spark, rows))
     assert bag(trees.select("doc_id", "root").collect()) == bag((doc_id, plain_tree(text)[0]) for doc_id, text in rows)
     assert not re.search("Python|Arrow|Pandas", trees._jdf.queryExecution().executedPlan().toString())
@@ -81,13 +78,13 @@ def test_edits_are_located(spark):
 
 
 def test_an_edit_within_a_single_line_leaves_the_rest_alike_and_is_located(spark):
-    clauses = [f" clause {number:02} of a long line," for number in range(40)]
-    old, new = "".join(clauses), "".join([*clauses[:7], " changed;", *clauses[8:]])
+    sentences = [f" piece {number:02} of a long line{('?!', '😀。')[number % 2]}" for number in range(40)]
+    old, new = "".join(sentences), "".join([*sentences[:7], " changed.", *sentences[8:]])
     [compared] = compare_texts(spark.createDataFrame([(old, new)], "text string, new string"), ["new"]).collect()
     assert compared.near_new == pytest.approx(2 * 39 * 26 / (79 * 26 + 9 + 2 * 3))
 
-    edits = locate_edits(*(fingerprints(documents(spark, [(1, text)])) for text in (old, new)), by_clause=True)
-    assert edits.columns == ["doc_id", "change", "section", "paragraph", "clause", "n_chars"]
+    edits = locate_edits(*(fingerprints(documents(spark, [(1, text)])) for text in (old, new)), by_sentence=True)
+    assert edits.columns == ["doc_id", "change", "section", "paragraph", "sentence", "n_chars"]
     assert bag(edits.collect()) == bag([(1, "removed", 0, 0, 7, 26), (1, "added", 0, 0, 7, 9)])
 
 

@@ -1,11 +1,11 @@
 """Document fingerprints as Merkle trees, in built-in Spark functions only.
 
-Line feeds separate the paragraphs. A section ends with a blank paragraph or with one whose hash is among the lowest
-eighth, so its limits depend on content and an insertion disturbs only its own section. The root hashes the sections.
-Equal roots mean equal texts, and differing branches lead to the edits.
+The leaves are the paragraphs, which line feeds separate. A section ends with a blank paragraph or with one whose
+hash is among the lowest eighth, so its limits depend on content and an insertion disturbs only its own section.
+The root hashes the sections. Equal roots mean equal texts, and differing branches lead to the edits.
 
-A paragraph in turn hashes its clauses, which end at punctuation. Without these leaves, one changed word would hide
-all that two versions of a text without line feeds have in common.
+A leaf also lists short hashes of its sentences. Without them, one changed word would hide all that two versions of a
+long paragraph have in common. The root does not depend on them.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,22 +15,22 @@ from pyspark.sql import functions as F
 
 from tiltyard.llm.corpus import document_id, whole_row
 
-_HASH_CHARS = 64
 _ENDS_SECTION_BELOW = "2"
-# The marks that end a clause in Latin, Chinese, Japanese, Arabic and Indic writing.
-_PUNCTUATION = ".,;:!?。、，；：！？،؛؟।"
-_CLAUSE = f"[^{_PUNCTUATION}]+[{_PUNCTUATION}]*|[{_PUNCTUATION}]+"
+# The marks that end a sentence. With five beyond Latin-1 instead of one, Java matches ten times slower.
+_STOPS = ".!?。"
+_SENTENCE = f"[^{_STOPS}]+[{_STOPS}]*|[{_STOPS}]+"
+_MAX_WEIGHT = (1 << 20) - 1
 
 
 def merkle_tree(text: Column) -> Column:
     """A text's ``root`` and ``sections``: each a ``hash``, its ``paragraphs`` and the number of the ``first``.
 
-    A paragraph has a ``hash``, ``n_chars`` and ``clauses``, and a clause a ``hash`` and ``n_chars``. A null text counts
-    as empty, which is one paragraph without clauses. The work is linear in the length of the text.
+    A paragraph and each of its ``sentences`` has a ``hash`` and ``n_chars``. A null text counts as empty, which is one
+    empty paragraph. The work is linear in the length of the text.
     """
     paragraphs = F.split(F.coalesce(text.cast("string"), F.lit("")), "\n")
     return _once(
-        _once(F.transform(paragraphs, _paragraph), _sections),
+        _once(F.transform(paragraphs, _leaf), _sections),
         lambda sections: F.struct(_parent("R", sections).alias("root"), sections.alias("sections")),
     )
 
@@ -38,7 +38,7 @@ def merkle_tree(text: Column) -> Column:
 def likeness(one: Column, other: Column) -> Column:
     """The share of two trees' distinct nodes that both have, from 0 to 1, and 1 only for equal texts.
 
-    A clause weighs its length, and a paragraph, a section or the root weighs one.
+    A sentence weighs its length, or about a million if longer, and a paragraph, a section or the root weighs one.
     """
 
     def dice(nodes: Column) -> Column:
@@ -68,7 +68,7 @@ def compare_texts(documents: DataFrame, others: Sequence[str]) -> DataFrame:
     return grown.select(*(column.alias(name) for name, column in (kept | added).items()))
 
 
-def locate_edits(old: DataFrame, new: DataFrame, by_clause: bool = False) -> DataFrame:
+def locate_edits(old: DataFrame, new: DataFrame, by_sentence: bool = False) -> DataFrame:
     """The paragraphs that differ between two tables of ``fingerprints``; the texts are not needed.
 
     A row holds ``doc_id``, ``change`` ("removed" or "added"), the numbers from 0 of the ``section`` and the
@@ -76,12 +76,12 @@ def locate_edits(old: DataFrame, new: DataFrame, by_clause: bool = False) -> Dat
     opened, so a paragraph that was merely moved or repeated is not listed. A document in one table only is listed
     whole. The rows of a ``doc_id``, null included, are pooled.
 
-    With ``by_clause`` the differing paragraphs are opened too, and a row is one numbered ``clause`` of a paragraph.
+    With ``by_sentence`` the differing paragraphs are opened too, and a row is one numbered ``sentence`` of them.
     """
-    return _missing_from(old, new, "removed", by_clause).unionByName(_missing_from(new, old, "added", by_clause))
+    return _missing_from(old, new, "removed", by_sentence).unionByName(_missing_from(new, old, "added", by_sentence))
 
 
-def _missing_from(own: DataFrame, other: DataFrame, change: str, by_clause: bool) -> DataFrame:
+def _missing_from(own: DataFrame, other: DataFrame, change: str, by_sentence: bool) -> DataFrame:
     def lacking(nodes: DataFrame, others: DataFrame) -> DataFrame:
         known = others.select(F.col("doc_id").alias("other_id"), F.col("hash").alias("other_hash"))
         return nodes.join(known, F.expr("doc_id <=> other_id AND hash = other_hash"), "left_anti")
@@ -97,11 +97,11 @@ def _missing_from(own: DataFrame, other: DataFrame, change: str, by_clause: bool
         opened = nodes.selectExpr("doc_id", "section", "first", "posexplode(paragraphs) AS (step, node)")
         return opened.selectExpr("doc_id", "section", "first + step AS paragraph", "node.*")
 
-    def clauses(nodes: DataFrame) -> DataFrame:
-        opened = nodes.selectExpr("doc_id", "section", "paragraph", "posexplode(clauses) AS (clause, node)")
-        return opened.select("doc_id", "section", "paragraph", "clause", "node.*")
+    def sentences(nodes: DataFrame) -> DataFrame:
+        opened = nodes.selectExpr("doc_id", "section", "paragraph", "posexplode(sentences) AS (sentence, node)")
+        return opened.select("doc_id", "section", "paragraph", "sentence", "node.*")
 
-    levels = {"section": sections, "paragraph": paragraphs} | ({"clause": clauses} if by_clause else {})
+    levels = {"section": sections, "paragraph": paragraphs} | ({"sentence": sentences} if by_sentence else {})
     for descend in (roots, *levels.values()):
         other = descend(other)
         own = lacking(descend(own), other)
@@ -117,47 +117,46 @@ def _hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(level), content), 256)
 
 
-def _clause(text: Column) -> Column:
-    return F.struct(_hash("C", text).alias("hash"), F.length(text).alias("n_chars"))
+def _leaf(paragraph: Column) -> Column:
+    def sentence(text: Column) -> Column:
+        return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("n_chars"))
 
-
-def _paragraph(text: Column) -> Column:
-    def node(clauses: Column) -> Column:
-        return F.struct(_parent("P", clauses).alias("hash"), F.length(text).alias("n_chars"), clauses.alias("clauses"))
-
-    return _once(F.transform(F.regexp_extract_all(text, F.lit(_CLAUSE), 0), _clause), node)
+    sentences = F.transform(F.regexp_extract_all(paragraph, F.lit(_SENTENCE), 0), sentence).alias("sentences")
+    return F.struct(_hash("P", paragraph).alias("hash"), F.length(paragraph).alias("n_chars"), sentences)
 
 
 def _parent(level: str, children: Column) -> Column:
     return _hash(level, F.array_join(children["hash"], ""))
 
 
-def _sections(paragraphs: Column) -> Column:
+def _sections(leaves: Column) -> Column:
     def is_limit(count: Column) -> Column:
-        last, is_edge = F.get(paragraphs, count - 1), (count == 0) | (count == F.size(paragraphs))
-        return is_edge | (last["n_chars"] == 0) | (last["hash"] < _ENDS_SECTION_BELOW)
+        last = F.get(leaves, count - 1)
+        return (count == 0) | (count == F.size(leaves)) | (last["n_chars"] == 0) | (last["hash"] < _ENDS_SECTION_BELOW)
 
     def section(first: Column, stop: Column) -> Column:
-        own = F.slice(paragraphs, first + 1, stop - first)
-        return F.struct(_parent("S", own).alias("hash"), first.alias("first"), own.alias("paragraphs"))
+        paragraphs = F.slice(leaves, first + 1, stop - first)
+        return F.struct(_parent("S", paragraphs).alias("hash"), first.alias("first"), paragraphs.alias("paragraphs"))
 
     return _once(
-        F.filter(F.sequence(F.lit(0), F.size(paragraphs)), is_limit),
+        F.filter(F.sequence(F.lit(0), F.size(leaves)), is_limit),
         lambda limits: F.zip_with(F.slice(limits, 1, F.size(limits) - 1), F.slice(limits, 2, F.size(limits)), section),
     )
 
 
 def _weighted_nodes(tree: Column) -> Column:
-    """Each node as its hash followed by its weight, since Spark intersects arrays of strings in linear time."""
-    paragraphs = F.flatten(tree["sections"]["paragraphs"])
-    leaves = F.flatten(paragraphs["clauses"])
-    inner = F.concat(paragraphs["hash"], tree["sections"]["hash"], F.array(tree["root"]))
+    """Each node as a hash with its weight in the low bits, since Spark intersects arrays of numbers in linear time."""
+
+    def node(short_hash: Column, weight: Column) -> Column:
+        return short_hash.bitwiseAND(~_MAX_WEIGHT) + F.least(weight, F.lit(_MAX_WEIGHT))
+
+    leaves = F.flatten(tree["sections"]["paragraphs"])
+    digests = F.concat(leaves["hash"], tree["sections"]["hash"], F.array(tree["root"]))
     return F.array_union(
-        F.transform(leaves, lambda leaf: F.concat(leaf["hash"], leaf["n_chars"].cast("string"))),
-        F.transform(inner, lambda digest: F.concat(digest, F.lit("1"))),
+        F.transform(F.flatten(leaves["sentences"]), lambda sentence: node(sentence["hash"], sentence["n_chars"])),
+        F.transform(digests, lambda digest: node(F.xxhash64(digest), F.lit(1))),
     )
 
 
 def _weight(nodes: Column) -> Column:
-    zero = F.lit(0).cast("long")
-    return F.aggregate(nodes, zero, lambda total, node: total + F.substring(node, _HASH_CHARS + 1, 20).cast("long"))
+    return F.aggregate(nodes, F.lit(0).cast("long"), lambda total, node: total + node.bitwiseAND(_MAX_WEIGHT))
