@@ -1,6 +1,6 @@
 import pytest
 
-from tiltyard.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from tiltyard.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER, WORD_TOKENIZER
 from tiltyard.llm.tokenizer import tokenizer_path
 
 
@@ -17,3 +17,8 @@ def word_tokenizer():
 @pytest.fixture(scope="session")
 def small_tables(supplied_tables):
     return str(supplied_tables / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def piece_tokenizer():
+    return tokenizer_path(PIECE_TOKENIZER)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -55,5 +56,24 @@ def supplied(folder, table, *columns):
     return list(zip(*(column.to_pylist() for column in pq.read_table(f"{folder}/{table}.parquet").select(columns))))
 
 
+def with_bytes(spark, rows):
+    """Documents whose texts are given as bytes, which need not be UTF-8."""
+    return spark.createDataFrame(rows, "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+
+
+def write_table(frame, folder, name):
+    frame.write.parquet(f"{folder}/{name}.parquet")
+
+
+def run_sql(folder, table, sql):
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+    return connection.sql(sql).fetchall()
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def bag(rows):
     return Counter(map(tuple, rows))

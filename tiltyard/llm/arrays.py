@@ -63,6 +63,49 @@ def unfold(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return items, np.arange(len(items)) - offsets_of(counts)[items]
 
 
+def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the values from each offset to the next, which is zero where the two are equal."""
+    return np.diff(offsets_of(values)[offsets])
+
+
+def flat_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists end to end, and the offsets of their starts followed by the total."""
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    return lists.flatten().to_numpy(), offsets - offsets[0]
+
+
+def join_runs(values: pa.Array, offsets: np.ndarray) -> pa.BinaryArray:
+    """The strings from each offset to the next, joined into one."""
+    data, starts = flat_bytes(values)
+    return cut_bytes(data, starts[offsets])
+
+
+def numbered(values: pa.Array | np.ndarray) -> np.ndarray:
+    """For each value a number below their count, the same exactly for equal values."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+
+class Memo:
+    """Applies a function of many keys to each distinct key once, and remembers the results from call to call.
+
+    Beyond ``capacity`` keys it falls back to the first half of that many, among which are the frequent ones.
+    """
+
+    def __init__(self, compute: Callable[[pa.BinaryArray], pa.Array], capacity: int, max_bytes: int = 96 << 20):
+        self._compute, self._capacity, self._max_bytes = compute, capacity, max_bytes
+        self._keys = pa.array([], pa.binary())
+        self._values = compute(self._keys)
+
+    def __call__(self, keys: pa.BinaryArray) -> pa.Array:
+        known = len(self._keys) if len(self._keys) <= self._capacity else self._capacity // 2
+        while self._keys[:known].nbytes + self._values[:known].nbytes > self._max_bytes:
+            known //= 2
+        encoded = pa.concat_arrays([self._keys[:known], keys]).dictionary_encode()
+        values = pa.concat_arrays([self._values[:known], self._compute(encoded.dictionary[known:])])
+        self._keys, self._values = encoded.dictionary, values
+        return values.take(encoded.indices[known:])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, with the published constants of the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -21,6 +21,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def valid_text() -> Column:
+    """The same for operators that decode it: bytes that are no UTF-8 become the replacement character U+FFFD."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def text_hash() -> Column:
     """Tells apart the rows that share a ``doc_id`` or have none."""
     return F.xxhash64(whole_text()).alias("text_hash")

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiltyard.llm.alignment import align_tokens, with_link_support
+from tiltyard.llm.centroids import cluster_vectors
 from tiltyard.llm.corpus import read_input
 from tiltyard.llm.decontamination import find_overlaps
 from tiltyard.llm.packing import pack
+from tiltyard.llm.quality import judge_quality
 from tiltyard.llm.secret_scan import find_secrets
 from tiltyard.llm.simhash import near_duplicate_groups
 from tiltyard.llm.suffix_dedup import remove_repeats
@@ -18,6 +21,7 @@ from tiltyard.sinks.scratch import scratch_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
 PACKED_END_ID = 2
 STORED_END_ID = 1
@@ -113,6 +117,34 @@ def stored_tokens(
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual those links are."""
+    files = [tokenizer_path(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER)]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(_documents(spark, data_dir), *files).withColumn("groups_sha256", digest).drop("groups")
+    return with_link_support(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, how well it compresses, and whether it is kept."""
+    return judge_quality(_documents(spark, data_dir))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of eight and its squared distance, with the inertia and a digest of the centroid."""
+    clustering = cluster_vectors(read_input(spark, data_dir, "embeddings"), dimensions=64, k=8, rounds=10, seed=3)
+    clusters = clustering.clusters.select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        F.lit(clustering.inertia).try_cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    joined = clustering.assignments.join(F.broadcast(clusters), "cluster")
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "documents"), "doc_id")
 

@@ -50,7 +50,7 @@ class SharedTokenizer:
         source = json.dumps(definition)
         self.special_strings = [token["content"] for token in definition["added_tokens"]]
         self.largest_id = max(Tokenizer.from_str(source).get_vocab().values())
-        self.is_byte_level = _has_plain_specials(definition) and _is_byte_level(definition)
+        self.is_byte_level = is_byte_level(definition)
         is_word_level = _has_plain_specials(definition) and _is_word_level(definition)
         self._splits_at_words = self.is_byte_level or is_word_level
         self._word_end = definition["model"].get("end_of_word_suffix") if is_word_level else None
@@ -69,7 +69,7 @@ class SharedTokenizer:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and where each text's ids start, then their total."""
         data, offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, offsets) if self._splits_at_words else np.unique(offsets)
+        cuts = word_cuts(data, offsets) if self._splits_at_words else np.unique(offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
         encoded = pa.array(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
         ids, word_starts = flat_bytes(encoded.take(words.indices))
@@ -121,7 +121,7 @@ class _WordEncoder:
         return self._one_by_one(words)
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Positions that no pre-token spans: a space before a visible character, and a stop or comma after a letter."""
     before, after = data[:-1], data[1:]
     # Unicode's white space beyond ASCII begins with the byte C2, E1, E2 or E3.
@@ -140,10 +140,11 @@ def _has_plain_specials(definition: dict) -> bool:
     )
 
 
-def _is_byte_level(definition: dict) -> bool:
+def is_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer leaves the text as it is and splits it by the standard byte-level pattern."""
     split = definition["pre_tokenizer"] or {}
     is_plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
-    return is_plain and not definition["normalizer"]
+    return is_plain and not definition["normalizer"] and _has_plain_specials(definition)
 
 
 def _is_word_level(definition: dict) -> bool:
