@@ -1,5 +1,6 @@
 """The offensive words here are made up for the tests."""
 
+import math
 import random
 import zlib
 
@@ -8,8 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.samples import bag, documents, odd_rows, prose, supplied
-from tiltyard.llm import queries, text_cnn
+from tests.llm.samples import bag, documents, odd_rows, prose, supplied, with_bytes, write_table
+from tiltyard.llm import queries, text_cnn, toxicity
+from tiltyard.llm.cnn_training import train
 from tiltyard.llm.toxicity import calibrate, drop_toxic, judge_toxicity, training_sample
 from tiltyard.llm.words import WordHasher
 
@@ -37,7 +39,7 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model():
     _, texts, toxic = zip(*examples(200))
-    return text_cnn.train([HASH_WORDS(pa.array([text])) for text in texts], toxic)
+    return train([HASH_WORDS(pa.array([text])) for text in texts], toxic)
 
 
 def test_a_score_depends_on_its_whole_text_and_on_no_other(model):
@@ -47,17 +49,87 @@ def test_a_score_depends_on_its_whole_text_and_on_no_other(model):
     assert (together >= 0.5).tolist() == [False, False, True, False, True, False]
 
 
+def plain_score(model, text):
+    """The forward pass, one window and filter at a time."""
+    numbers, features = text_cnn.word_features(HASH_WORDS(pa.array([text])))
+    padding = [(0, [0.0] * text_cnn.DIMENSIONS)] * 2
+    columns = text_cnn.table_rows(features)[:, numbers].T
+    words = padding + [(rows[0] % text_cnn.POOLS, sum(model.embeddings[rows]).tolist()) for rows in columns] + padding
+    logit = float(model.bias[0])
+    for number, width in enumerate(np.repeat(text_cnn.WIDTHS, text_cnn.FILTERS_PER_WIDTH)):
+        best = {}
+        for at in range(len(words) - 2):
+            inputs = [value for _, vector in words[at : at + width] for value in vector]
+            response = math.sumprod(inputs, model.filters[number, : len(inputs)].tolist()) + model.filter_biases[number]
+            pool = words[at][0] if width == 1 else None
+            best[pool] = max(best.get(pool, 0), response)
+        logit += model.weights[number] * sum(best.values())
+    return 1 / (1 + math.exp(-logit))
+
+
+def test_scores_equal_a_plain_forward_pass(model):
+    texts = ["", "qwixby", prose("long", 5_000) + " vexjaw", *(text for _, text, _ in examples(8, first_id=0))]
+    expected = [plain_score(model, text) for text in texts]
+    assert model.scores(HASH_WORDS(pa.array(texts))) == pytest.approx(expected, rel=1e-3)
+
+
 @pytest.mark.parametrize("name", ["embeddings", "filters", "filter_biases", "weights", "bias"])
 def test_gradients_equal_finite_differences(name):
-    words, generator = HASH_WORDS(pa.array([prose(1, 30)])), np.random.default_rng(1)
-    hashes = np.unique(text_cnn.word_features(words))
-    network = text_cnn._untrained(hashes, generator.normal(0, 2, len(hashes)), generator)
-    gradient = network.gradients([network.vocabulary.rows(text_cnn.word_features(words))], np.array([1]))[name]
-    start, losses = getattr(network, name), []
+    words, classes = HASH_WORDS(pa.array([prose(1, 30) + " again again", "", prose(2, 9)])), np.array([1, 0, 0])
+    network = text_cnn.TextCnn.untrained(np.random.default_rng(1))
+    network.embeddings *= 30
+    network.filter_biases += 0.05
+    numbers, features = text_cnn.word_features(words)
+    at_vectors, gradients = network.gradients(text_cnn.table_rows(features), numbers, words.offsets, classes)
+    gradients["embeddings"] = np.zeros_like(network.embeddings)
+    for rows in text_cnn.table_rows(features):
+        np.add.at(gradients["embeddings"], rows, at_vectors)
+
+    start, length, losses = getattr(network, name), np.linalg.norm(gradients[name]), []
     for step in (-1e-3, 1e-3):
-        setattr(network, name, start + step * gradient / np.linalg.norm(gradient))
-        losses.append((1 - network.scores(words)[0] ** text_cnn.NOISE_TOLERANCE) / text_cnn.NOISE_TOLERANCE)
-    assert (losses[1] - losses[0]) / 2e-3 == pytest.approx(np.linalg.norm(gradient), rel=0.02)
+        setattr(network, name, start + step * gradients[name] / length)
+        plausibility = abs(1 - classes - network.scores(words)) ** text_cnn.NOISE_TOLERANCE
+        losses.append(np.mean(1 - plausibility) / text_cnn.NOISE_TOLERANCE)
+    assert (losses[1] - losses[0]) / 2e-3 == pytest.approx(length, rel=0.02)
+
+
+@pytest.mark.parametrize("phrase", ["drop dead", "go get lost"])
+def test_a_phrase_of_neutral_words_is_learned(spark, tmp_path, phrase):
+    """Every text has each word of the phrase once, so no list of words could tell the classes apart."""
+    generator, vocabulary, rows = random.Random(phrase), prose("vocabulary", 400).split(), []
+    for doc_id in range(4_000):
+        words = generator.choices(vocabulary, k=50)
+        for part in [phrase] if doc_id % 2 else phrase.split():
+            words.insert(generator.randrange(len(words)), part)
+        rows.append((doc_id, " ".join(words)))
+    truth = {doc_id: int(phrase in text) for doc_id, text in rows}
+    write_table(with_language(spark, rows), tmp_path, "documents")
+    write_table(labels(spark, list(truth.items())), tmp_path, "labels")
+    held_out = queries.toxicity_scores(spark, str(tmp_path)).where("held_out").collect()
+    assert np.mean([row.predicted == truth[row.doc_id] for row in held_out]) >= 0.97
+
+
+def test_thresholds_come_from_distinct_texts_that_were_not_fitted(spark, monkeypatch):
+    rows, seen = list(examples(500)), []
+    frame, known = with_language(spark, [row[:2] for row in rows] * 2), labels(spark, [row[::2] for row in rows])
+    monkeypatch.setattr(toxicity, "calibrate", lambda scored: seen.extend(scored.collect()) or calibrate(scored))
+    judge_toxicity(frame, known)
+    fitted = training_sample(frame, known, toxicity.SAMPLE_DOCUMENTS, toxicity.SAMPLE_BYTES).collect()
+    assert (len(fitted), len(seen), len({row.text_hash for row in fitted + seen})) == (400, 100, 500)
+
+
+def test_invalid_bytes_separate_words(spark):
+    rows = list(examples(200))
+    # All texts are corrupted on purpose.
+    frame = with_bytes(spark, [(doc_id, text.encode().replace(b" ", b"\xff")) for doc_id, text, _ in rows])
+    judged = judge_toxicity(frame.withColumn("lang", F.lit("en")), labels(spark, [row[::2] for row in rows[:150]]))
+    assert {row.doc_id: row.rejected for row in judged.collect()} == {doc_id: toxic for doc_id, _, toxic in rows}
+
+
+@pytest.mark.parametrize("texts", [["", ""], ["", "one"], ["one", ""], ["one", "two"]])
+def test_training_needs_no_words(texts):
+    words = [HASH_WORDS(pa.array([text])) for text in texts]
+    assert all(0 <= train(words, [0, 1]).scores(text)[0] <= 1 for text in words)
 
 
 def test_toxic_rows_go_and_odd_rows_stay(spark):

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiltyard.sinks.scratch import materialize_and_measure
 from tiltyard.sources.tables import table_path
 
+BROADCAST_KEYS = 1_000_000
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``labels``, ``benchmark`` and ``conversations``."""
@@ -34,3 +37,17 @@ def text_hash() -> Column:
 def whole_row() -> Column:
     """All of a document's columns as the struct ``row``, where no name can clash with an operator's own."""
     return F.struct("*").alias("row")
+
+
+def row_key() -> Column:
+    """A row's id and the hash of its text as the struct ``key``, in which a null id joins like any other."""
+    return F.struct(document_id(), text_hash()).alias("key")
+
+
+def without(rows: DataFrame, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The rows that equal none of the ``keys`` in its columns.
+
+    The keys are counted first. Up to ``broadcast_keys`` go to the rows, which then stay where they are.
+    """
+    stored, measured = materialize_and_measure(keys, count=F.count("*"))
+    return rows.join(stored.hint("broadcast" if measured["count"] <= broadcast_keys else "merge"), keys.columns, "anti")

@@ -1,218 +1,161 @@
-"""A small convolutional text classifier in NumPy (Kim, 2014).
+"""A small convolutional text classifier in NumPy (Kim, 2014) over hashed embeddings (Svenstrup et al., 2017).
 
-A word's vector is the sum of the hashed embeddings of the word and of its first four to seven bytes, so that
-inflections share what was learned. Filters over one, two and three words are max-pooled over the whole text, which
-lets a short passage decide however long the text is, and a logistic layer gives the score.
+There is no vocabulary. Every word is the sum of six rows of one table: two chosen by hashes of the word, and four by
+its first four to seven bytes. So inflections share what was learned, and a word that collides with an offensive one
+shares only a sixth of its vector.
+
+Filters over one, two and three words are max-pooled over the whole text, which lets a short passage decide however
+long the text is. Those over one word take a maximum in each of 16 *pools*, into which a hash sorts the words, so that
+several offensive words outweigh a single stray one. A logistic layer gives the score.
 """
 
 import io
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from tiltyard.llm.arrays import offsets_of, scramble
+from tiltyard.llm.arrays import numbered, scramble
 from tiltyard.llm.words import Words
 
 WIDTHS = (1, 2, 3)
-DIMENSIONS = 8
-FILTERS_PER_WIDTH = DIMENSIONS
+REACH = max(WIDTHS)
+FILTERS_PER_WIDTH = 16
+DIMENSIONS = 16
+TABLE_BITS = 19
 PREFIX_BYTES = (4, 5, 6, 7)
-MAX_EMBEDDINGS = 1 << 14
-NOISE_TOLERANCE = 0.5
-_SLOT_BITS = 19
-_REACH = max(WIDTHS)
-_WINDOWS_PER_STEP = 1 << 14
-
-_TRAINING_STEPS = 600
-_BATCH_TEXTS_BY_CLASS = (12, 4)
-_LEARNING_RATE = 0.02
-_EMBEDDING_RATE = 0.3
-_EMBEDDING_DECAY = 0.001
-_PRIOR_TEXTS = 8
-_MIN_EVIDENCE = 7
-_FULL_EVIDENCE = 30
-
-
-def word_features(words: Words) -> np.ndarray:
-    """A column of hashes per word: that of the word, then those of its prefixes. Only a word's own is odd."""
-    prefixes = [(words.first_bytes << np.uint64(64 - 8 * size)) | np.uint64(size) for size in PREFIX_BYTES]
-    return np.stack([words.hashes | np.uint64(1), *(scramble(prefix) << np.uint64(1) for prefix in prefixes)])
-
-
-class HashedVocabulary:
-    """Finds a hash's embedding through its slot. A hash that does not own its slot gets row 0, which stays zero.
+NOISE_TOLERANCE = 0.2
+POOLS = 16
+PADDING = -1
+_WINDOWS_PER_STEP = 1 << 12
 
-    Under max pooling a single collision with an offensive word would condemn a text, so no row is shared.
-    """
 
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = hashes
-        self._owners = np.append(np.uint64(0), hashes)
-        self._rows = np.zeros(1 << _SLOT_BITS, np.uint16)
-        slots, firsts = np.unique(self._slots(hashes), return_index=True)
-        self._rows[slots] = firsts + 1
+def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's number among the distinct ones, and for each of those a column of its six hashes."""
+    numbers = numbered(words.hashes)
+    examples = np.zeros(numbers.max(initial=-1) + 1, np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    hashes, first_bytes = words.hashes[examples], words.first_bytes[examples]
+    prefixes = [(first_bytes << np.uint64(64 - 8 * size)) | np.uint64(size) for size in PREFIX_BYTES]
+    return numbers, np.stack([hashes, *map(scramble, [hashes, *prefixes])])
 
-    def rows(self, features: np.ndarray) -> np.ndarray:
-        rows = self._rows.take(self._slots(features))
-        return rows * (self._owners.take(rows) == features)
 
-    @staticmethod
-    def _slots(hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+def table_rows(features: np.ndarray) -> np.ndarray:
+    """The row of the embedding table that each hash chooses."""
+    return (features >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
 
 
 @dataclass
 class TextCnn:
-    """The trained network. It takes under 2 MB, whatever it was trained on."""
+    """The network's parameters. They take 32 MB, whatever it was trained on."""
 
-    vocabulary: HashedVocabulary
     embeddings: np.ndarray
     filters: np.ndarray
     filter_biases: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
-    def to_bytes(self) -> bytes:
-        """The network as the content of a NumPy archive."""
-        parameters = (self.embeddings, self.filters, self.filter_biases, self.weights, self.bias)
-        np.savez(archive := io.BytesIO(), self.vocabulary.hashes, *parameters)
-        return archive.getvalue()
+    @classmethod
+    def untrained(cls, random: np.random.Generator) -> "TextCnn":
+        """Random embeddings and filters. Class 1 starts very unlikely, and wide filters must earn their weight."""
+        shapes = _filter_shapes()
+        embeddings = 0.003 * random.standard_normal((1 << TABLE_BITS, DIMENSIONS), np.float32)
+        filters = random.normal(0, 0.2, shapes.shape) * shapes
+        weights = np.where(np.repeat(WIDTHS, FILTERS_PER_WIDTH) == 1, 0.3, 0.05)
+        return cls(embeddings, *map(np.float32, (filters, np.zeros(len(filters)), weights, [-9])))
 
     @classmethod
     def from_bytes(cls, archive: bytes) -> "TextCnn":
         """The inverse of ``to_bytes``."""
-        hashes, *parameters = np.load(io.BytesIO(archive)).values()
-        return cls(HashedVocabulary(hashes), *parameters)
+        return cls(**{name: values.astype(np.float32) for name, values in np.load(io.BytesIO(archive)).items()})
+
+    def to_bytes(self) -> bytes:
+        """The network as the content of a NumPy archive, with the embeddings in half precision."""
+        np.savez(archive := io.BytesIO(), **vars(self) | {"embeddings": self.embeddings.astype(np.float16)})
+        return archive.getvalue()
 
     def scores(self, words: Words) -> np.ndarray:
-        """The probability of the positive class for each text."""
-        rows, texts = _lay_out(self.vocabulary.rows(word_features(words)), words.offsets)
-        pooled = np.full((len(words.offsets) - 1, len(self.filters)), -np.inf, np.float32)
-        for first in range(0, len(texts), _WINDOWS_PER_STEP):
-            owners = texts[first : first + _WINDOWS_PER_STEP]
-            responses = self.filters @ self._windows(rows[:, first : first + len(owners) + _REACH - 1]).T
-            heads = np.flatnonzero(np.diff(owners, prepend=-1))
-            pooled[owners[heads]] = np.maximum(pooled[owners[heads]], np.maximum.reduceat(responses, heads, axis=1).T)
+        """The probability of class 1 for each text."""
+        numbers, features = word_features(words)
+        rows = table_rows(features)
+        vectors, (windows, pools) = self._vectors(rows), _lay_out(rows, numbers, words.offsets)
+        pooled = self._empty_pools(words.offsets)
+        for first in range(0, len(pools), _WINDOWS_PER_STEP):
+            step = slice(first, first + _WINDOWS_PER_STEP)
+            _pool(self.filters @ _inputs(vectors, windows[step]).T, pools[step], pooled)
         return self._output(pooled)[1]
 
-    def gradients(self, batch: Sequence[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
-        """The gradient of the mean loss over texts given as vocabulary rows, by parameter.
+    def gradients(
+        self, rows: np.ndarray, numbers: np.ndarray, offsets: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The gradient of the mean loss by each word's vector, and by the parameters other than the embeddings.
 
-        The loss is generalised cross entropy (Zhang and Sabuncu, 2018), which gives up on mislabelled texts.
+        The texts between ``offsets`` are ``numbers`` of columns in the table ``rows``, or ``PADDING``. The loss is
+        generalised cross entropy (Zhang and Sabuncu, 2018), which gives up on mislabelled texts.
         """
-        rows, texts = _lay_out(np.hstack(batch), offsets_of([text.shape[1] for text in batch]))
-        windows = self._windows(rows)
-        responses, limits = self.filters @ windows.T, np.searchsorted(texts, np.arange(len(batch) + 1))
-        best = np.array([first + responses[:, first:stop].argmax(axis=1) for first, stop in zip(limits, limits[1:])])
-        hidden, predicted = self._output(responses[np.arange(len(self.filters)), best])
+        vectors, (windows, pools) = self._vectors(rows), _lay_out(rows, numbers, offsets)
+        inputs, pooled = _inputs(vectors, windows), self._empty_pools(offsets)
+        _pool(responses := self.filters @ inputs.T, pools, pooled)
+        hidden, predicted = self._output(pooled)
 
         plausibility = np.where(labels, predicted, 1 - predicted) ** NOISE_TOLERANCE
-        error = (plausibility * (predicted - labels) / len(batch)).astype(np.float32)
-        at_filters = error[:, None] * self.weights * (hidden > 0)
-        at_words = (at_filters[:, :, None] * self.filters).reshape(*best.shape, _REACH, DIMENSIONS)
-        at_embeddings = np.zeros_like(self.embeddings)
-        for feature_rows in rows[:, best[:, :, None] + np.arange(_REACH)]:
-            np.add.at(at_embeddings, feature_rows, at_words)
-        at_embeddings[0] = 0
-        return {
-            "embeddings": at_embeddings,
-            "filters": np.einsum("tf,tfx->fx", at_filters, windows[best]) * _filter_shapes(),
-            "filter_biases": at_filters.sum(axis=0),
-            "weights": error @ hidden,
+        error = (plausibility * (predicted - labels) / len(labels)).astype(np.float32)
+        filters, best = _maxima(responses, pools, np.where(hidden.reshape(pooled.shape) > 0, pooled, np.nan))
+        winners, places = np.unique(best, return_inverse=True)
+        at_responses = np.zeros((len(self.filters), len(winners)), np.float32)
+        at_responses[filters, places] = self.weights[filters] * error[pools[best] // POOLS]
+        at_vectors = np.zeros(vectors.size, np.float32)
+        cells = windows[winners, :, None] * DIMENSIONS + np.arange(DIMENSIONS)
+        np.add.at(at_vectors, cells.ravel(), (at_responses.T @ self.filters).ravel())
+        return at_vectors.reshape(vectors.shape)[:PADDING], {
+            "filters": at_responses @ inputs[winners] * _filter_shapes(),
+            "filter_biases": at_responses.sum(axis=1),
+            "weights": error @ hidden.sum(axis=1),
             "bias": error.sum(keepdims=True),
         }
 
-    def _windows(self, rows: np.ndarray) -> np.ndarray:
-        vectors = sum(self.embeddings.take(feature_rows, axis=0) for feature_rows in rows)
-        return np.hstack([vectors[step : len(vectors) - _REACH + 1 + step] for step in range(_REACH)])
+    def _vectors(self, rows: np.ndarray) -> np.ndarray:
+        """The vector of each column of rows, and last that of the padding, which is zero."""
+        vectors = np.zeros((rows.shape[1] + 1, DIMENSIONS), np.float32)
+        for feature_rows in rows:
+            vectors[:PADDING] += self.embeddings.take(feature_rows, axis=0)
+        return vectors
+
+    def _empty_pools(self, offsets: np.ndarray) -> np.ndarray:
+        return np.full((POOLS * (len(offsets) - 1), len(self.filters)), -np.inf, np.float32)
 
     def _output(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.maximum(pooled + self.filter_biases, 0)
-        return hidden, np.exp(-np.logaddexp(0, -(hidden.astype(np.float64) @ self.weights + self.bias)))
-
-
-def train(texts: Sequence[Words], labels: Sequence[int]) -> TextCnn:
-    """Fit the network to single texts labelled 0 or 1. Without both classes, every text gets the same score."""
-    random = np.random.default_rng(0)
-    chosen = list({(_near_copy_key(text), label): at for at, (text, label) in enumerate(zip(texts, labels))}.values())
-    texts, labels = [texts[at] for at in chosen], np.array([labels[at] for at in chosen])
-    if len(set(labels)) < 2:
-        model = _untrained(np.zeros(0, np.uint64), np.zeros(0), random)
-        model.bias[:] = 4 if labels.any() else -4
-        return model
-
-    hashes, ratios, trust = _telling_features(texts, labels)
-    model = _untrained(hashes, ratios * trust, random)
-    embedding_rates = _EMBEDDING_RATE * np.append(0, trust)[:, None] ** 2
-    rows = [model.vocabulary.rows(word_features(text)) for text in texts]
-    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-    squares = {}
-    for step in range(_TRAINING_STEPS):
-        batch = np.concatenate(list(map(random.choice, classes, _BATCH_TEXTS_BY_CLASS)))
-        gradients = model.gradients([rows[at] for at in batch], labels[batch])
-        pace = 1 - step / _TRAINING_STEPS
-        # Plain descent keeps small errors from teaching rare words; the few other weights take RMSProp steps.
-        model.embeddings -= pace * (embedding_rates * gradients.pop("embeddings") + _EMBEDDING_DECAY * model.embeddings)
-        for name, gradient in gradients.items():
-            squares[name] = 0.99 * squares.get(name, gradient**2) + 0.01 * gradient**2
-            getattr(model, name)[...] -= pace * _LEARNING_RATE * gradient / (np.sqrt(squares[name]) + 1e-6)
-    return model
-
-
-def _lay_out(rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Surround each text with padding so that no window sees two, and say which text each window belongs to."""
-    padded = np.insert(rows, np.repeat(offsets, _REACH - 1), 0, axis=1)
-    return padded, np.repeat(np.arange(len(offsets) - 1), np.diff(offsets) + _REACH - 1)
+        """The activations by text, pool and filter, where a wide filter keeps only its best pool, and the scores."""
+        hidden = np.maximum(pooled + self.filter_biases, 0).reshape(-1, POOLS, len(self.filters))
+        wide = hidden[:, :, FILTERS_PER_WIDTH:]
+        wide *= np.arange(POOLS)[:, None] == wide.argmax(axis=1, keepdims=True)
+        return hidden, np.exp(-np.logaddexp(0, -(hidden.sum(axis=1, dtype=np.float64) @ self.weights + self.bias)))
+
+
+def _lay_out(rows: np.ndarray, numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word numbers of all windows and the pool of each, sorted by pool. Padding keeps the texts apart."""
+    padded = np.insert(numbers, np.repeat(offsets, REACH - 1), PADDING)
+    texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets) + REACH - 1)
+    pools = POOLS * texts + np.append(rows[0] % POOLS, 0)[padded[: len(texts)]]
+    order = np.argsort(pools.astype(np.min_scalar_type(POOLS * len(offsets))), kind="stable")
+    return np.column_stack([padded[order + step] for step in range(REACH)]), pools[order]
+
+
+def _inputs(vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    return vectors.take(windows, axis=0).reshape(len(windows), REACH * DIMENSIONS)
+
+
+def _pool(responses: np.ndarray, pools: np.ndarray, pooled: np.ndarray) -> None:
+    """Raise each filter's maximum in each pool to its responses to some more windows."""
+    heads = np.flatnonzero(np.diff(pools, prepend=-1))
+    pooled[pools[heads]] = np.maximum(pooled[pools[heads]], np.maximum.reduceat(responses, heads, axis=1).T)
+
+
+def _maxima(responses: np.ndarray, pools: np.ndarray, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The filter and the first window behind each pooled value that is a number."""
+    filters, windows = np.divmod(np.flatnonzero(responses == pooled.T.take(pools, axis=1)), len(pools))
+    is_first = np.diff(filters * len(pooled) + pools[windows], prepend=-1) != 0
+    return filters[is_first], windows[is_first]
 
 
 def _filter_shapes() -> np.ndarray:
-    return np.arange(_REACH * DIMENSIONS) < DIMENSIONS * np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
-
-
-def _near_copy_key(text: Words) -> int:
-    """The least hash of a word triple. Near copies mostly share it, and would pass their rare words off as evidence."""
-    hashes = np.pad(text.hashes, 2)
-    return int(scramble(scramble(scramble(hashes[:-2]) + hashes[1:-1]) + hashes[2:]).min())
-
-
-def _texts_per_feature(texts: Sequence[Words]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate([np.unique(word_features(text)) for text in texts]), return_counts=True)
-
-
-def _telling_features(texts: Sequence[Words], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes that a G-test ties to a class, their smoothed log-count ratios, and how far to trust each, up to 1.
-
-    If all rare words could learn at full pace, the network would learn the sample by heart from them.
-    """
-    seen = [_texts_per_feature([text for text, label in zip(texts, labels) if label == side]) for side in (1, 0)]
-    hashes = np.union1d(*(features[counts > 1] for features, counts in seen))
-    all_counts, classes = sum(counts.sum() + 1 for _, counts in seen), []
-    for features, counts in seen:
-        up_to = offsets_of(counts)
-        own = up_to[np.searchsorted(features, hashes, "right")] - up_to[np.searchsorted(features, hashes)]
-        classes.append((own, (counts.sum() + 1) / all_counts))
-    totals = sum(count for count, _ in classes)
-    evidence = sum(2 * count * np.log(np.maximum(count, 1) / (expected * totals)) for count, expected in classes)
-    best = np.argsort(-evidence, kind="stable")[:MAX_EMBEDDINGS]
-    best = best[evidence[best] >= _MIN_EVIDENCE]
-    for_positive, for_negative = (count[best] / expected + _PRIOR_TEXTS for count, expected in classes)
-    return hashes[best], np.log(for_positive / for_negative), np.minimum(evidence[best] / _FULL_EVIDENCE, 1)
-
-
-def _untrained(hashes: np.ndarray, ratios: np.ndarray, random: np.random.Generator) -> TextCnn:
-    """Small random weights, with the log-count ratios planted where some filters read them.
-
-    Max pooling passes gradients to one window only, so from a wholly random start it rarely finds the right words.
-    The first dimension holds every ratio. Whole words also put theirs in one of the others, each with a filter of its
-    own, so that several telling words outweigh a single stray one.
-    """
-    shapes, words = _filter_shapes(), np.flatnonzero(hashes % 2)
-    embeddings = random.normal(0, 0.01, (len(hashes) + 1, DIMENSIONS))
-    embeddings[0], embeddings[1:, 0] = 0, ratios / (1 + len(PREFIX_BYTES))
-    embeddings[words + 1, 1 + np.arange(len(words)) % (DIMENSIONS - 1)] = ratios[words] / 2
-    filters, weights = random.normal(0, 0.03, shapes.shape), random.normal(0, 0.1, len(shapes))
-    filters[::FILTERS_PER_WIDTH, 0] = weights[::FILTERS_PER_WIDTH] = 1
-    filters[np.diag_indices(DIMENSIONS)] = weights[:DIMENSIONS] = 1
-    parameters = (embeddings, filters * shapes, np.zeros(len(filters)), weights, np.full(1, -4))
-    return TextCnn(HashedVocabulary(hashes), *(values.astype(np.float32) for values in parameters))
+    return np.arange(REACH * DIMENSIONS) < DIMENSIONS * np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]

@@ -1,27 +1,29 @@
 """Toxicity scores from a convolutional classifier, with a rejection threshold for each language.
 
 The network is fitted on a bounded sample of labelled documents. It then scores every document where it lies, from
-its text alone. The thresholds are calibrated on all labelled documents.
+its text alone. The thresholds are calibrated on all labelled documents that were not in the sample.
 """
 
 from collections.abc import Iterator
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltyard.llm.arrays import in_slices
-from tiltyard.llm.corpus import document_id, text_hash, whole_row, whole_text
-from tiltyard.llm.text_cnn import TextCnn, train
+from tiltyard.llm.cnn_training import train
+from tiltyard.llm.corpus import document_id, text_hash, valid_text, whole_row, whole_text, without
+from tiltyard.llm.text_cnn import TextCnn
 from tiltyard.llm.words import WordHasher
 from tiltyard.operators.skew import lookup
-from tiltyard.sinks.scratch import discard, materialize
+from tiltyard.sinks.scratch import discard, materialize, materialize_and_measure
 
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_BYTES = 20 << 20
 DEFAULT_THRESHOLD = 0.5
 MIN_CALIBRATION_EXAMPLES = 20
+_CALIBRATION_PARTS = 5
 _THRESHOLD_STEPS = 100
 
 
@@ -32,50 +34,48 @@ def judge_toxicity(
 
     ``labels`` holds the ``doc_id`` and ``toxic`` (0 or 1) that may be learned from. Null labels and labels without a
     document are ignored, and a document with conflicting labels counts as toxic. Without any toxic example nothing is
-    rejected. Null and empty texts are scored as texts without words, and long ones in full. A null language is one of
-    its own. Repeated rows and null ids each keep their row, other columns are ignored, and no documents give no rows.
+    rejected. Null and empty texts are scored as texts without words, long ones in full, and bytes that are no UTF-8
+    separate words. A null language is one of its own. Repeated rows and null ids each keep their row, other columns are
+    ignored, and no documents give no rows.
     """
-    known = _one_label_each(labels)
-    sample = training_sample(documents, known, sample_documents, sample_bytes)
-    score = toxicity_score(whole_text(), fit_classifier(sample))
-    scores = materialize(documents.select(document_id(), _language(), score))
-    return _with_verdicts(scores, calibrate(scores.join(known, "doc_id")))
+    return _judge(documents, labels, sample_documents, sample_bytes).drop("text_hash")
 
 
 def drop_toxic(
     documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, sample_bytes: int = SAMPLE_BYTES
 ) -> DataFrame:
-    """The rows that ``judge_toxicity`` does not reject, with all their columns.
-
-    The texts are scored for the calibration and once more where they lie, instead of being shuffled to their scores.
-    """
-    known = _one_label_each(labels)
-    sample = training_sample(documents, known, sample_documents, sample_bytes)
-    score = toxicity_score(whole_text(), fit_classifier(sample))
-    thresholds = calibrate(materialize(documents.select(document_id(), _language(), score)).join(known, "doc_id"))
-    judged = _with_verdicts(documents.select(whole_row(), _language(), score), thresholds)
-    return judged.where("NOT rejected").select("row.*")
+    """The rows that ``judge_toxicity`` does not reject, with all their columns."""
+    key = F.struct("doc_id", "text_hash", "lang").alias("key")
+    rejected = _judge(documents, labels, sample_documents, sample_bytes).where("rejected")
+    rows = documents.select(whole_row(), document_id(), text_hash(), _language())
+    return without(rows.select("row", key), rejected.select(key)).select("row.*")
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int) -> DataFrame:
     """At most ``sample_documents`` distinct whole texts of ``sample_bytes`` together, half for each class.
 
     Texts are taken in the order of their hashes, except those that would each fill over a tenth of their class's share.
+    A fifth of each class or more is left over, unless that would be too little to calibrate anything.
     """
     sizes = documents.select(document_id(), text_hash(), F.octet_length(whole_text()).alias("size"))
     by_text = sizes.join(labels, "doc_id").groupBy("text_hash")
-    labelled = materialize(by_text.agg(F.max("toxic").alias("toxic"), F.max("size").alias("size")))
+    labelled, counts = materialize_and_measure(
+        by_text.agg((F.max("toxic") > 0).alias("is_toxic"), F.max("size").alias("size")),
+        clean=F.count_if(~F.col("is_toxic")),
+        toxic=F.count_if("is_toxic"),
+    )
+    can_calibrate = min(counts.values()) // _CALIBRATION_PARTS >= MIN_CALIBRATION_EXAMPLES
     chosen = {}
-    for is_toxic in (False, True):
-        candidates = labelled.where(((F.col("toxic") > 0) == is_toxic) & (F.col("size") <= sample_bytes // 20))
-        room = sample_bytes // 2
-        for row in candidates.orderBy("text_hash").limit(sample_documents // 2).collect():
+    for is_toxic, count in ((False, counts["clean"]), (True, counts["toxic"])):
+        candidates = labelled.where((F.col("is_toxic") == is_toxic) & (F.col("size") <= sample_bytes // 20))
+        most, room = min(count - can_calibrate * count // _CALIBRATION_PARTS, sample_documents // 2), sample_bytes // 2
+        for row in candidates.orderBy("text_hash").limit(most).collect():
             if (room := room - row.size) >= 0:
                 chosen[row.text_hash] = int(is_toxic)
     discard(labelled)
 
     wanted = pa.table({"text_hash": pa.array(chosen.keys(), pa.int64()), "toxic": pa.array(chosen.values(), pa.int8())})
-    texts = documents.select(text_hash(), whole_text())
+    texts = documents.select(text_hash(), valid_text())
     return texts.join(F.broadcast(documents.sparkSession.createDataFrame(wanted)), "text_hash").distinct()
 
 
@@ -92,14 +92,15 @@ def fit_classifier(sample: DataFrame) -> TextCnn:
     return TextCnn.from_bytes(fitted[0].model) if fitted else train([], [])
 
 
-def toxicity_score(text: Column, model: TextCnn) -> Column:
-    """The ``score`` of a text that is not null, from 0 to 1."""
+def toxicity_score(spark: SparkSession, text: Column, model: TextCnn) -> Column:
+    """The ``score`` of a valid text that is not null, from 0 to 1. The network is broadcast as 16 MB."""
+    archive = spark.sparkContext.broadcast(model.to_bytes())
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hash_words = WordHasher()
+        network, hash_words = TextCnn.from_bytes(archive.value), WordHasher()
         for texts in batches:
-            yield in_slices(lambda some: pa.array(model.scores(hash_words(some))), texts)
+            yield in_slices(lambda some: pa.array(network.scores(hash_words(some))), texts)
 
     # Spark would otherwise copy the call into the filters that it derives, and score each text several times.
     return score.asNondeterministic()(text).alias("score")
@@ -129,6 +130,16 @@ def calibrate(examples: DataFrame, min_examples: int = MIN_CALIBRATION_EXAMPLES)
     return outcomes.groupBy("lang").agg(F.min_by("threshold", F.struct(-f1, distance, "threshold")).alias("threshold"))
 
 
+def _judge(documents: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int) -> DataFrame:
+    known = _one_label_each(labels)
+    sample = materialize(training_sample(documents, known, sample_documents, sample_bytes))
+    score = toxicity_score(documents.sparkSession, valid_text(), fit_classifier(sample))
+    scores = materialize(documents.select(document_id(), text_hash(), _language(), score))
+    unseen = scores.join(known, "doc_id").join(F.broadcast(sample.select("text_hash")), "text_hash", "anti")
+    # A text counts once, so that a large group of copies does not set its language's threshold.
+    return _with_verdicts(scores, calibrate(unseen.drop("doc_id").distinct()))
+
+
 def _one_label_each(labels: DataFrame) -> DataFrame:
     toxic = F.col("toxic").cast("int")
     return labels.where(toxic.isNotNull()).groupBy(document_id()).agg(F.max(toxic).alias("toxic"))
