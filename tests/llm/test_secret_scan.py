@@ -4,15 +4,23 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
-
+from collections import Counter, defaultdict
+from itertools import pairwise
+from pathlib import Path
+from statistics import NormalDist, fmean, pvariance
+
+import numpy as np
+import pyarrow as pa
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.samples import bag, documents, odd_rows, prose, supplied
-from tiltyard.llm import queries, randomness
-from tiltyard.llm.secret_scan import find_secrets, pass_mark, redact_secrets, secret_spans
+from tests.llm.samples import bag, documents, odd_rows, prose, supplied, with_bytes, write_table
+from tiltyard.llm import decoys, discovery, queries, randomness
+from tiltyard.llm.discovery import Grader, pass_mark
+from tiltyard.llm.secret_scan import Scanner, find_secrets, redact_secrets
 
+WITHOUT_CORPUS = Grader(np.zeros(decoys.STATES**2))
 NAMES = ["AbstractSingletonProxyFactory2", "docs/api/v2/getting-started", "ABCDEFGHIJKLMNOP0123", "4000123412341234"]
 
 
@@ -31,19 +39,95 @@ def plain_base_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def plain_battery(string, alphabet, ordinary):
+    """The battery by the textbook formulas, for one string."""
+    tail, n, size = lambda z: NormalDist().cdf(-z), len(string), len(alphabet)
+    cells = max(min(n // 3, size), 2)
+    seen, widths = (Counter(alphabet.index(one) * cells // size for one in some) for some in (string, alphabet))
+    chi_squared = sum((seen[cell] - n * width / size) ** 2 / (n * width / size) for cell, width in widths.items())
+    variance = 2 / (9 * (cells - 1))
+    ranks = [sorted(alphabet).index(one) for one in string]
+    changes = sum((2 * one < size) != (2 * other < size) for one, other in pairwise(ranks))
+    correlation = sum((a - fmean(ranks)) * (b - fmean(ranks)) for a, b in pairwise(ranks)) / (n * pvariance(ranks))
+    product = tail(((chi_squared / (cells - 1)) ** (1 / 3) - 1 + variance) / variance**0.5)
+    product *= 4 * tail(abs(2 * changes - n + 1) / (n - 1) ** 0.5) * tail(abs(correlation + 1 / n) * n**0.5)
+    general = product and product * (1 - math.log(product) + math.log(product) ** 2 / 2)
+
+    logs, symbols = np.log(ordinary) - np.log(ordinary).mean(), list(map(alphabet.index, string))
+    rows, columns = logs.mean(axis=1), logs.mean(axis=0)
+    likeness = columns[symbols[0]] + sum(logs[pair] for pair in pairwise(symbols)) + rows[symbols[-1]]
+    spread = n * (rows + columns).var() + (n - 1) * (logs.var() - rows.var() - columns.var())
+    return min(general / 0.2, tail(likeness / spread**0.5) / 0.8, 1)
+
+
+def plain_discoveries(texts, strings):
+    """Benjamini and Hochberg's step-up rule on the candidates' sorted p-values, in each stratum."""
+    words = [word for text in texts for word in re.findall("[A-Za-z0-9+/_-]+", text) if len(word) < 16]
+    steps = np.zeros((decoys.STATES, decoys.STATES))
+    for one, other in (pair for word in words for pair in pairwise(f" {word} ")):
+        steps[decoys.CHARACTERS.find(one), decoys.CHARACTERS.find(other)] += 1
+    grader, strata, accepted = Grader(steps), defaultdict(dict), set()
+    for string in strings:
+        encoding, _ = stratum = discovery.Stratum.of(string)
+        p_value = plain_battery(string, randomness.ALPHABETS[encoding], grader.chain(encoding).chances)
+        strata[stratum][string] = int(10 * math.log10(p_value / 0.01)) if p_value >= 0.01 else -1
+    rate = 0.05 / len(strata)
+    for (encoding, length), grades in strata.items():
+        blocks = range(discovery.decoy_blocks(Counter(grades.values()), rate) if max(grades.values()) >= 0 else 1)
+        drawn = pa.concat_arrays([grader.chain(encoding).draw(4096, length, seed) for seed in blocks])
+        null = grader.grades(drawn, encoding)
+        p_values = {string: (1 + (null >= grade).sum()) / (1 + len(null)) for string, grade in grades.items()}
+        held = [p for rank, p in enumerate(sorted(p_values.values()), 1) if p <= rate * rank / len(grades)]
+        accepted |= {string for string, p_value in p_values.items() if p_value <= max(held, default=0)}
+    return accepted
+
+
+@pytest.fixture(scope="module")
+def source_code():
+    return [path.read_text("utf-8") for path in sorted(Path(pyspark.__file__).parent.glob("[ms][lq]*/*.py"))]
+
+
+@pytest.fixture(scope="module")
+def identifiers(source_code):
+    return sorted({name for text in source_code for name in re.findall(r"\b[A-Za-z_]{16,}\b", text)})
+
+
+def added_strings(spark, texts):
+    found = find_secrets(documents(spark, list(enumerate(texts)))).selectExpr("doc_id", "inline(spans)")
+    return [texts[span.doc_id][span.start : span.end] for span in found.collect() if span.kind == "random"]
+
+
 @pytest.mark.parametrize("encoding", ["hex", "base32", "base62", "base64"])
 @pytest.mark.parametrize("length", [16, 40, 400])
 def test_random_keys_get_about_uniform_p_values(encoding, length):
-    p_values = [randomness.battery(random_key(seed, encoding, length), encoding) for seed in range(500)]
-    assert sum(p < 0.001 for p in p_values) <= 5
-    assert 200 < sum(p < 0.5 for p in p_values) < 300
+    keys, ordinary = [random_key(seed, encoding, length) for seed in range(5_000)], WITHOUT_CORPUS.chain(encoding).chances
+    p_values = randomness.battery(pa.array(keys), encoding, ordinary)
+    assert np.mean(p_values < 0.001) <= 0.01 and 0.4 < np.mean(p_values < 0.5) < 0.6
+    expected = [plain_battery(key, randomness.ALPHABETS[encoding], ordinary) for key in keys[:20]]
+    assert p_values[:20] == pytest.approx(expected, rel=1e-4)
 
 
 def test_each_test_sees_its_own_kind_of_order():
-    assert randomness.uniformity([0, 15, 15, 0] * 12, 16) < 1e-6 < 0.5 < randomness.uniformity(list(range(16)) * 3, 16)
-    assert randomness.runs([3, 12] * 24, 16) < 1e-6 < 0.5 < randomness.runs([0, 15, 15, 0] * 12, 16)
-    assert randomness.serial_correlation(list(range(48))) < 1e-6
-    assert randomness.serial_correlation([0, 9, 9, 0] * 12) > 0.5
+    def p_value(test, symbols, *arguments):
+        return test(np.array(symbols), np.array([0, len(symbols)]), *arguments)[0]
+
+    assert p_value(randomness.uniformity, [0, 15, 15, 0] * 12, 16) < 1e-6
+    assert p_value(randomness.uniformity, list(range(16)) * 3, 16) > 0.5
+    assert p_value(randomness.runs, [3, 12] * 24, 16) < 1e-6 < 0.5 < p_value(randomness.runs, [0, 15, 15, 0] * 12, 16)
+    assert p_value(randomness.serial_correlation, list(range(48))) < 1e-6
+    assert p_value(randomness.serial_correlation, [0, 9, 9, 0] * 12) > 0.5
+    name = list(map(randomness.ALPHABETS["letters"].index, "AnalysisException"))
+    assert p_value(randomness.directed, name, WITHOUT_CORPUS.chain("letters").chances) < 1e-4
+
+
+@pytest.mark.parametrize("encoding", randomness.ALPHABETS)
+def test_decoys_exist_for_every_stratum_without_any_corpus(encoding):
+    chain = WITHOUT_CORPUS.chain(encoding)
+    for length in discovery.LEAST_LENGTHS:
+        drawn = chain.draw(200, length, seed=0).to_pylist()
+        assert len(set(drawn)) == 200 and set(map(len, drawn)) == {length}
+        assert set(b"".join(drawn).decode()) <= set(randomness.ALPHABETS[encoding])
+    assert np.mean(WITHOUT_CORPUS.grades(pa.array(drawn), encoding) == discovery.FAILED) > 0.95
 
 
 def test_the_narrowest_encoding_is_inferred():
@@ -58,6 +142,11 @@ def test_the_pass_mark_rises_with_the_decoys_that_pass():
     assert pass_mark(candidates, Counter({-1: 800, 26: 200}), 0.05) == math.inf
 
 
+def test_too_few_decoys_prove_nothing():
+    marks = [pass_mark(Counter({20: 1}), Counter({-1: count}), 0.05) for count in (0, 18, 19)]
+    assert marks == [math.inf, math.inf, 20]
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
@@ -68,7 +157,8 @@ def test_the_pass_mark_rises_with_the_decoys_that_pass():
     ],
 )
 def test_known_forms(text, expected):
-    assert [span[:3] for span in secret_spans(text, {})] == expected == plain_base_spans(text)
+    spans = Scanner(WITHOUT_CORPUS, marks={}).spans(pa.array([text])).get(0, [])
+    assert [span[:3] for span in spans] == expected == plain_base_spans(text)
 
 
 def test_bare_keys_are_found_and_identifiers_are_not(spark):
@@ -84,6 +174,45 @@ def test_bare_keys_are_found_and_identifiers_are_not(spark):
     assert len(found.items() & keys.items()) >= 85
 
 
+@pytest.mark.parametrize("setting", ["raise {} now", "Этот длинный текст написан без латиницы. {}", "source code"])
+def test_real_identifiers_stay_and_keys_among_them_are_found(spark, source_code, identifiers, setting):
+    texts = source_code if setting == "source code" else list(map(setting.format, identifiers))
+    forms = [(encoding, length) for encoding in ("base32", "base62", "base64url", "letters") for length in (20, 32, 44)]
+    keys = {random_key(seed, *forms[seed % len(forms)]) for seed in range(120)}
+    assert len(identifiers) > 1_000 and added_strings(spark, texts) == []
+    added = added_strings(spark, texts + sorted(keys))
+    assert len(keys.intersection(added)) >= 0.9 * len(keys)
+    assert sum(not any(string in key for key in keys) for string in added) <= 0.05 * len(added)
+
+
+def test_a_lone_text_is_judged_like_any_other(spark):
+    key = random_key(1, "base62", 32)
+    assert added_strings(spark, ["raise AnalysisException now"]) == []
+    assert added_strings(spark, [f"密钥 {key}"] + ["raise AnalysisException now"] * 500) == [key]
+
+
+def test_a_text_column_in_another_case_and_with_invalid_bytes_is_redacted(spark):
+    # Both texts are corrupted on purpose.
+    frame = with_bytes(spark, [(1, b"\xff password=hunter22"), (2, b"\xff")]).toDF("doc_id", "Text")
+    redacted = redact_secrets(frame.withColumn("N_Chars", F.lit(-1)), length_column="n_chars")
+    assert redacted.columns == ["doc_id", "Text", "N_Chars"]
+    found = {(bytes(text), size) for text, size in redacted.select(F.col("Text").cast("binary"), "N_Chars").collect()}
+    assert found == {("\ufffd password=[REDACTED]".encode(), 21), (b"\xff", -1)}
+
+
+def test_query_adds_the_spans_of_a_plain_version(spark, tmp_path, identifiers):
+    keys = [random_key(seed, ("base62", "letters", "base32")[seed % 3], 16 + seed % 20) for seed in range(150)]
+    strings = keys + [name for name in identifiers if re.fullmatch("[A-Za-z]+[a-z][A-Z][A-Za-z]+", name)]
+    texts = [f"{prose(number, 5)} é {string}" for number, string in enumerate(strings)]
+    write_table(documents(spark, list(enumerate(texts))), tmp_path, "documents")
+    accepted = plain_discoveries(texts, strings)
+    assert 100 < len(accepted) < 150
+    assert dict(queries.secret_report(spark, str(tmp_path)).select("doc_id", "spans").collect()) == {
+        number: f"random:{len(text) - len(string)}:{len(text)}" if string in accepted else ""
+        for number, (text, string) in enumerate(zip(texts, strings))
+    }
+
+
 def test_redaction_touches_only_the_secrets(spark):
     long = prose("long", 30_000)
     leaks = [(70, f"{long} token = \"{'ab12' * 8}\" é"), *[(None, "AKIA" + "Q7" * 8 + " password=hunter22")] * 2]

@@ -1,29 +1,38 @@
-"""Tests of whether a string could have been drawn at random from the alphabet of its encoding."""
+"""Tests of whether strings could have been drawn at random from the alphabet of their encoding.
+
+The chi-squared, runs and serial-correlation tests see order of any kind, but need many symbols for it. So the first and
+the last are also made with a single degree of freedom, in the direction in which ordinary text departs from chance.
+
+Each test takes the symbols of many strings end to end with the offsets of the strings, and gives a p-value for each.
+"""
 
 import math
-from collections import Counter
-from collections.abc import Sequence
-from itertools import pairwise
 from string import digits
 
-# Letters by their frequency in English. In this order prose crowds into few cells, which the chi-squared test sees.
-_LOWER = "etaoinshrdlcumwfgypbvkjxqz"
-_UPPER = _LOWER.upper()
-_ALPHANUMERIC = digits + _UPPER + _LOWER
+import numpy as np
+import pyarrow as pa
+
+from tiltyard.llm.arrays import flat_bytes
+
+# Letters by their frequency in English identifiers. In this order words crowd into few cells of the chi-squared test.
+LETTERS = "etaoinsrlcdumphfgbywvkxjqz"
+_UPPER = LETTERS.upper()
+_ALPHANUMERIC = LETTERS + digits + _UPPER
 
 # The encodings that keys are written in, narrowest first.
 ALPHABETS = {
     "hex": digits + "abcdef",
     "upper hex": digits + "ABCDEF",
-    "base32": "234567" + _UPPER,
-    "base36": digits + _LOWER,
-    "upper base36": digits + _UPPER,
-    "letters": _UPPER + _LOWER,
+    "base32": _UPPER + "234567",
+    "base36": LETTERS + digits,
+    "upper base36": _UPPER + digits,
+    "letters": LETTERS + _UPPER,
     "base62": _ALPHANUMERIC,
-    "base64": "+/" + _ALPHANUMERIC,
-    "base64url": "-_" + _ALPHANUMERIC,
-    "mixed base64": "+/-_" + _ALPHANUMERIC,
+    "base64": _ALPHANUMERIC + "+/",
+    "base64url": _ALPHANUMERIC + "-_",
+    "mixed base64": _ALPHANUMERIC + "+/-_",
 }
+DIRECTED_SHARE = 0.8
 _EXPECTED_PER_CELL = 3
 
 
@@ -33,44 +42,78 @@ def infer_encoding(string: str) -> str:
     return next(name for name, alphabet in ALPHABETS.items() if used.issubset(alphabet))
 
 
-def battery(string: str, encoding: str) -> float:
-    """The three tests' p-values combined by Fisher's method: about uniform for random strings, tiny for others."""
-    alphabet = ALPHABETS[encoding]
-    by_frequency, in_order = (list(map(order.index, string)) for order in (alphabet, "".join(sorted(alphabet))))
-    product = uniformity(by_frequency, len(alphabet)) * runs(in_order, len(alphabet)) * serial_correlation(in_order)
-    if not product:
-        return 0.0
-    half_statistic = -math.log(product)
-    return product * (1 + half_statistic + half_statistic**2 / 2)
+def battery(strings: pa.Array, encoding: str, ordinary: np.ndarray) -> np.ndarray:
+    """A p-value per string from all tests: about uniform for random strings, and tiny for others.
+
+    ``ordinary`` holds the chance of each symbol of the alphabet after each other one in ordinary text. The general
+    tests are combined by Fisher's method, and share the level with the directed ones by Bonferroni's.
+    """
+    alphabet, (data, offsets) = ALPHABETS[encoding].encode(), flat_bytes(strings)
+    symbols, in_order = (_positions(data, order) for order in (alphabet, bytes(sorted(alphabet))))
+    product = uniformity(symbols, offsets, len(alphabet)) * runs(in_order, offsets, len(alphabet))
+    product *= serial_correlation(in_order, offsets)
+    half_statistic = -np.log(np.maximum(product, np.finfo(float).tiny))
+    general = product * (1 + half_statistic + half_statistic**2 / 2)
+    return np.minimum(general / (1 - DIRECTED_SHARE), directed(symbols, offsets, ordinary) / DIRECTED_SHARE).clip(max=1)
 
 
-def uniformity(symbols: Sequence[int], size: int) -> float:
+def uniformity(symbols: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     """The chi-squared test that all symbols are equally likely. In a short string, neighbours share a cell."""
-    cells = max(min(len(symbols) // _EXPECTED_PER_CELL, size), 2)
-    seen, widths = (Counter(symbol * cells // size for symbol in some) for some in (symbols, range(size)))
-    expected = {cell: len(symbols) * width / size for cell, width in widths.items()}
-    statistic = sum((seen[cell] - count) ** 2 / count for cell, count in expected.items())
+    lengths = np.diff(offsets)
+    cells = np.clip(lengths // _EXPECTED_PER_CELL, 2, size)
+    own_cells = np.repeat(cells, lengths)
+    cell = symbols * own_cells // size
+    slot = np.repeat(np.cumsum(cells) - cells, lengths) + cell
+    width = np.ceil((cell + 1) * size / own_cells) - np.ceil(cell * size / own_cells)
+    # Each symbol adds its cell's count, so each cell adds its count squared.
+    statistic = size / lengths * np.add.reduceat(np.bincount(slot)[slot] / width, offsets[:-1]) - lengths
     # The cube root of a chi-squared variable is nearly normal (Wilson and Hilferty, 1931).
     variance = 2 / (9 * (cells - 1))
-    return _upper_tail((math.cbrt(statistic / (cells - 1)) - 1 + variance) / math.sqrt(variance))
+    return _upper_tail((np.cbrt(np.maximum(statistic, 0) / (cells - 1)) - 1 + variance) / np.sqrt(variance))
 
 
-def runs(symbols: Sequence[int], size: int) -> float:
+def runs(symbols: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     """The two-sided test that the string changes between the halves of the alphabet as often as a coin would."""
-    steps = len(symbols) - 1
-    changes = sum(one != other for one, other in pairwise(2 * symbol < size for symbol in symbols))
-    return 2 * _upper_tail(abs(2 * changes - steps) / math.sqrt(steps))
+    steps, is_low = np.diff(offsets) - 1, 2 * symbols < size
+    changes = _sum_over_neighbours(is_low[1:] != is_low[:-1], offsets)
+    return 2 * _upper_tail(np.abs(2 * changes - steps) / np.sqrt(steps))
 
 
-def serial_correlation(symbols: Sequence[int]) -> float:
+def serial_correlation(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The two-sided test that a symbol says nothing about the next."""
-    count, mean = len(symbols), sum(symbols) / len(symbols)
-    deviations = [symbol - mean for symbol in symbols]
-    if not (spread := math.sumprod(deviations, deviations)):
-        return 0.0
-    correlation = math.sumprod(deviations[1:], deviations[:-1]) / spread
-    return 2 * _upper_tail(abs(correlation + 1 / count) * math.sqrt(count))
+    lengths = np.diff(offsets)
+    deviations = symbols - np.repeat(np.add.reduceat(symbols, offsets[:-1]) / lengths, lengths)
+    spread = np.add.reduceat(deviations**2, offsets[:-1])
+    together = _sum_over_neighbours(deviations[1:] * deviations[:-1], offsets)
+    correlation = np.divide(together, spread, out=np.full(len(lengths), np.inf), where=spread > 0)
+    return 2 * _upper_tail(np.abs(correlation + 1 / lengths) * np.sqrt(lengths))
+
+
+def directed(symbols: np.ndarray, offsets: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """The one-sided test that the string favours neither the usual symbols of ordinary text nor its usual neighbours.
+
+    The logarithms of the chances part into a score per symbol and one per pair. Standardised, the sum of the first is
+    the root of the chi-squared statistic for trend, and that of the second a serial correlation. For random strings
+    the two are uncorrelated, so their variances add.
+    """
+    scores = np.log(ordinary) - np.log(ordinary).mean()
+    as_first, as_second = scores.mean(axis=1), scores.mean(axis=0)
+    single, paired, lengths = as_first + as_second, scores - as_first[:, None] - as_second, np.diff(offsets)
+    trend = np.add.reduceat(single[symbols], offsets[:-1])
+    correlation = _sum_over_neighbours(paired[symbols[:-1], symbols[1:]], offsets)
+    return _upper_tail((trend + correlation) / np.sqrt(lengths * single.var() + (lengths - 1) * paired.var()))
+
+
+def _positions(data: np.ndarray, alphabet: bytes) -> np.ndarray:
+    return np.array([alphabet.find(byte) for byte in range(256)])[data]
+
+
+def _sum_over_neighbours(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per string the sum of values that each belong to two neighbouring symbols."""
+    values = np.append(values, 0.0)
+    values[offsets[1:] - 1] = 0
+    return np.add.reduceat(values, offsets[:-1])
 
 
-def _upper_tail(z: float) -> float:
-    return math.erfc(z / math.sqrt(2)) / 2
+def _upper_tail(z: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(math.erfc, (z / math.sqrt(2)).tolist()), float, len(z)) / 2

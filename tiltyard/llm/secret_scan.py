@@ -1,31 +1,33 @@
 """Secrets found by their form, and by a battery of randomness tests under false-discovery control.
 
-Every long run of key characters is tested in its inferred encoding (``randomness``). Passing says little about a
-short run, since ordinary text can pass too. So decoys of the same length and alphabet, glued together from the words
-of the same document, take the same tests. Over the whole corpus, the share of decoys that do as well is a candidate's
-p-value, and the Benjamini-Hochberg procedure sets a pass mark for each encoding and class of length.
+Every long run of key characters is a candidate and is tested in its inferred encoding (``randomness``). How well it
+must do depends on how often strings like the corpus's own identifiers do as well (``discovery``, ``decoys``).
 
-The first scan gathers those counts and the second applies the marks. No text is shuffled or stored.
+One scan counts the steps between the characters of ordinary words, a second counts the distinct candidates by grade,
+and a third applies the pass marks. Only counts and hashes are shuffled, so no secret reaches a scratch file.
 """
 
 import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh64_digest
 
-from tiltyard.llm.corpus import document_id, whole_row
-from tiltyard.llm.randomness import ALPHABETS, battery, infer_encoding
+from tiltyard.llm.arrays import in_slices, slices
+from tiltyard.llm.corpus import document_id, valid_text, whole_row
+from tiltyard.llm.decoys import STATES, count_steps
+from tiltyard.llm.discovery import LEAST_LENGTHS, Grader, Stratum, pass_marks
 
 FALSE_DISCOVERY_RATE = 0.05
-# The usual level of randomness batteries, as in NIST SP 800-22: one random key in a hundred fails it.
-SIGNIFICANCE = 0.01
 REDACTED = "[REDACTED]"
 KINDS = ("assign", "access", "hex", "random")
 
@@ -35,17 +37,14 @@ _ASSIGNMENT = re.compile(rf"""({_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""
 _SHORTEST_VALUE = 6
 _KEY_FORMS = {"access": re.compile("AKIA[A-Z0-9]{16,}"), "hex": re.compile("[0-9a-f]{24,}")}
 
-_RUN = re.compile("([A-Za-z0-9+/_-]{16,})={0,2}")
-_PIECE = re.compile("[A-Za-z0-9]{16,}")
+_SHORTEST = LEAST_LENGTHS[0]
+_RUN = re.compile(f"([A-Za-z0-9+/_-]{{{_SHORTEST},}})={{0,2}}")
+_PIECE = re.compile(f"[A-Za-z0-9]{{{_SHORTEST},}}")
 _WORD_OR_NUMBER = re.compile("[A-Z]?[a-z]+|[A-Z]+|[^A-Za-z]+")
-_WORTH_SCANNING = f"(?i:{_NAMES})|[A-Za-z0-9+/_-]{{16}}"
-_DECOYS_PER_CANDIDATE = 8
-_FAILED = -1
+_WORTH_SCANNING = f"(?i:{_NAMES})|[A-Za-z0-9+/_-]{{{_SHORTEST}}}"
 
 _SPANS = "array<struct<kind: string, start: long, end: long, value_start: long>>"
-_GRADES = "encoding string, length_class long, grade long, is_decoy boolean, count long"
-
-Stratum = tuple[str, int]
+_GRADES = pa.schema({"encoding": "string", "length": "int64", "grade": "int64", "digest": "binary"})
 
 
 class Span(NamedTuple):
@@ -57,22 +56,64 @@ class Span(NamedTuple):
     value_start: int
 
 
+class Scanner(NamedTuple):
+    """Finds secrets by their form, and random strings whose grade reaches the mark of their stratum."""
+
+    grader: Grader
+    marks: Mapping[Stratum, float]
+
+    @classmethod
+    def calibrated(cls, documents: DataFrame, false_discovery_rate: float) -> "Scanner":
+        """A scanner for these documents. One count per pair of characters and 22 per stratum are collected at most."""
+        if not 0 < false_discovery_rate <= 1:
+            raise ValueError("the false-discovery rate must be above 0 and at most 1")
+        texts, step_counts = documents.select(valid_text()), np.zeros(STATES**2, np.int64)
+        for step, count in texts.mapInArrow(_count_steps, "step long, n long").groupBy("step").sum("n").collect():
+            step_counts[step] = count
+        grader, candidates = Grader(step_counts), defaultdict(Counter)
+        graded = texts.mapInArrow(partial(_grade_candidates, grader), from_arrow_schema(_GRADES)).distinct()
+        for encoding, length, grade, count in graded.groupBy("encoding", "length", "grade").count().collect():
+            candidates[Stratum(encoding, length)][grade] = count
+        return cls(grader, pass_marks(documents.sparkSession, candidates, grader, false_discovery_rate))
+
+    def spans(self, texts: pa.Array) -> dict[int, list[Span]]:
+        """All secrets of the texts that have any, by their number."""
+        found, candidates = {}, {}
+        for row, text in _suspects(texts):
+            found[row] = _known_forms(text)
+            candidates[row] = list(_candidates(text, found[row]))
+        graded = self.grader.graded({string for own in candidates.values() for _, _, string in own})
+        accepted = {string for string, stratum, grade in graded if grade >= self.marks.get(stratum, math.inf)}
+        for row, spans in found.items():
+            reach = 0
+            for start, end, string in candidates[row]:
+                if end > reach and string in accepted:
+                    spans.append(Span("random", start, end, start))
+                    reach = end
+            spans.sort(key=lambda span: (span.start, KINDS.index(span.kind)))
+        return {row: spans for row, spans in found.items() if spans}
+
+
 def find_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """``doc_id`` and ``spans`` for every row, ordered by start and then as in ``KINDS``.
 
     Spans of different kinds may overlap, but a random string inside another span is not listed. Null and empty texts
-    have no spans and long ones are read in full. Repeated rows and null ids each keep their row, other columns are
-    ignored, and no documents give no rows.
+    have no spans, long ones are read in full, and bytes that are no UTF-8 count as U+FFFD. A string counts once towards
+    the rate however often it occurs. Repeated rows and null ids each keep their row, other columns are ignored, and no
+    documents give no rows.
     """
-    marks = pass_marks(documents, false_discovery_rate)
+    scanner = Scanner.calibrated(documents, false_discovery_rate)
     span_type = pa.struct([("kind", pa.string()), *((name, pa.int64()) for name in Span._fields[1:])])
 
+    def listed(texts: pa.Array) -> pa.Array:
+        found = scanner.spans(texts)
+        return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(span_type))
+
     @F.arrow_udf(_SPANS)
     def scan(texts: pa.Array) -> pa.Array:
-        found = {row: secret_spans(text, marks) for row, text in _suspects(texts)}
-        return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(span_type))
+        return in_slices(listed, texts)
 
-    return documents.select(document_id(), scan(_text()).alias("spans"))
+    return documents.select(document_id(), scan(valid_text()).alias("spans"))
 
 
 def redact_secrets(
@@ -80,62 +121,29 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with each secret's value in ``text`` replaced by ``REDACTED``. A null text stays null.
 
-    If the documents have the ``length_column``, it gets the new length of each text that changed.
+    If the documents have the ``length_column``, it gets the new length of each text that changed. Both names are
+    matched as Spark matches them, which by default ignores case.
     """
-    marks = pass_marks(documents, false_discovery_rate)
+    scanner = Scanner.calibrated(documents, false_discovery_rate)
+
+    def changed(texts: pa.Array) -> pa.Array:
+        redacted = {row: _redact(texts[row].as_py(), spans) for row, spans in scanner.spans(texts).items()}
+        return pa.array(map(redacted.get, range(len(texts))), pa.string())
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
-        changed = {row: _redact(text, spans) for row, text in _suspects(texts) if (spans := secret_spans(text, marks))}
-        return pa.array(map(changed.get, range(len(texts))), pa.string())
+        return in_slices(changed, texts)
 
-    scanned = documents.select(whole_row(), redact(_text()).alias("redacted"))
-    renewed = {"text": F.col("redacted"), length_column: F.length("redacted")}
+    scanned = documents.select(whole_row(), redact(valid_text()).alias("redacted"))
+    fold = str if documents.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true" else str.lower
+    renewed = {"text": F.col("redacted")} | ({fold(length_column): F.length("redacted")} if length_column else {})
     columns = {name: F.col("row")[name] for name in documents.columns}
-    columns |= {name: F.coalesce(new, columns[name]) for name, new in renewed.items() if name in columns}
+    columns |= {name: F.coalesce(renewed[fold(name)], old) for name, old in columns.items() if fold(name) in renewed}
     return scanned.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def pass_marks(documents: DataFrame, false_discovery_rate: float) -> dict[Stratum, float]:
-    """The least grade that counts as random, by encoding and class of length.
-
-    What is collected is bounded: ten encodings, two classes per doubling of the length, and 22 grades.
-    """
-    graded = documents.select(_text().alias("text")).mapInArrow(_count_grades, _GRADES)
-    strata = defaultdict(lambda: (Counter(), Counter()))
-    for *stratum, grade, is_decoy, count in graded.groupBy(graded.columns[:-1]).sum("count").collect():
-        strata[tuple(stratum)][is_decoy][grade] = count
-    return {stratum: pass_mark(*counts, false_discovery_rate) for stratum, counts in strata.items()}
-
-
-def pass_mark(candidates: Counter, decoys: Counter, false_discovery_rate: float) -> float:
-    """The lowest passing grade that so few decoys reach that the rate holds, or infinity if there is none."""
-
-    def share(counts: Counter, mark: int) -> float:
-        return sum(count for grade, count in counts.items() if grade >= mark) / max(counts.total(), 1)
-
-    passing = (mark for mark in candidates if mark != _FAILED)
-    held = (mark for mark in passing if share(decoys, mark) <= false_discovery_rate * share(candidates, mark))
-    return min(held, default=math.inf)
-
-
-def secret_spans(text: str, marks: Mapping[Stratum, float]) -> list[Span]:
-    """All secrets of one text."""
-    spans, reach = _known_forms(text), 0
-    for start, end, string in list(_candidates(text, spans)):
-        stratum = _stratum(string)
-        if end > reach and _grade(string, stratum[0]) >= marks.get(stratum, math.inf):
-            spans.append(Span("random", start, end, start))
-            reach = end
-    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
-
-
-def _text() -> Column:
-    return F.col("text").cast("string")
-
-
 def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
-    for row in np.flatnonzero(pc.match_substring_regex(texts, _WORTH_SCANNING).fill_null(False)).tolist():
+    for row in np.flatnonzero(pc.match_substring_regex(texts, _WORTH_SCANNING)).tolist():
         yield row, texts[row].as_py()
 
 
@@ -159,40 +167,18 @@ def _candidates(text: str, known: Iterable[Span]) -> Iterator[tuple[int, int, st
                 yield start, end, string
 
 
-def _stratum(string: str) -> Stratum:
-    return infer_encoding(string), int(2 * math.log2(len(string)))
-
-
-def _grade(string: str, encoding: str) -> int:
-    """Ten grades for each power of ten by which the battery's p-value exceeds the significance level."""
-    p_value = battery(string, encoding)
-    return int(10 * math.log10(p_value / SIGNIFICANCE)) if p_value >= SIGNIFICANCE else _FAILED
-
-
-def _glued_words(text: str, encoding: str) -> str:
-    """The text's ordinary words as one long identifier, in as much of their case and letters as the encoding has."""
-    alphabet, words = ALPHABETS[encoding], _RUN.sub(" ", text)
-    cased = words.lower() if alphabet.islower() else words.upper() if alphabet.isupper() else words.title()
-    return re.sub(f"[^{re.escape(alphabet)}]+", "", cased)
-
-
-def _count_grades(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = Counter()
-    for _, text in (suspect for batch in batches for suspect in _suspects(batch["text"])):
-        material, used = {}, Counter()
-        for _, _, string in _candidates(text, _known_forms(text)):
-            encoding, _ = stratum = _stratum(string)
-            counts[*stratum, _grade(string, encoding), False] += 1
-            if encoding not in material:
-                material[encoding] = _glued_words(text, encoding)
-            for _ in range(_DECOYS_PER_CANDIDATE):
-                decoy = material[encoding][used[stratum] : used[stratum] + len(string)]
-                used[stratum] += len(string)
-                if len(decoy) == len(string):
-                    counts[*stratum, _grade(decoy, encoding), True] += 1
-    if counts:
-        columns = [*map(list, zip(*counts)), list(counts.values())]
-        yield pa.record_batch(columns, ["encoding", "length_class", "grade", "is_decoy", "count"])
+def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(STATES**2, np.int64)
+    for batch in slices(batches):
+        counts += count_steps(batch["text"], _SHORTEST - 1)
+    yield pa.record_batch({"step": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+
+def _grade_candidates(grader: Grader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        strings = {one for _, text in _suspects(batch["text"]) for _, _, one in _candidates(text, _known_forms(text))}
+        if rows := [(*stratum, grade, xxh64_digest(one.encode())) for one, stratum, grade in grader.graded(strings)]:
+            yield pa.record_batch(list(map(list, zip(*rows))), _GRADES)
 
 
 def _redact(text: str, spans: Iterable[Span]) -> str:
