@@ -1,175 +1,200 @@
-"""Benchmark decontamination by spaced seeds (Ma, Tromp and Li, 2002).
+"""Benchmark decontamination by a join on spaced seeds (``spaced_seeds``).
 
-A seed hashes the words under the ones of a mask and ignores those under its zeros. The benchmark's seeds are joined
-with those of every position of every document, and the words around each hit are compared one by one. The masks
-are checked to hit every overlap that the rule accepts, so the seeds lose nothing.
+1. The benchmark is cut into distinct *passages*, each a class of the items that share it, and indexed by its seeds.
+2. The corpus is read once. A Bloom filter of bounded size holds back nearly all its seeds, and only the words around
+   the others are kept, as *excerpts*.
+3. Spark joins the seeds of the distinct excerpts with those of the passages, and each alignment is verified once.
+
+The size of the benchmark changes neither the number of passes nor the result. One that overfills the filter only sends
+more seeds to the join. No seed is dropped for being frequent.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltyard.llm.arrays import bounded_runs, in_slices, unfold
-from tiltyard.llm.corpus import document_id, whole_row, whole_text
-from tiltyard.llm.words import WordHasher, Words
-from tiltyard.sinks.scratch import discard, materialize, materialize_and_measure
+from tiltyard.llm.arrays import slices
+from tiltyard.llm.corpus import row_key, text_hash, valid_text, whole_row, without
+from tiltyard.llm.spaced_seeds import FILTER_SHIFTS, Layout, OverlapRule, verify
+from tiltyard.llm.words import WordHasher
+from tiltyard.operators.skew import fan_out, lookup
+from tiltyard.sinks.scratch import materialize, materialize_and_measure
 
-BLOCK_BYTES = 16 << 20
-_HITS_PER_STEP = 1 << 15
+FILTER_BYTES = 32 << 20
+CROWD = 16
+MIN_EVIDENCE_WORDS = 5
+_ITEM_SLICE_BYTES = 1 << 16
+_EXCERPT = "words binary, seeds array<struct<seed: long, place: long>>"
 
 
 @dataclass(frozen=True)
-class OverlapRule:
-    """An item overlaps a document that has some ``window`` words of it in a row, all but ``substitutions`` in place.
+class Overlaps:
+    """The result of ``find_overlaps``. Words are numbered from 0.
 
-    Case and punctuation do not count. An item too short for that must occur whole, and one of fewer than
-    ``shortest_item`` words is no evidence of anything.
+    ``documents`` has for every row ``doc_id``, ``text_hash``, ``n_words``, the numbers of its ``matched`` words and the
+    least ``first_item_id`` that it overlaps. ``links`` pairs a ``doc_id`` with each ``passage`` that it overlaps, which
+    ``n_items`` share, and ``members`` lists each ``passage``'s ``item_id``s. Joined, they give every overlapping pair.
     """
 
-    window: int = 13
-    substitutions: int = 3
-    shortest_item: int = 8
-    masks: tuple[str, ...] = ("11011", "10111")
-
-    def __post_init__(self):
-        if self.shortest_item < min(map(len, self.masks)):
-            raise ValueError("no mask fits into the shortest item")
-        seeds = [int(mask, 2) << shift for mask in self.masks for shift in range(self.window - len(mask) + 1)]
-        for wrong in combinations(range(self.window), self.substitutions):
-            if all(seed & sum(1 << position for position in wrong) for seed in seeds):
-                raise ValueError(f"these masks miss some overlaps with {self.substitutions} substitutions")
+    documents: DataFrame
+    links: DataFrame
+    members: DataFrame
 
 
 def find_overlaps(
-    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """For every row its ``doc_id`` and its ``overlaps`` with the benchmark's items (``item_id``, ``text``).
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    filter_bytes: int = FILTER_BYTES,
+    crowd: int = CROWD,
+) -> Overlaps:
+    """All overlaps of the documents with the benchmark's items (``item_id``, ``text``), however short an item is.
+
+    Null and empty texts overlap nothing, long ones are searched in full, and bytes that are no UTF-8 separate words.
+    Repeated items count once, repeated rows and null ids each keep their row, other columns are ignored, and no
+    documents give no rows. The filter takes ``filter_bytes`` at most, and a seed that occurs over ``crowd`` times in
+    the benchmark is narrowed. Both shape only the work.
+    """
+    filed, crowded = _file_passages(benchmark, rule, crowd)
+    members = filed.select("passage", "item_id").distinct()
+    passages, found = materialize_and_measure(
+        filed.groupBy("passage", "words", "needed").agg(
+            F.min("item_id").alias("first_item_id"), F.count_distinct(F.struct("item_id")).alias("n_items")
+        ),
+        short_sizes=F.collect_set(F.when(F.col("needed") < rule.agreeing, F.col("needed"))),
+    )
+    index, counted = materialize_and_measure(filed.select("passage", F.inline("seeds")).distinct(), seeds=F.count("*"))
+    # The complement of a seed marks it as crowded.
+    listed = index.select("seed").union(crowded.select(F.explode(F.array("seed", F.bitwise_not("seed")))))
+    seed_filter = _bloom_filter(listed, min(8 * counted["seeds"], filter_bytes))
+
+    scan = partial(_scan, rule, seed_filter, list(found["short_sizes"]))
+    columns = f"key struct<doc_id: long, text_hash: long>, n_words long, start long, {_EXCERPT}"
+    scanned = documents.select(row_key(), valid_text()).mapInArrow(scan, columns)
+    scanned = materialize(scanned.withColumn("excerpt", F.xxhash64("words", "seeds")))
+    excerpts = scanned.where("words IS NOT NULL")
+    matches = _verified_matches(excerpts.select("excerpt", "words", "seeds").distinct(), index, passages, rule)
+
+    places = excerpts.select("key", "start", "excerpt").distinct()
+    links = places.join(matches, "excerpt").select("key", "passage", "n_items").distinct()
+    rows = scanned.where("words IS NULL").select("key", "n_words")
+    return Overlaps(_with_matched_words(rows, places, matches), links.select("key.doc_id", "passage", "n_items"), members)
 
-    An overlap names the ``item_id`` and the ``matched_words`` among the ``item_words``. Null and empty texts overlap
-    nothing, and long ones are searched in full. Repeated items count once, repeated rows and null ids each keep their
-    row, other columns are ignored, and no documents give no rows.
 
-    The benchmark is measured and broadcast in blocks of about ``block_bytes``. Each block costs one pass over the
-    documents, which are never shuffled.
+def is_contaminated(min_words: int = MIN_EVIDENCE_WORDS) -> Column:
+    """Whether a row of ``Overlaps.documents`` has ``min_words`` matched words, or has only matched ones.
+
+    An item such as "yes" is in many clean texts. Pass 1 to count even that.
     """
-    return _with_overlaps(documents.select(document_id(), whole_text()), benchmark, rule, block_bytes).drop("text")
+    return (F.size("matched") >= F.greatest(F.least(F.lit(min_words), "n_words"), F.lit(1))).alias("contaminated")
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), min_words: int = MIN_EVIDENCE_WORDS
 ) -> DataFrame:
-    """The rows in which ``find_overlaps`` finds nothing, with all their columns. An empty benchmark keeps them all."""
-    searched = _with_overlaps(documents.select(whole_row(), whole_text()), benchmark, rule, block_bytes)
-    return searched.where(F.size("overlaps") == 0).select("row.*")
+    """The rows for which ``is_contaminated`` is false, with all their columns. An empty benchmark keeps them all."""
+    leaks = find_overlaps(documents, benchmark, rule).documents.where(is_contaminated(min_words))
+    keys = leaks.select(F.struct("doc_id", "text_hash").alias("key"))
+    return without(documents.select(whole_row(), row_key()), keys).select("row.*")
+
+
+def _file_passages(benchmark: DataFrame, rule: OverlapRule, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Each item's passages with their seeds and the number of words ``needed`` to agree, and the crowded seeds."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_hash(), valid_text())
+    texts = fan_out(items.drop("item_id").distinct(), "text_hash")
+    seeds = materialize(texts.mapInArrow(partial(_item_seeds, rule), "text_hash long, seed long"))
+    crowded = materialize(seeds.groupBy("seed").count().where(F.col("count") > crowd))
+    crowds = seeds.join(crowded, "seed").groupBy("text_hash").agg(F.collect_set(F.struct("seed", "count")).alias("crowds"))
+    passages = fan_out(texts.join(crowds, "text_hash", "left"), "text_hash").mapInArrow(
+        partial(_item_passages, rule), f"text_hash long, needed long, {_EXCERPT}"
+    )
+    filed = passages.join(items.drop("text"), "text_hash").withColumn("passage", F.xxhash64("words", "needed"))
+    return materialize(filed.drop("text_hash")), crowded
+
+
+def _bloom_filter(seeds: DataFrame, max_bytes: int) -> Broadcast:
+    """The filter that ``spaced_seeds.passing`` reads. It is put together in Spark, and only its cells are collected."""
+    cell_bits = max(max_bytes // 8, 2).bit_length() - 1
+    bits = [F.expr(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))") for shift in FILTER_SHIFTS]
+    cells = seeds.groupBy(F.shiftrightunsigned("seed", 64 - cell_bits)).agg(F.bit_or(reduce(Column.bitwiseOR, bits)))
+    numbers, values = cells.toArrow().columns
+    seed_filter = np.zeros(1 << cell_bits, np.int64)
+    seed_filter[numbers.to_numpy()] = values.to_numpy()
+    return seeds.sparkSession.sparkContext.broadcast(seed_filter.view(np.uint64))
+
+
+def _verified_matches(excerpts: DataFrame, index: DataFrame, passages: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each ``excerpt`` with each ``passage`` that it overlaps, and the places of its ``matched`` words."""
+    alignments = (
+        excerpts.selectExpr("excerpt", "inline(seeds) AS (seed, own_place)")
+        .join(index, "seed")
+        .selectExpr("excerpt", "passage", "own_place - place AS shift")
+        .distinct()
+        .join(passages, "passage")
+        .join(excerpts.selectExpr("excerpt", "words AS own_words"), "excerpt")
+    )
+    columns = "excerpt long, passage long, first_item_id long, n_items long, matched array<long>"
+    return materialize(alignments.mapInArrow(partial(_verify, rule.window), columns))
 
 
-def _with_overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_bytes: int) -> DataFrame:
-    items, measured = materialize_and_measure(
-        benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct(),
-        size=F.sum(F.octet_length("text") + 8),
+def _with_matched_words(rows: DataFrame, places: DataFrame, matches: DataFrame) -> DataFrame:
+    def merged(frame: DataFrame, key: str) -> DataFrame:
+        words = frame.withColumn("word", F.explode("matched")).groupBy(key)
+        return words.agg(F.collect_set("word").alias("matched"), F.min("first_item_id").alias("first_item_id"))
+
+    placed = lookup(places, merged(matches, "excerpt"), "excerpt")
+    by_text = merged(placed.withColumn("matched", F.expr("transform(matched, place -> start + place)")), "key")
+    return lookup(rows, by_text, "key", "left").selectExpr(
+        "key.*", "n_words", "coalesce(sort_array(matched), array()) AS matched", "first_item_id"
     )
-    blocks = math.ceil((measured["size"] or 1) / block_bytes)
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        found = _overlaps(F.col("text"), rows.sparkSession.sparkContext.broadcast(chosen.sort_by("item_id")), rule)
-        if block:
-            rows, found = materialize(rows), F.concat("overlaps", found)
-        rows = rows.withColumn("overlaps", found)
-    discard(items)
-    return rows
-
-
-def _overlaps(text: Column, items: Broadcast, rule: OverlapRule) -> Column:
-    @F.arrow_udf("array<struct<item_id: long, matched_words: long, item_words: long>>")
-    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        finder = _OverlapFinder(items.value, rule)
-        for texts in batches:
-            yield in_slices(finder.overlaps, texts)
-
-    return search(text)
-
-
-class _SeedTable:
-    """The build side of the join: the seeds of one mask over the benchmark, behind a bitmap of their hashes."""
-
-    def __init__(self, items: Words, mask: str):
-        self._mask = mask
-        seeds = self._seeds(items)
-        self._positions = np.argsort(seeds)
-        self._sorted = seeds[self._positions]
-        bits = min(len(seeds).bit_length() + 6, 26)
-        self._shift = np.uint64(64 - bits)
-        self._may_hold = np.zeros(1 << bits, bool)
-        self._may_hold[seeds >> self._shift] = True
-
-    def hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All pairs of a position in the words and one in the benchmark that have the same seed, some at a time."""
-        seeds = self._seeds(words)
-        probes = np.flatnonzero(self._may_hold[(seeds >> self._shift).view(np.int64)])
-        firsts = np.searchsorted(self._sorted, seeds[probes])
-        counts = np.searchsorted(self._sorted, seeds[probes], "right") - firsts
-        for run in bounded_runs(counts, _HITS_PER_STEP):
-            probe, step = unfold(counts[run])
-            yield probes[run][probe], self._positions[firsts[run][probe] + step]
-
-    def _seeds(self, words: Words) -> np.ndarray:
-        seeds = np.zeros(max(len(words.hashes) - len(self._mask) + 1, 0), np.uint64)
-        for skipped in (position for position, bit in enumerate(self._mask) if bit == "1"):
-            seeds *= np.uint64(0x9E3779B97F4A7C15)
-            seeds += words.hashes[skipped : skipped + len(seeds)]
-        return seeds
-
-
-class _OverlapFinder:
-    """One block of the benchmark with a seed table per mask."""
-
-    def __init__(self, items: pa.Table, rule: OverlapRule):
-        self._rule, self._hash_words = rule, WordHasher()
-        self._item_ids = items["item_id"].combine_chunks()
-        self._items = self._hash_words(items["text"].combine_chunks())
-        self._tables = [_SeedTable(self._items, mask) for mask in rule.masks]
-
-    def overlaps(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's list of overlaps."""
-        items, words, matched = self._items, self._hash_words(texts), np.zeros(0, np.int64)
-        for table in self._tables:
-            for at, item_at in table.hits(words):
-                matched = np.union1d(matched, _verify(words, at, items, item_at, self._rule))
-        rows, positions = np.divmod(matched, len(items.hashes))
-        (rows, found), counts = np.unique([rows, _owners(items, positions)], axis=1, return_counts=True)
-        columns = [self._item_ids.take(found), counts, items.offsets[found + 1] - items.offsets[found]]
-        overlaps = pa.StructArray.from_arrays(columns, ["item_id", "matched_words", "item_words"])
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), overlaps)
-
-
-def _verify(words: Words, at: np.ndarray, items: Words, item_at: np.ndarray, rule: OverlapRule) -> np.ndarray:
-    """The words of items that agree inside an accepted window around a hit, as ``row * all item words + word``."""
-    around = np.arange(1 - rule.window, rule.window)
-    rows, own, in_document = _neighbourhood(words, at, around)
-    found, theirs, in_item = _neighbourhood(items, item_at, around)
-    agrees = in_document & in_item & (own == theirs)
-
-    sizes = (items.offsets[found + 1] - items.offsets[found])[:, None]
-    agreeing = sliding_window_view(agrees, rule.window, axis=1).sum(axis=2)
-    accepted = (agreeing >= np.minimum(sizes, rule.window - rule.substitutions)) & (sizes >= rule.shortest_item)
-    margin = ((0, 0), (rule.window - 1, rule.window - 1))
-    hit, step = np.nonzero(agrees & sliding_window_view(np.pad(accepted, margin), rule.window, axis=1).any(axis=2))
-    return rows[hit] * len(items.hashes) + item_at[hit] + around[step]
-
-
-def _neighbourhood(words: Words, at: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    texts, positions = _owners(words, at), at[:, None] + around
-    inside = (positions >= words.offsets[texts, None]) & (positions < words.offsets[texts + 1, None])
-    return texts, words.hashes.take(positions, mode="clip"), inside
-
-
-def _owners(words: Words, positions: np.ndarray) -> np.ndarray:
-    return np.searchsorted(words.offsets, positions, "right") - 1
+
+
+def _laid_out(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Layout]]:
+    hash_words = WordHasher()
+    return ((batch, Layout(hash_words(batch["text"]), rule)) for batch in batches)
+
+
+def _item_seeds(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The seeds of the items that have windows. A shorter item has one seed, which no other passage shares."""
+    for batch, layout in _laid_out(rule, slices(batches, _ITEM_SLICE_BYTES)):
+        hits = layout.item_seeds()
+        texts = layout.texts(hits.positions)
+        seeds = pa.record_batch({"text_hash": batch["text_hash"].take(texts), "seed": hits.seeds.view(np.int64)})
+        yield seeds.filter(layout.sizes[texts] >= rule.agreeing)
+
+
+def _item_passages(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, layout in _laid_out(rule, slices(batches, _ITEM_SLICE_BYTES)):
+        hits, (crowded, counts) = layout.item_seeds(), batch["crowds"].flatten().flatten()
+        crowds = counts.take(pc.index_in(hits.seeds.view(np.int64), crowded)).fill_null(0).to_numpy()
+        narrowed = layout.narrowed_windows(hits.take(crowds > 0), crowds[crowds > 0])
+        for texts, passages in (layout.excerpts(hits.take(crowds == 0)), *narrowed):
+            owners = {"text_hash": batch["text_hash"].take(texts), "needed": layout.sizes[texts].clip(max=rule.agreeing)}
+            yield pa.record_batch(owners | {"words": passages["words"], "seeds": passages["seeds"]})
+
+
+def _scan(
+    rule: OverlapRule, seed_filter: Broadcast, short_sizes: list[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each excerpt, and one without words for each document."""
+    for batch, layout in _laid_out(rule, slices(batches)):
+        texts, columns = layout.excerpts(layout.probes(seed_filter.value, short_sizes))
+        excerpts = pa.record_batch({"key": batch["key"].take(texts), "n_words": layout.sizes[texts], **columns})
+        yield excerpts
+        blanks = {name: pa.nulls(len(batch), excerpts[name].type) for name in columns}
+        yield pa.record_batch({"key": batch["key"], "n_words": layout.sizes, **blanks})
+
+
+def _verify(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, column="words"):
+        shifts, needed = batch["shift"].to_numpy(), batch["needed"].to_numpy()
+        matched = verify(batch["own_words"], batch["words"], shifts, needed, window)
+        matches = batch.select(["excerpt", "passage", "first_item_id", "n_items"]).append_column("matched", matched)
+        yield matches.filter(pc.greater(matched.value_lengths(), 0))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tiltyard.llm.alignment import align_tokens, with_link_support
 from tiltyard.llm.centroids import cluster_vectors
 from tiltyard.llm.corpus import read_input
-from tiltyard.llm.decontamination import find_overlaps
+from tiltyard.llm.decontamination import find_overlaps, is_contaminated
 from tiltyard.llm.packing import pack
 from tiltyard.llm.quality import judge_quality
 from tiltyard.llm.secret_scan import find_secrets
@@ -62,13 +62,9 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a passage of the benchmark, of how many items, and the largest share of one."""
-    shares = F.transform("overlaps", lambda overlap: overlap["matched_words"] / overlap["item_words"])
-    return find_overlaps(_documents(spark, data_dir), read_input(spark, data_dir, "benchmark")).select(
-        "doc_id",
-        (F.size("overlaps") > 0).alias("contaminated"),
-        F.size("overlaps").cast("long").alias("n_items"),
-        F.coalesce(F.array_max(shares), F.lit(0.0)).alias("item_share"),
+    """Whether each document holds a passage of the benchmark, in how many of its words, and the first such item."""
+    return find_overlaps(_documents(spark, data_dir), read_input(spark, data_dir, "benchmark")).documents.select(
+        "doc_id", is_contaminated(), "n_words", F.size("matched").cast("long").alias("matched_words"), "first_item_id"
     )
 
 
