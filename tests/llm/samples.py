@@ -1,6 +1,7 @@
 """Made-up documents for the tests of this package."""
 
 import random
+import re
 from collections import Counter
 
 import duckdb
@@ -75,5 +76,11 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_run_by(frame):
+    """How many shuffles are left in a frame's plan once it has run and Spark has dropped the empty branches."""
+    frame.collect()
+    return len(re.findall(r"\bExchange ", plan_of(frame).partition("== Initial Plan ==")[0]))
+
+
 def bag(rows):
     return Counter(map(tuple, rows))

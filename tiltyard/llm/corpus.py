@@ -44,10 +44,7 @@ def row_key() -> Column:
     return F.struct(document_id(), text_hash()).alias("key")
 
 
-def without(rows: DataFrame, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """The rows that equal none of the ``keys`` in its columns.
-
-    The keys are counted first. Up to ``broadcast_keys`` go to the rows, which then stay where they are.
-    """
+def key_list(keys: DataFrame) -> DataFrame:
+    """Keys to join texts with, stored and counted. Up to ``BROADCAST_KEYS`` go to the texts, which then stay put."""
     stored, measured = materialize_and_measure(keys, count=F.count("*"))
-    return rows.join(stored.hint("broadcast" if measured["count"] <= broadcast_keys else "merge"), keys.columns, "anti")
+    return stored.hint("broadcast" if measured["count"] <= BROADCAST_KEYS else "merge")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiltyard.llm.arrays import slices
-from tiltyard.llm.corpus import row_key, text_hash, valid_text, whole_row, without
+from tiltyard.llm.corpus import key_list, row_key, text_hash, valid_text, whole_row
 from tiltyard.llm.spaced_seeds import FILTER_SHIFTS, Layout, OverlapRule, verify
 from tiltyard.llm.words import WordHasher
 from tiltyard.operators.skew import fan_out, lookup
@@ -101,8 +101,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows for which ``is_contaminated`` is false, with all their columns. An empty benchmark keeps them all."""
     leaks = find_overlaps(documents, benchmark, rule).documents.where(is_contaminated(min_words))
-    keys = leaks.select(F.struct("doc_id", "text_hash").alias("key"))
-    return without(documents.select(whole_row(), row_key()), keys).select("row.*")
+    keys = key_list(leaks.select(F.struct("doc_id", "text_hash").alias("key")))
+    return documents.select(whole_row(), row_key()).join(keys, "key", "anti").select("row.*")
 
 
 def _file_passages(benchmark: DataFrame, rule: OverlapRule, crowd: int) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tiltyard.llm.arrays import in_slices
 from tiltyard.llm.cnn_training import train
-from tiltyard.llm.corpus import document_id, text_hash, valid_text, whole_row, whole_text, without
+from tiltyard.llm.corpus import document_id, key_list, text_hash, valid_text, whole_row, whole_text
 from tiltyard.llm.text_cnn import TextCnn
 from tiltyard.llm.words import WordHasher
 from tiltyard.operators.skew import lookup
@@ -48,7 +48,7 @@ def drop_toxic(
     key = F.struct("doc_id", "text_hash", "lang").alias("key")
     rejected = _judge(documents, labels, sample_documents, sample_bytes).where("rejected")
     rows = documents.select(whole_row(), document_id(), text_hash(), _language())
-    return without(rows.select("row", key), rejected.select(key)).select("row.*")
+    return rows.select("row", key).join(key_list(rejected.select(key)), "key", "anti").select("row.*")
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int) -> DataFrame:
