@@ -1,7 +1,11 @@
 import hashlib
+import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from tests.llm.samples import bag, documents, odd_rows, prose
 from tiltyard.llm.merkle import compare_texts, fingerprints, locate_edits
@@ -15,27 +19,39 @@ def plain_sentences(paragraph):
     return [paragraph[start:end] for start, end in zip(starts, [*starts[1:], None])]
 
 
+def plain_chunks(sentence):
+    if len(sentence) <= 256:
+        return [sentence]
+    data = sentence.encode()
+    offers = [at for at in range(1, len(data)) if xxh64_intdigest(data[at : at + 8], 42) % 64 == 0 and data[at] >> 6 != 2]
+    cuts = [0, *(at for before, at in pairwise([0, *offers]) if at - before >= 16), len(data)]
+    parts = [data[start:end].decode() for start, end in pairwise(cuts)]
+    return [part[at : at + 256] for part in parts for at in range(0, len(part), 256)]
+
+
 def plain_tree(text):
-    """The root, and the weight of every node."""
+    """The root, and the weight of every node over all its occurrences."""
 
     def sha256(content):
         return hashlib.sha256(content.encode()).hexdigest()
 
-    weights, sections = {}, [""]
+    weights, sections = Counter(), [""]
     for paragraph in (text or "").split("\n"):
         leaf = sha256("P" + paragraph)
-        weights |= {("sentence", sentence): len(sentence) for sentence in plain_sentences(paragraph)} | {leaf: 1}
+        weights[leaf] += 1
+        for chunk in (chunk for sentence in plain_sentences(paragraph) for chunk in plain_chunks(sentence)):
+            weights["chunk", chunk] += len(chunk)
         sections[-1] += leaf
         if not paragraph or leaf[0] in "01":
             sections.append("")
     inner = [sha256("S" + section) for section in sections if section]
     root = sha256("R" + "".join(inner))
-    return root, weights | dict.fromkeys([*inner, root], 1)
+    return root, weights + Counter([*inner, root])
 
 
 def plain_likeness(one, other):
     first, second = plain_tree(one)[1], plain_tree(other)[1]
-    return 2 * sum(first[node] for node in first.keys() & second) / (sum(first.values()) + sum(second.values()))
+    return 2 * (first & second).total() / (first.total() + second.total())
 
 
 def test_roots_equal_a_plain_tree_and_need_no_python(spark):
@@ -59,6 +75,26 @@ def test_likeness_follows_the_shared_nodes(spark):
     assert [row.near_other == 1 for row in rows] == [row.fingerprint == row.other_fingerprint for row in rows]
 
 
+def likenesses(spark, pairs):
+    compared = compare_texts(spark.createDataFrame(pairs, "text string, other string"), ["other"])
+    return [near for (near,) in compared.select("near_other").collect()]
+
+
+def test_long_texts_without_stops_stay_near_their_edits(spark):
+    ideographs = "".join(random.Random(1).choices("日本語中文字符🙂é", k=20_000))
+    texts = [prose("words", 5_000), ideographs, "Echo " * 6_600, "x" * 30_000]
+    new_ends = [(text, text[: 3 * len(text) // 4] + prose("end", 9_000)[: len(text) // 4]) for text in texts]
+    insertions = [(text, f"{text[:1_000]}new{text[1_000:]}") for text in texts]
+    found = likenesses(spark, new_ends + insertions)
+    assert found == pytest.approx([plain_likeness(*pair) for pair in new_ends + insertions])
+    assert found == pytest.approx([0.75] * 4 + [1] * 4, abs=0.03)
+
+
+def test_a_sentence_of_millions_of_characters_has_its_full_weight(spark):
+    shared = "ab " * 2_000_000 + "."
+    assert likenesses(spark, [(shared + "c" * 750_000, shared + "d" * 750_000)]) == pytest.approx([8 / 9], abs=1e-4)
+
+
 def test_edits_are_located(spark):
     edited = [*PARAGRAPHS[:5], "inserted", *PARAGRAPHS[5:40], "changed", *PARAGRAPHS[41:]]
     old = [(1, "\n".join(PARAGRAPHS)), (2, "same"), (2, "same"), (3, "gone"), (None, "a\nb"), (5, "x\ny")]

@@ -5,7 +5,8 @@ hash is among the lowest eighth, so its limits depend on content and an insertio
 The root hashes the sections. Equal roots mean equal texts, and differing branches lead to the edits.
 
 A leaf also lists short hashes of its sentences. Without them, one changed word would hide all that two versions of a
-long paragraph have in common. The root does not depend on them.
+long paragraph have in common. A sentence of over 256 characters is listed as chunks, cut where a hash of the next
+eight bytes says so, which keeps them in step after an insertion. The root depends on neither.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,7 +20,10 @@ _ENDS_SECTION_BELOW = "2"
 # The marks that end a sentence. With five beyond Latin-1 instead of one, Java matches ten times slower.
 _STOPS = ".!?。"
 _SENTENCE = f"[^{_STOPS}]+[{_STOPS}]*|[{_STOPS}]+"
-_MAX_WEIGHT = (1 << 20) - 1
+_LONGEST_CHUNK = 256
+_MEAN_CUT_DISTANCE = 64
+_LEAST_CUT_DISTANCE = 16
+_SUMS = "struct<hash: long, balance: long, unshared: long, total: long>"
 
 
 def merkle_tree(text: Column) -> Column:
@@ -36,15 +40,20 @@ def merkle_tree(text: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of two trees' distinct nodes that both have, from 0 to 1, and 1 only for equal texts.
+    """The share of two trees' weight that lies in nodes which both have, from 0 to 1, and 1 only for equal texts.
 
-    A sentence weighs its length, or about a million if longer, and a paragraph, a section or the root weighs one.
+    A sentence weighs its length, and a paragraph, a section or the root weighs one. A node counts as often as it occurs.
     """
 
-    def dice(nodes: Column) -> Column:
-        return 2 * _weight(F.array_intersect(nodes[0], nodes[1])) / (_weight(nodes[0]) + _weight(nodes[1]))
+    def add(sums: Column, node: Column) -> Column:
+        """The first tree's nodes weigh in and the other's out, so what both have cancels within a run of one hash."""
+        before = F.when(node["hash"] == sums["hash"], sums["balance"]).otherwise(0)
+        balance = before + node["weight"]
+        unshared, total = sums["unshared"] + F.abs(balance) - F.abs(before), sums["total"] + F.abs(node["weight"])
+        return F.struct(node["hash"], balance, unshared, total).cast(_SUMS)
 
-    return _once(F.array(_weighted_nodes(one), _weighted_nodes(other)), dice)
+    nodes = F.sort_array(F.concat(_weighted_nodes(one, 1), _weighted_nodes(other, -1)))
+    return F.aggregate(nodes, F.expr("(0, 0, 0, 0)").cast(_SUMS), add, lambda sums: 1 - sums["unshared"] / sums["total"])
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
@@ -118,13 +127,39 @@ def _hash(level: str, content: Column) -> Column:
 
 
 def _leaf(paragraph: Column) -> Column:
-    def sentence(text: Column) -> Column:
+    def node(text: Column) -> Column:
         return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("n_chars"))
 
-    sentences = F.transform(F.regexp_extract_all(paragraph, F.lit(_SENTENCE), 0), sentence).alias("sentences")
+    def parts(sentence: Column) -> Column:
+        is_long = F.length(sentence) > _LONGEST_CHUNK
+        return F.when(is_long, _once(sentence.cast("binary"), _chunks)).otherwise(F.array(sentence))
+
+    texts = F.flatten(F.transform(F.regexp_extract_all(paragraph, F.lit(_SENTENCE), 0), parts))
+    sentences = F.transform(texts, node).alias("sentences")
     return F.struct(_hash("P", paragraph).alias("hash"), F.length(paragraph).alias("n_chars"), sentences)
 
 
+def _chunks(data: Column) -> Column:
+    """A sentence's bytes cut by content. A part that offers no cut, such as a word said over and over, is cut evenly."""
+
+    def offers_cut(at: Column) -> Column:
+        is_inside_character = F.substring(data, at + 1, 1).between(b"\x80", b"\xbf")
+        return (F.xxhash64(F.substring(data, at + 1, 8)) % _MEAN_CUT_DISTANCE == 0) & ~is_inside_character
+
+    def even_parts(first: Column, stop: Column) -> Column:
+        text = F.substring(data, first + 1, stop - first).cast("string")
+        return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_LONGEST_CHUNK}}}"), 0)
+
+    offers = F.array_prepend(F.filter(F.sequence(F.lit(1), F.length(data) - 1), offers_cut), 0)
+    spaced = F.array_compact(_pairwise(offers, lambda before, at: F.when(at - before >= _LEAST_CUT_DISTANCE, at)))
+    return F.flatten(_pairwise(F.concat(F.array(F.lit(0)), spaced, F.array(F.length(data))), even_parts))
+
+
+def _pairwise(limits: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each element of an array with the next."""
+    return _once(limits, lambda at: F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at)), combine))
+
+
 def _parent(level: str, children: Column) -> Column:
     return _hash(level, F.array_join(children["hash"], ""))
 
@@ -138,25 +173,16 @@ def _sections(leaves: Column) -> Column:
         paragraphs = F.slice(leaves, first + 1, stop - first)
         return F.struct(_parent("S", paragraphs).alias("hash"), first.alias("first"), paragraphs.alias("paragraphs"))
 
-    return _once(
-        F.filter(F.sequence(F.lit(0), F.size(leaves)), is_limit),
-        lambda limits: F.zip_with(F.slice(limits, 1, F.size(limits) - 1), F.slice(limits, 2, F.size(limits)), section),
-    )
-
+    return _pairwise(F.filter(F.sequence(F.lit(0), F.size(leaves)), is_limit), section)
 
-def _weighted_nodes(tree: Column) -> Column:
-    """Each node as a hash with its weight in the low bits, since Spark intersects arrays of numbers in linear time."""
 
+def _weighted_nodes(tree: Column, sign: int) -> Column:
     def node(short_hash: Column, weight: Column) -> Column:
-        return short_hash.bitwiseAND(~_MAX_WEIGHT) + F.least(weight, F.lit(_MAX_WEIGHT))
+        return F.struct(short_hash.alias("hash"), (sign * weight).alias("weight"))
 
     leaves = F.flatten(tree["sections"]["paragraphs"])
     digests = F.concat(leaves["hash"], tree["sections"]["hash"], F.array(tree["root"]))
-    return F.array_union(
+    return F.concat(
         F.transform(F.flatten(leaves["sentences"]), lambda sentence: node(sentence["hash"], sentence["n_chars"])),
         F.transform(digests, lambda digest: node(F.xxhash64(digest), F.lit(1))),
     )
-
-
-def _weight(nodes: Column) -> Column:
-    return F.aggregate(nodes, F.lit(0).cast("long"), lambda total, node: total + node.bitwiseAND(_MAX_WEIGHT))
