@@ -24,6 +24,11 @@ def cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """Into how many parts the frame's session shuffles."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions", None) or cores(frame))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a part of a table whose few files hide much work; a large table stays as it is."""
     return scan.repartition(cores(scan), key) if leaves_cores_idle(scan) else scan
@@ -32,7 +37,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 def fan_out(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows that are about to multiply. Spark would merge partitions that are small before they do."""
     # By the key's hash, because Spark drops a repartitioning by the very key that was just aggregated on.
-    return rows.repartition(_shuffle_partitions(rows), F.xxhash64(*key))
+    return rows.repartition(shuffle_partitions(rows), F.xxhash64(*key))
 
 
 def join_bulky(rows: DataFrame, bulky: DataFrame, on: str | list[str]) -> DataFrame:
@@ -69,7 +74,7 @@ class HotKeys:
         """Count the keys and note the hashes of those that fill more than one shard."""
         counts = rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > rows_per_shard)
         hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        useful = 4 * _shuffle_partitions(rows)
+        useful = 4 * shuffle_partitions(rows)
         return cls(key, {hashed: min(math.ceil(count / rows_per_shard), useful) for hashed, count in hottest})
 
     def is_hot(self) -> Column:
@@ -91,7 +96,7 @@ class HotKeys:
         repeated = other.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
         # A stated number of partitions keeps Spark from merging shards that are small before the join.
         shard = [*self.key, "_shard"]
-        return salted.repartition(_shuffle_partitions(rows), *shard).join(repeated, shard).drop("_shard")
+        return salted.repartition(shuffle_partitions(rows), *shard).join(repeated, shard).drop("_shard")
 
 
 def with_history(
@@ -137,7 +142,3 @@ def with_history(
     history = {name: sum(F.coalesce(part, F.lit(0)) for part in parts[name]) for name in totals}
     history |= {name: F.coalesce(*parts[name])["value"] for name in previous}
     return rows.withColumns(history).drop("_hour")
-
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions", None) or cores(frame))
