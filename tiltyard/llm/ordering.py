@@ -1,17 +1,51 @@
-"""Positions in the whole corpus, from two passes of prefix sums and without a global window."""
+"""Positions and neighbours in the whole corpus, without a global window."""
 
 from collections.abc import Iterable
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiltyard.llm.corpus import document_id, text_hash, whole_text
+from tiltyard.llm.corpus import document_id, text_hash, valid_text, whole_text
+from tiltyard.operators.skew import shuffle_partitions
+from tiltyard.sinks.scratch import materialize
+
+_RANGES_PER_PARTITION = 8
+_LEAST_ID = -(2**63)
 
 
 def in_id_order(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` in ascending ranges of ids, null first. Equal ids are ordered by a hash of the text."""
-    return documents.select(document_id(), whole_text(), text_hash()).orderBy("doc_id", "text_hash").drop("text_hash")
+    return documents.select(document_id(), valid_text(), text_hash()).orderBy("doc_id", "text_hash").drop("text_hash")
+
+
+def with_next_text(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the ``next`` text by ascending id, null first and ties by text, in a ring.
+
+    The ids are cut into ranges at their quantiles, and each range also gets the first document of the following one.
+    """
+    ranges = _RANGES_PER_PARTITION * shuffle_partitions(documents)
+    rows = documents.select(document_id(), whole_text()).withColumn("rank", F.coalesce("doc_id", F.lit(_LEAST_ID)))
+    quantiles = rows.approxQuantile("rank", [step / ranges for step in range(1, ranges)], 0.25 / ranges)
+    cuts = sorted({_LEAST_ID, *(min(int(value), -_LEAST_ID - 1) for value in quantiles)})
+    firsts = sorted(first for _, first in rows.groupBy(_range_number(cuts)).min("rank").collect()) or [0]
+
+    own, is_first = F.col("range"), F.col("rank") == constant_array(firsts)[F.col("range")]
+    visits = rows.withColumn("range", _range_number(firsts)).withColumn(
+        "is_guest", F.explode(F.when(is_first, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))))
+    )
+    visits = visits.withColumn("range", F.pmod(own - F.col("is_guest").cast("int"), F.lit(len(firsts))))
+    following = F.lead("text").over(Window.partitionBy("range").orderBy("is_guest", "rank", "text"))
+    return visits.withColumn("next", following).where("NOT is_guest").select("doc_id", "text", "next")
+
+
+def with_position(ordered: DataFrame) -> DataFrame:
+    """The rows, stored, with their ``position`` from 0 in the order of their partitions."""
+    # The lower 33 bits of the increasing id count the rows of a partition.
+    within = F.monotonically_increasing_id() % (1 << 33)
+    stored = materialize(ordered.withColumns({"partition": F.spark_partition_id(), "position": within}))
+    start = partition_start(stored.withColumn("rows", F.lit(1)), "rows")
+    return stored.withColumn("position", F.col("position") + start).drop("partition")
 
 
 def partition_start(stored: DataFrame, size: str) -> Column:
@@ -24,3 +58,12 @@ def partition_start(stored: DataFrame, size: str) -> Column:
 def constant_array(numbers: Iterable[int]) -> Column:
     """One or more integers as a constant. As one string they reach the JVM in a single call."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+
+
+def _range_number(starts: list[int]) -> Column:
+    """The number of the last start that is not above ``rank``, by binary search."""
+    steps = constant_array(1 << bit for bit in reversed(range(len(starts).bit_length()))).cast("array<int>")
+    table = constant_array(starts)
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step) <= F.col("rank"), at + step).otherwise(at)
+    )
