@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tests.llm.samples import bag, documents, odd_rows, supplied
+from tests.llm.samples import bag, documents, odd_rows, supplied, with_bytes
 from tiltyard.llm import queries
 from tiltyard.llm.token_counts import PreTokenizer, count_tokens
 
@@ -59,3 +59,10 @@ def test_tables_without_text(spark, byte_tokenizer, rows):
 def test_another_kind_of_tokenizer_is_refused(spark, word_tokenizer):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(documents(spark, []), word_tokenizer)
+
+
+def test_bytes_that_are_no_utf8_count_as_the_replacement_character(spark, byte_tokenizer):
+    # The first text is corrupted on purpose.
+    rows = [(1, b"caf\xe9 au lait"), (2, "caf� au lait".encode())]
+    corrupted, replaced = sorted(count_tokens(with_bytes(spark, rows), byte_tokenizer).collect())
+    assert corrupted[1:] == replaced[1:] == (14, len(Tokenizer.from_file(byte_tokenizer).encode("caf� au lait")))

@@ -8,11 +8,12 @@ import pytest
 import zstandard
 from pyspark import TaskContext
 
-from tests.llm.samples import bag, documents, odd_rows, supplied
+from tests.llm.samples import bag, documents, odd_rows, supplied, with_bytes
 from tests.llm.test_packing import encoded, ids_of
 from tiltyard.llm import queries, token_store
 from tiltyard.llm.seekable import DamagedShard, ShardReader, ShardWriter
 from tiltyard.llm.token_store import read_tokens, write_tokens
+from tiltyard.sinks.filesystem import publish
 
 DOCUMENTS = {4: [1, 2, 3], None: [65_535], -9: list(range(500, 900))}
 
@@ -80,6 +81,38 @@ def test_shards_of_a_failed_attempt_are_never_read(spark, word_tokenizer, tmp_pa
     assert bag((row.doc_id, ids_of(row.ids)) for row in read) == bag(encoded(rows, word_tokenizer, 1))
 
 
+@pytest.mark.parametrize("stopped_at, shards", [("index", 2), ("manifest", 1)])
+def test_a_stopped_store_is_completed_by_the_same_call(
+    spark, word_tokenizer, tmp_path, monkeypatch, stopped_at, shards
+):
+    def publish_or_die(session, path, write):
+        def write_and_die(staging):
+            write(staging)
+            raise InterruptedError
+
+        publish(session, path, write_and_die if path.endswith(stopped_at) else write)
+
+    rows = [(1, "first text"), (2, "second text")]
+    call = (documents(spark, rows), str(tmp_path), word_tokenizer, 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(token_store, "publish", publish_or_die)
+        write_tokens(*call)
+    write_tokens(*call)
+
+    assert len(list((tmp_path / "shards").glob("*.zst"))) == shards
+    read = read_tokens(spark, str(tmp_path)).collect()
+    assert bag((row.doc_id, ids_of(row.ids)) for row in read) == bag(encoded(rows, word_tokenizer, 1))
+    with pytest.raises(FileExistsError):
+        write_tokens(*call)
+
+
+def test_bytes_that_are_no_utf8_become_the_replacement_character(spark, word_tokenizer, tmp_path):
+    # The text is corrupted on purpose.
+    write_tokens(with_bytes(spark, [(1, b"caf\xe9 au lait")]), str(tmp_path), word_tokenizer, end_id=1)
+    [row] = read_tokens(spark, str(tmp_path)).collect()
+    assert [(1, ids_of(row.ids))] == encoded([(1, "caf\ufffd au lait")], word_tokenizer, 1)
+
+
 def test_query_reports_what_the_files_hold(spark, small_tables, word_tokenizer):
     ordered = sorted(encoded(supplied(small_tables, "documents", "doc_id", "text"), word_tokenizer, 1))
     starts = accumulate((len(ids) for _, ids in ordered), initial=0)

@@ -3,6 +3,7 @@
 Unless its docstring says otherwise, an operator on documents reads the columns ``doc_id`` and ``text`` and
 
 - takes a null text for an empty one, and reads every text to its end;
+- reads bytes that are no UTF-8 as the replacement character U+FFFD, unless it works on the bytes themselves;
 - takes a null or repeated ``doc_id`` for an id like any other, and gives each row a result of its own;
 - ignores all other columns whatever their names, or hands them through untouched if it returns documents;
 - returns an empty table with the usual columns for an empty one.

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tiltyard.llm.arrays import cut_bytes, flat_bytes, offsets_of, slices
-from tiltyard.llm.corpus import document_id, whole_text
+from tiltyard.llm.corpus import document_id, valid_text
 from tiltyard.llm.tokenizer import SharedTokenizer
 from tiltyard.llm.words import CharacterClasses
 from tiltyard.sinks.scratch import materialize
@@ -40,15 +40,15 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, common: int = COMMON
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, by a byte-level BPE file of ``tokenizers``.
 
     A null or empty text has no tokens, a special string inside a text is one token, and nothing is added or
-    truncated. Repeated rows and null ids each keep their row; other columns are ignored. At most ``common``
-    pre-tokens of at most 32 bytes are broadcast.
+    truncated. Bytes that are no UTF-8 count as U+FFFD. Repeated rows and null ids each keep their row; other columns
+    are ignored. At most ``common`` pre-tokens of at most 32 bytes are broadcast.
     """
     spark = documents.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_file)
     if not tokenizer.is_byte_level:
         raise ValueError(f"{tokenizer_file} is no byte-level tokenizer with the standard split pattern")
     # The numbers keep repeated rows apart. One task stores all terms of a row, so a retry may number it anew.
-    texts = documents.select(F.monotonically_increasing_id().alias("row"), document_id(), whole_text())
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), document_id(), valid_text())
     vocabulary = materialize(
         texts.select("text")
         .mapInArrow(partial(_count_uses, tokenizer.special_strings), "pre_token binary, uses long")

@@ -4,8 +4,9 @@
     index/         a Parquet row per document: its shard and frame
     manifest/      a Parquet row per shard: how many ids precede it
 
-Spark commits the index rows of successful attempts only and the manifest comes last, so readers never meet what a
-lost executor left behind. The folder may be on any file system that both Spark and ``pyarrow.fs`` reach.
+Spark commits the index rows of successful attempts only, so readers never meet what a lost executor left behind.
+Index and manifest each appear whole or not at all, and the manifest comes last. The folder may be on any file system
+that both Spark and ``pyarrow.fs`` reach.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from tiltyard.llm.ordering import in_id_order, partition_start
 from tiltyard.llm.seekable import ShardReader, ShardWriter
 from tiltyard.llm.tokenizer import SharedTokenizer
 from tiltyard.operators.skew import fan_out
-from tiltyard.sinks.filesystem import locate, make_folder
+from tiltyard.sinks.filesystem import exists, locate, make_folder, publish
 
 SHARD_TOKENS = 1 << 26
 SHARD_DOCUMENTS = 1 << 18
@@ -40,21 +41,27 @@ def write_tokens(
     """Encode all documents into a new store, by ascending ``doc_id`` with null first, each followed by ``end_id``.
 
     A null or empty text is that id alone, and a repeated row is stored as often as it occurs. A shard is closed
-    once it holds ``shard_tokens`` ids, but no document is split. Other columns are ignored, and no documents make
-    an empty store. A folder that already holds a store is refused.
+    once it holds ``shard_tokens`` ids, but no document is split. Bytes that are no UTF-8 are encoded as U+FFFD. Other
+    columns are ignored, and no documents make an empty store.
+
+    After a stop, the same call completes the store, and encodes nothing again if the index was finished. A folder that
+    holds a complete store is refused.
     """
     spark = documents.sparkSession
+    if exists(spark, f"{path}/manifest"):
+        raise FileExistsError(f"{path} already holds a token store")
     make_folder(spark, f"{path}/shards")
     tokenizer = SharedTokenizer(spark, tokenizer_file)
     write = partial(_write_shards, _shard_folder(spark, path), tokenizer, end_id, shard_tokens)
-    in_id_order(documents).mapInArrow(write, _INDEX).write.parquet(f"{path}/index")
+    publish(spark, f"{path}/index", in_id_order(documents).mapInArrow(write, _INDEX).write.parquet)
 
     index = spark.read.schema(_INDEX).parquet(f"{path}/index")
-    index.groupBy("shard").agg(
+    manifest = index.groupBy("shard").agg(
         F.min(F.col("position") + partition_start(index, "n_tokens")).alias("start"),
         F.sum("n_tokens").alias("n_tokens"),
         F.count("*").alias("n_documents"),
-    ).write.parquet(f"{path}/manifest")
+    )
+    publish(spark, f"{path}/manifest", manifest.write.parquet)
 
 
 def read_tokens(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
