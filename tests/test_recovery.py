@@ -1,6 +1,5 @@
 """Stored tables and job outputs stay right when a run is stopped and repeated."""
 
-import re
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -15,9 +14,10 @@ from tests.support.tables import match, read_rows, write_tables
 from tiltyard.plans.archive import corrections, heroes, results, sql
 from tiltyard.plans.crawl import reports
 from tiltyard.plans.run import JobRun, OutputFolderInUse
+from tiltyard.sinks import filesystem
 from tiltyard.sinks.filesystem import publish
 from tiltyard.sinks.formats import read_csv, write_csv
-from tiltyard.sinks.keyed_table import BUCKET_BYTES, KeyedTable
+from tiltyard.sinks.keyed_table import KeyedTable
 from tiltyard.sinks.scratch import discard, materialize, materialize_result, shared_folder
 
 PAIRS = "key int, value string"
@@ -67,10 +67,10 @@ def test_a_rerun_does_not_repeat_a_stored_computation(spark, awkward, tmp_path):
             assert run.store_result("model", models.pop).count() == 3
 
 
-def test_keyed_table_equals_a_dictionary_through_replays_and_compactions(spark, tmp_path):
-    table, expected, random = (
-        KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(PAIRS), compact_after=3), {}, Random(1)
-    )
+@pytest.mark.parametrize("file_bytes", [1_000, 1_000_000])
+def test_keyed_table_equals_a_dictionary_through_replays_and_compactions(spark, tmp_path, file_bytes):
+    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(PAIRS), file_bytes, compact_after=3)
+    expected, random = {}, Random(1)
     assert table.read().isEmpty()
     for version in range(5):
         changes = {key: random.choice([f"v{version}", None]) for key in random.sample(range(9), 4)}
@@ -82,38 +82,50 @@ def test_keyed_table_equals_a_dictionary_through_replays_and_compactions(spark,
     assert dict(KeyedTable.open(spark, str(tmp_path), ["key"]).read().collect()) == expected
     wanted = spark.createDataFrame([(key, None) for key in (1, 1, 2, 99)], PAIRS)
     assert dict(table.read(wanted).collect()) == {key: expected[key] for key in expected.keys() & {1, 2}}
-    assert [folder.parent.name for folder in tmp_path.glob("*/*-snapshot")] == ["0000000003-update-1"]
+    assert [folder.parent.name for folder in tmp_path.glob("*/snapshot")] == ["0000000003-0-snapshot"]
 
 
-def test_a_batch_reads_and_compacts_only_its_own_buckets(spark, tmp_path):
-    def buckets(paths) -> set[str]:
-        return {re.search(r"part=(\d+)", str(path))[1] for path in paths}
+def pairs(spark, label, *limits):
+    return spark.range(*limits).selectExpr("int(id) AS key", f"'{label}' || sha1(string(id)) AS value")
 
-    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(PAIRS), 7 * BUCKET_BYTES, compact_after=2)
-    expected = dict.fromkeys(range(200), "first")
-    table.upsert(0, spark.createDataFrame(expected.items(), PAIRS))
-    for version in range(1, 4):
-        batch = spark.createDataFrame([(5, f"v{version}")], PAIRS)
-        table.upsert(version, table.newer(batch, ["value"]))
-    table.upsert(4, batch.limit(0))
 
-    assert len(buckets(table.read().inputFiles())) == 8
-    assert buckets(table.read(batch).inputFiles()) == buckets(tmp_path.glob("*/*-snapshot"))
-    assert len(buckets(table.read(batch).inputFiles())) == 1
-    assert sorted(map(tuple, table.read().collect())) == sorted((expected | {5: "v3"}).items())
+def test_a_batch_of_neighbouring_keys_opens_and_writes_only_a_few_files(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(PAIRS), file_bytes=130_000)
+    table.upsert(0, pairs(spark, "a", 200_000))
+    table.upsert(1, pairs(spark, "b", 150_000, 150_300))
+    batch, calls, locate = pairs(spark, "c", 70_000, 70_300), [], filesystem.locate
+    assert len(list(tmp_path.glob("*0-0-changes/changes/*.parquet"))) >= 64
+    assert len(table.read(batch).inputFiles()) <= 2
+    assert table.read(pairs(spark, "new", 200_000, 200_300)).inputFiles() == []
 
+    monkeypatch.setattr(filesystem, "locate", lambda session, path: calls.append(path) or locate(session, path))
+    table.upsert(2, table.newer(batch, ["value"]))
 
-def test_a_table_that_outgrows_its_buckets_gets_more(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tiltyard.sinks.keyed_table.BUCKET_BYTES", 4_000)
-    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(PAIRS))
-    for version, count in enumerate((600, 10, 3)):
-        rows = spark.range(count).selectExpr("int(id) AS key", f"{version} || sha1(string(id)) AS value")
-        table.upsert(version, rows)
-
-    assert [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())] == ["restart", "restart", "update"]
-    assert len(list(tmp_path.glob("*1-restart-*/*-snapshot"))) > 4
-    assert [value[0] for _, value in sorted(table.read().collect())] == ["2"] * 3 + ["1"] * 7 + ["0"] * 590
-    assert table.changes(1).count() == 10
+    assert len(calls) < 10 and len(table.changes(2).inputFiles()) == 1
+    assert dict(table.read().groupBy(F.substring("value", 1, 1)).count().collect()) == {"a": 199_400, "b": 300, "c": 300}
+
+
+def test_keys_of_several_columns_are_found_at_the_very_bounds_of_their_files(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(3_000).selectExpr("elt(int(id % 3) + 1, 'Zoë', '', '😀') AS name", "int(id) AS round")
+    table = KeyedTable(spark, str(tmp_path), rows.columns, rows.schema, file_bytes=2_000)
+    table.upsert(0, rows)
+    manifest = spark.read.parquet(*map(str, tmp_path.glob("*/manifest")))
+    assert manifest.count() > 5
+    for bounds in (manifest.select("first.*"), manifest.select("last.*")):
+        assert_same_rows(table.read(bounds), rows_of(bounds))
+
+
+def test_a_large_version_is_rewritten_only_once_the_changes_have_reached_its_size(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(PAIRS), compact_after=2)
+    for version, count in enumerate((2_000, 10, 20, 3_000, 5)):
+        table.upsert(version, pairs(spark, version, count))
+
+    assert [folder.name[9:] for folder in sorted(tmp_path.iterdir())] == [
+        "0-0-changes", "1-1-changes", "2-1-snapshot", "3-1-snapshot", "4-0-snapshot"
+    ]
+    assert [value[0] for _, value in sorted(table.read().collect())] == ["4"] * 5 + ["3"] * 2_995
+    assert table.changes(2).count() == 20
 
 
 def test_keyed_table_stays_readable_when_an_upsert_fails(spark, tmp_path):

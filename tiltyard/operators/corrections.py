@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiltyard.operators.stats import MATCHUP, add_results, with_rate
-from tiltyard.sinks.keyed_table import KeyedTable
+from tiltyard.sinks.keyed_table import KeyedTable, latest
 
 # Of a match's versions the last in this order stands. A logged row has no rescrape_id and so loses ties.
 VERSION_ORDER = ("scraped_at", "rescrape_id")
@@ -22,6 +22,11 @@ def first_versions(log: DataFrame) -> DataFrame:
     return log.withColumn("rescrape_id", F.lit(None).cast("bigint"))
 
 
+def standing_versions(log: DataFrame, rescrapes: DataFrame) -> DataFrame:
+    """The version of each match that stands, with the columns of the log."""
+    return latest(first_versions(log).unionByName(rescrapes), ["match_id"], VERSION_ORDER).select(log.columns)
+
+
 def merge_versions(matches: KeyedTable, versions: DataFrame) -> None:
     """Update corrected matches and insert new ones. Stale and repeated versions change nothing."""
     matches.upsert(matches.next_version(), matches.newer(versions, VERSION_ORDER))
@@ -43,9 +48,8 @@ class MatchupCounters:
     two steps the next call completes the second one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, expected_bytes: int = 0):
-        results = StructType.fromDDL(_RESULTS)
-        self._ledger = KeyedTable(spark, f"{path}/counted_results", ["match_id"], results, expected_bytes)
+    def __init__(self, spark: SparkSession, path: str):
+        self._ledger = KeyedTable(spark, f"{path}/counted_results", ["match_id"], StructType.fromDDL(_RESULTS))
         self._counters = KeyedTable(spark, f"{path}/matchup_counters", MATCHUP, StructType.fromDDL(_COUNTERS))
 
     def apply(self, versions: DataFrame) -> None:

@@ -3,14 +3,13 @@
 Given the same ``output_dir`` again, they merge whatever rescrapes there are now, and the log too if it has changed.
 """
 
-import hashlib
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltyard.operators import corrections
-from tiltyard.sinks.filesystem import exists, fingerprint, make_folder, stored_bytes
+from tiltyard.sinks.filesystem import when_changed
 from tiltyard.sinks.keyed_table import KeyedTable
 from tiltyard.sinks.scratch import scratch_path
 from tiltyard.sources.tables import read_table, table_path
@@ -20,7 +19,7 @@ def match_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Store the log with one row per match, merge the rescrapes into it and return the stored table."""
     folder = output_dir or scratch_path(spark, "match_upsert")
     schema = corrections.first_versions(read_table(spark, data_dir, "match_log")).schema
-    matches = KeyedTable(spark, f"{folder}/matches", ["match_id"], schema, _log_bytes(spark, data_dir))
+    matches = KeyedTable(spark, f"{folder}/matches", ["match_id"], schema)
     _merge_log(spark, data_dir, f"{folder}/_run/matches", partial(corrections.merge_versions, matches))
     corrections.merge_versions(matches, read_table(spark, data_dir, "match_rescrapes"))
     return matches.read()
@@ -31,21 +30,14 @@ def incremental_matchups(
 ) -> DataFrame:
     """Build matchup counters from the log, then keep them current as the rescrapes arrive in batches."""
     folder = output_dir or scratch_path(spark, "incremental_matchups")
-    counters = corrections.MatchupCounters(spark, folder, _log_bytes(spark, data_dir))
+    counters = corrections.MatchupCounters(spark, folder)
     _merge_log(spark, data_dir, f"{folder}/_run/counters", counters.apply)
     for batch in corrections.in_batches(read_table(spark, data_dir, "match_rescrapes"), batches):
         counters.apply(batch)
     return counters.read()
 
 
-def _log_bytes(spark: SparkSession, data_dir: str) -> int:
-    return stored_bytes(spark, table_path(data_dir, "match_log"))
-
-
 def _merge_log(spark: SparkSession, data_dir: str, records: str, merge: Callable[[DataFrame], None]) -> None:
     """Merge the log unless the records show that it was merged just as it is now. Merging it twice does no harm."""
-    state = f"{data_dir} {fingerprint(spark, table_path(data_dir, 'match_log'))}"
-    record = f"{records}/{hashlib.sha256(state.encode()).hexdigest()}"
-    if not exists(spark, record):
-        merge(corrections.first_versions(read_table(spark, data_dir, "match_log")))
-        make_folder(spark, record)
+    log = corrections.first_versions(read_table(spark, data_dir, "match_log"))
+    when_changed(spark, table_path(data_dir, "match_log"), records, partial(merge, log))

@@ -1,5 +1,6 @@
 """Folder operations on any file system that Spark can reach."""
 
+import hashlib
 import logging
 from collections.abc import Callable
 from uuid import uuid4
@@ -15,6 +16,12 @@ def locate(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which is the same however the path was spelled."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = locate(spark, path)
@@ -50,6 +57,15 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{content.getFileCount()} {content.getLength()} {changed_at}"
 
 
+def when_changed(spark: SparkSession, source: str, records: str, step: Callable[[], None]) -> None:
+    """Run a step unless the ``records`` show that its last finished run met the ``source`` just as it is now."""
+    state = hashlib.sha256(f"{source} {fingerprint(spark, source)}".encode()).hexdigest()
+    earlier = entries(spark, records)
+    if not earlier or not earlier[-1].endswith(state):
+        step()
+        make_folder(spark, f"{records}/{len(earlier):06d}-{state}")
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Make the folder that ``write`` fills appear at ``path`` whole or not at all; keep one that is there.
 

@@ -1,18 +1,18 @@
 """A Parquet table with one row per key that takes upserts."""
 
-import math
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import cache, partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tiltyard.sinks.filesystem import entries, publish, stored_bytes
+from tiltyard.sinks.key_ranges import files_holding, manifest_of, write_ranges
 
 COMPACT_AFTER = 16
-BUCKET_BYTES = 64 << 20
+FILE_BYTES = 64 << 20
 _VERSION = "_version"
 
 
@@ -22,16 +22,28 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
+class _Version(NamedTuple):
+    """A version whose sub-folder ``kind`` stands for all versions from ``since`` on."""
+
+    number: int
+    since: int
+    kind: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.since}-{self.kind}"
+
+
 class KeyedTable:
-    """Numbered versions that hold the rows they changed, in hash buckets that are sorted by key.
+    """Numbered versions that hold the rows they changed, in files of key ranges with a manifest of their bounds.
 
     A version appears whole or not at all and is never written twice, so the table stays readable through a stop
-    and a replayed batch changes nothing. A batch reads and writes only the buckets of its keys. Once a bucket has
-    ``compact_after`` folders, a version also folds them into a snapshot of that bucket, a few buckets at a time.
+    and a replayed batch changes nothing. A batch writes only its own rows, and opens only the files in whose ranges
+    its keys fall. The driver deals with versions, never with single files that are not read.
 
-    The folder ``0000000007-update-8/part=3-changes`` holds version 7's rows in bucket 3 of 8. The first version sets
-    the number of buckets from ``expected_bytes``. Only a table that outgrows them fourfold is dealt out anew, by a
-    version named ``restart``, before which nothing is read any more.
+    At most ``compact_after`` versions are read. Beyond that, a version also holds a ``snapshot`` of the latest ones.
+    An older version joins it only once the changes since have reached its own size, so a row is rewritten about once
+    for every doubling of the table.
     """
 
     def __init__(
@@ -40,17 +52,16 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         schema: StructType,
-        expected_bytes: int = 0,
+        file_bytes: int = FILE_BYTES,
         compact_after: int = COMPACT_AFTER,
     ):
         self._spark = spark
         self._path = path
         self._key = list(key)
         self._schema = schema
-        self._expected_bytes = expected_bytes
+        self._file_bytes = file_bytes
         self._compact_after = compact_after
-        # A version never changes, so each is listed and measured once.
-        self._parts = cache(partial(entries, spark))
+        # A version never changes, so each is measured once.
         self._bytes = cache(partial(stored_bytes, spark))
 
     @classmethod
@@ -58,31 +69,26 @@ class KeyedTable:
         """A table that a job has written, with the columns found in its files."""
         if not (folders := entries(spark, path)):
             raise FileNotFoundError(f"{path} holds no version of a keyed table")
-        return cls(spark, path, key, spark.read.parquet(f"{path}/{folders[-1]}").drop(_VERSION, "part").schema)
-
-    def versions(self) -> list[int]:
-        """The numbers of the versions written so far, in order."""
-        return list(self._folders())
+        return cls(spark, path, key, spark.read.parquet(f"{path}/{folders[-1]}/changes").drop(_VERSION).schema)
 
     def next_version(self) -> int:
-        """The number that the next new version should have."""
-        return max(self.versions(), default=-1) + 1
+        """The number that the next new version should have. Lower ones are taken for replays."""
+        return max((version.number for version in self._versions()), default=-1) + 1
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key occurs in ``keys``, for which only their buckets are opened."""
-        buckets, live = self._live_parts()
+        """The current rows, or those whose key occurs in ``keys``, for which only their ranges are opened."""
+        live = self._live()
+        layers = [[self._rows_of(version)] for version in live]
         if keys is not None:
-            keys = keys.select(*(F.col(name).cast(self._schema[name].dataType) for name in self._key))
-            if buckets > 1:
-                touched = {bucket for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()}
-                live = {bucket: parts for bucket, parts in live.items() if bucket in touched}
-        return self._current(live.values(), keys).select(self._schema.names)
+            keys = keys.select(*(F.col(name).cast(self._schema[name].dataType) for name in self._key)).distinct()
+            if sum(self._sizes(live)) > self._file_bytes:
+                layers = self._files_holding(live, keys)
+        return self._current(layers, keys).select(self._schema.names)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
-        folder = self._folders()[version]
-        changed = [f"{folder}/{part}" for part in self._parts(folder) if part.endswith("changes")]
-        return self._scan(changed).drop(_VERSION)
+        [name] = (found.name for found in self._versions() if found.number == version)
+        return self._scan([f"{self._path}/{name}/changes"]).drop(_VERSION)
 
     def newer(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """The last row of each key if it is new or sorts after the stored row, which is added as ``stored``."""
@@ -93,70 +99,66 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert the rows, which must differ in their keys, in place of stored rows with the same keys."""
-        buckets, live = self._live_parts()
-        size = sum(self._bytes(parts[0]) for parts in live.values())
-        if not buckets or size > 4 * buckets * BUCKET_BYTES:
-            self._write(version, "restart", self._buckets_for(size), rows, live.values())
+        live = self._live()
+        if len(live) < self._compact_after:
+            self._write(_Version(version, version, "changes"), rows)
         else:
-            due = sorted((parts for parts in live.values() if len(parts) >= self._compact_after), key=len, reverse=True)
-            self._write(version, "update", buckets, rows, due[: math.ceil(buckets / self._compact_after)])
+            sizes = self._sizes(live)
+            oldest = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -1)
+            self._write(_Version(version, live[oldest].since, "snapshot"), rows, live[oldest:])
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._write(version, "restart", self._buckets_for(0), rows, folded=[])
-
-    def _write(self, version: int, kind: str, buckets: int, rows: DataFrame, folded: Collection[list[str]]) -> None:
-        def placed(frame: DataFrame, suffix: str) -> DataFrame:
-            return frame.withColumn("part", F.concat(self._bucket(buckets).cast("string"), F.lit(suffix)))
+        self._write(_Version(version, 0, "changes"), rows)
 
+    def _write(self, version: _Version, rows: DataFrame, folded: Sequence[_Version] = ()) -> None:
         def write(staging: str) -> None:
-            parts = placed(rows.select(*self._schema.names, F.lit(version).cast("bigint").alias(_VERSION)), "-changes")
+            changes = rows.select(*self._schema.names, F.lit(version.number).cast("bigint").alias(_VERSION))
+            write_ranges(changes, self._key, f"{staging}/changes", self._file_bytes)
             if folded:
-                parts = parts.unionByName(placed(self._current(folded), "-snapshot"))
-            gathered = parts.hint("rebalance", "part") if buckets > 1 else parts
-            gathered.sortWithinPartitions("part", *self._key).write.parquet(staging, partitionBy="part")
-            if not entries(self._spark, staging):
-                # Without rows Spark writes no file, and a reader would find no columns.
-                self._scan([]).write.parquet(f"{staging}/part=0-empty")
+                layers = [[folder] for folder in (*map(self._rows_of, folded), f"{staging}/changes")]
+                write_ranges(self._current(layers), self._key, f"{staging}/snapshot", self._file_bytes)
+            manifest = manifest_of(self._scan([f"{staging}/{version.kind}"]), self._key, version.name)
+            manifest.write.parquet(f"{staging}/manifest")
 
-        if version not in self.versions():
-            publish(self._spark, f"{self._path}/{version:010d}-{kind}-{buckets}", write)
+        if version.number >= self.next_version():
+            publish(self._spark, f"{self._path}/{version.name}", write)
 
-    def _current(self, buckets: Collection[list[str]], keys: DataFrame | None = None) -> DataFrame:
-        """The rows of some buckets. Each one's oldest folder, which is its largest, is filtered and never regrouped."""
+    def _current(self, layers: list[list[str]], keys: DataFrame | None = None) -> DataFrame:
+        """The rows in some paths of each version. The oldest, which is the largest, is filtered and never regrouped."""
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys.distinct(), self._key, "left_semi")
+        def wanted(paths: list[str]) -> DataFrame:
+            return self._scan(paths) if keys is None else self._scan(paths).join(keys, self._key, "left_semi")
 
-        rows = wanted(self._scan([parts[0] for parts in buckets]))
-        if later := [part for parts in buckets for part in parts[1:]]:
-            changes = wanted(self._scan(later))
+        rows = wanted(layers[0] if layers else [])
+        if later := [path for paths in layers[1:] for path in paths]:
+            changes = wanted(later)
             rows = rows.join(changes, self._key, "left_anti").unionByName(latest(changes, self._key, [_VERSION]))
         return rows
 
-    def _live_parts(self) -> tuple[int, dict[int, list[str]]]:
-        """The number of buckets, and each bucket's folders from its last snapshot on."""
-        buckets, live, complete = 0, defaultdict(list), set()
-        for folder in reversed(self._folders().values()):
-            _, kind, count = folder.rsplit("-", 2)
-            for part in self._parts(folder):
-                bucket, content = part.removeprefix("part=").split("-")
-                if bucket not in complete and content != "empty":
-                    live[int(bucket)].insert(0, f"{folder}/{part}")
-                if content == "snapshot":
-                    complete.add(bucket)
-            if (buckets := int(count)) == len(complete) or kind == "restart":
-                break
-        return buckets, live
-
-    def _buckets_for(self, size: int) -> int:
-        return max(size, self._expected_bytes) // BUCKET_BYTES + 1
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self._key), buckets)
-
-    def _folders(self) -> dict[int, str]:
-        return {int(name.partition("-")[0]): f"{self._path}/{name}" for name in entries(self._spark, self._path)}
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(StructType([*self._schema, StructField(_VERSION, LongType())])).parquet(*folders)
+    def _files_holding(self, live: list[_Version], keys: DataFrame) -> list[list[str]]:
+        names = [version.name for version in live]
+        manifest = self._spark.read.parquet(*(f"{self._path}/{name}/manifest" for name in names))
+        found = files_holding(manifest, names, keys).collect()
+        return [[f"{self._rows_of(one)}/{file}" for name, file in found if name == one.name] for one in live]
+
+    def _live(self) -> list[_Version]:
+        """The versions that together make the table, oldest first."""
+        live = []
+        for version in reversed(self._versions()):
+            if not live or version.number < live[0].since:
+                live.insert(0, version)
+        return live
+
+    def _versions(self) -> list[_Version]:
+        names = (name.split("-") for name in entries(self._spark, self._path))
+        return [_Version(int(number), int(since), kind) for number, since, kind in names]
+
+    def _sizes(self, versions: list[_Version]) -> list[int]:
+        return [self._bytes(self._rows_of(version)) for version in versions]
+
+    def _rows_of(self, version: _Version) -> str:
+        return f"{self._path}/{version.name}/{version.kind}"
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.schema(StructType([*self._schema, StructField(_VERSION, LongType())])).parquet(*paths)

@@ -9,7 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tiltyard.sinks.filesystem import locate
+from tiltyard.sinks.filesystem import locate, stored_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -55,6 +55,11 @@ def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataF
     return table, observation.get
 
 
+def table_bytes(table: DataFrame) -> int:
+    """The stored size of a table that ``materialize`` returned."""
+    return stored_bytes(table.sparkSession, _own_folders[table])
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Free the tables that this thread materializes inside the block, when the block ends."""

@@ -11,7 +11,6 @@ from tiltyard.operators import decklists, pages, rounds
 from tiltyard.operators.matches import MATCH_FIELDS, sides
 from tiltyard.sinks.filesystem import publish
 from tiltyard.sinks.formats import write_csv
-from tiltyard.sinks.keyed_table import latest
 from tiltyard.sinks.scratch import materialize
 from tiltyard.sources.tables import read_table
 from tiltyard.streaming.run import FILES_PER_BATCH, StreamRun
@@ -67,7 +66,7 @@ def stream_page_ingest(
     Only fetches that beat the stored one are parsed, and their malformed rows are quarantined.
     """
     with StreamRun(spark, "stream_page_ingest", data_dir, output_dir, files_per_batch, every) as run:
-        stored = run.table("rounds", rounds.ROUND, StructType.fromDDL(_ROUNDS), grows_with="round_pages")
+        stored = run.table("rounds", rounds.ROUND, StructType.fromDDL(_ROUNDS))
 
         def ingest(fetched: DataFrame, batch_id: int) -> None:
             arrived = materialize(rounds.with_address(pages.current_fetches(fetched)), spark)
@@ -91,20 +90,20 @@ def stream_decklist_catalogue(
 ) -> DataFrame:
     """Upsert published decklists into the table ``catalogue`` as matches arrive, with the stored deck's length.
 
-    An entry's tournament is that of its greatest ``match_id``, in whatever order the matches arrive.
+    An entry's tournament is that of its greatest ``match_id``, in whatever order the matches arrive. The state store
+    holds that match for every entry, so a batch never reads the catalogue.
     """
-    deck_lengths = decklists.deck_lengths(read_table(spark, data_dir, "deck_lists"))
     with StreamRun(spark, "stream_decklist_catalogue", data_dir, output_dir, files_per_batch, every) as run:
-        catalogue = run.table("catalogue", decklists.ENTRY, StructType.fromDDL(_CATALOGUE), grows_with="match_log")
-        lengths = run.table("deck_lengths", ["decklist_url"], deck_lengths.schema, grows_with="deck_lists")
-        lengths.replace(lengths.next_version(), deck_lengths)
+        catalogue = run.table("catalogue", decklists.ENTRY, StructType.fromDDL(_CATALOGUE))
+        lengths = run.derived_table("deck_lengths", ["decklist_url"], "deck_lists", decklists.deck_lengths)
 
-        def upsert(entries: DataFrame, batch_id: int) -> None:
-            arrived = materialize(latest(entries, decklists.ENTRY, ["last_match_id"]), spark)
-            newer = catalogue.newer(arrived, ["last_match_id"])
-            catalogue.upsert(batch_id, decklists.with_card_lines(newer, lengths.read(arrived)))
+        def upsert(changed: DataFrame, batch_id: int) -> None:
+            changed = materialize(changed, spark)
+            catalogue.upsert(batch_id, decklists.with_card_lines(changed, lengths.read(changed)))
 
         published = decklists.published(sides(run.read("match_log")))
-        entries = published.select(*decklists.ENTRY, F.col("match_id").alias("last_match_id"), "tournament")
+        entries = published.groupBy(*decklists.ENTRY).agg(
+            F.max("match_id").alias("last_match_id"), F.max_by("tournament", "match_id").alias("tournament")
+        )
         run.for_each_batch("catalogue", entries, upsert)
     return catalogue.read()

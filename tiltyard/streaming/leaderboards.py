@@ -2,24 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tiltyard.operators import matches as m
 from tiltyard.operators import stats
-from tiltyard.operators.ranking import top
-from tiltyard.sinks.scratch import materialize
+from tiltyard.streaming.form import running_form
 from tiltyard.streaming.ingest import first_deliveries
 from tiltyard.streaming.run import FILES_PER_BATCH, StreamRun
 
-FORM_LENGTH = 10
 # Spark counts windows from 1 January 1970, a Thursday; four days later they start on Mondays.
 FOUR_WEEKS_FROM_MONDAY = {"windowDuration": "28 days", "slideDuration": "7 days", "startTime": "4 days"}
 
-_FORM = (
-    "player string, match_count bigint, "
-    "recent array<struct<played_at: timestamp, match_id: bigint, hero: string, result: string>>"
-)
-
 
 def stream_hero_stats(
     spark: SparkSession,
@@ -67,31 +59,7 @@ def stream_player_form(
 ) -> DataFrame:
     """Every player's last ten results and latest hero, kept in the table ``form`` over an unordered stream."""
     with StreamRun(spark, "stream_player_form", data_dir, output_dir, files_per_batch, every) as run:
-        form = run.table("form", ["player"], StructType.fromDDL(_FORM), grows_with="match_log")
-
-        def update(matches: DataFrame, batch_id: int) -> None:
-            arrived = m.sides(materialize(matches, spark))
-            form.upsert(batch_id, advance_form(form.read(arrived), arrived))
-
         rated = m.decided(m.between_two_players(run.read("match_log"))).where("played_at IS NOT NULL")
-        run.for_each_batch("form", first_deliveries(rated.select("match_id", "played_at", *m.NAMES, *m.HEROES)), update)
-    return form.read().selectExpr(
-        "player",
-        "match_count",
-        "array_join(recent.result, '') AS form",
-        "element_at(recent, -1).hero AS last_hero",
-        "element_at(recent, -1).played_at AS last_played_at",
-    )
-
-
-def advance_form(stored: DataFrame, new_sides: DataFrame) -> DataFrame:
-    """Merge new sides into the stored rows of their players. Each task passes on only a player's last ten."""
-    results = new_sides.selectExpr("player", "played_at", "match_id", "hero", "IF(win = 1, 'W', 'L') AS result")
-    known = results.unionByName(stored.select("player", F.inline("recent")))
-    recent = (
-        top(known, FORM_LENGTH, [F.desc("played_at"), F.desc("match_id")], by=["player"])
-        .groupBy("player")
-        .agg(F.sort_array(F.collect_list(F.struct("played_at", "match_id", "hero", "result"))).alias("recent"))
-    )
-    counts = results.selectExpr("player", "1L AS match_count").unionByName(stored.select("player", "match_count"))
-    return counts.groupBy("player").agg(F.sum("match_count").alias("match_count")).join(recent, "player")
+        matches = first_deliveries(rated.select("match_id", "played_at", *m.NAMES, *m.HEROES))
+        form = run.keep_current("form", running_form(m.sides(matches)), ["player"])
+    return form.read()

@@ -2,15 +2,16 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tiltyard.sinks.filesystem import stored_bytes
+from tiltyard.sinks.filesystem import when_changed
 from tiltyard.sinks.keyed_table import KeyedTable
 from tiltyard.sinks.scratch import scratch_path, temporary_tables
-from tiltyard.sources.tables import stream_table, table_path
+from tiltyard.sources.tables import read_table, stream_table, table_path
 
 FILES_PER_BATCH = 1_000
 SECONDS_BETWEEN_CHECKS = 5
@@ -60,10 +61,19 @@ class StreamRun:
         """One of the input tables as a stream."""
         return stream_table(self._spark, self._data_dir, table, self._files_per_batch)
 
-    def table(self, name: str, key: Sequence[str], schema: StructType, grows_with: str | None = None) -> KeyedTable:
-        """A keyed table in the output folder, which starts with as many buckets as suit the named input table."""
-        size = stored_bytes(self._spark, table_path(self._data_dir, grows_with)) if grows_with else 0
-        return KeyedTable(self._spark, f"{self.folder}/{name}", key, schema, size)
+    def table(self, name: str, key: Sequence[str], schema: StructType) -> KeyedTable:
+        """A keyed table in the output folder."""
+        return KeyedTable(self._spark, f"{self.folder}/{name}", key, schema)
+
+    def derived_table(
+        self, name: str, key: Sequence[str], source: str, derive: Callable[[DataFrame], DataFrame]
+    ) -> KeyedTable:
+        """A keyed table made from a fixed input table. A later run makes it anew only if that input has changed."""
+        rows = derive(read_table(self._spark, self._data_dir, source))
+        table = self.table(name, key, rows.schema)
+        rebuild = partial(table.replace, table.next_version(), rows)
+        when_changed(self._spark, table_path(self._data_dir, source), f"{self.folder}/_run/{name}", rebuild)
+        return table
 
     def append(self, name: str, stream: DataFrame) -> Callable[[], DataFrame]:
         """Append the stream to a Parquet table exactly once. Returns a function that reads the table."""
@@ -85,7 +95,7 @@ class StreamRun:
         table = self.table(name, key, aggregate.schema)
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
-            if batch_id in table.versions():
+            if batch_id < table.next_version():
                 # The batch is stored already, but it must still run for Spark to commit its state.
                 changed.write.format("noop").mode("append").save()
             else:
