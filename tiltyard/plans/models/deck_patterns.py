@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tiltyard.functions.dates import DEFAULT_HOLDOUT_START, utc_midnight
 from tiltyard.models import archetypes, card_sets, deck_lineage, deck_similarity, hero_recognition
+from tiltyard.models import deck_completion as completion
 from tiltyard.operators import cards
+from tiltyard.operators.decklists import Choice
+from tiltyard.operators.matches import sides
 from tiltyard.operators.skew import join_bulky
 from tiltyard.plans.run import JobRun
 from tiltyard.sinks.formats import write_json
@@ -63,3 +66,38 @@ def hero_from_deck(
         known = hero_recognition.sole_heroes(log)
         run.export("reports/holdout_accuracy", hero_recognition.accuracy(predictions, known))
     return predictions.select("decklist_url", F.size("cards").alias("card_count"), "predicted_hero")
+
+
+def deck_completion(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    holdout_start: date = DEFAULT_HOLDOUT_START,
+    own_cards: Choice = None,
+) -> DataFrame:
+    """Learn from published decks which cards belong together, and suggest five to complete an unfinished deck.
+
+    Trains on the decks played before a day and stores the ``model``. From each other deck one main card is hidden, and
+    ``reports/holdout_hit_rate`` tells how often it is suggested. Returns those suggestions, or the ones for a deck of
+    ``own_cards``. ``complete_decks`` serves whole tables of decks from the stored model.
+    """
+    with JobRun(spark, "deck_completion", data_dir, output_dir, holdout_start=holdout_start) as run:
+        early = sides(run.read("match_log").where(F.col("played_at") < utc_midnight(holdout_start)))
+        played = early.select("decklist_url").distinct().withColumn("is_training", F.lit(True))
+        decks = completion.usable_decks(run.read("deck_lists")).join(played, "decklist_url", "left")
+        decks = run.store("steps/decks", decks)
+        model = run.store_result("model", completion.fit, decks.where("is_training"))
+        trials = completion.hide_one_card(decks.where("is_training IS NULL"))
+        suggestions = run.store_result("suggestions", completion.suggest, model, trials)
+        run.export("reports/holdout_hit_rate", completion.hit_rate(trials, suggestions))
+    if own_cards is not None:
+        own = spark.createDataFrame([("", list(own_cards))], "decklist_url string, cards array<string>")
+        return completion.suggest(model, own).drop("decklist_url").orderBy("place")
+    return suggestions.join(trials, "decklist_url").select("decklist_url", "place", "card", "hidden_card")
+
+
+def complete_decks(
+    spark: SparkSession, output_dir: str, unfinished: DataFrame, count: int = completion.SUGGESTIONS
+) -> DataFrame:
+    """Suggestions by the model in ``deck_completion``'s folder, for each ``decklist_url`` with its names of ``cards``."""
+    return completion.suggest(spark.read.parquet(f"{output_dir}/model"), unfinished, count)
