@@ -122,14 +122,16 @@ def test_decklist_choices_default_to_all(spark, awkward):
     assert decks.decklist_filter(spark, awkward, heroes=[]).isEmpty()
 
 
-def test_a_bracket_ends_where_the_winners_are_not_the_next_players(spark, tmp_path):
-    def tournament(number: int, *played: str) -> list[dict]:
-        pairs = [(round_num, pair) for round_num, pairs in enumerate(played, 1) for pair in pairs.split()]
-        return [
-            match(100 * number + at, pair[0], pair[1], pair[2:] or None, tournament_id=number, round_num=round_num)
-            for at, (round_num, pair) in enumerate(pairs)
-        ]
+def tournament(number: int, *played: str) -> list[dict]:
+    """Each round's matches, written as the letters of the two players and then of the winner."""
+    pairs = [(round_num, pair) for round_num, pairs in enumerate(played, 1) for pair in pairs.split()]
+    return [
+        match(100 * number + at, pair[0], pair[1], pair[2:] or None, tournament_id=number, round_num=round_num)
+        for at, (round_num, pair) in enumerate(pairs)
+    ]
+
 
+def test_a_bracket_ends_where_the_winners_are_not_the_next_players(spark, tmp_path):
     log = [
         *tournament(1, "ABA CDC EFE GHG", "ACC EGE", "CE"),
         *tournament(2, "ABA CDC EFE GHH", "ACC EGE", "CEE"),
@@ -150,6 +152,25 @@ def test_a_bracket_ends_where_the_winners_are_not_the_next_players(spark, tmp_pa
     assert_same_rows(found, run_sql(data_dir, sql.KNOCKOUT_BRACKETS))
 
 
+def test_cut_chances_count_byes_dropouts_and_missing_rounds_and_keep_formats_apart(spark, tmp_path):
+    log = [
+        *tournament(1, "ABA CDC", "ACA BE DDD", "AEA CBC", "ACC"),
+        match(150, "E", "None", "E", tournament_id=1),
+        *tournament(2, "", "ABB EFE", "ABA CDC", "ACA"),
+        *tournament(3, "ABA CDD", "ABA CDC", "ACA"),
+        *tournament(4, "ABA CDC", "ACA BDB"),
+    ]
+    data_dir = write_tables(tmp_path, match_log=log * 2)
+    found = tournaments.cut_chances(spark, data_dir)
+
+    assert sorted(map(tuple, found.collect())) == [
+        *[(1, 4, 1, 0, 2, 2, 1), (1, 4, 1, 1, 2, 2, 1)],
+        *[(2, 4, 1, 0, 2, 1, 1 / 2), (2, 4, 1, 1, 3, 3, 1)],
+        *[(2, 4, 2, 0, 3, 2, 2 / 3), (2, 4, 2, 1, 5, 3, 3 / 5), (2, 4, 2, 2, 1, 1, 1)],
+    ]
+    assert_same_rows(found, run_sql(data_dir, sql.CUT_CHANCES))
+
+
 def test_a_scouted_deck_is_picked_after_the_choice_and_can_be_fetched(spark, tmp_path):
     log = [match(1, p1_deck="old"), match(2, p1_deck="new", p2_deck="lost", tournament="Cup 2031")]
     data_dir = write_tables(tmp_path, match_log=log, deck_lists=[deck("old", "x"), deck("new", "yy")])

@@ -108,6 +108,7 @@ def test_history_is_the_same_for_hot_and_ordinary_keys(spark, strictly_earlier):
         "tournament_aggregate_job",
         "player_win_graph_rank",
         "player_name_variants",
+        "archive_cleaning_job",
     ],
 )
 def test_results_do_not_change_when_keys_count_as_hot_and_nothing_is_broadcast(

@@ -184,6 +184,9 @@ EXPECTED = {
         *[(1, 1, 1, 4, "Ann", "Ash", "a1", 3), (1, 2, 1, 4, "Cy", "Ash", None, 3)],
         (1, 3, 2, 2, "Cy", "Ash", "a2", None),
     ),
+    "cut_chances": (
+        "swiss_rounds int, cut_size long, round_num int, wins long, standings long, made_cut long, chance double",
+    ),
     "match_log_audit": (
         "tournament_id long, match_count long, repeated_rows long, byes long, no_winner long, unknown_winner long, "
         "self_matches long, undated long, double_booked long, missing_rounds long",
@@ -238,6 +241,10 @@ EXPECTED = {
         f"{MATCH}, rescrape_id long",
         *[(*whole(row), row.get("rescrape_id")) for row in (*LOG[1:4], RESCRAPES[0], LOG[5], RESCRAPES[2])],
     ),
+    "archive_cleaning_job": (
+        f"{MATCH}, repaired boolean",
+        *[(*whole(row), False) for row in (*LOG[1:4], RESCRAPES[0], LOG[5], RESCRAPES[2])],
+    ),
     "incremental_matchups": (
         f"{PAIR}, {RECORD}",
         *[("Ash", "Birch", 2, 2, 4, 50), ("Birch", "Ash", 2, 2, 4, 50), *BYE_AND_MIRROR],

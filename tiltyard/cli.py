@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiltyard.operators.decklists import Choice
 from tiltyard.operators.rounds import OnMalformed
 from tiltyard.plans import importing
-from tiltyard.plans.archive import corrections, decks, heroes, players, results, tournaments
+from tiltyard.plans.archive import cleaning, corrections, decks, heroes, players, results, tournaments
 from tiltyard.plans.crawl import calendars, extraction, fetching, lists, monitoring, refreshing, reports
 from tiltyard.plans.models import deck_patterns, hero_ratings, player_ratings
 from tiltyard.plans.sheets import hero_sheets, matchup_sheets
@@ -25,7 +25,7 @@ from tiltyard.streaming import alerts, ingest, leaderboards
 JOB_MODULES = (
     *(importing, fetching, monitoring, extraction, reports, refreshing, lists, calendars),
     *(hero_sheets, matchup_sheets),
-    *(results, heroes, players, tournaments, decks, corrections),
+    *(results, heroes, players, tournaments, decks, corrections, cleaning),
     *(player_ratings, hero_ratings, deck_patterns),
     *(ingest, leaderboards, alerts),
 )
@@ -53,6 +53,7 @@ _OPTION_HELP = {
     "holdout_start": "learn from the matches before this day and test on the rest",
     "tournaments": "only these tournaments: titles for the archive, results links for the crawl",
     "heroes": "only these heroes",
+    "own_cards": "the cards of an unfinished deck",
     "season": "only tournaments whose title ends in this text",
     "since": "when the refresh began, in UTC unless a zone is given; give it again to resume",
     "stale_before": "fetch again what was last fetched before this moment",

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAIN_SECTION_PREFIX = "Pitch"
+HERO_SECTION = "Hero/Equipment"
 
 
 def named_entries(entries: Column) -> Column:
@@ -26,6 +27,11 @@ def main_cards(entries: Column) -> Column:
     return all_cards(main_entries(entries))
 
 
+def hero_and_equipment(entries: Column) -> Column:
+    """The distinct card names of the section that holds the hero's own card, sorted."""
+    return all_cards(F.filter(entries, lambda entry: entry["section"] == HERO_SECTION))
+
+
 def copies_by_card(entries: Column) -> Column:
     """A map from each card name to the sum of its entries' copies."""
 

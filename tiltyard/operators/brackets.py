@@ -47,6 +47,37 @@ def bracket_matches(log: DataFrame) -> DataFrame:
     )
 
 
+def cut_chances(log: DataFrame) -> DataFrame:
+    """How many ``standings`` had so many ``wins`` after a round before the bracket, and how many of them ``made_cut``.
+
+    Tournaments are pooled by format: their ``swiss_rounds`` and the ``cut_size`` of their bracket. A player has a
+    standing after each round in which they have a match, byes included, even if they drop out later.
+    """
+    formats = bracket_matches(log).groupBy("tournament_id").agg(
+        F.min("round_num").alias("cut_round"), F.max("stage").alias("cut_size")
+    )
+    matches = m.once_each(lookup(log, formats, "tournament_id"), *formats.columns, "round_num", *m.NAMES)
+    # The whole bracket counts as one round, so a player's last round tells whether they reached it.
+    rounds = (
+        m.sides(matches)
+        .where(F.col("player") != m.BYE)
+        .groupBy(*formats.columns, "player", F.least("round_num", "cut_round").alias("round_num"))
+        .agg(F.sum("win").alias("wins"))
+    )
+    entry = Window.partitionBy("tournament_id", "player")
+    record = {
+        "wins": F.sum("wins").over(entry.orderBy("round_num")),
+        "made_cut": F.max("round_num").over(entry) == F.col("cut_round"),
+    }
+    return (
+        rounds.withColumns(record)
+        .where("round_num < cut_round")
+        .groupBy((F.col("cut_round") - 1).alias("swiss_rounds"), "cut_size", "round_num", "wins")
+        .agg(F.count("*").alias("standings"), F.count_if("made_cut").alias("made_cut"))
+        .withColumn("chance", F.col("made_cut") / F.col("standings"))
+    )
+
+
 def _halving_rounds(log: DataFrame) -> DataFrame:
     """The rounds ``depth`` before a one-match last round that hold two to the power of ``depth`` matches."""
     sizes = m.once_each(log, *_ROUND).groupBy(_ROUND).count()

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiltyard.functions.cards import HERO_SECTION
 from tiltyard.functions.markup import ROOT, Page
 from tiltyard.functions.text import strip
 from tiltyard.operators import pages
 
 # The headings of a deck page's tables, and the names of the sections they hold.
-HERO_SECTION = "Hero/Equipment"
 SECTIONS = {
     "Hero / Weapon / Equipment": HERO_SECTION,
     "Pitch 0": "Pitch 0",

@@ -9,6 +9,8 @@ from tiltyard.operators.skew import HotKeys, lookup, with_history
 from tiltyard.operators.stats import MATCHUP
 from tiltyard.sinks.scratch import materialize
 
+NAME_KEY = ["spelling", "other_scripts"]
+
 
 def head_to_head(log: DataFrame) -> DataFrame:
     """The lifetime record of every two players who have met; ``player_a`` sorts first."""
@@ -70,9 +72,14 @@ def matchup_gaps(log: DataFrame) -> DataFrame:
 def name_variants(log: DataFrame) -> DataFrame:
     """The names that are spelled almost like another, with their ``sides`` and the group's ``usual_name``."""
     names = m.sides(log).where(F.col("player") != m.BYE).groupBy("player").agg(F.count("*").alias("sides"))
-    keys = {"spelling": loose_spelling(F.col("player")), "other_scripts": outside_accented_scripts(F.col("player"))}
-    spelled = names.withColumns(keys).where(F.col("player").rlike(r"[\p{L}\p{N}]"))
-    groups = spelled.groupBy(*keys).agg(
+    spelled = with_name_key(names)
+    groups = spelled.groupBy(NAME_KEY).agg(
         F.min_by("player", F.struct(-F.col("sides"), "player")).alias("usual_name"), F.count("*").alias("variants")
     )
-    return lookup(spelled, groups.where("variants > 1"), list(keys)).drop(*keys)
+    return lookup(spelled, groups.where("variants > 1"), NAME_KEY).drop(*NAME_KEY)
+
+
+def with_name_key(names: DataFrame) -> DataFrame:
+    """The ``player``s with a letter or digit, and a ``NAME_KEY`` that ignores case, spacing, accents and punctuation."""
+    key = (loose_spelling(F.col("player")), outside_accented_scripts(F.col("player")))
+    return names.where(F.col("player").rlike(r"[\p{L}\p{N}]")).withColumns(dict(zip(NAME_KEY, key)))

@@ -314,3 +314,55 @@ MATCH_UPSERT = """
     QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY scraped_at DESC, rescrape_id DESC NULLS LAST) = 1"""
 
 INCREMENTAL_MATCHUPS = _records("hero, opponent_hero", sides_of(f"({MATCH_UPSERT})"))
+
+CUT_CHANCES = f"""
+    WITH bracket AS ({KNOCKOUT_BRACKETS}),
+    all_sides AS {SIDES_ONCE},
+    formats AS (
+        SELECT tournament_id, min(round_num) - 1 AS swiss_rounds, max(stage) AS cut_size FROM bracket GROUP BY 1),
+    standings AS (
+        SELECT DISTINCT tournament_id, swiss_rounds, cut_size, round_num, player
+        FROM all_sides JOIN formats USING (tournament_id) WHERE round_num <= swiss_rounds AND player != 'None'),
+    records AS (
+        SELECT standings.*, sum(win) FILTER (own.round_num <= standings.round_num)::BIGINT AS wins,
+               bool_or(match_id IN (SELECT match_id FROM bracket)) AS is_in_bracket
+        FROM standings JOIN all_sides AS own USING (tournament_id, player) GROUP BY ALL)
+    SELECT swiss_rounds, cut_size, round_num, wins, count(*) AS standings,
+           count(*) FILTER (is_in_bracket) AS made_cut, avg(is_in_bracket::INT) AS chance
+    FROM records GROUP BY ALL"""
+
+# Unlike the job, this takes every mark for an accent, which is right for the Latin, Greek and Cyrillic scripts only.
+_NAME_KEY = r"regexp_replace(lower(strip_accents(player)), '[^\p{L}\p{N}]', '', 'g')"
+
+
+def _main_spellings(column: str, key: str, wanted: str) -> str:
+    return f"""(
+        SELECT {column}, first({column}) OVER (PARTITION BY {key} ORDER BY matches DESC, {column}) AS main_{column}
+        FROM (SELECT {column}, count(DISTINCT match_id) AS matches FROM seats WHERE {wanted} GROUP BY 1))"""
+
+
+ARCHIVE_CLEANING_JOB = f"""
+    WITH corrected AS (SELECT * EXCLUDE (rescrape_id) FROM ({MATCH_UPSERT})),
+    seats AS {sides_of("corrected")},
+    names AS {_main_spellings("player", _NAME_KEY, f"player != 'None' AND {_NAME_KEY} != ''")},
+    heroes AS {_main_spellings("hero", "lower(hero)", "hero != ''")},
+    merged_names AS (
+        SELECT * FROM names WHERE main_player NOT IN (
+            SELECT main_player FROM seats JOIN names USING (player)
+            GROUP BY main_player, tournament_id, round_num HAVING count(DISTINCT player) > 1)),
+    deck_heroes AS (
+        SELECT decklist_url, min(card) AS deck_hero
+        FROM (SELECT decklist_url, unnest(cards, recursive := true) FROM deck_lists)
+        WHERE section = 'Hero/Equipment' AND card IN (SELECT main_hero FROM heroes)
+        GROUP BY 1 HAVING count(DISTINCT card) = 1),
+    mended AS (
+        SELECT match_id, side, win, coalesce(main_player, player) AS name, coalesce(main_hero, deck_hero, '') AS hero
+        FROM seats LEFT JOIN merged_names USING (player) LEFT JOIN heroes USING (hero)
+        LEFT JOIN deck_heroes USING (decklist_url)),
+    repaired AS (
+        SELECT corrected.* REPLACE (
+            one.name AS p1_name, one.hero AS p1_hero, two.name AS p2_name, two.hero AS p2_hero,
+            CASE WHEN one.win = 1 THEN one.name WHEN two.win = 1 THEN two.name END AS winner)
+        FROM corrected JOIN mended AS one USING (match_id) JOIN mended AS two USING (match_id)
+        WHERE one.side = 1 AND two.side = 2)
+    SELECT *, match_id IN (SELECT match_id FROM (FROM repaired EXCEPT FROM corrected)) AS repaired FROM repaired"""

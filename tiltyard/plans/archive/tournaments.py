@@ -62,6 +62,11 @@ def knockout_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     return brackets.bracket_matches(read_table(spark, data_dir, "match_log"))
 
 
+def cut_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which record a player needs: how often so many wins after each round led into the bracket, by format."""
+    return brackets.cut_chances(read_table(spark, data_dir, "match_log"))
+
+
 def match_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each tournament for the faults that distort win rates."""
     return tournaments.audit(read_table(spark, data_dir, "match_log"))
