@@ -17,7 +17,7 @@ from tiltyard.cli import jobs
 from tiltyard.operators import matrices, ranking, rounds, skew
 from tiltyard.plans.archive import heroes, players, sql, tournaments
 from tiltyard.sinks.formats import write_csv
-from tiltyard.sinks.scratch import materialize_and_measure
+from tiltyard.sinks.scratch import materialize, materialize_and_measure
 from tiltyard.sources.tables import read_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -100,6 +100,21 @@ def test_history_is_the_same_for_hot_and_ordinary_keys(spark, strictly_earlier):
     )
 
 
+@pytest.mark.parametrize("strictly_earlier", [True, False])
+def test_a_hot_key_is_split_even_if_its_rows_share_two_midnights(spark, monkeypatch, strictly_earlier):
+    frame = spark.range(4_000).selectExpr("'hot' AS key", "timestamp_seconds(id div 3000 * 86400) AS at", "id", "1 AS one")
+    stored = []
+    monkeypatch.setattr(skew, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    hot = skew.HotKeys.of(frame, ["key"], rows_per_shard=100)
+
+    history = skew.with_history(frame, hot, "at", ["id"], {}, {"before": "one"}, strictly_earlier)
+
+    expected = [0] * 3_000 + [3_000] * 1_000 if strictly_earlier else list(range(4_000))
+    assert [row.before for row in history.orderBy("id").collect()] == expected
+    [ranged] = (table for table in stored if "_range" in table.columns)
+    assert ranged.groupBy("_range").count().agg(F.max("count")).first()[0] < 1_500
+
+
 @pytest.mark.parametrize(
     "name",
     [

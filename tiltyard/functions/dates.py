@@ -12,7 +12,6 @@ DEFAULT_AS_OF = date(2025, 7, 1)
 # By default models learn from the matches before this day and are judged on the rest.
 DEFAULT_HOLDOUT_START = date(2025, 1, 1)
 
-SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 # English month names, as in calendar headings; event dates use their first three letters.

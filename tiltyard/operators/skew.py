@@ -1,17 +1,20 @@
 """Joins and running totals for data in which one key may hold a large share of all rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tiltyard.functions.dates import SECONDS_PER_HOUR, period_number
 from tiltyard.sinks.scratch import materialize
 
 ROWS_PER_SHARD = 50_000
 MAX_HOT_KEYS = 10_000
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
+
+# For each of some columns, whether its values are merged by ``sum`` or by ``max``.
+Merges = Mapping[str, Callable[[str], Column]]
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
@@ -114,31 +117,48 @@ def with_history(
     the same instant do not count for each other. ``previous`` maps new columns to columns taken from the
     last earlier row, and ``totals`` maps new columns to columns summed over all earlier rows.
 
-    The window of a hot key spans a single hour, and a second window carries one summary per hour forward.
+    A hot key's rows are cut into ranges by a sample, so they spread evenly even if most of them share one instant.
     """
-    hour = F.when(hot.is_hot(), period_number(F.col(instant), SECONDS_PER_HOUR)) if hot.shards else F.lit(0)
-    rows, block = rows.withColumn("_hour", hour), [*hot.key, "_hour"]
-    earlier = (Window.unboundedPreceding, -1)
+    values = {name: F.col(source) for name, source in totals.items()}
+    values |= {name: F.struct(instant, *ties, F.col(source).alias("value")) for name, source in previous.items()}
+    merges = dict.fromkeys(totals, F.sum) | dict.fromkeys(previous, F.max)
+    key, rows = list(hot.key), (materialize(rows) if hot.shards else rows).withColumns(values)
     if strictly_earlier:
-        in_block = Window.partitionBy(block).orderBy(F.unix_micros(instant)).rangeBetween(*earlier)
+        earlier = Window.partitionBy(key).orderBy(F.unix_micros(instant)).rangeBetween(*_ALL_BEFORE)
     else:
-        in_block = Window.partitionBy(block).orderBy(instant, *ties).rowsBetween(*earlier)
-
-    measures = {name: (F.sum, F.col(source)) for name, source in totals.items()}
-    for name, source in previous.items():
-        measures[name] = (F.max, F.struct(instant, *ties, F.col(source).alias("value")))
-    parts = {name: [merge(value).over(in_block)] for name, (merge, value) in measures.items()}
-    if hot.shards:
-        over_hours = Window.partitionBy(*hot.key).orderBy("_hour").rowsBetween(*earlier)
-        carried = (
-            rows.where(hot.is_hot())
-            .groupBy(block)
-            .agg(*[merge(value).alias(name) for name, (merge, value) in measures.items()])
-            .withColumns({name: merge(name).over(over_hours) for name, (merge, _) in measures.items()})
-        )
-        rows = rows.join(carried, block, "left")
-        parts = {name: [*local, F.col(name)] for name, local in parts.items()}
-
-    history = {name: sum(F.coalesce(part, F.lit(0)) for part in parts[name]) for name in totals}
-    history |= {name: F.coalesce(*parts[name])["value"] for name in previous}
-    return rows.withColumns(history).drop("_hour")
+        earlier = Window.partitionBy(key).orderBy(instant, *ties).rowsBetween(*_ALL_BEFORE)
+
+    merged = _merge_over(rows.where(~hot.is_hot()) if hot.shards else rows, merges, earlier)
+    if hot.shards and strictly_earlier:
+        instants = _merge_by(rows.where(hot.is_hot()), merges, [*key, instant])
+        before = _merge_earlier_by_ranges(instants, merges, key, [instant])
+        merged = merged.unionByName(lookup(rows.where(hot.is_hot()).drop(*merges), before, [*key, instant]))
+    elif hot.shards:
+        merged = merged.unionByName(_merge_earlier_by_ranges(rows.where(hot.is_hot()), merges, key, [instant, *ties]))
+
+    history = {name: F.coalesce(name, F.lit(0)) for name in totals} | {name: F.col(name)["value"] for name in previous}
+    return merged.withColumns(history)
+
+
+def _merge_earlier_by_ranges(rows: DataFrame, merges: Merges, key: list[str], order: list[str]) -> DataFrame:
+    """Merge the rows before each row of a key: those in its own range, and one summary of every earlier range."""
+    ranges = rows.repartitionByRange(shuffle_partitions(rows), *key, *order)
+    ranged, block = materialize(ranges.withColumn("_range", F.spark_partition_id())), [*key, "_range"]
+    within = _merge_over(ranged, merges, Window.partitionBy(block).orderBy(order).rowsBetween(*_ALL_BEFORE))
+    over_ranges = Window.partitionBy(key).orderBy("_range").rowsBetween(*_ALL_BEFORE)
+    carried = _merge_over(_merge_by(ranged, merges, block), merges, over_ranges)
+    joined = within.join(carried.select(*block, F.struct(*merges).alias("_carried")), block)
+
+    def combined(name: str) -> Column:
+        own, before = F.col(name), F.col("_carried")[name]
+        return F.coalesce(own + before, own, before) if merges[name] is F.sum else F.greatest(own, before)
+
+    return joined.withColumns({name: combined(name) for name in merges}).drop("_range", "_carried")
+
+
+def _merge_over(rows: DataFrame, merges: Merges, window: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: merge(name).over(window) for name, merge in merges.items()})
+
+
+def _merge_by(rows: DataFrame, merges: Merges, group: list[str]) -> DataFrame:
+    return rows.groupBy(group).agg(*(merge(name).alias(name) for name, merge in merges.items()))
