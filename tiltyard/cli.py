@@ -16,14 +16,14 @@ from tiltyard.operators.decklists import Choice
 from tiltyard.operators.rounds import OnMalformed
 from tiltyard.plans import importing
 from tiltyard.plans.archive import cleaning, corrections, decks, heroes, players, results, tournaments
-from tiltyard.plans.crawl import calendars, extraction, fetching, lists, monitoring, refreshing, reports
+from tiltyard.plans.crawl import calendars, extraction, fetching, handouts, lists, monitoring, refreshing, reports
 from tiltyard.plans.models import deck_patterns, hero_ratings, player_ratings
 from tiltyard.plans.sheets import hero_sheets, matchup_sheets
 from tiltyard.sinks.formats import write_csv, write_json, write_parquet
 from tiltyard.streaming import alerts, ingest, leaderboards
 
 JOB_MODULES = (
-    *(importing, fetching, monitoring, extraction, reports, refreshing, lists, calendars),
+    *(importing, fetching, monitoring, extraction, reports, handouts, refreshing, lists, calendars),
     *(hero_sheets, matchup_sheets),
     *(results, heroes, players, tournaments, decks, corrections, cleaning),
     *(player_ratings, hero_ratings, deck_patterns),

@@ -36,22 +36,30 @@ class ResultTables:
             player_details=m.player_details(matches),
         )
 
-    def files(self) -> Iterator[tuple[str, DataFrame]]:
-        """Each table under its file name and with its headers."""
-        for name, table, layout in (
+    def layouts(self) -> list[tuple[str, DataFrame, headers.Layout]]:
+        """Each table with its file name and the layout of its columns."""
+        return [
             ("1_match_results", self.match_results, headers.MATCH_RESULTS),
             ("2_player_stats", self.player_stats, headers.PLAYER_STATS),
             ("3_hero_stats", self.hero_stats, headers.HERO_STATS),
             ("4_hero_matchups", self.hero_matchups, headers.HERO_MATCHUPS),
             ("5_player_details", self.player_details, headers.PLAYER_DETAILS),
-        ):
-            yield name, headers.with_headers(table, layout, *self.by)
+        ]
+
+    def files(self) -> Iterator[tuple[str, DataFrame]]:
+        """Each table under its file name and with its headers."""
+        return ((name, headers.with_headers(table, layout, *self.by)) for name, table, layout in self.layouts())
+
+
+def decklist_entries(matches: DataFrame) -> DataFrame:
+    """Each tournament's distinct entries of a player with a hero and, if it was published, a deck."""
+    entry = ["player AS player_name", "hero", "decklist_url", "tournament", "tournament_url"]
+    return m.sides(matches).selectExpr(*entry).distinct()
 
 
 def export_results(run: JobRun, matches: DataFrame) -> ResultTables:
     """Write the five tables and the distinct decklist entries of every tournament as CSV."""
-    entry = ["player AS player_name", "hero", "decklist_url", "tournament", "tournament_url"]
-    run.export("decklists", m.sides(matches).selectExpr(*entry).distinct())
+    run.export("decklists", decklist_entries(matches))
     tables = ResultTables.of(run, matches, PER_TOURNAMENT)
     for name, table in tables.files():
         run.export(name, table)

@@ -58,20 +58,22 @@ class JobRun:
 
     def store(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table now and return the stored rows, for later steps to build on."""
-        path = f"{self._folder}/{name}"
-        publish(self._spark, path, frame.write.parquet)
-        return self._spark.read.schema(frame.schema).parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(self.write(name, frame.write.parquet))
 
     def store_result(self, name: str, compute: Callable[..., DataFrame], *arguments) -> DataFrame:
         """Like ``store``, for a step that works as soon as it is called, such as training. A rerun skips the call."""
 
-        def write(staging: str) -> None:
+        def fill(staging: str) -> None:
             with temporary_tables(self._spark):
                 compute(*arguments).write.parquet(staging)
 
+        return self._spark.read.parquet(self.write(name, fill))
+
+    def write(self, name: str, fill: Callable[[str], None]) -> str:
+        """Have a function fill an output folder now, unless an earlier run has. Returns the folder's path."""
         path = f"{self._folder}/{name}"
-        publish(self._spark, path, write)
-        return self._spark.read.parquet(path)
+        publish(self._spark, path, fill)
+        return path
 
     def export(self, name: str, frame: DataFrame, writer: Writer = write_csv) -> None:
         """Write an output that no later step reads, side by side with the job's other work."""
