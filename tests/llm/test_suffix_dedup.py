@@ -4,12 +4,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.samples import bag, documents, odd_rows, prose, supplied
+from tests.llm.samples import bag, documents, odd_rows, prose, supplied, with_bytes
 from tiltyard.llm import queries
+from tiltyard.llm.suffix_buckets import deal_into_buckets, read_buckets
 from tiltyard.llm.suffix_dedup import remove_repeats
 from tiltyard.llm.suffix_sort import multikey_quicksort
 
@@ -26,8 +28,8 @@ def brute_force(rows, size):
         yield doc_id, len(text), spans, bytes(byte for byte, gone in zip(text, covered) if not gone)
 
 
-def assert_exact(spark, rows, size, bucket_bytes):
-    result = remove_repeats(documents(spark, rows), size, bucket_bytes).collect()
+def assert_exact(spark, rows, size, bucket_bytes, ranges=None):
+    result = remove_repeats(documents(spark, rows), size, bucket_bytes, ranges).collect()
     found = bag((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in result)
     assert found == bag(brute_force(rows, size))
 
@@ -78,6 +80,52 @@ def test_texts_full_of_chance_repeats(spark, size):
     assert_exact(spark, rows, size, bucket_bytes=300)
 
 
+def skewed_rows(count):
+    """A third of the rows are copies of one text, and another third share a passage."""
+    texts = [lambda _: prose("copy", 150), lambda n: prose(n, 90) + prose("shared", 60), lambda n: prose(n, 150)]
+    return [(number, texts[number % 3](number)) for number in range(count)]
+
+
+def bucket_sizes(spark, rows, bucket_bytes, ranges=None):
+    """For each range, the bytes that each of its buckets takes when it is opened."""
+
+    def measure(batches):
+        sizes = [len(bucket.data) for bucket in read_buckets(batches, 200)]
+        yield pa.record_batch({"sizes": pa.array([sizes], pa.list_(pa.int64()))})
+
+    texts = documents(spark, rows).selectExpr("doc_id", "xxhash64(text) AS text_hash", "binary(text) AS text")
+    parcels = deal_into_buckets(texts, 200, bucket_bytes, ranges)
+    return [row.sizes for row in parcels.mapInArrow(measure, "sizes array<long>").collect()]
+
+
+@pytest.mark.parametrize("count", [300, 3_000])
+def test_buckets_keep_their_size_however_much_two_ranges_hold(spark, count):
+    first, second = bucket_sizes(spark, skewed_rows(count), bucket_bytes=20_000, ranges=2)
+    assert min(len(first), len(second)) > count // 60
+    # Stretches overlap, so they take about three times the bytes of their text.
+    assert max(first + second) < 6 * 20_000
+
+
+def test_a_large_corpus_gets_more_ranges_than_there_are_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr("tiltyard.llm.suffix_buckets.BUCKETS_PER_RANGE", 5)
+    rows = skewed_rows(1_000)
+    ranges = bucket_sizes(spark, rows, bucket_bytes=20_000)
+    assert len(ranges) >= sum(len(text) for _, text in rows) / (5 * 20_000) > 4
+    assert all(4 <= len(buckets) <= 6 for buckets in ranges)
+
+
+@pytest.mark.parametrize("ranges", [1, 2, 9])
+def test_repeats_are_found_across_buckets_and_across_ranges(spark, ranges):
+    assert_exact(spark, skewed_rows(240), 200, bucket_bytes=3_000, ranges=ranges)
+
+
+def test_bytes_that_are_no_utf8_are_compared_as_they_are(spark):
+    # These texts are corrupted on purpose.
+    rows = [(1, b"a" + bytes(range(128, 256)) * 2), (2, b"b" + bytes(range(128, 256)) * 2), (3, b"\xff")]
+    kept = remove_repeats(with_bytes(spark, rows)).select("doc_id", "kept")
+    assert dict(kept.collect()) == {1: b"a", 2: b"b", 3: b"\xff"}
+
+
 def test_query_equals_brute_force(spark, small_tables):
     result = queries.repeat_removal(spark, small_tables)
     assert [kind for _, kind in result.dtypes] == ["bigint"] * 4 + ["string"]

@@ -1,10 +1,9 @@
 """Exact removal of long repeated strings by a distributed sparse suffix array.
 
-1. A sample of the suffixes gives splitters that cut their order into buckets of about equal size. Splitters carry a
-   salt, so the suffixes of a passage that a third of the corpus shares spread over as many buckets as they need.
-2. Every anchored suffix goes to its bucket with the bytes around it, in compressed parcels.
-3. Each bucket sorts its suffixes by multikey quicksort and compares neighbours (``suffix_sort``).
-4. Windows that begin like a splitter may have equals beyond it. They are compared across buckets, one per bucket.
+1. Sampled splitters cut the order of the suffixes into ranges, and each range into buckets of a fixed size. Every
+   anchored suffix goes to its bucket with the bytes around it (``suffix_buckets``).
+2. Each bucket sorts its suffixes by multikey quicksort and compares neighbours (``suffix_sort``).
+3. Windows that begin like a splitter may have equals beyond it. They are compared across buckets, one per bucket.
 
 Hashes only choose which suffixes are sorted. Whether two strings are equal is always decided on their bytes.
 """
@@ -14,29 +13,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltyard.llm.arrays import cut_bytes, flat_bytes, offsets_of, slices
+from tiltyard.llm.arrays import cut_bytes, offsets_of, slices
 from tiltyard.llm.corpus import document_id, text_hash, whole_text
-from tiltyard.llm.suffix_sort import LEADING_BYTES, PLACE, compare_bucket, find_stretches, sort_keys
+from tiltyard.llm.suffix_buckets import deal_into_buckets, read_buckets
+from tiltyard.llm.suffix_sort import LEADING_BYTES, compare_bucket
+from tiltyard.operators.skew import lookup
 from tiltyard.sinks.scratch import materialize
 
 MIN_REPEAT_BYTES = 200
 BUCKET_BYTES = 2 << 20
-MAX_BUCKETS = 1 << 19
-_SAMPLES_PER_BUCKET = 64
-_SEGMENT_WINDOWS = 1 << 16
-_SCAN_BYTES = 1 << 16
-_BLOCK_BYTES = 24 << 20
 _MARKS = "doc_id long, text_hash long, start long, end long, window binary"
 _CLEANED = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, bucket_bytes: int = BUCKET_BYTES
+    documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, bucket_bytes: int = BUCKET_BYTES, ranges: int | None = None
 ) -> DataFrame:
     """Cut out every byte covered by a string of ``min_bytes`` that also starts elsewhere, in any document.
 
@@ -46,7 +40,7 @@ def remove_repeats(
 
     Null, empty and short texts stay as they are. Repeated rows repeat each other, null ids are treated like any other,
     and further columns are ignored. A bucket holds the suffixes of about ``bucket_bytes`` of text and needs some twenty
-    times that in memory; beyond ``MAX_BUCKETS``, which bounds the broadcast splitters, buckets grow instead.
+    times that in memory, however large the corpus and however few the ``ranges``, which by default suit its size.
     """
     if not LEADING_BYTES <= min_bytes <= 10_000:
         raise ValueError(f"min_bytes must be between {LEADING_BYTES} and 10,000")
@@ -56,19 +50,10 @@ def remove_repeats(
         text_hash(),
         whole_text().cast("binary").alias("text"),
     )
-    splitters = documents.sparkSession.sparkContext.broadcast(_splitters(texts, min_bytes, bucket_bytes))
-    found = materialize(
-        _segments(texts, min_bytes, F.lit(0), _SEGMENT_WINDOWS, _SEGMENT_WINDOWS + min_bytes - 1)
-        .mapInArrow(partial(_deal_out, splitters, min_bytes), "bucket int, places binary, texts binary")
-        .groupBy("bucket")
-        .applyInArrow(lambda parcels: _search_bucket(parcels, splitters.value, min_bytes), _MARKS)
-    )
-    across_buckets = (
-        found.where("window IS NOT NULL")
-        .withColumn("buckets", F.count("*").over(Window.partitionBy("window")))
-        .where("buckets > 1")
-        .drop("buckets")
-    )
+    parcels = deal_into_buckets(texts, min_bytes, bucket_bytes, ranges)
+    found = materialize(parcels.mapInArrow(partial(_search_buckets, min_bytes), _MARKS))
+    undecided = found.where("window IS NOT NULL")
+    across_buckets = lookup(undecided, undecided.groupBy("window").count().where("count > 1"), "window", "semi")
     marks = (
         found.where("window IS NULL")
         .unionByName(across_buckets)
@@ -79,80 +64,21 @@ def remove_repeats(
     return marked.select("given_id", "text", "marks").mapInArrow(_cut_out, _CLEANED)
 
 
-def _segments(texts: DataFrame, window: int, first: Column, step: int, size: int) -> DataFrame:
-    """Excerpts of ``size`` bytes every ``step`` bytes from ``first`` on, as long as a whole window is left."""
-
-    def excerpt(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.substring("text", start + 1, size).alias("text"))
-
-    last = F.length("text") - window
-    starts = F.when(first <= last, F.sequence(first.cast("long"), last.cast("long"), F.lit(step).cast("long")))
-    return texts.select("doc_id", "text_hash", F.inline(F.transform(starts, excerpt)))
-
-
-def _splitters(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndarray:
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(max(total // bucket_bytes, 2 * partitions), MAX_BUCKETS)
-    step = max(total // (buckets * _SAMPLES_PER_BUCKET), window)
-    excerpts = _segments(texts, window, F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(step)), step, 3 * window)
-    sample = materialize(excerpts.mapInArrow(partial(_sample_keys, window), "key binary"))
-    every = sample.count() // buckets + 1
-    chosen = sample.orderBy("key").where(F.monotonically_increasing_id() % every == every - 1)
-    return np.unique(np.array(chosen.toArrow()["key"].to_pylist(), f"S{window + 8}"))
-
-
-def _sample_keys(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys of the stretches that start early in an excerpt, so that long and short ones have the same chance."""
-    for excerpts in slices(batches, _SCAN_BYTES):
-        data, offsets = flat_bytes(excerpts["text"])
-        places, positions = find_stretches(excerpts, window)
-        inset = positions - offsets[np.searchsorted(offsets, positions, "right") - 1]
-        is_drawn = (inset <= window // 2) & ((inset > 0) | (places["start"] == 0))
-        keys = sort_keys(data, places, positions, window)[is_drawn]
-        yield pa.record_batch({"key": pa.array(keys.tolist(), pa.binary())})
-
-
-def _deal_out(splitters: Broadcast, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One parcel per bucket for each block of text. Stretches overlap, so they are compressed for the shuffle."""
-    compress = zstandard.ZstdCompressor(level=3).compress
-    for block in slices(batches, _BLOCK_BYTES):
-        scanned, scanned_bytes = [], 0
-        for segments in slices([block], _SCAN_BYTES):
-            data, _ = flat_bytes(segments["text"])
-            places, positions = find_stretches(segments, window)
-            buckets = np.searchsorted(splitters.value, sort_keys(data, places, positions, window))
-            scanned.append((places, positions + scanned_bytes, buckets))
-            scanned_bytes += len(data)
-        places, positions, buckets = map(np.concatenate, zip(*scanned))
-        text, ends = flat_bytes(block["text"])[0].tobytes(), positions + places["size"]
-        order = np.argsort(buckets, kind="stable")
-        numbers, firsts = np.unique(buckets[order], return_index=True)
-        parcels = {"bucket": numbers.astype(np.int32), "places": [], "texts": []}
-        for members in np.split(order, firsts[1:]):
-            stretches = map(slice, positions[members].tolist(), ends[members].tolist())
-            parcels["places"].append(compress(places[members].tobytes()))
-            parcels["texts"].append(compress(b"".join(map(text.__getitem__, stretches))))
-        yield from slices([pa.record_batch(parcels)], column="texts")
-
-
-def _search_bucket(parcels: pa.Table, splitters: np.ndarray, window: int) -> pa.Table:
+def _search_buckets(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marks of the repeated bytes, and with their ``window`` those that other buckets have a say in."""
-    decompress, bucket = zstandard.ZstdDecompressor().decompress, parcels["bucket"][0].as_py()
-    places = np.frombuffer(b"".join(map(decompress, parcels["places"].to_pylist())), PLACE)
-    data = np.frombuffer(b"".join(map(decompress, parcels["texts"].to_pylist())), np.uint8)
-    own_splitters = splitters[max(bucket - 1, 0) : bucket + 1]
-    result = compare_bucket(cut_bytes(data, offsets_of(places["size"])), places, own_splitters, window)
-    stretch, offset, length = np.concatenate([result.repeats, result.undecided]).T
-    return pa.table(
-        {
-            "doc_id": places["doc_id"][stretch],
-            "text_hash": places["text_hash"][stretch],
-            "start": places["start"][stretch] + offset,
-            "end": places["start"][stretch] + offset + length,
-            "window": pa.concat_arrays([pa.nulls(len(result.repeats), pa.binary()), result.undecided_bytes]),
-        }
-    )
+    for bucket in read_buckets(batches, window):
+        places = bucket.places
+        result = compare_bucket(cut_bytes(bucket.data, offsets_of(places["size"])), places, bucket.splitters, window)
+        stretch, offset, length = np.concatenate([result.repeats, result.undecided]).T
+        yield pa.record_batch(
+            {
+                "doc_id": places["doc_id"][stretch],
+                "text_hash": places["text_hash"][stretch],
+                "start": places["start"][stretch] + offset,
+                "end": places["start"][stretch] + offset + length,
+                "window": pa.concat_arrays([pa.nulls(len(result.repeats), pa.binary()), result.undecided_bytes]),
+            }
+        )
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

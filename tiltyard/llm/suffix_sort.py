@@ -69,13 +69,18 @@ def _least_in_windows(data: np.ndarray, window: int) -> np.ndarray:
     return ranked[: len(data) - window + 1]
 
 
+def key_type(window: int) -> np.dtype:
+    """The type of a sort key: a window and eight bytes of salt."""
+    return np.dtype(f"S{window + 8}")
+
+
 def sort_keys(data: np.ndarray, places: np.ndarray, positions: np.ndarray, window: int) -> np.ndarray:
     """Each stretch from its anchor on, padded with zeros, then a salt that lets splitters divide equal suffixes."""
     keys = sliding_window_view(np.pad(data, (0, window + 8)), window + 8)[positions + places["anchor"]]
     keys *= np.arange(window + 8, dtype=np.int16) < (places["size"] - places["anchor"])[:, None]
     salts = scramble(scramble((places["doc_id"] ^ places["text_hash"]).view(np.uint64)) + places["start"].view("<u4"))
     keys[:, window:] = salts.view(np.uint8).reshape(-1, 8)
-    return keys.view(f"S{window + 8}").ravel()
+    return keys.view(key_type(window)).ravel()
 
 
 def multikey_quicksort(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
