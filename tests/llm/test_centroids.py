@@ -1,6 +1,7 @@
 import hashlib
 import math
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -8,9 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.samples import bag, run_sql
+from tests.llm.samples import bag, run_sql, write_table
 from tiltyard.llm import queries, sql
-from tiltyard.llm.centroids import MAX_LENGTH, SCALE, Bisectors, cluster_vectors
+from tiltyard.llm.centroids import SCALE, SHORT_LENGTH, Bisectors, cluster_vectors
 
 
 def vectors(spark, rows, partitions=3):
@@ -25,7 +26,7 @@ def plain_nearest(point, centroids):
 
 def plain_clustering(rows, dimensions, k, rounds):
     points = [
-        (vec_id, [math.floor(SCALE * x) for x in vector])
+        (vec_id, [math.floor(SCALE * Fraction(x)) for x in vector])
         for vec_id, vector in rows
         if len(vector or []) == dimensions and all(x is not None and math.isfinite(x) for x in vector)
     ]
@@ -43,21 +44,20 @@ def assert_equals_plain(spark, rows, dimensions, k, rounds):
     clustering = cluster_vectors(vectors(spark, rows), dimensions, k, rounds)
     assignments, centroids = plain_clustering(rows, dimensions, k, rounds)
     distances = [[row[2] for row in assignments if row[1] == cluster] for cluster in range(len(centroids))]
-    assert bag(clustering.assignments.collect()) == bag(assignments)
-    assert sorted(map(tuple, clustering.clusters.collect())) == [
-        (cluster, centroid, len(own), sum(own)) for cluster, (centroid, own) in enumerate(zip(centroids, distances))
-    ]
-    assert clustering.inertia == sum(map(sum, distances))
+    stated = [(vec_id, cluster, distance if distance < 2**63 else None) for vec_id, cluster, distance in assignments]
+    assert bag(clustering.assignments.collect()) == bag(stated)
+    assert clustering.centroids == centroids
+    assert (clustering.sizes, clustering.inertias) == (list(map(len, distances)), list(map(sum, distances)))
     return clustering
 
 
 POINTS = st.lists(st.lists(st.integers(-2, 2), min_size=3, max_size=3), min_size=1, max_size=9)
 
 
-@given(POINTS, POINTS, st.sampled_from([1, MAX_LENGTH // 4]))
+@given(POINTS, POINTS, st.sampled_from([1, SHORT_LENGTH // 4, SHORT_LENGTH * 99]))
 def test_the_tournament_finds_the_first_of_the_nearest(points, centroids, stretch):
     points, centroids = stretch * np.array(points), stretch * np.array(centroids)
-    found = zip(*Bisectors(centroids).nearest(points))
+    found = zip(*Bisectors(centroids).nearest(points if stretch < SHORT_LENGTH else points.astype(object)))
     assert list(found) == [plain_nearest(point, centroids.tolist()) for point in points.tolist()]
 
 
@@ -71,15 +71,29 @@ def test_odd_vectors_are_left_out_and_repeated_ones_count(spark):
 
 def test_equal_centroids_leave_the_later_ones_empty_and_in_place(spark):
     clustering = assert_equals_plain(spark, [(number, [0.5, -0.5]) for number in range(6)], 2, 3, 10)
-    assert [row.size for row in clustering.clusters.collect()] == [6, 0, 0]
+    assert clustering.sizes == [6, 0, 0]
 
 
 def test_sums_beyond_64_bits_stay_exact(spark):
-    far = MAX_LENGTH / SCALE
+    far = SHORT_LENGTH / SCALE
     clustering = assert_equals_plain(spark, [(number, [far if number % 3 else -far]) for number in range(40)], 1, 1, 2)
-    assert clustering.inertia > 2**63
-    with pytest.raises(Exception, match="smaller scale"):
-        cluster_vectors(vectors(spark, [(1, [2 * far])]), 1, 1, 1)
+    assert sum(clustering.inertias) > 2**63
+
+
+def test_vectors_of_any_finite_size_are_clustered_exactly(spark):
+    generator = random.Random(4)
+    centres = [0.0, 0.0, 2e6, -3e38, 1.7e308]
+    rows = [(number, [centres[number % 5] + generator.random(), generator.random()]) for number in range(50)]
+    clustering = assert_equals_plain(spark, rows, 2, 6, 4)
+    assert sum(clustering.sizes) == 50
+
+
+@pytest.mark.parametrize("count", [0, 30])
+def test_query_states_what_fits_in_64_bits(spark, tmp_path, count):
+    rows = [(number, [1e30 * number] * 64) for number in range(count)]
+    write_table(vectors(spark, rows), tmp_path, "embeddings")
+    found = queries.embedding_clusters(spark, str(tmp_path)).collect()
+    assert len(found) == count and all(row.inertia is None and len(row.centroid_sha256) == 64 for row in found)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(None, [1.0]), (7, [-3.0])]])

@@ -2,31 +2,66 @@ import base64
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import pairwise
 from pydoc_data.topics import topics
 
+import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from tests.llm.samples import bag, documents, odd_rows, plan_of, prose, supplied, with_bytes
 from tiltyard.llm import queries
-from tiltyard.llm.quality import DEFAULT_BANDS, QualityRules, fit_bands, judge_quality
+from tiltyard.llm.quality import (
+    DEFAULT_BANDS,
+    Fences,
+    QualityRules,
+    apply_rules,
+    drop_low_quality,
+    fit_bands,
+    judge_quality,
+)
+from tiltyard.llm.quality_measures import measure_texts
 
 COLUMNS = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
 
 
-def is_in_band(data):
-    size = min(max(len(data), DEFAULT_BANDS[0][0]), DEFAULT_BANDS[-1][0])
-    below, above = next(pair for pair in pairwise(DEFAULT_BANDS) if size <= pair[1][0])
-    share = math.log2(size / below[0]) / math.log2(above[0] / below[0])
-    least, greatest = (below[at] + share * (above[at] - below[at]) for at in (1, 2))
+def ratio_of(data):
     # A frame takes nine bytes before its content.
-    ratio = (len(zstandard.ZstdCompressor(3, write_content_size=False).compress(data)) - 9) / len(data)
-    return least <= ratio <= greatest
+    return (len(zstandard.ZstdCompressor(3, write_content_size=False).compress(data)) - 9) / len(data)
+
 
+def length_class(data):
+    return round(2 * math.log2(len(data)))
 
-def plain_verdict(doc_id, text):
+
+def is_in_band(data, fitted):
+    size = min(max(len(data), DEFAULT_BANDS[0][0]), DEFAULT_BANDS[-1][0])
+    below, above = next(pair for pair in pairwise(DEFAULT_BANDS) if size <= pair[1][0])
+    share = math.log2(size / below[0]) / math.log2(above[0] / below[0])
+    fixed = tuple(below[at] + share * (above[at] - below[at]) for at in (1, 2))
+    bands = (fixed, fitted.get(length_class(data), fixed))
+    return all(least <= ratio_of(data) <= greatest for least, greatest in bands)
+
+
+def plain_bands(texts):
+    ratios, own, bands = defaultdict(list), {}, {}
+    for data in {text.encode() for text in texts if not plain_verdict(None, text)[-2]}:
+        ratios[length_class(data)].append(float(Decimal(str(ratio_of(data))).quantize(Decimal("0.001"), ROUND_HALF_UP)))
+    for length in sorted(length for length, values in ratios.items() if len(values) >= 20):
+        lower, median, upper = np.quantile(ratios[length], [0.25, 0.5, 0.75])
+        own[length] = min(lower - 1.5 * (upper - lower), 0.95 * median), max(upper + 3 * (upper - lower), 1.2 * median)
+    for at, (length, (least, greatest)) in enumerate(own.items()):
+        neighbours = [band for other, band in enumerate(own.values()) if abs(other - at) == 1]
+        leasts, greatests = zip(*neighbours or own.values())
+        bands[length] = min(least, max(leasts)), max(greatest, min(greatests))
+    return bands
+
+
+def plain_verdict(doc_id, text, fitted=None):
+    fitted = fitted or {}
     text = text or ""
     words, data = re.findall(r"[^\x20\x09-\x0D]+", text), text.encode()
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
@@ -35,7 +70,8 @@ def plain_verdict(doc_id, text):
     repeated = len({at + step for at, run in enumerate(runs) if seen[run] > 1 for step in range(5)})
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     chunks = [data[at : at + 2048] for at in range(0, len(data), 2048)]
-    kept = not failed and is_in_band(data) and sum(len(one) for one in chunks if not is_in_band(one)) <= 0.3 * len(data)
+    outside = sum(len(one) for one in chunks if not is_in_band(one, fitted if len(one) == 2048 else {}))
+    kept = not failed and is_in_band(data, fitted) and outside <= 0.3 * len(data)
     symbols = len(re.findall("[#*$%&|<>]", text))
     return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed, kept
 
@@ -80,13 +116,35 @@ def test_the_bands_keep_real_prose(spark):
     assert len(judged) > 50 and all(row.kept for row in judged)
 
 
-def test_fitted_bands_are_tighter_for_their_kind_of_text(spark):
-    trusted = documents(spark, [(seed, prose(seed, 150 * 2 ** (seed % 3))) for seed in range(120)])
-    rules = QualityRules(bands=fit_bands(trusted))
-    padded = documents(spark, [(1, prose("padded", 200).replace(" ", " " * 6))])
-    assert [length for length, _, _ in rules.bands] == [1_024, 2_048, 4_096]
-    assert judge_quality(trusted, rules).where("NOT kept").isEmpty()
-    assert (judge_quality(padded).first().reason, judge_quality(padded, rules).first().reason) == (None, "repetitive")
+def padded(text):
+    return text.replace(" ", "*** ")
+
+
+def ordinary_rows(count):
+    return [(seed, prose(seed, int(80 * 16 ** (seed / count)))) for seed in range(count)]
+
+
+def test_bands_fitted_to_trusted_texts_are_tighter_for_their_kind(spark):
+    rules = QualityRules()
+    bands = fit_bands(measure_texts(documents(spark, ordinary_rows(400)), rules.chunk_bytes))
+    texts = [prose("padded", 200).replace(" ", " " * 6), prose("mostly", 9_000) + padded(prose("partly", 3_500))]
+    suspects = documents(spark, list(enumerate([*texts, prose("fine", 200), prose("long", 12_000)])))
+    judged = apply_rules(measure_texts(suspects, rules.chunk_bytes), rules, bands).orderBy("doc_id")
+    assert judge_quality(suspects).where("NOT kept").isEmpty()
+    assert [row.reason for row in judged.collect()] == ["repetitive", "repetitive chunks", None, None]
+
+
+def test_neither_copies_nor_near_copies_nor_another_language_bend_the_fitted_bands(spark):
+    cyrillic = str.maketrans("aeioulmnrst", "аеиоулмнрст")
+    clean = [(*row, None) for row in ordinary_rows(400)]
+    clean += [(1_000 + seed, f"{prose('popular', 160)} {seed}", None) for seed in range(500)]
+    clean += [(2_000 + seed, text.translate(cyrillic), "ru") for seed, text in ordinary_rows(40)]
+    junk = [(3_000 + number, padded(prose("spam", 220)), None) for number in range(500)] + [(None, None, None)]
+    frame = spark.createDataFrame(clean + clean[:3] + junk, "doc_id long, text string, lang string")
+    frame = frame.withColumns({name: F.lit("extra") for name in ("kind", "stratum", "least", "key", "row")})
+    kept = drop_low_quality(frame, fences=Fences(), kind="lang")
+    assert kept.columns == frame.columns
+    assert bag(kept.select("doc_id", "text", "lang").collect()) == bag(clean + clean[:3])
 
 
 def test_invalid_bytes_count_as_one_character(spark):
@@ -99,13 +157,22 @@ def test_query_equals_the_plain_rules(spark, supplied_tables):
     folder = str(supplied_tables / "sf0.01")
     result = queries.quality_verdicts(spark, folder)
     assert result.dtypes[:8] == list(zip(COLUMNS, ["bigint"] * 6 + ["boolean"] * 2))
-    expected = (plain_verdict(*row) for row in supplied(folder, "documents", "doc_id", "text"))
-    assert bag(result.select(COLUMNS).collect()) == bag(expected)
+    rows = supplied(folder, "documents", "doc_id", "text", "lang")
+    bands = {kind: plain_bands(text for _, text, lang in rows if lang == kind) for kind in {row[2] for row in rows}}
+    assert bag(result.select(COLUMNS).collect()) == bag(plain_verdict(*row[:2], bands[row[2]]) for row in rows)
+
+
+def test_query_rejects_much_of_the_junk_that_the_base_rules_miss_and_keeps_good_documents(spark, supplied_tables):
+    folder = str(supplied_tables / "sf0.1")
+    labelled = queries.quality_verdicts(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    kept = dict(labelled.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[0] < 0.5 and kept[1] > 0.995
 
 
 def test_nothing_is_shuffled_and_no_documents_give_no_rows(spark):
     judged = judge_quality(spark.createDataFrame([], "doc_id long, text string"))
     assert judged.collect() == [] and "Exchange" not in plan_of(judged)
+    assert judge_quality(documents(spark, []), fences=Fences()).collect() == []
 
 
 def test_bands_out_of_order_are_refused():

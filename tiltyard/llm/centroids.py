@@ -5,51 +5,55 @@ threshold are computed once per pair of centroids. Centroid 0 holds the vector f
 the holder with one such test. All is done in integers, so no result depends on the order of rows or sums.
 
 The vectors are stored once and never shuffled. In each round a task passes on one sum per cluster and component.
+Ordinary vectors are handled in 64 bits, and those too long for that in Python's integers, which have no limit.
 """
 
+import json
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from decimal import Decimal
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiltyard.llm.arrays import cut_bytes, flat_bytes
 from tiltyard.sinks.scratch import materialize
 
 SCALE = 1024
 # Up to this length of a scaled vector, every test and squared distance fits in 64 bits.
-MAX_LENGTH = 1 << 30
+SHORT_LENGTH = 1 << 30
 _COMPONENT = np.dtype("<i4")
-_HALF_BITS = 32
-_CLUSTERS = pa.schema(
-    {"cluster": pa.int32(), "centroid": pa.list_(pa.int64()), "size": pa.int64(), "inertia": pa.decimal128(38, 0)}
-)
+_DIGIT_BITS = 32
+# A short vector is stored as 32-bit integers in ``point``, and any other as JSON in ``long_point``.
+_POINTS = pa.schema({"vec_id": pa.int64(), "point": pa.binary(), "long_point": pa.string()})
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """The result of ``cluster_vectors``. An inertia is a sum of squared distances.
+    """Each vector's ``vec_id``, ``cluster`` and squared ``distance``, and by cluster number the other fields.
 
-    ``assignments`` has each vector's ``vec_id``, ``cluster`` and squared ``distance``, and ``clusters`` has each
-    ``cluster``'s ``centroid``, ``size`` and ``inertia``.
+    An inertia is a sum of squared distances. These are exact, though a ``distance`` beyond 64 bits is given as null.
     """
 
     assignments: DataFrame
-    clusters: DataFrame
-    inertia: Decimal
+    centroids: list[list[int]]
+    sizes: list[int]
+    inertias: list[int]
 
 
 class Bisectors:
     """The planes halfway between all pairs of some integer centroids, by challenger and holder."""
 
     def __init__(self, centroids: np.ndarray):
-        squares = _dot(centroids, centroids)
-        self.centroids = centroids
-        self.normals = 2 * (centroids[:, None] - centroids)
+        exact = centroids.astype(object)
+        self.centroids = exact.astype(np.int64) if (_dot(exact, exact) <= SHORT_LENGTH**2).all() else exact
+        squares = _dot(self.centroids, self.centroids)
+        self.normals = 2 * (self.centroids[:, None] - self.centroids)
         self.thresholds = squares[:, None] - squares
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,19 +77,19 @@ def cluster_vectors(
 
     An embedding is left out if it is null, has not exactly ``dimensions`` components, or has one that is null or not
     finite. Repeated rows each count. A null id is drawn last, and equal ids in the order of their stored bytes. Fewer
-    than ``k`` vectors give as many clusters, and none give no rows. Other columns are ignored. A scaled vector longer
-    than ``MAX_LENGTH`` is an error, since its distances could not be stated.
+    than ``k`` vectors give as many clusters, and none give no rows. Other columns are ignored.
     """
     if min(dimensions, k) < 1 or rounds < 0:
         raise ValueError("dimensions and k must be positive, and rounds must not be negative")
     embedding = F.col("embedding").cast("array<double>").alias("embedding")
     complete = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), embedding)
     complete = complete.where(F.size("embedding") == dimensions)
-    points = materialize(complete.mapInArrow(partial(_to_integers, dimensions, scale), "vec_id long, point binary"))
+    points = materialize(complete.mapInArrow(partial(_to_integers, dimensions, scale), from_arrow_schema(_POINTS)))
 
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    drawn = points.orderBy(draw.asc_nulls_last(), "point").limit(k).collect()
-    centroids = _matrix(pa.array([row.point for row in drawn], pa.binary()), dimensions)
+    drawn = points.orderBy(draw.asc_nulls_last(), "point", "long_point").limit(k).collect()
+    first = [json.loads(long) if long else np.frombuffer(short, _COMPONENT).tolist() for _, short, long in drawn]
+    centroids = np.array(first, object).reshape(-1, dimensions)
     sums, sizes, inertias = _cluster_totals(points, centroids)
     for _ in range(rounds):
         moved = centroids.copy()
@@ -95,57 +99,68 @@ def cluster_vectors(
         centroids = moved
         sums, sizes, inertias = _cluster_totals(points, centroids)
 
-    clusters = [range(len(centroids)), centroids.tolist(), sizes.tolist(), list(map(Decimal, inertias))]
-    return Clustering(
-        points.mapInArrow(partial(_assign, centroids), "vec_id long, cluster int, distance long"),
-        vectors.sparkSession.createDataFrame(pa.table(clusters, _CLUSTERS)),
-        Decimal(sum(inertias)),
-    )
+    assignments = points.mapInArrow(partial(_assign, centroids), "vec_id long, cluster int, distance long")
+    return Clustering(assignments, centroids.tolist(), sizes.tolist(), inertias.tolist())
 
 
 def _cluster_totals(points: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per cluster the sum of its vectors, their number and their inertia, as integers of any size."""
-    partial_sums = points.select("point").mapInArrow(partial(_sum_clusters, centroids), "cell long, value long")
-    totals = np.zeros((len(centroids), centroids.shape[1] + 3), object)
-    for cell, value in partial_sums.groupBy("cell").agg(F.sum(F.col("value").cast("decimal(38, 0)"))).collect():
-        totals.flat[cell] = int(value)
-    return totals[:, :-3], totals[:, -3], totals[:, -2] * (1 << _HALF_BITS) + totals[:, -1]
+    """Per cluster the sum of its vectors, their number and their inertia. Spark adds them up digit by digit."""
+    digits = points.drop("vec_id").mapInArrow(partial(_sum_clusters, centroids), "cell long, shift long, digit long")
+    totals = np.zeros((len(centroids), centroids.shape[1] + 2), object)
+    for cell, shift, digit in digits.groupBy("cell", "shift").sum("digit").collect():
+        totals.flat[cell] += digit << shift
+    return totals[:, :-2], totals[:, -2], totals[:, -1]
 
 
 def _sum_clusters(centroids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of the totals. The two halves of a distance are summed apart, so that neither overflows."""
+    """One task's share of the totals, as signed digits of 32 bits."""
     bisectors = Bisectors(centroids)
-    totals = np.zeros((len(centroids), centroids.shape[1] + 3), np.int64)
-    for batch in batches:
-        points = _matrix(batch["point"], centroids.shape[1])
+    totals = np.zeros((len(centroids), centroids.shape[1] + 2), object)
+    for _, points in _matrices(batches, centroids.shape[1]):
         clusters, distances = bisectors.nearest(points)
-        terms = np.column_stack([points, np.ones_like(distances), *np.divmod(distances, 1 << _HALF_BITS)])
         for cluster in np.unique(clusters):
-            totals[cluster] += terms[clusters == cluster].sum(axis=0)
-    yield pa.record_batch({"cell": np.arange(totals.size), "value": totals.ravel()})
+            members = np.flatnonzero(clusters == cluster)
+            terms = [*points[members].sum(axis=0).tolist(), len(members), sum(distances[members].tolist())]
+            totals[cluster] += np.array(terms, object)
+    digits = [
+        (cell, shift, (abs(total) >> shift) % (1 << _DIGIT_BITS) * (1 if total > 0 else -1))
+        for cell, total in enumerate(totals.flat)
+        for shift in range(0, total.bit_length(), _DIGIT_BITS)
+    ]
+    yield pa.record_batch(list(np.array(digits, np.int64).reshape(-1, 3).T), ["cell", "shift", "digit"])
 
 
 def _assign(centroids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bisectors = Bisectors(centroids)
-    for batch in batches:
-        clusters, distances = bisectors.nearest(_matrix(batch["point"], centroids.shape[1]))
-        yield pa.record_batch({"vec_id": batch["vec_id"], "cluster": clusters, "distance": distances})
+    for rows, points in _matrices(batches, centroids.shape[1]):
+        clusters, distances = bisectors.nearest(points)
+        fits = distances <= np.iinfo(np.int64).max
+        stated = pa.array(np.where(fits, distances, 0).astype(np.int64), mask=~fits)
+        yield pa.record_batch({"vec_id": rows["vec_id"], "cluster": clusters, "distance": stated})
 
 
 def _to_integers(dimensions: int, scale: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = batch["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(-1, dimensions)
-        is_kept = np.isfinite(values).all(axis=1)
-        scaled = np.floor(scale * values[is_kept])
-        if (_dot(scaled, scaled) > MAX_LENGTH**2).any():
-            raise ValueError(f"an embedding is longer than {MAX_LENGTH / scale:g}; choose a smaller scale")
-        offsets = np.arange(len(scaled) + 1) * dimensions * _COMPONENT.itemsize
-        points = cut_bytes(scaled.astype(_COMPONENT).ravel(), offsets)
-        yield pa.record_batch({"vec_id": batch["vec_id"].filter(is_kept), "point": points})
+        scaled = np.floor(scale * values.clip(-2 * SHORT_LENGTH, 2 * SHORT_LENGTH))
+        is_short = _dot(scaled, scaled) <= SHORT_LENGTH**2
+        ids = batch["vec_id"].filter(is_short)
+        offsets = np.arange(len(ids) + 1) * dimensions * _COMPONENT.itemsize
+        points = cut_bytes(scaled[is_short].astype(_COMPONENT).ravel(), offsets)
+        yield pa.record_batch([ids, points, pa.nulls(len(ids), pa.string())], _POINTS)
 
+        is_long = np.isfinite(values).all(axis=1) & ~is_short
+        texts = [json.dumps([math.floor(scale * Fraction(x)) for x in row]) for row in values[is_long].tolist()]
+        yield pa.record_batch([batch["vec_id"].filter(is_long), pa.nulls(len(texts), pa.binary()), texts], _POINTS)
 
-def _matrix(points: pa.BinaryArray, dimensions: int) -> np.ndarray:
-    return flat_bytes(points)[0].view(_COMPONENT).reshape(-1, dimensions).astype(np.int64)
+
+def _matrices(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Stored rows with the matrix of their vectors, first the short ones of each batch and then any long ones."""
+    for batch in batches:
+        short, long = batch.filter(batch["point"].is_valid()), batch.filter(batch["point"].is_null())
+        yield short, flat_bytes(short["point"])[0].view(_COMPONENT).reshape(-1, dimensions).astype(np.int64)
+        if len(long):
+            yield long, np.array(list(map(json.loads, long["long_point"].to_pylist())), object)
 
 
 def _dot(rows: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -4,26 +4,21 @@ Prose compresses to a share of its size that is typical of its length. Text far
 text far above it is noise or encoded data. A document is judged as a whole, which shows repeats at any distance that
 the compressor sees, and in chunks of a fixed size, which shows junk that would average out.
 
-Every row is judged alone and in place, so a verdict never depends on the rest of the corpus and nothing is shuffled.
+The fixed bands must fit every script, so they are wide. Within one language and length, prose varies by a few percent
+only, and bands fitted to the corpus also catch milder junk, such as words padded with symbols. The text is read once
+and never shuffled; the fit shuffles a hash per document and then only histograms.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiltyard.llm.arrays import flat_bytes, numbered, offsets_of, slices, sums_between, unfold
-from tiltyard.llm.corpus import document_id, valid_text
-
-SYMBOLS = b"#*$%&|<>"
-REPEAT_WORDS = 5
-_LEVEL = 3
+from tiltyard.llm.corpus import key_list, row_key, whole_row
+from tiltyard.llm.quality_measures import COUNTS, measure_texts
+from tiltyard.sinks.scratch import materialize
 
 # A length in bytes, then the least and the greatest accepted ratio of compressed to plain size. Prose in Latin,
 # Cyrillic and East Asian scripts and source code lie well inside. Up to 256 bytes even prose may not compress at all.
@@ -38,18 +33,15 @@ DEFAULT_BANDS = (
     (1_048_576, 0.08, 0.62),
 )
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_COMPRESSION = ("ratio", "least_ratio", "greatest_ratio", "repetitive_share", "incompressible_share")
-_MEASURES = ", ".join(
-    [f"{name} long" for name in ("doc_id", *_COUNTS, "n_bytes")] + [f"{name} double" for name in _COMPRESSION]
-)
+_CLASSES_PER_DOUBLING = 2
+_LEAST, _GREATEST = 1, 2
 
 Bands = tuple[tuple[int, float, float], ...]
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must keep. ``max_chunk_share`` is the share of its bytes that may lie in bad chunks."""
+    """The limits that a document must keep. ``max_chunk_share`` of its bytes may lie in chunks outside their band."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -62,118 +54,137 @@ class QualityRules:
         if not lengths or lengths != sorted(set(lengths)) or min(lengths[0], self.chunk_bytes) < 1:
             raise ValueError("the bands need positive, ascending lengths, and a chunk at least one byte")
 
-    def limits(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and greatest ratio for each size, between its two nearest bands on a logarithmic scale."""
-        lengths, least, greatest = zip(*self.bands)
-        at, known = np.log2(np.maximum(sizes, 1)), np.log2(lengths)
-        return np.interp(at, known, least), np.interp(at, known, greatest)
+
+@dataclass(frozen=True)
+class Fences:
+    """How far a fitted band reaches: so many interquartile ranges, and at least a share of the median.
+
+    The defaults are Tukey's inner fence below and the outer one above, as names and numbers lift clean text's ratio.
+    """
+
+    ranges_below: float = 1.5
+    ranges_above: float = 3.0
+    share_below: float = 0.05
+    share_above: float = 0.2
+    min_texts: int = 20
 
 
-def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(
+    documents: DataFrame, rules: QualityRules = QualityRules(), fences: Fences | None = None, kind: str | None = None
+) -> DataFrame:
     """For every row ``doc_id``, its counts, ``base_failed``, ``kept``, the ``reason`` if not, and how it compresses.
 
-    Words lie between ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the ``SYMBOLS``,
-    ``n_dup_lines`` the lines with a word that equal an earlier one, and ``n_repeat_words`` the words in runs of five
-    that occur twice. ``base_failed`` means too few words or too many repeated ones. ``ratio`` is that of the whole
-    text, and the two shares are those of its bytes in chunks below and above their band. A value at a limit passes.
+    ``measure_texts`` defines the counts and the ``ratio``. ``base_failed`` means too few words or too many repeated
+    ones. The two shares are those of a text's bytes in chunks below and above their band. A value at a limit passes.
+
+    Without ``fences``, every row is judged alone by the fixed bands and nothing is shuffled. With them, the bands are
+    narrowed by ``fit_bands`` over all documents, apart for each value of the column ``kind``, such as the language.
+
+    A null or empty text has no words, long texts are read in full, and bytes that are no UTF-8 count as U+FFFD. A null
+    kind is one like any other. Repeated rows and null ids each keep their row, other columns are ignored, and no
+    documents give no rows.
+    """
+    measured = measure_texts(documents, rules.chunk_bytes, kind)
+    if fences is None:
+        return apply_rules(measured, rules)
+    stored = materialize(measured)
+    return apply_rules(stored, rules, materialize(fit_bands(stored, rules, fences)))
+
+
+def drop_low_quality(
+    documents: DataFrame, rules: QualityRules = QualityRules(), fences: Fences | None = None, kind: str | None = None
+) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns."""
+    rejected = judge_quality(documents, rules, fences, kind).where("NOT kept")
+    keys = key_list(rejected.select(F.struct("doc_id", "text_hash").alias("key")))
+    return documents.select(whole_row(), row_key()).join(keys, "key", "anti").select("row.*")
+
+
+def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules(), fences: Fences = Fences()) -> DataFrame:
+    """The ``least`` and ``greatest`` usual ratio for each ``stratum``: a kind, and half a doubling of the length.
 
-    A null or empty text has no words and the ratio 1, long texts are read in full, and bytes that are no UTF-8 count
-    as U+FFFD. Repeated rows and null ids each keep their row, other columns are ignored, and no documents give no rows.
+    Each distinct text that passes the base rules counts once. Near copies could still crowd a stratum and squeeze its
+    band, so each limit is made at least as lenient as the stricter one of the two neighbouring lengths.
     """
-    measured = documents.select(document_id(), valid_text()).mapInArrow(partial(_measure, rules), _MEASURES)
-    is_short = F.col("n_words") < rules.min_words
-    repeats_itself = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    usable = measured.where(~_is_short(rules) & ~_repeats_itself(rules))
+    texts = usable.select(_stratum(F.col("n_bytes")).alias("stratum"), F.round("ratio", 3).alias("ratio"), "text_hash")
+    quartiles = F.percentile("ratio", [0.25, 0.5, 0.75]).alias("quartiles")
+    strata = texts.distinct().groupBy("stratum").agg(quartiles, F.count("*").alias("texts"))
+    lower, median, upper = (F.col("quartiles")[at] for at in range(3))
+    least = F.least(lower - fences.ranges_below * (upper - lower), median * (1 - fences.share_below))
+    greatest = F.greatest(upper + fences.ranges_above * (upper - lower), median * (1 + fences.share_above))
+    lengths = Window.partitionBy("stratum.kind").orderBy("stratum.length_class")
+    return strata.where(F.col("texts") >= fences.min_texts).select(
+        "stratum",
+        F.least(least, F.greatest(F.lag(least).over(lengths), F.lead(least).over(lengths))).alias("least"),
+        F.greatest(greatest, F.least(F.lag(greatest).over(lengths), F.lead(greatest).over(lengths))).alias("greatest"),
+    )
+
+
+def apply_rules(measured: DataFrame, rules: QualityRules, fitted: DataFrame | None = None) -> DataFrame:
+    """The result of ``judge_quality`` for measured texts. The bands may have been ``fitted`` to another corpus."""
+    for name, size in (("band", F.col("n_bytes")), ("chunk_band", F.lit(rules.chunk_bytes))):
+        least, greatest = (_fixed_limit(rules.bands, side, size) for side in (_LEAST, _GREATEST))
+        if fitted is not None:
+            measured = measured.withColumn("stratum", _stratum(size)).join(fitted, "stratum", "left")
+            least, greatest = F.greatest(least, "least"), F.least(greatest, "greatest")
+        band = F.struct(least.alias("least"), greatest.alias("greatest"))
+        measured = measured.withColumn(name, band).drop("least", "greatest")
+
+    shares = {"repetitive_share": _chunk_share(rules, _LEAST), "incompressible_share": _chunk_share(rules, _GREATEST)}
     has_bad_chunks = F.expr("repetitive_share + incompressible_share") > rules.max_chunk_share
     reason = (
-        F.when(is_short, "few words")
-        .when(repeats_itself, "repeated words")
-        .when(F.expr("ratio < least_ratio"), "repetitive")
-        .when(F.expr("ratio > greatest_ratio"), "incompressible")
+        F.when(_is_short(rules), "few words")
+        .when(_repeats_itself(rules), "repeated words")
+        .when(F.expr("ratio < band.least"), "repetitive")
+        .when(F.expr("ratio > band.greatest"), "incompressible")
         .when(has_bad_chunks & F.expr("repetitive_share >= incompressible_share"), "repetitive chunks")
         .when(has_bad_chunks, "incompressible chunks")
     )
-    verdicts = [(is_short | repeats_itself).alias("base_failed"), reason.isNull().alias("kept"), reason.alias("reason")]
-    return measured.select("doc_id", *_COUNTS, *verdicts, "n_bytes", *_COMPRESSION)
+    return measured.withColumns(shares).select(
+        "doc_id",
+        *COUNTS,
+        (_is_short(rules) | _repeats_itself(rules)).alias("base_failed"),
+        reason.isNull().alias("kept"),
+        reason.alias("reason"),
+        "text_hash",
+        "n_bytes",
+        "ratio",
+        F.col("band.least").alias("least_ratio"),
+        F.col("band.greatest").alias("greatest_ratio"),
+        *shares,
+    )
 
 
-def fit_bands(trusted: DataFrame, tail: float = 0.005, slack: float = 0.1, min_documents: int = 30) -> Bands:
-    """Bands for one kind of text, from all of some trusted documents that pass the base rules.
+def _is_short(rules: QualityRules) -> Column:
+    return F.col("n_words") < rules.min_words
 
-    For each power of two that is the nearest to the length of ``min_documents`` or more, the band leaves out the
-    ``tail`` on either side and is then widened by the share ``slack``. A task passes on at most 1,001 counts per band.
-    """
-    lengths = judge_quality(trusted).where("NOT base_failed").groupBy(F.round(F.log2("n_bytes")).alias("power"))
-    classes = lengths.agg(F.count("*").alias("size"), F.percentile(F.round("ratio", 3), [tail, 1 - tail]))
-    return tuple(
-        (2 ** int(power), least * (1 - slack), greatest * (1 + slack))
-        for power, size, (least, greatest) in sorted(classes.collect())
-        if size >= min_documents
-    )
 
+def _repeats_itself(rules: QualityRules) -> Column:
+    return 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+
+
+def _stratum(size: Column) -> Column:
+    return F.struct("kind", F.round(_CLASSES_PER_DOUBLING * F.log2(size)).cast("int").alias("length_class"))
+
+
+def _fixed_limit(bands: Bands, side: int, size: Column) -> Column:
+    """One limit for a size, between those of its two nearest bands on a logarithmic scale."""
+    limit, power = F.lit(float(bands[0][side])), F.log2(F.greatest(size, F.lit(1)))
+    for shorter, longer in pairwise(bands):
+        progress = (power - math.log2(shorter[0])) / math.log2(longer[0] / shorter[0])
+        limit += (longer[side] - shorter[side]) * F.least(F.greatest(progress, F.lit(0.0)), F.lit(1.0))
+    return limit
+
+
+def _chunk_share(rules: QualityRules, side: int) -> Column:
+    """The share of a text's bytes in chunks beyond one limit. A short last chunk has the fixed limit of its size."""
+
+    def is_beyond(ratio: Column, limit: Column) -> Column:
+        return ratio < limit if side == _LEAST else ratio > limit
 
-def _measure(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    compressor = zstandard.ZstdCompressor(_LEVEL, write_content_size=False)
-    for batch in slices(batches):
-        texts = batch["text"]
-        yield pa.record_batch({"doc_id": batch["doc_id"], **_counts(texts), **_compression(texts, compressor, rules)})
-
-
-def _counts(texts: pa.Array) -> dict[str, np.ndarray]:
-    data, offsets = flat_bytes(texts)
-    words, word_rows = _visible(pc.ascii_split_whitespace(texts))
-    lines, line_rows = _visible(pc.split_pattern(texts, "\n"))
-    first_words = np.searchsorted(word_rows, np.arange(len(texts) + 1))
-    new_lines = np.unique(line_rows * len(lines) + numbered(lines), return_index=True)[1]
-    symbols = np.flatnonzero(np.isin(np.arange(256), list(SYMBOLS))[data])
-    return {
-        "n_words": np.diff(first_words),
-        "word_chars": sums_between(pc.utf8_length(words).to_numpy(), first_words),
-        "n_symbols": np.diff(np.searchsorted(symbols, offsets)),
-        "n_dup_lines": np.bincount(np.delete(line_rows, new_lines), minlength=len(texts)),
-        "n_repeat_words": sums_between(_in_repeated_run(numbered(words), word_rows), first_words),
-    }
-
-
-def _visible(parts: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
-    """The parts that hold more than white space, and the row of each."""
-    values = parts.flatten()
-    is_visible = pc.binary_length(pc.ascii_ltrim_whitespace(values)).to_numpy() > 0
-    return values.filter(is_visible), pc.list_parent_indices(parts).to_numpy()[is_visible]
-
-
-def _in_repeated_run(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Whether each word lies in a run that its text has twice. Runs are numbered word by word, so none is mistaken."""
-    starts = np.flatnonzero(rows[REPEAT_WORDS - 1 :] == rows[: 1 - REPEAT_WORDS])
-    runs = rows[starts]
-    for step in range(REPEAT_WORDS):
-        runs = numbered(runs * len(words) + words[starts + step])
-        recurs = np.bincount(runs)[runs] > 1
-        starts, runs = starts[recurs], runs[recurs]
-    is_repeated = np.zeros(len(words), bool)
-    is_repeated[starts[:, None] + np.arange(REPEAT_WORDS)] = True
-    return is_repeated
-
-
-def _compression(texts: pa.Array, compressor: zstandard.ZstdCompressor, rules: QualityRules) -> dict[str, np.ndarray]:
-    data, offsets = flat_bytes(texts)
-    plain, frame_bytes = memoryview(data), len(compressor.compress(b""))
-
-    def ratios(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        packed = [len(compressor.compress(plain[at : at + size])) for at, size in zip(starts.tolist(), sizes.tolist())]
-        return np.divide(np.array(packed) - frame_bytes, sizes, out=np.ones(len(sizes)), where=sizes > 0)
-
-    sizes = np.diff(offsets)
-    whole = ratios(offsets[:-1], sizes)
-    chunk_counts = -(-sizes // rules.chunk_bytes)
-    rows, steps = unfold(chunk_counts)
-    starts = offsets[rows] + steps * rules.chunk_bytes
-    chunk_sizes = np.minimum(offsets[rows + 1] - starts, rules.chunk_bytes)
-    chunks, is_part = whole[rows], chunk_counts[rows] > 1
-    chunks[is_part] = ratios(starts[is_part], chunk_sizes[is_part])
-
-    least, greatest = rules.limits(chunk_sizes)
-    shares = [
-        sums_between(chunk_sizes * is_outside, offsets_of(chunk_counts)) / np.maximum(sizes, 1)
-        for is_outside in (chunks < least, chunks > greatest)
-    ]
-    return {"n_bytes": sizes, **dict(zip(_COMPRESSION, [whole, *rules.limits(sizes), *shares]))}
+    full, rest = F.floor(F.col("n_bytes") / rules.chunk_bytes).cast("int"), F.col("n_bytes") % rules.chunk_bytes
+    limit = F.col("chunk_band")["least" if side == _LEAST else "greatest"]
+    chunks = F.size(F.filter(F.slice("chunk_ratios", 1, full), lambda ratio: is_beyond(ratio, limit)))
+    last = F.when(is_beyond(F.get("chunk_ratios", full), _fixed_limit(rules.bands, side, rest)), rest).otherwise(0)
+    return (chunks.cast("long") * rules.chunk_bytes + last) / F.greatest("n_bytes", F.lit(1))

@@ -1,5 +1,7 @@
 """Each operator applied to a whole input table, with digests in place of bulky output."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from tiltyard.llm.alignment import align_tokens, with_link_support
 from tiltyard.llm.centroids import cluster_vectors
 from tiltyard.llm.corpus import read_input
 from tiltyard.llm.decontamination import find_overlaps, is_contaminated
-from tiltyard.llm.packing import pack
-from tiltyard.llm.quality import judge_quality
+from tiltyard.llm.packing import assemble_sequences, pack
+from tiltyard.llm.quality import Fences, judge_quality
 from tiltyard.llm.secret_scan import find_secrets
 from tiltyard.llm.simhash import near_duplicate_groups
 from tiltyard.llm.suffix_dedup import remove_repeats
@@ -50,6 +52,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The padded sequences of 4,096 token ids that a trainer reads, with the boundaries of their documents."""
+    documents = read_input(spark, data_dir, "documents")
+    return assemble_sequences(pack(documents, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), PACKED_END_ID))
+
+
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in strings of 200 bytes that occur twice, and a digest of the rest."""
     return remove_repeats(_documents(spark, data_dir)).select(
@@ -124,21 +132,27 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts of words, symbols and repeats, how well it compresses, and whether it is kept."""
-    return judge_quality(_documents(spark, data_dir))
+    """Each document's counts of words and repeats, and whether it compresses like others of its language and length."""
+    return judge_quality(_documents(spark, data_dir), fences=Fences(), kind="lang").drop("text_hash")
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's cluster of eight and its squared distance, with the inertia and a digest of the centroid."""
-    clustering = cluster_vectors(read_input(spark, data_dir, "embeddings"), dimensions=64, k=8, rounds=10, seed=3)
-    clusters = clustering.clusters.select(
-        "cluster",
-        F.col("inertia").try_cast("long").alias("cluster_inertia"),
-        F.lit(clustering.inertia).try_cast("long").alias("inertia"),
-        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    """Each embedding's cluster of eight and its squared distance, with the inertia and a digest of the centroid.
+
+    A distance or inertia that does not fit in 64 bits is null.
+    """
+    found = cluster_vectors(read_input(spark, data_dir, "embeddings"), dimensions=64, k=8, rounds=10, seed=3)
+
+    def of_cluster(texts: Iterable[str]) -> Column:
+        return F.lit(list(texts)).cast("array<string>")[F.col("cluster")]
+
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": of_cluster(map(str, found.inertias)).try_cast("long"),
+            "inertia": F.lit(str(sum(found.inertias))).try_cast("long"),
+            "centroid_sha256": F.sha2(of_cluster(",".join(map(str, one)) for one in found.centroids), 256),
+        }
     )
-    joined = clustering.assignments.join(F.broadcast(clusters), "cluster")
-    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
