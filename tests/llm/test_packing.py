@@ -6,12 +6,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tests.llm.samples import ODD_TEXTS, bag, documents, odd_rows, supplied
-from tiltyard.llm import queries
+from tests.llm.samples import ODD_TEXTS, bag, documents, odd_rows, plan_of, supplied, with_bytes
+from tiltyard.llm import packing, queries
 from tiltyard.llm.packing import assemble_sequences, pack
 from tiltyard.llm.tokenizer import SharedTokenizer
+from tiltyard.sinks.scratch import materialize
 
 
 def encoded(rows, path, end_id):
@@ -49,7 +51,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(spark, request, fixture):
 
 def test_pieces_fill_the_sequences_and_restore_every_document(spark, word_tokenizer, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    packed = pack(documents(spark, odd_rows()), word_tokenizer, end_id=70_000, length=64)
+    packed = pack(documents(spark, odd_rows()).orderBy("doc_id"), word_tokenizer, end_id=70_000, length=64)
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
 
     position, restored = 0, []
@@ -86,5 +88,48 @@ def test_query_equals_cutting_one_long_list(spark, small_tables, word_tokenizer)
     assert bag(result.collect()) == bag(expected)
 
 
+def test_query_of_sequences_holds_the_whole_stream(spark, small_tables, word_tokenizer):
+    rows = supplied(small_tables, "documents", "doc_id", "text")
+    stream = tuple(one for _, ids in encoded(rows, word_tokenizer, 2) for one in ids)
+    sequences = sorted(queries.packed_sequences(spark, small_tables).collect())
+    assert ids_of(b"".join(row.ids for row in sequences)) == stream + (0,) * (-len(stream) % 4096)
+
+
+@pytest.mark.parametrize("count, sizes", [(12, [8, 4]), (11, [8, 8]), (9, [8, 1]), (16, [8, 8])])
+def test_the_last_sequence_is_padded_except_at_a_power_of_two(spark, word_tokenizer, count, sizes):
+    pieces = pack(documents(spark, [(number, "") for number in range(count)]), word_tokenizer, end_id=2, length=8)
+    sequences = [ids_of(row.ids) for row in sorted(assemble_sequences(pieces, length=8).collect())]
+    assert list(map(len, sequences)) == sizes
+    assert sum(sequences, ()) == (2,) * count + (0,) * (sum(sizes) - count)
+
+
+def test_neither_pass_shuffles(spark, small_tables, monkeypatch):
+    plans = []
+    monkeypatch.setattr(packing, "materialize", lambda frame: plans.append(plan_of(frame)) or materialize(frame))
+    plans.append(plan_of(queries.packed_pieces(spark, small_tables)))
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
+def test_a_retried_task_may_meet_its_rows_in_another_order(spark, word_tokenizer):
+    def fail_once_and_reverse(batches):
+        rows = pa.concat_batches(list(batches))
+        if TaskContext.get().attemptNumber() == 0:
+            yield rows
+            raise OSError("the executor is lost")
+        yield rows[::-1]
+
+    rows = [(number, "word " * number) for number in range(30)]
+    unsteady = documents(spark, rows).select("doc_id", "text")
+    pieces = pack(unsteady.mapInArrow(fail_once_and_reverse, unsteady.schema), word_tokenizer, 2, length=16).collect()
+    places = [16 * piece.sequence_id + piece.offset + step for piece in pieces for step in range(piece.length)]
+    assert sorted(places) == list(range(sum(len(ids) for _, ids in encoded(rows, word_tokenizer, 2))))
+
+
+def test_bytes_that_are_no_utf8_become_the_replacement_character(spark, word_tokenizer):
+    # The text is corrupted on purpose.
+    [piece] = pack(with_bytes(spark, [(1, b"caf\xe9 au lait")]), word_tokenizer, end_id=2).collect()
+    assert [(1, ids_of(piece.ids))] == encoded([(1, "caf\ufffd au lait")], word_tokenizer, 2)
+
+
 def test_no_documents_give_no_sequences(spark, word_tokenizer):
     assert assemble_sequences(pack(documents(spark, []), word_tokenizer, end_id=2)).collect() == []

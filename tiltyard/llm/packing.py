@@ -1,7 +1,11 @@
 """Packing by concatenating all documents and cutting the stream into windows of equal length.
 
-The first pass encodes each range of ids and stores every document's offset within its range. The totals of the
-ranges then give global offsets, and the second pass cuts each document at the window boundaries, without a shuffle.
+The first pass encodes each partition of the input where it lies, and stores every document's ids with its offset in
+that partition. The partitions' totals then give global offsets, and the second pass cuts each document at the window
+boundaries. Neither text nor ids are shuffled.
+
+Spark commits one attempt of each partition, and the totals are summed from what was committed. So the offsets leave no
+gap even if a retried task meets its rows in another order.
 """
 
 from collections.abc import Iterator
@@ -14,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltyard.llm.arrays import cut_bytes, flat_bytes, offsets_of, slices, unfold
-from tiltyard.llm.ordering import in_id_order, partition_start
+from tiltyard.llm.corpus import document_id, valid_text
+from tiltyard.llm.ordering import partition_start
 from tiltyard.llm.tokenizer import SharedTokenizer
 from tiltyard.sinks.scratch import materialize
 
@@ -29,32 +34,36 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int, length: int = S
     A piece is the ``length`` ids from ``start`` on of a document of ``doc_tokens`` ids, and stands at ``offset``
     in sequence ``sequence_id``. Its ``ids`` are little-endian 32-bit integers.
 
-    Documents follow each other by ascending ``doc_id``, null first, and each ends with ``end_id``. A null or empty
-    text is that id alone, a long one spans as many sequences as it needs, and a repeated row is packed as often
-    as it occurs. Other columns are ignored, and no documents give no pieces.
+    Documents follow each other as they do in the input, partition by partition; sort or mix it first to choose the
+    order. Each ends with ``end_id``. A null or empty text is that id alone, a long one spans as many sequences as it
+    needs, and a repeated row is packed as often as it occurs. Bytes that are no UTF-8 are encoded as U+FFFD. Other
+    columns are ignored, and no documents give no pieces.
     """
     if length < 1:
         raise ValueError("a sequence must hold at least one id")
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_file)
-    encoded = materialize(in_id_order(documents).mapInArrow(partial(_encode, tokenizer, end_id), _ENCODED))
+    texts = documents.select(document_id(), valid_text())
+    encoded = materialize(texts.mapInArrow(partial(_encode, tokenizer, end_id), _ENCODED))
     placed = encoded.withColumn("position", F.col("position") + partition_start(encoded, "doc_tokens"))
     return placed.mapInArrow(partial(_cut, tokenizer.id_type(end_id), length), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to ``length``, its unpadded ``n_tokens``, and ``boundaries``.
+    """One row per sequence: its ``ids``, its unpadded ``n_tokens``, and ``boundaries``.
 
+    A short sequence is padded to ``length``, unless its own length is a power of two, which hardware takes as it is.
     The boundaries list the pieces in order, which is what an attention mask between documents is built from.
     """
-    padding = F.lit(pad_id.to_bytes(4, "little"))
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
     gathered = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
     )
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b))
+    padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(length).cast("int")
     return gathered.select(
         "sequence_id",
         "n_tokens",
-        F.rpad(F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)), 4 * length, padding).alias("ids"),
+        F.rpad(joined, 4 * padded_length, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
         F.transform("pieces", lambda one: one.dropFields("ids")).alias("boundaries"),
     )
 
