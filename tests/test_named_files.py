@@ -31,7 +31,8 @@ def test_every_tournament_has_its_own_tables_and_document(spark, data_dir, tmp_p
     on_disk = {file: file.stat().st_size for folder in folders.values() for file in folder.iterdir()}
     assert {folders[row.tournament_url] / row.file: row.bytes for row in index} == on_disk
     for key, matches in plain.group(played, "tournament_url"):
-        folder, matches = folders[key["tournament_url"]], sorted(matches, key=lambda row: (row["round_num"], row["row_idx"]))
+        folder = folders[key["tournament_url"]]
+        matches = sorted(matches, key=lambda row: (row["round_num"], row["row_idx"]))
         document, tables = json.loads((folder / DOCUMENT).read_text("utf-8")), result_tables(matches)
         assert list(document) == list(tables)
         for name, rows in tables.items():
@@ -55,7 +56,8 @@ def test_a_chosen_tournament_of_draws_has_empty_hero_tables(spark, tmp_path):
 
     [folder] = {tmp_path / "out" / "tournaments" / row.folder for row in index}
     assert (folder / "3_hero_stats.csv").read_text() == "Hero,Wins,Losses,Total Matches,Win Rate (%)\n"
-    assert (folder / "2_player_stats.csv").read_text().split("\n")[1:] == ['"Ann ""A"", Jr",0,0,0.0,Ash', "Bob,0,0,0.0,", ""]
+    _, *players = (folder / "2_player_stats.csv").read_text().split("\n")
+    assert players == ['"Ann ""A"", Jr",0,0,0.0,Ash', "Bob,0,0,0.0,", ""]
     assert json.loads((folder / DOCUMENT).read_text())["4_hero_matchups"] == []
 
 
@@ -68,8 +70,10 @@ def test_a_long_file_is_dealt_into_whole_volumes_also_when_tasks_are_retried(spa
             raise OSError("the executor is lost")
 
     monkeypatch.setattr(named_files, "_write_files", write_and_fail_once)
-    rows = spark.range(1_005).selectExpr("IF(id < 5, 'cup', 'league') AS folder", "struct(id) AS record", "array(id) order")
-    write_named_files(str(tmp_path), rows.select("folder").distinct(), {"ids": rows}, {"all": {"a": rows, "b": rows}}, 300)
+    columns = ("IF(id < 5, 'cup', 'league') AS folder", "struct(id) AS record", "array(id) AS order")
+    rows = spark.range(1_005).selectExpr(*columns)
+    folders = rows.select("folder").distinct()
+    write_named_files(str(tmp_path), folders, {"ids": rows}, {"all": {"a": rows, "b": rows}}, 300)
 
     volumes = [[int(row["id"]) for row in read_csv_file(file)] for file in tmp_path.glob("league/ids*.csv")]
     assert len(volumes) == 4 and all(ids == sorted(ids) and len(ids) < 300 for ids in volumes)

@@ -102,7 +102,8 @@ def test_a_batch_of_neighbouring_keys_opens_and_writes_only_a_few_files(spark, t
     table.upsert(2, table.newer(batch, ["value"]))
 
     assert len(calls) < 10 and len(table.changes(2).inputFiles()) == 1
-    assert dict(table.read().groupBy(F.substring("value", 1, 1)).count().collect()) == {"a": 199_400, "b": 300, "c": 300}
+    labels = table.read().groupBy(F.substring("value", 1, 1)).count()
+    assert dict(labels.collect()) == {"a": 199_400, "b": 300, "c": 300}
 
 
 def test_keys_of_several_columns_are_found_at_the_very_bounds_of_their_files(spark, tmp_path, settings):

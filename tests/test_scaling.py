@@ -102,8 +102,8 @@ def test_history_is_the_same_for_hot_and_ordinary_keys(spark, strictly_earlier):
 
 @pytest.mark.parametrize("strictly_earlier", [True, False])
 def test_a_hot_key_is_split_even_if_its_rows_share_two_midnights(spark, monkeypatch, strictly_earlier):
-    frame = spark.range(4_000).selectExpr("'hot' AS key", "timestamp_seconds(id div 3000 * 86400) AS at", "id", "1 AS one")
-    stored = []
+    midnight = "timestamp_seconds(id div 3000 * 86400) AS at"
+    frame, stored = spark.range(4_000).selectExpr("'hot' AS key", midnight, "id", "1 AS one"), []
     monkeypatch.setattr(skew, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
     hot = skew.HotKeys.of(frame, ["key"], rows_per_shard=100)
 

@@ -80,6 +80,6 @@ def name_variants(log: DataFrame) -> DataFrame:
 
 
 def with_name_key(names: DataFrame) -> DataFrame:
-    """The ``player``s with a letter or digit, and a ``NAME_KEY`` that ignores case, spacing, accents and punctuation."""
+    """The ``player``s with a letter or digit, and a ``NAME_KEY`` without case, spacing, accents and punctuation."""
     key = (loose_spelling(F.col("player")), outside_accented_scripts(F.col("player")))
     return names.where(F.col("player").rlike(r"[\p{L}\p{N}]")).withColumns(dict(zip(NAME_KEY, key)))

@@ -99,5 +99,5 @@ def deck_completion(
 def complete_decks(
     spark: SparkSession, output_dir: str, unfinished: DataFrame, count: int = completion.SUGGESTIONS
 ) -> DataFrame:
-    """Suggestions by the model in ``deck_completion``'s folder, for each ``decklist_url`` with its names of ``cards``."""
+    """Suggestions by the model in ``deck_completion``'s folder, for each ``decklist_url`` and list of ``cards``."""
     return completion.suggest(spark.read.parquet(f"{output_dir}/model"), unfinished, count)

@@ -12,7 +12,6 @@ from tiltyard.operators.matches import MATCH_FIELDS, sides
 from tiltyard.sinks.filesystem import publish
 from tiltyard.sinks.formats import write_csv
 from tiltyard.sinks.scratch import materialize
-from tiltyard.sources.tables import read_table
 from tiltyard.streaming.run import FILES_PER_BATCH, StreamRun
 
 _RESULT_ROW = ", ".join(["row_idx: int", "reason: string", *(f"{name}: string" for name in MATCH_FIELDS)])
