@@ -88,7 +88,8 @@ def by_parts(libraries):
 @given(st.lists(st.lists(st.sampled_from(PARTS), min_size=1, max_size=30).map("".join), min_size=1, max_size=4))
 def test_encoding_by_parts_gives_the_ids_of_the_whole_text(libraries, by_parts, texts):
     spaced = pa.array([f" {text}" for text in texts])
-    assert list(zip(*(tokenizer.encode(spaced).to_pylist() for tokenizer in by_parts))) == list(map(libraries.ids, texts))
+    encoded = [tokenizer.encode(spaced).to_pylist() for tokenizer in by_parts]
+    assert list(zip(*encoded)) == list(map(libraries.ids, texts))
 
 
 def test_a_memo_computes_each_key_once_until_it_is_full():

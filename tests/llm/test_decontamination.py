@@ -53,7 +53,8 @@ def substituted(generator, text, share):
 
 
 def assert_equals_plain(spark, rows, items, **options):
-    found, expected = find_overlaps(documents(spark, rows), benchmark(spark, items), **options), plain_overlaps(rows, items)
+    found = find_overlaps(documents(spark, rows), benchmark(spark, items), **options)
+    expected = plain_overlaps(rows, items)
     assert len(expected) > 20
     assert sorted(map(tuple, found.documents.drop("text_hash").collect())) == list(plain_report(rows, expected))
     assert set(found.links.join(found.members, "passage").select("doc_id", "item_id").collect()) == expected.keys()
@@ -89,8 +90,10 @@ def test_templated_items_with_substitutions_lose_no_link(spark):
 def test_a_shared_instruction_is_verified_once_and_not_per_item(spark):
     items = [(number, f"{prose('instruction', 16)} {prose(number, 12)}") for number in range(4_000)]
     rows = [(number, f"{prose(-number - 1, 5)} {text}") for number, text in items[:1_000]]
-    found = find_overlaps(documents(spark, [*rows, (-1, "echo " * 4_000)]), benchmark(spark, [*items, (-1, "echo " * 90)]))
-    assert bag(found.documents.selectExpr("size(matched)", "first_item_id").collect()) == {(28, 0): 1_000, (4_000, -1): 1}
+    corpus = documents(spark, [*rows, (-1, "echo " * 4_000)])
+    found = find_overlaps(corpus, benchmark(spark, [*items, (-1, "echo " * 90)]))
+    matched = found.documents.selectExpr("size(matched)", "first_item_id")
+    assert bag(matched.collect()) == {(28, 0): 1_000, (4_000, -1): 1}
     assert found.links.count() < 50 * len(rows)
     assert found.links.where("doc_id = 7").join(found.members, "passage").select("item_id").distinct().count() == 4_000
 

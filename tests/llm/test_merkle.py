@@ -23,7 +23,8 @@ def plain_chunks(sentence):
     if len(sentence) <= 256:
         return [sentence]
     data = sentence.encode()
-    offers = [at for at in range(1, len(data)) if xxh64_intdigest(data[at : at + 8], 42) % 64 == 0 and data[at] >> 6 != 2]
+    characters = [at for at in range(1, len(data)) if data[at] >> 6 != 2]
+    offers = [at for at in characters if xxh64_intdigest(data[at : at + 8], 42) % 64 == 0]
     cuts = [0, *(at for before, at in pairwise([0, *offers]) if at - before >= 16), len(data)]
     parts = [data[start:end].decode() for start, end in pairwise(cuts)]
     return [part[at : at + 256] for part in parts for at in range(0, len(part), 256)]

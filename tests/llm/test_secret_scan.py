@@ -100,7 +100,8 @@ def added_strings(spark, texts):
 @pytest.mark.parametrize("encoding", ["hex", "base32", "base62", "base64"])
 @pytest.mark.parametrize("length", [16, 40, 400])
 def test_random_keys_get_about_uniform_p_values(encoding, length):
-    keys, ordinary = [random_key(seed, encoding, length) for seed in range(5_000)], WITHOUT_CORPUS.chain(encoding).chances
+    keys = [random_key(seed, encoding, length) for seed in range(5_000)]
+    ordinary = WITHOUT_CORPUS.chain(encoding).chances
     p_values = randomness.battery(pa.array(keys), encoding, ordinary)
     assert np.mean(p_values < 0.001) <= 0.01 and 0.4 < np.mean(p_values < 0.5) < 0.6
     expected = [plain_battery(key, randomness.ALPHABETS[encoding], ordinary) for key in keys[:20]]

@@ -42,7 +42,7 @@ def merkle_tree(text: Column) -> Column:
 def likeness(one: Column, other: Column) -> Column:
     """The share of two trees' weight that lies in nodes which both have, from 0 to 1, and 1 only for equal texts.
 
-    A sentence weighs its length, and a paragraph, a section or the root weighs one. A node counts as often as it occurs.
+    A sentence weighs its length, and any other node weighs one. A node counts as often as it occurs.
     """
 
     def add(sums: Column, node: Column) -> Column:
@@ -53,7 +53,8 @@ def likeness(one: Column, other: Column) -> Column:
         return F.struct(node["hash"], balance, unshared, total).cast(_SUMS)
 
     nodes = F.sort_array(F.concat(_weighted_nodes(one, 1), _weighted_nodes(other, -1)))
-    return F.aggregate(nodes, F.expr("(0, 0, 0, 0)").cast(_SUMS), add, lambda sums: 1 - sums["unshared"] / sums["total"])
+    nothing = F.expr("(0, 0, 0, 0)").cast(_SUMS)
+    return F.aggregate(nodes, nothing, add, lambda sums: 1 - sums["unshared"] / sums["total"])
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ def _leaf(paragraph: Column) -> Column:
 
 
 def _chunks(data: Column) -> Column:
-    """A sentence's bytes cut by content. A part that offers no cut, such as a word said over and over, is cut evenly."""
+    """A sentence's bytes cut by content. A part that offers no cut, such as one repeated word, is cut evenly."""
 
     def offers_cut(at: Column) -> Column:
         is_inside_character = F.substring(data, at + 1, 1).between(b"\x80", b"\xbf")

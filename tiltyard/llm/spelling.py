@@ -55,7 +55,8 @@ class SpellingTokenizer(ABC):
 
     def _encode_parts(self, parts: pa.BinaryArray) -> pa.ListArray:
         calls = batched(parts.cast(pa.string()).to_numpy(zero_copy_only=False), _PARTS_PER_CALL)
-        return pa.chunked_array([pa.array(self._library_ids(some), ID_LIST) for some in calls], ID_LIST).combine_chunks()
+        ids = [pa.array(self._library_ids(some), ID_LIST) for some in calls]
+        return pa.chunked_array(ids, ID_LIST).combine_chunks()
 
     @abstractmethod
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ from tiltyard.llm.ordering import in_id_order, partition_start
 from tiltyard.llm.seekable import ShardReader, ShardWriter
 from tiltyard.llm.tokenizer import SharedTokenizer
 from tiltyard.operators.skew import fan_out
-from tiltyard.sinks.filesystem import exists, locate, make_folder, publish
+from tiltyard.sinks.filesystem import exists, make_folder, publish, qualified
 
 SHARD_TOKENS = 1 << 26
 SHARD_DOCUMENTS = 1 << 18
@@ -52,7 +52,7 @@ def write_tokens(
         raise FileExistsError(f"{path} already holds a token store")
     make_folder(spark, f"{path}/shards")
     tokenizer = SharedTokenizer(spark, tokenizer_file)
-    write = partial(_write_shards, _shard_folder(spark, path), tokenizer, end_id, shard_tokens)
+    write = partial(_write_shards, qualified(spark, f"{path}/shards"), tokenizer, end_id, shard_tokens)
     publish(spark, f"{path}/index", in_id_order(documents).mapInArrow(write, _INDEX).write.parquet)
 
     index = spark.read.schema(_INDEX).parquet(f"{path}/index")
@@ -76,15 +76,10 @@ def read_tokens(spark: SparkSession, path: str, wanted: DataFrame | None = None)
     else:
         found = spark.read.schema(_INDEX).parquet(f"{path}/index").join(wanted.select(document_id()), "doc_id", "semi")
         requests = shards.join(found.groupBy("shard").agg(F.collect_list("frame").alias("frames")), "shard")
-    read = partial(_read_shards, _shard_folder(spark, path))
+    read = partial(_read_shards, qualified(spark, f"{path}/shards"))
     return fan_out(requests, "shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _shard_folder(spark: SparkSession, path: str) -> str:
-    filesystem, location = locate(spark, f"{path}/shards")
-    return filesystem.makeQualified(location).toUri().toASCIIString()
-
-
 def _write_shards(
     uri: str, tokenizer: SharedTokenizer, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
