@@ -13,7 +13,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -24,14 +24,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiltyard.llm.arrays import slices
-from tiltyard.llm.corpus import whole_text
+from tiltyard.llm.corpus import valid_text
+from tiltyard.sinks.scratch import materialize
 
 TRAINED_ROLE = "assistant"
 BLOCK_TURNS = 1024
 PART_CHARS = 1 << 20
 _ROWS_PER_BATCH = 64
-_FORMATTED = "conv_id long, block long, part int, text string, loss_spans array<struct<start: long, end: long>>"
-_AUDIT = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_PART = "block long, part int, is_whole boolean, text string, loss_spans array<struct<start: long, end: long>>"
+_DIGEST = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 class GrammarError(ValueError):
@@ -124,53 +125,82 @@ def format_conversations(
     """Render ``conv_id``, ``turn``, ``role`` and ``text`` as training ``text`` with ``loss_spans``.
 
     The spans, in code points with the end exclusive, cover what the assistant says. A conversation is usually one
-    row. So that none has to fit in one task, every ``block_turns`` turn numbers begin a new ``block``, and within it
-    a new ``part`` begins after ``part_chars``. No turn is split, and the rows in that order make the whole text.
+    row, marked ``is_whole``. So that none has to fit in one task, every ``block_turns`` turn numbers from 0 on begin a
+    new ``block``, and within it a new ``part`` begins after ``part_chars``. No turn is split, and the rows in that
+    order make the whole text.
 
-    Turns are ordered by number with null last, then by role and text. A null role or text is empty, a repeated row is
-    a repeated turn, and null is a ``conv_id`` like any other. Other columns are ignored; no turns give no rows.
+    Turns are ordered by number with null last, then by role and text. A null role or text is empty, bytes that are no
+    UTF-8 become U+FFFD, a repeated row is a repeated turn, and null is a ``conv_id`` like any other. Other columns are
+    ignored; no turns give no rows.
     """
     template = template or ChatTemplate()
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.floor(F.col("turn") / block_turns).alias("block"),
         "turn",
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        whole_text(),
+        F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role"),
+        valid_text(),
     )
+    # A row without a role tells the task of block 0 that the conversation goes on elsewhere.
+    longer = rows.where("block IS DISTINCT FROM 0").select("conv_id").distinct()
+    rows = rows.unionByName(longer.selectExpr("conv_id", "0L AS block", "'' AS text"), allowMissingColumns=True)
     ordered = rows.repartition("conv_id", "block").sortWithinPartitions(rows.columns)
 
     def render_parts(values: Iterator[tuple]) -> Iterator[tuple]:
-        for key, block in groupby(values, itemgetter(0, 1)):
-            for number, part in enumerate(_parts((Turn(*row[3:]) for row in block), template, part_chars)):
-                yield *key, number, *part
+        for (conv_id, block), members in groupby(values, itemgetter(0, 1)):
+            first = next(members)
+            is_only_block = block == 0 and first[3] is not None
+            own_turns = (Turn(*row[3:]) for row in chain([first], members) if row[3] is not None)
+            parts = chain(_parts(own_turns, template, part_chars), [None])
+            for number, (part, following) in enumerate(pairwise(parts)):
+                yield conv_id, block, number, is_only_block and number == 0 and following is None, *part
 
-    return _stream_rows(ordered, render_parts, _FORMATTED)
+    return _stream_rows(ordered, render_parts, f"conv_id long, {_PART}")
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """Per conversation, the number and digest of the turns and of the text under the loss mask, from the output alone.
 
-    A digest is sequential, so the rows of a conversation stream through one task, one at a time.
+    A row that ``is_whole`` is read back where it lies. Only the rows of the other conversations are shuffled; a digest
+    is sequential, so each of those streams through one task, a row at a time.
     """
     template = template or ChatTemplate()
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
 
-    def digest(values: Iterator[tuple]) -> Iterator[tuple]:
+    def digest_whole(values: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, block, part, is_whole, *content in values:
+            if is_whole:
+                yield conv_id, block, part, is_whole, None, None, _digest([content], template)
+            else:
+                yield conv_id, block, part, is_whole, *content, None
+
+    def digest_split(values: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, parts in groupby(values, itemgetter(0)):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for _, text, spans in parts:
-                parsed = template.parse(text)
-                trained = "".join(template.unescape(text[span["start"] : span["end"]]) for span in spans)
-                turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in parsed).encode())
-                loss.update(trained.encode())
-                n_turns += len(parsed)
-                loss_chars += len(trained)
-                formatted_chars += len(text)
-            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+            yield conv_id, _digest((content for _, *content in parts), template)
+
+    rows = formatted.select("conv_id", *StructType.fromDDL(_PART).names)
+    seen = materialize(_stream_rows(rows, digest_whole, f"conv_id long, {_PART}, digest struct<{_DIGEST}>"))
+    split = (
+        seen.where("NOT is_whole")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
+        .select("conv_id", "text", "loss_spans")
+    )
+    regrouped = _stream_rows(split, digest_split, f"conv_id long, digest struct<{_DIGEST}>")
+    return seen.where("is_whole").select(regrouped.columns).union(regrouped).select("conv_id", "digest.*")
+
 
-    return _stream_rows(ordered.select("conv_id", "text", "loss_spans"), digest, _AUDIT)
+def _digest(parts: Iterable[list], template: ChatTemplate) -> tuple[int, str, int, str, int]:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for text, spans in parts:
+        parsed = template.parse(text)
+        trained = "".join(template.unescape(text[span["start"] : span["end"]]) for span in spans)
+        turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in parsed).encode())
+        loss.update(trained.encode())
+        n_turns += len(parsed)
+        loss_chars += len(trained)
+        formatted_chars += len(text)
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
 
 def _after(marker: str, text: str, position: int) -> int:
@@ -190,7 +220,8 @@ def _parts(turns: Iterable[Turn], template: ChatTemplate, part_chars: int) -> It
             spans.append((size + start, size + end))
         pieces.append(rendered)
         size += len(rendered)
-    yield "".join(pieces), spans
+    if pieces:
+        yield "".join(pieces), spans
 
 
 def _stream_rows(frame: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[tuple]], columns: str) -> DataFrame:
