@@ -39,7 +39,7 @@ class KeyedTable:
 
     A version appears whole or not at all and is never written twice, so the table stays readable through a stop
     and a replayed batch changes nothing. A batch writes only its own rows, and opens only the files in whose ranges
-    its keys fall. The driver deals with versions, never with single files that are not read.
+    its keys fall. Spark's driver deals with versions, and never with files that are not read.
 
     At most ``compact_after`` versions are read. Beyond that, a version also holds a ``snapshot`` of the latest ones.
     An older version joins it only once the changes since have reached its own size, so a row is rewritten about once
@@ -63,6 +63,8 @@ class KeyedTable:
         self._compact_after = compact_after
         # A version never changes, so each is measured once.
         self._bytes = cache(partial(stored_bytes, spark))
+        # A table has one writer at a time, so once this object has written, it need not list the folder again.
+        self._known_versions: list[_Version] = []
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, key: Sequence[str]) -> "KeyedTable":
@@ -122,7 +124,9 @@ class KeyedTable:
             manifest.write.parquet(f"{staging}/manifest")
 
         if version.number >= self.next_version():
+            earlier = self._versions()
             publish(self._spark, f"{self._path}/{version.name}", write)
+            self._known_versions = [*earlier, version]
 
     def _current(self, layers: list[list[str]], keys: DataFrame | None = None) -> DataFrame:
         """The rows in some paths of each version. The oldest, which is the largest, is filtered and never regrouped."""
@@ -151,6 +155,8 @@ class KeyedTable:
         return live
 
     def _versions(self) -> list[_Version]:
+        if self._known_versions:
+            return self._known_versions
         names = (name.split("-") for name in entries(self._spark, self._path))
         return [_Version(int(number), int(since), kind) for number, since, kind in names]
 
