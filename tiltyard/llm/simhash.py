@@ -13,12 +13,12 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tiltyard.llm.arrays import bounded_runs, slices, unfold
-from tiltyard.llm.corpus import document_id, text_hash, whole_row, whole_text
+from tiltyard.llm.corpus import document_id, key_list, row_key, text_hash, whole_row, whole_text
 from tiltyard.models.components import connected_components, join_pieces
 from tiltyard.operators.skew import lookup
 from tiltyard.sinks.scratch import materialize, materialize_and_measure
@@ -75,14 +75,20 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, with all its columns: that of the least ``doc_id``, once even if repeated."""
+    """Exactly one row of each group, with all its columns: that of the least ``doc_id``, null last.
+
+    Of rows with that id the least hash of the text wins, and of rows that share the text too, the one whose columns
+    sort first as JSON. The rows to drop are listed and counted first, so the text is shuffled only if they are many.
+    """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    # On plain columns without nulls, the window and an inner join share one shuffle of the text.
-    key = {"lacks_id": F.isnull("doc_id"), "doc_id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.col("text_hash")}
-    firsts = groups.where("is_first").withColumns(key).select(*key).distinct()
-    rows = documents.select(document_id(), text_hash(), whole_row()).withColumns(key)
-    copy = F.row_number().over(Window.partitionBy(*key).orderBy("text_hash"))
-    return rows.withColumn("copy", copy).where("copy = 1").join(firsts, list(key)).select("row.*")
+    keys = groups.groupBy(F.struct("doc_id", "text_hash").alias("key"), "is_first").count()
+    unsure, measured = materialize_and_measure(keys.where("NOT is_first OR count > 1"), tied=F.count_if("is_first"))
+    rows = documents.select(row_key(), whole_row())
+    kept = rows.join(key_list(unsure.select("key")), "key", "anti")
+    if measured["tied"]:
+        tied = rows.join(key_list(unsure.where("is_first").select("key")), "key", "semi")
+        kept = kept.union(tied.groupBy("key").agg(F.min_by("row", F.to_json("row"))))
+    return kept.select("row.*")
 
 
 def close_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE) -> DataFrame:
