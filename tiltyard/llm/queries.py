@@ -133,7 +133,8 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words and repeats, and whether it compresses like others of its language and length."""
-    return judge_quality(_documents(spark, data_dir), fences=Fences(), kind="lang").drop("text_hash")
+    documents = _documents(spark, data_dir)
+    return judge_quality(documents, fences=Fences(), kind="lang" if "lang" in documents.columns else None)
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
