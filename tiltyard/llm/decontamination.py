@@ -30,6 +30,7 @@ from tiltyard.sinks.scratch import materialize, materialize_and_measure
 FILTER_BYTES = 32 << 20
 CROWD = 16
 MIN_EVIDENCE_WORDS = 5
+_FILTER_BYTES_PER_SEED = 64
 _ITEM_SLICE_BYTES = 1 << 16
 _EXCERPT = "words binary, seeds array<struct<seed: long, place: long>>"
 
@@ -73,7 +74,7 @@ def find_overlaps(
     index, counted = materialize_and_measure(filed.select("passage", F.inline("seeds")).distinct(), seeds=F.count("*"))
     # The complement of a seed marks it as crowded.
     listed = index.select("seed").union(crowded.select(F.explode(F.array("seed", F.bitwise_not("seed")))))
-    seed_filter = _bloom_filter(listed, min(8 * counted["seeds"], filter_bytes))
+    seed_filter = _bloom_filter(listed, min(_FILTER_BYTES_PER_SEED * counted["seeds"], filter_bytes))
 
     scan = partial(_scan, rule, seed_filter, list(found["short_sizes"]))
     columns = f"key struct<doc_id: long, text_hash: long>, n_words long, start long, {_EXCERPT}"
@@ -85,7 +86,8 @@ def find_overlaps(
     places = excerpts.select("key", "start", "excerpt").distinct()
     links = places.join(matches, "excerpt").select("key", "passage", "n_items").distinct()
     rows = scanned.where("words IS NULL").select("key", "n_words")
-    return Overlaps(_with_matched_words(rows, places, matches), links.select("key.doc_id", "passage", "n_items"), members)
+    judged = _with_matched_words(rows, places, matches)
+    return Overlaps(judged, links.select("key.doc_id", "passage", "n_items"), members)
 
 
 def is_contaminated(min_words: int = MIN_EVIDENCE_WORDS) -> Column:
@@ -111,7 +113,8 @@ def _file_passages(benchmark: DataFrame, rule: OverlapRule, crowd: int) -> tuple
     texts = fan_out(items.drop("item_id").distinct(), "text_hash")
     seeds = materialize(texts.mapInArrow(partial(_item_seeds, rule), "text_hash long, seed long"))
     crowded = materialize(seeds.groupBy("seed").count().where(F.col("count") > crowd))
-    crowds = seeds.join(crowded, "seed").groupBy("text_hash").agg(F.collect_set(F.struct("seed", "count")).alias("crowds"))
+    own_crowds = F.collect_set(F.struct("seed", "count")).alias("crowds")
+    crowds = seeds.join(crowded, "seed").groupBy("text_hash").agg(own_crowds)
     passages = fan_out(texts.join(crowds, "text_hash", "left"), "text_hash").mapInArrow(
         partial(_item_passages, rule), f"text_hash long, needed long, {_EXCERPT}"
     )
@@ -176,7 +179,8 @@ def _item_passages(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iter
         crowds = counts.take(pc.index_in(hits.seeds.view(np.int64), crowded)).fill_null(0).to_numpy()
         narrowed = layout.narrowed_windows(hits.take(crowds > 0), crowds[crowds > 0])
         for texts, passages in (layout.excerpts(hits.take(crowds == 0)), *narrowed):
-            owners = {"text_hash": batch["text_hash"].take(texts), "needed": layout.sizes[texts].clip(max=rule.agreeing)}
+            needed = layout.sizes[texts].clip(max=rule.agreeing)
+            owners = {"text_hash": batch["text_hash"].take(texts), "needed": needed}
             yield pa.record_batch(owners | {"words": passages["words"], "seeds": passages["seeds"]})
 
 

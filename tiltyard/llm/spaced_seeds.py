@@ -21,7 +21,7 @@ import pyarrow as pa
 from tiltyard.llm.arrays import cut_bytes, flat_bytes, offsets_of, scramble, unfold
 from tiltyard.llm.words import Words
 
-FILTER_SHIFTS = (0, 6, 12)
+FILTER_SHIFTS = (0, 6, 12, 18, 24, 30)
 _TILE_WORDS = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
