@@ -90,7 +90,7 @@ def test_the_output_is_an_archive_that_other_jobs_read_and_that_needs_no_more_re
 
 def test_a_stopped_cleaning_ends_with_the_same_output(spark, cleaned, tmp_path, monkeypatch):
     def publish_or_die(session, path, write):
-        if path.endswith("steps/repaired"):
+        if path.endswith("match_log.parquet"):
             raise InterruptedError
         publish(session, path, write)
 

@@ -1,7 +1,8 @@
 """Repairs to a table with one row per match: one spelling for each player and hero, and heroes read from decks.
 
 Each rule is first worked out as a lookup table from aggregates. The sides meet those tables with their narrow columns
-only, and the few sides that change are then joined to the whole matches, once.
+only, which gives the log of repairs. That log is then applied to the whole matches in one join, so nothing changes
+without being logged.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,6 @@ from tiltyard.operators.skew import lookup
 from tiltyard.sinks.scratch import materialize
 
 REPAIRABLE = ("p1_name", "p1_hero", "p2_name", "p2_hero", "winner")
-_REPAIR = "struct<column: string, old_value: string, new_value: string, reason: string>"
 
 
 def name_groups(matches: DataFrame) -> DataFrame:
@@ -55,34 +55,35 @@ def deck_heroes(matches: DataFrame, deck_lists: DataFrame, spellings: DataFrame)
     return found.agg(F.count("main").alias("heroes"), F.min("main").alias("main"))
 
 
-def repair(matches: DataFrame, names: DataFrame, spellings: DataFrame, decks: DataFrame) -> DataFrame:
-    """The matches after the three lookups above, and their ``repairs``: ``column``, old and new value and ``reason``.
+def repair_log(matches: DataFrame, names: DataFrame, spellings: DataFrame, decks: DataFrame) -> DataFrame:
+    """What the three lookups above change: ``match_id``, ``column``, ``old_value``, ``new_value`` and the ``reason``.
 
     The winner follows its side's name and becomes null if it named neither side, so no match changes its result.
     """
-    sides = m.sides(matches)
-
-    def changes(rows: DataFrame, field: str, reason: str) -> DataFrame:
-        change = F.struct(F.col("main").alias("value"), F.lit(reason).alias("reason"))
-        return rows.select("match_id", F.struct(F.format_string(f"p%d_{field}", "side"), change).alias("entry"))
-
-    blank = sides.where(F.col("hero") == m.UNKNOWN_HERO)
-    by_match = (
-        changes(sides.join(names.where("clash IS NULL AND player != main"), "player"), "name", "spelling")
-        .union(changes(sides.join(spellings.where("hero != main"), "hero"), "hero", "spelling"))
-        .union(changes(blank.join(decks.where("heroes = 1"), "decklist_url"), "hero", "named_by_deck"))
-        .groupBy("match_id")
-        .agg(F.map_from_entries(F.collect_list("entry")).alias("changes"))
+
+    def entries(rows: DataFrame, column: Column, old: str, reason: str) -> DataFrame:
+        change = rows.select("match_id", column, old, "main", F.lit(reason))
+        return change.toDF("match_id", "column", "old_value", "new_value", "reason")
+
+    sides, own_name, own_hero = m.sides(matches), *(F.format_string(f"p%d_{one}", "side") for one in ("name", "hero"))
+    renamed = sides.join(names.where("clash IS NULL AND player != main"), "player")
+    recovered = sides.where(F.col("hero") == m.UNKNOWN_HERO).join(decks.where("heroes = 1"), "decklist_url")
+    strangers = matches.where(F.isnotnull("winner") & m.winning_side().isNull())
+    name_columns = F.explode(F.array_compact(F.array(own_name, F.when(F.col("win") == 1, "winner"))))
+    return (
+        entries(renamed, name_columns, "player", "spelling")
+        .union(entries(sides.join(spellings.where("hero != main"), "hero"), own_hero, "hero", "spelling"))
+        .union(entries(recovered, own_hero, "hero", "named_by_deck"))
+        .union(entries(strangers.withColumn("main", F.lit(None)), F.lit("winner"), "winner", "names_neither_side"))
     )
-    found = {name: F.col("changes")[name] for name in REPAIRABLE if name != "winner"}
-    new = {name: F.coalesce(change["value"], name) for name, change in found.items()}
-    new["winner"] = F.when(m.winning_side() == 1, new["p1_name"]).when(m.winning_side() == 2, new["p2_name"])
-    reasons = {name: change["reason"] for name, change in found.items()}
-    reasons["winner"] = F.when(new["winner"].isNull(), "names_neither_side").otherwise("spelling")
-
-    entries = F.array(*(F.struct(F.lit(name), name, new[name], reasons[name]).cast(_REPAIR) for name in REPAIRABLE))
-    repairs = F.filter(entries, lambda entry: ~entry["old_value"].eqNullSafe(entry["new_value"]))
-    return matches.join(by_match, "match_id", "left").withColumns(new | {"repairs": repairs}).drop("changes")
+
+
+def apply_repairs(matches: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The matches with the new values of a ``repair_log``, and whether each was ``repaired``."""
+    new_values = F.map_from_entries(F.collect_list(F.struct("column", "new_value"))).alias("new")
+    joined = matches.join(repairs.groupBy("match_id").agg(new_values), "match_id", "left")
+    values = {name: F.expr(f"IF(map_contains_key(new, '{name}'), new['{name}'], {name})") for name in REPAIRABLE}
+    return joined.withColumns(values | {"repaired": F.isnotnull("new")}).drop("new")
 
 
 def blank_heroes(repaired: DataFrame, decks: DataFrame) -> DataFrame:

@@ -1,13 +1,11 @@
 """The job that turns the archive as it was collected into a repaired one."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tiltyard.operators import cleaning
 from tiltyard.operators.corrections import standing_versions
 from tiltyard.plans.run import JobRun
 from tiltyard.sinks.filesystem import qualified
-from tiltyard.sinks.formats import write_parquet
 
 
 def archive_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,11 +27,11 @@ def archive_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str | N
         names = run.store_result("steps/name_groups", cleaning.name_groups, matches)
         spellings = run.store_result("steps/hero_spellings", cleaning.hero_spellings, matches)
         decks = run.store("steps/deck_heroes", cleaning.deck_heroes(matches, deck_lists, spellings))
-        repaired = run.store("steps/repaired", cleaning.repair(matches, names, spellings, decks))
+        repairs = run.store("repair_log", cleaning.repair_log(matches, names, spellings, decks))
+        repaired = cleaning.apply_repairs(matches, repairs)
+        archive = run.store("match_log.parquet", repaired.drop("repaired"))
 
-        run.export("repair_log", repaired.select("match_id", F.inline("repairs")), write_parquet)
         unmerged = names.where("clash IS NOT NULL").select("main", "player", "matches", "clash.*")
         run.export("reports/unmerged_names", unmerged)
-        run.export("reports/blank_heroes", cleaning.blank_heroes(repaired, decks))
-        run.store("match_log.parquet", repaired.select(log.columns))
-    return repaired.select(*log.columns, (F.size("repairs") > 0).alias("repaired"))
+        run.export("reports/blank_heroes", cleaning.blank_heroes(archive, decks))
+    return repaired
