@@ -8,7 +8,7 @@ Splitters carry a salt, so the suffixes of a passage that a third of the corpus
 buckets as they need. Stretches overlap, so they travel in compressed parcels.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltyard.llm.arrays import flat_bytes, offsets_of, slices
+from tiltyard.llm.arrays import SLICE_BYTES, flat_bytes, offsets_of, slices
 from tiltyard.llm.ordering import with_position
 from tiltyard.llm.suffix_sort import PLACE, find_stretches, key_type, sort_keys
 from tiltyard.operators.skew import shuffle_partitions
@@ -31,8 +31,10 @@ BUCKETS_PER_RANGE = 2048
 _SAMPLES_PER_BUCKET = 64
 _SEGMENT_WINDOWS = 1 << 16
 _SCAN_BYTES = 1 << 16
-_BLOCK_BYTES = 24 << 20
+_TEXT_BLOCK_BYTES = 24 << 20
+_STRETCH_BLOCK_BYTES = 6 << 20
 _KEYS_PER_STEP = 1 << 12
+_SHUFFLE_LEVEL, _LOCAL_LEVEL = 3, -5
 # ``keys`` is a part of the sample in a row without stretches, and the bucket's splitters once a parcel is in one.
 _PARCELS = "target int, keys binary, places binary, texts binary"
 
@@ -125,14 +127,14 @@ def _deal_sample(splitters: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
 
 def _deal_into_ranges(splitters: Broadcast, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One parcel per range for each block of text."""
-    for block in slices(batches, _BLOCK_BYTES):
+    for block in slices(batches, _TEXT_BLOCK_BYTES):
         scanned, scanned_bytes = [], 0
         for segments in slices([block], _SCAN_BYTES):
             places, positions = find_stretches(segments, window)
             scanned.append((places, positions + scanned_bytes))
             scanned_bytes += len(flat_bytes(segments["text"])[0])
         places, positions = map(np.concatenate, zip(*scanned))
-        parcels = _pack(splitters.value, flat_bytes(block["text"])[0], places, positions, window)
+        parcels = _pack(splitters.value, flat_bytes(block["text"])[0], places, positions, window, _SHUFFLE_LEVEL)
         yield from _batches((target, None, *content) for target, *content in parcels)
 
 
@@ -146,17 +148,17 @@ def _split_range(
             sample = np.frombuffer(b"".join(row["keys"] for row in rows), inner.dtype)
             inner = np.unique(np.sort(sample)[step - 1 :: step])
             continue
-        for block in _blocks(rows):
+        for block in _blocks(rows, lambda row: zstandard.frame_content_size(row["texts"]), _STRETCH_BLOCK_BYTES):
             own = block[0]["target"]
             lower, upper = splitters.value[max(own - 1, 0) : own], splitters.value[own : own + 1]
             bounds = [lower.tobytes(), *(inner[at : at + 1].tobytes() for at in range(len(inner))), upper.tobytes()]
             places, data = _unpack(block)
-            parcels = _pack(inner, data, places, offsets_of(places["size"])[:-1], window)
+            parcels = _pack(inner, data, places, offsets_of(places["size"])[:-1], window, _LOCAL_LEVEL)
             yield from _batches((at, bounds[at] + bounds[at + 1], *content) for at, *content in parcels)
 
 
 def _pack(
-    splitters: np.ndarray, data: np.ndarray, places: np.ndarray, positions: np.ndarray, window: int
+    splitters: np.ndarray, data: np.ndarray, places: np.ndarray, positions: np.ndarray, window: int, level: int
 ) -> Iterator[tuple[int, bytes, bytes]]:
     """For each gap between splitters that gets any, its number and its stretches, which lie at rising positions."""
     ends, targets = positions + places["size"], []
@@ -165,7 +167,7 @@ def _pack(
         nearby = data[positions[first] : ends[some].max()]
         keys = sort_keys(nearby, places[some], positions[some] - positions[first], window)
         targets.append(np.searchsorted(splitters, keys))
-    compress, text = zstandard.ZstdCompressor(level=3).compress, data.tobytes()
+    compress, text = zstandard.ZstdCompressor(level).compress, memoryview(data)
     for target, members in _members(np.concatenate(targets)):
         stretches = map(slice, positions[members].tolist(), ends[members].tolist())
         yield target, compress(places[members].tobytes()), compress(b"".join(map(text.__getitem__, stretches)))
@@ -183,12 +185,11 @@ def _members(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(numbers.tolist(), np.split(order, firsts[1:]))
 
 
-def _blocks(parcels: Iterable[dict]) -> Iterator[list[dict]]:
+def _blocks[Item](items: Iterable[Item], size_of: Callable[[Item], int], max_bytes: int) -> Iterator[list[Item]]:
     block, size = [], 0
-    for parcel in parcels:
-        block.append(parcel)
-        size += zstandard.frame_content_size(parcel["texts"])
-        if size >= _BLOCK_BYTES:
+    for item in items:
+        block.append(item)
+        if (size := size + size_of(item)) >= max_bytes:
             yield block
             block, size = [], 0
     if block:
@@ -201,4 +202,5 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _batches(parcels: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"target": pa.int32(), "keys": pa.binary(), "places": pa.binary(), "texts": pa.binary()})
-    return slices([pa.record_batch(list(map(list, zip(*parcels))), schema)], column="texts")
+    for some in _blocks(parcels, lambda parcel: sum(len(part or b"") for part in parcel[1:]), SLICE_BYTES):
+        yield pa.record_batch(list(map(list, zip(*some))), schema)

@@ -13,18 +13,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltyard.llm.arrays import cut_bytes, offsets_of, slices
-from tiltyard.llm.corpus import document_id, text_hash, whole_text
+from tiltyard.llm.corpus import BROADCAST_KEYS, document_id, text_hash, whole_text
 from tiltyard.llm.suffix_buckets import deal_into_buckets, read_buckets
 from tiltyard.llm.suffix_sort import LEADING_BYTES, compare_bucket
 from tiltyard.operators.skew import lookup
-from tiltyard.sinks.scratch import materialize
+from tiltyard.sinks.scratch import materialize, materialize_and_measure
 
 MIN_REPEAT_BYTES = 200
 BUCKET_BYTES = 2 << 20
+_TEXT = ["doc_id", "text_hash"]
 _MARKS = "doc_id long, text_hash long, start long, end long, window binary"
 _CLEANED = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -54,14 +55,21 @@ def remove_repeats(
     found = materialize(parcels.mapInArrow(partial(_search_buckets, min_bytes), _MARKS))
     undecided = found.where("window IS NOT NULL")
     across_buckets = lookup(undecided, undecided.groupBy("window").count().where("count > 1"), "window", "semi")
-    marks = (
-        found.where("window IS NULL")
-        .unionByName(across_buckets)
-        .groupBy("doc_id", "text_hash")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("marks"))
-    )
-    marked = texts.join(marks, ["doc_id", "text_hash"], "left")
-    return marked.select("given_id", "text", "marks").mapInArrow(_cut_out, _CLEANED)
+    marks = found.where("window IS NULL").unionByName(across_buckets).drop("window").distinct()
+    spans, measured = materialize_and_measure(_merged(marks), spans=F.sum(F.size("spans")))
+    are_few = (measured["spans"] or 0) <= BROADCAST_KEYS
+    marked = texts.join(spans.hint("broadcast" if are_few else "merge"), _TEXT, "left")
+    return marked.selectExpr("given_id", "text", "coalesce(spans, array()) AS spans").mapInArrow(_cut_out, _CLEANED)
+
+
+def _merged(marks: DataFrame) -> DataFrame:
+    """For each text the maximal ``spans`` that its marks cover, in order."""
+    in_order = Window.partitionBy(_TEXT).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = marks.withColumn("opening", F.when(F.col("start") > F.coalesce(reach, F.lit(-1)), F.col("start")))
+    begun = opening.withColumn("start", F.max("opening").over(in_order))
+    runs = begun.groupBy(*_TEXT, "start").agg(F.max("end").alias("end"))
+    return runs.groupBy(_TEXT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _search_buckets(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,22 +90,10 @@ def _search_buckets(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in slices(batches):
-        texts, spans = batch["text"].to_pylist(), [_merge(marks) for marks in batch["marks"]]
-        kept = []
-        for text, removed in zip(texts, spans):
-            edges = [0, *(edge for span in removed for edge in span), len(text)]
+        texts, kept = batch["text"].to_pylist(), []
+        for text, spans in zip(texts, batch["spans"].to_pylist()):
+            edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
             kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
-        columns = [batch["given_id"], pa.array(map(len, texts)), pa.array(spans, span_type), pa.array(kept)]
+        columns = [batch["given_id"], pa.array(map(len, texts)), batch["spans"], pa.array(kept)]
         yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
-
-
-def _merge(marks: pa.ListScalar) -> list[tuple[int, int]]:
-    """The maximal runs that some sorted marks cover."""
-    if not marks.is_valid:
-        return []
-    starts, ends = (field.to_numpy() for field in marks.values.flatten())
-    reach = np.maximum.accumulate(ends)
-    is_gap = starts[1:] > reach[:-1]
-    return list(zip(starts[np.append(True, is_gap)].tolist(), reach[np.append(is_gap, True)].tolist()))
