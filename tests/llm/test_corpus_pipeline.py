@@ -1,10 +1,13 @@
+import re
+
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.samples import bag, documents, prose
+from tests.llm.samples import bag, documents, plan_of, prose
 from tests.llm.test_toxicity import examples
 
 ITEM = prose("item", 25)
@@ -54,7 +57,18 @@ def test_stages_hand_on_the_columns_and_rows_they_have_no_quarrel_with(spark, tm
 
 
 @pytest.mark.parametrize("name", ["toxicity", "benchmark_decontamination", "secret_scans"])
-def test_a_stage_that_judges_each_document_alone_reads_it_once_and_shuffles_nothing(spark, small_tables, name):
+def test_a_stage_that_judges_each_document_alone_does_so_once_and_shuffles_no_document(
+    spark, small_tables, monkeypatch, name
+):
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        frames.append((writer._df.inputFiles(), plan_of(writer._df)))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     docs = spark.read.parquet(f"{small_tables}/documents.parquet")
-    plan = dict(corpus_pipeline.STAGES)[name](spark, docs, small_tables)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("ArrowEvalPython") == 1 and "Exchange hashpartitioning" not in plan
+    result = plan_of(dict(corpus_pipeline.STAGES)[name](spark, docs, small_tables))
+    over_documents = "".join(plan for files, plan in frames if docs.inputFiles()[0] in files) + result
+    assert len(re.findall("ArrowEvalPython|MapInArrow", over_documents)) == 1
+    assert "Exchange hashpartitioning" not in result
