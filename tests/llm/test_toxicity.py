@@ -93,6 +93,17 @@ def test_gradients_equal_finite_differences(name):
     assert (losses[1] - losses[0]) / 2e-3 == pytest.approx(length, rel=0.02)
 
 
+def test_long_texts_give_the_same_gradients_part_by_part(model, monkeypatch):
+    words = HASH_WORDS(pa.array([prose(1, 3_000) + " qwixby", "", prose(2, 900)]))
+    numbers, features = text_cnn.word_features(words)
+    batch = (text_cnn.table_rows(features), numbers, words.offsets, np.array([0, 0, 1]))
+    at_vectors, others = model.gradients(*batch)
+    monkeypatch.setattr(text_cnn, "_WINDOWS_PER_GRADIENT", 500)
+    at_vectors_by_parts, others_by_parts = model.gradients(*batch)
+    assert at_vectors.any() and np.allclose(at_vectors, at_vectors_by_parts, atol=1e-6)
+    assert all(np.allclose(others[name], others_by_parts[name], atol=1e-6) for name in others)
+
+
 @pytest.mark.parametrize("phrase", ["drop dead", "go get lost"])
 def test_a_phrase_of_neutral_words_is_learned(spark, tmp_path, phrase):
     """Every text has each word of the phrase once, so no list of words could tell the classes apart."""

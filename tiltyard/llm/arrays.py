@@ -33,6 +33,12 @@ def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.A
     return pa.concat_arrays([function(texts[run]) for run in runs])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise keep it while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets of their starts followed by the total."""
     wide = values.cast(pa.large_binary())

@@ -8,7 +8,7 @@ it sets no parameter and excludes no word.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
@@ -24,22 +24,26 @@ _EMBEDDING_RATE = 0.05
 _RATES = {"filters": 0.003, "filter_biases": 0.003, "weights": 0.0003, "bias": 0.003}
 # About the G statistic that chance alone reaches once among the millions of phrases in a sample.
 _FULL_EVIDENCE = 30
+# Hashes are counted in so many parts, which bounds the memory that sorting them takes.
+_COUNTING_PARTS = 8
+_PHRASE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def train(texts: Sequence[Words], labels: Sequence[int]) -> TextCnn:
+def train(texts: Iterable[Words], labels: Iterable[int]) -> TextCnn:
     """Fit a network to single texts labelled 0 or 1. Without both classes, every text gets the same score."""
     random = np.random.default_rng(0)
-    model = TextCnn.untrained(random)
-    chosen = list({(_near_copy_key(text), label): at for at, (text, label) in enumerate(zip(texts, labels))}.values())
-    labels = np.array([labels[at] for at in chosen])
+    chosen = {(_near_copy_key(text), label): text for text, label in zip(texts, labels)}
+    labels = np.array([label for _, label in chosen])
     if len(set(labels)) < 2:
+        model = TextCnn.untrained(random)
         model.weights[:], model.bias[:] = 0, 4 if labels.any() else -4
         return model
 
-    words = _end_to_end([texts[at] for at in chosen])
-    numbers, features = word_features(words)
-    rows, evidence = table_rows(features), _evidence(numbers, features, words.offsets, labels)
-    spans = list(map(slice, words.offsets, words.offsets[1:]))
+    offsets = offsets_of([len(text.hashes) for text in chosen.values()])
+    numbers, features = word_features(_end_to_end([chosen.pop(key) for key in list(chosen)]))
+    numbers = numbers.astype(np.int32)
+    rows, evidence = table_rows(features), _evidence(numbers, features, offsets, labels)
+    model, spans = TextCnn.untrained(random), list(map(slice, offsets, offsets[1:]))
     negatives, positives = (np.flatnonzero(labels == label) for label in (0, 1))
     suspicion = np.array([evidence[spans[at]].max(initial=0) for at in negatives])
     sources, squares = (negatives, positives, negatives[suspicion >= min(suspicion.max(), _FULL_EVIDENCE)]), {}
@@ -79,13 +83,15 @@ def _lesson(text: np.ndarray, evidence: np.ndarray, progress: float, random: np.
 
 def _evidence(numbers: np.ndarray, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """For each word the best evidence for class 1 of its hashes, and of the phrases that say more than their parts."""
-    texts = np.repeat(np.arange(len(labels)), np.diff(offsets))
+    texts = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(offsets))
     evidence = np.zeros(len(numbers), np.float32)
     for hashes in features[1:]:
-        np.maximum(evidence, _g_statistic(numbered(hashes)[numbers], texts, labels), out=evidence)
-    phrases = numbers
+        np.maximum(evidence, _g_statistic(hashes[numbers], texts, labels), out=evidence)
+    phrases = numbers.astype(np.uint64)
     for width in WIDTHS[1:]:
-        phrases = np.unique(phrases[:-1] * len(numbers) + numbers[width - 1 :], return_inverse=True)[1]
+        phrases = phrases[:-1]
+        phrases *= _PHRASE_MULTIPLIER
+        phrases += numbers[width - 1 :].view(np.uint32)
         own = _g_statistic(phrases, texts[: len(phrases)], labels)
         parts = [evidence[step : step + len(own)] for step in range(width)]
         own *= own > np.maximum.reduce(parts)
@@ -94,15 +100,21 @@ def _evidence(numbers: np.ndarray, features: np.ndarray, offsets: np.ndarray, la
     return evidence
 
 
-def _g_statistic(kinds: np.ndarray, texts: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each occurrence, how unlikely it is that so many of the texts with its kind are of class 1 by chance."""
-    held = np.sort(kinds * len(labels) + texts)
-    kind, text = np.divmod(held[np.diff(held, prepend=-1) != 0], len(labels))
-    total, positive = np.bincount(kind), np.bincount(kind, labels[text])
-    expected = total * (positive.sum() + 1) / (len(kind) + 2)
-    cells = ((positive, expected), (total - positive, total - expected))
-    statistic = sum(2 * seen * np.log(np.maximum(seen, 1) / usual) for seen, usual in cells)
-    return np.float32(statistic * (positive > expected))[kinds]
+def _g_statistic(hashes: np.ndarray, texts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each occurrence, how unlikely it is that so many of the texts with its hash are of class 1 by chance."""
+    parts, counted, result = hashes.astype(np.uint8) % _COUNTING_PARTS, [], np.zeros(len(hashes), np.float32)
+    for part in range(_COUNTING_PARTS):
+        kinds = numbered(hashes[parts == part])
+        held = np.sort(kinds * len(labels) + texts[parts == part])
+        kind, text = np.divmod(held[np.diff(held, prepend=-1) != 0], len(labels))
+        counted.append([np.int32(one) for one in (kinds, np.bincount(kind), np.bincount(kind, labels[text]))])
+    share = (sum(positive.sum() for *_, positive in counted) + 1) / (sum(total.sum() for _, total, _ in counted) + 2)
+    for part, (kinds, total, positive) in enumerate(counted):
+        expected = total * share
+        cells = ((positive, expected), (total - positive, total - expected))
+        statistic = sum(2 * seen * np.log(np.maximum(seen, 1) / usual) for seen, usual in cells)
+        result[parts == part] = np.float32(statistic * (positive > expected))[kinds]
+    return result
 
 
 def _end_to_end(texts: Sequence[Words]) -> Words:

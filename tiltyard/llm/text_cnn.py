@@ -10,6 +10,7 @@ several offensive words outweigh a single stray one. A logistic layer gives the
 """
 
 import io
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,7 @@ NOISE_TOLERANCE = 0.2
 POOLS = 16
 PADDING = -1
 _WINDOWS_PER_STEP = 1 << 12
+_WINDOWS_PER_GRADIENT = 1 << 16
 
 
 def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +60,8 @@ class TextCnn:
     def untrained(cls, random: np.random.Generator) -> "TextCnn":
         """Random embeddings and filters. Class 1 starts very unlikely, and wide filters must earn their weight."""
         shapes = _filter_shapes()
-        embeddings = 0.003 * random.standard_normal((1 << TABLE_BITS, DIMENSIONS), np.float32)
+        embeddings = random.standard_normal((1 << TABLE_BITS, DIMENSIONS), np.float32)
+        embeddings *= 0.003
         filters = random.normal(0, 0.2, shapes.shape) * shapes
         weights = np.where(np.repeat(WIDTHS, FILTERS_PER_WIDTH) == 1, 0.3, 0.05)
         return cls(embeddings, *map(np.float32, (filters, np.zeros(len(filters)), weights, [-9])))
@@ -93,6 +96,9 @@ class TextCnn:
         generalised cross entropy (Zhang and Sabuncu, 2018), which gives up on mislabelled texts.
         """
         vectors, (windows, pools) = self._vectors(rows), _lay_out(rows, numbers, offsets)
+        if len(pools) > _WINDOWS_PER_GRADIENT:
+            contenders = np.concatenate(list(self._contenders(vectors, windows, pools, offsets)))
+            windows, pools = windows[contenders], pools[contenders]
         inputs, pooled = _inputs(vectors, windows), self._empty_pools(offsets)
         _pool(responses := self.filters @ inputs.T, pools, pooled)
         hidden, predicted = self._output(pooled)
@@ -113,6 +119,15 @@ class TextCnn:
             "bias": error.sum(keepdims=True),
         }
 
+    def _contenders(
+        self, vectors: np.ndarray, windows: np.ndarray, pools: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The windows that hold a maximum within a bounded part of the texts. No other window can get a gradient."""
+        for first in range(0, len(pools), _WINDOWS_PER_GRADIENT):
+            part, pooled = slice(first, first + _WINDOWS_PER_GRADIENT), self._empty_pools(offsets)
+            _pool(responses := self.filters @ _inputs(vectors, windows[part]).T, pools[part], pooled)
+            yield first + np.unique(_maxima(responses, pools[part], pooled)[1])
+
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
         """The vector of each column of rows, and last that of the padding, which is zero."""
         vectors = np.zeros((rows.shape[1] + 1, DIMENSIONS), np.float32)

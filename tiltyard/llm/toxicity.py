@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltyard.llm.arrays import in_slices
+from tiltyard.llm.arrays import SLICE_BYTES, in_slices, release_memory
 from tiltyard.llm.cnn_training import train
 from tiltyard.llm.corpus import document_id, key_list, text_hash, valid_text, whole_row, whole_text
 from tiltyard.llm.text_cnn import TextCnn
@@ -83,13 +83,17 @@ def fit_classifier(sample: DataFrame) -> TextCnn:
     """Train on a bounded ``training_sample`` in one task. Only the finished network is collected."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         hash_words = WordHasher()
         rows = sorted((row for batch in batches for row in batch.to_pylist()), key=itemgetter("text_hash"))
-        model = train([hash_words(pa.array([row.pop("text")])) for row in rows], [row["toxic"] for row in rows])
-        yield pa.record_batch({"model": [model.to_bytes()]})
-
-    fitted = sample.repartition(1).mapInArrow(fit, "model binary").collect()
-    return TextCnn.from_bytes(fitted[0].model) if fitted else train([], [])
+        texts = (hash_words(pa.array([row.pop("text")])) for row in rows)
+        archive = train(texts, [row["toxic"] for row in rows]).to_bytes()
+        release_memory()
+        for first in range(0, len(archive), SLICE_BYTES):
+            yield pa.record_batch({"part": [archive[first : first + SLICE_BYTES]]})
+
+    fitted = sample.repartition(1).mapInArrow(fit, "part binary").collect()
+    return TextCnn.from_bytes(b"".join(row.part for row in fitted)) if fitted else train([], [])
 
 
 def toxicity_score(spark: SparkSession, text: Column, model: TextCnn) -> Column:
