@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltyard.llm.arrays import cut_bytes, flat_bytes, offsets_of, slices, unfold
+from tiltyard.llm.arrays import cut_bytes, flat_bytes, offsets_of, release_memory, slices, unfold
 from tiltyard.llm.corpus import document_id, valid_text
 from tiltyard.llm.ordering import partition_start
 from tiltyard.llm.tokenizer import SharedTokenizer
@@ -82,6 +82,7 @@ def _encode(tokenizer: SharedTokenizer, end_id: int, batches: Iterator[pa.Record
             }
         )
         position += len(ids)
+    release_memory()
 
 
 def _cut(id_type: np.dtype, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,10 +12,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tiltyard.llm.arrays import cut_bytes, flat_bytes
+from tiltyard.llm.word_cache import WordCache
 
-# A full memo takes about 250 MB in each Python worker.
-MEMO_WORDS = 1_300_000
-MEMO_WORD_BYTES = 48
+# A full cache takes about 75 MB in each Python worker.
+CACHED_WORDS = 1_300_000
 _WORDS_PER_CALL = 128
 
 # The split pattern and the normalizers of the public word-level vocabularies, as their files state them.
@@ -71,41 +71,35 @@ class SharedTokenizer:
         data, offsets = flat_bytes(texts)
         cuts = word_cuts(data, offsets) if self._splits_at_words else np.unique(offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, word_starts = flat_bytes(encoded.take(words.indices))
+        ids, word_starts = flat_bytes(self._encode_words(words.dictionary).cast(pa.large_binary()).take(words.indices))
         starts = word_starts[np.searchsorted(cuts, offsets)] // 4
         return np.insert(ids.view(np.uint32), starts[1:], end_id), starts + np.arange(len(starts))
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         state = self._worker_state.value
         if "encoder" not in state:
-            state["encoder"] = _WordEncoder(self.load(), self._word_end)
-        return state["encoder"].encode(words)
+            state["encoder"] = WordCache(_WordEncoder(self.load(), self._word_end), CACHED_WORDS)
+        return state["encoder"](words)
 
 
 class _WordEncoder:
-    """The library's ids of single words as 32-bit integers, remembered for a bounded number of words."""
+    """The library's ids of single words as 32-bit integers."""
 
     def __init__(self, tokenizer: Tokenizer, word_end: str | None):
-        self._tokenizer, self._memo, self._ends_word = tokenizer, {}, None
+        self._tokenizer, self._ends_word = tokenizer, None
         if word_end:
             vocabulary = tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[number for piece, number in vocabulary.items() if piece.endswith(word_end)]] = True
 
-    def encode(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._memo.get, words))
-        missing = {index: words[index].decode() for index, ids in enumerate(encoded) if ids is None}
-        plain = {index for index, word in missing.items() if word.lstrip(" ").isalpha()}
-        for indices, encode in ((plain, self._in_one_text), (missing.keys() - plain, self._one_by_one)):
-            for some in batched(indices, _WORDS_PER_CALL):
-                if len(self._memo) >= MEMO_WORDS:
-                    self._memo.clear()
-                for index, ids in zip(some, encode([missing[index] for index in some])):
+    def __call__(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        texts, encoded = words.cast(pa.string()).to_numpy(zero_copy_only=False), [b""] * len(words)
+        is_plain = np.array([text.lstrip(" ").isalpha() for text in texts], bool)
+        for chosen, encode in ((is_plain, self._in_one_text), (~is_plain, self._one_by_one)):
+            for some in batched(np.flatnonzero(chosen).tolist(), _WORDS_PER_CALL):
+                for index, ids in zip(some, encode([texts[index] for index in some])):
                     encoded[index] = ids
-                    if len(word := words[index]) <= MEMO_WORD_BYTES:
-                        self._memo[word] = ids
-        return encoded
+        return pa.array(encoded, pa.binary())
 
     def _one_by_one(self, texts: list[str]) -> list[bytes]:
         results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
