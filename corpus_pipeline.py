@@ -3,13 +3,14 @@
 Each stage works on all that the one before it kept. Its result is written as Parquet to the shared folder and read
 again, so a lost executor never repeats an earlier stage. All stages but the last return the columns they were given,
 whatever their names. In every stage a null text counts as empty, a null id or language is a value like any other,
-texts are read to their end, and no documents give no rows.
+texts are read to their end, and no documents give no rows. A session that has not chosen a size for Arrow batches is
+given a small one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltyard.llm.corpus import read_input
+from tiltyard.llm.corpus import prefer_small_batches, read_input
 from tiltyard.llm.decontamination import drop_contaminated
 from tiltyard.llm.packing import pack
 from tiltyard.llm.queries import PACKED_END_ID, WORD_TOKENIZER, training_labels
@@ -23,26 +24,31 @@ from tiltyard.sinks.scratch import discard, materialize_result
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score at or above their language's threshold. Repeated clean rows all stay."""
+    prefer_small_batches(spark)
     return drop_toxic(docs, training_labels(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the least id, of each group of near copies. Texts without words are one such group."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark. Repeated clean rows all stay."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, but replace the secrets in its text, and correct ``n_chars`` where that changes it."""
+    prefer_small_batches(spark)
     return redact_secrets(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all rows, repeated ones too, in sequences of 4,096 tokens, with their ids and a checksum."""
+    prefer_small_batches(spark)
     return pack(docs, tokenizer_path(WORD_TOKENIZER), PACKED_END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.samples import bag, documents, plan_of, prose
 from tests.llm.test_toxicity import examples
+from tiltyard.llm.corpus import ARROW_BATCH_SETTING, prefer_small_batches
 
 ITEM = prose("item", 25)
 
@@ -72,3 +73,12 @@ def test_a_stage_that_judges_each_document_alone_does_so_once_and_shuffles_no_do
     over_documents = "".join(plan for files, plan in frames if docs.inputFiles()[0] in files) + result
     assert len(re.findall("ArrowEvalPython|MapInArrow", over_documents)) == 1
     assert "Exchange hashpartitioning" not in result
+
+
+def test_a_batch_size_that_the_session_chose_is_kept(spark):
+    spark.conf.set(ARROW_BATCH_SETTING, "9m")
+    prefer_small_batches(spark)
+    assert spark.conf.get(ARROW_BATCH_SETTING) == "9m"
+    spark.conf.unset(ARROW_BATCH_SETTING)
+    prefer_small_batches(spark)
+    assert spark.conf.get(ARROW_BATCH_SETTING) == "3m"
