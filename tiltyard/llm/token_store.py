@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltyard.llm.arrays import bounded_runs, cut_bytes, offsets_of, slices
+from tiltyard.llm.arrays import bounded_runs, cut_bytes, offsets_of, release_memory, slices
 from tiltyard.llm.corpus import document_id
 from tiltyard.llm.ordering import in_id_order, partition_start
 from tiltyard.llm.seekable import ShardReader, ShardWriter
@@ -113,6 +113,7 @@ def _write_shards(
         position += len(ids)
     if writer is not None:
         writer.close()
+    release_memory()
 
 
 def _read_shards(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
