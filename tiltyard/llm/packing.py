@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltyard.llm.arrays import cut_bytes, flat_bytes, offsets_of, release_memory, slices, unfold
-from tiltyard.llm.corpus import document_id, valid_text
+from tiltyard.llm.corpus import document_id, whole_text
 from tiltyard.llm.ordering import partition_start
 from tiltyard.llm.tokenizer import SharedTokenizer
 from tiltyard.sinks.scratch import materialize
@@ -42,7 +42,7 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int, length: int = S
     if length < 1:
         raise ValueError("a sequence must hold at least one id")
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_file)
-    texts = documents.select(document_id(), valid_text())
+    texts = documents.select(document_id(), whole_text())
     encoded = materialize(texts.mapInArrow(partial(_encode, tokenizer, end_id), _ENCODED))
     placed = encoded.withColumn("position", F.col("position") + partition_start(encoded, "doc_tokens"))
     return placed.mapInArrow(partial(_cut, tokenizer.id_type(end_id), length), _PIECES)

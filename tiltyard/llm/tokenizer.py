@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tiltyard.llm.arrays import cut_bytes, flat_bytes
 from tiltyard.llm.word_cache import WordCache
 
-# A full cache takes about 75 MB in each Python worker.
+# A full cache takes about 100 MB in each Python worker.
 CACHED_WORDS = 1_300_000
 _WORDS_PER_CALL = 128
 
@@ -83,7 +83,7 @@ class SharedTokenizer:
 
 
 class _WordEncoder:
-    """The library's ids of single words as 32-bit integers."""
+    """The library's ids of single words as 32-bit integers. Bytes that are no UTF-8 are read as U+FFFD."""
 
     def __init__(self, tokenizer: Tokenizer, word_end: str | None):
         self._tokenizer, self._ends_word = tokenizer, None
@@ -93,7 +93,8 @@ class _WordEncoder:
             self._ends_word[[number for piece, number in vocabulary.items() if piece.endswith(word_end)]] = True
 
     def __call__(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        texts, encoded = words.cast(pa.string()).to_numpy(zero_copy_only=False), [b""] * len(words)
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encoded = [b""] * len(texts)
         is_plain = np.array([text.lstrip(" ").isalpha() for text in texts], bool)
         for chosen, encode in ((is_plain, self._in_one_text), (~is_plain, self._one_by_one)):
             for some in batched(np.flatnonzero(chosen).tolist(), _WORDS_PER_CALL):

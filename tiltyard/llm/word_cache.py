@@ -1,4 +1,4 @@
-"""A cache from short words to strings of bytes, in flat arrays. It takes a quarter of a dictionary's memory."""
+"""A cache from short words to strings of bytes, in flat arrays. It takes far less memory than a dictionary."""
 
 from collections.abc import Callable
 
@@ -10,7 +10,7 @@ from tiltyard.llm.arrays import cut_bytes, flat_bytes, scramble
 
 # A key is a word padded with zeros, and its length in the last byte.
 KEY_BYTES = 24
-_SLOTS_PER_WORD = 3
+_SLOTS_PER_WORD = 8
 _VALUE_BYTES_PER_WORD = 24
 
 
