@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import bag, documents, odd_rows, prose, supplied, with_bytes
 from tiltyard.llm import queries
-from tiltyard.llm.suffix_buckets import deal_into_buckets, read_buckets
-from tiltyard.llm.suffix_dedup import remove_repeats
-from tiltyard.llm.suffix_sort import multikey_quicksort
+from tiltyard.llm.suffix_buckets import deal_into_buckets, ranges_for, read_buckets
+from tiltyard.llm.suffix_dedup import BUCKET_BYTES, remove_repeats
+from tiltyard.llm.suffix_sort import key_type, multikey_quicksort
 
 
 def brute_force(rows, size):
@@ -106,14 +106,19 @@ def test_buckets_keep_their_size_however_much_two_ranges_hold(spark, count):
     assert max(first + second) < 6 * 20_000
 
 
-def test_a_large_corpus_gets_more_ranges_than_there_are_shuffle_partitions(spark, monkeypatch):
-    monkeypatch.setattr("tiltyard.llm.suffix_buckets.BUCKETS_PER_RANGE", 5)
+def test_ranges_are_even_and_become_more_once_they_are_full(spark, monkeypatch):
+    monkeypatch.setattr("tiltyard.llm.suffix_buckets.USUAL_RANGES", 2)
+    monkeypatch.setattr("tiltyard.llm.suffix_buckets.MOST_BUCKETS_PER_RANGE", 5)
     rows = skewed_rows(1_000)
     ranges = bucket_sizes(spark, rows, bucket_bytes=20_000)
     assert len(ranges) >= sum(len(text) for _, text in rows) / (5 * 20_000) > 4
     assert all(4 <= len(buckets) <= 6 for buckets in ranges)
 
 
+def test_a_hundred_terabytes_need_only_a_few_megabytes_of_splitters():
+    assert ranges_for(100 * 10**12 // BUCKET_BYTES) * key_type(200).itemsize < 5 * 10**6
+
+
 @pytest.mark.parametrize("ranges", [1, 2, 9])
 def test_repeats_are_found_across_buckets_and_across_ranges(spark, ranges):
     assert_exact(spark, skewed_rows(240), 200, bucket_bytes=3_000, ranges=ranges)

@@ -1,6 +1,7 @@
 """Arrow columns as flat NumPy buffers, for work inside a task."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,17 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """The same generator, followed by ``release_memory`` once its own variables are gone."""
+
+    @wraps(task)
+    def run(*arguments) -> Iterator:
+        yield from task(*arguments)
+        release_memory()
+
+    return run
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets of their starts followed by the total."""
     wide = values.cast(pa.large_binary())

@@ -21,13 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltyard.llm.arrays import SLICE_BYTES, flat_bytes, offsets_of, slices
+from tiltyard.llm.arrays import SLICE_BYTES, flat_bytes, offsets_of, releasing_memory, slices
 from tiltyard.llm.ordering import with_position
 from tiltyard.llm.suffix_sort import PLACE, find_stretches, key_type, sort_keys
-from tiltyard.operators.skew import shuffle_partitions
+from tiltyard.operators.skew import cores
 from tiltyard.sinks.scratch import materialize_and_measure
 
-BUCKETS_PER_RANGE = 2048
+FEWEST_BUCKETS_PER_RANGE = 3
+MOST_BUCKETS_PER_RANGE = 2048
+USUAL_RANGES = 4096
 _SAMPLES_PER_BUCKET = 64
 _SEGMENT_WINDOWS = 1 << 16
 _SCAN_BYTES = 1 << 16
@@ -51,12 +53,12 @@ class Bucket:
 def deal_into_buckets(texts: DataFrame, window: int, bucket_bytes: int, ranges: int | None = None) -> DataFrame:
     """Parcels of all stretches of ``doc_id``, ``text_hash`` and ``text``; ``read_buckets`` opens a partition of them.
 
-    A bucket stands for about ``bucket_bytes`` of text. There are as many ``ranges`` as shuffle partitions, or more if
-    one would exceed ``BUCKETS_PER_RANGE``. As in any sort of Spark's, one splitter per task is broadcast.
+    A bucket stands for about ``bucket_bytes`` of text, whatever the number of ``ranges``. As in any sort of Spark's,
+    one splitter per range is broadcast.
     """
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = total // bucket_bytes + 1
-    ranges = ranges or max(shuffle_partitions(texts), buckets // BUCKETS_PER_RANGE + 1)
+    ranges = ranges or max(ranges_for(buckets), cores(texts))
     step = max(total // (max(buckets, 2 * ranges) * _SAMPLES_PER_BUCKET), window)
     whole = texts.withColumn("start", F.lit(0))
     segments = _excerpts(whole, window, F.lit(0), _SEGMENT_WINDOWS, _SEGMENT_WINDOWS + window - 1)
@@ -76,6 +78,11 @@ def deal_into_buckets(texts: DataFrame, window: int, bucket_bytes: int, ranges:
     )
 
 
+def ranges_for(buckets: int) -> int:
+    """Small ranges while there are few, since they never spill. Then ranges grow, so that parcels do not shrink."""
+    return max(min(buckets // FEWEST_BUCKETS_PER_RANGE, USUAL_RANGES), buckets // MOST_BUCKETS_PER_RANGE + 1)
+
+
 def read_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Bucket]:
     """The buckets of one partition, of which only one is in memory at a time."""
     for (_, splitters), parcels in groupby(_rows(batches), itemgetter("target", "keys")):
@@ -125,19 +132,18 @@ def _deal_sample(splitters: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
         yield from _batches((target, keys[members].tobytes(), b"", b"") for target, members in _members(targets))
 
 
+@releasing_memory
 def _deal_into_ranges(splitters: Broadcast, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One parcel per range for each block of text."""
-    for block in slices(batches, _TEXT_BLOCK_BYTES):
-        scanned, scanned_bytes = [], 0
-        for segments in slices([block], _SCAN_BYTES):
-            places, positions = find_stretches(segments, window)
-            scanned.append((places, positions + scanned_bytes))
-            scanned_bytes += len(flat_bytes(segments["text"])[0])
-        places, positions = map(np.concatenate, zip(*scanned))
-        parcels = _pack(splitters.value, flat_bytes(block["text"])[0], places, positions, window, _SHUFFLE_LEVEL)
+    for block in _blocks(slices(batches, _SCAN_BYTES), lambda segments: segments.nbytes, _TEXT_BLOCK_BYTES):
+        texts = [flat_bytes(segments["text"])[0] for segments in block]
+        places, insets = zip(*(find_stretches(segments, window) for segments in block))
+        positions = list(map(np.add, insets, offsets_of(list(map(len, texts)))))
+        parcels = _pack(splitters.value, *map(np.concatenate, (texts, places, positions)), window, _SHUFFLE_LEVEL)
         yield from _batches((target, None, *content) for target, *content in parcels)
 
 
+@releasing_memory
 def _split_range(
     splitters: Broadcast, step: int, window: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

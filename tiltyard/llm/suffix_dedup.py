@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiltyard.llm.arrays import cut_bytes, offsets_of, slices
+from tiltyard.llm.arrays import cut_bytes, offsets_of, releasing_memory, slices
 from tiltyard.llm.corpus import BROADCAST_KEYS, document_id, text_hash, whole_text
 from tiltyard.llm.suffix_buckets import deal_into_buckets, read_buckets
 from tiltyard.llm.suffix_sort import LEADING_BYTES, compare_bucket
@@ -72,6 +72,7 @@ def _merged(marks: DataFrame) -> DataFrame:
     return runs.groupBy(_TEXT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
+@releasing_memory
 def _search_buckets(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marks of the repeated bytes, and with their ``window`` those that other buckets have a say in."""
     for bucket in read_buckets(batches, window):
