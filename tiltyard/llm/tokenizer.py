@@ -3,13 +3,15 @@
 import json
 import os
 from array import array
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tiltyard.llm.arrays import cut_bytes, flat_bytes
 from tiltyard.llm.word_cache import WordCache
@@ -69,6 +71,9 @@ class SharedTokenizer:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and where each text's ids start, then their total."""
         data, offsets = flat_bytes(texts)
+        if self._word_end:
+            # Such a tokenizer reads all white space alike, so a line's first word is the same as one after a space.
+            data = np.frombuffer(data.tobytes().replace(b"\n", b" "), np.uint8)
         cuts = word_cuts(data, offsets) if self._splits_at_words else np.unique(offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
         ids, word_starts = flat_bytes(self._encode_words(words.dictionary).cast(pa.large_binary()).take(words.indices))
@@ -83,7 +88,11 @@ class SharedTokenizer:
 
 
 class _WordEncoder:
-    """The library's ids of single words as 32-bit integers. Bytes that are no UTF-8 are read as U+FFFD."""
+    """The library's ids of single words as 32-bit integers. Bytes that are no UTF-8 are read as U+FFFD.
+
+    Where pieces mark the end of a word, many words of letters are encoded as one text. Those of A to Z need nothing
+    of the normalizers and the split pattern but lower case, so they go straight to the tokenizer's model.
+    """
 
     def __init__(self, tokenizer: Tokenizer, word_end: str | None):
         self._tokenizer, self._ends_word = tokenizer, None
@@ -91,29 +100,43 @@ class _WordEncoder:
             vocabulary = tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[number for piece, number in vocabulary.items() if piece.endswith(word_end)]] = True
+            self._model_alone = Tokenizer(tokenizer.model)
+            self._model_alone.pre_tokenizer = WhitespaceSplit()
 
     def __call__(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encoded = [b""] * len(texts)
-        is_plain = np.array([text.lstrip(" ").isalpha() for text in texts], bool)
-        for chosen, encode in ((is_plain, self._in_one_text), (~is_plain, self._one_by_one)):
-            for some in batched(np.flatnonzero(chosen).tolist(), _WORDS_PER_CALL):
-                for index, ids in zip(some, encode([texts[index] for index in some])):
-                    encoded[index] = ids
-        return pa.array(encoded, pa.binary())
-
-    def _one_by_one(self, texts: list[str]) -> list[bytes]:
-        results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", result.ids).tobytes() for result in results]
-
-    def _in_one_text(self, words: list[str]) -> list[bytes]:
+        if self._ends_word is None:
+            return self._one_by_one(words)
+        texts = pc.ascii_lower(pc.ascii_trim(words.view(pa.string()), " "))
+        is_ascii = pc.ascii_is_alpha(texts).to_numpy(zero_copy_only=False)
+        is_letters = pc.match_substring_regex(texts, r"^\pL+$").to_numpy(zero_copy_only=False)
+        plain, foreign, other = map(np.flatnonzero, (is_ascii, is_letters & ~is_ascii, ~is_letters))
+        encoded = [
+            self._in_few_texts(self._model_alone, texts.take(plain)),
+            self._in_few_texts(self._tokenizer, texts.take(foreign)),
+            self._one_by_one(words.take(other)),
+        ]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([plain, foreign, other])))
+
+    def _one_by_one(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        texts = (word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False))
+        calls = (_packed_ids(self._tokenizer, list(some)) for some in batched(texts, _WORDS_PER_CALL))
+        return pa.array(list(chain.from_iterable(calls)), pa.binary())
+
+    def _in_few_texts(self, tokenizer: Tokenizer, words: pa.StringArray) -> pa.BinaryArray:
         """One text costs the library less than many. Its ids can be dealt back if each word has just one word end."""
-        if self._ends_word is not None:
-            [ids] = self._one_by_one([" ".join(words)])
-            stops = (4 * np.flatnonzero(self._ends_word[np.frombuffer(ids, np.uint32)]) + 4).tolist()
-            if len(stops) == len(words):
-                return [ids[start:stop] for start, stop in zip([0, *stops], stops)]
-        return self._one_by_one(words)
+        encoded = [pa.array([], pa.binary())]
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            ids = np.frombuffer(_packed_ids(tokenizer, [" ".join(some)])[0], np.uint32)
+            stops = 4 * np.flatnonzero(self._ends_word[ids]) + 4
+            if len(stops) == len(some):
+                encoded.append(cut_bytes(ids, np.append(0, stops)))
+            else:
+                encoded.append(self._one_by_one(pa.array(some, pa.binary())))
+        return pa.concat_arrays(encoded)
+
+
+def _packed_ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    return [array("I", result.ids).tobytes() for result in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -130,7 +153,7 @@ def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _has_plain_specials(definition: dict) -> bool:
     return not any(
-        token["single_word"] or token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" .,")
+        token["single_word"] or token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
         for token in definition["added_tokens"]
     )
 
