@@ -7,6 +7,7 @@ from urllib.error import HTTPError
 from urllib.parse import unquote
 from urllib.response import addinfourl
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import plain
@@ -84,3 +85,13 @@ def test_stale_pages_are_fetched_again_in_batches(spark, tmp_path):
     fetches = summary.where("page_table = 'round_pages'").select("url", "fetches")
     assert dict(fetches.collect()) == {f"{cup}1/": 2, f"{cup}2/": 2, f"{cup}3/": 1}
     assert len(list((tmp_path / "round_pages.parquet").iterdir())) == 3
+
+
+def test_batches_are_full_ranges_of_urls(spark, tmp_path):
+    urls = [f"{SITE}/d/{number:02d}/" for number in range(14)]
+    tables = fetching.PageTables(spark, str(tmp_path), SITE, fetcher_for({}), None, pages_per_batch=5)
+
+    tables.fetch("deck_pages", spark.createDataFrame([(url,) for url in reversed(urls)], "url string"))
+
+    batches = sorted((tmp_path / "deck_pages.parquet").glob("batch-*"))
+    assert [sorted(pq.read_table(batch)["url"].to_pylist()) for batch in batches] == [urls[:5], urls[5:10], urls[10:]]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tiltyard.functions.dates import utc_instant
 from tiltyard.functions.urls import CALENDAR_PATH, DEFAULT_SITE
 from tiltyard.operators import crawl, events, links, pages, rounds
+from tiltyard.operators.ranking import with_serial_number
 from tiltyard.sinks.filesystem import entries, make_folder, publish
 from tiltyard.sinks.scratch import materialize, materialize_and_measure, temporary_tables
 from tiltyard.sources.site import Fetcher, HttpFetcher
@@ -88,7 +89,8 @@ class PageTables:
     def fetch(self, table: str, wanted: DataFrame, kind: str | None = None) -> DataFrame | None:
         """Fetch and store the wanted pages of the site that are not settled. Returns the wave, if there is one.
 
-        The pending URLs are filed by batch once, so a batch reads only its own.
+        The pending URLs are filed by batch once, so a batch reads only its own. A batch is a range of URLs, so a
+        fetcher that answers from a sorted mirror or cache reads only that range of it.
         """
         fresh, first_batch, paths = self.read(table), self.next_id(table) >> BATCH_SHIFT, []
         if self.stale_before:
@@ -97,9 +99,12 @@ class PageTables:
         with temporary_tables(self.spark):
             pending, measured = materialize_and_measure(unsettled, count=F.count("*"))
             batches = math.ceil(measured["count"] / self.pages_per_batch)
-            pending = pending.withColumn("batch", first_batch + F.pmod(F.xxhash64("url"), batches))
             if batches > 1:
+                own_batch = first_batch + F.expr(f"(number - 1) DIV {self.pages_per_batch}")
+                pending = with_serial_number(pending, ["url"], "number").select("url", own_batch.alias("batch"))
                 pending = materialize(pending.hint("rebalance", "batch"), partition_by="batch")
+            else:
+                pending = pending.withColumn("batch", F.lit(first_batch))
             for batch in range(first_batch, first_batch + batches):
                 labels = {"fetch_id": F.monotonically_increasing_id() + (batch << BATCH_SHIFT), "kind": F.lit(kind)}
                 fetches = self.fetcher(pending.where(F.col("batch") == batch).select("url")).withColumns(labels)
