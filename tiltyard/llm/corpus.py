@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiltyard.operators import batches
 from tiltyard.sinks.scratch import materialize_and_measure
 from tiltyard.sources.tables import table_path
 
 BROADCAST_KEYS = 1_000_000
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_SETTING = batches.ARROW_BATCH_SETTING
+prefer_small_batches = batches.prefer_small_batches
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,15 +17,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Pass text to Python 3 MB at a time, unless the session names another size.
-
-    A batch is held outside the heap both in the JVM and in the worker, and neither gives that memory back at once.
-    """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, "3m")
-
-
 def document_id() -> Column:
     """A document's id as a 64-bit integer."""
     return F.col("doc_id").cast("long").alias("doc_id")

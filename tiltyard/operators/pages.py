@@ -5,6 +5,7 @@ most once, spread by ``fetch_id``, so a URL that is polled all day crowds no tas
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tiltyard.functions.markup import Page
+from tiltyard.operators.batches import prefer_small_batches
 from tiltyard.operators.skew import cores, join_bulky, leaves_cores_idle
 
 OK = 200
 NOT_FOUND = 404
+# Python holds what it has picked from at most this much HTML, and one page more.
+CHARACTERS_AT_ONCE = 1 << 20
 
 
 def succeeded() -> Column:
@@ -67,13 +71,22 @@ def with_html(fetches: DataFrame, pages: DataFrame) -> DataFrame:
 
 def parse(pages: DataFrame, read: Callable[[Page], object], result_type: str) -> DataFrame:
     """Replace ``html`` by ``parsed``: what ``read`` picks from the page at ``url``, of the given SQL type."""
+    prefer_small_batches(pages.sparkSession)
     data_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(data_type)
-
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            picked = [read(Page(url.as_py(), html.as_py())) for url, html in zip(batch["url"], batch["html"])]
-            yield batch.drop_columns(["html"]).append_column("parsed", pa.array(picked, arrow_type))
-
     kept = [field for field in pages.schema if field.name != "html"]
-    return pages.mapInArrow(read_batches, StructType([*kept, StructField("parsed", data_type)]))
+    schema = StructType([*kept, StructField("parsed", data_type)])
+    return pages.mapInArrow(partial(_read_batches, read, to_arrow_type(data_type)), schema)
+
+
+def _read_batches(
+    read: Callable[[Page], object], arrow_type: pa.DataType, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hand results on in small parts, whatever the batch's size: as Python objects they outweigh their pages."""
+    for batch in batches:
+        kept, picked, characters = batch.drop_columns(["html"]), [], 0
+        for done, (url, body) in enumerate(zip(batch["url"], batch["html"]), 1):
+            picked.append(read(Page(url.as_py(), html := body.as_py())))
+            characters += len(html or "")
+            if characters >= CHARACTERS_AT_ONCE or done == len(batch):
+                yield kept[done - len(picked) : done].append_column("parsed", pa.array(picked, arrow_type))
+                picked, characters = [], 0
