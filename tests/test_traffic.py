@@ -29,6 +29,7 @@ def shuffled_rows(spark, name: str, data_dir: str) -> int:
     [
         "skill_adjusted_hero_strength",
         "player_strength",
+        "match_outcome_model",
     ],
 )
 def test_rows_are_shuffled_to_lay_the_matches_out_and_not_in_every_pass(spark, tmp_path, settings, name):
