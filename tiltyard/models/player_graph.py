@@ -1,12 +1,12 @@
 """The graph of who has played and who has beaten whom."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltyard.models.components import connected_components
+from tiltyard.models.tiles import Tiles, pinned, summed, tiled
 from tiltyard.operators.matches import BYE
-from tiltyard.operators.skew import HotKeys
-from tiltyard.operators.stats import add_results
 from tiltyard.sinks.scratch import discard, materialize, materialize_and_measure
 
 DAMPING = 0.85
@@ -28,38 +28,43 @@ def win_graph_rank(rated: DataFrame) -> DataFrame:
     Unbeaten players would spread their score evenly, just as the base score is spread. So their share can
     be left out during the iteration and restored by scaling the scores to a sum of 1.
     """
-    defeats = materialize(rated.groupBy("loser", "winner").count())
-    players = materialize(
-        defeats.selectExpr("stack(2, winner, count, 0L, loser, 0L, count) AS (player, wins, losses)")
-        .groupBy("player")
-        .agg(*add_results())
-        .withColumns({"id": F.monotonically_increasing_id(), "score": F.lit(1.0)})
-    )
-    passed_on = (
-        defeats.join(players.selectExpr("player AS loser", "id", "losses"), "loser")
-        .join(players.selectExpr("player AS winner", "id AS winner_id"), "winner")
-        .selectExpr("id", "winner_id", "count / losses AS share")
-    )
-    # An empty link to itself keeps a player without wins in the table.
-    links = materialize(passed_on.union(players.selectExpr("id", "id", "0D")))
-    frequent_losers = HotKeys.of(links, ["id"])
-    receiver = F.col("winner_id").alias("id")
-    received = (1 - DAMPING + DAMPING * F.sum(F.col("share") * F.col("score"))).alias("score")
-
     # A sweep shrinks the error at least by this factor, so its change tells how much error is left.
     shrinkage = DAMPING**STEPS_PER_SWEEP
-    ranked = players
-    while True:
-        scores = before = ranked
-        for _ in range(STEPS_PER_SWEEP):
-            # The links are shuffled once per sweep, and each step's scores arrive partitioned like them.
-            scores = frequent_losers.join(links, scores.hint("shuffle_hash")).groupBy(receiver).agg(received)
-        ranked, sweep = materialize_and_measure(
-            scores.join(ranked.selectExpr("id", "player", "wins", "score AS before"), "id"),
-            change=F.expr("coalesce(max(abs(before / score - 1)), 0)"),
-            total=F.expr("coalesce(sum(score), 1)"),
-        )
-        discard(before)
-        if sweep["change"] * shrinkage / (1 - shrinkage) <= RELATIVE_ERROR:
-            discard(defeats, links)
-            return ranked.select("player", "wins", (F.col("score") / sweep["total"]).alias("score"))
+    with tiled(rated, {"player": ("winner", "loser")}) as tiles:
+        losses = tiles.names.groupBy("id").agg(F.expr("sort_array(collect_list(struct(offset, seconds))).seconds"))
+        ranked = materialize(losses.toDF("id", "losses").selectExpr("*", "array_repeat(1D, size(losses)) AS score"))
+        while True:
+            with pinned(before := ranked, "id") as start:
+                ranked, sweep = materialize_and_measure(
+                    _sweep(tiles, start),
+                    change=F.expr("coalesce(max(change), 0)"),
+                    total=F.expr("coalesce(sum(total), 1)"),
+                )
+            discard(before)
+            if sweep["change"] * shrinkage / (1 - shrinkage) <= RELATIVE_ERROR:
+                break
+    players = tiles.by_name(ranked, "score").withColumnsRenamed({"name": "player", "firsts": "wins"})
+    return players.select("player", "wins", (F.col("score") / sweep["total"]).alias("score"))
+
+
+def _sweep(tiles: Tiles, start: DataFrame) -> DataFrame:
+    """Each chunk's ``score`` some steps later, with its ``total`` and its greatest relative ``change``."""
+    scores, score = start, F.col("score")
+    after_step = F.transform(summed("received"), lambda received: 1 - DAMPING + DAMPING * received)
+    for _ in range(STEPS_PER_SWEEP):
+        per_loss = F.zip_with(score, "losses", lambda own, losses: own / F.greatest(losses, F.lit(1)))
+        returned = tiles.add_up(scores, per_loss, _pass_on, received="double").drop("total")
+        scores, score = start.join(returned.hint("shuffle_hash"), "id"), after_step
+    return tiles.in_few_tasks(scores).withColumn("after", score).selectExpr(
+        "id",
+        "losses",
+        "after AS score",
+        "array_max(zip_with(score, after, (old, new) -> abs(old / new - 1))) AS change",
+        "aggregate(after, 0D, (total, new) -> total + new) AS total",
+    )
+
+
+def _pass_on(_: np.ndarray, per_loss: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The winner of a match receives the loser's score per lost match, and the loser nothing."""
+    nothing = np.zeros(per_loss.shape[1])
+    return nothing, {"received": np.stack([per_loss[1], nothing])}
