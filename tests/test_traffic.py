@@ -2,10 +2,12 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from tests.support.tables import match, write_tables
+from tests.support.tables import deck, match, write_tables
 from tiltyard.cli import jobs
+from tiltyard.models import deck_similarity
 
 MATCHES = 4000
 
@@ -40,3 +42,22 @@ def test_rows_are_shuffled_to_lay_the_matches_out_and_not_in_every_pass(spark, t
     pairs = [[f"P{number}" for number in random.sample(range(1000), 2)] for _ in range(MATCHES)]
     log = [match(at, *pair, pair[0], random.choices("abc", k=2)) for at, pair in enumerate(pairs)]
     assert MATCHES <= shuffled_rows(spark, name, write_tables(tmp_path, match_log=log)) < 5 * MATCHES
+
+
+def test_similar_decks_shuffles_no_row_per_deck_and_band(spark, tmp_path):
+    random = Random(1)
+    decks = [deck(f"deck/{number}", random.sample(range(500), 25)) for number in range(1000)]
+    data_dir = write_tables(tmp_path, deck_lists=decks)
+    assert len(decks) <= shuffled_rows(spark, "similar_decks", data_dir) < 8 * len(decks)
+
+
+def test_a_bin_with_too_many_pairs_hands_on_its_unfinished_buckets_whole(monkeypatch):
+    monkeypatch.setattr(deck_similarity, "BIN_ENTRIES", 5)
+    entries = {"bucket": [7] * 10 + [3, 3, 4], "number": list(range(13)), "size": [25] * 13}
+    entries["sketch"] = [0] * 10 + [1, -(2**63), 1]
+    packed = pa.table({name: [values] for name, values in entries.items()})
+
+    found = {tuple(row.values()) for row in deck_similarity._compare_in_buckets(packed, 1 / 9, 100).to_pylist()}
+
+    assert (10, 11, False) in found
+    assert {row for row in found if row[2]} == {(number, 7, True) for number in range(10)}

@@ -1,6 +1,8 @@
 """Copies and near copies among decks, each a ``decklist_url`` with sorted distinct ``cards``."""
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,51 +10,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiltyard.functions.cards import build_id
-from tiltyard.operators.skew import HotKeys, fan_out, join_bulky, lookup
+from tiltyard.operators.skew import HotKeys, cores, join_bulky, lookup, spread
 from tiltyard.sinks.scratch import materialize, materialize_and_measure
 
 # The chance that a pair right at the threshold agrees in one MinHash band, and that it agrees in none.
 BAND_AGREEMENT = 0.1
 MISS_RATE = 0.005
-# A bucket with more builds, or a build with more copies, is split among tasks.
+# A build with more copies is split among tasks, and so is a bucket with more builds that a join compares.
 CROWDED = 300
+# Up to so many builds, a bucket needs no join: its sketches are compared as arrays, at a few nanoseconds a pair.
+COMPARED_IN_PLACE = 20_000
+# Buckets travel packed into bins of about so many entries.
+BIN_ENTRIES = 1_000_000
 
+_ENTRIES = {"bucket": "long", "number": "long", "size": "int", "sketch": "long"}
 
-def similar_pairs(decks: DataFrame, threshold: float, crowded: int = CROWDED) -> DataFrame:
+
+def similar_pairs(decks: DataFrame, threshold: float, crowded: int | None = None) -> DataFrame:
     """The pairs of decks whose Jaccard ``similarity`` reaches the threshold, with their ``shared_cards``.
 
     Equal decks are reduced to one build before the search and are always found. MinHash bands propose
     pairs of builds, each of which is then checked exactly; a pair right at the threshold is missed with
-    the chance ``MISS_RATE``, and a closer one far more rarely.
+    the chance ``MISS_RATE``, and a closer one far more rarely. ``crowded`` replaces the sizes from which buckets
+    and copies are split among tasks; the result does not depend on it.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie strictly between 0 and 1, not {threshold}")
     members = materialize(decks.withColumn("build", build_id(F.col("cards"))))
-    builds = fan_out(members.groupBy("build", "cards").agg(F.count("*").alias("copies")), "build")
-    summaries = {"buckets": _band_buckets(threshold), "size": F.size("cards"), "sketch": _parity_sketch()}
-    builds = materialize(builds.withColumns(summaries))
+    builds = members.groupBy("build", "cards").agg(F.count("*").alias("copies"))
+    summaries = {"number": F.monotonically_increasing_id(), "size": F.size("cards"), "sketch": _parity_sketch()}
+    builds, measured = materialize_and_measure(builds.withColumns(summaries), count=F.count("*"))
 
-    checked = _with_similarity(_candidates(builds, threshold, crowded), builds).where(F.col("similarity") >= threshold)
+    candidates = _candidates(builds, measured["count"], threshold, crowded)
+    checked = _with_similarity(candidates, builds).where(F.col("similarity") >= threshold)
     equal = builds.where("copies > 1").selectExpr("build", "build AS other", "size AS shared_cards", "1D AS similarity")
-    return _as_deck_pairs(checked.unionByName(equal), members.select("build", "decklist_url"), crowded)
+    return _as_deck_pairs(checked.unionByName(equal), members.select("build", "decklist_url"), crowded or CROWDED)
 
 
-def _band_buckets(threshold: float) -> Column:
-    """One bucket per MinHash band, with as many bands as the wanted miss rate needs."""
+def _binned_entries(builds: DataFrame, count: int, threshold: float) -> DataFrame:
+    """An entry per build and MinHash band, with as many bands as the wanted miss rate needs, in arrays by ``bin``."""
     per_band = max(1, round(math.log(BAND_AGREEMENT) / math.log(threshold)))
     bands = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**per_band))
     multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, per_band), np.uint64) | np.uint64(1)
+    bins_per_band = max(math.ceil(count / BIN_ENTRIES), math.ceil(4 * cores(builds) / bands))
+    hashes = F.transform("cards", lambda card: F.xxhash64(card)).alias("hashes")
+    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _ENTRIES.items())
+    hashed = spread(builds, "number").select("number", "size", "sketch", hashes)
+    return hashed.mapInArrow(partial(_fill_bins, multipliers, bins_per_band), f"bin long, {arrays}")
+
 
-    @F.arrow_udf("array<bigint>")
-    def buckets(hashes: pa.Array) -> pa.Array:
+def _fill_bins(multipliers: np.ndarray, per_band: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        hashes, entries = batch["hashes"], batch.drop_columns(["hashes"])
         values = hashes.flatten().to_numpy().view(np.uint64)
         starts = hashes.offsets.to_numpy()[:-1] - hashes.offsets[0].as_py()
-        keys = np.zeros((bands, len(hashes)), np.uint64)
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            keys[band] += np.minimum.reduceat(values * multiplier, starts)
-        return pa.ListArray.from_arrays(np.arange(len(hashes) + 1) * bands, keys.T.ravel().view(np.int64))
-
-    return buckets(F.transform("cards", lambda card: F.xxhash64(card)))
+        for band, own in enumerate(multipliers):
+            buckets = sum(np.minimum.reduceat(values * multiplier, starts) for multiplier in own).view(np.int64)
+            order = np.argsort(bins := band * per_band + buckets % per_band, kind="stable")
+            filled, bounds = np.unique(bins[order], return_index=True)
+            columns = entries.append_column("bucket", pa.array(buckets)).take(order)
+            arrays = {name: pa.ListArray.from_arrays([*bounds, len(batch)], columns[name]) for name in _ENTRIES}
+            yield pa.record_batch({"bin": filled, **arrays})
 
 
 def _parity_sketch() -> Column:
@@ -60,47 +78,83 @@ def _parity_sketch() -> Column:
     return F.expr("aggregate(cards, 0L, (bits, card) -> bits ^ shiftleft(1L, pmod(hash(card), 64)))")
 
 
-def _candidates(builds: DataFrame, threshold: float, crowded: int) -> DataFrame:
-    """The pairs of ``build`` and ``other`` that share a bucket and whose sketches allow the threshold."""
-    entries = builds.select("build", "size", "sketch", F.explode("buckets").alias("bucket"))
-    shared, measured = materialize_and_measure(
-        lookup(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket"),
-        crowds=F.count_if(F.col("count") > crowded),
-    )
-    hot_buckets = HotKeys(["bucket"], {})
-    if measured["crowds"]:
-        shared = materialize(_split_crowds(shared, builds, threshold, crowded))
-        hot_buckets = HotKeys.of(shared, ["bucket"], crowded)
-    others = shared.selectExpr("bucket", "build AS other", "size AS other_size", "sketch AS other_sketch")
-    allowed = F.ceil((1 - threshold) / (1 + threshold) * (F.col("size") + F.col("other_size")))
-    close = (F.col("build") < F.col("other")) & (F.expr("bit_count(sketch ^ other_sketch)") <= allowed)
-    return hot_buckets.join(shared, others).where(close).select("build", "other").distinct()
+def _candidates(builds: DataFrame, count: int, threshold: float, crowded: int | None) -> DataFrame:
+    """The ``number`` and ``other`` number of builds that share a bucket and whose sketches allow the threshold."""
+    # The share of two decks' summed sizes in which they may differ, with room for rounding.
+    slack = (1 - threshold) / (1 + threshold) + 1e-9
 
+    def compare(packed: pa.Table) -> pa.Table:
+        return _compare_in_buckets(packed, slack, crowded or COMPARED_IN_PLACE)
 
-def _split_crowds(entries: DataFrame, builds: DataFrame, threshold: float, crowded: int) -> DataFrame:
+    bins = _binned_entries(builds, count, threshold).groupBy("bin")
+    found, measured = materialize_and_measure(
+        bins.applyInArrow(compare, "number long, other long, is_crowd boolean").distinct(),
+        crowds=F.count_if("is_crowd"),
+    )
+    pairs = found.where("NOT is_crowd").select("number", "other")
+    if not measured["crowds"]:
+        return pairs
+    crowds = found.where("is_crowd").selectExpr("number", "other AS bucket")
+    split = materialize(_split_crowds(crowds, builds, threshold))
+    others = split.selectExpr("bucket", "number AS other", "size AS other_size", "sketch AS other_sketch")
+    allowed = slack * (F.col("size") + F.col("other_size"))
+    close = (F.col("number") < F.col("other")) & (F.expr("bit_count(sketch ^ other_sketch)") <= allowed)
+    joined = HotKeys.of(split, ["bucket"], crowded or CROWDED).join(split, others)
+    return pairs.union(joined.where(close).select("number", "other")).distinct()
+
+
+def _compare_in_buckets(packed: pa.Table, slack: float, crowded: int) -> pa.Table:
+    """The close pairs within a bin's buckets. A build in a crowded bucket is returned with that bucket instead.
+
+    Once the pairs outnumber the entries of a full bin, the buckets that are not finished count as crowded too.
+    """
+    entries = {name: packed[name].combine_chunks().flatten().to_numpy() for name in _ENTRIES}
+    _, bucket_of, lengths = np.unique(entries["bucket"], return_inverse=True, return_counts=True)
+    # With the longest buckets last, those that still have pairs at a given distance are one stretch.
+    shared = np.flatnonzero(lengths[bucket_of] > 1)
+    order = shared[np.argsort(lengths[bucket_of[shared]] * len(lengths) + bucket_of[shared])]
+    (buckets, numbers, sizes, sketches), lengths = (own[order] for own in entries.values()), lengths[bucket_of[order]]
+    end = np.searchsorted(lengths, crowded, "right")
+    bits, most = sketches.view(np.uint64), min(int(2 * slack * sizes.max(initial=0)), 64)
+
+    pairs, count, distance = [], 0, 1
+    while (start := np.searchsorted(lengths, distance, "right")) < end:
+        if count > BIN_ENTRIES:
+            end = start
+            break
+        differing = np.bitwise_count(bits[start : end - distance] ^ bits[start + distance : end])
+        near = np.flatnonzero(differing <= most)
+        both = start + near + np.array([[0], [distance]])
+        close = (buckets[both[0]] == buckets[both[1]]) & (differing[near] <= slack * sizes[both].sum(axis=0))
+        pairs.append(np.sort(numbers[both[:, close]], axis=0))
+        count, distance = count + pairs[-1].shape[1], distance + 1
+    number, other = np.hstack([*pairs, [numbers[end:], buckets[end:]]])
+    return pa.table({"number": number, "other": other, "is_crowd": np.arange(len(number)) >= count})
+
+
+def _split_crowds(crowds: DataFrame, builds: DataFrame, threshold: float) -> DataFrame:
     """Split the buckets that staples have crowded, losing no pair: similar decks share one of their rarest cards."""
-    crowd = entries.where(F.col("count") > crowded)
-    cards = builds.join(crowd, "build", "left_semi").select("build", F.explode("cards").alias("card"))
+    build = ["number", "size", "sketch"]
+    cards = builds.join(crowds, "number", "left_semi").select(*build, F.explode("cards").alias("card"))
     by_rarity = (
         lookup(cards, cards.groupBy("card").count(), "card")
-        .groupBy("build")
+        .groupBy(build)
         .agg(F.sort_array(F.collect_list(F.struct("count", "card")))["card"].alias("cards"))
     )
     enough = (F.size("cards") - F.floor(threshold * F.size("cards")) + 1).cast("int")
-    rarest = by_rarity.select("build", F.explode(F.slice("cards", 1, enough)).alias("card"))
-    split = crowd.join(rarest, "build").withColumn("bucket", F.xxhash64("bucket", "card")).drop("card")
-    return entries.where(F.col("count") <= crowded).unionByName(split)
+    rarest = by_rarity.select(*build, F.explode(F.slice("cards", 1, enough)).alias("card"))
+    return crowds.join(rarest, "number").withColumn("bucket", F.xxhash64("bucket", "card")).drop("card")
 
 
 def _with_similarity(pairs: DataFrame, builds: DataFrame) -> DataFrame:
-    """Add the exact ``shared_cards`` and ``similarity`` to pairs of builds."""
-    cards = builds.select("build", "cards")
+    """Turn pairs of numbers into pairs of ``build`` and ``other``, with exact ``shared_cards`` and ``similarity``."""
+    cards = builds.select("number", "build", "cards")
     return (
-        join_bulky(pairs, cards, "build")
-        .join(cards.toDF("other", "other_cards").hint("merge"), "other")
+        join_bulky(pairs.withColumnRenamed("other", "other_number"), cards, "number")
+        .join(cards.toDF("other_number", "other", "other_cards").hint("merge"), "other_number")
         .withColumn("shared_cards", F.size(F.array_intersect("cards", "other_cards")))
         .withColumn("similarity", F.expr("shared_cards / (size(cards) + size(other_cards) - shared_cards)"))
-        .drop("cards", "other_cards")
+        .select("build", "other", "shared_cards", "similarity")
     )
 
 
