@@ -1,23 +1,29 @@
 """Each player's latest results, kept in Spark's state store.
 
 Players arrive scattered over the whole alphabet, so a table of files would have to be read whole for every batch. The
-state store fetches just the players that a batch names.
+state store fetches just the groups of players that a batch names. A call into Python costs milliseconds, so players
+are dealt into a fixed number of groups, and all of a group's players are updated at once.
 """
 
 from collections.abc import Iterator
-from heapq import nlargest
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 FORM_LENGTH = 10
-_RESULT = ["micros", "match_id", "hero", "result"]
-_STATE = "match_count bigint, micros array<bigint>, match_ids array<bigint>, heroes array<string>, form array<string>"
+# Part of the layout of the stored state: with another number, a stream cannot resume from its checkpoint.
+PLAYER_GROUPS = 4096
+
+_RESULTS = pa.schema(
+    dict.fromkeys(["player", "hero", "result"], pa.string())
+    | dict.fromkeys(["micros", "match_id", "sides"], pa.int64())
+)
+_STATE = "results binary"
 _FORM = "player string, match_count bigint, form string, last_hero string, micros bigint"
 
 
@@ -25,28 +31,44 @@ def running_form(sides: DataFrame) -> DataFrame:
     """From a stream of dated, decided sides that each come once, the new row of every player that a batch changes."""
     result = ("unix_micros(played_at) AS micros", "match_id", "hero", "IF(win = 1, 'W', 'L') AS result")
     results = sides.selectExpr("player", *result, "1L AS sides")
-    players = results.mapInArrow(_keep_latest, results.schema).groupBy("player")
-    form = players.applyInPandasWithState(_advance, _FORM, _STATE, "update", GroupStateTimeout.NoTimeout)
+    latest = results.mapInArrow(_keep_latest, results.schema)
+    groups = latest.withColumn("group", F.pmod(F.xxhash64("player"), PLAYER_GROUPS)).groupBy("group")
+    form = groups.applyInPandasWithState(_advance, _FORM, _STATE, "update", GroupStateTimeout.NoTimeout)
     return form.withColumn("last_played_at", F.timestamp_micros("micros")).drop("micros")
 
 
 def _keep_latest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each player to their latest results before the shuffle. The very last one stands for all their ``sides``."""
+    """Cut each player to their latest results before the shuffle."""
+    for batch in filter(len, batches):
+        yield from _latest(pa.Table.from_batches([batch])).to_batches()
+
+
+def _latest(results: pa.Table) -> pa.Table:
+    """Each player's latest results together, oldest first. The very last one stands for all their ``sides``."""
+    players = results["player"].combine_chunks().dictionary_encode().indices.to_numpy()
+    order = np.lexsort((results["match_id"].to_numpy(), results["micros"].to_numpy(), players))
+    age = np.cumsum(np.bincount(players))[players[order]] - 1 - np.arange(len(order))
+    kept, is_last = order[age < FORM_LENGTH], age[age < FORM_LENGTH] == 0
+    sides = np.bincount(players, results["sides"].to_numpy()).astype(np.int64)[players[kept]] * is_last
+    return results.drop_columns(["sides"]).take(kept).append_column("sides", pa.array(sides))
+
+
+def _advance(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge arriving results into those stored for a group, and return the rows of the players who have any."""
+    recent = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else pa.Table.from_batches([], _RESULTS)
+    changed = pa.array([], pa.string())
     for batch in batches:
-        results = batch.sort_by([("player", "ascending"), ("micros", "descending"), ("match_id", "descending")])
-        players = results["player"].dictionary_encode().indices.to_numpy()
-        age = np.arange(len(players)) - np.searchsorted(players, players)
-        sides = pa.array(np.bincount(players)[players] * (age == 0))
-        yield results.drop_columns(["sides"]).append_column("sides", sides).filter(age < FORM_LENGTH)
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    match_count, *columns = state.get if state.exists else [0]
-    recent = list(zip(*columns))
-    for results in batches:
-        match_count += int(results["sides"].sum())
-        recent = nlargest(FORM_LENGTH, chain(recent, zip(*(results[name].tolist() for name in _RESULT))))
-    micros, match_ids, heroes, form = map(list, zip(*sorted(recent)))
-    state.update((match_count, micros, match_ids, heroes, form))
-    row = (*key, match_count, "".join(form), heroes[-1], micros[-1])
-    yield pd.DataFrame([row], columns=["player", "match_count", "form", "last_hero", "micros"])
+        arrived = pa.table([pa.array(batch[field.name], field.type) for field in _RESULTS], schema=_RESULTS)
+        recent = _latest(pa.concat_tables([recent, arrived]))
+        changed = pa.chunked_array([changed, *arrived["player"].chunks]).unique()
+    stored, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with pa.ipc.new_stream(stored, _RESULTS, options=options) as writer:
+        writer.write_table(recent)
+    state.update((stored.getvalue().to_pybytes(),))
+
+    ends = np.flatnonzero(recent["sides"].to_numpy())
+    last = recent.take(ends)
+    form = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends + 1), recent["result"].combine_chunks()), "")
+    rows = {"match_count": last["sides"], "form": form, "last_hero": last["hero"], "micros": last["micros"]}
+    players = pa.table({"player": last["player"]} | rows)
+    yield players.filter(pc.is_in(players["player"], changed)).to_pandas(use_threads=False)
