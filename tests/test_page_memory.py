@@ -42,6 +42,7 @@ def test_few_parsed_pages_are_held_at_once_even_in_large_batches(spark, unset_ba
         "tournament_files_job",
         "tournament_refresh_job",
         "crawl_frontier",
+        "player_files_job",
     ],
 )
 def test_a_job_asks_for_small_batches_before_it_parses(spark, awkward, unset_batch_size, monkeypatch, name):
