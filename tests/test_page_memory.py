@@ -47,6 +47,7 @@ def test_few_parsed_pages_are_held_at_once_even_in_large_batches(spark, unset_ba
         "rejected_match_rows",
         "calendar_to_matchups",
         "decklist_lookup_job",
+        "archive_crawl",
     ],
 )
 def test_a_job_asks_for_small_batches_before_it_parses(spark, awkward, unset_batch_size, monkeypatch, name):
