@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_matrix, assert_same_rows, rows_of, run_sql
 from tests.support.tables import START
 from tiltyard.cli import jobs
+from tiltyard.models import glicko
 from tiltyard.operators import matrices, ranking, rounds, skew
 from tiltyard.plans.archive import heroes, players, sql, tournaments
 from tiltyard.sinks.formats import write_csv
@@ -136,6 +137,23 @@ def test_results_do_not_change_when_keys_count_as_hot_and_nothing_is_broadcast(
     assert_same_rows(jobs()[name](spark, awkward), ordinary)
 
 
+def test_a_month_of_ratings_is_shared_among_tasks(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tasks = []
+
+    def watched(frame, **options):
+        stored = materialize(frame, **options)
+        tasks.append(stored.where("month = DATE '1970-01-01'").select(F.spark_partition_id()).distinct().count())
+        return stored
+
+    monkeypatch.setattr(glicko, "materialize", watched)
+    rated = spark.range(0, 100, numPartitions=4).selectExpr(
+        "sha1(string(id)) AS winner", "sha1(string(-id - 1)) AS loser", "timestamp_seconds(id) AS played_at"
+    )
+    assert glicko.rating_history(rated).count() == 200
+    assert len(tasks) == 2 and min(tasks) > 1
+
+
 def test_standings_need_no_broadcast(spark, awkward, settings):
     settings(NO_BROADCAST)
     assert_same_rows(tournaments.tournament_standings(spark, awkward), run_sql(awkward, sql.TOURNAMENT_STANDINGS))

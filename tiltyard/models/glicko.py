@@ -54,10 +54,11 @@ def rating_history(rated: DataFrame) -> DataFrame:
     """``match_count``, ``rating`` and ``deviation`` of every player after each month in which they played."""
     spark = rated.sparkSession
     dated = rated.where("played_at IS NOT NULL").select("winner", "loser", utc_month(F.col("played_at")).alias("month"))
-    games = materialize(dated.hint("rebalance", "month"), partition_by="month")
+    # Every task writes its part of each month. Gathered into one file, a month would be rated by a single task.
+    games = materialize(dated, partition_by="month")
     active = games.select(F.explode(F.array("winner", "loser")).alias("player"), "month").distinct()
     active = active.withColumn("next_month", F.lead("month").over(Window.partitionBy("player").orderBy("month")))
-    players = materialize(active.hint("rebalance", "month"), partition_by="month")
+    players = materialize(active, partition_by="month")
 
     folder = scratch_path(spark, "ratings")
     make_folder(spark, folder)
