@@ -53,7 +53,7 @@ def _sweep(tiles: Tiles, start: DataFrame) -> DataFrame:
     after_step = F.transform(summed("received"), lambda received: 1 - DAMPING + DAMPING * received)
     for _ in range(STEPS_PER_SWEEP):
         per_loss = F.zip_with(score, "losses", lambda own, losses: own / F.greatest(losses, F.lit(1)))
-        returned = tiles.add_up(scores, per_loss, _pass_on, received="double").drop("total")
+        returned = tiles.add_up(scores, per_loss, _pass_on, "received").drop("total")
         scores, score = start.join(returned.hint("shuffle_hash"), "id"), after_step
     return tiles.in_few_tasks(scores).withColumn("after", score).selectExpr(
         "id",
