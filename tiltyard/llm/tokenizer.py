@@ -3,6 +3,7 @@
 import json
 import os
 from array import array
+from collections.abc import Iterator
 from itertools import batched, chain
 from pathlib import Path
 
@@ -45,24 +46,27 @@ class SharedTokenizer:
     """A tokenizer file, read where the job is submitted and broadcast; its size does not depend on the corpus.
 
     Truncation and padding are off and no special ids are added. Special strings inside a text become their ids.
+    Only tasks parse the file, since a process keeps the 50 MB or more that a parsed vocabulary has once taken.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        definition = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
-        source = json.dumps(definition)
-        self.special_strings = [token["content"] for token in definition["added_tokens"]]
-        self.largest_id = max(Tokenizer.from_str(source).get_vocab().values())
-        self.is_byte_level = is_byte_level(definition)
-        is_word_level = _has_plain_specials(definition) and _is_word_level(definition)
-        self._splits_at_words = self.is_byte_level or is_word_level
-        self._word_end = definition["model"].get("end_of_word_suffix") if is_word_level else None
         # A worker keeps its copy of a broadcast from task to task, and with it what it has loaded and encoded.
-        self._worker_state = spark.sparkContext.broadcast({"source": source})
+        self._worker_state = spark.sparkContext.broadcast({"source": Path(path).read_bytes()})
+        [described] = spark.range(1, numPartitions=1).mapInArrow(self._describe, "traits string").collect()
+        traits = json.loads(described.traits)
+        self.special_strings = traits["special_strings"]
+        self.largest_id = traits["largest_id"]
+        self.is_byte_level = traits["is_byte_level"]
+        self._splits_at_words = self.is_byte_level or traits["is_word_level"]
+        self._word_end = traits["word_end"] if traits["is_word_level"] else None
 
     def load(self) -> Tokenizer:
         """A fresh copy of the library's tokenizer, which leaves parallelism to Spark."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self._worker_state.value["source"])
+        tokenizer = Tokenizer.from_buffer(self._worker_state.value["source"])
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def id_type(self, *further_ids: int) -> np.dtype:
         """The narrowest little-endian type that holds every id."""
@@ -80,6 +84,12 @@ class SharedTokenizer:
         starts = word_starts[np.searchsorted(cuts, offsets)] // 4
         return np.insert(ids.view(np.uint32), starts[1:], end_id), starts + np.arange(len(starts))
 
+    def _describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            traits = _traits(json.loads(self._worker_state.value["source"]))
+            traits["largest_id"] = max(self.load().get_vocab().values())
+            yield pa.record_batch({"traits": [json.dumps(traits)]})
+
     def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         state = self._worker_state.value
         if "encoder" not in state:
@@ -151,6 +161,15 @@ def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _traits(definition: dict) -> dict:
+    return {
+        "special_strings": [token["content"] for token in definition["added_tokens"]],
+        "is_byte_level": is_byte_level(definition),
+        "is_word_level": _has_plain_specials(definition) and _is_word_level(definition),
+        "word_end": definition["model"].get("end_of_word_suffix"),
+    }
+
+
 def _has_plain_specials(definition: dict) -> bool:
     return not any(
         token["single_word"] or token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiltyard.llm.arrays import SLICE_BYTES, in_slices, release_memory
@@ -79,8 +80,11 @@ def training_sample(documents: DataFrame, labels: DataFrame, sample_documents: i
     return texts.join(F.broadcast(documents.sparkSession.createDataFrame(wanted)), "text_hash").distinct()
 
 
-def fit_classifier(sample: DataFrame) -> TextCnn:
-    """Train on a bounded ``training_sample`` in one task. Only the finished network is collected."""
+def fit_classifier(sample: DataFrame) -> bytes:
+    """Train on a bounded ``training_sample`` in one task. Only the network's archive of 16 MB is collected.
+
+    It stays packed until it reaches the tasks that score, where ``TextCnn.from_bytes`` reads it.
+    """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
@@ -93,12 +97,11 @@ def fit_classifier(sample: DataFrame) -> TextCnn:
             yield pa.record_batch({"part": [archive[first : first + SLICE_BYTES]]})
 
     fitted = sample.repartition(1).mapInArrow(fit, "part binary").collect()
-    return TextCnn.from_bytes(b"".join(row.part for row in fitted)) if fitted else train([], [])
+    return b"".join(row.part for row in fitted) if fitted else train([], []).to_bytes()
 
 
-def toxicity_score(spark: SparkSession, text: Column, model: TextCnn) -> Column:
-    """The ``score`` of a valid text that is not null, from 0 to 1. The network is broadcast as 16 MB."""
-    archive = spark.sparkContext.broadcast(model.to_bytes())
+def toxicity_score(text: Column, archive: Broadcast) -> Column:
+    """The ``score`` of a valid text that is not null, from 0 to 1, by the broadcast result of ``fit_classifier``."""
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -137,8 +140,11 @@ def calibrate(examples: DataFrame, min_examples: int = MIN_CALIBRATION_EXAMPLES)
 def _judge(documents: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int) -> DataFrame:
     known = _one_label_each(labels)
     sample = materialize(training_sample(documents, known, sample_documents, sample_bytes))
-    score = toxicity_score(documents.sparkSession, valid_text(), fit_classifier(sample))
+    archive = documents.sparkSession.sparkContext.broadcast(fit_classifier(sample))
+    release_memory()
+    score = toxicity_score(valid_text(), archive)
     scores = materialize(documents.select(document_id(), text_hash(), _language(), score))
+    archive.destroy()
     unseen = scores.join(known, "doc_id").join(F.broadcast(sample.select("text_hash")), "text_hash", "anti")
     # A text counts once, so that a large group of copies does not set its language's threshold.
     return _with_verdicts(scores, calibrate(unseen.drop("doc_id").distinct()))
