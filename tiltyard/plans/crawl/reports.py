@@ -1,5 +1,6 @@
 """Jobs that produce the result files of every listed tournament."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,10 +95,13 @@ def tournament_report_job(
     with JobRun(spark, "tournament_report", data_dir, output_dir, **settings) as run:
         matches = load_as_listed(run, site).matches
         tables = ResultTables.of(run, matches, PER_TOURNAMENT)
+        # Several outputs build on the heroes and the players, and each would repeat the shuffles behind them.
+        ranked = ranking.with_place(tables.hero_stats, ranking.best_first("hero"), PER_TOURNAMENT)
+        heroes = run.store("steps/ranked_heroes", ranked)
+        tables = replace(tables, hero_stats=heroes, player_stats=run.store("steps/player_stats", tables.player_stats))
         for name, table in tables.files():
             run.export(f"tournament_data_{as_of:%Y%m%d}/{name}", table, write_json)
 
-        heroes = ranking.with_place(tables.hero_stats, ranking.best_first("hero"), PER_TOURNAMENT)
         players = run.store("steps/top_players", ranking.top_players(tables.player_stats, PER_TOURNAMENT))
         run.export("hero_ranking", headers.with_headers(heroes, headers.placed(headers.HERO_STATS), *PER_TOURNAMENT))
         run.export("top_players", headers.with_headers(players, headers.placed(headers.PLAYER_STATS), *PER_TOURNAMENT))
