frequent_card_sets: make growing a set cheaper

Symptom: Counting the sets of three and four cards took 31 of the query's 44 CPU seconds.
Evidence: Every candidate was looked up by two long ids, which Spark joins through its slow general hash table; the rest of the deck was copied for each set, and pairs that lead to no triple were unfolded again.
Fix: Number cards and sets with ints, skip a deck's earlier cards instead of copying the later ones, and follow only the sets that lead to a larger frequent one.
Effect: at 1 GB of input CPU 958 -> 409 s, shuffle 0.27 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 168 -> 42 MB; at 6 GB of input CPU 4804 -> 1610 s, shuffle 1.52 -> 1.40 GB, spill 1.06 -> 1.06 GB, read 2.06 -> 2.05 GB, longest task 218 -> 30 s, peak JVM execution memory of a task 235 -> 168 MB; with hot keys, at 1 GB of input CPU 896 -> 390 s, shuffle 0.27 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 29 -> 7 s, peak JVM execution memory of a task 168 -> 42 MB.

@@ -4,13 +4,16 @@ Spark's FP-growth cannot stop at a size, and one widely copied deck would make i
 of subsets of that deck. So sets are grown here one card at a time, and only from sets that are frequent.
 How many sets are frequent depends on the support and not on the number of decks. While they are few Spark
 broadcasts them, and each size costs one scan of the decks and a shuffle of partial counts.
+
+Most of the work is looking up a set and a card. Both have ``int`` ids, because Spark joins on two ints several
+times faster than on two longs.
 """
 
 import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltyard.operators.skew import spread
@@ -26,19 +29,23 @@ def frequent_sets(decks: DataFrame, min_support: float, min_decks: int, max_size
 
     entries = decks.select("decklist_url", F.explode("cards").alias("card"))
     frequent_cards = entries.groupBy("card").agg(F.count("*").alias("decks")).where(is_frequent)
-    card_ids = materialize(frequent_cards.select("card", F.monotonically_increasing_id().alias("card_id")))
+    card_ids = materialize(_numbered(frequent_cards.select("card"), "card_id"))
+    baskets = _baskets(entries, card_ids)
 
-    # A row of ``held`` is a frequent set within a basket; the set's last card is ``card_id``, at ``position``.
     sets = {1: card_ids.selectExpr("card_id AS set_id", "array(card) AS cards")}
-    held = _each_card(_baskets(entries, card_ids)).withColumn("set_id", F.col("card_id"))
     for size in range(2, max_size + 1):
-        grown = _grow(held, pairs=sets.get(2))
+        grown = _grow(_held(baskets, *sets.values()), pairs=sets.get(2))
         counts = grown.groupBy("parent", "card_id").agg(F.sum("copies").alias("decks")).where(is_frequent)
-        sets[size] = materialize(_spell_out(counts, sets[size - 1], card_ids))
-        held = grown.join(sets[size].select("parent", "card_id", "set_id"), ["parent", "card_id"])
+        named = _spell_out(counts, sets[size - 1], card_ids)
+        sets[size] = materialize(_numbered(named, "set_id") if size < max_size else named)
+
+    found = reduce(DataFrame.unionByName, [sets[size].select("cards", "decks") for size in range(2, max_size + 1)])
+    return found.withColumn("support", F.col("decks") / measured["count"])
+
 
-    found = reduce(DataFrame.unionByName, [sets[size] for size in range(2, max_size + 1)])
-    return found.select("cards", "decks", (F.col("decks") / measured["count"]).alias("support"))
+def _numbered(frequent: DataFrame, alias: str) -> DataFrame:
+    """Number frequent cards or sets as they come. One task does it, as more decks do not make more of them."""
+    return frequent.withColumn(alias, F.row_number().over(Window.orderBy(F.monotonically_increasing_id())))
 
 
 def _baskets(entries: DataFrame, card_ids: DataFrame) -> DataFrame:
@@ -52,17 +59,30 @@ def _each_card(baskets: DataFrame) -> DataFrame:
     return baskets.selectExpr("*", "posexplode(basket) AS (position, card_id)")
 
 
+def _held(baskets: DataFrame, *sets_by_size: DataFrame) -> DataFrame:
+    """A row for each set of the last size within a basket; the set's last card is ``card_id``, at ``position``.
+
+    Of the smaller sets, only those that lead to such a set are followed.
+    """
+    *smaller, wanted = sets_by_size
+    if not smaller:
+        return _each_card(baskets).withColumn("set_id", F.col("card_id")).join(wanted, "set_id", "left_semi")
+    parents = smaller[-1].join(wanted.selectExpr("parent AS set_id"), "set_id", "left_semi")
+    grown = _grow(_held(baskets, *smaller[:-1], parents), pairs=None)
+    return grown.join(wanted.select("parent", "card_id", "set_id"), ["parent", "card_id"])
+
+
 def _grow(held: DataFrame, pairs: DataFrame | None) -> DataFrame:
     """Extend each held set, the ``parent``, by each later card of its basket that often goes with its last one."""
-    remaining = "slice(basket, position + 2, size(basket)) AS basket"
-    grown = _each_card(held.selectExpr("copies", "set_id AS parent", "card_id AS last_card", remaining))
+    parents = held.selectExpr("basket", "copies", "set_id AS parent", "card_id AS last_card", "position AS reached")
+    # Skipping the earlier cards costs less than copying the rest of the basket for every set.
+    grown = _each_card(parents).where("position > reached")
     if pairs is None:
         return grown
     return grown.join(pairs.selectExpr("parent AS last_card", "card_id"), ["last_card", "card_id"], "left_semi")
 
 
 def _spell_out(counts: DataFrame, parents: DataFrame, card_ids: DataFrame) -> DataFrame:
-    """Give each counted set its ``set_id`` and the names of its ``cards``."""
+    """Give each counted set the names of its ``cards``."""
     named = counts.join(parents.selectExpr("set_id AS parent", "cards"), "parent").join(card_ids, "card_id")
-    cards = F.sort_array(F.array_append("cards", F.col("card")))
-    return named.withColumns({"cards": cards, "set_id": F.monotonically_increasing_id()})
+    return named.withColumn("cards", F.sort_array(F.array_append("cards", F.col("card"))))
